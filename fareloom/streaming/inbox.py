@@ -1,0 +1,60 @@
+"""Folders that rows are delivered to, and feeding a stored table to a streaming job."""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Mapping
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from fareloom.operators.grouping import split_by_range
+from fareloom.sources.folders import exists, rename
+from fareloom.streaming.job import StreamJob
+
+# Bounds what one batch holds of any key, however far behind a job is.
+MAX_BATCH_BYTES = 64 * 2**30
+
+
+@dataclass(frozen=True)
+class Inbox:
+    """A folder of numbered Parquet deliveries that is read as a stream."""
+
+    spark: SparkSession
+    folder: str
+    schema: StructType
+
+    def deliver(self, number: int, rows: DataFrame) -> None:
+        """Add a delivery unless it is there already. Readers see all of it or none."""
+        target = f"{self.folder}/delivery-{number:08d}"
+        if not exists(self.spark, target):
+            staging = f"{self.folder}/staging-{uuid.uuid4().hex}"
+            rows.write.parquet(staging)
+            rename(self.spark, staging, target)
+
+    def stream(self) -> DataFrame:
+        """The deliveries as a stream with the declared schema."""
+        reader = self.spark.readStream.schema(self.schema)
+        return reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES).parquet(
+            f"{self.folder}/delivery-*"
+        )
+
+
+def backfill(job: StreamJob, tables: Mapping[str, DataFrame], order: str, batches: int) -> DataFrame:
+    """Run stored ``tables`` through ``job`` and return its result.
+
+    Each table is delivered to an inbox of its name in ``batches`` ranges of the ``order`` column.
+    The job stops after each delivery and resumes from its checkpoint for the next, as it would
+    under a scheduler. A backfill that is started again goes on where it stopped.
+    """
+    inboxes = {
+        name: Inbox(rows.sparkSession, job.outputs.path(f"inbox/{name}"), rows.schema)
+        for name, rows in tables.items()
+    }
+    parts = {name: split_by_range(rows, order, batches) for name, rows in tables.items()}
+    for number in range(batches):
+        for name, inbox in inboxes.items():
+            inbox.deliver(number, parts[name][number])
+        job.start(*[inbox.stream() for inbox in inboxes.values()]).awaitTermination()
+    return job.result()

@@ -7,6 +7,11 @@ from pyspark.sql import functions as F
 
 from fareloom.functions.text import WHITE_SPACE, first_match
 
+# Any run of white space but a single plain one, which is by far the most common and stays as it is.
+_UNTIDY_SPACE = rf"{WHITE_SPACE}(?:{WHITE_SPACE}++|(?<! ))"
+# A long text between two tags that has no digit, and so no flight details.
+_PROSE = r">[^<0-9]{100,}+(?=<|\z)"
+
 _NUMBER = r"(?<![\w.,:])[0-9][0-9,]*+(?:\.[0-9]++)?"
 _TIME = r"(?<![0-9:])[0-2]?[0-9]:[0-5][0-9](?: ?(?i:[ap]m)\b)?(?:\+[0-9])?"
 _BLANK = r"(?<!\S)(?:[-–—]|(?i:n/a))(?![^\s,.])"
@@ -29,16 +34,19 @@ def _strip_blocks(html: Column, tag: str, flags: str) -> Column:
     return F.regexp_replace(html, rf"(?{flags})<{tag}[^>]*+>.*?</{tag}>|(<{tag}.*)", "$1")
 
 
-def shrink_page(html: Column, any_case: bool = False) -> Column:
-    """A page without its closed script and style blocks, and with white space collapsed."""
-    flags = "si" if any_case else "s"
-    visible = _strip_blocks(_strip_blocks(html, "script", flags), "style", flags)
-    return F.regexp_replace(visible, rf"{WHITE_SPACE}++", " ")
+def _strip_code(html: Column, flags: str) -> Column:
+    return _strip_blocks(_strip_blocks(html, "script", flags), "style", flags)
+
+
+def shrink_page(html: Column) -> Column:
+    """A page without closed lower-case script and style blocks, its white space collapsed."""
+    return F.regexp_replace(_strip_code(html, "s"), _UNTIDY_SPACE, " ")
 
 
 def outline(html: Column) -> Column:
-    """A shrunk page in which each opening tag is just ``<name.class>``, with its first class."""
-    page = F.regexp_replace(shrink_page(html, any_case=True), r"<!--.*?-->|&nbsp;|&#160;", " ")
+    """A page without code and prose, in which each opening tag is just ``<name.first-class>``."""
+    page = F.regexp_replace(_strip_code(html, "si"), _PROSE, ">")
+    page = F.regexp_replace(page, rf"(?s)(?:{WHITE_SPACE}|<!--.*?-->|&nbsp;|&#160;)++", " ")
     opening_tag = r"""<([a-zA-Z][\w-]*+)(?:[^<>]*? class=["']?([\w-]*+))?[^<>]*+>"""
     return F.regexp_replace(page, opening_tag, "<$1.$2>")
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from fareloom.functions.carriers import carrier_key
 from fareloom.functions.dates import lead_days
-from fareloom.operators.grouping import join_group_figures
+from fareloom.operators.grouping import join_group_figures, spread
 from fareloom.schemas import ROUTE
 from fareloom.session import checkpoint
 
@@ -33,7 +33,7 @@ _TERMS = (
     ("stops",),
     ("stops", "flying_hours"),
 )
-_HASHED_TERMS = 2**18
+_HASHED_TERMS = 2**16
 # Fares hardly change with the lead beyond this many weeks.
 _LONGEST_LEAD_WEEKS = 8
 # Keeps a prediction within the prices that a 64-bit column can hold.
@@ -73,17 +73,19 @@ class FarePriceModel:
         factors, of which there are only so many however often the same flights are searched.
         """
         factors = sorted({column for term in _TERMS for column in term})
-        cells = checkpoint(
+        cells = spread(
             _with_factors(legs)
             .groupBy(*factors)
-            .agg(F.avg(F.log("price")).alias("label"), F.count("*").alias("weight"))
+            .agg(F.avg(F.log("price")).alias("label"), F.count("*").alias("weight")),
+            *factors,
         )
+        cells = checkpoint(_with_features(cells).select("features", "label", "weight"))
         if cells.isEmpty():
             return None
         ridge = LinearRegression(
-            weightCol="weight", regParam=2e-5, standardization=False, solver="l-bfgs", maxIter=25
+            weightCol="weight", regParam=2e-5, standardization=False, solver="l-bfgs", maxIter=20
         )
-        return cls(ridge.fit(_with_features(cells)))
+        return cls(ridge.fit(cells))
 
     @classmethod
     def load(cls, path: str) -> FarePriceModel:

@@ -40,7 +40,8 @@ def group_profiles(profiles: DataFrame, groups: int = 4, starts: int = 3) -> Dat
     if profiles.isEmpty():
         return profiles.withColumn("cluster_id", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.array(*WEEKDAYS)))
-    k_means = KMeans(k=groups, predictionCol="cluster_id", maxIter=100)
+    # The default solver fails when there are fewer distinct profiles than groups.
+    k_means = KMeans(k=groups, predictionCol="cluster_id", maxIter=100, solver="row")
     fits = [k_means.setSeed(seed).fit(points) for seed in range(starts)]
     return min(fits, key=lambda fit: fit.summary.trainingCost).transform(points).drop("features")
 

@@ -6,12 +6,14 @@ reduced to the lowest fare per connection; every later step works on that networ
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fareloom.operators.grouping import spread
 from fareloom.operators.legs import directed, priced
 from fareloom.operators.planning import with_airports
 from fareloom.schemas import DATE, INT, LONG, TEXT, record
@@ -22,6 +24,8 @@ CONNECTION = ("from_airport", "to_airport")
 
 ITINERARIES = record(home=TEXT, airport=TEXT, arrive_date=DATE, total_price=LONG, leg_count=INT)
 
+_PERIODS_PER_CHECKPOINT = 8
+
 
 def lowest_fares(legs: DataFrame, *also_by: str) -> DataFrame:
     """The lowest ``price`` flown from one airport to another."""
@@ -62,25 +66,27 @@ def cheapest_connections(legs: DataFrame) -> DataFrame:
     return best.join(fares.withColumnRenamed("price", "direct_price"), list(CONNECTION), "left")
 
 
-def _arrivals(flights: DataFrame, earlier: DataFrame, stays: tuple[int, ...]) -> DataFrame:
-    """The best itineraries that end with one of ``flights``, given the ``earlier`` ones."""
-    starting = flights.where("from_home").select(
-        F.col("from_airport").alias("home"), "to_airport", "flight_date", "price", F.lit(1)
-    )
-    continuing = (
-        earlier.withColumn("stay", F.explode(F.lit(list(stays))))
-        .withColumn("flight_date", F.date_add("arrive_date", "stay"))
-        .withColumnRenamed("airport", "from_airport")
-        .join(flights, ["from_airport", "flight_date"])
-        .selectExpr("home", "to_airport", "flight_date", "total_price + price", "leg_count + 1")
+def _sweep(itineraries: DataFrame, periods: Iterable[DataFrame], stays: Sequence[int]) -> DataFrame:
+    """Continue ``itineraries`` with the flights of each period in turn, keeping the best."""
+    # The null stay matches no flight and carries the itinerary itself along.
+    stay = F.explode(F.array(F.lit(None), *map(F.lit, stays)))
+    connects = (F.col("airport") == F.col("from_airport")) & (
+        F.date_add("arrive_date", "stay") == F.col("flight_date")
     )
-    return (
-        starting.union(continuing)
-        .toDF(*ITINERARIES.names)
-        .groupBy("home", "airport", "arrive_date")
-        .agg(F.min(F.struct("total_price", "leg_count")).alias("best"))
-        .select("home", "airport", "arrive_date", "best.*")
+    goes_on = F.isnull("stay") | F.isnotnull("price")
+    airport = F.coalesce("to_airport", "airport").alias("airport")
+    arrive_date = F.coalesce("flight_date", "arrive_date").alias("arrive_date")
+    best = F.min(
+        F.struct(
+            (F.col("total_price") + F.coalesce("price", F.lit(0))).alias("total_price"),
+            (F.col("leg_count") + F.isnotnull("stay").cast("int")).alias("leg_count"),
+        )
     )
+    cost = [best[name].alias(name) for name in ("total_price", "leg_count")]
+    for flights in periods:
+        tried = itineraries.withColumn("stay", stay).join(flights, connects, "left").where(goes_on)
+        itineraries = tried.groupBy("home", airport, arrive_date).agg(*cost)
+    return itineraries
 
 
 def multi_stop_itineraries(legs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -88,10 +94,9 @@ def multi_stop_itineraries(legs: DataFrame, settings: Settings = DEFAULTS) -> Da
 
     Stays last one of the trip lengths. Flights closer together than the shortest stay cannot
     follow each other, so the calendar is swept in periods of that length. A period depends only
-    on the few before it and is final once computed: each flight is tried just once per home.
+    on the few before it and is final once computed: each flight is tried in one step only.
     """
     stays = settings.trip_lengths
-    reach = -(-stays[-1] // stays[0])
     homes = legs.select(F.col("origin").alias("from_airport"), F.lit(True).alias("from_home"))
     flights = scratch_table(
         lowest_fares(legs, "flight_date")
@@ -102,12 +107,21 @@ def multi_stop_itineraries(legs: DataFrame, settings: Settings = DEFAULTS) -> Da
     )
     # The calendar bounds this list: it has an entry for every few days with flights.
     periods = flights.agg(F.sort_array(F.collect_set("period"))).first()[0]
-    nothing = no_rows(legs.sparkSession, ITINERARIES)
-    settled: dict[int, DataFrame] = {}
-    for period in periods:
-        recent = [settled[past] for past in range(period - reach, period) if past in settled]
-        earlier = reduce(DataFrame.union, recent, nothing)
-        settled[period] = checkpoint(
-            _arrivals(flights.where(F.col("period") == period), earlier, stays)
+    recent = no_rows(legs.sparkSession, ITINERARIES)
+    settled = [recent]
+    for first in range(0, len(periods), _PERIODS_PER_CHECKPOINT):
+        stretch = periods[first : first + _PERIODS_PER_CHECKPOINT]
+        days_into_stretch = F.unix_date("arrive_date") - stretch[0] * stays[0]
+        first_legs = flights.where(F.col("period").isin(stretch) & F.col("from_home"))
+        # A home has one row per airport and day of the stretch, however many legs it had. While
+        # a period's flights are small enough to broadcast, no step has to shuffle again.
+        recent = spread(
+            recent.where(days_into_stretch >= -stays[-1]).union(
+                first_legs.select(*CONNECTION, "flight_date", "price", F.lit(1))
+            ),
+            "home",
         )
-    return reduce(DataFrame.union, settled.values(), nothing)
+        by_period = (flights.where(F.col("period") == period) for period in stretch)
+        recent = checkpoint(_sweep(recent, by_period, stays))
+        settled.append(recent.where(days_into_stretch >= 0))
+    return reduce(DataFrame.union, settled)

@@ -1,7 +1,7 @@
 """Jobs that run the stored tables through the streaming jobs and return the final tables.
 
-Each delivers its input in ``batches`` and restarts from the checkpoint between them. Afterwards
-the same output folder can be kept live: deliver to its inbox and call the job's ``start``.
+Each takes its input in about ``batches`` micro-batches. Started again on the same output folder,
+it reads only the files that a growing data set has gained since.
 """
 
 from __future__ import annotations
@@ -12,8 +12,7 @@ from fareloom.plans.coverage import needed_searches
 from fareloom.settings import DEFAULTS, Settings
 from fareloom.sources import Inputs, Outputs
 from fareloom.streaming.awards import AwardMatching
-from fareloom.streaming.inbox import backfill
-from fareloom.streaming.job import StreamJob
+from fareloom.streaming.backfill import backfill
 from fareloom.streaming.legs import CityDeals, PriceDropAlerts, SearchSummaries
 from fareloom.streaming.responses import (
     FailureWindows,
@@ -26,14 +25,6 @@ from fareloom.streaming.responses import (
 BATCHES = 3
 
 
-def _over_responses(job: StreamJob, inputs: Inputs, batches: int) -> DataFrame:
-    return backfill(job, {"responses": inputs.responses}, "response_id", batches)
-
-
-def _over_legs(job: StreamJob, inputs: Inputs, batches: int) -> DataFrame:
-    return backfill(job, {"legs": inputs.legs}, "leg_id", batches)
-
-
 def stream_ingest_legs(
     spark: SparkSession,
     data_dir: str,
@@ -44,7 +35,7 @@ def stream_ingest_legs(
     """Ingest responses into a legs table as they arrive, with a ledger and failure messages."""
     inputs = Inputs(spark, data_dir)
     job = LegIngest(Outputs(spark, output_dir), inputs.destinations, settings)
-    return _over_responses(job, inputs, batches)
+    return backfill(job, inputs, batches)
 
 
 def stream_skip_completed(
@@ -57,7 +48,7 @@ def stream_skip_completed(
     """Pass on exactly one good response for each unfinished search."""
     inputs = Inputs(spark, data_dir)
     job = FirstResponses(Outputs(spark, output_dir), inputs.ledger, settings)
-    return _over_responses(job, inputs, batches)
+    return backfill(job, inputs, batches)
 
 
 def stream_run_progress(
@@ -70,7 +61,7 @@ def stream_run_progress(
     """Track how many of each run's pending searches have been answered."""
     inputs = Inputs(spark, data_dir)
     job = RunProgress(Outputs(spark, output_dir), needed_searches(inputs, settings))
-    return _over_responses(job, inputs, batches)
+    return backfill(job, inputs, batches)
 
 
 def stream_failure_windows(
@@ -78,7 +69,7 @@ def stream_failure_windows(
 ) -> DataFrame:
     """Watch the provider's volume, errors and empty answers in sliding ten-minute periods."""
     job = FailureWindows(Outputs(spark, output_dir))
-    return _over_responses(job, Inputs(spark, data_dir), batches)
+    return backfill(job, Inputs(spark, data_dir), batches)
 
 
 def stream_fetch_sessions(
@@ -86,14 +77,14 @@ def stream_fetch_sessions(
 ) -> DataFrame:
     """Detect where each run's fetching stopped and resumed."""
     job = FetchSessions(Outputs(spark, output_dir))
-    return _over_responses(job, Inputs(spark, data_dir), batches)
+    return backfill(job, Inputs(spark, data_dir), batches)
 
 
 def stream_search_summary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Keep each search's leg count and best fare up to date."""
-    return _over_legs(SearchSummaries(Outputs(spark, output_dir)), Inputs(spark, data_dir), batches)
+    return backfill(SearchSummaries(Outputs(spark, output_dir)), Inputs(spark, data_dir), batches)
 
 
 def stream_city_deals(
@@ -105,14 +96,14 @@ def stream_city_deals(
 ) -> DataFrame:
     """Keep each run's cheapest trips per city up to date."""
     job = CityDeals(Outputs(spark, output_dir), settings)
-    return _over_legs(job, Inputs(spark, data_dir), batches)
+    return backfill(job, Inputs(spark, data_dir), batches)
 
 
 def stream_price_drop_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Raise an alert when a market's fare falls by a tenth or more."""
-    return _over_legs(PriceDropAlerts(Outputs(spark, output_dir)), Inputs(spark, data_dir), batches)
+    return backfill(PriceDropAlerts(Outputs(spark, output_dir)), Inputs(spark, data_dir), batches)
 
 
 def stream_award_matching(
@@ -123,7 +114,5 @@ def stream_award_matching(
     batches: int = BATCHES,
 ) -> DataFrame:
     """Flag the award pages that the extractor did not answer within an hour."""
-    inputs = Inputs(spark, data_dir)
     job = AwardMatching(Outputs(spark, output_dir), settings)
-    tables = {"pages": inputs.award_pages, "replies": inputs.award_replies}
-    return backfill(job, tables, "fetch_id", batches)
+    return backfill(job, Inputs(spark, data_dir), batches)

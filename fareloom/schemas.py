@@ -37,6 +37,11 @@ def record(*parts: T.StructType, **columns: T.DataType) -> T.StructType:
     return T.StructType(shared + [T.StructField(name, kind) for name, kind in columns.items()])
 
 
+def only(schema: T.StructType, *names: str) -> T.StructType:
+    """The named fields of ``schema``, in its order."""
+    return T.StructType([field for field in schema if field.name in names])
+
+
 SEARCH_KEYS = record(run_id=LONG, direction=TEXT, destination=TEXT, flight_date=DATE)
 MARKET_KEYS = record(origin=TEXT, destination=TEXT, direction=TEXT, flight_date=DATE)
 

@@ -15,6 +15,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # No result depends on these; they only make jobs faster or leaner.
 TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",

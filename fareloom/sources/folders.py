@@ -2,9 +2,18 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import SparkSession
 
 
+class Size(NamedTuple):
+    """A number of files and their total length."""
+
+    files: int
+    bytes: int
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -24,8 +33,16 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(child.getPath().getName() for child in file_system.listStatus(location))
 
 
+def size_of(spark: SparkSession, path: str) -> Size:
+    """How much a file, or a folder with everything below it, holds."""
+    file_system, location = _locate(spark, path)
+    summary = file_system.getContentSummary(location)
+    return Size(summary.getFileCount(), summary.getLength())
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
-    """Give a folder that was just written its final name."""
-    file_system, location = _locate(spark, source)
-    if not file_system.rename(location, _locate(spark, target)[1]):
+    """Give a folder that this library has written its final name."""
+    file_system, location = _locate(spark, target)
+    file_system.mkdirs(location.getParent())
+    if not file_system.rename(_locate(spark, source)[1], location):
         raise OSError(f"Could not rename {source} to {target}")

@@ -14,7 +14,7 @@ class FileFormat:
     options: Mapping[str, str] = field(default_factory=dict)
 
 
-_INSTANT_WITH_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+_INSTANT_WITH_MICROS = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
 
 PARQUET = FileFormat("parquet")
 

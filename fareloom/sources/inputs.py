@@ -22,52 +22,57 @@ class Inputs:
     spark: SparkSession
     folder: str
 
-    def _read(self, name: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
+    def path(self, name: str) -> str:
+        """Where the table called ``name`` lies."""
+        return f"{self.folder}/{name}.parquet"
+
+    def read(self, name: str, schema: StructType) -> DataFrame:
+        """The columns of the table called ``name`` that ``schema`` declares."""
+        return self.spark.read.schema(schema).parquet(self.path(name))
 
     @property
     def destinations(self) -> DataFrame:
         """Airport codes and their city names."""
-        return self._read("destinations", schemas.DESTINATIONS)
+        return self.read("destinations", schemas.DESTINATIONS)
 
     @property
     def runs(self) -> DataFrame:
         """One row per request: a home airport, a party, destinations and a date range as typed."""
-        return self._read("search_runs", schemas.SEARCH_RUNS)
+        return self.read("search_runs", schemas.SEARCH_RUNS)
 
     @property
     def responses(self) -> DataFrame:
         """One row per fetch attempt of a cash search. Rows with the same id are copies."""
-        return self._read("search_responses", schemas.SEARCH_RESPONSES)
+        return self.read("search_responses", schemas.SEARCH_RESPONSES)
 
     @property
     def legs(self) -> DataFrame:
         """The one-way flights that earlier sessions stored."""
-        return self._read("stored_legs", schemas.STORED_LEGS)
+        return self.read("stored_legs", schemas.STORED_LEGS)
 
     @property
     def ledger(self) -> DataFrame:
         """The searches that earlier sessions finished. A missing ledger is an empty one."""
-        if not exists(self.spark, f"{self.folder}/progress_keys.parquet"):
+        if not exists(self.spark, self.path("progress_keys")):
             return no_rows(self.spark, schemas.LEDGER)
-        return self._read("progress_keys", schemas.LEDGER)
+        return self.read("progress_keys", schemas.LEDGER)
 
     @property
     def run_files(self) -> DataFrame:
         """The text files of archived runs, one per row."""
-        return self._read("run_files", schemas.RUN_FILES)
+        return self.read("run_files", schemas.RUN_FILES)
 
     @property
     def award_pages(self) -> DataFrame:
         """One row per page load of an award search. Rows with the same id are copies."""
-        return self._read("award_pages", schemas.AWARD_PAGES)
+        return self.read("award_pages", schemas.AWARD_PAGES)
 
     @property
     def award_replies(self) -> DataFrame:
         """What the outside extractor answered for a page. Rows with the same id are copies."""
-        return self._read("award_replies", schemas.AWARD_REPLIES)
+        return self.read("award_replies", schemas.AWARD_REPLIES)
 
     @property
     def award_offers(self) -> DataFrame:
         """The unfiltered award flights that earlier sessions stored."""
-        return self._read("award_offers", schemas.AWARD_OFFERS)
+        return self.read("award_offers", schemas.AWARD_OFFERS)

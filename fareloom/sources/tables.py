@@ -163,15 +163,12 @@ class Table:
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Put ``rows`` in a fixed layout: other columns are dropped and missing ones left null."""
-    present = set(rows.columns)
-    return rows.select(
-        *[
-            (F.col(field.name) if field.name in present else F.lit(None))
-            .cast(field.dataType)
-            .alias(field.name)
-            for field in schema
-        ]
-    )
+    present = dict(rows.dtypes)
+    wanted = {field.name: field.dataType.simpleString() for field in schema}
+    if list(present.items()) == list(wanted.items()):
+        return rows
+    values = {name: f"`{name}`" if name in present else "NULL" for name in wanted}
+    return rows.selectExpr(*[f"CAST({values[name]} AS {wanted[name]}) `{name}`" for name in wanted])
 
 
 class Outputs:
@@ -189,6 +186,11 @@ class Outputs:
         """The table called ``name``; ``layout`` takes the optional fields of :class:`Table`."""
         return Table(self.spark, self.path(name), schema, **layout)
 
+    def read(self, name: str) -> DataFrame:
+        """A Parquet table that has no merge rule, under the schema that its files have."""
+        folders = self.table(name, StructType()).live_folders()
+        return self.spark.read.option("basePath", self.path(name)).parquet(*folders).drop(COMMIT)
+
     def publish(self, name: str, rows: DataFrame, **layout) -> Table:
         """Replace the table called ``name`` by ``rows``."""
         table = self.table(name, rows.schema, **layout)

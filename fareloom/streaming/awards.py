@@ -8,7 +8,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareloom.operators.award_pages import has_loaded
-from fareloom.schemas import AWARD_SEARCH, BOOLEAN, DATE, INSTANT, LONG, TEXT, record
+from fareloom.schemas import (
+    AWARD_PAGES,
+    AWARD_REPLIES,
+    AWARD_SEARCH,
+    BOOLEAN,
+    DATE,
+    INSTANT,
+    LONG,
+    TEXT,
+    only,
+    record,
+)
 from fareloom.settings import DEFAULTS, Settings
 from fareloom.sources import Outputs
 from fareloom.sources.tables import newest_row
@@ -24,6 +35,10 @@ class AwardMatching(StreamJob):
     """
 
     name = "award_matching"
+    reads = {
+        "award_pages": AWARD_PAGES,
+        "award_replies": only(AWARD_REPLIES, "fetch_id", "replied_at"),
+    }
 
     def __init__(
         self,

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from fareloom.settings import DEFAULTS, Settings
 from fareloom.sources import Outputs
@@ -22,6 +24,8 @@ class StreamJob(ABC):
     """
 
     name: str
+    # The input tables that the job takes as streams, each with the columns it needs, id first.
+    reads: Mapping[str, StructType]
 
     def __init__(self, outputs: Outputs, settings: Settings = DEFAULTS) -> None:
         self.outputs = outputs
@@ -39,13 +43,17 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's main table as of the last stored batch."""
 
+    def work_path(self, name: str) -> str:
+        """A place in the output folder that belongs to this job alone."""
+        return self.outputs.path(f"streams/{self.name}/{name}")
+
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume. Without an interval in ``every``, stop once the input is used up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.changes(*streams)
             .writeStream.outputMode("update")
-            .option("checkpointLocation", self.outputs.path(f"checkpoints/{self.name}"))
+            .option("checkpointLocation", self.work_path("checkpoint"))
             .foreachBatch(lambda batch, _: self.store(batch))
             .trigger(**trigger)
             .start()

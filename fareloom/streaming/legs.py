@@ -21,9 +21,12 @@ from fareloom.schemas import (
     LONG,
     MARKET,
     MARKET_KEYS,
+    ROUTE,
     SEARCH,
     SEARCH_KEYS,
+    STORED_LEGS,
     TEXT,
+    only,
     record,
 )
 from fareloom.settings import DEFAULTS, Settings
@@ -36,6 +39,7 @@ class SearchSummaries(StreamJob):
     """Keeps each search's leg count and best fare."""
 
     name = "search_summaries"
+    reads = {"stored_legs": only(STORED_LEGS, "leg_id", *SEARCH, "price", "airline", "saved_at")}
 
     def __init__(self, outputs: Outputs):
         super().__init__(outputs)
@@ -59,6 +63,7 @@ class CityDeals(StreamJob):
     """Keeps each run's cheapest trips per city. Only runs that got new legs are ranked again."""
 
     name = "city_deals"
+    reads = {"stored_legs": only(STORED_LEGS, "leg_id", *SEARCH, "price", "city_name")}
 
     def __init__(self, outputs: Outputs, settings: Settings = DEFAULTS):
         super().__init__(outputs, settings)
@@ -97,6 +102,7 @@ class PriceDropAlerts(StreamJob):
     """
 
     name = "price_drop_alerts"
+    reads = {"stored_legs": only(STORED_LEGS, "leg_id", *OBSERVATION, "price")}
 
     def __init__(self, outputs: Outputs, min_percent: int = 10):
         super().__init__(outputs)
@@ -111,7 +117,7 @@ class PriceDropAlerts(StreamJob):
 
     def store(self, batch: DataFrame) -> None:
         self.observed.append(batch)
-        history = self.observed.touched_by_last_write("flight_date", "origin", "destination", "direction")
+        history = self.observed.touched_by_last_write("flight_date", *ROUTE)
         blanks = self.observed.last_write().select(*MARKET).distinct()
         drops = price_drops(history, self.min_percent)
         self.alerts.append(drops.unionByName(blanks, allowMissingColumns=True))

@@ -6,8 +6,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from fareloom.operators.grouping import join_group_figures
 from fareloom.operators.ledger import EMPTY, ERROR, OK, pending_searches
 from fareloom.operators.offers import legs_of
 from fareloom.operators.responses import (
@@ -28,7 +28,9 @@ from fareloom.schemas import (
     NEW_LEGS,
     SEARCH,
     SEARCH_KEYS,
+    SEARCH_RESPONSES,
     TEXT,
+    only,
     record,
 )
 from fareloom.settings import DEFAULTS, Settings
@@ -36,6 +38,9 @@ from fareloom.sources import Outputs
 from fareloom.sources.tables import newest_group, newest_row
 from fareloom.streaming.job import StreamJob
 
+# For the jobs that count offers without looking at them.
+_COUNTED_RESPONSES = record(SEARCH_RESPONSES[:-1], offers=ArrayType(record(stops=TEXT)))
+
 
 def _once_each(responses: DataFrame, *columns: str) -> DataFrame:
     # Copies share their time too. Having it in the key lets a watermark expire the state.
@@ -52,14 +57,15 @@ class LegIngest(StreamJob):
     """
 
     name = "leg_ingest"
+    reads = {"search_responses": SEARCH_RESPONSES}
 
     def __init__(self, outputs: Outputs, destinations: DataFrame, settings: Settings = DEFAULTS):
         super().__init__(outputs, settings)
         self.destinations = destinations
         outcomes = record(LEDGER, attempt=INT, response_id=LONG, error_text=TEXT, failed_at=INSTANT)
-        self.ledger = outputs.table("ledger", outcomes, merge_rule=merge_outcomes)
+        self.ledger = outputs.table("live_ledger", outcomes, merge_rule=merge_outcomes)
         self.legs = outputs.table(
-            "legs", record(NEW_LEGS, response_id=LONG), merge_rule=self._of_chosen_responses
+            "live_legs", record(NEW_LEGS, response_id=LONG), merge_rule=self._of_chosen_responses
         )
 
     def _of_chosen_responses(self, legs: DataFrame) -> DataFrame:
@@ -86,6 +92,7 @@ class FirstResponses(StreamJob):
     """Passes on one good response for each search that ``ledger`` does not hold, and no more."""
 
     name = "first_responses"
+    reads = {"search_responses": _COUNTED_RESPONSES}
 
     def __init__(self, outputs: Outputs, ledger: DataFrame, settings: Settings = DEFAULTS):
         super().__init__(outputs, settings)
@@ -116,6 +123,7 @@ class RunProgress(StreamJob):
     """
 
     name = "run_progress"
+    reads = {"search_responses": only(SEARCH_RESPONSES, "response_id", *SEARCH, "fetched_at")}
 
     def __init__(self, outputs: Outputs, needed: DataFrame):
         super().__init__(outputs)
@@ -156,6 +164,7 @@ class FailureWindows(StreamJob):
     """Counts responses, errors and empty answers in sliding periods, to watch the provider."""
 
     name = "failure_windows"
+    reads = {"search_responses": _COUNTED_RESPONSES}
 
     def __init__(self, outputs: Outputs, length: str = "10 minutes", step: str = "5 minutes"):
         super().__init__(outputs)
@@ -198,6 +207,7 @@ class FetchSessions(StreamJob):
     """
 
     name = "fetch_sessions"
+    reads = {"search_responses": _COUNTED_RESPONSES}
 
     def __init__(self, outputs: Outputs, gap: dt.timedelta = dt.timedelta(minutes=10)):
         super().__init__(outputs)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import argparse
-import dataclasses
 import datetime as dt
 import inspect
 from collections.abc import Callable, Sequence
@@ -25,7 +24,9 @@ from fareloom.plans import (
 )
 from fareloom.session import build_session
 from fareloom.settings import DEFAULTS, Settings
-from fareloom.sources import Outputs
+from fareloom.sources import Inputs, Outputs
+from fareloom.sources.landing import load_landed
+from fareloom.sources.requests import SearchRequest, submit
 
 JOB_MODULES = (
     search_run,
@@ -74,19 +75,24 @@ def _add_option(parser: argparse.ArgumentParser, name: str, default: object) ->
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """A subcommand per job, with an option for each of its parameters and shared settings."""
+    """A command per job, with an option for each of its parameters and shared settings."""
     parser = argparse.ArgumentParser(prog="fareloom", description="Airfare analytics on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
-        summary = job.__doc__.splitlines()[0]
-        command = commands.add_parser(name, help=summary, description=job.__doc__)
+
+    def add_command(name: str, about: str, options: dict) -> argparse.ArgumentParser:
+        command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("--input", required=True, help="the folder of the input tables")
-        command.add_argument("--output", required=True, help="the folder to write tables to")
-        options = _own_options(job)
-        if "settings" in inspect.signature(job).parameters:
-            options |= dataclasses.asdict(DEFAULTS)
         for option, default in options.items():
             _add_option(command, option, default)
+        return command
+
+    add_command("request", "Add a new run to the input tables.", vars(SearchRequest()))
+    load = add_command("load", "Add landed JSON responses to the input tables.", {})
+    load.add_argument("--landed", required=True, help="the folder of the JSON files")
+    for name, job in jobs().items():
+        shared = vars(DEFAULTS) if "settings" in inspect.signature(job).parameters else {}
+        command = add_command(name, job.__doc__, _own_options(job) | shared)
+        command.add_argument("--output", required=True, help="the folder to write tables to")
     return parser
 
 
@@ -105,5 +111,16 @@ def run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Parse the command line, run the job and show the first rows of its result."""
-    options = build_parser().parse_args(argv)
-    run(build_session(), options).show(_SHOWN_ROWS, truncate=60)
+    parser = build_parser()
+    options = parser.parse_args(argv)
+    if options.job == "request":
+        fields = {name: getattr(options, name) for name in vars(SearchRequest())}
+        try:
+            request = SearchRequest(**fields)
+        except ValueError as problem:
+            parser.error(str(problem))
+        print(f"Added run {submit(Inputs(build_session(), options.input), request)}")
+    elif options.job == "load":
+        load_landed(Inputs(build_session(), options.input), options.landed)
+    else:
+        run(build_session(), options).show(_SHOWN_ROWS, truncate=60)

@@ -11,6 +11,7 @@ from fareloom.functions.text import strict_cast
 
 ISO_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 SECONDS_PER_DAY = 86_400
+MICROS_PER_HOUR = 3_600_000_000
 
 
 def iso_date(text: Column) -> Column:
@@ -38,6 +39,6 @@ def lead_days(flight_date: Column, seen_at: Column) -> Column:
     return F.datediff(flight_date, utc_date(seen_at))
 
 
-def days_between(earlier: Column, later: Column) -> Column:
-    """The time between two instants, in fractional days."""
-    return (F.unix_seconds(later) - F.unix_seconds(earlier)) / SECONDS_PER_DAY
+def hours_between(earlier: Column, later: Column) -> Column:
+    """The time between two instants, in fractional hours."""
+    return (F.unix_micros(later) - F.unix_micros(earlier)) / MICROS_PER_HOUR

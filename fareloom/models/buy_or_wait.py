@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from fareloom.functions.dates import lead_days
 from fareloom.operators.grouping import join_group_figures
 from fareloom.operators.markets import OBSERVATION
-from fareloom.operators.sequences import Running, ordered_groups
+from fareloom.operators.sequences import earlier, later, ordered_groups
 from fareloom.schemas import MARKET, ROUTE
 
 UNINFORMED = 0.5
@@ -41,11 +41,11 @@ def decision_cases(observed: DataFrame, known_until: Column) -> DataFrame:
         .groupBy(*weekly)
         .agg(F.avg(level).alias("route_level"))
     )
-    in_context = (
-        timelines.look_back(seen=Running(F.sum, F.lit(1)), level_sum=Running(F.sum, level))
-        .look_ahead(following=Running(F.min, F.struct("saved_at", "fare")))
-        .rows()
-    )
+    in_context = timelines.with_totals(
+        seen=earlier(F.sum, F.lit(1)),
+        level_sum=earlier(F.sum, level),
+        following=later(F.min, F.struct("saved_at", "fare")),
+    ).rows()
 
     def excess_over(usual: Column) -> Column:
         # Squashed, so that a mistake fare counts as very low and not as many times as low.

@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from fareloom.operators.grouping import join_group_figures
 from fareloom.operators.ledger import failed_flags
 from fareloom.operators.legs import directed, lowest_prices, priced
-from fareloom.operators.markets import observations
+from fareloom.operators.markets import OBSERVATION, observations
 from fareloom.operators.planning import CASH, accepted_runs
 from fareloom.schemas import MARKET, OUTBOUND, RETURN, ROUTE, SEARCH, SERIES
+from fareloom.session import checkpoint
 from fareloom.settings import DEFAULTS, Settings
 
 # The spread of log fares that a route is assumed to have until it has been seen repeatedly.
@@ -77,11 +78,17 @@ def _with_trip_count(searches: DataFrame, settings: Settings) -> DataFrame:
 
 
 def refresh_values(
-    legs: DataFrame, ledger: DataFrame, runs: DataFrame, today: dt.date, settings: Settings = DEFAULTS
+    legs: DataFrame,
+    ledger: DataFrame,
+    runs: DataFrame,
+    today: dt.date,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Every finished cash search for a flight after ``today``, with what a repeat should bring."""
     upcoming = F.col("flight_date") > F.lit(today)
-    fares = lowest_prices(priced(legs).where(upcoming)).withColumnRenamed("price", "known_price")
+    fetches = directed(priced(legs)).groupBy("run_id", *OBSERVATION)
+    best_legs = checkpoint(fetches.agg(F.min("price").alias("price")))
+    fares = lowest_prices(best_legs.where(upcoming)).withColumnRenamed("price", "known_price")
     searches = (
         failed_flags(directed(ledger).where(upcoming))
         .join(fares, list(SEARCH), "full")
@@ -97,7 +104,7 @@ def refresh_values(
         .otherwise(1 / (1 + F.exp(-_LOGISTIC_SLOPE * excess)))
     )
     reason = F.when(~unpriced, "high_fare").when(F.col("failed"), "failed").otherwise("no_flights")
-    return join_group_figures(searches, market_outlook(directed(legs)), MARKET, "left").select(
+    return join_group_figures(searches, market_outlook(best_legs), MARKET, "left").select(
         *SEARCH,
         "origin",
         reason.alias("reason"),

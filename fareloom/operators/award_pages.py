@@ -1,4 +1,4 @@
-"""Fetched award pages: which ones loaded, shrinking them, and reading flights straight from them."""
+"""Fetched award pages: which ones loaded, shrinking them, and reading the flights on them."""
 
 from __future__ import annotations
 

@@ -12,10 +12,9 @@ from fareloom.functions.text import WHITE_SPACE, ascii_upper
 from fareloom.operators.award_pages import PAGE_LOAD_FAILED, distinct_fetches
 from fareloom.operators.grouping import top_n
 from fareloom.operators.ledger import EMPTY, ERROR, OK
-from fareloom.operators.markets import observations
+from fareloom.operators.markets import observations, with_fare_as_of
 from fareloom.operators.offers import filter_max_duration, is_short_enough
 from fareloom.operators.planning import attach_city
-from fareloom.operators.sequences import Running, ordered_groups
 from fareloom.schemas import AWARD_FLIGHT, AWARD_SEARCH, NEW_AWARD_OFFERS, OUTBOUND
 from fareloom.settings import DEFAULTS, Settings
 
@@ -31,22 +30,25 @@ def _reply_elements() -> Column:
     return strict_json.array_elements(F.regexp_replace(trimmed, _MARKDOWN_FENCE, "$1"))
 
 
-def explode_offer_json(replies: DataFrame) -> DataFrame:
+def explode_offer_json(replies: DataFrame, pages: DataFrame | None = None) -> DataFrame:
     """One row per object in each reply that is a JSON array, bare or in a Markdown fence.
 
-    A field that is missing or of the wrong JSON type is null; the offer stays.
+    A field that is missing or of the wrong JSON type is null; the offer stays. Given distinct
+    ``pages``, only their replies are read, and each offer gets the columns of its page.
     """
     members = strict_json.as_members(F.col("element"), AWARD_FLIGHT.names)
     fields = [
         strict_json.as_value(F.col("members")[field.name], field.dataType).alias(field.name)
         for field in AWARD_FLIGHT
     ]
+    replies, context = distinct_fetches(replies), ["fetch_id"]
+    if pages is not None:
+        replies, context = replies.join(pages, "fetch_id"), pages.columns
     return (
-        distinct_fetches(replies)
-        .select("fetch_id", F.posexplode(_reply_elements()).alias("offer_seq", "element"))
+        replies.select(*context, F.posexplode(_reply_elements()).alias("offer_seq", "element"))
         .where(strict_json.is_object(F.col("element")))
         .withColumn("members", members)
-        .select("fetch_id", F.col("offer_seq").cast("long"), *fields)
+        .select(*context, F.col("offer_seq").cast("long"), *fields)
     )
 
 
@@ -62,7 +64,9 @@ def tag_offers(offers: DataFrame, pages: DataFrame, destinations: DataFrame) ->
     return tagged.select(*NEW_AWARD_OFFERS.names)
 
 
-def award_outcomes(chosen: DataFrame, offers: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def award_outcomes(
+    chosen: DataFrame, offers: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
     """A ledger entry per award search, with figures about the offers on its chosen page."""
     kept = is_short_enough(settings)
     figures = offers.groupBy(*AWARD_SEARCH, "fetch_id").agg(
@@ -107,37 +111,26 @@ def award_deals(
     )
 
 
-def cash_versus_miles(offers: DataFrame, legs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Each search's best award offer, valued against the last cash fare seen up to that moment.
-
-    This is an as-of join. Offers and fares go on one timeline per flight, where every offer takes
-    the fare before it, so no offer is ever paired with all of its fares.
-    """
-    flight = ["origin", "destination", "flight_date"]
+def cash_versus_miles(
+    offers: DataFrame, legs: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Each search's best award offer, valued against the last cash fare seen up to that moment."""
+    search = ["run_id", "origin", "destination", "flight_date"]
     best_offers = (
         filter_max_duration(offers, settings)
         .where(F.col("miles_cost") > 0)
-        .groupBy("run_id", *flight)
+        .groupBy(*search)
         .agg(F.min(F.struct("miles_cost", "award_id", "saved_at")).alias("best"))
-        .select("run_id", *flight, "best.*")
+        .select(*search, "best.*", F.lit(OUTBOUND).alias("direction"))
     )
-    fares = observations(legs.where(F.col("direction") == OUTBOUND)).drop("direction")
-    events = best_offers.unionByName(fares, allowMissingColumns=True)
-    last_fare = Running(F.max, F.when(F.col("fare").isNotNull(), F.struct("saved_at", "fare")))
-    return (
-        ordered_groups(events, flight, ["saved_at", F.asc_nulls_first("award_id")])
-        .look_back(cash=last_fare)
-        .rows()
-        .dropna(subset="award_id")
-        .select(
-            "run_id",
-            *flight,
-            "award_id",
-            "miles_cost",
-            F.col("cash.saved_at").alias("cash_saved_at"),
-            F.col("cash.fare").alias("cash_price"),
-            (F.col("cash.fare") * 100.0 / F.col("miles_cost")).alias("cents_per_mile"),
-        )
+    fares = observations(legs.where(F.col("direction") == OUTBOUND))
+    return with_fare_as_of(best_offers, fares, "saved_at").select(
+        *search,
+        "award_id",
+        "miles_cost",
+        F.col("known.saved_at").alias("cash_saved_at"),
+        F.col("known.fare").alias("cash_price"),
+        (F.col("known.fare") * 100.0 / F.col("miles_cost")).alias("cents_per_mile"),
     )
 
 

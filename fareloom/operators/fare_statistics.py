@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareloom.functions.carriers import carrier_key
@@ -33,7 +33,7 @@ def booking_lead_curve(legs: DataFrame) -> DataFrame:
 
 
 def fare_outliers(legs: DataFrame, factor: float = 4.0, min_prices: int = 20) -> DataFrame:
-    """The legs priced more than ``factor`` times below or above the median of a well-known route."""
+    """The legs priced over ``factor`` times below or above the median of a well-known route."""
     medians = (
         exact_centres(priced(legs), ROUTE, "price")
         .where(F.col("count") >= min_prices)
@@ -85,26 +85,23 @@ def fare_rollup(legs: DataFrame) -> DataFrame:
 
 def carrier_share(legs: DataFrame) -> DataFrame:
     """Per destination and carrier, in how many searches it is on offer and has the lowest fare."""
-    floors = legs.groupBy(*SEARCH).agg(F.min("price").alias("floor"))
-    search_counts = floors.groupBy("destination").agg(F.count("floor").alias("search_count"))
+    # Every leg also names the blank carrier, which so gets each search and its lowest price.
+    names = F.split(F.concat_ws(",", F.lit(""), "airline"), ",")
     offered = (
-        legs.select(*SEARCH, "price", F.explode(F.split("airline", ",")).alias("name"))
-        .where(F.trim("name") != "")
+        legs.select(*SEARCH, "price", F.explode(names).alias("name"))
         .groupBy(*SEARCH, carrier_key(F.col("name")).alias("carrier"))
         .agg(F.min("price").alias("price"))
     )
-    counts = (
-        join_group_figures(offered, floors, SEARCH)
-        .groupBy("destination", "carrier")
-        .agg(
-            F.count("*").alias("offered_count"),
-            F.count_if(F.col("price") == F.col("floor")).alias("cheapest_count"),
-        )
-    )
+    place = F.rank().over(Window.partitionBy(*SEARCH).orderBy("price"))
+    cheapest = offered.withColumn("place", place).where(F.col("place") == 1)
+    # This window has the rows of the result: one per carrier.
+    search_count = F.max("offered_count").over(Window.partitionBy("destination"))
     return (
-        join_group_figures(counts, search_counts, ["destination"])
-        .withColumn("cheapest_share", F.col("cheapest_count") / F.col("search_count"))
-        .drop("search_count")
+        offered.unionByName(cheapest.drop("price"), allowMissingColumns=True)
+        .groupBy("destination", "carrier")
+        .agg(F.count("price").alias("offered_count"), F.count("place").alias("cheapest_count"))
+        .withColumn("cheapest_share", F.col("cheapest_count") / search_count)
+        .where(F.col("carrier") != "")
     )
 
 

@@ -104,13 +104,13 @@ def leg_totals(legs: DataFrame) -> DataFrame:
 
 
 def with_run_date(legs: DataFrame, runs: DataFrame) -> DataFrame:
-    """Add the UTC day on which each leg's run started; null for an unlisted run."""
+    """The legs of listed runs, with the UTC day on which their run started."""
     run_dates = runs.select("run_id", utc_date(F.col("started_at")).alias("run_date"))
-    return legs.join(run_dates, "run_id", "left")
+    return legs.join(run_dates, "run_id")
 
 
 def run_inventory(legs: DataFrame) -> DataFrame:
-    """Per run of :func:`with_run_date` legs: its legs, its searches and a checksum of its prices."""
+    """Per run of :func:`with_run_date` legs: its legs, its searches and the sum of its prices."""
     return legs.groupBy("run_date", "run_id").agg(
         F.count("*").alias("leg_count"),
         F.count_distinct("direction", "destination", "flight_date").alias("search_count"),

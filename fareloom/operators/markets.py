@@ -10,10 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fareloom.functions.dates import hours_between
+from fareloom.operators.grouping import join_group_figures, top_n
 from fareloom.operators.legs import directed, priced
-from fareloom.operators.sequences import OrderedGroups, Running, ordered_groups
-from fareloom.operators.trips import pair_legs
+from fareloom.operators.sequences import OrderedGroups, earlier, later, ordered_groups
+from fareloom.operators.trips import TRIP_ORDER, pair_legs
 from fareloom.schemas import MARKET
+from fareloom.session import checkpoint
 from fareloom.settings import DEFAULTS, Settings
 
 AIRPORT_PAIR = ("origin", "destination")
@@ -27,8 +30,68 @@ def observations(legs: DataFrame) -> DataFrame:
 
 def timelines(observed: DataFrame) -> OrderedGroups:
     """Each market's observations in time order, with the ``previous`` one's time and fare."""
-    previous = Running(F.max, F.struct("saved_at", "fare"))
-    return ordered_groups(observed, MARKET, ["saved_at"]).look_back(previous=previous)
+    previous = earlier(F.max, F.struct("saved_at", "fare"))
+    return ordered_groups(observed, MARKET, ["saved_at"]).with_totals(previous=previous)
+
+
+def with_fare_as_of(rows: DataFrame, observed: DataFrame, instant: str) -> DataFrame:
+    """Add ``known``: the time and fare of the market's last observation up to a row's ``instant``.
+
+    This is an as-of join. Rows and observations go on one timeline per market, where every row
+    takes the observation before it, so none is ever paired with all observations of its market.
+    """
+    sighting = F.struct("saved_at", "fare").alias("sighting")
+    sightings = observed.select(*MARKET, F.col("saved_at").alias(instant), sighting)
+    events = rows.unionByName(sightings, allowMissingColumns=True)
+    order = [instant, F.asc_nulls_last("sighting.fare"), "run_id"]
+    return (
+        ordered_groups(events, MARKET, order)
+        .with_totals(known=earlier(F.max, F.col("sighting")))
+        .rows()
+        .where(F.isnull("sighting"))
+        .drop("sighting")
+    )
+
+
+def reusable_fares(needed: DataFrame, legs: DataFrame, max_age_hours: float) -> DataFrame:
+    """The ``needed`` searches whose market had been priced shortly before their run started."""
+    searches = needed.select("run_id", *MARKET, "started_at")
+    age = hours_between(F.col("known.saved_at"), F.col("started_at"))
+    return (
+        with_fare_as_of(searches, observations(directed(legs)), "started_at")
+        .select("run_id", *MARKET, "known.fare", "known.saved_at", age.alias("age_hours"))
+        .where(F.col("age_hours") <= max_age_hours)
+    )
+
+
+def rate_deals(trips: DataFrame, runs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each run's cheapest trips, set against all trips ever found between the same two airports.
+
+    A run's own ranking favours short routes. ``dearer_share`` says whether a price is also good
+    for its route.
+    """
+    located = trips.join(runs.select("run_id", "origin"), "run_id")
+    price_level = [*AIRPORT_PAIR, "total_price"]
+    count = F.col("count")
+    standings = (
+        ordered_groups(located.groupBy(*price_level).count(), AIRPORT_PAIR, ["total_price"])
+        .with_totals(cheaper_count=earlier(F.sum, count), dearer_count=later(F.sum, count))
+        .rows()
+        .fillna(0, ["cheaper_count", "dearer_count"])
+        .withColumn("compared_count", F.col("cheaper_count") + count + F.col("dearer_count"))
+    )
+    best = top_n(located, ["run_id"], TRIP_ORDER, settings.trips_per_run)
+    return join_group_figures(best, standings, price_level).select(
+        "run_id",
+        "rank",
+        *AIRPORT_PAIR,
+        "depart_date",
+        "trip_days",
+        "total_price",
+        "compared_count",
+        (F.col("dearer_count") / F.col("compared_count")).alias("dearer_share"),
+        (F.col("cheaper_count") == 0).alias("is_lowest_ever"),
+    )
 
 
 def merge_current_fares(fares: DataFrame) -> DataFrame:
@@ -45,8 +108,8 @@ def merge_current_fares(fares: DataFrame) -> DataFrame:
 
 def current_fares(legs: DataFrame) -> DataFrame:
     """Per market, the cheapest leg of its latest observation and when it was first seen."""
-    sightings = priced(legs).withColumns({"fare": F.col("price"), "first_seen_at": F.col("saved_at")})
-    return merge_current_fares(sightings)
+    as_fare = {"fare": F.col("price"), "first_seen_at": F.col("saved_at")}
+    return merge_current_fares(priced(legs).withColumns(as_fare))
 
 
 def latest_observations(legs: DataFrame) -> DataFrame:
@@ -78,7 +141,7 @@ def fare_history(observed: DataFrame) -> DataFrame:
     change_time = F.when(F.col("fare") != F.col("previous.fare"), F.col("saved_at"))
     return (
         timelines(observed)
-        .look_ahead(valid_to=Running(F.min, change_time))
+        .with_totals(valid_to=later(F.min, change_time))
         .rows()
         .groupBy(*MARKET, "valid_to", "fare")
         .agg(
@@ -111,11 +174,11 @@ def run_to_run_changes(legs: DataFrame) -> DataFrame:
     """The fares that differ between each run and the one before it on the same airport pair."""
     visit = [*AIRPORT_PAIR, "run_id"]
     day = ["direction", "flight_date"]
-    fares = legs.groupBy(*visit, *day).agg(F.min("price").alias("fare"))
-    visits = legs.groupBy(*visit).agg(F.min("saved_at").alias("since"))
+    since = F.min("saved_at").alias("saved_at")
+    fares = checkpoint(legs.groupBy(*visit, *day).agg(F.min("price").alias("fare"), since))
     successions = (
-        ordered_groups(visits, AIRPORT_PAIR, ["since", "run_id"])
-        .look_back(previous=Running(F.max, F.struct("since", "run_id")))
+        ordered_groups(fares.groupBy(*visit).agg(since), AIRPORT_PAIR, ["saved_at", "run_id"])
+        .with_totals(previous=earlier(F.max, F.struct("saved_at", "run_id")))
         .rows()
         .select(*visit, F.col("previous.run_id").alias("previous_run_id"))
         .dropna(subset="previous_run_id")

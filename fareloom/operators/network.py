@@ -42,7 +42,7 @@ def cheapest_connections(legs: DataFrame) -> DataFrame:
     distinct_airports = F.col("from_airport") != F.col("to_airport")
     fares = scratch_table(lowest_fares(legs).where(distinct_airports))
     onward = fares.withColumnRenamed("from_airport", "via")
-    best = fares.select(*CONNECTION, F.col("price").alias("total_price"), F.lit(1).alias("ticket_count"))
+    best = fares.withColumnRenamed("price", "total_price").withColumn("ticket_count", F.lit(1))
     for tickets in count(1):
         frontier = best.where(F.col("ticket_count") == tickets)
         if frontier.isEmpty():
@@ -53,15 +53,13 @@ def cheapest_connections(legs: DataFrame) -> DataFrame:
             .where(distinct_airports)
             .select(*CONNECTION, (F.col("total_price") + F.col("price")).alias("extended_price"))
         )
-        known, found = F.min("total_price"), F.min("extended_price")
-        unbeaten = F.least(known, found) == known
+        known = F.min("total_price")
+        lowest = F.least(known, F.min("extended_price"))
+        ticket_count = F.when(lowest == known, F.min("ticket_count")).otherwise(tickets + 1)
         best = checkpoint(
             best.unionByName(extended, allowMissingColumns=True)
             .groupBy(*CONNECTION)
-            .agg(
-                F.least(known, found).alias("total_price"),
-                F.when(unbeaten, F.min("ticket_count")).otherwise(tickets + 1).alias("ticket_count"),
-            )
+            .agg(lowest.alias("total_price"), ticket_count.alias("ticket_count"))
         )
     return best.join(fares.withColumnRenamed("price", "direct_price"), list(CONNECTION), "left")
 

@@ -164,39 +164,35 @@ def dropped_offers(
     """Every raw offer that does not become a leg, with the first rule it fails as its ``fate``."""
 
     def repeats(*key: str) -> Column:
-        return F.row_number().over(Window.partitionBy(*key).orderBy("offer_seq")) > 1
+        return F.row_number().over(Window.partitionBy("response_id", *key).orderBy("offer_seq")) > 1
 
-    chosen = chosen_responses(responses, settings)
+    chosen = chosen_responses(responses, settings).select("response_id", F.lit(True).alias("used"))
+    landed = distinct_responses(responses).join(chosen, "response_id", "left")
     early_fate = (
-        F.when(repeats(*SAME_OFFER), "raw_duplicate")
+        F.when(F.isnull("used"), "unused_response")
+        .when(F.isnull("city_name"), "unknown_destination")
+        .when(repeats(*SAME_OFFER), "raw_duplicate")
         .when(~is_parsed(), "unparsed")
         .when(~is_short_enough(settings), "too_long")
         .when(~has_few_stops(settings), "too_many_stops")
     )
-    late_fate = F.coalesce("fate", F.when(repeats(*SAME_LEG, "fate"), "leg_duplicate"))
-    unlisted = F.when(F.col("city_name").isNull(), "unknown_destination")
-    judged = (
-        parse_offers(project_offers(chosen))
+    return (
+        parse_offers(project_offers(attach_city(landed, destinations, "left")))
         .withColumn("fate", early_fate)
-        .withColumn("fate", late_fate)
-        .transform(attach_city, destinations, "left")
-        .withColumn("fate", F.coalesce(unlisted, "fate"))
+        .withColumn("fate", F.coalesce("fate", F.when(repeats(*SAME_LEG, "fate"), "leg_duplicate")))
         .dropna(subset="fate")
+        .select(*SEARCH, "response_id", "offer_seq", *PROVIDER_FIELDS.values(), "fate")
     )
-    passed_over = distinct_responses(responses).join(chosen, "response_id", "left_anti")
-    unused = project_offers(passed_over).withColumn("fate", F.lit("unused_response"))
-    columns = [*SEARCH, "response_id", "offer_seq", *PROVIDER_FIELDS.values(), "fate"]
-    return judged.select(*columns).unionByName(unused.select(*columns))
 
 
 def offer_fates(responses: DataFrame, dropped: DataFrame) -> DataFrame:
     """Count each run's raw offers by fate; those that were not ``dropped`` are kept."""
     landed = classify_responses(responses).select("response_id", "run_id", "offer_count").distinct()
-    totals = landed.groupBy("run_id").agg(F.sum("offer_count").alias("landed"))
     by_rule = dropped.groupBy("run_id", "fate").agg(F.count("*").alias("offer_count"))
-    losses = by_rule.groupBy("run_id").agg(F.sum("offer_count").alias("lost"))
-    remainder = F.col("landed") - F.coalesce("lost", F.lit(0))
-    kept = totals.join(losses, "run_id", "left").select(
-        "run_id", F.lit(KEPT).alias("fate"), remainder.alias("offer_count")
+    return (
+        by_rule.union(landed.select("run_id", F.lit(KEPT), "offer_count"))
+        .union(by_rule.select("run_id", F.lit(KEPT), -F.col("offer_count")))
+        .groupBy("run_id", "fate")
+        .agg(F.sum("offer_count").alias("offer_count"))
+        .where(F.col("offer_count") > 0)
     )
-    return by_rule.unionByName(kept.where(F.col("offer_count") > 0))

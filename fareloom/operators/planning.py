@@ -191,7 +191,8 @@ def run_summary(
     }
     summary = accepted_runs(runs, CASH, settings)
     for name, rows in counted.items():
-        summary = summary.join(rows.groupBy("run_id").agg(F.count("*").alias(name)), "run_id", "left")
+        counts = rows.groupBy("run_id").agg(F.count("*").alias(name))
+        summary = summary.join(counts, "run_id", "left")
     return summary.fillna(0, list(counted)).select(
         "run_id",
         F.col("destination_count").cast("int"),

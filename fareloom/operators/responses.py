@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareloom.operators.ledger import EMPTY, ERROR, OK, first_status
-from fareloom.operators.sequences import Running, ordered_groups
+from fareloom.operators.sequences import earlier, ordered_groups
 from fareloom.schemas import SEARCH
 from fareloom.settings import DEFAULTS, Settings
 
@@ -99,11 +99,19 @@ def search_outcomes(responses: DataFrame, settings: Settings = DEFAULTS) -> Data
 
 def failed_searches(responses: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The searches that had errors and no success, with their error count and last message."""
-    errors = classify_responses(responses).where(within_budget(settings)).where(is_failure())
-    counts = errors.groupBy(*SEARCH).agg(F.count_distinct("response_id").alias("error_count"))
-    failures = search_outcomes(responses, settings).where(is_failure())
-    return failures.join(counts, list(SEARCH)).select(
-        *SEARCH, "error_count", "error_text", "failed_at"
+    last = F.max(F.when(is_failure(), F.struct("fetched_at", "response_id", "error_text")))
+    return (
+        classify_responses(responses)
+        .where(within_budget(settings))
+        .groupBy(*SEARCH)
+        .agg(
+            F.count_distinct(F.when(is_failure(), F.col("response_id"))).alias("error_count"),
+            last["error_text"].alias("error_text"),
+            last["fetched_at"].alias("failed_at"),
+            first_status(ATTEMPT_PREFERENCE).alias("outcome"),
+        )
+        .where(F.col("outcome") == ERROR)
+        .drop("outcome")
     )
 
 
@@ -147,11 +155,11 @@ def failure_streaks(responses: DataFrame, min_length: int = 5) -> DataFrame:
         "response_id", *SEARCH, "fetched_at", is_failure().alias("failed")
     )
     # The failures of one streak are those with the same number of other fetches before them.
-    breaks = Running(F.sum, (~F.col("failed")).cast("long"))
+    breaks = earlier(F.sum, (~F.col("failed")).cast("long"))
     first = F.min(F.struct("fetched_at", "response_id"))
     return (
         ordered_groups(fetches.distinct(), ["run_id"], ["fetched_at", "response_id"])
-        .look_back(streak=breaks)
+        .with_totals(streak=breaks)
         .rows()
         .where("failed")
         .fillna(0, ["streak"])

@@ -12,10 +12,10 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from fareloom.operators.grouping import Order, join_group_figures
+from fareloom.operators.grouping import Order
 from fareloom.session import checkpoint
 
 _SLICE = "_slice"
@@ -23,10 +23,32 @@ _ROW = "_row"
 
 
 class Running(NamedTuple):
-    """A running aggregate. ``aggregate`` must also combine its own results: sum, min or max."""
+    """An aggregate over the rows on one side of the current one; null where there are none."""
 
     aggregate: Callable[[Column], Column]
     value: Column
+    direction: Callable[[str], Column]
+
+
+def earlier(aggregate: Callable[[Column], Column], value: Column) -> Running:
+    """``F.sum``, ``F.min`` or ``F.max`` of ``value`` over the strictly earlier rows of a group."""
+    return Running(aggregate, value, F.asc)
+
+
+def later(aggregate: Callable[[Column], Column], value: Column) -> Running:
+    """``F.sum``, ``F.min`` or ``F.max`` of ``value`` over the strictly later rows of a group."""
+    return Running(aggregate, value, F.desc)
+
+
+def _add_present(left: Column, right: Column) -> Column:
+    return F.coalesce(left + right, left, right)
+
+
+_COMBINE = {F.sum: _add_present, F.min: F.least, F.max: F.greatest}
+
+
+def _preceding(partition: Sequence[str], order: Column) -> WindowSpec:
+    return Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
 
 
 @dataclass(frozen=True)
@@ -40,18 +62,20 @@ class OrderedGroups:
         """The rows, with the columns added so far."""
         return self.sliced.drop(_SLICE, _ROW)
 
-    def look_back(self, **totals: Running) -> OrderedGroups:
-        """Add aggregates over the strictly earlier rows of the group; null where there are none."""
-        return self._scan(F.asc, totals)
-
-    def look_ahead(self, **totals: Running) -> OrderedGroups:
-        """Add aggregates over the strictly later rows of the group; null where there are none."""
-        return self._scan(F.desc, totals)
+    def with_totals(self, **totals: Running) -> OrderedGroups:
+        """Add a column for each of ``totals``, made with :func:`earlier` or :func:`later`."""
+        columns = {}
+        for name, (aggregate, value, direction) in totals.items():
+            in_slice = aggregate(value).over(_preceding([_SLICE, *self.group], direction(_ROW)))
+            columns[name] = _COMBINE[aggregate](in_slice, F.col("_carried")[name])
+        carries = F.broadcast(self._carries(totals))
+        scanned = self.sliced.join(carries, [_SLICE, *self.group], "left").withColumns(columns)
+        return replace(self, sliced=scanned.select(*self.sliced.columns, *totals))
 
     def numbered(self, name: str) -> DataFrame:
         """The rows with their place in the group, from 1. A single group also stays in order."""
         piece = [_SLICE, *self.group]
-        rows_before = F.sum("_size").over(self._other_slices(F.asc))
+        rows_before = F.sum("_size").over(_preceding(self.group, F.asc(_SLICE)))
         shifts = (
             self.sliced.groupBy(*piece)
             .agg(F.count("*").alias("_size"), F.min(_ROW).alias("_first"))
@@ -66,46 +90,24 @@ class OrderedGroups:
             .drop(_SLICE, _ROW, "_shift")
         )
 
-    def _other_slices(self, direction: Callable[[str], Column]):
-        slices = Window.partitionBy(*self.group).orderBy(direction(_SLICE))
-        return slices.rowsBetween(Window.unboundedPreceding, -1)
-
-    def _scan(self, direction: Callable[[str], Column], totals: dict[str, Running]):
-        others = self._other_slices(direction)
-        carried = F.struct(
-            *[total.aggregate(F.col(name)).over(others).alias(name) for name, total in totals.items()]
-        )
-        # Only the group at a slice's edge goes on in another slice: one row per partition at most.
-        carries = (
+    def _carries(self, totals: dict[str, Running]) -> DataFrame:
+        """What the other slices of its group add to each slice.
+
+        Only the groups at a slice's two edges go on elsewhere: two rows per partition at most.
+        """
+        own = [total.aggregate(total.value).alias(name) for name, total in totals.items()]
+        from_others = [
+            aggregate(F.col(name)).over(_preceding(self.group, direction(_SLICE))).alias(name)
+            for name, (aggregate, _, direction) in totals.items()
+        ]
+        slice_count = F.count("*").over(Window.partitionBy(*self.group))
+        return (
             self.sliced.groupBy(_SLICE, *self.group)
-            .agg(
-                F.min(_ROW).alias("_first"),
-                F.max(_ROW).alias("_last"),
-                *[total.aggregate(total.value).alias(name) for name, total in totals.items()],
-            )
-            .withColumns({"_carried": carried, "_others": F.count("*").over(others)})
-            .where(F.col("_others") > 0)
-            .select(_SLICE, "_first", "_last", "_carried")
-        )
-        in_slice = (
-            Window.partitionBy(_SLICE, *self.group)
-            .orderBy(direction(_ROW))
-            .rowsBetween(Window.unboundedPreceding, -1)
+            .agg(*own)
+            .withColumns({"_carried": F.struct(*from_others), "_slice_count": slice_count})
+            .where(F.col("_slice_count") > 1)
+            .select(_SLICE, *self.group, "_carried")
         )
-        carry = F.when(F.col(_ROW).between(F.col("_first"), F.col("_last")), F.col("_carried"))
-        combined = {
-            name: _COMBINE[total.aggregate](total.aggregate(total.value).over(in_slice), carry[name])
-            for name, total in totals.items()
-        }
-        scanned = self.sliced.join(F.broadcast(carries), _SLICE, "left").withColumns(combined)
-        return replace(self, sliced=scanned.drop("_first", "_last", "_carried"))
-
-
-def _add_present(left: Column, right: Column) -> Column:
-    return F.coalesce(left + right, left, right)
-
-
-_COMBINE = {F.sum: _add_present, F.min: F.least, F.max: F.greatest}
 
 
 def ordered_groups(rows: DataFrame, group: Sequence[str], order: Order) -> OrderedGroups:
@@ -125,17 +127,17 @@ def exact_centres(rows: DataFrame, group: Sequence[str], value: str) -> DataFram
     of them instead.
     """
     histogram = rows.groupBy(*group, value).agg(F.count("*").alias("times"))
-    ordered = ordered_groups(histogram, group, [value])
-    amount = F.col(value).cast("double")
-    sizes = ordered.rows().groupBy(*group).agg(F.sum("times").alias("count"))
-    walked = ordered.look_back(below=Running(F.sum, F.col("times"))).rows().fillna(0, ["below"])
-    in_middle = (F.col("count") / 2).between(F.col("below"), F.col("below") + F.col("times"))
+    times, amount = F.col("times"), F.col(value).cast("double")
+    in_middle = F.abs(F.col("below") - F.col("above")) <= times
     return (
-        join_group_figures(walked, sizes, group)
+        ordered_groups(histogram, group, [value])
+        .with_totals(below=earlier(F.sum, times), above=later(F.sum, times))
+        .rows()
+        .fillna(0, ["below", "above"])
         .groupBy(*group)
         .agg(
-            F.sum("times").alias("count"),
-            (F.sum(amount * F.col("times")) / F.sum("times")).alias("mean"),
+            F.sum(times).alias("count"),
+            (F.sum(amount * times) / F.sum(times)).alias("mean"),
             F.avg(F.when(in_middle, amount)).alias("median"),
         )
     )

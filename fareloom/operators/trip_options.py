@@ -141,24 +141,23 @@ def open_jaw_trips(legs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     dates = [*city, "depart_date", "trip_days"]
     airports = lowest_prices(legs, [*city, "destination"])
     best_two = top_n(airports, [*city, "direction", "flight_date"], ["price", "destination"], 2)
-    choice = ["total_price", "outbound_destination", "return_destination"]
-    open_jaws = (
-        pair_legs(best_two.drop("rank"), settings.trip_lengths, city)
-        .where(F.col("outbound_destination") != F.col("return_destination"))
-        .groupBy(*dates)
-        .agg(F.min(F.struct(*choice)).alias("best"))
-    )
-    same_airport = (
-        pair_legs(airports, settings.trip_lengths, [*city, "destination"])
+    across = pair_legs(best_two.drop("rank"), settings.trip_lengths, city)
+    within = pair_legs(airports, settings.trip_lengths, [*city, "destination"])
+    choice = F.struct("total_price", "outbound_destination", "return_destination")
+    return (
+        across.where(F.col("outbound_destination") != F.col("return_destination"))
+        .select(*dates, choice.alias("open_jaw"))
+        .unionByName(within.select(*dates, "total_price"), allowMissingColumns=True)
         .groupBy(*dates)
-        .agg(F.min("total_price").alias("same_airport_price"))
-    )
-    return open_jaws.join(same_airport, dates, "left").select(
-        *dates,
-        "best.outbound_destination",
-        "best.return_destination",
-        "best.total_price",
-        "same_airport_price",
+        .agg(F.min("open_jaw").alias("best"), F.min("total_price").alias("same_airport_price"))
+        .dropna(subset="best")
+        .select(
+            *dates,
+            "best.outbound_destination",
+            "best.return_destination",
+            "best.total_price",
+            "same_airport_price",
+        )
     )
 
 
@@ -209,7 +208,8 @@ def price_duration_frontier(legs: DataFrame, settings: Settings = DEFAULTS) -> D
     """
     timed = filter_max_duration(legs, settings).where(F.col("duration_hrs") > 0)
     timed = timed.withColumn("minutes", F.round(F.col("duration_hrs") * 60).cast("int"))
-    leg_frontiers = _unbeaten(lowest_prices(timed, [*SERIES, "minutes"]), SEARCH, "minutes", "price")
+    leg_points = lowest_prices(timed, [*SERIES, "minutes"])
+    leg_frontiers = _unbeaten(leg_points, SEARCH, "minutes", "price")
     total_minutes = F.col("outbound_minutes") + F.col("return_minutes")
     points = (
         pair_legs(leg_frontiers, settings.trip_lengths)

@@ -6,9 +6,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fareloom.operators import fare_statistics, markets
+from fareloom.operators import fare_statistics, markets, trips
 from fareloom.operators.grouping import split_by_range
-from fareloom.schemas import INSTANT, LONG, MARKET_KEYS, TEXT, record
+from fareloom.plans.coverage import needed_searches
+from fareloom.schemas import INSTANT, LONG, MARKET_KEYS, TEXT, TRIP, record
+from fareloom.session import checkpoint
 from fareloom.settings import DEFAULTS, Settings
 from fareloom.sources import Inputs, Outputs, Table
 
@@ -59,6 +61,21 @@ def freshest_round_trips(
     return markets.freshest_round_trips(Inputs(spark, data_dir).legs, settings)
 
 
+def reusable_fares(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, max_age_hours: float = 72.0
+) -> DataFrame:
+    """The needed searches that could be answered from a recent fare instead of a new fetch."""
+    inputs = Inputs(spark, data_dir)
+    return markets.reusable_fares(needed_searches(inputs, settings), inputs.legs, max_age_hours)
+
+
+def deal_ratings(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """How each run's cheapest trips compare with all trips ever found on their routes."""
+    inputs = Inputs(spark, data_dir)
+    found = checkpoint(trips.trip_prices(inputs.legs, settings).select(*TRIP, "total_price"))
+    return markets.rate_deals(found, inputs.runs, settings)
+
+
 def run_to_run_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fares that appeared, vanished, fell or rose since the previous run on a route."""
     return markets.run_to_run_changes(Inputs(spark, data_dir).legs)

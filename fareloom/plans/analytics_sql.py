@@ -1,6 +1,7 @@
 """The exact results of the jobs across all runs, stated in DuckDB SQL."""
 
-from fareloom.plans.coverage_sql import SEARCH
+from fareloom.plans.coverage_sql import COVERAGE_GAPS, SEARCH
+from fareloom.plans.pairing_sql import ROUND_TRIPS, TOP_TRIPS
 from fareloom.plans.storage_sql import utc_date
 
 MARKET = "origin, destination, direction, flight_date"
@@ -39,6 +40,24 @@ FROM fares o JOIN fares r USING (origin, destination)
 WHERE o.direction = 'outbound' AND r.direction = 'return' AND trip_days BETWEEN 3 AND 6
 """
 
+REUSABLE_FARES = f"""
+SELECT run_id, {MARKET}, fare, saved_at,
+       (epoch_us(started_at) - epoch_us(saved_at)) / 3600000000 AS age_hours
+FROM ({COVERAGE_GAPS}) JOIN search_runs USING (run_id) JOIN ({OBSERVATIONS}) USING ({MARKET})
+WHERE age_hours BETWEEN 0 AND 72
+QUALIFY saved_at = max(saved_at) OVER (PARTITION BY {SEARCH})
+"""
+
+DEAL_RATINGS = f"""
+SELECT run_id, rank, origin, destination, depart_date, trip_days, total_price,
+       count(*) AS compared_count, count(*) FILTER (other > total_price) / count(*) AS dearer_share,
+       bool_and(other >= total_price) AS is_lowest_ever
+FROM ({TOP_TRIPS}) JOIN search_runs USING (run_id)
+JOIN (SELECT origin, destination, total_price AS other
+      FROM ({ROUND_TRIPS}) JOIN search_runs USING (run_id)) USING (origin, destination)
+GROUP BY ALL
+"""
+
 RUN_TO_RUN_CHANGES = f"""
 WITH fares AS (SELECT run_id, {MARKET}, min(price) AS fare FROM stored_legs GROUP BY ALL),
 successions AS (

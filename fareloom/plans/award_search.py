@@ -39,7 +39,7 @@ class AwardStore:
         chosen = checkpoint(fetched.join(needed.drop("link"), list(AWARD_SEARCH)))
         if chosen.isEmpty():
             return
-        offers = awards.explode_offer_json(inputs.award_replies).join(chosen, "fetch_id")
+        offers = awards.explode_offer_json(inputs.award_replies, chosen)
         self.extracted.append_missing(offers, ["fetch_id"])
         failed = chosen.where(F.isnull("fetch_id"))
         message = F.lit(award_pages.PAGE_LOAD_FAILED)
@@ -76,7 +76,7 @@ def award_links(
 def page_validity(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Judge whether each page loaded, and put the others in a dead-letter table."""
+    """Tell whether each page loaded, and put the others in a dead-letter table."""
     judged = checkpoint(award_pages.page_validity(Inputs(spark, data_dir).award_pages, settings))
     Outputs(spark, output_dir).publish("invalid_pages", judged.where(~F.col("is_valid")))
     return judged
@@ -110,7 +110,8 @@ def write_all_and_filtered(
         table = outputs.publish(f"award_offers_{name}_csv", offers, file_format=CSV)
         return table.read().select(F.lit(name).alias("output_name"), "*")
 
-    return export("all", with_page).union(export("filtered", filter_max_duration(with_page, settings)))
+    kept = filter_max_duration(with_page, settings)
+    return export("all", with_page).union(export("filtered", kept))
 
 
 def award_deals(
@@ -126,7 +127,8 @@ def award_page_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the flights straight from every page, and say where the extractor's reply agrees."""
     inputs = Inputs(spark, data_dir)
     flights = award_pages.extract_flights(inputs.award_pages)
-    return award_pages.compare_with_replies(flights, awards.explode_offer_json(inputs.award_replies))
+    replied = awards.explode_offer_json(inputs.award_replies)
+    return award_pages.compare_with_replies(flights, replied)
 
 
 def cash_versus_miles(

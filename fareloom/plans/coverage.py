@@ -106,6 +106,8 @@ def all_searches(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
     return planning.all_searches(_routes(Inputs(spark, data_dir), settings)).select(*TASK_COLUMNS)
 
 
-def pending_searches(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def pending_searches(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The planned searches that are not in the ledger, without writing anything."""
     return needed_searches(Inputs(spark, data_dir), settings).select(*TASK_COLUMNS)

@@ -65,9 +65,10 @@ def normalize_offer_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rank_by_price(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each run's raw offers under the duration cap, numbered from the cheapest."""
-    kept = offers.round_durations(offers.filter_max_duration(_all_offers(spark, data_dir), settings))
+    kept = offers.filter_max_duration(_all_offers(spark, data_dir), settings)
     details = [*OFFER, "price", "duration_hrs"]
-    return offers.rank_by_price(kept.select("run_id", *details)).select("run_id", "position", *details)
+    ranked = offers.rank_by_price(offers.round_durations(kept).select("run_id", *details))
+    return ranked.select("run_id", "position", *details)
 
 
 def search_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -135,12 +136,16 @@ def filter_max_duration(
     return _as_numbers(offers.filter_max_duration(_all_offers(spark, data_dir), settings))
 
 
-def filter_max_stops(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def filter_max_stops(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The offers within the stop cap."""
     return _as_numbers(offers.filter_max_stops(_all_offers(spark, data_dir), settings))
 
 
-def dedup_raw_offers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def dedup_raw_offers(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The raw offers of each search's chosen response, without those listed twice."""
     listed = offers.project_offers(_chosen(spark, data_dir, settings))
     return _as_landed(offers.dedup_raw_offers(listed))

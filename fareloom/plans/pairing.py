@@ -143,7 +143,9 @@ def split_direction(spark: SparkSession, data_dir: str) -> DataFrame:
     return legs.directed(Inputs(spark, data_dir).legs).select("leg_id", *SEARCH, "price")
 
 
-def exclude_carriers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def exclude_carriers(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The stored legs that no budget carrier takes part in."""
     return legs.exclude_carriers(Inputs(spark, data_dir).legs, settings.budget_carriers)
 

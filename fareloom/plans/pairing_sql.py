@@ -29,7 +29,9 @@ def _cheapest(legs: str, borrowed: tuple[str, ...] = ()) -> str:
     """
 
 
-def trips_of(legs: str, borrowed: tuple[str, ...] = ("airline",), lengths: str = "3, 4, 5, 6") -> str:
+def trips_of(
+    legs: str, borrowed: tuple[str, ...] = ("airline",), lengths: str = "3, 4, 5, 6"
+) -> str:
     """SQL for the round trips over the legs that the query ``legs`` gives."""
     return f"""
     SELECT run_id, destination, o.city_name AS city_name, depart_date, return_date, trip_days,

@@ -23,7 +23,7 @@ def scan_legs_csv(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def scan_progress(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the archived progress files into a ledger, reporting bad files and entries."""
     outputs = Outputs(spark, output_dir)
-    entries = archives.parse_progress_entries(Inputs(spark, data_dir).run_files)
+    entries = checkpoint(archives.parse_progress_entries(Inputs(spark, data_dir).run_files))
     outputs.publish("rejected_progress", archives.rejected(entries, "run_id", "entry_no"))
     return outputs.publish("archived_ledger", archives.archived_ledger(entries)).read()
 

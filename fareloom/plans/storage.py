@@ -79,12 +79,12 @@ def run_partitions(spark: SparkSession, data_dir: str, output_dir: str | None =
     Each day's last run, the one most likely to have still been going, is then written again.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    dated = legs.with_run_date(inputs.legs, inputs.runs)
-    listed = dated.dropna(subset="run_date")
+    listed = legs.with_run_date(inputs.legs, inputs.runs)
     outputs.publish("legs_of_unlisted_runs", inputs.legs.join(inputs.runs, "run_id", "left_anti"))
     table = legs_by_run(outputs)
     table.append(listed)
-    last_runs = listed.groupBy("run_date").agg(F.max("run_id").alias("run_id"))
+    stored_runs = legs.with_run_date(inputs.legs.select("run_id").distinct(), inputs.runs)
+    last_runs = stored_runs.groupBy("run_date").agg(F.max("run_id").alias("run_id"))
     table.append(join_group_figures(listed, last_runs, RUN_FOLDER, "left_semi"))
     return legs.run_inventory(table.read())
 

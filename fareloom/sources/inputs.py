@@ -30,6 +30,12 @@ class Inputs:
         """The columns of the table called ``name`` that ``schema`` declares."""
         return self.spark.read.schema(schema).parquet(self.path(name))
 
+    def _history(self, name: str, schema: StructType) -> DataFrame:
+        # A missing folder is a mistyped path and not a fresh start, so it still fails.
+        if not exists(self.spark, self.path(name)) and exists(self.spark, self.folder):
+            return no_rows(self.spark, schema)
+        return self.read(name, schema)
+
     @property
     def destinations(self) -> DataFrame:
         """Airport codes and their city names."""
@@ -47,15 +53,13 @@ class Inputs:
 
     @property
     def legs(self) -> DataFrame:
-        """The one-way flights that earlier sessions stored."""
-        return self.read("stored_legs", schemas.STORED_LEGS)
+        """The one-way flights that earlier sessions stored; none if the table is missing."""
+        return self._history("stored_legs", schemas.STORED_LEGS)
 
     @property
     def ledger(self) -> DataFrame:
-        """The searches that earlier sessions finished. A missing ledger is an empty one."""
-        if not exists(self.spark, self.path("progress_keys")):
-            return no_rows(self.spark, schemas.LEDGER)
-        return self.read("progress_keys", schemas.LEDGER)
+        """The searches that earlier sessions finished; none if the table is missing."""
+        return self._history("progress_keys", schemas.LEDGER)
 
     @property
     def run_files(self) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fareloom.schemas import SEARCH, SEARCH_RESPONSES, TEXT, record
 from fareloom.sources.formats import JSON
+from fareloom.sources.inputs import Inputs
 
 _REQUIRED = ("response_id", *SEARCH, "attempt", "fetched_at")
 
@@ -37,3 +38,13 @@ def read_landed(spark: SparkSession, paths: str | list[str]) -> Landed:
         responses=lines.where(readable).select(*SEARCH_RESPONSES.names),
         unreadable=lines.where(~readable & (F.trim("text") != "")).select("file", "text"),
     )
+
+
+def load_landed(inputs: Inputs, path: str) -> None:
+    """Add the responses landed at ``path`` to an input folder, and set their bad lines aside.
+
+    Loading the same files again only adds copies, which every job ignores.
+    """
+    landed = read_landed(inputs.spark, path)
+    landed.responses.write.mode("append").parquet(inputs.path("search_responses"))
+    landed.unreadable.write.mode("append").parquet(inputs.path("unreadable_responses"))

@@ -24,11 +24,11 @@ from pyspark.sql.types import StructType
 from fareloom.operators.grouping import join_group_figures
 from fareloom.schemas import TEXT, record
 from fareloom.session import no_rows, scratch_folder
-from fareloom.sources.folders import exists, names_in
+from fareloom.sources.folders import exists, names_in, size_of
 from fareloom.sources.formats import PARQUET, FileFormat
 
 COMMIT = "commit"
-COMMITS_BEFORE_COMPACTION = 32
+COMPACTION_CHECK_INTERVAL = 32
 
 _COMMIT_FOLDER = re.compile(rf"{COMMIT}=([0-9]+)-(full|part)")
 
@@ -94,7 +94,8 @@ class Table:
         low, high = touched.agg(F.min(leading), F.max(leading)).first()
         nearby = self._load(folders).where(F.col(leading).between(low, high))
         rows = join_group_figures(nearby, touched.distinct(), group, "left_semi")
-        return self._merged(rows, folders)
+        # Merging would otherwise keep the join's partitioning, with a whole group in one task.
+        return self._merged(rows.hint("rebalance"), folders)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table, all at once or not at all."""
@@ -102,7 +103,7 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``, all or none of them."""
-        if self.merge_rule and len(self.live_folders()) >= COMMITS_BEFORE_COMPACTION:
+        if self.merge_rule and self._is_due_for_compaction():
             self.compact()
         if self.partition_by:
             # Gathers a small partition into one file, and still splits a hot one across tasks.
@@ -128,6 +129,14 @@ class Table:
                     break
         return live[::-1]
 
+    def _is_due_for_compaction(self) -> bool:
+        # Waiting until the table has doubled keeps the cost of all rewrites linear in its size.
+        folders = self.live_folders()
+        if not folders or len(folders) % COMPACTION_CHECK_INTERVAL:
+            return False
+        oldest, *newer = [size_of(self.spark, folder).bytes for folder in folders]
+        return sum(newer) >= oldest
+
     def _merged(self, rows: DataFrame, folders: list[str]) -> DataFrame:
         if self.merge_rule and len(folders) > 1:
             rows = self.merge_rule(rows)

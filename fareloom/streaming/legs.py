@@ -86,7 +86,8 @@ class CityDeals(StreamJob):
 
     def store(self, batch: DataFrame) -> None:
         self.best_legs.append(batch)
-        pairs = pair_legs(self.best_legs.touched_by_last_write("run_id"), self.settings.trip_lengths)
+        touched = self.best_legs.touched_by_last_write("run_id")
+        pairs = pair_legs(touched, self.settings.trip_lengths)
         trips = pairs.withColumnRenamed("outbound_city_name", "city_name")
         self.deals.append(top_n_per_city(trips, self.settings, ["run_id"]))
 
@@ -108,7 +109,9 @@ class PriceDropAlerts(StreamJob):
         super().__init__(outputs)
         self.min_percent = min_percent
         observation = record(MARKET_KEYS, saved_at=INSTANT, fare=LONG)
-        self.observed = outputs.table("observations", observation, merge_rule=newest_row(*OBSERVATION))
+        self.observed = outputs.table(
+            "observations", observation, merge_rule=newest_row(*OBSERVATION)
+        )
         alert = record(observation, previous_saved_at=INSTANT, previous_fare=LONG)
         self.alerts = outputs.table(self.name, alert, merge_rule=newest_group(*MARKET))
 

@@ -101,16 +101,24 @@ class FirstResponses(StreamJob):
         self.passed = outputs.table(self.name, schema, merge_rule=newest_row(*SEARCH))
 
     def changes(self, responses: DataFrame) -> DataFrame:
+        # Unlike dropDuplicates, an aggregate collapses a hot search before the shuffle. The clock
+        # stands still during a batch, so a search is new while it has seen only one time.
+        batch_time = F.col("batch_time")
         return (
             classify_responses(responses)
             .where(within_budget(self.settings) & (F.col("status") == OK))
-            .select(*self.passed.schema.names)
-            .transform(pending_searches, self.ledger)
-            .dropDuplicates(list(SEARCH))
+            .withColumn("batch_time", F.current_timestamp())
+            .groupBy(*SEARCH)
+            .agg(
+                F.min(F.struct("attempt", "response_id", "offer_count")).alias("best"),
+                (F.min(batch_time) == F.max(batch_time)).alias("is_new"),
+            )
+            .where("is_new")
+            .select(*SEARCH, "best.*")
         )
 
     def store(self, batch: DataFrame) -> None:
-        self.passed.append(batch)
+        self.passed.append(pending_searches(batch, self.ledger))
 
     def result(self) -> DataFrame:
         return self.passed.read()
@@ -130,33 +138,32 @@ class RunProgress(StreamJob):
         self.needed = outputs.table("needed_searches", SEARCH_KEYS)
         if not self.needed.live_folders():
             self.needed.replace(needed)
+        answer = record(SEARCH_KEYS, fetched_at=INSTANT)
+        self.answered = outputs.table("answered_searches", answer, merge_rule=newest_row(*SEARCH))
         schema = record(run_id=LONG, answered_count=LONG, last_fetched_at=INSTANT)
-        self.answers = outputs.table(self.name, schema, merge_rule=newest_row("run_id"))
+        self.progress = outputs.table(self.name, schema, merge_rule=newest_row("run_id"))
 
     def changes(self, responses: DataFrame) -> DataFrame:
-        answers = responses.select(*SEARCH, "fetched_at")
-        answers = answers.join(self.needed.read(), list(SEARCH), "left_semi")
-        # A search counts at its first answer only, while every answer can move the time on.
-        firsts = answers.select(*SEARCH).distinct().withColumn("is_first", F.lit(True))
-        return (
-            answers.unionByName(firsts, allowMissingColumns=True)
-            .groupBy("run_id")
-            .agg(
-                F.count("is_first").alias("answered_count"),
-                F.max("fetched_at").alias("last_fetched_at"),
-            )
-        )
+        return responses.groupBy(*SEARCH).agg(F.max("fetched_at").alias("fetched_at"))
 
     def store(self, batch: DataFrame) -> None:
-        self.answers.append(batch)
+        self.answered.append(batch)
+        self.progress.append(
+            self.answered.touched_by_last_write("run_id")
+            .join(self.needed.read(), list(SEARCH), "left_semi")
+            .groupBy("run_id")
+            .agg(F.count("*").alias("answered_count"), F.max("fetched_at").alias("last_fetched_at"))
+        )
 
     def result(self) -> DataFrame:
         totals = self.needed.read().groupBy("run_id").agg(F.count("*").alias("pending_count"))
-        return (
-            totals.join(self.answers.read(), "run_id", "left")
-            .fillna(0, ["answered_count"])
-            .withColumn("remaining_count", F.col("pending_count") - F.col("answered_count"))
-            .select("run_id", "pending_count", "answered_count", "remaining_count", "last_fetched_at")
+        answered = F.coalesce("answered_count", F.lit(0))
+        return totals.join(self.progress.read(), "run_id", "left").select(
+            "run_id",
+            "pending_count",
+            answered.alias("answered_count"),
+            (F.col("pending_count") - answered).alias("remaining_count"),
+            "last_fetched_at",
         )
 
 

@@ -23,7 +23,8 @@ LAYOUTS = [
     <div>ZQ 12 / ZQ 345</div><div class="when"><b>08:30</b> - <b>14:45</b></div>
     <div>6h 15m</div><div>1 stop</div></div>
     <div id="r2" class="result"><div>7.5K miles</div><div>ZQ 9</div>
-    <div class="when"><b>21:00</b> - <b>23:00</b></div><div>2h</div><div>Nonstop</div></div></div>""",
+    <div class="when"><b>21:00</b> - <b>23:00</b></div>
+    <div>2h</div><div>Nonstop</div></div></div>""",
     """<SCRIPT>show('<P>01:00 02:00 1 h 5 miles</P>')</SCRIPT><!-- <P>03:00 04:00 1 h</P> -->
     <P>ZQ 12 / ZQ 345 leaves at 08:30 and lands at 14:45 after 6 hr 15 min and 1 connection,
     for 12500 points.</P><P>ZQ 9 flies direct from 21:00 to 23:00 in 120 min for 7500 points.</P>
@@ -48,7 +49,8 @@ def test_flights_are_found_in_any_layout():
 def test_placeholders_stay_null_and_long_pages_are_read_to_the_end():
     markup = "<p>filler 1</p>" * 20_000 + "<li>– → 06:10, – h, 2 stops, 900 miles, zq 1/zq 2</li>"
     found = award_pages.extract_flights(pages(markup))
-    assert values(found, *schemas.AWARD_FLIGHT.names) == [(None, "06:10", None, 2, 900, "zq 1/zq 2")]
+    [flight] = values(found, *schemas.AWARD_FLIGHT.names)
+    assert flight == (None, "06:10", None, 2, 900, "zq 1/zq 2")
 
 
 def test_extraction_finds_what_the_outside_extractor_does(spark, sample_dir):
@@ -78,7 +80,7 @@ def test_reply_fields_must_have_their_json_type():
 
 
 def test_only_replies_that_are_no_array_are_malformed():
-    texts = ["[]", "```\n[1]\n```", None, "No flights.", "[] Done.", "[{'a': 1}]", '{"flights": []}']
+    texts = ["[]", "```\n[1]\n```", None, "Nothing.", "[] Done.", "[{'a': 1}]", '{"flights": []}']
     rows = [{"fetch_id": number, "reply_text": text} for number, text in enumerate(texts)]
     malformed = awards.malformed_replies(frame(rows + rows, schemas.AWARD_REPLIES))
     assert values(malformed, "fetch_id") == [2, 3, 4, 5, 6]

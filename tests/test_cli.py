@@ -1,11 +1,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 import pytest
 
 from fareloom import cli
-from tests.rows import leg, values, write_inputs
+from tests.rows import leg, offer, response, values, write_inputs
 
 
 def test_settings_reach_the_job_and_its_result_is_stored(spark, tmp_path, outputs):
@@ -25,3 +26,25 @@ def test_dates_are_checked():
 def test_the_help_lists_every_job():
     text = cli.build_parser().format_help()
     assert "fare_search_run" in cli.jobs() and all(name in text for name in cli.jobs())
+
+
+def test_from_an_empty_folder_to_a_report(tmp_path, outputs, capsys):
+    source, target = ["--input", str(tmp_path / "in")], ["--output", outputs.folder]
+    cli.main(["request", *source])
+    cli.main(["request", *source, "--end-date", "2026-05-01", "--destination-codes", "SJU"])
+    assert capsys.readouterr().out.splitlines() == ["Added run 1", "Added run 2"]
+    cli.main(["coverage_gaps", *source, *target])
+    assert values(outputs.read("coverage_gaps").groupBy("run_id").count()) == [(1, 680), (2, 8)]
+
+    landed = [response(1, [offer("$327")]), response(2, [offer("$350")], direction="return", day=5)]
+    lines = [json.dumps(row, default=lambda value: value.isoformat()) for row in landed]
+    (tmp_path / "landed.json").write_text("\n".join(lines))
+    cli.main(["load", *source, "--landed", str(tmp_path / "landed.json")])
+    cli.main(["fare_search_run", *source, *target])
+    report = outputs.read("report")
+    assert values(report, "heading", "price_label") == [("Cancun (CUN)", "$677")] * 2
+
+
+def test_a_reversed_range_is_refused():
+    with pytest.raises(SystemExit):
+        cli.main(["request", "--input", "in", "--end-date", "2026-04-30"])

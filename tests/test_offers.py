@@ -35,8 +35,8 @@ def legs_from(*rows, settings=DEFAULTS):
 def test_each_offer_is_kept_or_dropped_by_its_first_failing_rule():
     rows = [response(number, listed, run_id=number) for number, (listed, _) in enumerate(CASES)]
     kept = [(*key, "kept") for key in values(legs_from(*rows), "run_id", "offer_seq")]
-    dropped = values(offers.dropped_offers(landed(*rows), airports()), "run_id", "offer_seq", "fate")
-    assert sorted(kept + dropped) == [
+    dropped = offers.dropped_offers(landed(*rows), airports())
+    assert sorted(kept + values(dropped, "run_id", "offer_seq", "fate")) == [
         (number, place, fate)
         for number, (_, fates) in enumerate(CASES)
         for place, fate in enumerate(fates)

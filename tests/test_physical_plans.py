@@ -39,7 +39,7 @@ def whole_plans(configure):
         (reports.report_variants, 1, 2),
         (reports.project_report, 2, 3),
         (coverage.all_searches, 2, 1),
-        (run_folders.run_folder_audit, 3, 2),
+        (run_folders.run_folder_audit, 3, 4),
         (award_search.award_page_extraction, 2, 2),
     ],
 )

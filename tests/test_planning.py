@@ -72,6 +72,7 @@ def test_a_missing_ledger_is_empty_and_bad_runs_are_reported(spark, tmp_path, ou
     runs = [run(1), run(2, start_date="2026-05-03"), run(3, end_date="soon")]
     write_file(tmp_path / "search_runs.parquet", runs, schemas.SEARCH_RUNS)
     write_file(tmp_path / "destinations.parquet", DESTINATIONS, schemas.DESTINATIONS)
-    assert values(coverage.coverage_gaps(spark, str(tmp_path), outputs.folder), "run_id") == [1] * 10
+    needed = coverage.coverage_gaps(spark, str(tmp_path), outputs.folder)
+    assert values(needed, "run_id") == [1] * 10
     rejected = outputs.read("rejected_runs")
     assert values(rejected, "run_id", "verdict") == [(2, "reversed_range"), (3, "bad_date")]

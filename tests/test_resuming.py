@@ -29,7 +29,7 @@ class Stopped(Exception):
 @pytest.fixture
 def data_dir(tmp_path):
     page = {"run_id": 2, "destination": "CUN", "attempt": 1, "fetched_at": at()}
-    flights = [{"duration_hrs": hours, "miles_cost": miles} for hours, miles in [(5, 9), (11, 1), (6, 7)]]
+    flights = [{"duration_hrs": 12 - miles, "miles_cost": miles} for miles in (9, 1, 7)]
     return write_inputs(
         tmp_path / "in",
         destinations=DESTINATIONS,
@@ -94,7 +94,8 @@ def test_a_rerun_adds_no_second_error_record(spark, data_dir, outputs):
 
 
 def test_merging_the_same_progress_again_changes_nothing(spark, data_dir, outputs):
-    first, second = (values(search_run.merge_progress(spark, data_dir, outputs.folder)) for _ in "12")
+    first = values(search_run.merge_progress(spark, data_dir, outputs.folder))
+    second = values(search_run.merge_progress(spark, data_dir, outputs.folder))
     assert first == second and len(first) == 5
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from fareloom.operators.grouping import split_by_range
-from fareloom.operators.sequences import Running, exact_centres, ordered_groups
+from fareloom.operators.sequences import earlier, exact_centres, later, ordered_groups
 from fareloom.schemas import LONG, TEXT, record
 from tests.rows import frame, values
 
@@ -34,10 +34,10 @@ def test_a_hot_group_is_cut_into_even_slices(skewed):
 
 def test_running_totals_equal_plain_windows(skewed):
     value = F.col("value")
-    scanned = (
-        ordered_groups(skewed, ["key"], ["step"])
-        .look_back(total=Running(F.sum, value), previous=Running(F.max, F.col("step")))
-        .look_ahead(next_zero=Running(F.min, F.when(value == 0, F.col("step"))))
+    scanned = ordered_groups(skewed, ["key"], ["step"]).with_totals(
+        total=earlier(F.sum, value),
+        previous=earlier(F.max, F.col("step")),
+        next_zero=later(F.min, F.when(value == 0, F.col("step"))),
     )
     window = Window.partitionBy("key").orderBy("step")
     before = window.rowsBetween(Window.unboundedPreceding, -1)
@@ -54,7 +54,7 @@ def test_running_totals_equal_plain_windows(skewed):
 @pytest.mark.parametrize("group", [["key"], []])
 def test_positions_equal_row_numbers(skewed, group):
     order = [F.asc_nulls_last("value"), "step"]
-    expected = skewed.withColumn("n", F.row_number().over(Window.partitionBy(*group).orderBy(order)))
+    expected = skewed.select("*", F.row_number().over(Window.partitionBy(*group).orderBy(order)))
     assert values(ordered_groups(skewed, group, order).numbered("n")) == values(expected)
 
 

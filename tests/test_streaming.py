@@ -19,7 +19,7 @@ from tests.rows import DESTINATIONS, at, frame, leg, offer, response, search, va
 
 
 def feed(job, *batches: list[dict]):
-    """Add one file to each input of ``job``, run it until it has caught up, and return its table."""
+    """Add one file to each input of ``job``, let it catch up, and return its table."""
     streams = []
     for (name, schema), rows in zip(job.reads.items(), batches, strict=True):
         folder = Path(job.work_path(name))
@@ -62,7 +62,8 @@ def test_each_unfinished_search_is_passed_on_once(outputs):
     job = FirstResponses(outputs, frame([search(day=3)], schemas.LEDGER))
     first = [response(5, [offer()] * 2), response(6, [], day=2), response(7, [offer()], day=3)]
     feed_and_crash(job, first + first)
-    later = [response(1, [offer()]), response(8, [None], day=2), response(9, [offer()], attempt=4, day=4)]
+    later = [response(1, [offer()]), response(8, [None], day=2)]
+    later.append(response(9, [offer()], attempt=4, day=4))
     assert values(feed(job, first + later), "response_id", "offer_count") == [(5, 2), (8, 1)]
 
 

@@ -67,13 +67,23 @@ def test_csv_keeps_any_text_for_spark_and_other_readers(outputs):
     assert sorted((int(row["key"]), row["note"]) for row in csv_rows(table.path)) == pairs
 
 
-def test_upserts_survive_compaction(outputs, monkeypatch):
-    monkeypatch.setattr(tables, "COMMITS_BEFORE_COMPACTION", 2)
+def test_upserts_are_compacted_once_the_table_has_doubled(outputs, monkeypatch):
+    monkeypatch.setattr(tables, "COMPACTION_CHECK_INTERVAL", 2)
     table = outputs.table("notes", NOTES, merge_rule=tables.newest_row("key"))
-    for batch in [[(1, "old"), (2, "old"), (3, "old")], [(2, None)], [(3, "new"), (4, "new")]]:
-        table.append(notes(*batch))
-    assert len(table.live_folders()) == 2
-    assert values(table.read()) == [(1, "old"), (2, None), (3, "new"), (4, "new")]
+    batches = [
+        dict.fromkeys(range(1_000), "old"),
+        {2: None},
+        dict.fromkeys(range(3, 3_000), "new"),
+        {4: "newer"},
+        {5: "newest"},
+    ]
+    expected, folder_counts = {}, []
+    for batch in batches:
+        table.append(notes(*batch.items()))
+        expected |= batch
+        assert values(table.read()) == sorted(expected.items())
+        folder_counts.append(len(table.live_folders()))
+    assert folder_counts == [1, 2, 3, 4, 2]
 
 
 def test_rewriting_a_run_leaves_the_others_alone(outputs):
@@ -88,7 +98,7 @@ def test_rewriting_a_run_leaves_the_others_alone(outputs):
     assert Path(table.live_folders()[0], "run_date=2026-05-01", "run_id=2").is_dir()
 
 
-def test_the_sorted_export_is_in_order_across_files_and_replaces_itself(spark, awkward_dir, outputs):
+def test_the_export_is_sorted_across_files_and_replaces_itself(spark, awkward_dir, outputs):
     for _ in range(2):
         count = storage.write_trips_sorted(spark, awkward_dir, outputs.folder).count()
     [folder] = outputs.table("sorted_trips_csv", schemas.TRIPS).live_folders()
@@ -102,7 +112,7 @@ def test_the_sorted_export_is_in_order_across_files_and_replaces_itself(spark, a
 def test_the_report_is_stored_by_variant_in_reading_order(spark, awkward_dir, outputs):
     reports.fare_report(spark, awkward_dir, outputs.folder)
     sheets = sorted(Path(outputs.path("report_csv")).glob("*/variant=*"))
-    assert [sheet.name for sheet in sheets] == ["variant=All Airlines", "variant=No Budget Airlines"]
+    assert [sheet.name.split("=")[1] for sheet in sheets] == ["All Airlines", "No Budget Airlines"]
     for sheet in sheets:
         rows = csv_rows(sheet)
         order = [(int(row["run_id"]), row["City"].rpartition(" (")[0], row["Rank"]) for row in rows]

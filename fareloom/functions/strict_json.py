@@ -15,7 +15,8 @@ from pyspark.sql import types as T
 from fareloom.functions.text import DECIMAL, INTEGER, bind, strict_cast
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_JSON_STRING = r'(?s)"([^"\\]*+(?:\\.[^"\\]*+)*+"?)'
+_REST_OF_STRING = r'((?s)[^"\\]*+(?:\\.[^"\\]*+)*+"?)'
+_JSON_NUMBER = rf"{DECIMAL}(?:[eE]{INTEGER})?"
 _MARK = "'"
 _END = "end"
 
@@ -25,7 +26,7 @@ def array_elements(text: Column) -> Column:
 
     The elements are opaque; read them with the other functions of this module.
     """
-    marked = F.regexp_replace(text, _JSON_STRING, f'"{_MARK}$1')
+    marked = F.regexp_replace(text, f'"{_REST_OF_STRING}', f'"{_MARK}$1')
     # The end marker is the only unmarked string, so the text cannot forge it.
     document = F.concat(F.lit("["), marked, F.lit(f', ["{_END}"]]'))
     return bind(
@@ -57,10 +58,10 @@ def as_value(element: Column, kind: T.DataType) -> Column:
     """An element as text, an integer or any number; null if it is of another JSON type."""
     if isinstance(kind, T.StringType):
         return F.when(element.startswith(_MARK), F.substr(element, F.lit(len(_MARK) + 1)))
-    return strict_cast(element, INTEGER if isinstance(kind, T.IntegralType) else DECIMAL, kind)
+    return strict_cast(element, INTEGER if isinstance(kind, T.IntegralType) else _JSON_NUMBER, kind)
 
 
 def as_source(element: Column) -> Column:
     """An element as readable text, for reporting it."""
-    unmarked = F.regexp_replace(element, _JSON_STRING.replace('"(', f'"{_MARK}(', 1), '"$1')
+    unmarked = F.regexp_replace(element, f'"{_MARK}{_REST_OF_STRING}', '"$1')
     return F.coalesce(as_value(element, T.StringType()), unmarked)

@@ -12,7 +12,7 @@ from pyspark.sql.types import DataType
 WHITE_SPACE = r"\p{IsWhite_Space}"
 LINE_END = r"\r?\n"
 INTEGER = r"[+-]?[0-9]++"
-DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:

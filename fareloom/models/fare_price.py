@@ -34,6 +34,8 @@ _TERMS = (
     ("stops", "flying_hours"),
 )
 _HASHED_TERMS = 2**16
+# A term is shrunk as if about this many legs had shown it to have no effect.
+_PRIOR_LEGS = 2.0
 # Fares hardly change with the lead beyond this many weeks.
 _LONGEST_LEAD_WEEKS = 8
 # Keeps a prediction within the prices that a 64-bit column can hold.
@@ -80,10 +82,11 @@ class FarePriceModel:
             *factors,
         )
         cells = checkpoint(_with_features(cells).select("features", "label", "weight"))
-        if cells.isEmpty():
+        leg_count = cells.agg(F.sum("weight")).first()[0]
+        if leg_count is None:
             return None
         ridge = LinearRegression(
-            weightCol="weight", regParam=2e-5, standardization=False, solver="l-bfgs", maxIter=20
+            weightCol="weight", regParam=_PRIOR_LEGS / leg_count, standardization=False, maxIter=20
         )
         return cls(ridge.fit(cells))
 

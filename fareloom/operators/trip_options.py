@@ -24,7 +24,7 @@ DEPARTURE = (*SERIES, "depart_date")
 
 def fare_calendar(legs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One row per departure date with a ``total_<days>`` column per trip length, gaps as null."""
-    total = F.col("outbound_price") + F.get("returns", 0)["return_price"]
+    total = F.try_add("outbound_price", F.get("returns", 0)["return_price"])
     tries = expand_trip_lengths(lowest_prices(legs), settings.trip_lengths)
     best = F.min(F.when(F.col("total").isNotNull(), F.struct("total", "trip_days")))
     return (
@@ -99,7 +99,7 @@ def budget_carrier_premium(legs: DataFrame, settings: Settings = DEFAULTS) -> Da
     """Per run and destination, what it costs to avoid budget carriers and which trips it loses."""
     full_service = ~names_any(F.col("airline"), settings.budget_carriers)
     days = lowest_prices(legs, no_budget=F.min(F.when(full_service, F.col("price"))))
-    no_budget_total = F.col("outbound_no_budget") + F.col("return_no_budget")
+    no_budget_total = F.try_add("outbound_no_budget", "return_no_budget")
     premium = no_budget_total - F.col("total_price")
     return (
         pair_legs(days, settings.trip_lengths)
@@ -122,7 +122,7 @@ def nonstop_daytime_trips(
     daytime = hour_of_day(F.col("departure_time")).between(first_hour, last_hour)
     preferred = F.min(F.when((F.col("stops") == 0) & daytime, F.struct("price", "leg_id")))
     days = lowest_prices(legs, preferred=preferred).dropna(subset="preferred")
-    total = F.col("outbound_preferred.price") + F.col("return_preferred.price")
+    total = F.try_add("outbound_preferred.price", "return_preferred.price")
     return pair_legs(days, settings.trip_lengths).select(
         *TRIP,
         F.col("outbound_preferred.leg_id").alias("outbound_leg_id"),

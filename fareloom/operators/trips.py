@@ -72,9 +72,13 @@ def expand_trip_lengths(
 
 
 def match_returns(candidates: DataFrame) -> DataFrame:
-    """One row per candidate and return leg, with its ``total_price``; unmatched ones vanish."""
+    """One row per candidate and return leg, with its ``total_price``; unmatched ones vanish.
+
+    Misread prices whose sum exceeds 64 bits make no trip, instead of failing the job.
+    """
     pairs = candidates.select("*", F.inline("returns")).drop("returns")
-    return pairs.withColumn("total_price", F.col("outbound_price") + F.col("return_price"))
+    total = F.try_add("outbound_price", "return_price")
+    return pairs.withColumn("total_price", total).dropna(subset="total_price")
 
 
 def pair_legs(

@@ -13,7 +13,8 @@ from fareloom.sources import CSV, Inputs, Outputs, Table
 
 def publish_report(outputs: Outputs, rows: DataFrame) -> Table:
     """Store report rows by variant and in reading order: typed, and as CSV for a spreadsheet."""
-    ordered = checkpoint(report.order_report(rows))
+    # A checkpoint forgets that it is sorted, and the writer would then sort by variant alone.
+    ordered = checkpoint(report.order_report(rows)).sortWithinPartitions(*report.READING_ORDER)
     _export_report(outputs, ordered)
     return outputs.publish("report", ordered, partition_by=["variant"])
 

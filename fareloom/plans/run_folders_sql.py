@@ -21,8 +21,7 @@ SELECT * FROM (
     SELECT run_id, line_no, f[1] AS direction, f[2] AS destination, f[3] AS city_name,
            {strict_date("f[4]")} AS flight_date, {_number("f[5]", "BIGINT")} AS price,
            f[6] AS airline,
-           {_number("f[7]", "DOUBLE", "[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?")}
-               AS duration_hrs,
+           {_number("f[7]", "DOUBLE", "[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)")} AS duration_hrs,
            {_number("f[8]", "INT")} AS stops, f[9] AS departure_time, f[10] AS arrival_time
     FROM (SELECT *, [nullif(if(x[1] = '"', replace(x[2:-2], '""', '"'), x), '')
                      FOR x IN regexp_extract_all(line || ',', '{_FIELD}', 1)] AS f

@@ -2,7 +2,7 @@
 
 from fareloom.plans.coverage_sql import CASH_RUNS, COVERAGE_GAPS, SEARCH
 from fareloom.plans.ingest_sql import NORMALIZE_OFFERS, RESPONSES
-from fareloom.plans.pairing_sql import UNFINISHED_LEGS, with_new_legs
+from fareloom.plans.pairing_sql import ROUND_TRIPS, UNFINISHED_LEGS, with_new_legs
 from fareloom.plans.reports_sql import report_of
 
 _NEEDED_LEGS = f"SELECT * FROM ({NORMALIZE_OFFERS}) SEMI JOIN ({COVERAGE_GAPS}) USING ({SEARCH})"
@@ -23,6 +23,19 @@ LEFT JOIN ({with_new_legs(UNFINISHED_LEGS)}) USING ({SEARCH})
 GROUP BY ALL
 """
 
+RUN_SUMMARY = f"""
+WITH gaps AS ({COVERAGE_GAPS}), trips AS ({ROUND_TRIPS})
+SELECT run_id,
+       (SELECT count(*) FROM destinations WHERE list_contains(destination_codes, destination))::INT
+           AS destination_count,
+       first_date, last_date, (last_date - first_date + 1)::INT AS day_count,
+       (SELECT count(*) FROM gaps WHERE run_id = runs.run_id) AS pending_count,
+       (SELECT count(DISTINCT ({SEARCH})) FROM progress_keys WHERE run_id = runs.run_id)
+           AS done_count,
+       (SELECT count(*) FROM trips WHERE run_id = runs.run_id) AS trip_count
+FROM ({CASH_RUNS}) runs
+"""
+
 NEW_STATUSES = f"""
 SELECT {SEARCH}, CASE WHEN bool_or(status = 'ok') THEN 'ok'
                       WHEN bool_or(status = 'error') THEN 'error' ELSE 'empty' END AS status

@@ -67,6 +67,19 @@ def test_each_unfinished_search_is_passed_on_once(outputs):
     assert values(feed(job, first + later), "response_id", "offer_count") == [(5, 2), (8, 1)]
 
 
+def test_every_unfinished_search_gets_one_of_its_own_good_responses(spark, awkward_dir):
+    passed = backfills.stream_skip_completed(spark, awkward_dir).toArrow()
+    key = ", ".join(schemas.SEARCH)
+    statement = f"""
+        SELECT {key}, min(response_id) FILTER (was_passed) AS response_id,
+               min(len(offers)) FILTER (was_passed)::INT AS offer_count
+        FROM (SELECT *, response_id IN (SELECT response_id FROM passed) AS was_passed
+              FROM search_responses ANTI JOIN progress_keys USING ({key}))
+        WHERE attempt BETWEEN 1 AND 3 AND len(offers) > 0 GROUP BY {key}
+    """
+    assert_same_rows(passed, run_sql(statement, awkward_dir, passed=passed))
+
+
 def test_a_replayed_batch_is_not_counted_twice(outputs):
     job = SearchSummaries(outputs)
     feed_and_crash(job, [leg(5, "return", 1, 80), leg(6, "return", 1, 90)])

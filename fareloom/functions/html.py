@@ -31,7 +31,8 @@ _FLIGHTS = rf"(?i:{_FLIGHT}(?: ?/ ?{_FLIGHT})+)|{_FLIGHT}"
 def _strip_blocks(html: Column, tag: str, flags: str) -> Column:
     # If one block is never closed, no later one is. Keeping the whole rest then saves a search to
     # the end of the page from every further opening tag.
-    return F.regexp_replace(html, rf"(?{flags})<{tag}[^>]*+>.*?</{tag}>|(<{tag}.*)", "$1")
+    closed, unclosed = f"[^>]*+>.*?</{tag}>", f"(?<=(<{tag}))(.*)"
+    return F.regexp_replace(html, f"(?{flags})<{tag}(?:{closed}|{unclosed})", "$1$2")
 
 
 def _strip_code(html: Column, flags: str) -> Column:
@@ -45,7 +46,8 @@ def shrink_page(html: Column) -> Column:
 
 def outline(html: Column) -> Column:
     """A page without code and prose, in which each opening tag is just ``<name.first-class>``."""
-    page = F.regexp_replace(_strip_code(html, "si"), _PROSE, ">")
+    # Ignoring case is several times slower, so it is left until little of the page remains.
+    page = _strip_code(F.regexp_replace(_strip_code(html, "s"), _PROSE, ">"), "si")
     page = F.regexp_replace(page, rf"(?s)(?:{WHITE_SPACE}|<!--.*?-->|&nbsp;|&#160;)++", " ")
     opening_tag = r"""<([a-zA-Z][\w-]*+)(?:[^<>]*? class=["']?([\w-]*+))?[^<>]*+>"""
     return F.regexp_replace(page, opening_tag, "<$1.$2>")

@@ -21,12 +21,12 @@ from fareloom.settings import DEFAULTS, Settings
 STORED_ORDER = ("award_id",)
 EXTRACTED_ORDER = ("fetch_id", "offer_seq")
 
-_OUTER_SPACE = rf"\A{WHITE_SPACE}++|(?<!{WHITE_SPACE}){WHITE_SPACE}++\z"
+_WITHOUT_OUTER_SPACE = f"(?s)[^{WHITE_SPACE}](?:.*[^{WHITE_SPACE}])?"
 _MARKDOWN_FENCE = r"(?s)\A```(?:json)?(.*?)(?:```)?\z"
 
 
 def _reply_elements() -> Column:
-    trimmed = F.regexp_replace("reply_text", _OUTER_SPACE, "")
+    trimmed = F.regexp_extract("reply_text", _WITHOUT_OUTER_SPACE, 0)
     return strict_json.array_elements(F.regexp_replace(trimmed, _MARKDOWN_FENCE, "$1"))
 
 
@@ -54,7 +54,7 @@ def explode_offer_json(replies: DataFrame, pages: DataFrame | None = None) -> Da
 
 def malformed_replies(replies: DataFrame) -> DataFrame:
     """The replies that give no offers because they are not a JSON array."""
-    return replies.where(_reply_elements().isNull()).distinct()
+    return distinct_fetches(replies.where(_reply_elements().isNull()))
 
 
 def tag_offers(offers: DataFrame, pages: DataFrame, destinations: DataFrame) -> DataFrame:

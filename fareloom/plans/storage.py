@@ -14,9 +14,10 @@ from fareloom.schemas import DATE, LEG_EXPORT, STORED_LEGS, TRIPS, record
 from fareloom.session import checkpoint
 from fareloom.settings import DEFAULTS, Settings
 from fareloom.sources import CSV, Inputs, Outputs, Table
+from fareloom.sources.run_tables import RUN_BUCKET, RunTable, run_table
 from fareloom.sources.tables import newest_group
 
-RUN_FOLDER = ("run_date", "run_id")
+RUN = ("run_date", "run_id")
 
 
 def _append_in_two(table: Table, rows: DataFrame, is_early: Column) -> DataFrame:
@@ -63,14 +64,10 @@ def write_trips_sorted(
     return Outputs(spark, output_dir).publish("sorted_trips_csv", numbered, file_format=CSV).read()
 
 
-def legs_by_run(outputs: Outputs) -> Table:
-    """The legs table with a folder per run day and run. Appending a run replaces that run."""
-    return outputs.table(
-        "legs_by_run",
-        record(STORED_LEGS, run_date=DATE),
-        partition_by=RUN_FOLDER,
-        merge_rule=newest_group(*RUN_FOLDER),
-    )
+def legs_by_run(outputs: Outputs) -> RunTable:
+    """The legs, kept apart by run day and run. Appending a run's legs replaces that run."""
+    schema = record(STORED_LEGS, run_date=DATE)
+    return run_table(outputs, "legs_by_run", schema, ["run_date"], newest_group(*RUN, RUN_BUCKET))
 
 
 def run_partitions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -85,7 +82,7 @@ def run_partitions(spark: SparkSession, data_dir: str, output_dir: str | None =
     table.append(listed)
     stored_runs = legs.with_run_date(inputs.legs.select("run_id").distinct(), inputs.runs)
     last_runs = stored_runs.groupBy("run_date").agg(F.max("run_id").alias("run_id"))
-    table.append(join_group_figures(listed, last_runs, RUN_FOLDER, "left_semi"))
+    table.append(join_group_figures(listed, last_runs, RUN, "left_semi"))
     return legs.run_inventory(table.read())
 
 

@@ -105,9 +105,6 @@ class Table:
         """Add ``rows``, all or none of them."""
         if self.merge_rule and self._is_due_for_compaction():
             self.compact()
-        if self.partition_by:
-            # Gathers a small partition into one file, and still splits a hot one across tasks.
-            rows = conform(rows, self.schema).hint("rebalance", *self.partition_by)
         self._commit(rows, "part")
 
     def append_missing(self, rows: DataFrame, key: Sequence[str]) -> None:

@@ -4,13 +4,14 @@ import csv
 import random
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from fareloom import schemas, session
 from fareloom.plans import reports, storage
 from fareloom.schemas import LONG, TEXT, record
-from fareloom.sources import CSV, tables
+from fareloom.sources import CSV, run_tables, tables
 from tests.rows import frame, leg, may, values
 
 NOTES = record(key=LONG, note=TEXT)
@@ -95,7 +96,20 @@ def test_rewriting_a_run_leaves_the_others_alone(outputs):
     store(leg(1, "return", 1, 1), leg(2, "return", 1, 1), leg(3, "return", 1, 1, run_id=2))
     store(leg(4, "return", 1, 1))
     assert values(table.read(), "run_id", "leg_id") == [(1, 4), (2, 3)]
-    assert Path(table.live_folders()[0], "run_date=2026-05-01", "run_id=2").is_dir()
+    assert values(table.read_run(2), "leg_id") == [3]
+    assert Path(table.live_folders()[0], "run_date=2026-05-01").is_dir()
+
+
+def test_many_runs_share_a_fixed_number_of_files_without_mixing(outputs):
+    table = run_tables.run_table(outputs, "legs", schemas.STORED_LEGS)
+    rows = [leg(number, "return", 1, 1, run_id=number % 500) for number in range(2_000)]
+    table.append(frame(rows, schemas.STORED_LEGS).withColumn("extra", F.lit(1)))
+    files = [pq.ParquetFile(path).read() for path in Path(table.path).rglob("part-*.parquet")]
+    run_ids = [file["run_id"].to_pylist() for file in files]
+    assert len(files) == run_tables.RUN_BUCKETS
+    assert all(ids == sorted(ids) for ids in run_ids)
+    assert sum(len(set(ids)) for ids in run_ids) == 500
+    assert values(table.read_run(7), "leg_id") == [7, 507, 1007, 1507]
 
 
 def test_the_export_is_sorted_across_files_and_replaces_itself(spark, awkward_dir, outputs):

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from fareloom.functions.carriers import carrier_key
 from fareloom.functions.dates import lead_days, utc_date
-from fareloom.operators.grouping import join_group_figures
 from fareloom.operators.legs import directed, priced
 from fareloom.operators.markets import observations
 from fareloom.operators.sequences import exact_centres
 from fareloom.schemas import ROUTE, SEARCH
+from fareloom.session import scratch_table
 
 ALL_MONTHS = "all"
 
@@ -34,7 +34,7 @@ def booking_lead_curve(legs: DataFrame) -> DataFrame:
 
 def fare_outliers(legs: DataFrame, factor: float = 4.0, min_prices: int = 20) -> DataFrame:
     """The legs priced over ``factor`` times below or above the median of a well-known route."""
-    medians = (
+    medians = scratch_table(
         exact_centres(priced(legs), ROUTE, "price")
         .where(F.col("count") >= min_prices)
         .select(*ROUTE, F.col("median").alias("median_price"))
@@ -42,7 +42,7 @@ def fare_outliers(legs: DataFrame, factor: float = 4.0, min_prices: int = 20) ->
     price, median = F.col("price").cast("double"), F.col("median_price")
     side = F.when(price * factor < median, "low").when(price > median * factor, "high")
     return (
-        join_group_figures(legs, medians, ROUTE)
+        legs.join(medians, list(ROUTE))
         .select("leg_id", *ROUTE, "flight_date", "price", "median_price", side.alias("side"))
         .dropna(subset="side")
     )

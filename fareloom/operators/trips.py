@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fareloom.operators.grouping import join_group_figures, top_n
+from fareloom.operators.grouping import top_n
 from fareloom.operators.legs import cheapest_legs, lowest_prices, stored_then_new
 from fareloom.operators.sequences import ordered_groups
 from fareloom.schemas import OUTBOUND, RETURN, SEARCH, SERIES, TRIP, TRIPS
@@ -127,9 +127,9 @@ def trip_changes(
 
     Only the series that got a new leg are paired again.
     """
-    touched = new_legs.select(*SERIES).distinct()
-    neighbours = join_group_figures(stored_legs, touched, SERIES, "left_semi")
-    rebuilt = round_trips(stored_then_new(neighbours, new_legs), settings)
+    best = cheapest_legs(stored_then_new(stored_legs, new_legs).select(*PAIRING_COLUMNS))
+    touched = best.join(new_legs.select(*SERIES).distinct(), list(SERIES), "left_semi")
+    rebuilt = project_trips(pair_legs(touched.drop("leg_id"), settings.trip_lengths))
     whole_trip = F.struct(*TRIPS.names)
     before = trips.select(*TRIP, whole_trip.alias("before"))
     change_kind = F.when(F.col("before").isNull(), "inserted").otherwise("updated")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fareloom.operators import award_pages, awards, planning
 from fareloom.operators.offers import filter_max_duration
 from fareloom.schemas import AWARD_SEARCH, DATE, LEDGER, LONG, NEW_AWARD_OFFERS, TEXT, record
-from fareloom.session import checkpoint
+from fareloom.session import checkpoint, scratch_table
 from fareloom.settings import DEFAULTS, Settings
 from fareloom.sources import CSV, Inputs, Outputs
 
@@ -36,7 +36,7 @@ class AwardStore:
         ledger = inputs.ledger.unionByName(self.handled.read().select(*LEDGER.names))
         needed = planning.award_links(inputs.runs, inputs.destinations, ledger, settings)
         fetched = award_pages.chosen_pages(inputs.award_pages, settings)
-        chosen = checkpoint(fetched.join(needed.drop("link"), list(AWARD_SEARCH)))
+        chosen = scratch_table(fetched.join(needed.drop("link"), list(AWARD_SEARCH)))
         if chosen.isEmpty():
             return
         offers = awards.explode_offer_json(inputs.award_replies, chosen)

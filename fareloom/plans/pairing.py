@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareloom.operators import ledger, legs, network, offers, trip_options, trips
-from fareloom.schemas import LEG_EXPORT, SEARCH, TRIP, TRIPS
-from fareloom.session import checkpoint
+from fareloom.schemas import LEG_EXPORT, SEARCH, TEXT, TRIP, TRIPS, record
+from fareloom.session import scratch_table
 from fareloom.settings import DEFAULTS, Settings
 from fareloom.sources import Inputs, Outputs
-from fareloom.sources.tables import newest_row
 
 
 def cheapest_leg(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,14 +54,15 @@ def merge_new_trips(
 ) -> DataFrame:
     """Bring a trips table up to date with the legs of unfinished searches, writing only changes."""
     inputs = Inputs(spark, data_dir)
-    table = Outputs(spark, output_dir).table("merged_trips", TRIPS, merge_rule=newest_row(*TRIP))
+    schema = record(TRIPS, change_kind=TEXT)
+    table = Outputs(spark, output_dir).table("merged_trips", schema, key=TRIP)
     if not table.live_folders():
         table.replace(trips.round_trips(inputs.legs, settings))
     landed = offers.normalize_offers(inputs.responses, inputs.destinations, settings)
-    new_legs = checkpoint(ledger.pending_searches(landed, inputs.ledger))
-    changes = checkpoint(trips.trip_changes(table.read(), inputs.legs, new_legs, settings))
-    table.append(changes)
-    merged = table.read().join(changes.select(*TRIP, "change_kind"), list(TRIP), "left")
+    new_legs = scratch_table(ledger.pending_searches(landed, inputs.ledger))
+    table.append(trips.trip_changes(table.read(), inputs.legs, new_legs, settings))
+    changes = table.last_write().select(*TRIP, "change_kind")
+    merged = table.read().drop("change_kind").join(changes, list(TRIP), "left")
     return trips.project_trips(merged.fillna("unchanged", ["change_kind"]), "change_kind")
 
 

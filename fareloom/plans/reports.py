@@ -11,17 +11,17 @@ from fareloom.settings import DEFAULTS, Settings
 from fareloom.sources import CSV, Inputs, Outputs, Table
 
 
-def publish_report(outputs: Outputs, rows: DataFrame) -> Table:
+def publish_report(outputs: Outputs, rows: DataFrame, name: str = "report") -> Table:
     """Store report rows by variant and in reading order: typed, and as CSV for a spreadsheet."""
     # A checkpoint forgets that it is sorted, and the writer would then sort by variant alone.
     ordered = checkpoint(report.order_report(rows)).sortWithinPartitions(*report.READING_ORDER)
-    _export_report(outputs, ordered)
-    return outputs.publish("report", ordered, partition_by=["variant"])
+    _export_report(outputs, ordered, name)
+    return outputs.publish(name, ordered, partition_by=["variant"])
 
 
-def _export_report(outputs: Outputs, ordered: DataFrame) -> Table:
+def _export_report(outputs: Outputs, ordered: DataFrame, name: str = "report") -> Table:
     labelled = report.project_report(ordered)
-    return outputs.publish("report_csv", labelled, file_format=CSV, partition_by=["variant"])
+    return outputs.publish(f"{name}_csv", labelled, file_format=CSV, partition_by=["variant"])
 
 
 def _report_rows(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:

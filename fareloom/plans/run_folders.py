@@ -58,5 +58,6 @@ def rebuild_run_folders(
     outputs.publish(
         "archived_trips_csv", trips.sort_trips(found), file_format=CSV, partition_by=["run_id"]
     )
-    publish_report(outputs, report.fare_report(variants, no_rows(spark, SEARCH_RUNS), settings))
+    rows = report.fare_report(variants, no_rows(spark, SEARCH_RUNS), settings)
+    publish_report(outputs, rows, "archived_report")
     return trips.top_trips(found, settings)

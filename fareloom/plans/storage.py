@@ -9,13 +9,11 @@ from pyspark.sql import functions as F
 
 from fareloom.functions.dates import utc_midnight
 from fareloom.operators import legs, trips
-from fareloom.operators.grouping import join_group_figures
 from fareloom.schemas import DATE, LEG_EXPORT, STORED_LEGS, TRIPS, record
 from fareloom.session import checkpoint
 from fareloom.settings import DEFAULTS, Settings
 from fareloom.sources import CSV, Inputs, Outputs, Table
-from fareloom.sources.run_tables import RUN_BUCKET, RunTable, run_table
-from fareloom.sources.tables import newest_group
+from fareloom.sources.run_tables import RunTable, run_table
 
 RUN = ("run_date", "run_id")
 
@@ -67,7 +65,7 @@ def write_trips_sorted(
 def legs_by_run(outputs: Outputs) -> RunTable:
     """The legs, kept apart by run day and run. Appending a run's legs replaces that run."""
     schema = record(STORED_LEGS, run_date=DATE)
-    return run_table(outputs, "legs_by_run", schema, ["run_date"], newest_group(*RUN, RUN_BUCKET))
+    return run_table(outputs, "legs_by_run", schema, under=["run_date"], key=RUN)
 
 
 def run_partitions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -82,7 +80,8 @@ def run_partitions(spark: SparkSession, data_dir: str, output_dir: str | None =
     table.append(listed)
     stored_runs = legs.with_run_date(inputs.legs.select("run_id").distinct(), inputs.runs)
     last_runs = stored_runs.groupBy("run_date").agg(F.max("run_id").alias("run_id"))
-    table.append(join_group_figures(listed, last_runs, RUN, "left_semi"))
+    # One row per day of the calendar.
+    table.append(listed.join(F.broadcast(last_runs), list(RUN), "left_semi"))
     return legs.run_inventory(table.read())
 
 

@@ -67,9 +67,10 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 def scratch_table(rows: DataFrame, *partition_by: str) -> DataFrame:
-    """Like :func:`checkpoint`, for rows that are joined many times.
+    """Like :func:`checkpoint`, for rows that are joined to a much larger table or many times.
 
-    As Parquet they can be pruned, and Spark knows their true size when it picks a join strategy.
+    Stored as Parquet, their true size is known. Spark broadcasts them if that is small, without
+    first shuffling the other side, and falls back to a shuffled join if it is not.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark)

@@ -35,33 +35,16 @@ _COMMIT_FOLDER = re.compile(rf"{COMMIT}=([0-9]+)-(full|part)")
 MergeRule = Callable[[DataFrame], DataFrame]
 
 
-def newest_row(*key: str) -> MergeRule:
-    """For tables with one row per key: a row replaces the earlier row of its key."""
-
-    def resolve(rows: DataFrame) -> DataFrame:
-        values = F.struct(*[name for name in rows.columns if name not in (*key, COMMIT)])
-        return rows.groupBy(*key).agg(F.max_by(values, COMMIT).alias("row")).select(*key, "row.*")
-
-    return resolve
-
-
-def newest_group(*key: str) -> MergeRule:
-    """For tables with many rows per key: the rows of one write replace all earlier rows of it."""
-
-    def resolve(rows: DataFrame) -> DataFrame:
-        newest = rows.groupBy(*key).agg(F.max(COMMIT).alias(COMMIT))
-        return join_group_figures(rows, newest, [*key, COMMIT], "left_semi")
-
-    return resolve
-
-
 @dataclass(frozen=True)
 class Table:
     """A data set with a fixed column order. Before its first write it reads as empty.
 
-    With a ``merge_rule``, appending is an upsert: a write costs only as much as its own rows, and
-    the rule settles conflicts between writes when the table is read or compacted. The rows of one
-    write must not conflict with each other.
+    Appending is an upsert if the table has a ``key`` or a ``merge_rule``. A write then costs only
+    as much as its own rows, and conflicts between writes are settled on reading or compacting.
+
+    Attributes:
+        key: Non-null columns. A write's rows replace all earlier rows with the same values in them.
+        merge_rule: Combines the rows of several writes. Each write must already be combined.
     """
 
     spark: SparkSession
@@ -69,12 +52,18 @@ class Table:
     schema: StructType
     file_format: FileFormat = PARQUET
     partition_by: Sequence[str] = ()
+    key: Sequence[str] = ()
     merge_rule: MergeRule | None = None
 
     def read(self) -> DataFrame:
         """The table as of its last finished write."""
         folders = self.live_folders()
-        return self._merged(self._load(folders), folders)
+        rows = self._load(folders)
+        if self.key and len(folders) > 1:
+            rows = self._without_replaced(rows, self._load(folders[1:]))
+        if self.merge_rule and len(folders) > 1:
+            rows = self.merge_rule(rows)
+        return rows.select(*self.schema.names)
 
     def last_write(self) -> DataFrame:
         """Only the rows of the last finished write."""
@@ -83,19 +72,16 @@ class Table:
     def touched_by_last_write(self, leading: str, *others: str) -> DataFrame:
         """All valid rows of the groups that the last write has a row of.
 
-        Groups must not split a key of the merge rule. ``leading`` should grow over time, like a
-        run id: files outside the range that the write has of it are skipped unread.
+        ``leading`` should grow over time, like a run id: files outside the range that the write
+        has of it are skipped unread.
         """
-        folders = self.live_folders()
-        if len(folders) == 1:
+        if len(self.live_folders()) == 1:
             return self.read()
         group = [leading, *others]
         touched = self.last_write().select(*group)
         low, high = touched.agg(F.min(leading), F.max(leading)).first()
-        nearby = self._load(folders).where(F.col(leading).between(low, high))
-        rows = join_group_figures(nearby, touched.distinct(), group, "left_semi")
-        # Merging would otherwise keep the join's partitioning, with a whole group in one task.
-        return self._merged(rows.hint("rebalance"), folders)
+        nearby = self.read().where(F.col(leading).between(low, high))
+        return join_group_figures(nearby, touched.distinct(), group, "left_semi")
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table, all at once or not at all."""
@@ -103,7 +89,7 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``, all or none of them."""
-        if self.merge_rule and self._is_due_for_compaction():
+        if (self.key or self.merge_rule) and self._is_due_for_compaction():
             self.compact()
         self._commit(rows, "part")
 
@@ -134,10 +120,11 @@ class Table:
         oldest, *newer = [size_of(self.spark, folder).bytes for folder in folders]
         return sum(newer) >= oldest
 
-    def _merged(self, rows: DataFrame, folders: list[str]) -> DataFrame:
-        if self.merge_rule and len(folders) > 1:
-            rows = self.merge_rule(rows)
-        return rows.select(*self.schema.names)
+    def _without_replaced(self, rows: DataFrame, updates: DataFrame) -> DataFrame:
+        # The oldest folder holds the bulk. While the updates are small, it is never shuffled.
+        newest = updates.groupBy(*self.key).agg(F.max(COMMIT).alias("newest"))
+        marked = join_group_figures(rows, newest, self.key, "left")
+        return marked.where(F.coalesce("newest", COMMIT) == F.col(COMMIT))
 
     def _commits(self) -> list[re.Match]:
         found = map(_COMMIT_FOLDER.fullmatch, names_in(self.spark, self.path))

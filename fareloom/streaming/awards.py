@@ -22,7 +22,6 @@ from fareloom.schemas import (
 )
 from fareloom.settings import DEFAULTS, Settings
 from fareloom.sources import Outputs
-from fareloom.sources.tables import newest_row
 from fareloom.streaming.job import StreamJob
 
 
@@ -57,7 +56,7 @@ class AwardMatching(StreamJob):
             answered=BOOLEAN,
             replied_at=INSTANT,
         )
-        self.matches = outputs.table(self.name, schema, merge_rule=newest_row("fetch_id"))
+        self.matches = outputs.table(self.name, schema, key=["fetch_id"])
 
     def changes(self, pages: DataFrame, replies: DataFrame) -> DataFrame:
         page = F.struct(*AWARD_SEARCH, "fetched_at").alias("page")

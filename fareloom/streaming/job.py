@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -13,6 +14,26 @@ from fareloom.settings import DEFAULTS, Settings
 from fareloom.sources import Outputs
 
 
+def first_sightings(stream: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """One row per ``key``, in the batch where it first occurs, with its lowest ``columns`` there.
+
+    ``dropDuplicates`` would shuffle every copy of a hot key to one task; an aggregate collapses
+    them first. The clock stands still during a batch, also a replayed one, so a key is new while
+    it has seen only one time, and that ``batch_time`` identifies the batch.
+    """
+    return (
+        stream.withColumn("now", F.current_timestamp())
+        .groupBy(*key)
+        .agg(
+            F.min(F.struct(*columns)).alias("first"),
+            F.min("now").alias("batch_time"),
+            F.max("now").alias("last_batch_time"),
+        )
+        .where(F.col("batch_time") == F.col("last_batch_time"))
+        .select(*key, "first.*", "batch_time")
+    )
+
+
 class StreamJob(ABC):
     """A streaming query and the tables that it maintains in one output folder.
 

@@ -31,7 +31,6 @@ from fareloom.schemas import (
 )
 from fareloom.settings import DEFAULTS, Settings
 from fareloom.sources import Outputs
-from fareloom.sources.tables import newest_group, newest_row
 from fareloom.streaming.job import StreamJob
 
 
@@ -46,7 +45,7 @@ class SearchSummaries(StreamJob):
         schema = record(
             SEARCH_KEYS, leg_count=LONG, best_price=LONG, best_airline=TEXT, last_saved_at=INSTANT
         )
-        self.summaries = outputs.table(self.name, schema, merge_rule=newest_row(*SEARCH))
+        self.summaries = outputs.table(self.name, schema, key=SEARCH)
 
     def changes(self, legs: DataFrame) -> DataFrame:
         latest = F.max("saved_at").alias("last_saved_at")
@@ -68,7 +67,7 @@ class CityDeals(StreamJob):
     def __init__(self, outputs: Outputs, settings: Settings = DEFAULTS):
         super().__init__(outputs, settings)
         best_leg = record(SEARCH_KEYS, city_name=TEXT, price=LONG)
-        self.best_legs = outputs.table("best_legs", best_leg, merge_rule=newest_row(*SEARCH))
+        self.best_legs = outputs.table("best_legs", best_leg, key=SEARCH)
         deal = record(
             run_id=LONG,
             city_name=TEXT,
@@ -79,7 +78,7 @@ class CityDeals(StreamJob):
             trip_days=INT,
             total_price=LONG,
         )
-        self.deals = outputs.table(self.name, deal, merge_rule=newest_group("run_id"))
+        self.deals = outputs.table(self.name, deal, key=["run_id"])
 
     def changes(self, legs: DataFrame) -> DataFrame:
         return cheapest_legs(legs.select(*self.best_legs.schema.names, "leg_id"))
@@ -109,11 +108,9 @@ class PriceDropAlerts(StreamJob):
         super().__init__(outputs)
         self.min_percent = min_percent
         observation = record(MARKET_KEYS, saved_at=INSTANT, fare=LONG)
-        self.observed = outputs.table(
-            "observations", observation, merge_rule=newest_row(*OBSERVATION)
-        )
+        self.observed = outputs.table("observations", observation, key=OBSERVATION)
         alert = record(observation, previous_saved_at=INSTANT, previous_fare=LONG)
-        self.alerts = outputs.table(self.name, alert, merge_rule=newest_group(*MARKET))
+        self.alerts = outputs.table(self.name, alert, key=MARKET)
 
     def changes(self, legs: DataFrame) -> DataFrame:
         return observations(legs)

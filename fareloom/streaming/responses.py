@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -35,8 +35,7 @@ from fareloom.schemas import (
 )
 from fareloom.settings import DEFAULTS, Settings
 from fareloom.sources import Outputs
-from fareloom.sources.tables import newest_group, newest_row
-from fareloom.streaming.job import StreamJob
+from fareloom.streaming.job import StreamJob, first_sightings
 
 # For the jobs that count offers without looking at them.
 _COUNTED_RESPONSES = record(SEARCH_RESPONSES[:-1], offers=ArrayType(record(stops=TEXT)))
@@ -44,8 +43,7 @@ _COUNTED_RESPONSES = record(SEARCH_RESPONSES[:-1], offers=ArrayType(record(stops
 
 def _once_each(responses: DataFrame, *columns: str) -> DataFrame:
     # Copies share their time too. Having it in the key lets a watermark expire the state.
-    key = ["response_id", "fetched_at"]
-    return classify_responses(responses).select(*key, *columns).dropDuplicates(key)
+    return first_sightings(classify_responses(responses), ["response_id", "fetched_at"], columns)
 
 
 class LegIngest(StreamJob):
@@ -98,24 +96,12 @@ class FirstResponses(StreamJob):
         super().__init__(outputs, settings)
         self.ledger = ledger
         schema = record(SEARCH_KEYS, response_id=LONG, offer_count=INT)
-        self.passed = outputs.table(self.name, schema, merge_rule=newest_row(*SEARCH))
+        self.passed = outputs.table(self.name, schema, key=SEARCH)
 
     def changes(self, responses: DataFrame) -> DataFrame:
-        # Unlike dropDuplicates, an aggregate collapses a hot search before the shuffle. The clock
-        # stands still during a batch, so a search is new while it has seen only one time.
-        batch_time = F.col("batch_time")
-        return (
-            classify_responses(responses)
-            .where(within_budget(self.settings) & (F.col("status") == OK))
-            .withColumn("batch_time", F.current_timestamp())
-            .groupBy(*SEARCH)
-            .agg(
-                F.min(F.struct("attempt", "response_id", "offer_count")).alias("best"),
-                (F.min(batch_time) == F.max(batch_time)).alias("is_new"),
-            )
-            .where("is_new")
-            .select(*SEARCH, "best.*")
-        )
+        is_good = within_budget(self.settings) & (F.col("status") == OK)
+        good = classify_responses(responses).where(is_good)
+        return first_sightings(good, SEARCH, ["attempt", "response_id", "offer_count"])
 
     def store(self, batch: DataFrame) -> None:
         self.passed.append(pending_searches(batch, self.ledger))
@@ -139,9 +125,9 @@ class RunProgress(StreamJob):
         if not self.needed.live_folders():
             self.needed.replace(needed)
         answer = record(SEARCH_KEYS, fetched_at=INSTANT)
-        self.answered = outputs.table("answered_searches", answer, merge_rule=newest_row(*SEARCH))
+        self.answered = outputs.table("answered_searches", answer, key=SEARCH)
         schema = record(run_id=LONG, answered_count=LONG, last_fetched_at=INSTANT)
-        self.progress = outputs.table(self.name, schema, merge_rule=newest_row("run_id"))
+        self.progress = outputs.table(self.name, schema, key=["run_id"])
 
     def changes(self, responses: DataFrame) -> DataFrame:
         return responses.groupBy(*SEARCH).agg(F.max("fetched_at").alias("fetched_at"))
@@ -172,45 +158,58 @@ class FailureWindows(StreamJob):
 
     name = "failure_windows"
     reads = {"search_responses": _COUNTED_RESPONSES}
+    _COUNTS = ("response_count", "error_count", "empty_count")
 
     def __init__(self, outputs: Outputs, length: str = "10 minutes", step: str = "5 minutes"):
         super().__init__(outputs)
         self.length, self.step = length, step
-        schema = record(
-            window_start=INSTANT,
-            response_count=LONG,
-            error_count=LONG,
-            empty_count=LONG,
-            error_share=DOUBLE,
+        counts = record(window_start=INSTANT, **dict.fromkeys(self._COUNTS, LONG))
+        self.batch_counts = outputs.table(
+            "failure_counts", record(counts, batch_time=INSTANT), key=["window_start", "batch_time"]
+        )
+        self.periods = outputs.table(
+            self.name, record(counts, error_share=DOUBLE), key=["window_start"]
         )
-        self.periods = outputs.table(self.name, schema, merge_rule=newest_row("window_start"))
 
     def changes(self, responses: DataFrame) -> DataFrame:
-        return (
-            _once_each(responses, "status")
-            .groupBy(F.window("fetched_at", self.length, self.step))
+        return _once_each(responses, "status")
+
+    def store(self, batch: DataFrame) -> None:
+        self.batch_counts.append(
+            batch.groupBy("batch_time", F.window("fetched_at", self.length, self.step))
             .agg(
                 F.count("*").alias("response_count"),
                 F.count_if(F.col("status") == ERROR).alias("error_count"),
                 F.count_if(F.col("status") == EMPTY).alias("empty_count"),
             )
             .withColumn("window_start", F.col("window.start"))
+        )
+        self.periods.append(
+            self.batch_counts.touched_by_last_write("window_start")
+            .groupBy("window_start")
+            .agg(*[F.sum(name).alias(name) for name in self._COUNTS])
             .withColumn("error_share", F.col("error_count") / F.col("response_count"))
         )
 
-    def store(self, batch: DataFrame) -> None:
-        self.periods.append(batch)
-
     def result(self) -> DataFrame:
         return self.periods.read()
 
 
+def _merge_spans(spans: DataFrame, *group: str | Column) -> DataFrame:
+    return spans.groupBy("run_id", *group).agg(
+        F.min("started_at").alias("started_at"),
+        F.max("ended_at").alias("ended_at"),
+        F.sum("response_count").alias("response_count"),
+        F.sum("offer_count").alias("offer_count"),
+    )
+
+
 class FetchSessions(StreamJob):
     """Finds each run's working sessions: a pause of more than ``gap`` starts a new one.
 
-    Spark's session windows need a watermark and keep a whole run in one task. Here the state is
-    one summary per run and time slot of the gap's length. No session can break inside a slot, so
-    sessions are merged from slots, and a late response simply changes one of them.
+    Spark's session windows need a watermark and keep a whole run in one task. Here each batch is
+    summed up per run and time slot of the gap's length. No session can break inside a slot, so
+    sessions are merged from these summaries, and a late response simply adds one more.
     """
 
     name = "fetch_sessions"
@@ -219,43 +218,30 @@ class FetchSessions(StreamJob):
     def __init__(self, outputs: Outputs, gap: dt.timedelta = dt.timedelta(minutes=10)):
         super().__init__(outputs)
         self.gap_micros = gap // dt.timedelta(microseconds=1)
-        session = record(
+        span = record(
             run_id=LONG, started_at=INSTANT, ended_at=INSTANT, response_count=LONG, offer_count=LONG
         )
-        self.sessions = outputs.table(self.name, session, merge_rule=newest_group("run_id"))
+        self.sessions = outputs.table(self.name, span, key=["run_id"])
         self.slots = outputs.table(
-            "fetch_slots", record(session, slot=INSTANT), merge_rule=newest_row("run_id", "slot")
+            "fetch_slots", record(span, slot=LONG, batch_time=INSTANT), key=["run_id", "batch_time"]
         )
 
     def changes(self, responses: DataFrame) -> DataFrame:
-        return (
-            _once_each(responses, "run_id", "offer_count")
-            .groupBy("run_id", F.window("fetched_at", f"{self.gap_micros} microseconds"))
-            .agg(
-                F.min("fetched_at").alias("started_at"),
-                F.max("fetched_at").alias("ended_at"),
-                F.count("*").alias("response_count"),
-                F.sum("offer_count").alias("offer_count"),
-            )
-            .withColumn("slot", F.col("window.start"))
-        )
+        return _once_each(responses, "run_id", "offer_count")
 
     def store(self, batch: DataFrame) -> None:
-        self.slots.append(batch)
+        instant = F.col("fetched_at")
+        as_span = {"started_at": instant, "ended_at": instant, "response_count": F.lit(1)}
+        slot = F.floor(F.unix_micros(instant) / self.gap_micros).alias("slot")
+        self.slots.append(_merge_spans(batch.withColumns(as_span), slot, "batch_time"))
         # A run has a fixed number of slots per day, so the calendar bounds this window.
         in_order = Window.partitionBy("run_id").orderBy("slot")
         pause = F.unix_micros("started_at") - F.unix_micros(F.lag("ended_at").over(in_order))
         self.sessions.append(
-            self.slots.touched_by_last_write("run_id")
+            _merge_spans(self.slots.touched_by_last_write("run_id"), "slot")
             .withColumn("resumed", pause > self.gap_micros)
             .withColumn("session", F.count_if("resumed").over(in_order))
-            .groupBy("run_id", "session")
-            .agg(
-                F.min("started_at").alias("started_at"),
-                F.max("ended_at").alias("ended_at"),
-                F.sum("response_count").alias("response_count"),
-                F.sum("offer_count").alias("offer_count"),
-            )
+            .transform(_merge_spans, "session")
         )
 
     def result(self) -> DataFrame:

@@ -66,6 +66,14 @@ def test_top_trips_are_cut_before_the_shuffle(spark, sample_dir):
     assert "20, Partial" in plan_of(pairing.top_trips(spark, sample_dir))
 
 
+def test_small_updates_are_merged_without_shuffling_the_table(spark, outputs):
+    rows = spark.range(1_000)
+    table = outputs.table("ids", rows.schema, key=["id"])
+    table.append(rows)
+    table.append(rows.limit(3))
+    assert "BroadcastHashJoin" in plan_of(table.read())
+
+
 def test_a_hot_group_is_split_when_its_figures_are_joined_back(spark, configure):
     configure(
         {

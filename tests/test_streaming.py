@@ -12,7 +12,13 @@ from fareloom.plans import backfills, backfills_sql
 from fareloom.streaming.awards import AwardMatching
 from fareloom.streaming.backfill import file_stream
 from fareloom.streaming.legs import CityDeals, PriceDropAlerts, SearchSummaries
-from fareloom.streaming.responses import FetchSessions, FirstResponses, LegIngest, RunProgress
+from fareloom.streaming.responses import (
+    FailureWindows,
+    FetchSessions,
+    FirstResponses,
+    LegIngest,
+    RunProgress,
+)
 from tests.awkward_tables import awkward_rows
 from tests.comparing import assert_same_rows, run_sql
 from tests.rows import DESTINATIONS, at, frame, leg, offer, response, search, values, write_file
@@ -114,10 +120,33 @@ def test_a_late_leg_withdraws_an_alert(outputs):
     assert values(feed(job, [seen(4, 0)])) == []
 
 
+def test_a_response_counts_once_in_both_of_its_periods(outputs):
+    job = FailureWindows(outputs)
+    feed_and_crash(job, [response(5, None, error_text="")] * 2)
+    periods = feed(job, [response(5, None, error_text=""), response(4, [])])
+    assert values(periods) == [
+        (at(minutes=-5), 1, 0, 1, 0.0),
+        (at(minutes=0), 2, 1, 1, 0.5),
+        (at(minutes=5), 1, 1, 0, 1.0),
+    ]
+
+
+def test_a_callers_watermark_expires_the_state(spark, outputs, tmp_path):
+    rows = [response(minute, []) for minute in (1, 2, 3, 500)]
+    write_file(tmp_path / "in" / "0.parquet", rows, schemas.SEARCH_RESPONSES)
+    stream = file_stream(spark, str(tmp_path / "in"), schemas.SEARCH_RESPONSES)
+    job = FailureWindows(outputs)
+    query = job.start(stream.withWatermark("fetched_at", "1 hour"))
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 1
+    assert values(job.result(), "response_count") == [1, 1, 3, 3]
+
+
 def test_a_late_response_joins_two_sessions(outputs):
     job = FetchSessions(outputs)
     apart = [response(3, [offer()]), response(23, None)]
-    assert values(feed(job, apart), "response_count") == [1, 1]
+    feed_and_crash(job, apart)
+    assert values(job.result(), "response_count") == [1, 1]
     joined = feed(job, [response(13, [offer()] * 2), *apart])
     assert values(joined) == [(1, at(minutes=3), at(minutes=23), 3, 3)]
 

@@ -70,7 +70,7 @@ def test_csv_keeps_any_text_for_spark_and_other_readers(outputs):
 
 def test_upserts_are_compacted_once_the_table_has_doubled(outputs, monkeypatch):
     monkeypatch.setattr(tables, "COMPACTION_CHECK_INTERVAL", 2)
-    table = outputs.table("notes", NOTES, merge_rule=tables.newest_row("key"))
+    table = outputs.table("notes", NOTES, key=["key"])
     batches = [
         dict.fromkeys(range(1_000), "old"),
         {2: None},

@@ -25,6 +25,7 @@ from fareloom.plans import (
 from fareloom.session import build_session
 from fareloom.settings import DEFAULTS, Settings
 from fareloom.sources import Inputs, Outputs
+from fareloom.sources.archive_folders import load_run_folders
 from fareloom.sources.landing import load_landed
 from fareloom.sources.requests import SearchRequest, submit
 
@@ -87,8 +88,10 @@ def build_parser() -> argparse.ArgumentParser:
         return command
 
     add_command("request", "Add a new run to the input tables.", vars(SearchRequest()))
-    load = add_command("load", "Add landed JSON responses to the input tables.", {})
-    load.add_argument("--landed", required=True, help="the folder of the JSON files")
+    load = add_command("load", "Add landed responses or archived runs to the input tables.", {})
+    source = load.add_mutually_exclusive_group(required=True)
+    source.add_argument("--landed", help="a folder of JSON files with one response per line")
+    source.add_argument("--run-folders", help="a folder of <day>/run_<number> folders")
     for name, job in jobs().items():
         shared = vars(DEFAULTS) if "settings" in inspect.signature(job).parameters else {}
         command = add_command(name, job.__doc__, _own_options(job) | shared)
@@ -120,7 +123,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         except ValueError as problem:
             parser.error(str(problem))
         print(f"Added run {submit(Inputs(build_session(), options.input), request)}")
-    elif options.job == "load":
+    elif options.job == "load" and options.landed:
         load_landed(Inputs(build_session(), options.input), options.landed)
+    elif options.job == "load":
+        load_run_folders(Inputs(build_session(), options.input), options.run_folders)
     else:
         run(build_session(), options).show(_SHOWN_ROWS, truncate=60)

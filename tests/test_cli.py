@@ -45,6 +45,21 @@ def test_from_an_empty_folder_to_a_report(tmp_path, outputs, capsys):
     assert values(report, "heading", "price_label") == [("Cancun (CUN)", "$677")] * 2
 
 
+def test_archived_run_folders_are_loaded_once_and_rebuilt(tmp_path, outputs):
+    lines = "outbound,CUN,Cancun,2026-05-10,327,,6.5,1,,\nreturn,CUN,Cancun,2026-05-14,350,,5,0,,\n"
+    for folder in ("2026-02-22/run_3", "2026-02-23/run_3", "notes"):
+        (tmp_path / "runs" / folder).mkdir(parents=True)
+        (tmp_path / "runs" / folder / "legs.csv").write_text(lines)
+        (tmp_path / "runs" / folder / "other.csv").write_text(lines)
+    source = ["--input", str(tmp_path / "in")]
+    for _ in range(2):
+        cli.main(["load", *source, "--run-folders", str(tmp_path / "runs")])
+    cli.main(["rebuild_run_folders", *source, "--output", outputs.folder])
+    assert outputs.read("archived_legs").count() == 4
+    best = values(outputs.read("results/rebuild_run_folders"), "run_id", "total_price")
+    assert best == [(20260222000000003, 677), (20260223000000003, 677)]
+
+
 def test_a_reversed_range_is_refused():
     with pytest.raises(SystemExit):
         cli.main(["request", "--input", "in", "--end-date", "2026-04-30"])

@@ -67,6 +67,8 @@ def _own_options(job: Callable) -> dict[str, object]:
 def _add_option(parser: argparse.ArgumentParser, name: str, default: object) -> None:
     if isinstance(default, tuple):
         reading = {"nargs": "*", "type": type(default[0])}
+    elif isinstance(default, bool):
+        reading = {"action": argparse.BooleanOptionalAction}
     elif default is None or isinstance(default, dt.date):
         reading = {"type": dt.date.fromisoformat, "metavar": "YYYY-MM-DD"}
     else:
@@ -88,19 +90,21 @@ def build_parser() -> argparse.ArgumentParser:
         return command
 
     add_command("request", "Add a new run to the input tables.", vars(SearchRequest()))
-    load = add_command("load", "Add landed responses or archived runs to the input tables.", {})
+    load = add_command("load", "Add responses, archived runs or new legs to the input tables.", {})
     source = load.add_mutually_exclusive_group(required=True)
     source.add_argument("--landed", help="a folder of JSON files with one response per line")
     source.add_argument("--run-folders", help="a folder of <day>/run_<number> folders")
+    source.add_argument("--session", help="the output folder of fare_search_run")
     for name, job in jobs().items():
         shared = vars(DEFAULTS) if "settings" in inspect.signature(job).parameters else {}
-        command = add_command(name, job.__doc__, _own_options(job) | shared)
+        options = _own_options(job) | shared | {"keep_result": True}
+        command = add_command(name, job.__doc__, options)
         command.add_argument("--output", required=True, help="the folder to write tables to")
     return parser
 
 
 def run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Run the chosen job, store its result under ``results/<job>`` and return it."""
+    """Run the chosen job and return its result, by default also kept under ``results/<job>``."""
     job, given = jobs()[options.job], vars(options)
     parameters = inspect.signature(job).parameters
     arguments = {name: given[name] for name in _own_options(job)}
@@ -109,9 +113,20 @@ def run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if "settings" in parameters:
         arguments["settings"] = Settings(**{name: given[name] for name in vars(DEFAULTS)})
     result = job(spark, options.input, **arguments)
+    if not options.keep_result:
+        return result
     return Outputs(spark, options.output).publish(f"results/{options.job}", result).read()
 
 
+def _load(inputs: Inputs, options: argparse.Namespace) -> None:
+    if options.landed:
+        load_landed(inputs, options.landed)
+    elif options.run_folders:
+        load_run_folders(inputs, options.run_folders)
+    else:
+        search_run.SearchStore(inputs, Outputs(inputs.spark, options.session)).hand_over()
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Parse the command line, run the job and show the first rows of its result."""
     parser = build_parser()
@@ -123,9 +138,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         except ValueError as problem:
             parser.error(str(problem))
         print(f"Added run {submit(Inputs(build_session(), options.input), request)}")
-    elif options.job == "load" and options.landed:
-        load_landed(Inputs(build_session(), options.input), options.landed)
     elif options.job == "load":
-        load_run_folders(Inputs(build_session(), options.input), options.run_folders)
+        _load(Inputs(build_session(), options.input), options)
     else:
         run(build_session(), options).show(_SHOWN_ROWS, truncate=60)

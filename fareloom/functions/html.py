@@ -48,7 +48,7 @@ def outline(html: Column) -> Column:
     """A page without code and prose, in which each opening tag is just ``<name.first-class>``."""
     # Ignoring case is several times slower, so it is left until little of the page remains.
     page = _strip_code(F.regexp_replace(_strip_code(html, "s"), _PROSE, ">"), "si")
-    page = F.regexp_replace(page, rf"(?s)(?:{WHITE_SPACE}|<!--.*?-->|&nbsp;|&#160;)++", " ")
+    page = F.regexp_replace(page, rf"(?s)(?:{WHITE_SPACE}|<!--.*?(?:-->|$)|&nbsp;|&#160;)++", " ")
     opening_tag = r"""<([a-zA-Z][\w-]*+)(?:[^<>]*? class=["']?([\w-]*+))?[^<>]*+>"""
     return F.regexp_replace(page, opening_tag, "<$1.$2>")
 

@@ -30,11 +30,12 @@ def join_group_figures(
 ) -> DataFrame:
     """Join per-group aggregates back to rows, in a way that lets Spark split a hot group.
 
-    Adaptive execution only splits a skewed join whose sides both come straight from a shuffle.
-    An aggregate on the join key would reuse its partitioning instead and pin each group to one
-    task, so it is rebalanced. Where it turns out small, Spark broadcasts it.
+    Adaptive execution leaves a skewed join alone if it shares its partitioning with an aggregate
+    or window on the same key, before or after it. Joining on one more, redundant column gives the
+    join a partitioning of its own. Where the figures turn out small, Spark broadcasts them.
     """
-    return rows.join(figures.hint("rebalance"), list(group), how)
+    tag = {"_tag": F.hash(*group)}
+    return rows.withColumns(tag).join(figures.withColumns(tag), [*group, *tag], how).drop(*tag)
 
 
 def spread(rows: DataFrame, *key: str) -> DataFrame:

@@ -30,6 +30,13 @@ def failed_flags(ledger: DataFrame) -> DataFrame:
     return ledger.groupBy(*SEARCH).agg(failed.alias("failed"))
 
 
+def new_or_recovered(outcomes: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The outcomes that the ledger lacks, and those of failed searches that now got an answer."""
+    recovered = F.col("failed") & F.col("status").isin(OK, EMPTY)
+    flagged = outcomes.join(failed_flags(ledger), list(SEARCH), "left")
+    return flagged.where(F.isnull("failed") | recovered).drop("failed")
+
+
 def best_statuses(entries: DataFrame) -> DataFrame:
     """One row per search, with the best status that any session reached for it."""
     return entries.groupBy(*SEARCH).agg(first_status([OK, EMPTY, ERROR]).alias("status"))

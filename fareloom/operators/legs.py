@@ -14,6 +14,7 @@ from fareloom.functions.carriers import names_any
 from fareloom.functions.dates import utc_date
 from fareloom.operators.grouping import first_per_group, join_group_figures
 from fareloom.operators.offers import FREE_TEXT, SAME_LEG
+from fareloom.operators.sequences import ordered_groups
 from fareloom.schemas import LEG_EXPORT, OUTBOUND, RETURN, SEARCH, SERIES
 
 
@@ -42,6 +43,22 @@ def stored_then_new(stored: DataFrame, new: DataFrame) -> DataFrame:
     return numbered(stored, False, "leg_id").unionByName(numbered(new, True, "offer_seq"))
 
 
+def as_stored(
+    new: DataFrame, responses: DataFrame, runs: DataFrame, stored: DataFrame
+) -> DataFrame:
+    """The ``new`` legs that ``stored`` lacks, in its layout and with ids that follow its own."""
+    fetch = [*SEARCH, "saved_at"]
+    times = responses.select("response_id", F.col("fetched_at").alias("saved_at")).distinct()
+    missing = (
+        new.join(times, "response_id")
+        .join(runs.select("run_id", "origin"), "run_id")
+        .join(stored.select(*fetch).distinct(), fetch, "left_anti")
+    )
+    last_id = stored.agg(F.max("leg_id")).first()[0] or 0
+    numbered = ordered_groups(missing, [], ["response_id", "offer_seq"]).numbered("leg_id")
+    return numbered.withColumn("leg_id", F.col("leg_id") + last_id).select(*stored.columns)
+
+
 def lowest_prices(legs: DataFrame, series: Sequence[str] = SERIES, **others: Column) -> DataFrame:
     """The lowest ``price`` per series, direction and day, and any ``others`` aggregates."""
     extra = [aggregate.alias(name) for name, aggregate in others.items()]

@@ -112,7 +112,7 @@ def multi_stop_itineraries(legs: DataFrame, settings: Settings = DEFAULTS) -> Da
         days_into_stretch = F.unix_date("arrive_date") - stretch[0] * stays[0]
         first_legs = flights.where(F.col("period").isin(stretch) & F.col("from_home"))
         # A home has one row per airport and day of the stretch, however many legs it had. While
-        # a period's flights are small enough to broadcast, no step has to shuffle again.
+        # the network is small enough to broadcast, no step has to shuffle again.
         recent = spread(
             recent.where(days_into_stretch >= -stays[-1]).union(
                 first_legs.select(*CONNECTION, "flight_date", "price", F.lit(1))

@@ -26,6 +26,12 @@ class AwardStore:
         self.failures = outputs.table("failed_award_searches", FAILED_PAGES)
         self.handled = outputs.table("award_ledger", record(LEDGER, OUTCOME))
 
+    def needed(self) -> DataFrame:
+        """The award searches that no session has finished, with their links."""
+        inputs = self.inputs
+        ledger = inputs.ledger.unionByName(self.handled.read().select(*LEDGER.names))
+        return planning.award_links(inputs.runs, inputs.destinations, ledger, self.settings)
+
     def offers(self) -> DataFrame:
         """The offers of the finished searches."""
         return self.extracted.read().join(self.handled.read(), "fetch_id", "left_semi")
@@ -33,10 +39,8 @@ class AwardStore:
     def ingest(self) -> None:
         """Finish the needed searches that have a page. As for cash, the ledger is written last."""
         inputs, settings = self.inputs, self.settings
-        ledger = inputs.ledger.unionByName(self.handled.read().select(*LEDGER.names))
-        needed = planning.award_links(inputs.runs, inputs.destinations, ledger, settings)
         fetched = award_pages.chosen_pages(inputs.award_pages, settings)
-        chosen = scratch_table(fetched.join(needed.drop("link"), list(AWARD_SEARCH)))
+        chosen = scratch_table(fetched.join(self.needed().drop("link"), list(AWARD_SEARCH)))
         if chosen.isEmpty():
             return
         offers = awards.explode_offer_json(inputs.award_replies, chosen)
@@ -68,9 +72,9 @@ def award_links(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Write the list of award searches that are still needed, each with its link."""
-    inputs = Inputs(spark, data_dir)
-    needed = planning.award_links(inputs.runs, inputs.destinations, inputs.ledger, settings)
-    return Outputs(spark, output_dir).publish("award_links", needed).read()
+    outputs = Outputs(spark, output_dir)
+    needed = AwardStore(Inputs(spark, data_dir), outputs, settings).needed()
+    return outputs.publish("award_links", needed).read()
 
 
 def page_validity(

@@ -1,4 +1,7 @@
-"""Jobs that plan searches and tell fetchers which are still needed."""
+"""Jobs that plan searches and tell fetchers which are still needed.
+
+Those that write a list or queue also count the searches finished in their output folder as done.
+"""
 
 from __future__ import annotations
 
@@ -7,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fareloom.functions import dates
 from fareloom.operators import planning
+from fareloom.plans.search_run import SearchStore
 from fareloom.schemas import SEARCH, SERIES
 from fareloom.settings import DEFAULTS, Settings
 from fareloom.sources import Inputs, Outputs
@@ -18,9 +22,12 @@ def _routes(inputs: Inputs, settings: Settings) -> DataFrame:
     return planning.requested_routes(inputs.runs, inputs.destinations, planning.CASH, settings)
 
 
-def needed_searches(inputs: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
-    """The cash searches that the runs of ``inputs`` still need."""
-    return planning.coverage_gaps(inputs.runs, inputs.destinations, inputs.ledger, settings)
+def needed_searches(
+    inputs: Inputs, settings: Settings = DEFAULTS, outputs: Outputs | None = None
+) -> DataFrame:
+    """The cash searches that neither earlier sessions nor those in ``outputs`` have finished."""
+    ledger = SearchStore(inputs, outputs).ledger() if outputs else inputs.ledger
+    return planning.coverage_gaps(inputs.runs, inputs.destinations, ledger, settings)
 
 
 def validate_runs(
@@ -40,7 +47,8 @@ def coverage_gaps(
     """Write the list of searches that the cash runs still need, and report rejected runs."""
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     outputs.publish("rejected_runs", planning.rejected_runs(inputs.runs))
-    return outputs.publish("coverage_gaps", pending_searches(spark, data_dir, settings)).read()
+    needed = needed_searches(inputs, settings, outputs).select(*TASK_COLUMNS)
+    return outputs.publish("coverage_gaps", needed).read()
 
 
 def coverage_gap_ranges(
@@ -54,17 +62,19 @@ def retry_failed_searches(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Write a fetch queue in which failed searches stand beside those never made."""
-    inputs = Inputs(spark, data_dir)
-    queue = planning.retry_queue(planning.all_searches(_routes(inputs, settings)), inputs.ledger)
-    return Outputs(spark, output_dir).publish("retry_queue", queue).read()
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
+    planned = planning.all_searches(_routes(inputs, settings))
+    queue = planning.retry_queue(planned, SearchStore(inputs, outputs).ledger())
+    return outputs.publish("retry_queue", queue).read()
 
 
 def shared_fetch_queue(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Write one queue for all runs, in which each provider request appears once."""
-    queue = planning.shared_fetch_queue(needed_searches(Inputs(spark, data_dir), settings))
-    return Outputs(spark, output_dir).publish("shared_fetch_queue", queue).read()
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
+    queue = planning.shared_fetch_queue(needed_searches(inputs, settings, outputs))
+    return outputs.publish("shared_fetch_queue", queue).read()
 
 
 def date_spine(spark: SparkSession, data_dir: str) -> DataFrame:

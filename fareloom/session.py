@@ -15,7 +15,11 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # No result depends on these; they only make jobs faster or leaner.
 TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Reduced legs compress well but are costly to pair, so even small shuffles are worth spreading.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Lets a task keep a sketch per route in memory instead of sorting its rows.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # Stream state has an entry per key ever seen, which would outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

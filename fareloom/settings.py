@@ -14,6 +14,7 @@ class Settings:
         max_duration_hrs: Flights must be strictly shorter than this.
         max_stops: The most stops a flight may have, or None for no cap.
         max_attempts: Fetch attempts that count per search; later ones are ignored.
+        retry_failed: Whether a search that only failed is taken up again when an answer lands.
         budget_carriers: Carriers that the second variant of the report leaves out.
         trips_per_city: Rows per city in the report.
         trips_per_run: Rows in a run's list of cheapest trips.
@@ -28,6 +29,7 @@ class Settings:
     max_duration_hrs: float = 10.0
     max_stops: int | None = 1
     max_attempts: int = 3
+    retry_failed: bool = False
     budget_carriers: tuple[str, ...] = ("Frontier", "Spirit")
     trips_per_city: int = 5
     trips_per_run: int = 20

@@ -180,7 +180,7 @@ class Outputs:
         return Table(self.spark, self.path(name), schema, **layout)
 
     def read(self, name: str) -> DataFrame:
-        """A Parquet table that has no merge rule, under the schema that its files have."""
+        """A Parquet table without key or merge rule, under the schema that its files have."""
         folders = self.table(name, StructType()).live_folders()
         return self.spark.read.option("basePath", self.path(name)).parquet(*folders).drop(COMMIT)
 

@@ -6,7 +6,8 @@ import json
 import pytest
 
 from fareloom import cli
-from tests.rows import leg, offer, response, values, write_inputs
+from fareloom.sources import Inputs
+from tests.rows import at, leg, offer, response, values, write_inputs
 
 
 def test_settings_reach_the_job_and_its_result_is_stored(spark, tmp_path, outputs):
@@ -36,14 +37,32 @@ def test_from_an_empty_folder_to_a_report(tmp_path, outputs, capsys):
     cli.main(["coverage_gaps", *source, *target])
     assert values(outputs.read("coverage_gaps").groupBy("run_id").count()) == [(1, 680), (2, 8)]
 
-    landed = [response(1, [offer("$327")]), response(2, [offer("$350")], direction="return", day=5)]
-    lines = [json.dumps(row, default=lambda value: value.isoformat()) for row in landed]
-    (tmp_path / "landed.json").write_text("\n".join(lines))
-    cli.main(["load", *source, "--landed", str(tmp_path / "landed.json")])
-    cli.main(["fare_search_run", *source, *target])
+    def land_and_search(rows: list[dict], *options: str) -> None:
+        path = tmp_path / f"{rows[0]['response_id']}.json"
+        lines = [json.dumps(row, default=lambda value: value.isoformat()) for row in rows]
+        path.write_text("\n".join(lines))
+        cli.main(["load", *source, "--landed", str(path)])
+        cli.main(["fare_search_run", *source, *target, *options])
+
+    way_home = {"direction": "return", "day": 5}
+    land_and_search([response(1, [offer("$327")]), response(2, None, error_text="", **way_home)])
+    cli.main(["retry_failed_searches", *source, *target])
+    reasons = outputs.read("retry_queue").groupBy("reason").count()
+    assert values(reasons) == [("failed", 1), ("not_searched", 686)]
+
+    land_and_search([response(3, [offer("$350")], **way_home)], "--retry-failed")
     report = outputs.read("report")
     assert values(report, "heading", "price_label") == [("Cancun (CUN)", "$677")] * 2
 
+    for _ in range(2):
+        cli.main(["load", *source, "--session", outputs.folder])
+    inputs = Inputs(outputs.spark, source[1])
+    assert values(inputs.ledger, "status") == ["error", "ok", "ok"]
+    assert values(inputs.legs, "leg_id", "origin", "price", "saved_at") == [
+        (1, "BOS", 327, at(minutes=1)),
+        (2, "BOS", 350, at(minutes=3)),
+    ]
+
 
 def test_archived_run_folders_are_loaded_once_and_rebuilt(tmp_path, outputs):
     lines = "outbound,CUN,Cancun,2026-05-10,327,,6.5,1,,\nreturn,CUN,Cancun,2026-05-14,350,,5,0,,\n"

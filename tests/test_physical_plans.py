@@ -78,11 +78,13 @@ def test_a_hot_group_is_split_when_its_figures_are_joined_back(spark, configure)
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         }
     )
     rows = spark.range(50_000, numPartitions=8).withColumn("key", F.least("id", F.lit(1_000)))
     joined = join_group_figures(rows, rows.groupBy("key").count(), ["key"])
-    assert len(joined.collect()) == 50_000
-    assert "skew=true" in plan_of(joined)
+    regrouped = joined.groupBy("key").agg(F.max(F.col("id") + F.col("count")))
+    assert len(regrouped.collect()) == 1_001
+    assert "skew=true" in plan_of(regrouped)

@@ -2,18 +2,9 @@
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 from pyspark.sql import SparkSession
 
 
-class Size(NamedTuple):
-    """A number of files and their total length."""
-
-    files: int
-    bytes: int
-
-
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -33,11 +24,16 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(child.getPath().getName() for child in file_system.listStatus(location))
 
 
-def size_of(spark: SparkSession, path: str) -> Size:
-    """How much a file, or a folder with everything below it, holds."""
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at ``path``."""
     file_system, location = _locate(spark, path)
-    summary = file_system.getContentSummary(location)
-    return Size(summary.getFileCount(), summary.getLength())
+    return file_system.isDirectory(location)
+
+
+def bytes_in(spark: SparkSession, folder: str) -> int:
+    """The total length of the files below a folder."""
+    file_system, location = _locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:

@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 from fareloom.operators.grouping import join_group_figures
 from fareloom.schemas import TEXT, record
 from fareloom.session import no_rows, scratch_folder
-from fareloom.sources.folders import exists, names_in, size_of
+from fareloom.sources.folders import bytes_in, exists, names_in
 from fareloom.sources.formats import PARQUET, FileFormat
 
 COMMIT = "commit"
@@ -117,7 +117,7 @@ class Table:
         folders = self.live_folders()
         if not folders or len(folders) % COMPACTION_CHECK_INTERVAL:
             return False
-        oldest, *newer = [size_of(self.spark, folder).bytes for folder in folders]
+        oldest, *newer = [bytes_in(self.spark, folder) for folder in folders]
         return sum(newer) >= oldest
 
     def _without_replaced(self, rows: DataFrame, updates: DataFrame) -> DataFrame:

@@ -24,25 +24,6 @@ def file_stream(
     return spark.readStream.schema(schema).option("maxBytesPerTrigger", limit).parquet(path)
 
 
-def backfill(job: StreamJob, inputs: Inputs, batches: int) -> DataFrame:
-    """Stream the tables that ``job`` reads through it, in several batches, and return its result.
-
-    Data sets of many files are streamed where they lie. A file cannot be split across batches, so
-    a table of fewer files than ``batches`` is first cut into deliveries. Either way, a backfill
-    that is started again goes on where it stopped.
-    """
-    sizes = {name: folders.size_of(inputs.spark, inputs.path(name)) for name in job.reads}
-    if all(size.files > batches for size in sizes.values()):
-        streams = [
-            file_stream(inputs.spark, inputs.path(name), schema, sizes[name].bytes // batches)
-            for name, schema in job.reads.items()
-        ]
-        job.start(*streams).awaitTermination()
-    else:
-        _run_in_deliveries(job, inputs, batches)
-    return job.result()
-
-
 def _cut_into_deliveries(rows: DataFrame, path: str, count: int) -> str:
     """Write ``rows`` once as ``count`` ranges of their id, and return the folder that has them."""
     parts = split_by_range(rows, rows.columns[0], count)
@@ -53,16 +34,26 @@ def _cut_into_deliveries(rows: DataFrame, path: str, count: int) -> str:
     return staged.live_folders()[0]
 
 
-def _run_in_deliveries(job: StreamJob, inputs: Inputs, count: int) -> None:
-    """Hand the job one delivery at a time; it stops after each and resumes from its checkpoint."""
+def backfill(job: StreamJob, inputs: Inputs, batches: int) -> DataFrame:
+    """Stream the tables that ``job`` reads through it, in several batches, and return its result.
+
+    A table that is a folder is streamed where it lies. A single file cannot be split across
+    batches, so it is cut into deliveries; the job stops after each and resumes from its checkpoint
+    for the next. Either way, a backfill that is started again goes on where it stopped.
+    """
     spark, inbox = inputs.spark, job.work_path("inbox")
-    staged = {
-        name: _cut_into_deliveries(inputs.read(name, schema), job.work_path(name), count)
-        for name, schema in job.reads.items()
-    }
-    streams = [file_stream(spark, f"{inbox}/{name}/*", job.reads[name]) for name in staged]
-    for number in range(count):
+    streams, staged = [], {}
+    for name, schema in job.reads.items():
+        if folders.is_folder(spark, inputs.path(name)):
+            batch_bytes = folders.bytes_in(spark, inputs.path(name)) // batches
+            streams.append(file_stream(spark, inputs.path(name), schema, batch_bytes))
+        else:
+            rows = inputs.read(name, schema)
+            staged[name] = _cut_into_deliveries(rows, job.work_path(name), batches)
+            streams.append(file_stream(spark, f"{inbox}/{name}/*", schema))
+    for number in range(batches if staged else 1):
         for name, folder in staged.items():
             if folders.exists(spark, f"{folder}/delivery={number}"):
                 folders.rename(spark, f"{folder}/delivery={number}", f"{inbox}/{name}/{number}")
         job.start(*streams).awaitTermination()
+    return job.result()

@@ -21,7 +21,18 @@ from fareloom.streaming.responses import (
 )
 from tests.awkward_tables import awkward_rows
 from tests.comparing import assert_same_rows, run_sql
-from tests.rows import DESTINATIONS, at, frame, leg, offer, response, search, values, write_file
+from tests.rows import (
+    DESTINATIONS,
+    at,
+    frame,
+    leg,
+    offer,
+    response,
+    search,
+    values,
+    write_file,
+    write_inputs,
+)
 
 
 def feed(job, *batches: list[dict]):
@@ -164,13 +175,22 @@ def test_replies_match_pages_whichever_comes_first(outputs):
     assert values(matches, "fetch_id", "answered") == [(1, True), (2, False), (3, True)]
 
 
-def test_a_data_set_of_many_files_is_streamed_in_place_and_can_grow(spark, tmp_path, outputs):
-    shuffled = awkward_rows(seed=2)["search_responses"]
-    data_dir = tmp_path / "in"
-    for numbers in (range(5), range(5, 6)):
+def test_a_folder_is_streamed_in_place_and_can_grow(spark, tmp_path, outputs):
+    shuffled = awkward_rows(seed=2)["stored_legs"]
+    data_dir = str(tmp_path / "in")
+    for numbers in ([0], range(1, 6)):
         for number in numbers:
-            path = data_dir / "search_responses.parquet" / f"{number}.parquet"
-            write_file(path, shuffled[number::6], schemas.SEARCH_RESPONSES)
-        periods = backfills.stream_failure_windows(spark, str(data_dir), outputs.folder, batches=2)
-        assert_same_rows(periods.toArrow(), run_sql(backfills_sql.FAILURE_WINDOWS, str(data_dir)))
+            path = Path(data_dir, "stored_legs.parquet", f"{number}.parquet")
+            write_file(path, shuffled[number::6], schemas.STORED_LEGS)
+        summaries = backfills.stream_search_summary(spark, data_dir, outputs.folder, batches=2)
+        assert_same_rows(summaries.toArrow(), run_sql(backfills_sql.SEARCH_SUMMARIES, data_dir))
+    assert len(SearchSummaries(outputs).summaries.live_folders()) > 2
     assert not list(Path(outputs.folder).rglob("inbox"))
+
+
+def test_backfilling_a_single_file_again_adds_nothing(spark, tmp_path, outputs):
+    legs = [leg(number, "return", 1, 9) for number in range(4)]
+    data_dir = write_inputs(tmp_path / "in", stored_legs=legs)
+    for _ in range(2):
+        summaries = backfills.stream_search_summary(spark, data_dir, outputs.folder, batches=2)
+        assert values(summaries, "leg_count") == [4]

@@ -2,11 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fareloom.llm import licenses, quality_rules
+from fareloom.llm import (
+    language,
+    licenses,
+    merge_dropout,
+    mixing,
+    near_duplicates,
+    quality_classifier,
+    quality_rules,
+    token_counts,
+    token_files,
+)
+from fareloom.llm.frames import broadcast_if_small, text_or_empty
+from fareloom.llm.json_tokenizer import JsonTokenizer
+from fareloom.llm.minhash import Forest
+from fareloom.llm.piece_model import PieceModel, tokenizer_file
+from fareloom.session import scratch_folder, scratch_table
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
+PIECE_VOCABULARY = "piece_bpe_32k.model"
+WORD_VOCABULARY = "word_bpe_49k.json"
+END_ID = 2
+CONTEXT_TOKENS = 4096
+SOURCE_WEIGHTS = (5, 2, 1)
+MIN_QUALITY = 0.7
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,6 +36,52 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(DOCUMENTS).parquet(f"{data_dir}/documents.parquet")
 
 
+def held_out() -> Column:
+    """Whether a document is in the quarter that no model learns from."""
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality marks of the documents that are not held out."""
+    return spark.read.parquet(f"{data_dir}/labels.parquet").where(~held_out())
+
+
+def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of texts that share 85% of their shingles, and whether it stays."""
+    return near_duplicates.near_duplicate_groups(documents(spark, data_dir), Forest(min_percent=85))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words taken of each document by a mix as large as the corpus, of three epochs at most."""
+    size = mixing.word_count().alias("size")
+    sizes = scratch_table(documents(spark, data_dir).select("doc_id", "source", size))
+    plan = mixing.plan_mix(sizes, mixing.cycling_weights(sizes, SOURCE_WEIGHTS))
+    targets = plan.select(F.col("source").alias("planned"), "source_size", "target")
+    taken = (F.col("copies") * F.col("size")).alias("taken")
+    return (
+        mixing.with_copies(sizes, plan, F.col("size"))
+        .join(broadcast_if_small(targets, 256 * plan.count()), F.expr("source <=> planned"))
+        .select("doc_id", "size", "source_size", "target", taken, "copies", "source")
+    )
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language and the spans of each language in it."""
+    docs = documents(spark, data_dir)
+    model = language.train_language_model(docs.where(~held_out()))
+    return language.identify_languages(docs, model).select(
+        "doc_id", held_out().alias("held_out"), "lang_pred", "score", "spans"
+    )
+
+
+def token_file_index(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write the corpus as token files to ``path``, and list what reading them back finds."""
+    path = path or scratch_folder(spark)
+    vocabulary = JsonTokenizer(tokenizer_file(WORD_VOCABULARY))
+    token_files.write_token_files(documents(spark, data_dir), path, vocabulary, END_ID)
+    return token_files.read_token_files(spark, path, with_ids=False)
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text statistics, and whether the fixed rules and the outlier test keep it."""
     return quality_rules.apply_quality_rules(documents(spark, data_dir)).select(
@@ -29,6 +97,34 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def dropout_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's ids under merge dropout, and whether they decode to its text."""
+    model = PieceModel(tokenizer_file(PIECE_VOCABULARY))
+    encoded = merge_dropout.encode_documents(documents(spark, data_dir), model)
+    return merge_dropout.decode_documents(encoded, model).select(
+        "doc_id", "ids", "n_tokens", (F.col("decoded") == text_or_empty()).alias("lossless")
+    )
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's length in bytes and tokens, and whether it overflows a model's context."""
+    model = PieceModel(tokenizer_file(PIECE_VOCABULARY))
+    over_limit = (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit")
+    return token_counts.count_tokens(documents(spark, data_dir), model).select(
+        "doc_id", "n_bytes", "n_tokens", over_limit, "n_whole_tokens"
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's learned quality score and the verdict that follows from it."""
+    docs = documents(spark, data_dir)
+    model = quality_classifier.train_quality_model(docs, training_labels(spark, data_dir))
+    predicted = (F.col("score") >= MIN_QUALITY).cast("int").alias("predicted")
+    return quality_classifier.score_quality(docs, model).select(
+        "doc_id", held_out().alias("held_out"), "score", predicted
+    )
+
+
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that each document names, and where."""
     return licenses.scan_licenses(documents(spark, data_dir))

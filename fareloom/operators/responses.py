@@ -70,8 +70,8 @@ def first_successful_attempt(responses: DataFrame, settings: Settings = DEFAULTS
     )
 
 
-def merge_outcomes(outcomes: DataFrame) -> DataFrame:
-    """Combine outcomes of the same search. Their order and repeats make no difference."""
+def merge_outcomes(outcomes: DataFrame, *others: Column) -> DataFrame:
+    """Combine a search's outcomes, in any order and with any repeats, and aggregate ``others``."""
     chosen = F.min(F.when(F.col("status") == OK, F.struct("attempt", "response_id")))
     failure = F.struct("failed_at", "response_id", "attempt", "error_text")
     last_failure = F.when(chosen.isNull(), F.max(F.when(F.col("status") == ERROR, failure)))
@@ -81,6 +81,15 @@ def merge_outcomes(outcomes: DataFrame) -> DataFrame:
         F.coalesce(chosen["response_id"], last_failure["response_id"]).alias("response_id"),
         last_failure["error_text"].alias("error_text"),
         last_failure["failed_at"].alias("failed_at"),
+        *others,
+    )
+
+
+def _as_outcomes(responses: DataFrame, settings: Settings) -> DataFrame:
+    return (
+        classify_responses(responses)
+        .withColumn("status", F.when(within_budget(settings), F.col("status")))
+        .withColumnRenamed("fetched_at", "failed_at")
     )
 
 
@@ -90,11 +99,14 @@ def search_outcomes(responses: DataFrame, settings: Settings = DEFAULTS) -> Data
     That is the chosen response of an ``ok`` search and the last failure of an ``error`` one. The
     status is null if all responses were over the attempt budget.
     """
-    return merge_outcomes(
-        classify_responses(responses)
-        .withColumn("status", F.when(within_budget(settings), F.col("status")))
-        .withColumnRenamed("fetched_at", "failed_at")
-    )
+    return merge_outcomes(_as_outcomes(responses, settings))
+
+
+def outcomes_with_offers(responses: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """:func:`search_outcomes` with the ``offers`` of each chosen response, from a single pass."""
+    placing = F.when(F.col("status") == OK, F.struct("attempt", "response_id"))
+    outcomes = _as_outcomes(responses.withColumn("listed", F.col("offers")), settings)
+    return merge_outcomes(outcomes, F.min_by("listed", placing).alias("offers"))
 
 
 def failed_searches(responses: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

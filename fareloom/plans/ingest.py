@@ -46,7 +46,7 @@ def scan_offers(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     """Land the responses as JSON lines and read back their raw offers, quarantining bad lines."""
     outputs = Outputs(spark, output_dir)
     files = outputs.publish("landed_responses", Inputs(spark, data_dir).responses, file_format=JSON)
-    landed = read_landed(spark, files.live_folders())
+    landed = read_landed(spark, files.path)
     outputs.publish("unreadable_responses", landed.unreadable)
     return _as_landed(offers.project_offers(responses.distinct_responses(landed.responses)))
 

@@ -8,10 +8,10 @@ from fareloom.operators import report, trips
 from fareloom.schemas import TRIP
 from fareloom.session import checkpoint
 from fareloom.settings import DEFAULTS, Settings
-from fareloom.sources import CSV, Inputs, Outputs, Table
+from fareloom.sources import CSV, Dataset, Inputs, Outputs
 
 
-def publish_report(outputs: Outputs, rows: DataFrame, name: str = "report") -> Table:
+def publish_report(outputs: Outputs, rows: DataFrame, name: str = "report") -> Dataset:
     """Store report rows by variant and in reading order: typed, and as CSV for a spreadsheet."""
     # A checkpoint forgets that it is sorted, and the writer would then sort by variant alone.
     ordered = checkpoint(report.order_report(rows)).sortWithinPartitions(*report.READING_ORDER)
@@ -19,7 +19,7 @@ def publish_report(outputs: Outputs, rows: DataFrame, name: str = "report") -> T
     return outputs.publish(name, ordered, partition_by=["variant"])
 
 
-def _export_report(outputs: Outputs, ordered: DataFrame, name: str = "report") -> Table:
+def _export_report(outputs: Outputs, ordered: DataFrame, name: str = "report") -> Dataset:
     labelled = report.project_report(ordered)
     return outputs.publish(f"{name}_csv", labelled, file_format=CSV, partition_by=["variant"])
 

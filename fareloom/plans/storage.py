@@ -12,8 +12,7 @@ from fareloom.operators import legs, trips
 from fareloom.schemas import DATE, LEG_EXPORT, STORED_LEGS, TRIPS, record
 from fareloom.session import checkpoint
 from fareloom.settings import DEFAULTS, Settings
-from fareloom.sources import CSV, Inputs, Outputs, Table
-from fareloom.sources.run_tables import RunTable, run_table
+from fareloom.sources import CSV, Dataset, Inputs, Outputs, Table
 
 RUN = ("run_date", "run_id")
 
@@ -62,10 +61,9 @@ def write_trips_sorted(
     return Outputs(spark, output_dir).publish("sorted_trips_csv", numbered, file_format=CSV).read()
 
 
-def legs_by_run(outputs: Outputs) -> RunTable:
-    """The legs, kept apart by run day and run. Appending a run's legs replaces that run."""
-    schema = record(STORED_LEGS, run_date=DATE)
-    return run_table(outputs, "legs_by_run", schema, under=["run_date"], key=RUN)
+def legs_by_run(outputs: Outputs) -> Dataset:
+    """The legs, with a folder for each run day and within it one for each run."""
+    return outputs.dataset("legs_by_run", record(STORED_LEGS, run_date=DATE), partition_by=RUN)
 
 
 def run_partitions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -76,13 +74,14 @@ def run_partitions(spark: SparkSession, data_dir: str, output_dir: str | None =
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     listed = legs.with_run_date(inputs.legs, inputs.runs)
     outputs.publish("legs_of_unlisted_runs", inputs.legs.join(inputs.runs, "run_id", "left_anti"))
-    table = legs_by_run(outputs)
-    table.append(listed)
+    stored = legs_by_run(outputs)
+    stored.replace_partitions(stored.gathered(listed))
     stored_runs = legs.with_run_date(inputs.legs.select("run_id").distinct(), inputs.runs)
     last_runs = stored_runs.groupBy("run_date").agg(F.max("run_id").alias("run_id"))
     # One row per day of the calendar.
-    table.append(listed.join(F.broadcast(last_runs), list(RUN), "left_semi"))
-    return legs.run_inventory(table.read())
+    again = listed.join(F.broadcast(last_runs), list(RUN), "left_semi")
+    stored.replace_partitions(stored.gathered(again))
+    return legs.run_inventory(stored.read())
 
 
 def compact_legs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

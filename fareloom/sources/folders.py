@@ -1,44 +1,96 @@
-"""Looking into folders on any file system that Spark can read."""
+"""Looking into folders, and swapping in new ones, on any file system that Spark can write."""
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Callable
+
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+class Folder:
+    """A path on a Hadoop file system. ``folder / name`` is a child of it."""
 
+    def __init__(self, file_system, location, new_location) -> None:
+        self._file_system, self._location, self._new_location = file_system, location, new_location
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether there is a file or folder at ``path``."""
-    file_system, location = _locate(spark, path)
-    return file_system.exists(location)
+    @classmethod
+    def at(cls, spark: SparkSession, path: str) -> Folder:
+        """The file or folder at ``path``, which need not exist."""
+        new_location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        location = new_location(path)
+        return cls(location.getFileSystem(spark._jsc.hadoopConfiguration()), location, new_location)
+
+    def __truediv__(self, name: str) -> Folder:
+        return Folder(self._file_system, self._new_location(self._location, name), self._new_location)
+
+    def __str__(self) -> str:
+        return self._location.toString()
+
+    def exists(self) -> bool:
+        """Whether there is a file or folder here."""
+        return self._file_system.exists(self._location)
 
+    def names(self) -> list[str]:
+        """The sorted names of the children that Spark would read; none if the folder is missing."""
+        children = self._file_system.listStatus(self._location) if self.exists() else []
+        names = (child.getPath().getName() for child in children)
+        return sorted(name for name in names if not name.startswith(("_", ".")))
 
-def names_in(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names of a folder's direct children; none if it is missing."""
-    file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return sorted(child.getPath().getName() for child in file_system.listStatus(location))
+    def move_to(self, target: Folder) -> None:
+        """Rename to a ``target`` that does not exist yet."""
+        parent = target._location.getParent()
+        if not self._file_system.exists(parent):
+            self._file_system.mkdirs(parent)
+        if target.exists() or not self._file_system.rename(self._location, target._location):
+            raise OSError(f"Could not rename {self} to {target}")
 
 
-def is_folder(spark: SparkSession, path: str) -> bool:
-    """Whether there is a folder at ``path``."""
-    file_system, location = _locate(spark, path)
-    return file_system.isDirectory(location)
+class Swap:
+    """Replaces a folder, or some of its subfolders, without ever deleting a file.
 
+    New content is written under ``_pending`` beside the folder and then renamed into place. What
+    it displaces is kept under ``_history``. A swap that stopped while writing has changed nothing,
+    and one that stopped while renaming is completed by :meth:`finish` or by the next swap.
+    """
 
-def bytes_in(spark: SparkSession, folder: str) -> int:
-    """The total length of the files below a folder."""
-    file_system, location = _locate(spark, folder)
-    return file_system.getContentSummary(location).getLength()
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        parent, _, name = path.rstrip("/").rpartition("/")
+        root = Folder.at(spark, parent or ".")
+        self._target = root / name
+        self._pending, self._history = root / f"_pending/{name}", root / f"_history/{name}"
 
+    def replace(self, write: Callable[[Folder], None], depth: int = 0) -> None:
+        """Let ``write`` fill a new folder, whose subfolders ``depth`` levels down then take over."""
+        self.finish()
+        draft = self._pending / "draft"
+        write(draft)
+        draft.move_to(self._pending / f"ready-{depth}")
+        self.finish()
 
-def rename(spark: SparkSession, source: str, target: str) -> None:
-    """Give a folder that this library has written its final name."""
-    file_system, location = _locate(spark, target)
-    file_system.mkdirs(location.getParent())
-    if not file_system.rename(_locate(spark, source)[1], location):
-        raise OSError(f"Could not rename {source} to {target}")
+    def finish(self) -> None:
+        """Complete a swap whose content is fully written, or set an unfinished draft aside."""
+        if not self._pending.exists():
+            return
+        for name in self._pending.names():
+            if name.startswith("ready-"):
+                depth = int(name.removeprefix("ready-"))
+                _move_in(self._pending / name, self._target, self._pending / "replaced", depth)
+        now = dt.datetime.now(dt.timezone.utc)
+        self._pending.move_to(self._history / f"{now:%Y%m%dT%H%M%S%f}")
+
+
+def _move_in(new: Folder, target: Folder, replaced: Folder, depth: int) -> None:
+    if not target.exists():
+        new.move_to(target)
+    elif depth == 0:
+        target.move_to(replaced)
+        new.move_to(target)
+    else:
+        for name in new.names():
+            _move_in(new / name, target / name, replaced / name, depth - 1)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    return Folder.at(spark, path).exists()

@@ -28,7 +28,8 @@ class Inputs:
 
     def read(self, name: str, schema: StructType) -> DataFrame:
         """The columns of the table called ``name`` that ``schema`` declares."""
-        return self.spark.read.schema(schema).parquet(self.path(name))
+        rows = self.spark.read.schema(schema).parquet(self.path(name))
+        return rows if rows.columns == schema.names else rows.select(*schema.names)
 
     def _history(self, name: str, schema: StructType) -> DataFrame:
         # A missing folder is a mistyped path and not a fresh start, so it still fails.

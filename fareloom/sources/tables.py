@@ -1,19 +1,13 @@
-"""Output tables that a job can be stopped in the middle of writing.
+"""Job outputs that stay readable if the job is stopped while writing them.
 
-Spark's own ``append`` and ``overwrite`` modes leave a plain folder half-written when a job dies.
-Here each write goes to a new numbered subfolder instead, and counts once Spark has put its
-``_SUCCESS`` marker there::
-
-    ledger/commit=00000001-full/    replaces everything before it
-    ledger/commit=00000002-part/    adds to it
-
-Nothing is ever changed or deleted, so a job may read a table while writing its next version.
-A table has one writer at a time.
+A :class:`Dataset` is a plain folder that holds just its current files. A :class:`Table` grows by
+one subfolder per write. Both rely on renaming a folder in one step, as Spark's own checkpoints
+do, and have one writer at a time.
 """
 
 from __future__ import annotations
 
-import re
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -24,20 +18,82 @@ from pyspark.sql.types import StructType
 from fareloom.operators.grouping import join_group_figures
 from fareloom.schemas import TEXT, record
 from fareloom.session import no_rows, scratch_folder
-from fareloom.sources.folders import bytes_in, exists, names_in
+from fareloom.sources.folders import Folder, Swap
 from fareloom.sources.formats import PARQUET, FileFormat
 
 COMMIT = "commit"
-COMPACTION_CHECK_INTERVAL = 32
 
-_COMMIT_FOLDER = re.compile(rf"{COMMIT}=([0-9]+)-(full|part)")
+# The kinds of a table's subfolders. Their names sort in the order in which they apply.
+_ADDED, _UPDATE, _WHOLE = "added", "update", "whole"
 
 MergeRule = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
-class Table:
-    """A data set with a fixed column order. Before its first write it reads as empty.
+class _Files:
+    spark: SparkSession
+    path: str
+    schema: StructType
+    file_format: FileFormat = PARQUET
+    partition_by: Sequence[str] = ()
+
+    @property
+    def _folder(self) -> Folder:
+        return Folder.at(self.spark, self.path)
+
+    def _write(self, rows: DataFrame, folder: Folder) -> None:
+        writer = conform(rows, self.schema).write.partitionBy(*self.partition_by)
+        writer.format(self.file_format.name).options(**self.file_format.options).save(str(folder))
+
+    def _load(self, paths: list[str], schema: StructType) -> DataFrame:
+        if not paths:
+            return no_rows(self.spark, schema)
+        reader = self.spark.read.format(self.file_format.name).schema(schema)
+        rows = reader.options(basePath=self.path, **self.file_format.options).load(paths)
+        return rows.select(*schema.names) if self.partition_by else rows
+
+
+@dataclass(frozen=True)
+class Dataset(_Files):
+    """A folder that any tool can read as it is. Before its first write it reads as empty."""
+
+    def exists(self) -> bool:
+        """Whether anything has been written, be it no rows."""
+        return self._folder.exists()
+
+    def read(self) -> DataFrame:
+        """The current rows. Read them again after the next write."""
+        return self._load([self.path] if self.exists() else [], self.schema)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content. They may be derived from the present content."""
+        Swap(self.spark, self.path).replace(lambda folder: self._write(rows, folder))
+
+    def replace_partitions(self, rows: DataFrame) -> None:
+        """Replace the partitions that ``rows`` fall in, and leave the files of all others alone."""
+        swap = Swap(self.spark, self.path)
+        swap.replace(lambda folder: self._write(rows, folder), len(self.partition_by))
+
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """``rows`` so arranged that a small partition gets one file and a hot one several tasks."""
+        return rows.hint("rebalance", *self.partition_by)
+
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The subfolders that ``rows`` fall in. Partition columns must be numbers or dates."""
+        levels = [F.concat(F.lit(f"{name}="), F.col(name).cast(TEXT)) for name in self.partition_by]
+        return rows.agg(F.collect_set(F.concat_ws("/", *levels))).first()[0]
+
+    def read_partitions(self, partitions: Sequence[str]) -> DataFrame:
+        """For the writer: the rows of some subfolders. No other is opened or even listed."""
+        Swap(self.spark, self.path).finish()
+        folder = self._folder
+        stored = [f"{self.path}/{name}" for name in partitions if (folder / name).exists()]
+        return self._load(stored, self.schema)
+
+
+@dataclass(frozen=True)
+class Table(_Files):
+    """Rows that are added to over time. Before its first write it reads as empty.
 
     Appending is an upsert if the table has a ``key`` or a ``merge_rule``. A write then costs only
     as much as its own rows, and conflicts between writes are settled on reading or compacting.
@@ -47,51 +103,35 @@ class Table:
         merge_rule: Combines the rows of several writes. Each write must already be combined.
     """
 
-    spark: SparkSession
-    path: str
-    schema: StructType
-    file_format: FileFormat = PARQUET
-    partition_by: Sequence[str] = ()
     key: Sequence[str] = ()
     merge_rule: MergeRule | None = None
 
     def read(self) -> DataFrame:
         """The table as of its last finished write."""
         folders = self.live_folders()
-        rows = self._load(folders)
+        rows = self._load_commits(folders)
         if self.key and len(folders) > 1:
-            rows = self._without_replaced(rows, self._load(folders[1:]))
+            rows = self._without_replaced(rows, self._load_commits(folders[1:]))
         if self.merge_rule and len(folders) > 1:
             rows = self.merge_rule(rows)
         return rows.select(*self.schema.names)
 
     def last_write(self) -> DataFrame:
         """Only the rows of the last finished write."""
-        return self._load(self.live_folders()[-1:]).select(*self.schema.names)
-
-    def touched_by_last_write(self, leading: str, *others: str) -> DataFrame:
-        """All valid rows of the groups that the last write has a row of.
-
-        ``leading`` should grow over time, like a run id: files outside the range that the write
-        has of it are skipped unread.
-        """
-        if len(self.live_folders()) == 1:
-            return self.read()
-        group = [leading, *others]
-        touched = self.last_write().select(*group)
-        low, high = touched.agg(F.min(leading), F.max(leading)).first()
-        nearby = self.read().where(F.col(leading).between(low, high))
-        return join_group_figures(nearby, touched.distinct(), group, "left_semi")
+        return self._load_commits(self.live_folders()[-1:]).select(*self.schema.names)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table, all at once or not at all."""
-        self._commit(rows, "full")
+        self._commit(rows, self._last_number() + 1, _WHOLE)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add ``rows``, all or none of them."""
-        if (self.key or self.merge_rule) and self._is_due_for_compaction():
-            self.compact()
-        self._commit(rows, "part")
+    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Add ``rows``, all or none. A stream's ``batch_id`` is stored once, however often it comes."""
+        last, kind = self._last_number(), _UPDATE if self.key or self.merge_rule else _ADDED
+        if batch_id is None or batch_id > last:
+            self._commit(rows, last + 1 if batch_id is None else batch_id, kind)
+        else:
+            # Spark saves the state of a replayed batch only if its rows are computed.
+            rows.write.format("noop").mode("append").save()
 
     def append_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add the rows whose key is not stored yet, which makes a repeated write harmless."""
@@ -99,26 +139,14 @@ class Table:
 
     def compact(self) -> None:
         """Rewrite the valid rows as one folder, so that later reads need no merging."""
-        self.replace(self.read())
+        if any(not folder.endswith(_WHOLE) for folder in self.live_folders()):
+            self._commit(self.read(), self._last_number(), _WHOLE)
 
     def live_folders(self) -> list[str]:
         """The folders that make up the table now, oldest first. Older ones are safe to expire."""
-        live = []
-        for commit in reversed(self._commits()):
-            folder = f"{self.path}/{commit[0]}"
-            if exists(self.spark, f"{folder}/_SUCCESS"):
-                live.append(folder)
-                if commit[2] == "full":
-                    break
-        return live[::-1]
-
-    def _is_due_for_compaction(self) -> bool:
-        # Waiting until the table has doubled keeps the cost of all rewrites linear in its size.
-        folders = self.live_folders()
-        if not folders or len(folders) % COMPACTION_CHECK_INTERVAL:
-            return False
-        oldest, *newer = [bytes_in(self.spark, folder) for folder in folders]
-        return sum(newer) >= oldest
+        names = self._commits()
+        first = max((at for at, name in enumerate(names) if name.endswith(_WHOLE)), default=0)
+        return [f"{self.path}/{name}" for name in names[first:]]
 
     def _without_replaced(self, rows: DataFrame, updates: DataFrame) -> DataFrame:
         # The oldest folder holds the bulk. While the updates are small, it is never shuffled.
@@ -126,32 +154,20 @@ class Table:
         marked = join_group_figures(rows, newest, self.key, "left")
         return marked.where(F.coalesce("newest", COMMIT) == F.col(COMMIT))
 
-    def _commits(self) -> list[re.Match]:
-        found = map(_COMMIT_FOLDER.fullmatch, names_in(self.spark, self.path))
-        return [commit for commit in found if commit]
-
-    def _commit(self, rows: DataFrame, kind: str) -> None:
-        number = 1 + max((int(commit[1]) for commit in self._commits()), default=0)
-        folder = f"{self.path}/{COMMIT}={number:08d}-{kind}"
-        (
-            conform(rows, self.schema)
-            .write.format(self.file_format.name)
-            .options(**self.file_format.options)
-            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .partitionBy(*self.partition_by)
-            .save(folder)
-        )
-
-    def _load(self, folders: list[str]) -> DataFrame:
-        schema = record(self.schema, **{COMMIT: TEXT})
-        if not folders:
-            return no_rows(self.spark, schema)
-        return (
-            self.spark.read.format(self.file_format.name)
-            .options(basePath=self.path, **self.file_format.options)
-            .schema(schema)
-            .load(folders)
-        )
+    def _commits(self) -> list[str]:
+        return [name for name in self._folder.names() if name.startswith(f"{COMMIT}=")]
+
+    def _last_number(self) -> int:
+        return max((int(name.split("=")[1].split("-")[0]) for name in self._commits()), default=-1)
+
+    def _commit(self, rows: DataFrame, number: int, kind: str) -> None:
+        folder = self._folder
+        draft = folder / f"_draft-{uuid.uuid4().hex}"
+        self._write(rows.hint("rebalance", *self.partition_by) if self.partition_by else rows, draft)
+        draft.move_to(folder / f"{COMMIT}={number:08d}-{kind}")
+
+    def _load_commits(self, folders: list[str]) -> DataFrame:
+        return self._load(folders, record(self.schema, **{COMMIT: TEXT}))
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -165,7 +181,7 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
 
 
 class Outputs:
-    """The folder that a job writes its tables to; a new scratch folder if none is given."""
+    """The folder that a job writes to; a new scratch folder if none is given."""
 
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
         self.spark = spark
@@ -175,17 +191,30 @@ class Outputs:
         """Where the output called ``name`` lies."""
         return f"{self.folder}/{name}"
 
+    def dataset(self, name: str, schema: StructType, **layout) -> Dataset:
+        """The data set called ``name``; ``layout`` takes ``file_format`` and ``partition_by``."""
+        return Dataset(self.spark, self.path(name), schema, **layout)
+
     def table(self, name: str, schema: StructType, **layout) -> Table:
         """The table called ``name``; ``layout`` takes the optional fields of :class:`Table`."""
         return Table(self.spark, self.path(name), schema, **layout)
 
+    def publish(self, name: str, rows: DataFrame, **layout) -> Dataset:
+        """Replace the data set called ``name`` by ``rows``."""
+        dataset = self.dataset(name, rows.schema, **layout)
+        dataset.replace(rows)
+        return dataset
+
     def read(self, name: str) -> DataFrame:
-        """A Parquet table without key or merge rule, under the schema that its files have."""
-        folders = self.table(name, StructType()).live_folders()
-        return self.spark.read.option("basePath", self.path(name)).parquet(*folders).drop(COMMIT)
+        """Any Parquet output, under the schema that its files have.
 
-    def publish(self, name: str, rows: DataFrame, **layout) -> Table:
-        """Replace the table called ``name`` by ``rows``."""
-        table = self.table(name, rows.schema, **layout)
-        table.replace(rows)
-        return table
+        A table with updates that still have to be merged is refused, since only its own job knows
+        the rule. Read it through that job's table object, or compact it first.
+        """
+        folders = self.table(name, StructType()).live_folders()
+        if any(folder.endswith(_UPDATE) for folder in folders[1:]):
+            raise ValueError(f"{name} holds unmerged updates: read it through the job that keeps it")
+        reader = self.spark.read.option("basePath", self.path(name))
+        rows = reader.parquet(*folders or [self.path(name)]).drop(COMMIT)
+        # As a partition column, a run id would get the smallest type that fits.
+        return rows.withColumns({"run_id": rows.run_id.cast("long")} if "run_id" in rows.columns else {})

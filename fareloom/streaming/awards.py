@@ -77,8 +77,8 @@ class AwardMatching(StreamJob):
             )
         )
 
-    def store(self, batch: DataFrame) -> None:
-        self.matches.append(batch)
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        self.matches.append(batch, batch_id)
 
     def result(self) -> DataFrame:
         return self.matches.read()

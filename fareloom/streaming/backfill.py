@@ -2,58 +2,39 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fareloom.operators.grouping import split_by_range
-from fareloom.sources import Inputs, Table, folders
+from fareloom.sources import Inputs, Table
 from fareloom.streaming.job import StreamJob
 
 # Bounds what one batch holds of any key, however far behind a job is.
 MAX_BATCH_BYTES = 64 * 2**30
 
 
-def file_stream(
-    spark: SparkSession, path: str, schema: StructType, batch_bytes: int = MAX_BATCH_BYTES
-) -> DataFrame:
+def file_stream(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The Parquet files at ``path``, and those added later, as a stream with a declared schema."""
-    limit = max(1, min(batch_bytes, MAX_BATCH_BYTES))
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", limit).parquet(path)
-
-
-def _cut_into_deliveries(rows: DataFrame, path: str, count: int) -> str:
-    """Write ``rows`` once as ``count`` ranges of their id, and return the folder that has them."""
-    parts = split_by_range(rows, rows.columns[0], count)
-    numbered = [part.withColumn("delivery", F.lit(number)) for number, part in enumerate(parts)]
-    staged = Table(rows.sparkSession, path, numbered[0].schema, partition_by=["delivery"])
-    if not staged.live_folders():
-        staged.replace(reduce(DataFrame.union, numbered))
-    return staged.live_folders()[0]
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", MAX_BATCH_BYTES).parquet(path)
 
 
 def backfill(job: StreamJob, inputs: Inputs, batches: int) -> DataFrame:
-    """Stream the tables that ``job`` reads through it, in several batches, and return its result.
+    """Give ``job`` the rows of its input tables that it has not had yet, and return its result.
 
-    A table that is a folder is streamed where it lies. A single file cannot be split across
-    batches, so it is cut into deliveries; the job stops after each and resumes from its checkpoint
-    for the next. Either way, a backfill that is started again goes on where it stopped.
+    A stored table may be one file or many, and may be rewritten as it grows, so its files say
+    nothing about what is new. Its ids do: rows whose id the job's inbox lacks are added to it in
+    ``batches`` ranges, and the job resumes from its checkpoint after each. A folder that only ever
+    gains files needs no inbox: pass a :func:`file_stream` of it to the job's ``start``.
     """
-    spark, inbox = inputs.spark, job.work_path("inbox")
-    streams, staged = [], {}
+    spark, inboxes, deliveries = inputs.spark, [], []
     for name, schema in job.reads.items():
-        if folders.is_folder(spark, inputs.path(name)):
-            batch_bytes = folders.bytes_in(spark, inputs.path(name)) // batches
-            streams.append(file_stream(spark, inputs.path(name), schema, batch_bytes))
-        else:
-            rows = inputs.read(name, schema)
-            staged[name] = _cut_into_deliveries(rows, job.work_path(name), batches)
-            streams.append(file_stream(spark, f"{inbox}/{name}/*", schema))
-    for number in range(batches if staged else 1):
-        for name, folder in staged.items():
-            if folders.exists(spark, f"{folder}/delivery={number}"):
-                folders.rename(spark, f"{folder}/delivery={number}", f"{inbox}/{name}/{number}")
+        inbox, row_id = Table(spark, job.work_path(f"inbox/{name}"), schema), schema.names[0]
+        new = inputs.read(name, schema).join(inbox.read().select(row_id).distinct(), row_id, "anti")
+        inboxes.append(inbox)
+        deliveries.append(split_by_range(new, row_id, batches))
+    for delivery in zip(*deliveries):
+        for inbox, rows in zip(inboxes, delivery):
+            inbox.append(rows)
+        streams = [file_stream(spark, f"{inbox.path}/commit=*", inbox.schema) for inbox in inboxes]
         job.start(*streams).awaitTermination()
     return job.result()

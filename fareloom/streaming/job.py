@@ -3,42 +3,52 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from fareloom.settings import DEFAULTS, Settings
-from fareloom.sources import Outputs
+from fareloom.sources import Dataset, Outputs
+from fareloom.sources.tables import MergeRule
 
+# State has an entry per key ever seen, which would outgrow the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
-def first_sightings(stream: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """One row per ``key``, in the batch where it first occurs, with its lowest ``columns`` there.
 
-    ``dropDuplicates`` would shuffle every copy of a hot key to one task; an aggregate collapses
-    them first. The clock stands still during a batch, also a replayed one, so a key is new while
-    it has seen only one time, and that ``batch_time`` identifies the batch.
+@contextmanager
+def computed_once(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache ``rows`` for several uses. Lost blocks are recomputed from the batch's input."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
+def merge_into(memory: Dataset, changes: DataFrame, rule: MergeRule) -> DataFrame:
+    """Fold ``changes`` into the partitions that they fall in, and return just those partitions.
+
+    ``rule`` must give the same rows if the changes are already in, as they are after a replay.
     """
-    return (
-        stream.withColumn("now", F.current_timestamp())
-        .groupBy(*key)
-        .agg(
-            F.min(F.struct(*columns)).alias("first"),
-            F.min("now").alias("batch_time"),
-            F.max("now").alias("last_batch_time"),
-        )
-        .where(F.col("batch_time") == F.col("last_batch_time"))
-        .select(*key, "first.*", "batch_time")
-    )
+    touched = memory.partitions_of(changes)
+    merged = rule(memory.read_partitions(touched).unionByName(changes, allowMissingColumns=True))
+    memory.replace_partitions(memory.gathered(merged))
+    return memory.read_partitions(touched)
 
 
 class StreamJob(ABC):
     """A streaming query and the tables that it maintains in one output folder.
 
-    Spark's checkpoint remembers the input position and the state. After a crash the last batch
-    may be stored a second time, so every job upserts: storing a batch again changes nothing.
+    Spark's checkpoint remembers the input position. After a crash the last batch comes again
+    under the same ``batch_id``, and the tables store each id once. What a job must know about the
+    past is in Spark's state store or in a :meth:`memory`, so a batch costs what it touches.
 
     No job sets a watermark, because input can trail by weeks and none may be lost. A caller who
     can bound the delay passes a stream with a watermark, which then also bounds time-keyed state.
@@ -57,7 +67,7 @@ class StreamJob(ABC):
         """The streaming plan, whose rows for each batch go to :meth:`store`."""
 
     @abstractmethod
-    def store(self, batch: DataFrame) -> None:
+    def store(self, batch: DataFrame, batch_id: int) -> None:
         """Bring the tables up to date with one batch of changes."""
 
     @abstractmethod
@@ -68,14 +78,24 @@ class StreamJob(ABC):
         """A place in the output folder that belongs to this job alone."""
         return self.outputs.path(f"streams/{self.name}/{name}")
 
+    def memory(self, schema: StructType, by: str = "run_id") -> Dataset:
+        """The job's own reduced history, with a partition for each value of ``by``."""
+        return Dataset(self.outputs.spark, self.work_path("memory"), schema, partition_by=[by])
+
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start or resume. Without an interval in ``every``, stop once the input is used up."""
+        """Start or resume. Without an interval in ``every``, stop once the input is used up.
+
+        State is kept in RocksDB unless the session has chosen a state store.
+        """
+        conf = self.outputs.spark.conf
+        for setting, value in _STATE_ON_DISK.items():
+            conf.set(setting, conf.get(setting, None) or value)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.changes(*streams)
             .writeStream.outputMode("update")
             .option("checkpointLocation", self.work_path("checkpoint"))
-            .foreachBatch(lambda batch, _: self.store(batch))
+            .foreachBatch(self.store)
             .trigger(**trigger)
             .start()
         )

@@ -1,7 +1,7 @@
 """Jobs on the stream of legs.
 
-Each folds the legs into a streaming aggregate first, so a batch hands on one row per changed
-search or observation, however many legs it held.
+Each aggregates the legs first, so a batch comes down to one row per changed search or
+observation, however many legs it held.
 """
 
 from __future__ import annotations
@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fareloom.operators.grouping import join_group_figures
 from fareloom.operators.legs import cheapest_legs
-from fareloom.operators.markets import OBSERVATION, observations, price_drops
+from fareloom.operators.markets import AIRPORT_PAIR, OBSERVATION, observations, price_drops
 from fareloom.operators.offers import summarize_legs
 from fareloom.operators.report import top_n_per_city
 from fareloom.operators.trips import pair_legs
@@ -21,7 +22,6 @@ from fareloom.schemas import (
     LONG,
     MARKET,
     MARKET_KEYS,
-    ROUTE,
     SEARCH,
     SEARCH_KEYS,
     STORED_LEGS,
@@ -31,7 +31,7 @@ from fareloom.schemas import (
 )
 from fareloom.settings import DEFAULTS, Settings
 from fareloom.sources import Outputs
-from fareloom.streaming.job import StreamJob
+from fareloom.streaming.job import StreamJob, computed_once, merge_into
 
 
 class SearchSummaries(StreamJob):
@@ -51,8 +51,8 @@ class SearchSummaries(StreamJob):
         latest = F.max("saved_at").alias("last_saved_at")
         return legs.groupBy(*SEARCH).agg(*summarize_legs("leg_id"), latest)
 
-    def store(self, batch: DataFrame) -> None:
-        self.summaries.append(batch)
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        self.summaries.append(batch, batch_id)
 
     def result(self) -> DataFrame:
         return self.summaries.read()
@@ -66,8 +66,7 @@ class CityDeals(StreamJob):
 
     def __init__(self, outputs: Outputs, settings: Settings = DEFAULTS):
         super().__init__(outputs, settings)
-        best_leg = record(SEARCH_KEYS, city_name=TEXT, price=LONG)
-        self.best_legs = outputs.table("best_legs", best_leg, key=SEARCH)
+        self.best_legs = self.memory(record(SEARCH_KEYS, price=LONG, leg_id=LONG, city_name=TEXT))
         deal = record(
             run_id=LONG,
             city_name=TEXT,
@@ -81,24 +80,29 @@ class CityDeals(StreamJob):
         self.deals = outputs.table(self.name, deal, key=["run_id"])
 
     def changes(self, legs: DataFrame) -> DataFrame:
-        return cheapest_legs(legs.select(*self.best_legs.schema.names, "leg_id"))
+        return legs.select(*self.best_legs.schema.names)
 
-    def store(self, batch: DataFrame) -> None:
-        self.best_legs.append(batch)
-        touched = self.best_legs.touched_by_last_write("run_id")
-        pairs = pair_legs(touched, self.settings.trip_lengths)
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        with computed_once(cheapest_legs(batch)) as best:
+            touched = merge_into(self.best_legs, best, cheapest_legs)
+        pairs = pair_legs(touched.drop("leg_id"), self.settings.trip_lengths)
         trips = pairs.withColumnRenamed("outbound_city_name", "city_name")
-        self.deals.append(top_n_per_city(trips, self.settings, ["run_id"]))
+        self.deals.append(top_n_per_city(trips, self.settings, ["run_id"]), batch_id)
 
     def result(self) -> DataFrame:
         return self.deals.read()
 
 
+def _lowest_fares(observed: DataFrame) -> DataFrame:
+    return observed.groupBy("season", *OBSERVATION).agg(F.min("fare").alias("fare"))
+
+
 class PriceDropAlerts(StreamJob):
     """Keeps a table of the observations at which a market's fare fell sharply.
 
     A late leg can create, change or void an alert, so a batch rewrites all alerts of the markets
     that it touches. It also writes a blank row for each, which withdraws a market's last alert.
+    Observations are remembered by season: an airport pair's flights in one quarter of a year.
     """
 
     name = "price_drop_alerts"
@@ -108,19 +112,21 @@ class PriceDropAlerts(StreamJob):
         super().__init__(outputs)
         self.min_percent = min_percent
         observation = record(MARKET_KEYS, saved_at=INSTANT, fare=LONG)
-        self.observed = outputs.table("observations", observation, key=OBSERVATION)
+        self.observed = self.memory(record(observation, season=LONG), by="season")
         alert = record(observation, previous_saved_at=INSTANT, previous_fare=LONG)
         self.alerts = outputs.table(self.name, alert, key=MARKET)
 
     def changes(self, legs: DataFrame) -> DataFrame:
-        return observations(legs)
-
-    def store(self, batch: DataFrame) -> None:
-        self.observed.append(batch)
-        history = self.observed.touched_by_last_write("flight_date", *ROUTE)
-        blanks = self.observed.last_write().select(*MARKET).distinct()
-        drops = price_drops(history, self.min_percent)
-        self.alerts.append(drops.unionByName(blanks, allowMissingColumns=True))
+        return legs
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        season = F.xxhash64(*AIRPORT_PAIR, F.trunc("flight_date", "quarter"))
+        with computed_once(observations(batch).withColumn("season", season)) as seen:
+            markets = seen.select(*MARKET).distinct()
+            nearby = merge_into(self.observed, seen, _lowest_fares)
+            history = join_group_figures(nearby.drop("season"), markets, MARKET, "left_semi")
+            drops = price_drops(history, self.min_percent)
+            self.alerts.append(drops.unionByName(markets, allowMissingColumns=True), batch_id)
 
     def result(self) -> DataFrame:
         return self.alerts.read().dropna(subset="saved_at")

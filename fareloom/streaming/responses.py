@@ -11,14 +11,14 @@ from pyspark.sql.types import ArrayType
 from fareloom.operators.ledger import EMPTY, ERROR, OK, pending_searches
 from fareloom.operators.offers import legs_of
 from fareloom.operators.responses import (
-    chosen_responses,
     classify_responses,
     is_failure,
     merge_outcomes,
-    search_outcomes,
+    outcomes_with_offers,
     within_budget,
 )
 from fareloom.schemas import (
+    BOOLEAN,
     DOUBLE,
     FAILURES,
     INSTANT,
@@ -35,7 +35,7 @@ from fareloom.schemas import (
 )
 from fareloom.settings import DEFAULTS, Settings
 from fareloom.sources import Outputs
-from fareloom.streaming.job import StreamJob, first_sightings
+from fareloom.streaming.job import StreamJob, computed_once, merge_into
 
 # For the jobs that count offers without looking at them.
 _COUNTED_RESPONSES = record(SEARCH_RESPONSES[:-1], offers=ArrayType(record(stops=TEXT)))
@@ -43,15 +43,16 @@ _COUNTED_RESPONSES = record(SEARCH_RESPONSES[:-1], offers=ArrayType(record(stops
 
 def _once_each(responses: DataFrame, *columns: str) -> DataFrame:
     # Copies share their time too. Having it in the key lets a watermark expire the state.
-    return first_sightings(classify_responses(responses), ["response_id", "fetched_at"], columns)
+    key = ["response_id", "fetched_at"]
+    return classify_responses(responses).select(*key, *columns).dropDuplicates(key)
 
 
 class LegIngest(StreamJob):
     """Turns responses into legs, and keeps a ledger with the message of every failed search.
 
-    The ledger names the response that counts for each search, and only that response's legs are
-    visible. So when a better-placed response comes late, one new ledger entry replaces the earlier
-    legs, and no batch ever has to read what is stored.
+    The ledger, kept by run, names the response that counts for each search, and a response's legs
+    are stored only when it comes to count. If a better-placed one comes late, the earlier one is
+    listed as superseded; reading the legs leaves out those few and shuffles none.
     """
 
     name = "leg_ingest"
@@ -61,22 +62,31 @@ class LegIngest(StreamJob):
         super().__init__(outputs, settings)
         self.destinations = destinations
         outcomes = record(LEDGER, attempt=INT, response_id=LONG, error_text=TEXT, failed_at=INSTANT)
-        self.ledger = outputs.table("live_ledger", outcomes, merge_rule=merge_outcomes)
+        self.ledger = outputs.dataset("live_ledger", outcomes, partition_by=["run_id"])
+        self.superseded = outputs.table("superseded_responses", record(response_id=LONG))
         self.legs = outputs.table(
-            "live_legs", record(NEW_LEGS, response_id=LONG), merge_rule=self._of_chosen_responses
+            "live_legs", record(NEW_LEGS, response_id=LONG), merge_rule=self._not_superseded
         )
 
-    def _of_chosen_responses(self, legs: DataFrame) -> DataFrame:
-        chosen = legs.join(self.ledger.read(), "response_id", "left_semi")
-        return chosen.dropDuplicates(["response_id", "offer_seq"])
+    def _not_superseded(self, legs: DataFrame) -> DataFrame:
+        return legs.join(self.superseded.read(), "response_id", "left_anti")
 
     def changes(self, responses: DataFrame) -> DataFrame:
         return responses
 
-    def store(self, batch: DataFrame) -> None:
-        chosen = chosen_responses(batch, self.settings)
-        self.legs.append(legs_of(chosen, self.destinations, self.settings))
-        self.ledger.append(search_outcomes(batch, self.settings))
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        placing, is_good = F.struct("attempt", "response_id"), F.col("status") == OK
+        with computed_once(outcomes_with_offers(batch, self.settings)) as outcomes:
+            known = self.ledger.read_partitions(self.ledger.partitions_of(outcomes))
+            rivals = known.where(is_good).select(*SEARCH, placing.alias("rival"))
+            contested = outcomes.where(is_good).join(rivals, list(SEARCH), "left")
+            winners = contested.where(F.isnull("rival") | (placing < F.col("rival")))
+            losers = winners.select("rival.response_id").dropna()
+            # The ledger goes last: until it is written, a replay finds the same winners.
+            self.superseded.append(losers, batch_id)
+            self.legs.append(legs_of(winners, self.destinations, self.settings), batch_id)
+            merged = merge_outcomes(known.unionByName(outcomes.drop("offers")))
+            self.ledger.replace_partitions(self.ledger.gathered(merged))
 
     def result(self) -> DataFrame:
         return self.legs.read().select(*NEW_LEGS.names)
@@ -87,29 +97,42 @@ class LegIngest(StreamJob):
 
 
 class FirstResponses(StreamJob):
-    """Passes on one good response for each search that ``ledger`` does not hold, and no more."""
+    """Passes on one good response for each search that ``ledger`` does not hold, and no more.
+
+    The ledger is taken as it is when the job first starts.
+    """
 
     name = "first_responses"
     reads = {"search_responses": _COUNTED_RESPONSES}
 
     def __init__(self, outputs: Outputs, ledger: DataFrame, settings: Settings = DEFAULTS):
         super().__init__(outputs, settings)
-        self.ledger = ledger
-        schema = record(SEARCH_KEYS, response_id=LONG, offer_count=INT)
-        self.passed = outputs.table(self.name, schema, key=SEARCH)
+        self.finished = self.memory(SEARCH_KEYS)
+        if not self.finished.exists():
+            self.finished.replace(self.finished.gathered(ledger.select(*SEARCH).distinct()))
+        self.passed = outputs.table(self.name, record(SEARCH_KEYS, response_id=LONG, offer_count=INT))
 
     def changes(self, responses: DataFrame) -> DataFrame:
         is_good = within_budget(self.settings) & (F.col("status") == OK)
-        good = classify_responses(responses).where(is_good)
-        return first_sightings(good, SEARCH, ["attempt", "response_id", "offer_count"])
+        return classify_responses(responses).where(is_good)
 
-    def store(self, batch: DataFrame) -> None:
-        self.passed.append(pending_searches(batch, self.ledger))
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        best = F.min(F.struct("attempt", "response_id", "offer_count")).alias("best")
+        with computed_once(batch.groupBy(*SEARCH).agg(best).select(*SEARCH, "best.*")) as answered:
+            known = self.finished.read_partitions(self.finished.partitions_of(answered))
+            self.passed.append(pending_searches(answered, known), batch_id)
+            finished = known.union(answered.select(*SEARCH)).distinct()
+            self.finished.replace_partitions(self.finished.gathered(finished))
 
     def result(self) -> DataFrame:
         return self.passed.read()
 
 
+def _last_answers(searches: DataFrame) -> DataFrame:
+    latest = [F.max(name).alias(name) for name in ("needed", "fetched_at")]
+    return searches.groupBy(*SEARCH).agg(*latest).where("needed")
+
+
 class RunProgress(StreamJob):
     """Counts, per run, how many of its ``needed`` searches have been answered.
 
@@ -121,30 +144,28 @@ class RunProgress(StreamJob):
 
     def __init__(self, outputs: Outputs, needed: DataFrame):
         super().__init__(outputs)
-        self.needed = outputs.table("needed_searches", SEARCH_KEYS)
-        if not self.needed.live_folders():
-            self.needed.replace(needed)
-        answer = record(SEARCH_KEYS, fetched_at=INSTANT)
-        self.answered = outputs.table("answered_searches", answer, key=SEARCH)
+        self.searches = self.memory(record(SEARCH_KEYS, needed=BOOLEAN, fetched_at=INSTANT))
+        self.totals = outputs.dataset("pending_counts", record(run_id=LONG, pending_count=LONG))
+        if not self.searches.exists():
+            self.totals.replace(needed.groupBy("run_id").agg(F.count("*").alias("pending_count")))
+            self.searches.replace(self.searches.gathered(needed.withColumn("needed", F.lit(True))))
         schema = record(run_id=LONG, answered_count=LONG, last_fetched_at=INSTANT)
         self.progress = outputs.table(self.name, schema, key=["run_id"])
 
     def changes(self, responses: DataFrame) -> DataFrame:
-        return responses.groupBy(*SEARCH).agg(F.max("fetched_at").alias("fetched_at"))
-
-    def store(self, batch: DataFrame) -> None:
-        self.answered.append(batch)
-        self.progress.append(
-            self.answered.touched_by_last_write("run_id")
-            .join(self.needed.read(), list(SEARCH), "left_semi")
-            .groupBy("run_id")
-            .agg(F.count("*").alias("answered_count"), F.max("fetched_at").alias("last_fetched_at"))
-        )
+        return responses
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        latest = F.max("fetched_at")
+        with computed_once(batch.groupBy(*SEARCH).agg(latest.alias("fetched_at"))) as answers:
+            touched = merge_into(self.searches, answers, _last_answers)
+        figures = [F.count("fetched_at").alias("answered_count"), latest.alias("last_fetched_at")]
+        self.progress.append(touched.groupBy("run_id").agg(*figures), batch_id)
 
     def result(self) -> DataFrame:
-        totals = self.needed.read().groupBy("run_id").agg(F.count("*").alias("pending_count"))
         answered = F.coalesce("answered_count", F.lit(0))
-        return totals.join(self.progress.read(), "run_id", "left").select(
+        runs = self.totals.read().join(self.progress.read(), "run_id", "left")
+        return runs.select(
             "run_id",
             "pending_count",
             answered.alias("answered_count"),
@@ -158,58 +179,49 @@ class FailureWindows(StreamJob):
 
     name = "failure_windows"
     reads = {"search_responses": _COUNTED_RESPONSES}
-    _COUNTS = ("response_count", "error_count", "empty_count")
 
     def __init__(self, outputs: Outputs, length: str = "10 minutes", step: str = "5 minutes"):
         super().__init__(outputs)
         self.length, self.step = length, step
-        counts = record(window_start=INSTANT, **dict.fromkeys(self._COUNTS, LONG))
-        self.batch_counts = outputs.table(
-            "failure_counts", record(counts, batch_time=INSTANT), key=["window_start", "batch_time"]
-        )
-        self.periods = outputs.table(
-            self.name, record(counts, error_share=DOUBLE), key=["window_start"]
-        )
+        counts = dict.fromkeys(("response_count", "error_count", "empty_count"), LONG)
+        schema = record(window_start=INSTANT, **counts, error_share=DOUBLE)
+        self.periods = outputs.table(self.name, schema, key=["window_start"])
 
     def changes(self, responses: DataFrame) -> DataFrame:
-        return _once_each(responses, "status")
-
-    def store(self, batch: DataFrame) -> None:
-        self.batch_counts.append(
-            batch.groupBy("batch_time", F.window("fetched_at", self.length, self.step))
+        return (
+            _once_each(responses, "status")
+            .groupBy(F.window("fetched_at", self.length, self.step))
             .agg(
                 F.count("*").alias("response_count"),
                 F.count_if(F.col("status") == ERROR).alias("error_count"),
                 F.count_if(F.col("status") == EMPTY).alias("empty_count"),
             )
             .withColumn("window_start", F.col("window.start"))
-        )
-        self.periods.append(
-            self.batch_counts.touched_by_last_write("window_start")
-            .groupBy("window_start")
-            .agg(*[F.sum(name).alias(name) for name in self._COUNTS])
             .withColumn("error_share", F.col("error_count") / F.col("response_count"))
         )
 
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        self.periods.append(batch, batch_id)
+
     def result(self) -> DataFrame:
         return self.periods.read()
 
 
-def _merge_spans(spans: DataFrame, *group: str | Column) -> DataFrame:
-    return spans.groupBy("run_id", *group).agg(
+def _merge_spans(spans: DataFrame, part: str | Column, total=F.sum) -> DataFrame:
+    return spans.groupBy("run_id", part).agg(
         F.min("started_at").alias("started_at"),
         F.max("ended_at").alias("ended_at"),
-        F.sum("response_count").alias("response_count"),
-        F.sum("offer_count").alias("offer_count"),
+        total("response_count").alias("response_count"),
+        total("offer_count").alias("offer_count"),
     )
 
 
 class FetchSessions(StreamJob):
     """Finds each run's working sessions: a pause of more than ``gap`` starts a new one.
 
-    Spark's session windows need a watermark and keep a whole run in one task. Here each batch is
+    Spark's session windows need a watermark and keep a whole run in one task. Here responses are
     summed up per run and time slot of the gap's length. No session can break inside a slot, so
-    sessions are merged from these summaries, and a late response simply adds one more.
+    sessions are merged from these summaries, and a late response changes just one of them.
     """
 
     name = "fetch_sessions"
@@ -222,27 +234,24 @@ class FetchSessions(StreamJob):
             run_id=LONG, started_at=INSTANT, ended_at=INSTANT, response_count=LONG, offer_count=LONG
         )
         self.sessions = outputs.table(self.name, span, key=["run_id"])
-        self.slots = outputs.table(
-            "fetch_slots", record(span, slot=LONG, batch_time=INSTANT), key=["run_id", "batch_time"]
-        )
+        self.slots = self.memory(record(span, slot=LONG))
 
     def changes(self, responses: DataFrame) -> DataFrame:
-        return _once_each(responses, "run_id", "offer_count")
-
-    def store(self, batch: DataFrame) -> None:
         instant = F.col("fetched_at")
         as_span = {"started_at": instant, "ended_at": instant, "response_count": F.lit(1)}
         slot = F.floor(F.unix_micros(instant) / self.gap_micros).alias("slot")
-        self.slots.append(_merge_spans(batch.withColumns(as_span), slot, "batch_time"))
+        return _merge_spans(_once_each(responses, "run_id", "offer_count").withColumns(as_span), slot)
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        # A slot's counts only grow, so the larger of two versions is the newer.
+        with computed_once(batch) as slots:
+            touched = merge_into(self.slots, slots, lambda both: _merge_spans(both, "slot", F.max))
         # A run has a fixed number of slots per day, so the calendar bounds this window.
         in_order = Window.partitionBy("run_id").orderBy("slot")
         pause = F.unix_micros("started_at") - F.unix_micros(F.lag("ended_at").over(in_order))
-        self.sessions.append(
-            _merge_spans(self.slots.touched_by_last_write("run_id"), "slot")
-            .withColumn("resumed", pause > self.gap_micros)
-            .withColumn("session", F.count_if("resumed").over(in_order))
-            .transform(_merge_spans, "session")
-        )
+        marked = touched.withColumn("resumed", pause > self.gap_micros)
+        numbered = marked.withColumn("session", F.count_if("resumed").over(in_order))
+        self.sessions.append(_merge_spans(numbered, "session"), batch_id)
 
     def result(self) -> DataFrame:
         return self.sessions.read()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
 from pathlib import Path
 
@@ -108,3 +109,12 @@ def values(rows: DataFrame, *columns: str) -> list:
     found = zip(*[column.to_pylist() for column in table.columns])
     ordered = sorted(found, key=lambda row: [(value is not None, value) for value in row])
     return [row[0] for row in ordered] if table.num_columns == 1 else ordered
+
+
+def csv_rows(folder: str | Path) -> list[dict]:
+    """The rows of all CSV files below a folder, in name order, as any CSV reader sees them."""
+    rows = []
+    for path in sorted(Path(folder).rglob("*.csv")):
+        with path.open(newline="", encoding="utf-8") as lines:
+            rows += csv.DictReader(lines)
+    return rows

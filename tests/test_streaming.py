@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from fareloom import schemas
 from fareloom.plans import backfills, backfills_sql
+from fareloom.sources import Dataset, Outputs, Table
 from fareloom.streaming.awards import AwardMatching
 from fareloom.streaming.backfill import file_stream
 from fareloom.streaming.legs import CityDeals, PriceDropAlerts, SearchSummaries
@@ -31,7 +32,6 @@ from tests.rows import (
     search,
     values,
     write_file,
-    write_inputs,
 )
 
 
@@ -50,8 +50,8 @@ def feed_and_crash(job, rows: list[dict]) -> None:
     """Store a batch, but die before Spark records it as done, so that it is replayed."""
     store = job.store
 
-    def store_and_crash(batch):
-        store(batch)
+    def store_and_crash(batch, batch_id):
+        store(batch, batch_id)
         raise RuntimeError("stopped for the test")
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
@@ -75,6 +75,18 @@ def test_a_better_placed_response_replaces_earlier_legs(outputs):
     assert values(job.ledger.read(), "status") == ["error", "ok", "ok", "ok", "ok"]
 
 
+def test_a_stop_between_the_legs_and_the_ledger_doubles_nothing(outputs):
+    def stop(*_):
+        raise RuntimeError("stopped for the test")
+
+    job = LegIngest(outputs, frame(DESTINATIONS, schemas.DESTINATIONS))
+    feed(job, [response(9, [offer("$9")], attempt=2)])
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Dataset, "replace_partitions", stop)
+        feed(job, [response(1, [offer("$1")])])
+    assert values(feed(job, [response(1, [offer("$1")])]), "price") == [1]
+
+
 def test_each_unfinished_search_is_passed_on_once(outputs):
     job = FirstResponses(outputs, frame([search(day=3)], schemas.LEDGER))
     first = [response(5, [offer()] * 2), response(6, [], day=2), response(7, [offer()], day=3)]
@@ -149,7 +161,8 @@ def test_a_callers_watermark_expires_the_state(spark, outputs, tmp_path):
     job = FailureWindows(outputs)
     query = job.start(stream.withWatermark("fetched_at", "1 hour"))
     query.awaitTermination()
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 1
+    # Only the last response and its two periods are left.
+    assert [state.numRowsTotal for state in query.lastProgress.stateOperators] == [2, 1]
     assert values(job.result(), "response_count") == [1, 1, 3, 3]
 
 
@@ -175,22 +188,67 @@ def test_replies_match_pages_whichever_comes_first(outputs):
     assert values(matches, "fetch_id", "answered") == [(1, True), (2, False), (3, True)]
 
 
-def test_a_folder_is_streamed_in_place_and_can_grow(spark, tmp_path, outputs):
-    shuffled = awkward_rows(seed=2)["stored_legs"]
-    data_dir = str(tmp_path / "in")
-    for numbers in ([0], range(1, 6)):
-        for number in numbers:
-            path = Path(data_dir, "stored_legs.parquet", f"{number}.parquet")
-            write_file(path, shuffled[number::6], schemas.STORED_LEGS)
-        summaries = backfills.stream_search_summary(spark, data_dir, outputs.folder, batches=2)
-        assert_same_rows(summaries.toArrow(), run_sql(backfills_sql.SEARCH_SUMMARIES, data_dir))
-    assert len(SearchSummaries(outputs).summaries.live_folders()) > 2
-    assert not list(Path(outputs.folder).rglob("inbox"))
-
-
-def test_backfilling_a_single_file_again_adds_nothing(spark, tmp_path, outputs):
-    legs = [leg(number, "return", 1, 9) for number in range(4)]
-    data_dir = write_inputs(tmp_path / "in", stored_legs=legs)
-    for _ in range(2):
-        summaries = backfills.stream_search_summary(spark, data_dir, outputs.folder, batches=2)
-        assert values(summaries, "leg_count") == [4]
+@pytest.mark.parametrize("layout", ["one file", "growing folder", "compacted folder"])
+def test_a_restarted_backfill_takes_exactly_the_new_rows(spark, tmp_path, outputs, layout):
+    legs = awkward_rows(seed=2)["stored_legs"]
+    for start, parts in enumerate([[legs[::2]], [legs[::2], legs[1::2]], [legs[::2], legs[1::2]]]):
+        data_dir = tmp_path / (str(start) if layout == "compacted folder" else "in")
+        table = data_dir / "stored_legs.parquet"
+        for number, rows in enumerate(parts if layout == "growing folder" else [sum(parts, [])]):
+            path = table if layout == "one file" else table / f"{number}.parquet"
+            write_file(path, rows, schemas.STORED_LEGS)
+        found = backfills.stream_search_summary(spark, str(data_dir), outputs.folder, batches=2)
+        assert_same_rows(found.toArrow(), run_sql(backfills_sql.SEARCH_SUMMARIES, str(data_dir)))
+        assert len(SearchSummaries(outputs).summaries.live_folders()) == 2 * (start + 1)
+
+
+def test_state_is_kept_on_disk_in_a_plain_session(spark, tmp_path):
+    plain = spark.newSession()
+    write_file(tmp_path / "in" / "0.parquet", [leg(1, "return", 1, 9)], schemas.STORED_LEGS)
+    job = SearchSummaries(Outputs(plain, str(tmp_path / "out")))
+    query = job.start(file_stream(plain, str(tmp_path / "in"), schemas.STORED_LEGS))
+    query.awaitTermination()
+    assert "rocksdbGetCount" in query.lastProgress.stateOperators[0].customMetrics
+
+
+@pytest.mark.parametrize(
+    "make_job, batches",
+    [
+        (CityDeals, 20),
+        (PriceDropAlerts, 20),
+        (lambda outputs: LegIngest(outputs, frame(DESTINATIONS, schemas.DESTINATIONS)), 8),
+        (lambda outputs: FirstResponses(outputs, searches_of_all_runs()), 8),
+        (lambda outputs: RunProgress(outputs, searches_of_all_runs()), 8),
+        (FetchSessions, 8),
+    ],
+)
+def test_a_batch_reads_only_the_files_of_what_it_touches(
+    spark, tmp_path, outputs, monkeypatch, make_job, batches
+):
+    job, files_read = make_job(outputs), []
+    [schema] = job.reads.values()
+    for number in range(batches):
+        # Each batch brings a new run on a new route, and a late row for an old one.
+        rows = [
+            response(row_id, [offer()]) | leg(row_id, "return", 1, 9, run_id=run, origin=f"A{run}")
+            for row_id, run in enumerate([number, number // 3], 2 * number)
+        ]
+        write_file(tmp_path / "in" / f"{number}.parquet", rows, schema)
+
+    def counting(load):
+        def load_and_count(*arguments):
+            rows = load(*arguments)
+            files_read.append(len(rows.inputFiles()))
+            return rows
+
+        return load_and_count
+
+    for kind in (Dataset, Table):
+        monkeypatch.setattr(kind, "_load", counting(kind._load))
+    one_by_one = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
+    job.start(one_by_one.parquet(str(tmp_path / "in"))).awaitTermination()
+    assert batches <= len(files_read) <= 2 * batches and 1 <= max(files_read) <= 2
+
+
+def searches_of_all_runs():
+    return frame([search(run_id=run) for run in range(30)], schemas.LEDGER)

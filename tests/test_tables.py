@@ -1,6 +1,5 @@
 from __future__ import annotations
 
-import csv
 import random
 from pathlib import Path
 
@@ -9,10 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from fareloom import schemas, session
-from fareloom.plans import reports, storage
+from fareloom.plans import analytics, backfills, pairing, reports, run_folders, search_run, storage
 from fareloom.schemas import LONG, TEXT, record
-from fareloom.sources import CSV, run_tables, tables
-from tests.rows import frame, leg, may, values
+from fareloom.sources import CSV
+from fareloom.sources.folders import Folder
+from tests.rows import csv_rows, frame, leg, may, values
 
 NOTES = record(key=LONG, note=TEXT)
 
@@ -21,12 +21,20 @@ def notes(*pairs):
     return frame([{"key": key, "note": note} for key, note in pairs], NOTES)
 
 
-def csv_rows(folder: str) -> list[dict]:
-    rows = []
-    for path in sorted(Path(folder).rglob("part-*.csv")):
-        with path.open(newline="", encoding="utf-8") as lines:
-            rows += csv.DictReader(lines)
-    return rows
+class Stopped(Exception):
+    pass
+
+
+def stop_at_rename(patch, number: int) -> None:
+    """Let ``number`` renames happen, as if the job died before the next."""
+    move_to, allowed = Folder.move_to, iter(range(number))
+
+    def move_or_stop(folder, target):
+        if next(allowed, None) is None:
+            raise Stopped
+        move_to(folder, target)
+
+    patch.setattr(Folder, "move_to", move_or_stop)
 
 
 def test_append_adds_and_replace_starts_over(outputs):
@@ -43,9 +51,9 @@ def test_append_adds_and_replace_starts_over(outputs):
 def test_an_unfinished_write_stays_invisible(outputs):
     table = outputs.table("notes", NOTES)
     table.replace(notes((1, "kept")))
-    table.replace(notes((2, "half")))
-    # As if the job had died after moving its files into place.
-    Path(table.live_folders()[0], "_SUCCESS").unlink()
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
+        stop_at_rename(patch, 0)
+        table.replace(notes((2, "half")))
     assert values(table.read()) == [(1, "kept")]
     table.append(notes((3, "next")))
     assert values(table.read(), "key") == [1, 3]
@@ -68,54 +76,83 @@ def test_csv_keeps_any_text_for_spark_and_other_readers(outputs):
     assert sorted((int(row["key"]), row["note"]) for row in csv_rows(table.path)) == pairs
 
 
-def test_upserts_are_compacted_once_the_table_has_doubled(outputs, monkeypatch):
-    monkeypatch.setattr(tables, "COMPACTION_CHECK_INTERVAL", 2)
-    table = outputs.table("notes", NOTES, key=["key"])
-    batches = [
-        dict.fromkeys(range(1_000), "old"),
-        {2: None},
-        dict.fromkeys(range(3, 3_000), "new"),
-        {4: "newer"},
-        {5: "newest"},
-    ]
-    expected, folder_counts = {}, []
-    for batch in batches:
-        table.append(notes(*batch.items()))
+def test_upserts_are_merged_on_reading_and_by_compacting(outputs):
+    table, expected = outputs.table("notes", NOTES, key=["key"]), {}
+    batches = [dict.fromkeys(range(1_000), "old"), {2: None}, dict.fromkeys(range(3, 3_000), "new")]
+    for batch_id, batch in enumerate(batches):
+        table.append(notes(*batch.items()), batch_id)
         expected |= batch
         assert values(table.read()) == sorted(expected.items())
-        folder_counts.append(len(table.live_folders()))
-    assert folder_counts == [1, 2, 3, 4, 2]
-
-
-def test_rewriting_a_run_leaves_the_others_alone(outputs):
-    table = storage.legs_by_run(outputs)
-
-    def store(*rows):
-        table.append(frame([row | {"run_date": may(1)} for row in rows], table.schema))
-
-    store(leg(1, "return", 1, 1), leg(2, "return", 1, 1), leg(3, "return", 1, 1, run_id=2))
-    store(leg(4, "return", 1, 1))
-    assert values(table.read(), "run_id", "leg_id") == [(1, 4), (2, 3)]
-    assert values(table.read_run(2), "leg_id") == [3]
-    assert Path(table.live_folders()[0], "run_date=2026-05-01").is_dir()
-
-
-def test_many_runs_share_a_fixed_number_of_files_without_mixing(outputs):
-    table = run_tables.run_table(outputs, "legs", schemas.STORED_LEGS)
-    rows = [leg(number, "return", 1, 1, run_id=number % 500) for number in range(2_000)]
-    table.append(frame(rows, schemas.STORED_LEGS).withColumn("extra", F.lit(1)))
-    files = [pq.ParquetFile(path).read() for path in Path(table.path).rglob("part-*.parquet")]
-    run_ids = [file["run_id"].to_pylist() for file in files]
-    assert len(files) == run_tables.RUN_BUCKETS
-    assert all(ids == sorted(ids) for ids in run_ids)
-    assert sum(len(set(ids)) for ids in run_ids) == 500
-    assert values(table.read_run(7), "leg_id") == [7, 507, 1007, 1507]
-
-
-def test_the_export_is_sorted_across_files_and_replaces_itself(spark, awkward_dir, outputs):
+    table.compact()
+    table.append(notes((4, "replayed")), batch_id=2)
+    assert values(outputs.read("notes")) == sorted(expected.items())
+    table.append(notes((4, "next")), batch_id=3)
+    assert len(table.live_folders()) == 2 and (4, "next") in values(table.read())
+
+
+@pytest.mark.parametrize(
+    "job, name",
+    [
+        (analytics.current_fares_upsert, "current_fares"),
+        (search_run.merge_progress, "merged_ledger"),
+        (pairing.merge_new_trips, "merged_trips"),
+        (backfills.stream_search_summary, "search_summaries"),
+        (backfills.stream_ingest_legs, "live_legs"),
+    ],
+)
+def test_a_table_with_unmerged_updates_is_not_read_plainly(spark, awkward_dir, outputs, job, name):
+    job(spark, awkward_dir, outputs.folder)
+    with pytest.raises(ValueError, match="unmerged updates"):
+        outputs.read(name)
+
+
+@pytest.mark.parametrize("renames", range(6))
+def test_a_stopped_swap_of_partitions_happens_wholly_or_not_at_all(outputs, renames):
+    stored = outputs.publish("notes", notes((1, "old"), (2, "old"), (3, "old")), partition_by=["key"])
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
+        stop_at_rename(patch, renames)
+        stored.replace_partitions(notes((1, "new"), (2, "new")))
+    note = "new" if renames else "old"
+    found = stored.read_partitions(["key=1", "key=2", "key=3"])
+    assert values(found) == [(1, note), (2, note), (3, "old")]
+
+
+def test_replaced_files_are_kept_as_history(spark, outputs):
+    for note in ("first", "second"):
+        outputs.publish("notes", notes((1, note)))
+    [earlier] = Path(outputs.folder).glob("_history/notes/*/replaced")
+    assert values(spark.read.parquet(outputs.path("notes"))) == [(1, "second")]
+    assert values(spark.read.parquet(str(earlier))) == [(1, "first")]
+
+
+def test_rewriting_a_run_leaves_the_files_of_the_others_alone(spark, outputs):
+    stored = storage.legs_by_run(outputs)
+
+    def store(*rows) -> dict:
+        stored.replace_partitions(frame([row | {"run_date": may(1)} for row in rows], stored.schema))
+        others = Path(stored.path).glob("run_date=2026-05-01/run_id=2/*.parquet")
+        return {path: path.stat().st_mtime_ns for path in others}
+
+    before = store(leg(1, "return", 1, 1), leg(2, "return", 1, 1), leg(3, "return", 1, 1, run_id=2))
+    assert store(leg(4, "return", 1, 1)) == before != {}
+    assert values(spark.read.parquet(stored.path), "run_id", "leg_id") == [(1, 4), (2, 3)]
+
+
+def test_no_file_holds_two_runs_and_a_plain_read_has_no_doubles(spark, awkward_dir, outputs):
+    inventory = storage.run_partitions(spark, awkward_dir, outputs.folder)
+    run_of = dict(values(spark.read.parquet(f"{awkward_dir}/stored_legs.parquet"), "leg_id", "run_id"))
+    paths = Path(outputs.path("legs_by_run")).rglob("*.parquet")
+    files = [pq.ParquetFile(path).read()["leg_id"].to_pylist() for path in paths]
+    assert all(len({run_of[leg_id] for leg_id in file}) == 1 for file in files)
+    leg_ids = values(outputs.read("legs_by_run"), "leg_id")
+    assert len(leg_ids) == len(set(leg_ids)) == sum(values(inventory, "leg_count"))
+
+
+def test_the_export_is_sorted_across_files_and_replaces_itself(spark, awkward_dir, empty_dir, outputs):
     for _ in range(2):
         count = storage.write_trips_sorted(spark, awkward_dir, outputs.folder).count()
-    [folder] = outputs.table("sorted_trips_csv", schemas.TRIPS).live_folders()
+    assert storage.write_trips_sorted(spark, empty_dir, outputs.folder).isEmpty()
+    folder = outputs.path("sorted_trips_csv")
     rows = csv_rows(folder)
     prices = [int(row["total_price"]) for row in rows]
     assert len(list(Path(folder).glob("part-*.csv"))) > 1
@@ -123,9 +160,26 @@ def test_the_export_is_sorted_across_files_and_replaces_itself(spark, awkward_di
     assert prices == sorted(prices)
 
 
+@pytest.mark.parametrize(
+    "job, names",
+    [
+        (reports.write_report, ["report_csv"]),
+        (reports.fare_report, ["report_csv"]),
+        (run_folders.rebuild_run_folders, ["archived_trips_csv", "archived_report_csv"]),
+    ],
+)
+def test_a_rerun_replaces_its_exports(spark, awkward_dir, outputs, job, names):
+    def exported() -> list[list[dict]]:
+        job(spark, awkward_dir, outputs.folder)
+        return [csv_rows(outputs.path(name)) for name in names]
+
+    first = exported()
+    assert all(first) and exported() == first
+
+
 def test_the_report_is_stored_by_variant_in_reading_order(spark, awkward_dir, outputs):
     reports.fare_report(spark, awkward_dir, outputs.folder)
-    sheets = sorted(Path(outputs.path("report_csv")).glob("*/variant=*"))
+    sheets = sorted(Path(outputs.path("report_csv")).glob("variant=*"))
     assert [sheet.name.split("=")[1] for sheet in sheets] == ["All Airlines", "No Budget Airlines"]
     for sheet in sheets:
         rows = csv_rows(sheet)

@@ -22,12 +22,13 @@ from fareloom.plans import (
     search_run,
     storage,
 )
+from fareloom.schemas import DESTINATIONS
 from fareloom.session import build_session
 from fareloom.settings import DEFAULTS, Settings
 from fareloom.sources import Inputs, Outputs
 from fareloom.sources.archive_folders import load_run_folders
 from fareloom.sources.landing import load_landed
-from fareloom.sources.requests import SearchRequest, submit
+from fareloom.sources.requests import SearchRequest, list_destinations, submit
 
 JOB_MODULES = (
     search_run,
@@ -66,7 +67,7 @@ def _own_options(job: Callable) -> dict[str, object]:
 
 def _add_option(parser: argparse.ArgumentParser, name: str, default: object) -> None:
     if isinstance(default, tuple):
-        reading = {"nargs": "*", "type": type(default[0])}
+        reading = {"nargs": "*", "type": type(default[0]) if default else str}
     elif isinstance(default, bool):
         reading = {"action": argparse.BooleanOptionalAction}
     elif default is None or isinstance(default, dt.date):
@@ -90,11 +91,11 @@ def build_parser() -> argparse.ArgumentParser:
         return command
 
     add_command("request", "Add a new run to the input tables.", vars(SearchRequest()))
-    load = add_command("load", "Add responses, archived runs or new legs to the input tables.", {})
+    load = add_command("load", "Add responses, archived runs or findings to the input tables.", {})
     source = load.add_mutually_exclusive_group(required=True)
     source.add_argument("--landed", help="a folder of JSON files with one response per line")
     source.add_argument("--run-folders", help="a folder of <day>/run_<number> folders")
-    source.add_argument("--session", help="the output folder of fare_search_run")
+    source.add_argument("--session", help="an output folder with new legs, offers or airports")
     for name, job in jobs().items():
         shared = vars(DEFAULTS) if "settings" in inspect.signature(job).parameters else {}
         options = _own_options(job) | shared | {"keep_result": True}
@@ -124,7 +125,10 @@ def _load(inputs: Inputs, options: argparse.Namespace) -> None:
     elif options.run_folders:
         load_run_folders(inputs, options.run_folders)
     else:
-        search_run.SearchStore(inputs, Outputs(inputs.spark, options.session)).hand_over()
+        outputs = Outputs(inputs.spark, options.session)
+        list_destinations(inputs, outputs.dataset("destinations.parquet", DESTINATIONS).read())
+        search_run.SearchStore(inputs, outputs).hand_over()
+        award_search.AwardStore(inputs, outputs).hand_over()
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -135,9 +139,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         fields = {name: getattr(options, name) for name in vars(SearchRequest())}
         try:
             request = SearchRequest(**fields)
+            print(f"Added run {submit(Inputs(build_session(), options.input), request)}")
         except ValueError as problem:
             parser.error(str(problem))
-        print(f"Added run {submit(Inputs(build_session(), options.input), request)}")
     elif options.job == "load":
         _load(Inputs(build_session(), options.input), options)
     else:

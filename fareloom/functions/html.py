@@ -9,8 +9,6 @@ from fareloom.functions.text import WHITE_SPACE, first_match
 
 # Any run of white space but a single plain one, which is by far the most common and stays as it is.
 _UNTIDY_SPACE = rf"{WHITE_SPACE}(?:{WHITE_SPACE}++|(?<! ))"
-# A long text between two tags that has no digit, and so no flight details.
-_PROSE = r">[^<0-9]{100,}+(?=<|\z)"
 
 _NUMBER = r"(?<![\w.,:])[0-9][0-9,]*+(?:\.[0-9]++)?"
 _TIME = r"(?<![0-9:])[0-2]?[0-9]:[0-5][0-9](?: ?(?i:[ap]m)\b)?(?:\+[0-9])?"
@@ -45,9 +43,9 @@ def shrink_page(html: Column) -> Column:
 
 
 def outline(html: Column) -> Column:
-    """A page without code and prose, in which each opening tag is just ``<name.first-class>``."""
-    # Ignoring case is several times slower, so it is left until little of the page remains.
-    page = _strip_code(F.regexp_replace(_strip_code(html, "s"), _PROSE, ">"), "si")
+    """A page without code, in which each opening tag is just ``<name.first-class>``."""
+    # Ignoring case is several times slower, so it is left until most of the code is gone.
+    page = _strip_code(_strip_code(html, "s"), "si")
     page = F.regexp_replace(page, rf"(?s)(?:{WHITE_SPACE}|<!--.*?(?:-->|$)|&nbsp;|&#160;)++", " ")
     opening_tag = r"""<([a-zA-Z][\w-]*+)(?:[^<>]*? class=["']?([\w-]*+))?[^<>]*+>"""
     return F.regexp_replace(page, opening_tag, "<$1.$2>")
@@ -62,6 +60,21 @@ def block_openers(page: Column) -> Column:
     )
 
 
+def element(opener: Column, rest: Column) -> Column:
+    """The element that starts with ``opener`` and goes on in ``rest``, up to its own closing tag."""
+    name = F.regexp_extract(opener, r"<(\w++)", 1)
+    closer = F.format_string("</%s>", name)
+    tags = F.regexp_extract_all(rest, F.format_string(r"<%1$s\.|</%1$s>", name), 0)
+
+    def counted(seen: Column, tag: Column) -> Column:
+        closes = (tag == closer).cast("int")
+        more = F.array(seen[0] + 1 - closes, seen[1] + closes)
+        return F.when(seen[0] > seen[1], more).otherwise(seen)
+
+    opened = F.aggregate(tags, F.lit([1, 0]), counted)[0]
+    return F.concat(opener, F.call_function("substring_index", rest, closer, opened))
+
+
 def plain_text(markup: Column) -> Column:
     """The text of a piece of an :func:`outline`, with one space wherever there were tags."""
     return F.regexp_replace(markup, r" ?(?:<[^<>]*+> ?)++", " ")

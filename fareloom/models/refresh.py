@@ -14,11 +14,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fareloom.functions.dates import utc_date
 from fareloom.operators.grouping import join_group_figures
 from fareloom.operators.ledger import failed_flags
 from fareloom.operators.legs import directed, lowest_prices, priced
 from fareloom.operators.markets import OBSERVATION, observations
 from fareloom.operators.planning import CASH, accepted_runs
+from fareloom.operators.sequences import ordered_groups
 from fareloom.schemas import MARKET, OUTBOUND, RETURN, ROUTE, SEARCH, SERIES
 from fareloom.session import checkpoint
 from fareloom.settings import DEFAULTS, Settings
@@ -31,6 +33,18 @@ _LOGISTIC_SLOPE = 1.702
 _EMPTY_ANSWER_DISCOUNT = 0.25
 
 
+def last_working_day(legs: DataFrame, runs: DataFrame) -> dt.date:
+    """The last day with at least two saved legs that is not after the start of the newest run.
+
+    So neither one misdated leg nor a fetch dated in the future decides it. Without any such day
+    it is the first day of the calendar, before every flight.
+    """
+    newest_start = runs.agg(utc_date(F.max("started_at"))).scalar()
+    days = legs.groupBy(utc_date(F.col("saved_at")).alias("day")).count()
+    worked = days.where((F.col("count") > 1) & (F.col("day") <= newest_start))
+    return worked.agg(F.max("day")).first()[0] or dt.date.min
+
+
 def market_outlook(legs: DataFrame) -> DataFrame:
     """Per market, the ``centre`` and ``spread`` of the log fare that a new fetch would find.
 
@@ -119,5 +133,6 @@ def refresh_values(
 def within_fetch_budget(values: DataFrame, budget: int) -> DataFrame:
     """The ``budget`` most valuable rows of :func:`refresh_values`, with their ``priority``."""
     order = [F.desc(F.round("expected_cheaper_trips", 9)), *SEARCH]
-    chosen = values.orderBy(*order).limit(budget)
-    return chosen.select(F.row_number().over(Window.orderBy(*order)).alias("priority"), "*")
+    ranked = ordered_groups(checkpoint(values), [], order).numbered("priority")
+    chosen = ranked.where(F.col("priority") <= budget)
+    return chosen.select(F.col("priority").cast("int"), *values.columns)

@@ -15,8 +15,8 @@ from fareloom.settings import DEFAULTS, Settings
 
 PAGE_LOAD_FAILED = "page_load_failed"
 
-# A block of a page describes a flight if it shows at least this many of the six fields.
-_MIN_FLIGHT_FIELDS = 3
+# A page's blocks of one kind list flights if one of them shows this many of the six fields.
+_TELLING_FIELDS = 3
 
 
 def distinct_fetches(rows: DataFrame) -> DataFrame:
@@ -70,15 +70,14 @@ def clean_pages(pages: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     )
 
 
-def extract_flights(pages: DataFrame) -> DataFrame:
-    """The flights on each whole page, without knowing its layout and without the extractor.
-
-    Every block tag of a page is tried as the start of a flight, and the one whose blocks show the
-    most flight fields wins. Cutting at a wrapper finds only the first flight, and cutting inside
-    a flight loses the fields before the first cut.
-    """
+def _blocks(pages: DataFrame) -> DataFrame:
+    """Each block that shows a flight field, under each ``opener`` that starts it, with its span."""
     separator = F.replace("opener", F.lit("."), F.lit(r"\."))
-    blocks = (
+    # This window spans one page, and reuses the partitioning that removed its copies.
+    so_far = Window.partitionBy("fetch_id", "opener").orderBy("block_no")
+    start = F.sum(F.length("rest") + F.length("opener")).over(so_far) - F.length("rest")
+    shown = reduce(add, [F.col(name).isNotNull().cast("int") for name in AWARD_FLIGHT.names])
+    return (
         _fetched(pages, *AWARD_SEARCH)
         .withColumn("page", html.outline(F.col("html")))
         .withColumn("opener", F.explode(html.block_openers(F.col("page"))))
@@ -86,26 +85,70 @@ def extract_flights(pages: DataFrame) -> DataFrame:
             "fetch_id",
             *AWARD_SEARCH,
             "opener",
-            F.posexplode(F.split("page", separator)).alias("block_no", "block"),
+            F.posexplode(F.split("page", separator)).alias("block_no", "rest"),
         )
-        .where((F.col("block_no") > 0) & F.col("block").rlike("[0-9]"))
-        .withColumn("text", html.plain_text(F.col("block")))
+        .withColumn("start", start - 2 * F.length("opener"))
+        .where(F.col("block_no") > 0)
+        .withColumn("block", html.element(F.col("opener"), F.col("rest")))
+        .withColumn("end", F.col("start") + F.length("block"))
+        .withColumn("text", F.trim(html.plain_text(F.col("block"))))
+        .select("*", F.inline(F.array(html.flight_details(F.col("block"), F.col("text")))))
+        .withColumn("shown", shown)
+        .where(F.col("shown") > 0)
+    )
+
+
+def read_page_blocks(pages: DataFrame) -> DataFrame:
+    """The blocks of each whole page that show flight fields, without knowing the page's layouts.
+
+    Every block tag is tried as the start of a flight. Where blocks overlap, the tag whose blocks
+    show the most fields wins: a wrapper shows only its first flight, and a part of a flight only
+    some fields. Blocks elsewhere on the page all stay, whatever their tag.
+
+    Flights get an ``offer_seq`` in page order. The other blocks get a ``refusal`` instead:
+    ``no_flight_layout`` if none of their kind is clearly a flight, else ``only_clock_times``.
+    """
+    alike = Window.partitionBy("fetch_id", "opener")
+    telling = (F.col("shown") >= _TELLING_FIELDS) | (
+        F.isnotnull("flight_numbers") & F.isnotnull("miles_cost")
     )
-    field_count = reduce(add, [F.col(name).isNotNull().cast("int") for name in AWARD_FLIGHT.names])
-    # These windows span one page, and reuse the partitioning that removed its copies.
-    page = Window.partitionBy("fetch_id")
-    score = F.sum(field_count).over(Window.partitionBy("fetch_id", "opener"))
+    times = F.isnotnull("departure_time").cast("int") + F.isnotnull("arrival_time").cast("int")
+    refusal = F.when(~F.max(telling).over(alike), "no_flight_layout").when(
+        F.col("shown") == times, "only_clock_times"
+    )
+    merits = {"lack": -F.sum("shown").over(alike), "pieces": F.count("*").over(alike)}
+    order = [F.isnotnull("refusal").alias("refused"), *merits, (-F.col("start")).alias("depth")]
+    judged = (
+        _blocks(pages)
+        .withColumns({"refusal": refusal, **merits})
+        .withColumn("block", F.struct(*order, "start", "end", *AWARD_FLIGHT.names, "text", "refusal"))
+    )
+
+    def unless_covered(taken: Column, block: Column) -> Column:
+        covered = F.exists(taken, lambda t: (t["start"] < block["end"]) & (block["start"] < t["end"]))
+        return F.when(covered, taken).otherwise(F.array_append(taken, block))
+
+    is_flight = F.isnull("refusal")
+    place = F.count_if(is_flight).over(Window.partitionBy("fetch_id").orderBy("start")) - 1
     return (
-        blocks.select("*", F.inline(F.array(html.flight_details(F.col("block"), F.col("text")))))
-        .where(field_count >= _MIN_FLIGHT_FIELDS)
-        .withColumn("layout", F.struct(score.alias("score"), "opener"))
-        .withColumn("best_layout", F.max("layout").over(page))
-        .where(F.col("layout") == F.col("best_layout"))
-        .withColumn("offer_seq", F.row_number().over(page.orderBy("block_no")).cast("long") - 1)
-        .select("fetch_id", "offer_seq", *AWARD_SEARCH, *AWARD_FLIGHT.names)
+        judged.groupBy("fetch_id", *AWARD_SEARCH)
+        .agg(F.sort_array(F.collect_list("block")).alias("blocks"))
+        .select("*", F.inline(F.aggregate("blocks", F.slice("blocks", 1, 0), unless_covered)))
+        .withColumn("offer_seq", F.when(is_flight, place))
+        .select("fetch_id", "offer_seq", *AWARD_SEARCH, *AWARD_FLIGHT.names, "text", "refusal")
     )
 
 
+def flights_among(blocks: DataFrame) -> DataFrame:
+    """The flights among the rows of :func:`read_page_blocks`."""
+    return blocks.where(F.isnull("refusal")).drop("text", "refusal")
+
+
+def extract_flights(pages: DataFrame) -> DataFrame:
+    """The flights on each whole page, without the outside extractor."""
+    return flights_among(read_page_blocks(pages))
+
+
 def compare_with_replies(flights: DataFrame, reply_offers: DataFrame) -> DataFrame:
     """Add ``reply_agrees``: whether the extractor lists the flight too; null if it listed none.
 

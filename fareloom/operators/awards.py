@@ -15,6 +15,7 @@ from fareloom.operators.ledger import EMPTY, ERROR, OK
 from fareloom.operators.markets import observations, with_fare_as_of
 from fareloom.operators.offers import filter_max_duration, is_short_enough
 from fareloom.operators.planning import attach_city
+from fareloom.operators.sequences import ordered_groups
 from fareloom.schemas import AWARD_FLIGHT, AWARD_SEARCH, NEW_AWARD_OFFERS, OUTBOUND
 from fareloom.settings import DEFAULTS, Settings
 
@@ -89,6 +90,15 @@ def award_outcomes(
     )
 
 
+def as_stored(new: DataFrame, replies: DataFrame, runs: DataFrame, stored: DataFrame) -> DataFrame:
+    """Add the ``origin``, the ``saved_at`` and an ``award_id`` above all ``stored`` ones."""
+    times = replies.select("fetch_id", F.col("replied_at").alias("saved_at")).distinct()
+    placed = new.join(times, "fetch_id").join(runs.select("run_id", "origin"), "run_id")
+    last_id = stored.agg(F.max("award_id")).first()[0] or 0
+    numbered = ordered_groups(placed, [], EXTRACTED_ORDER).numbered("award_id")
+    return numbered.withColumn("award_id", F.col("award_id") + last_id)
+
+
 def _miles_order(tie_order: Sequence[str]) -> list[Column | str]:
     return [F.asc_nulls_last("miles_cost"), *tie_order]
 
@@ -100,6 +110,13 @@ def rank_by_miles(
     return filter_max_duration(offers, settings).orderBy("run_id", *_miles_order(tie_order))
 
 
+def with_deal_rank(offers: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Add each stored offer's place in :func:`rank_by_miles`; null if it is not under the cap."""
+    kept = F.coalesce(is_short_enough(settings), F.lit(False))
+    in_order = ordered_groups(offers.where(kept), ["run_id"], _miles_order(STORED_ORDER))
+    return offers.where(~kept).unionByName(in_order.numbered("deal_rank"), allowMissingColumns=True)
+
+
 def award_deals(
     offers: DataFrame, settings: Settings = DEFAULTS, tie_order: Sequence[str] = STORED_ORDER
 ) -> DataFrame:

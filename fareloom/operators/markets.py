@@ -14,14 +14,16 @@ from fareloom.functions.dates import hours_between
 from fareloom.operators.grouping import join_group_figures, top_n
 from fareloom.operators.legs import directed, priced
 from fareloom.operators.sequences import OrderedGroups, earlier, later, ordered_groups
-from fareloom.operators.trips import TRIP_ORDER, pair_legs
-from fareloom.schemas import MARKET
+from fareloom.operators.trips import pair_legs, trip_order
+from fareloom.schemas import MARKET, SERIES
 from fareloom.session import checkpoint
 from fareloom.settings import DEFAULTS, Settings
 
 AIRPORT_PAIR = ("origin", "destination")
 OBSERVATION = (*MARKET, "saved_at")
 
+_DEAREST = 2**63 - 1
+
 
 def observations(legs: DataFrame) -> DataFrame:
     """The ``fare`` of every market at every instant it was seen. Works on streams too."""
@@ -70,17 +72,19 @@ def rate_deals(trips: DataFrame, runs: DataFrame, settings: Settings = DEFAULTS)
     A run's own ranking favours short routes. ``dearer_share`` says whether a price is also good
     for its route.
     """
-    located = trips.join(runs.select("run_id", "origin"), "run_id")
-    price_level = [*AIRPORT_PAIR, "total_price"]
-    count = F.col("count")
+    origins = runs.select("run_id", "origin")
+    leveled = trips.withColumn("level", F.coalesce("total_price", F.lit(_DEAREST)))
+    price_level, count = [*AIRPORT_PAIR, "level"], F.col("count")
+    of_runs = leveled.groupBy(*SERIES, "level").count().join(origins, "run_id")
+    levels = of_runs.groupBy(*price_level).agg(F.sum(count).alias("count"))
     standings = (
-        ordered_groups(located.groupBy(*price_level).count(), AIRPORT_PAIR, ["total_price"])
+        ordered_groups(levels, AIRPORT_PAIR, ["level"])
         .with_totals(cheaper_count=earlier(F.sum, count), dearer_count=later(F.sum, count))
         .rows()
         .fillna(0, ["cheaper_count", "dearer_count"])
         .withColumn("compared_count", F.col("cheaper_count") + count + F.col("dearer_count"))
     )
-    best = top_n(located, ["run_id"], TRIP_ORDER, settings.trips_per_run)
+    best = top_n(leveled, ["run_id"], trip_order(), settings.trips_per_run).join(origins, "run_id")
     return join_group_figures(best, standings, price_level).select(
         "run_id",
         "rank",
@@ -137,19 +141,24 @@ def freshest_round_trips(legs: DataFrame, settings: Settings = DEFAULTS) -> Data
 
 
 def fare_history(observed: DataFrame) -> DataFrame:
-    """One row per period in which a market's fare stayed the same; the last one is open-ended."""
-    change_time = F.when(F.col("fare") != F.col("previous.fare"), F.col("saved_at"))
-    return (
-        timelines(observed)
-        .with_totals(valid_to=later(F.min, change_time))
-        .rows()
-        .groupBy(*MARKET, "valid_to", "fare")
-        .agg(
-            F.min("saved_at").alias("valid_from"),
-            F.min_by("previous.fare", "saved_at").alias("previous_fare"),
-            F.count("*").alias("observation_count"),
-        )
-        .select(*MARKET, "valid_from", "valid_to", "fare", "previous_fare", "observation_count")
+    """One row per period in which a market's fare stayed the same; the last one is open-ended.
+
+    Only the first pass sees all observations. It leaves those at which the fare changed, and each
+    of these then looks up the next.
+    """
+    marked = ordered_groups(observed, MARKET, ["saved_at"]).with_totals(
+        previous=earlier(F.max, F.struct("saved_at", "fare")), later_count=later(F.sum, F.lit(1))
+    )
+    changes = marked.narrowed(~F.col("fare").eqNullSafe(F.col("previous.fare")))
+    remaining = (F.coalesce("later_count", F.lit(0)) + 1).alias("remaining")
+    periods = changes.with_totals(following=later(F.min, F.struct("saved_at", remaining))).rows()
+    return periods.select(
+        *MARKET,
+        F.col("saved_at").alias("valid_from"),
+        F.col("following.saved_at").alias("valid_to"),
+        "fare",
+        F.col("previous.fare").alias("previous_fare"),
+        (remaining - F.coalesce("following.remaining", F.lit(0))).alias("observation_count"),
     )
 
 

@@ -1,17 +1,19 @@
 """Cheapest paths through the network of all one-way fares seen, as repeated joins.
 
 Both searches are exact and have no limit on the number of tickets. The legs are read once and
-reduced to the lowest fare per connection; every later step works on that network alone.
+reduced to the lowest fare per connection; every later step works on that network alone. Sums
+are kept as decimals, and a best total that does not fit 64 bits is returned as null.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from fareloom.operators.grouping import spread
 from fareloom.operators.legs import directed, priced
@@ -22,7 +24,8 @@ from fareloom.settings import DEFAULTS, Settings
 
 CONNECTION = ("from_airport", "to_airport")
 
-ITINERARIES = record(home=TEXT, airport=TEXT, arrive_date=DATE, total_price=LONG, leg_count=INT)
+_SUM = DecimalType(38, 0)
+_ITINERARIES = record(home=TEXT, airport=TEXT, arrive_date=DATE, total_price=_SUM, leg_count=INT)
 
 _PERIODS_PER_CHECKPOINT = 8
 
@@ -42,7 +45,8 @@ def cheapest_connections(legs: DataFrame) -> DataFrame:
     distinct_airports = F.col("from_airport") != F.col("to_airport")
     fares = scratch_table(lowest_fares(legs).where(distinct_airports))
     onward = fares.withColumnRenamed("from_airport", "via")
-    best = fares.withColumnRenamed("price", "total_price").withColumn("ticket_count", F.lit(1))
+    total = F.col("price").cast(_SUM).alias("total_price")
+    best = fares.select(*CONNECTION, total, F.lit(1).alias("ticket_count"))
     for tickets in count(1):
         frontier = best.where(F.col("ticket_count") == tickets)
         if frontier.isEmpty():
@@ -61,13 +65,21 @@ def cheapest_connections(legs: DataFrame) -> DataFrame:
             .groupBy(*CONNECTION)
             .agg(lowest.alias("total_price"), ticket_count.alias("ticket_count"))
         )
-    return best.join(fares.withColumnRenamed("price", "direct_price"), list(CONNECTION), "left")
+    direct = fares.withColumnRenamed("price", "direct_price")
+    return _with_plain_total(best).join(direct, list(CONNECTION), "left")
 
 
-def _sweep(itineraries: DataFrame, periods: Iterable[DataFrame], stays: Sequence[int]) -> DataFrame:
-    """Continue ``itineraries`` with the flights of each period in turn, keeping the best."""
-    # The null stay matches no flight and carries the itinerary itself along.
-    stay = F.explode(F.array(F.lit(None), *map(F.lit, stays)))
+def _with_plain_total(chains: DataFrame) -> DataFrame:
+    return chains.withColumn("total_price", F.col("total_price").try_cast(LONG))
+
+
+def _go_on(itineraries: DataFrame, flights: DataFrame, period: int, stays: Sequence[int]) -> DataFrame:
+    """Continue ``itineraries`` with the flights of one period, keeping the best."""
+    # Only stays that end in the period are tried. The null stay carries the itinerary itself along.
+    ending_now = F.filter(
+        F.lit(list(stays)), lambda days: _period(F.date_add("arrive_date", days), stays) == period
+    )
+    stay = F.explode(F.array_append(ending_now, F.lit(None).cast(INT)))
     connects = (F.col("airport") == F.col("from_airport")) & (
         F.date_add("arrive_date", "stay") == F.col("flight_date")
     )
@@ -81,10 +93,13 @@ def _sweep(itineraries: DataFrame, periods: Iterable[DataFrame], stays: Sequence
         )
     )
     cost = [best[name].alias(name) for name in ("total_price", "leg_count")]
-    for flights in periods:
-        tried = itineraries.withColumn("stay", stay).join(flights, connects, "left").where(goes_on)
-        itineraries = tried.groupBy("home", airport, arrive_date).agg(*cost)
-    return itineraries
+    leaving = flights.where(F.col("period") == period)
+    tried = itineraries.withColumn("stay", stay).join(leaving, connects, "left").where(goes_on)
+    return tried.groupBy("home", airport, arrive_date).agg(*cost)
+
+
+def _period(day: Column, stays: Sequence[int]) -> Column:
+    return F.floor(F.unix_date(day) / stays[0])
 
 
 def multi_stop_itineraries(legs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -99,27 +114,22 @@ def multi_stop_itineraries(legs: DataFrame, settings: Settings = DEFAULTS) -> Da
     flights = scratch_table(
         lowest_fares(legs, "flight_date")
         .join(homes.distinct(), "from_airport", "left")
-        .withColumn("period", F.floor(F.unix_date("flight_date") / stays[0]))
+        .withColumn("period", _period(F.col("flight_date"), stays))
         .hint("rebalance", "period"),
         "period",
     )
     # The calendar bounds this list: it has an entry for every few days with flights.
     periods = flights.agg(F.sort_array(F.collect_set("period"))).first()[0]
-    recent = no_rows(legs.sparkSession, ITINERARIES)
+    recent = no_rows(legs.sparkSession, _ITINERARIES)
     settled = [recent]
     for first in range(0, len(periods), _PERIODS_PER_CHECKPOINT):
         stretch = periods[first : first + _PERIODS_PER_CHECKPOINT]
         days_into_stretch = F.unix_date("arrive_date") - stretch[0] * stays[0]
         first_legs = flights.where(F.col("period").isin(stretch) & F.col("from_home"))
-        # A home has one row per airport and day of the stretch, however many legs it had. While
-        # the network is small enough to broadcast, no step has to shuffle again.
-        recent = spread(
-            recent.where(days_into_stretch >= -stays[-1]).union(
-                first_legs.select(*CONNECTION, "flight_date", "price", F.lit(1))
-            ),
-            "home",
-        )
-        by_period = (flights.where(F.col("period") == period) for period in stretch)
-        recent = checkpoint(_sweep(recent, by_period, stays))
+        starts = first_legs.select(*CONNECTION, "flight_date", F.col("price").cast(_SUM), F.lit(1))
+        recent = spread(recent.where(days_into_stretch >= -stays[-1]).union(starts), "home", "airport")
+        for period in stretch:
+            recent = _go_on(recent, flights, period, stays)
+        recent = checkpoint(recent)
         settled.append(recent.where(days_into_stretch >= 0))
-    return reduce(DataFrame.union, settled)
+    return _with_plain_total(reduce(DataFrame.union, settled))

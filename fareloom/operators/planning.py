@@ -125,12 +125,19 @@ def coverage_gaps(
     return pending_searches(all_searches(routes), ledger)
 
 
-def award_links(
+def award_gaps(
     runs: DataFrame, destinations: DataFrame, ledger: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The planned one-way award searches that the ledger lacks, each with its link."""
+    """:func:`coverage_gaps` for the award runs, whose searches are one-way."""
     routes = requested_routes(runs, destinations, AWARD, settings)
-    needed = pending_searches(_searches(routes, _range_span(OUTBOUND)), ledger)
+    return pending_searches(_searches(routes, _range_span(OUTBOUND)), ledger)
+
+
+def award_links(
+    runs: DataFrame, destinations: DataFrame, ledger: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The planned award searches that the ledger lacks, each with its link."""
+    needed = award_gaps(runs, destinations, ledger, settings)
     link = award_link(settings.award_search_url)
     return needed.select(*AWARD_SEARCH, "city_name", link.alias("link"))
 
@@ -175,31 +182,50 @@ def date_ranges(searches: DataFrame) -> DataFrame:
     )
 
 
-def run_summary(
-    runs: DataFrame,
-    destinations: DataFrame,
-    ledger: DataFrame,
-    trips: DataFrame,
-    settings: Settings = DEFAULTS,
+def run_progress(
+    runs: DataFrame, destinations: DataFrame, ledger: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The headline figures of every accepted cash run; counts are 0 where there is nothing."""
-    counted = {
-        "destination_count": requested_routes(runs, destinations, CASH, settings),
-        "pending_count": coverage_gaps(runs, destinations, ledger, settings),
-        "done_count": ledger.select(*SEARCH).distinct(),
-        "trip_count": trips,
+    """The accepted cash runs with their ``destination_count``, ``pending_count`` and ``done_count``.
+
+    The planned searches are counted by arithmetic and never listed.
+    """
+    accepted = accepted_runs(runs, CASH, settings)
+    routes = requested_routes(runs, destinations, CASH, settings)
+    last = F.when(F.col("direction") == OUTBOUND, F.col("last_date")).when(
+        F.col("direction") == RETURN, F.col("last_return_date")
+    )
+    was_planned = F.col("flight_date").between(F.col("first_date"), last)
+    done = ledger.select(*SEARCH).distinct().join(routes, list(SERIES), "left")
+    counts = {
+        "destination_count": F.count("destination").cast("int"),
+        "done_count": F.count("flight_date"),
+        "planned_done": F.count_if("was_planned"),
     }
-    summary = accepted_runs(runs, CASH, settings)
-    for name, rows in counted.items():
-        counts = rows.groupBy("run_id").agg(F.count("*").alias(name))
-        summary = summary.join(counts, "run_id", "left")
-    return summary.fillna(0, list(counted)).select(
+    figures = (
+        done.select("run_id", "flight_date", was_planned.alias("was_planned"))
+        .unionByName(routes.select(*SERIES), allowMissingColumns=True)
+        .groupBy("run_id")
+        .agg(*[count.alias(name) for name, count in counts.items()])
+    )
+    per_route = 2 * F.col("day_count").cast("long") + settings.longest_trip
+    return (
+        accepted.join(figures, "run_id", "left")
+        .fillna(0, list(counts))
+        .withColumn("pending_count", F.col("destination_count") * per_route - F.col("planned_done"))
+        .drop("planned_done")
+    )
+
+
+def run_summary(progress: DataFrame, trips: DataFrame) -> DataFrame:
+    """The headline figures of the runs of :func:`run_progress`, with the count of their trips."""
+    counted = progress.join(trips.groupBy("run_id").count(), "run_id", "left")
+    return counted.select(
         "run_id",
-        F.col("destination_count").cast("int"),
+        "destination_count",
         "first_date",
         "last_date",
         "day_count",
         "pending_count",
         "done_count",
-        "trip_count",
+        F.coalesce("count", F.lit(0)).alias("trip_count"),
     )

@@ -72,6 +72,10 @@ class OrderedGroups:
         scanned = self.sliced.join(carries, [_SLICE, *self.group], "left").withColumns(columns)
         return replace(self, sliced=scanned.select(*self.sliced.columns, *totals))
 
+    def narrowed(self, condition: Column) -> OrderedGroups:
+        """Only the rows that meet ``condition``, computed now so that further totals start there."""
+        return replace(self, sliced=checkpoint(self.sliced.where(condition)))
+
     def numbered(self, name: str) -> DataFrame:
         """The rows with their place in the group, from 1. A single group also stays in order."""
         piece = [_SLICE, *self.group]

@@ -6,6 +6,8 @@ be part of an answer, and says why that loses nothing.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from fareloom.operators.grouping import top_n
 from fareloom.operators.ledger import failed_flags
 from fareloom.operators.legs import directed, lowest_prices
 from fareloom.operators.offers import SAME_LEG, filter_max_duration
-from fareloom.operators.trips import expand_trip_lengths, pair_legs
+from fareloom.operators.trips import by_total, expand_trip_lengths, pair_legs
 from fareloom.schemas import RETURN, SEARCH, SERIES, TRIP
 from fareloom.settings import DEFAULTS, Settings
 
@@ -76,6 +78,7 @@ def flexible_date_savings(trips: DataFrame, slack_days: int = 3) -> DataFrame:
 
     def preference(other: Column) -> Column:
         return F.struct(
+            other["total_price"].isNull().alias("too_large"),
             other["total_price"].alias("price"),
             F.abs(F.datediff(other["depart_date"], "depart_date")).alias("shift"),
             other["depart_date"].alias("day"),
@@ -143,7 +146,7 @@ def open_jaw_trips(legs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     best_two = top_n(airports, [*city, "direction", "flight_date"], ["price", "destination"], 2)
     across = pair_legs(best_two.drop("rank"), settings.trip_lengths, city)
     within = pair_legs(airports, settings.trip_lengths, [*city, "destination"])
-    choice = F.struct("total_price", "outbound_destination", "return_destination")
+    choice = by_total("outbound_destination", "return_destination")
     return (
         across.where(F.col("outbound_destination") != F.col("return_destination"))
         .select(*dates, choice.alias("open_jaw"))
@@ -166,7 +169,7 @@ def same_carrier_trips(legs: DataFrame, settings: Settings = DEFAULTS) -> DataFr
     series = [*SERIES, "carrier"]
     single = legs.where((F.trim("airline") != "") & ~F.col("airline").contains(","))
     days = lowest_prices(single.withColumn("carrier", carrier_key(F.col("airline"))), series)
-    best = F.min(F.struct("total_price", "depart_date", "trip_days"))
+    best = F.min(by_total("depart_date", "trip_days"))
     return (
         pair_legs(days, settings.trip_lengths, series)
         .groupBy(*series)
@@ -189,14 +192,15 @@ def alternative_leg_pairs(legs: DataFrame, settings: Settings = DEFAULTS, n: int
     contenders = top_n(flights.select(*SEARCH, "price", "leg_id"), SEARCH, ["price", "leg_id"], n)
     combinations = pair_legs(contenders.drop("rank"), settings.trip_lengths)
     choice = ["trip_days", "outbound_leg_id", "return_leg_id"]
-    ranked = top_n(combinations, DEPARTURE, ["total_price", *choice], n)
+    ranked = top_n(combinations, DEPARTURE, [F.asc_nulls_last("total_price"), *choice], n)
     return ranked.select(*DEPARTURE, "rank", *choice, "total_price")
 
 
 def _unbeaten(points: DataFrame, group: tuple[str, ...], minutes: str, price: str) -> DataFrame:
     # One point per minute under the duration cap, so the cap bounds this window.
     faster = Window.partitionBy(*group).orderBy(minutes).rowsBetween(Window.unboundedPreceding, -1)
-    cheaper_than_all_faster = F.coalesce(F.col(price) < F.min(price).over(faster), F.lit(True))
+    amount = F.coalesce(F.col(price).cast("decimal(20, 0)"), F.lit(Decimal(2**64)))
+    cheaper_than_all_faster = F.coalesce(amount < F.min(amount).over(faster), F.lit(True))
     return points.withColumn("unbeaten", cheaper_than_all_faster).where("unbeaten").drop("unbeaten")
 
 
@@ -214,7 +218,7 @@ def price_duration_frontier(legs: DataFrame, settings: Settings = DEFAULTS) -> D
     points = (
         pair_legs(leg_frontiers, settings.trip_lengths)
         .groupBy(*SERIES, total_minutes.alias("total_minutes"))
-        .agg(F.min(F.struct("total_price", "depart_date", "trip_days")).alias("best"))
+        .agg(F.min(by_total("depart_date", "trip_days")).alias("best"))
         .select(*SERIES, "best.total_price", "total_minutes", "best.depart_date", "best.trip_days")
     )
     return _unbeaten(points, SERIES, "total_minutes", "total_price")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareloom.operators.grouping import top_n
@@ -22,8 +22,6 @@ from fareloom.settings import DEFAULTS, Settings
 # What a trip takes from its legs. ``leg_id`` may be of any type that can be ordered.
 PAIRING_COLUMNS = (*SEARCH, "price", "leg_id", "city_name", "airline", "duration_hrs", "stops")
 
-TRIP_ORDER = ("total_price", "destination", "depart_date", "trip_days")
-
 TOP_TRIP_COLUMNS = (
     "run_id",
     "rank",
@@ -38,6 +36,16 @@ TOP_TRIP_COLUMNS = (
 )
 
 
+def trip_order() -> list[Column | str]:
+    """Cheapest first, and a total too large to state last."""
+    return [F.asc_nulls_last("total_price"), "destination", "depart_date", "trip_days"]
+
+
+def by_total(*tie_order: str) -> Column:
+    """A struct of ``total_price`` and ``tie_order`` whose minimum is the cheapest trip."""
+    return F.struct(F.isnull("total_price").alias("too_large"), "total_price", *tie_order)
+
+
 def expand_trip_lengths(
     legs: DataFrame, trip_lengths: Sequence[int], series: Sequence[str] = SERIES
 ) -> DataFrame:
@@ -74,11 +82,10 @@ def expand_trip_lengths(
 def match_returns(candidates: DataFrame) -> DataFrame:
     """One row per candidate and return leg, with its ``total_price``; unmatched ones vanish.
 
-    Misread prices whose sum exceeds 64 bits make no trip, instead of failing the job.
+    If misread prices add up to more than 64 bits hold, the trip stays and its total is null.
     """
     pairs = candidates.select("*", F.inline("returns")).drop("returns")
-    total = F.try_add("outbound_price", "return_price")
-    return pairs.withColumn("total_price", total).dropna(subset="total_price")
+    return pairs.withColumn("total_price", F.try_add("outbound_price", "return_price"))
 
 
 def pair_legs(
@@ -106,18 +113,18 @@ def trip_prices(legs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 
 def sort_trips(trips: DataFrame) -> DataFrame:
     """Each run's trips together, cheapest first. A large run spans several partitions."""
-    return trips.orderBy("run_id", *TRIP_ORDER)
+    return trips.orderBy("run_id", *trip_order())
 
 
 def number_trips(trips: DataFrame) -> DataFrame:
     """The trips of all runs in one price order, with their ``position`` in it."""
-    numbered = ordered_groups(trips, [], [*TRIP_ORDER, "run_id"]).numbered("position")
+    numbered = ordered_groups(trips, [], [*trip_order(), "run_id"]).numbered("position")
     return numbered.select("position", *trips.columns)
 
 
 def top_trips(trips: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The cheapest trips of each run, ranked."""
-    return top_n(trips, ["run_id"], TRIP_ORDER, settings.trips_per_run).select(*TOP_TRIP_COLUMNS)
+    return top_n(trips, ["run_id"], trip_order(), settings.trips_per_run).select(*TOP_TRIP_COLUMNS)
 
 
 def trip_changes(

@@ -5,15 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareloom.operators import award_pages, awards, planning
+from fareloom.operators import award_pages, awards, ledger, planning
 from fareloom.operators.offers import filter_max_duration
-from fareloom.schemas import AWARD_SEARCH, DATE, LEDGER, LONG, NEW_AWARD_OFFERS, TEXT, record
+from fareloom.schemas import (
+    AWARD_OFFERS,
+    AWARD_SEARCH,
+    DATE,
+    LEDGER,
+    LONG,
+    NEW_AWARD_OFFERS,
+    TEXT,
+    record,
+)
 from fareloom.session import checkpoint, scratch_table
 from fareloom.settings import DEFAULTS, Settings
 from fareloom.sources import CSV, Inputs, Outputs
 
 OUTCOME = record(fetch_id=LONG, outcome=TEXT, offer_count=LONG, kept_count=LONG, best_miles=LONG)
 FAILED_PAGES = record(run_id=LONG, destination=TEXT, flight_date=DATE, error_text=TEXT)
+MERGED_OFFERS = record(record(source=TEXT, source_id=LONG, offer_seq=LONG), AWARD_OFFERS)
 
 
 class AwardStore:
@@ -29,8 +39,8 @@ class AwardStore:
     def needed(self) -> DataFrame:
         """The award searches that no session has finished, with their links."""
         inputs = self.inputs
-        ledger = inputs.ledger.unionByName(self.handled.read().select(*LEDGER.names))
-        return planning.award_links(inputs.runs, inputs.destinations, ledger, self.settings)
+        finished = inputs.ledger.unionByName(self.handled.read().select(*LEDGER.names))
+        return planning.award_links(inputs.runs, inputs.destinations, finished, self.settings)
 
     def offers(self) -> DataFrame:
         """The offers of the finished searches."""
@@ -50,6 +60,27 @@ class AwardStore:
         self.failures.append_missing(failed.withColumn("error_text", message), AWARD_SEARCH)
         self.handled.append(awards.award_outcomes(chosen, self.extracted.read(), settings))
 
+    def as_stored(self, offers: DataFrame, stored: DataFrame) -> DataFrame:
+        """Extracted ``offers`` in the layout of ``stored``, under ids that follow its own."""
+        return awards.as_stored(offers, self.inputs.award_replies, self.inputs.runs, stored)
+
+    def hand_over(self) -> None:
+        """Append the new offers and ledger entries to the input tables, where all jobs see them.
+
+        Rows that are there already are skipped, so this can be repeated.
+        """
+        inputs = self.inputs
+        if not self.handled.live_folders():
+            return
+        times = inputs.award_replies.select("fetch_id", F.col("replied_at").alias("saved_at"))
+        reply = [*AWARD_SEARCH, "saved_at"]
+        dated = self.offers().join(times.distinct(), "fetch_id")
+        missing = dated.join(inputs.award_offers.select(*reply).distinct(), reply, "left_anti")
+        added = self.as_stored(missing.drop("saved_at"), inputs.award_offers)
+        added.select(*AWARD_OFFERS.names).write.mode("append").parquet(inputs.path("award_offers"))
+        entries = self.handled.read().select(*LEDGER.names).subtract(inputs.ledger.distinct())
+        entries.write.mode("append").parquet(inputs.path("progress_keys"))
+
 
 def award_search_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
@@ -68,6 +99,31 @@ def award_search_run(
     return store.handled.read().select(*AWARD_SEARCH, *OUTCOME.names)
 
 
+def merge_award_offers(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Add newly extracted award offers to the stored ones, and rank each run's deals over both.
+
+    The merged table is ``award_offers.parquet`` in the output folder, so that folder can serve as
+    the input of ``award_deals`` and the other jobs on award offers. Merging again adds nothing.
+    """
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
+    store = AwardStore(inputs, outputs, settings)
+    store.ingest()
+    merged = outputs.table("award_offers.parquet", MERGED_OFFERS)
+    provenance = {"source": F.lit("stored"), "source_id": F.col("award_id"), "offer_seq": F.lit(0)}
+    earlier = inputs.award_offers.withColumns(provenance)
+    # Offers that were stored since the last merge may hold ids that it gave away, so it starts over.
+    if not earlier.join(merged.read(), ["source", "source_id"], "left_anti").isEmpty():
+        merged.replace(earlier)
+    known = merged.read().where("source = 'new'").select(F.col("source_id").alias("fetch_id"))
+    pending = ledger.pending_searches(store.handled.read(), inputs.ledger).select("fetch_id")
+    fresh = store.extracted.read().join(pending.subtract(known), "fetch_id", "left_semi")
+    added = store.as_stored(fresh, merged.read())
+    merged.append(added.withColumns({"source": F.lit("new"), "source_id": F.col("fetch_id")}))
+    return awards.with_deal_rank(merged.read(), settings)
+
+
 def award_links(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -127,10 +183,18 @@ def award_deals(
     return awards.award_deals(kept.read(), settings)
 
 
-def award_page_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the flights straight from every page, and say where the extractor's reply agrees."""
+def award_page_extraction(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Read the flights straight from every page, and say where the extractor's reply agrees.
+
+    Blocks that show a flight field but are no flight go to ``refused_page_blocks``, with the reason.
+    """
     inputs = Inputs(spark, data_dir)
-    flights = award_pages.extract_flights(inputs.award_pages)
+    blocks = checkpoint(award_pages.read_page_blocks(inputs.award_pages))
+    refused = blocks.dropna(subset="refusal").select("fetch_id", "text", "refusal")
+    Outputs(spark, output_dir).publish("refused_page_blocks", refused)
+    flights = award_pages.flights_among(blocks)
     replied = awards.explode_offer_json(inputs.award_replies)
     return award_pages.compare_with_replies(flights, replied)
 

@@ -100,6 +100,26 @@ SELECT {AWARD_SEARCH}, fetch_id,
 FROM counted
 """
 
+MERGED_AWARD_OFFERS = f"""
+WITH merged AS (
+    SELECT 'stored' AS source, award_id AS source_id, 0::BIGINT AS offer_seq, award_id, run_id,
+           origin, destination, city_name, flight_date, {_FLIGHT}, saved_at
+    FROM award_offers
+    UNION ALL
+    SELECT 'new', fetch_id, offer_seq,
+           (SELECT coalesce(max(award_id), 0) FROM award_offers)
+               + row_number() OVER (ORDER BY fetch_id, offer_seq),
+           run_id, origin, destination, city_name, flight_date, {_FLIGHT}, replied_at
+    FROM ({AWARD_SEARCH_RUN}) JOIN ({EXPLODE_OFFER_JSON}) USING (fetch_id)
+    JOIN ({REPLIES}) USING (fetch_id) JOIN search_runs USING (run_id)
+    JOIN destinations USING (destination)
+)
+SELECT *, CASE WHEN duration_hrs < 10 THEN row_number() OVER (
+              PARTITION BY run_id, duration_hrs < 10 ORDER BY miles_cost NULLS LAST, award_id)
+          END AS deal_rank
+FROM merged
+"""
+
 AWARD_DEALS = f"""
 SELECT run_id, row_number() OVER (
            PARTITION BY run_id ORDER BY miles_cost NULLS LAST, award_id)::INT AS rank,

@@ -5,15 +5,19 @@ Those that write a list or queue also count the searches finished in their outpu
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareloom.functions import dates
-from fareloom.operators import planning
+from fareloom.operators import destinations, planning
 from fareloom.plans.search_run import SearchStore
-from fareloom.schemas import SEARCH, SERIES
+from fareloom.schemas import DESTINATIONS, SEARCH, SERIES
+from fareloom.session import checkpoint
 from fareloom.settings import DEFAULTS, Settings
 from fareloom.sources import Inputs, Outputs
+from fareloom.sources.requests import named_destinations
 
 TASK_COLUMNS = (*SEARCH, "from_airport", "to_airport", "city_name")
 
@@ -77,6 +81,35 @@ def shared_fetch_queue(
     return outputs.publish("shared_fetch_queue", queue).read()
 
 
+def add_destinations(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    new_destinations: Sequence[str] = (),
+) -> DataFrame:
+    """Extend the airport list by requested codes, and say for every code what it is waiting for.
+
+    A missing code gets its city from ``new_destinations``, given as ``LIS=Lisbon``, or else from
+    the latest stored flight there. Writes the list as ``destinations.parquet``, the searches that
+    it opens as ``added_searches``, and the codes still without a city as ``unknown_destinations``.
+    """
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
+    stored = outputs.dataset("destinations.parquet", DESTINATIONS)
+    requests = destinations.requested_codes(inputs.runs)
+    flown = destinations.cities_flown_to(requests, inputs.legs, inputs.award_offers)
+    named = named_destinations(spark, new_destinations)
+    stored.replace(destinations.first_named(inputs.destinations, named, stored.read(), flown))
+
+    extended = stored.read()
+    cash = planning.coverage_gaps(inputs.runs, extended, inputs.ledger, settings)
+    award = planning.award_gaps(inputs.runs, extended, inputs.ledger, settings)
+    needed = checkpoint(cash.union(award).select("fare_type", *TASK_COLUMNS))
+    outputs.publish("added_searches", needed.join(inputs.destinations, "destination", "left_anti"))
+    outputs.publish("unknown_destinations", requests.join(extended, "destination", "left_anti"))
+    return destinations.destination_status(inputs.destinations, extended, requests, needed)
+
+
 def date_spine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every day of every run's range. An unreadable or reversed range has none."""
     days = dates.date_spine(dates.iso_date(F.col("start_date")), dates.iso_date(F.col("end_date")))

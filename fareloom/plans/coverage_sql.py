@@ -89,3 +89,33 @@ SELECT from_airport, to_airport, flight_date, adults, count(DISTINCT run_id) AS
 FROM ({COVERAGE_GAPS}) JOIN search_runs USING (run_id)
 GROUP BY ALL
 """
+
+DESTINATION_STATUS = f"""
+WITH asked AS (
+    SELECT DISTINCT * FROM (SELECT run_id, unnest(destination_codes) AS destination FROM search_runs)
+    WHERE destination IS NOT NULL
+), flown AS (
+    SELECT destination, first(city_name ORDER BY saved_at DESC, city_name) AS city_name
+    FROM (FROM stored_legs UNION ALL BY NAME FROM award_offers) GROUP BY destination
+), codes AS (
+    SELECT destination, coalesce(d.city_name, f.city_name) AS city_name,
+           CASE WHEN d.city_name IS NOT NULL THEN 'listed'
+                WHEN f.city_name IS NOT NULL THEN 'added' ELSE 'unknown' END AS status
+    FROM (SELECT destination FROM asked UNION SELECT destination FROM destinations)
+    LEFT JOIN destinations d USING (destination) LEFT JOIN flown f USING (destination)
+), ways(fare_type, direction, extra) AS (
+    VALUES ('cash', 'outbound', 1), ('cash', 'return', 7), ('award', 'outbound', 1)
+), needed AS (
+    FROM (SELECT run_id, fare_type, direction, destination,
+                 first_date + unnest(range(last_date - first_date + extra))::INT AS flight_date
+          FROM ({ACCEPTED_RUNS}) JOIN ways USING (fare_type) JOIN asked USING (run_id)
+          JOIN codes USING (destination) WHERE status <> 'unknown')
+    ANTI JOIN progress_keys USING ({SEARCH})
+)
+SELECT *, (SELECT count(*) FROM asked WHERE destination = c.destination) AS run_count,
+       (SELECT count(*) FROM needed WHERE destination = c.destination AND fare_type = 'cash')
+           AS cash_pending,
+       (SELECT count(*) FROM needed WHERE destination = c.destination AND fare_type = 'award')
+           AS award_pending
+FROM codes c
+"""

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareloom.functions.dates import utc_date, utc_midnight
+from fareloom.functions.dates import utc_midnight
 from fareloom.models import buy_or_wait, fare_price, missing_fares, refresh, weekday_groups
 from fareloom.operators.legs import priced
 from fareloom.operators.markets import OBSERVATION, observations
@@ -101,9 +101,10 @@ def refresh_priorities(
 ) -> DataFrame:
     """The ``budget`` finished searches whose repeat should uncover the most cheaper trips.
 
-    Only flights after ``today`` count; by default that is the day on which the last leg was saved.
+    Only flights after ``today`` can still be booked, so only they count. Unless it is given, it is
+    the last day on which several legs were saved, and no later than the start of the newest run.
     """
     inputs = Inputs(spark, data_dir)
-    today = today or inputs.legs.agg(utc_date(F.max("saved_at"))).first()[0]
+    today = today or refresh.last_working_day(inputs.legs, inputs.runs)
     values = refresh.refresh_values(inputs.legs, inputs.ledger, inputs.runs, today, settings)
     return refresh.within_fetch_budget(values, budget)

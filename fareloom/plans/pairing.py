@@ -11,7 +11,7 @@ from fareloom.operators import ledger, legs, network, offers, trip_options, trip
 from fareloom.schemas import LEG_EXPORT, SEARCH, TEXT, TRIP, TRIPS, record
 from fareloom.session import scratch_table
 from fareloom.settings import DEFAULTS, Settings
-from fareloom.sources import Inputs, Outputs
+from fareloom.sources import Inputs, Outputs, Table
 
 
 def cheapest_leg(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,13 +49,17 @@ def top_trips(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS)
     return trips.top_trips(project_trips(spark, data_dir, settings), settings)
 
 
+def merged_trips(outputs: Outputs) -> Table:
+    """The trips that :func:`merge_new_trips` keeps, each with the kind of its last change."""
+    return outputs.table("merged_trips", record(TRIPS, change_kind=TEXT), key=TRIP)
+
+
 def merge_new_trips(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Bring a trips table up to date with the legs of unfinished searches, writing only changes."""
     inputs = Inputs(spark, data_dir)
-    schema = record(TRIPS, change_kind=TEXT)
-    table = Outputs(spark, output_dir).table("merged_trips", schema, key=TRIP)
+    table = merged_trips(Outputs(spark, output_dir))
     if not table.live_folders():
         table.replace(trips.round_trips(inputs.legs, settings))
     landed = offers.normalize_offers(inputs.responses, inputs.destinations, settings)

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fareloom.operators import archives, report, trips
+from fareloom.operators.grouping import spread
 from fareloom.plans.reports import publish_report
 from fareloom.schemas import SEARCH_RUNS
 from fareloom.session import checkpoint, no_rows
@@ -13,11 +15,15 @@ from fareloom.sources import CSV, Inputs, Outputs
 
 
 def scan_legs_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the archived legs files into a typed table, quarantining torn and malformed lines."""
-    outputs = Outputs(spark, output_dir)
-    lines = checkpoint(archives.parse_leg_lines(Inputs(spark, data_dir).run_files))
-    outputs.publish("rejected_leg_lines", archives.rejected(lines, "run_id", "line_no"))
-    return outputs.publish("archived_legs", archives.archived_legs(lines)).read()
+    """Load the archived legs files into a typed table, quarantining torn and malformed lines.
+
+    ``archived_leg_lines`` has the legs under ``verdict=accepted``, and under ``verdict=rejected``
+    the other lines with their file, run, line number, text and problem.
+    """
+    verdict = F.when(F.isnull("problem"), "accepted").otherwise("rejected")
+    lines = archives.parse_leg_lines(Inputs(spark, data_dir).run_files).withColumn("verdict", verdict)
+    stored = Outputs(spark, output_dir).publish("archived_leg_lines", lines, partition_by=["verdict"])
+    return archives.archived_legs(stored.read().where("verdict = 'accepted'"))
 
 
 def scan_progress(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -52,12 +58,13 @@ def rebuild_run_folders(
     A run folder does not name its home airport, so these reports have no links.
     """
     outputs = Outputs(spark, output_dir)
-    legs = scan_legs_csv(spark, data_dir, outputs.folder).withColumnRenamed("line_no", "leg_id")
+    place = F.struct("line_no", "file_id")
+    legs = scan_legs_csv(spark, data_dir, outputs.folder).withColumn("leg_id", place)
     variants = checkpoint(report.report_variants(legs, settings))
     found = report.all_airline_trips(variants)
-    outputs.publish(
-        "archived_trips_csv", trips.sort_trips(found), file_format=CSV, partition_by=["run_id"]
-    )
+    # However many legs a run has, its destinations and days bound its trips.
+    by_run = spread(found, "run_id").sortWithinPartitions("run_id", *trips.trip_order())
+    outputs.publish("archived_trips_csv", by_run, file_format=CSV, partition_by=["run_id"])
     rows = report.fare_report(variants, no_rows(spark, SEARCH_RUNS), settings)
     publish_report(outputs, rows, "archived_report")
     return trips.top_trips(found, settings)

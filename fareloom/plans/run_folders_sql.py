@@ -18,7 +18,7 @@ def _number(text: str, kind: str, pattern: str = "[+-]?[0-9]+") -> str:
 
 SCAN_LEGS_CSV = f"""
 SELECT * FROM (
-    SELECT run_id, line_no, f[1] AS direction, f[2] AS destination, f[3] AS city_name,
+    SELECT file_id, run_id, line_no, f[1] AS direction, f[2] AS destination, f[3] AS city_name,
            {strict_date("f[4]")} AS flight_date, {_number("f[5]", "BIGINT")} AS price,
            f[6] AS airline,
            {_number("f[7]", "DOUBLE", "[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)")} AS duration_hrs,
@@ -66,4 +66,5 @@ FULL JOIN (SELECT {SEARCH}, count(*) AS errors FROM ({SCAN_ERROR_LOG}) GROUP BY
     USING ({SEARCH})
 """
 
-REBUILD_RUN_FOLDERS = top_trips_of(trips_of(f"SELECT *, line_no AS leg_id FROM ({SCAN_LEGS_CSV})"))
+_NUMBERED_LEGS = f"SELECT *, [line_no, file_id] AS leg_id FROM ({SCAN_LEGS_CSV})"
+REBUILD_RUN_FOLDERS = top_trips_of(trips_of(_NUMBERED_LEGS))

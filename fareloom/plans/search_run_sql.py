@@ -2,7 +2,7 @@
 
 from fareloom.plans.coverage_sql import CASH_RUNS, COVERAGE_GAPS, SEARCH
 from fareloom.plans.ingest_sql import NORMALIZE_OFFERS, RESPONSES
-from fareloom.plans.pairing_sql import ROUND_TRIPS, UNFINISHED_LEGS, with_new_legs
+from fareloom.plans.pairing_sql import ROUND_TRIPS, UNFINISHED_LEGS, trips_of, with_new_legs
 from fareloom.plans.reports_sql import report_of
 
 _NEEDED_LEGS = f"SELECT * FROM ({NORMALIZE_OFFERS}) SEMI JOIN ({COVERAGE_GAPS}) USING ({SEARCH})"
@@ -59,3 +59,25 @@ FROM ({RESPONSES}) SEMI JOIN (FROM ({NEW_STATUSES}) WHERE status = 'error') USIN
 WHERE attempt BETWEEN 1 AND 3 AND error_text IS NOT NULL
 GROUP BY {SEARCH}
 """
+
+PUBLISHED_RUN_FOLDERS = f"""
+WITH gaps AS MATERIALIZED ({COVERAGE_GAPS}),
+handled AS (FROM gaps SEMI JOIN search_responses USING ({SEARCH})),
+all_legs AS MATERIALIZED ({with_new_legs(_NEEDED_LEGS)}),
+trips AS ({trips_of("SELECT * FROM all_legs")}),
+errors AS (FROM ({ERROR_RECORDS}) SEMI JOIN handled USING ({SEARCH})),
+runs AS (
+    SELECT *, strftime(make_timestamp(epoch_us(started_at)), '%Y-%m-%d') AS day,
+           (SELECT count(*) FROM handled WHERE run_id = search_runs.run_id) AS handled_count
+    FROM ({RUN_SUMMARY}) JOIN search_runs USING (run_id)
+)
+SELECT run_id,
+       day || '/run_' || row_number() OVER (PARTITION BY day ORDER BY started_at, run_id) AS folder,
+       destination_count, day_count, pending_count - handled_count AS pending_count,
+       (SELECT count(*) FROM all_legs WHERE run_id = runs.run_id) AS leg_count,
+       done_count + handled_count AS done_count,
+       (SELECT count(*) FROM errors WHERE run_id = runs.run_id) AS error_count,
+       (SELECT count(*) FROM trips WHERE run_id = runs.run_id) AS trip_count,
+       (SELECT min(total_price) FROM trips WHERE run_id = runs.run_id) AS best_price
+FROM runs
+"""

@@ -37,6 +37,15 @@ class Folder:
         names = (child.getPath().getName() for child in children)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def create(self) -> None:
+        """Make the folder, unless it is there."""
+        self._file_system.mkdirs(self._location)
+
+    def matching(self, pattern: str) -> list[Folder]:
+        """The files and folders below this one that fit a glob ``pattern``."""
+        found = self._file_system.globStatus((self / pattern)._location) or []
+        return [Folder(self._file_system, status.getPath(), self._new_location) for status in found]
+
     def move_to(self, target: Folder) -> None:
         """Rename to a ``target`` that does not exist yet."""
         parent = target._location.getParent()

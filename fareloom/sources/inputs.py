@@ -79,5 +79,5 @@ class Inputs:
 
     @property
     def award_offers(self) -> DataFrame:
-        """The unfiltered award flights that earlier sessions stored."""
-        return self.read("award_offers", schemas.AWARD_OFFERS)
+        """The unfiltered award flights that earlier sessions stored; none if it is missing."""
+        return self._history("award_offers", schemas.AWARD_OFFERS)

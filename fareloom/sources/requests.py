@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareloom.schemas import DESTINATIONS, SEARCH_RUNS
@@ -28,12 +30,16 @@ DEFAULT_DESTINATIONS = {
 
 @dataclass(frozen=True)
 class SearchRequest:
-    """Where and when a party wants to fly. Both dates are possible days of departure."""
+    """Where and when a party wants to fly. Both dates are possible days of departure.
+
+    ``new_destinations`` names the cities of airports that are not listed yet, as ``LIS=Lisbon``.
+    """
 
     start_date: dt.date = dt.date(2026, 5, 1)
     end_date: dt.date = dt.date(2026, 5, 31)
     origin: str = "BOS"
     destination_codes: tuple[str, ...] = tuple(DEFAULT_DESTINATIONS)
+    new_destinations: tuple[str, ...] = ()
     adults: int = 2
     children: int = 0
     fare_type: str = "cash"
@@ -43,15 +49,37 @@ class SearchRequest:
             raise ValueError(f"The range {self.start_date} to {self.end_date} is reversed")
 
 
+def named_destinations(spark: SparkSession, entries: Sequence[str]) -> DataFrame:
+    """An airport list from entries like ``LIS=Lisbon``. A code's last entry counts."""
+    cities = dict(entry.partition("=")[::2] for entry in entries)
+    if not all([*cities, *cities.values()]):
+        raise ValueError(f"Write each new destination as CODE=City, not as in {list(entries)}")
+    codes, names = (F.lit(list(part)).cast("array<string>") for part in (cities, cities.values()))
+    return spark.range(1).select(F.inline(F.arrays_zip(codes, names))).toDF(*DESTINATIONS.names)
+
+
+def list_destinations(inputs: Inputs, airports: DataFrame) -> None:
+    """Add those of ``airports`` that an input folder does not list yet."""
+    if exists(inputs.spark, inputs.path("destinations")):
+        airports = airports.join(inputs.destinations, "destination", "left_anti")
+    if not airports.isEmpty():
+        airports.coalesce(1).write.mode("append").parquet(inputs.path("destinations"))
+
+
 def submit(inputs: Inputs, request: SearchRequest) -> int:
     """Add ``request`` to the runs of an input folder under the next run id, which is returned.
 
-    A folder without an airport list gets the default one. Submit one request at a time.
+    A folder without an airport list gets the default one. A destination that is neither listed nor
+    new raises ``ValueError``, since it would never be searched. Submit one request at a time.
     """
-    spark = inputs.spark
+    spark, entries = inputs.spark, list(request.new_destinations)
     if not exists(spark, inputs.path("destinations")):
-        airports = spark.createDataFrame(list(DEFAULT_DESTINATIONS.items()), DESTINATIONS)
-        airports.coalesce(1).write.parquet(inputs.path("destinations"))
+        entries = [f"{code}={city}" for code, city in DEFAULT_DESTINATIONS.items()] + entries
+    list_destinations(inputs, named_destinations(spark, entries))
+    asked = inputs.destinations.where(F.col("destination").isin(*request.destination_codes))
+    unknown = set(request.destination_codes) - {row.destination for row in asked.collect()}
+    if unknown:
+        raise ValueError(f"Unknown airports {sorted(unknown)}: add them as new destinations")
     run_id = 1
     if exists(spark, inputs.path("search_runs")):
         run_id += inputs.runs.agg(F.max("run_id")).first()[0] or 0

@@ -69,10 +69,18 @@ class Dataset(_Files):
         """Make ``rows`` the whole content. They may be derived from the present content."""
         Swap(self.spark, self.path).replace(lambda folder: self._write(rows, folder))
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that ``rows`` fall in, and leave the files of all others alone."""
-        swap = Swap(self.spark, self.path)
-        swap.replace(lambda folder: self._write(rows, folder), len(self.partition_by))
+    def replace_partitions(self, rows: DataFrame, partitions: Sequence[str] = ()) -> None:
+        """Replace the partitions that ``rows`` fall in, and leave the files of all others alone.
+
+        If top-level ``partitions`` are named, those are replaced whole, even if left empty.
+        """
+
+        def write(folder: Folder) -> None:
+            self._write(rows, folder)
+            for name in partitions:
+                (folder / name).create()
+
+        Swap(self.spark, self.path).replace(write, 1 if partitions else len(self.partition_by))
 
     def gathered(self, rows: DataFrame) -> DataFrame:
         """``rows`` so arranged that a small partition gets one file and a hot one several tasks."""

@@ -81,6 +81,12 @@ def leg(leg_id: int, direction: str, day: int, price: int, **others) -> dict:
     return {"leg_id": leg_id} | flight | place | key
 
 
+def award(award_id: int, miles: int | None, **others) -> dict:
+    """A stored award offer of :func:`search`, under the duration cap."""
+    flight = {"miles_cost": miles, "duration_hrs": 4.0, "saved_at": at()}
+    return {"award_id": award_id, "origin": "BOS", "city_name": "Cancun"} | flight | search(**others)
+
+
 def _arrow(rows: list[dict], schema: StructType) -> pa.Table:
     return pa.Table.from_pylist(rows, to_arrow_schema(schema))
 
@@ -96,10 +102,11 @@ def write_file(path: Path, rows: list[dict], schema: StructType) -> None:
     pq.write_table(_arrow(rows, schema), path)
 
 
-def write_inputs(folder: Path, **tables: list[dict]) -> str:
-    """Write a folder of input tables; those not given are empty."""
+def write_inputs(folder: Path, as_folders: bool = False, **tables: list[dict]) -> str:
+    """Write input tables, as single files or as folders that can grow; those not given are empty."""
     for name, schema in INPUT_SCHEMAS.items():
-        write_file(folder / f"{name}.parquet", tables.get(name, []), schema)
+        path = folder / f"{name}.parquet"
+        write_file(path / "0.parquet" if as_folders else path, list(tables.get(name, [])), schema)
     return str(folder)
 
 

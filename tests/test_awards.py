@@ -6,7 +6,7 @@ from fareloom import schemas
 from fareloom.operators import award_pages, awards
 from fareloom.plans import award_search, award_search_sql
 from tests.comparing import run_sql
-from tests.rows import frame, search, values
+from tests.rows import frame, search, values, write_inputs
 
 FLIGHTS = [
     ("08:30", "14:45", 6.25, 1, 12_500, "ZQ 12 / ZQ 345"),
@@ -53,6 +53,42 @@ def test_placeholders_stay_null_and_long_pages_are_read_to_the_end():
     assert flight == (None, "06:10", None, 2, 900, "zq 1/zq 2")
 
 
+FULL = "<li>ZQ 1, 08:00 to 10:00, 2h, nonstop, 9,000 miles</li>"
+
+
+def test_a_long_cell_without_digits_is_read_whole():
+    cell = "Nonstop " + "with a view of the sea " * 20
+    found = award_pages.extract_flights(pages(f"<tr><td>ZQ 9</td><td>{cell}</td><td>7500 mi</td></tr>"))
+    assert values(found, "num_stops") == [0]
+
+
+def test_flights_with_few_fields_stay_beside_a_full_one():
+    markup = f"<ul><li>ZQ 9, 7,500 miles</li>{FULL}<li>Nonstop</li></ul>"
+    found = values(award_pages.extract_flights(pages(markup)), "offer_seq", "miles_cost", "num_stops")
+    assert found == [(0, 7_500, None), (1, 9_000, 0), (2, None, 0)]
+
+
+def test_every_layout_of_a_page_is_read_once():
+    row = "<table><tr><td>ZQ 3</td><td>500 mi</td></tr></table>"
+    markup = f"<div><div><ul>{FULL}{FULL.replace('ZQ 1', 'ZQ 2')}</ul></div>{row}</div><b>Open 24 h</b>"
+    found = award_pages.extract_flights(pages(markup))
+    assert values(found, "offer_seq", "flight_numbers", "duration_hrs") == [
+        (0, "ZQ 1", 2.0),
+        (1, "ZQ 2", 2.0),
+        (2, "ZQ 3", None),
+    ]
+
+
+def test_refused_blocks_are_stored_with_their_reason(spark, tmp_path, outputs):
+    markup = f"{FULL}<li>Desk: 09:00 to 17:00</li><p>Earn 500 miles today</p>"
+    data_dir = write_inputs(tmp_path / "in", award_pages=[search(fetch_id=1, html=markup)])
+    assert award_search.award_page_extraction(spark, data_dir, outputs.folder).count() == 1
+    assert values(outputs.read("refused_page_blocks")) == [
+        (1, "Desk: 09:00 to 17:00", "only_clock_times"),
+        (1, "Earn 500 miles today", "no_flight_layout"),
+    ]
+
+
 def test_extraction_finds_what_the_outside_extractor_does(spark, sample_dir):
     found = award_search.award_page_extraction(spark, sample_dir).toArrow()
     statement = f"""

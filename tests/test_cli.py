@@ -51,7 +51,7 @@ def test_from_an_empty_folder_to_a_report(tmp_path, outputs, capsys):
     assert values(reasons) == [("failed", 1), ("not_searched", 686)]
 
     land_and_search([response(3, [offer("$350")], **way_home)], "--retry-failed")
-    report = outputs.read("report")
+    report = outputs.read("run_report")
     assert values(report, "heading", "price_label") == [("Cancun (CUN)", "$677")] * 2
 
     for _ in range(2):
@@ -74,7 +74,7 @@ def test_archived_run_folders_are_loaded_once_and_rebuilt(tmp_path, outputs):
     for _ in range(2):
         cli.main(["load", *source, "--run-folders", str(tmp_path / "runs")])
     cli.main(["rebuild_run_folders", *source, "--output", outputs.folder])
-    assert outputs.read("archived_legs").count() == 4
+    assert outputs.read("archived_leg_lines").where("verdict = 'accepted'").count() == 4
     best = values(outputs.read("results/rebuild_run_folders"), "run_id", "total_price")
     assert best == [(20260222000000003, 677), (20260223000000003, 677)]
 
@@ -82,3 +82,14 @@ def test_archived_run_folders_are_loaded_once_and_rebuilt(tmp_path, outputs):
 def test_a_reversed_range_is_refused():
     with pytest.raises(SystemExit):
         cli.main(["request", "--input", "in", "--end-date", "2026-04-30"])
+
+
+def test_an_unknown_airport_is_refused_until_its_city_is_given(tmp_path, outputs, capsys):
+    source = ["--input", str(tmp_path / "in")]
+    request = ["request", *source, "--end-date", "2026-05-01", "--destination-codes", "LIS"]
+    with pytest.raises(SystemExit):
+        cli.main(request)
+    assert "Unknown airports ['LIS']" in capsys.readouterr().err
+    cli.main([*request, "--new-destinations", "LIS=Lisbon"])
+    cli.main(["coverage_gaps", *source, "--output", outputs.folder])
+    assert values(outputs.read("coverage_gaps"), "run_id", "city_name") == [(1, "Lisbon")] * 8

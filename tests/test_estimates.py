@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -116,6 +117,13 @@ def test_buy_or_wait_ranks_drops_above_holds(spark, sample_dir, outputs):
     reported = values(outputs.read("buy_or_wait_quality"), "area_under_roc")
     assert reported == pytest.approx([area], abs=0.005)
 
+    [path] = Path(outputs.path("models/buy_or_wait")).iterdir()
+    start = utc_midnight(dt.date(2026, 3, 15))
+    cases = buy_or_wait.decision_cases(markets.observations(Inputs(spark, sample_dir).legs), start)
+    later = cases.where(F.col("saved_at") >= start).dropna(subset="dropped")
+    again = buy_or_wait.BuyOrWaitModel.load(str(path)).score(later)
+    assert values(again, "drop_probability") == pytest.approx(values(scored, "drop_probability"))
+
 
 def test_signs_use_nothing_saved_later():
     def signs(last_price: int) -> list:
@@ -136,14 +144,16 @@ def test_buy_or_wait_without_cases_or_with_one_outcome(spark, tmp_path, first_da
     assert set(values(scored, "drop_probability")) == {probability}
 
 
-def test_routes_lie_nearest_to_their_own_centre(spark, sample_dir):
-    routes = forecasts.route_weekday_clusters(spark, sample_dir).toPandas()
+def test_routes_lie_nearest_to_their_own_centre(spark, sample_dir, outputs):
+    routes = forecasts.route_weekday_clusters(spark, sample_dir, outputs.folder).toPandas()
     profiles = routes[list(WEEKDAYS)]
     centres = profiles.groupby(routes.cluster_id).mean()
     distances = ((profiles.to_numpy()[:, None] - centres.to_numpy()) ** 2).sum(axis=2)
     assert profiles.mean(axis=1).to_numpy() == pytest.approx(1)
     assert list(centres.index[distances.argmin(axis=1)]) == list(routes.cluster_id)
     assert distances.min(axis=1).sum() < 0.4 * ((profiles - profiles.mean()) ** 2).sum().sum()
+    stored = outputs.read("weekday_centres").sort("cluster_id").select(*WEEKDAYS).toPandas()
+    assert stored.to_numpy() == pytest.approx(centres.to_numpy())
 
 
 def test_a_single_complete_route_forms_one_group(spark, tmp_path):
@@ -153,7 +163,7 @@ def test_a_single_complete_route_forms_one_group(spark, tmp_path):
     assert values(routes, "destination", "mon", "cluster_id") == [("CUN", 170 / 110, 0)]
 
 
-def test_every_missing_day_gets_a_usable_estimate(spark, data_dir):
+def test_every_missing_day_gets_a_usable_estimate(spark, data_dir, outputs):
     days = """
         WITH fares AS (SELECT run_id, direction, destination, flight_date, min(price) AS fare,
                               day(flight_date) % 5 <> 0 AS known
@@ -164,9 +174,12 @@ def test_every_missing_day_gets_a_usable_estimate(spark, data_dir):
               FROM fares GROUP BY 1, 2, 3 HAVING bool_or(known))
         LEFT JOIN fares USING (run_id, direction, destination, flight_date) WHERE known IS NOT true
     """
-    estimates = forecasts.missing_fare_estimates(spark, data_dir)
+    estimates = forecasts.missing_fare_estimates(spark, data_dir, outputs.folder)
     assert_same_rows(estimates.drop("estimated_fare").toArrow(), run_sql(days, data_dir))
     assert all(0 < fare < math.inf for fare in values(estimates, "estimated_fare"))
+    misses = [abs(a - b) for a, b in values(estimates.dropna(), "actual_fare", "estimated_fare")]
+    [reported] = values(outputs.read("fare_estimate_errors"), "test_count", "model_error")
+    assert reported == pytest.approx((len(misses), sum(misses) / len(misses)))
 
 
 def test_estimates_beat_the_series_mean_without_seeing_hidden_fares(spark, sample_dir):
@@ -180,12 +193,14 @@ def test_estimates_beat_the_series_mean_without_seeing_hidden_fares(spark, sampl
     assert values(blind, "estimated_fare") == pytest.approx(values(honest, "estimated_fare"))
 
 
-def test_refreshing_favours_overpriced_and_failed_searches_that_pair(spark, tmp_path):
+@pytest.mark.parametrize("misdated", [0, 1, 5])
+def test_refreshing_favours_overpriced_and_failed_searches_that_pair(spark, tmp_path, misdated):
     legs = [leg(1, "outbound", 1, 400), leg(2, "return", 4, 60), leg(3, "outbound", 20, 900)]
     legs += [
         leg(4, "outbound", 1, 100, run_id=2, saved_at=at(days=1)),
         leg(5, "return", 4, 200, run_id=2, saved_at=at(days=1)),
     ]
+    legs += [leg(-n, "return", 30, 9, run_id=3, saved_at=at(days=900)) for n in range(misdated)]
     ledger = [search("outbound", 1), search("return", 4), search("outbound", 20)]
     ledger.append(search("return", 5, status="error"))
     data_dir = write_inputs(tmp_path, stored_legs=legs, progress_keys=ledger, search_runs=[run()])

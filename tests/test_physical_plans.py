@@ -8,8 +8,11 @@ import io
 import pytest
 from pyspark.sql import functions as F
 
+from fareloom.operators import markets
+from fareloom.operators.award_pages import read_page_blocks
 from fareloom.operators.grouping import join_group_figures
-from fareloom.plans import award_search, coverage, ingest, pairing, reports, run_folders
+from fareloom.plans import coverage, ingest, pairing, reports, run_folders, search_run
+from fareloom.sources import Inputs
 
 
 def plan_of(rows) -> str:
@@ -40,7 +43,8 @@ def whole_plans(configure):
         (reports.project_report, 2, 3),
         (coverage.all_searches, 2, 1),
         (run_folders.run_folder_audit, 3, 4),
-        (award_search.award_page_extraction, 2, 2),
+        (lambda spark, folder: read_page_blocks(Inputs(spark, folder).award_pages), 1, 1),
+        (search_run.run_summary, 7, 6),
     ],
 )
 def test_scans_and_shuffles(spark, sample_dir, job, scans, shuffles):
@@ -50,6 +54,11 @@ def test_scans_and_shuffles(spark, sample_dir, job, scans, shuffles):
         assert unwanted not in plan
 
 
+def test_fare_periods_are_closed_from_the_change_points_alone(spark, sample_dir):
+    plan = plan_of(markets.fare_history(markets.observations(Inputs(spark, sample_dir).legs)))
+    assert (plan.count("Scan ExistingRDD"), plan.count("- Exchange ")) == (2, 3)
+
+
 def test_price_only_jobs_read_five_columns_and_push_their_filter_down(spark, sample_dir):
     plan = plan_of(pairing.fare_calendar(spark, sample_dir))
     read = "run_id:bigint,direction:string,destination:string,flight_date:date,price:bigint"

@@ -76,6 +76,23 @@ def test_the_fare_search(spark, data_dir, outputs):
         assert values(outputs.read("ledger"), "status") == ["empty", "error", "ok", "ok"]
 
 
+def test_resuming_after_a_stop_between_legs_and_ledger(spark, data_dir, outputs):
+    arguments = (spark, data_dir, outputs.folder)
+    stop_before_writing("ledger", search_run.resume_after_stop, *arguments)
+    for _ in range(2):
+        searches = search_run.resume_after_stop(*arguments)
+        assert values(searches, "new_count") == [0, 0, 0, 1, 2]
+        assert values(outputs.read("legs"), "price") == [50, 60, 70]
+
+
+def test_merging_award_offers(spark, data_dir, outputs):
+    arguments = (spark, data_dir, outputs.folder)
+    for name in ("award_ledger", "award_offers.parquet"):
+        stop_before_writing(name, award_search.merge_award_offers, *arguments)
+    merged = award_search.merge_award_offers(*arguments)
+    assert values(merged, "award_id", "miles_cost") == [(1, 9), (2, 1), (3, 7)]
+
+
 def test_the_award_search(spark, data_dir, outputs):
     arguments = (spark, data_dir, outputs.folder)
     stop_before_writing("award_ledger", award_search.award_search_run, *arguments)

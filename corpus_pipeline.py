@@ -9,7 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fareloom.llm import language, merge_dropout, mixing, near_duplicates, quality_classifier, queries
+from fareloom.llm import (
+    language,
+    merge_dropout,
+    mixing,
+    near_duplicates,
+    quality_classifier,
+    queries,
+)
 from fareloom.llm.piece_model import PieceModel, tokenizer_file
 from fareloom.session import scratch_table
 

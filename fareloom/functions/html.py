@@ -61,7 +61,7 @@ def block_openers(page: Column) -> Column:
 
 
 def element(opener: Column, rest: Column) -> Column:
-    """The element that starts with ``opener`` and goes on in ``rest``, up to its own closing tag."""
+    """The element that starts with ``opener`` and goes on in ``rest``, up to its closing tag."""
     name = F.regexp_extract(opener, r"<(\w++)", 1)
     closer = F.format_string("</%s>", name)
     tags = F.regexp_extract_all(rest, F.format_string(r"<%1$s\.|</%1$s>", name), 0)

@@ -121,11 +121,15 @@ def read_page_blocks(pages: DataFrame) -> DataFrame:
     judged = (
         _blocks(pages)
         .withColumns({"refusal": refusal, **merits})
-        .withColumn("block", F.struct(*order, "start", "end", *AWARD_FLIGHT.names, "text", "refusal"))
+        .withColumn(
+            "block", F.struct(*order, "start", "end", *AWARD_FLIGHT.names, "text", "refusal")
+        )
     )
 
     def unless_covered(taken: Column, block: Column) -> Column:
-        covered = F.exists(taken, lambda t: (t["start"] < block["end"]) & (block["start"] < t["end"]))
+        covered = F.exists(
+            taken, lambda t: (t["start"] < block["end"]) & (block["start"] < t["end"])
+        )
         return F.when(covered, taken).otherwise(F.array_append(taken, block))
 
     is_flight = F.isnull("refusal")

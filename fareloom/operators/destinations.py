@@ -17,7 +17,7 @@ def requested_codes(runs: DataFrame) -> DataFrame:
 
 
 def cities_flown_to(requests: DataFrame, *flights: DataFrame) -> DataFrame:
-    """The requested codes that any of ``flights`` go to, with the city that the latest one names."""
+    """The requested codes that any of ``flights`` go to, with the city of the latest one."""
     sightings = [rows.select("destination", "city_name", "saved_at") for rows in flights]
     latest = F.min(F.struct((-F.unix_micros("saved_at")).alias("age"), "city_name"))
     cities = reduce(DataFrame.union, sightings).groupBy("destination")

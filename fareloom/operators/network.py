@@ -73,7 +73,9 @@ def _with_plain_total(chains: DataFrame) -> DataFrame:
     return chains.withColumn("total_price", F.col("total_price").try_cast(LONG))
 
 
-def _go_on(itineraries: DataFrame, flights: DataFrame, period: int, stays: Sequence[int]) -> DataFrame:
+def _go_on(
+    itineraries: DataFrame, flights: DataFrame, period: int, stays: Sequence[int]
+) -> DataFrame:
     """Continue ``itineraries`` with the flights of one period, keeping the best."""
     # Only stays that end in the period are tried. The null stay carries the itinerary itself along.
     ending_now = F.filter(
@@ -127,7 +129,9 @@ def multi_stop_itineraries(legs: DataFrame, settings: Settings = DEFAULTS) -> Da
         days_into_stretch = F.unix_date("arrive_date") - stretch[0] * stays[0]
         first_legs = flights.where(F.col("period").isin(stretch) & F.col("from_home"))
         starts = first_legs.select(*CONNECTION, "flight_date", F.col("price").cast(_SUM), F.lit(1))
-        recent = spread(recent.where(days_into_stretch >= -stays[-1]).union(starts), "home", "airport")
+        recent = spread(
+            recent.where(days_into_stretch >= -stays[-1]).union(starts), "home", "airport"
+        )
         for period in stretch:
             recent = _go_on(recent, flights, period, stays)
         recent = checkpoint(recent)

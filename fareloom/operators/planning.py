@@ -185,7 +185,7 @@ def date_ranges(searches: DataFrame) -> DataFrame:
 def run_progress(
     runs: DataFrame, destinations: DataFrame, ledger: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The accepted cash runs with their ``destination_count``, ``pending_count`` and ``done_count``.
+    """Each accepted cash run with its ``destination_count``, ``pending_count`` and ``done_count``.
 
     The planned searches are counted by arithmetic and never listed.
     """

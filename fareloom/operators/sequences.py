@@ -73,7 +73,7 @@ class OrderedGroups:
         return replace(self, sliced=scanned.select(*self.sliced.columns, *totals))
 
     def narrowed(self, condition: Column) -> OrderedGroups:
-        """Only the rows that meet ``condition``, computed now so that further totals start there."""
+        """Only the rows that meet ``condition``, computed now for further totals to use."""
         return replace(self, sliced=checkpoint(self.sliced.where(condition)))
 
     def numbered(self, name: str) -> DataFrame:

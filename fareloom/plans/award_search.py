@@ -113,7 +113,7 @@ def merge_award_offers(
     merged = outputs.table("award_offers.parquet", MERGED_OFFERS)
     provenance = {"source": F.lit("stored"), "source_id": F.col("award_id"), "offer_seq": F.lit(0)}
     earlier = inputs.award_offers.withColumns(provenance)
-    # Offers that were stored since the last merge may hold ids that it gave away, so it starts over.
+    # Offers stored since the last merge may hold ids that it gave away, so it starts over.
     if not earlier.join(merged.read(), ["source", "source_id"], "left_anti").isEmpty():
         merged.replace(earlier)
     known = merged.read().where("source = 'new'").select(F.col("source_id").alias("fetch_id"))
@@ -188,7 +188,7 @@ def award_page_extraction(
 ) -> DataFrame:
     """Read the flights straight from every page, and say where the extractor's reply agrees.
 
-    Blocks that show a flight field but are no flight go to ``refused_page_blocks``, with the reason.
+    Blocks with a flight field that are no flight go to ``refused_page_blocks``, with the reason.
     """
     inputs = Inputs(spark, data_dir)
     blocks = checkpoint(award_pages.read_page_blocks(inputs.award_pages))

@@ -92,7 +92,8 @@ GROUP BY ALL
 
 DESTINATION_STATUS = f"""
 WITH asked AS (
-    SELECT DISTINCT * FROM (SELECT run_id, unnest(destination_codes) AS destination FROM search_runs)
+    SELECT DISTINCT *
+    FROM (SELECT run_id, unnest(destination_codes) AS destination FROM search_runs)
     WHERE destination IS NOT NULL
 ), flown AS (
     SELECT destination, first(city_name ORDER BY saved_at DESC, city_name) AS city_name

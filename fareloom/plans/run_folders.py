@@ -21,8 +21,9 @@ def scan_legs_csv(spark: SparkSession, data_dir: str, output_dir: str | None = N
     the other lines with their file, run, line number, text and problem.
     """
     verdict = F.when(F.isnull("problem"), "accepted").otherwise("rejected")
-    lines = archives.parse_leg_lines(Inputs(spark, data_dir).run_files).withColumn("verdict", verdict)
-    stored = Outputs(spark, output_dir).publish("archived_leg_lines", lines, partition_by=["verdict"])
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
+    lines = archives.parse_leg_lines(inputs.run_files).withColumn("verdict", verdict)
+    stored = outputs.publish("archived_leg_lines", lines, partition_by=["verdict"])
     return archives.archived_legs(stored.read().where("verdict = 'accepted'"))
 
 

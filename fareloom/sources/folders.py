@@ -22,7 +22,9 @@ class Folder:
         return cls(location.getFileSystem(spark._jsc.hadoopConfiguration()), location, new_location)
 
     def __truediv__(self, name: str) -> Folder:
-        return Folder(self._file_system, self._new_location(self._location, name), self._new_location)
+        return Folder(
+            self._file_system, self._new_location(self._location, name), self._new_location
+        )
 
     def __str__(self) -> str:
         return self._location.toString()
@@ -70,7 +72,7 @@ class Swap:
         self._pending, self._history = root / f"_pending/{name}", root / f"_history/{name}"
 
     def replace(self, write: Callable[[Folder], None], depth: int = 0) -> None:
-        """Let ``write`` fill a new folder, whose subfolders ``depth`` levels down then take over."""
+        """Let ``write`` fill a new folder, whose subfolders ``depth`` levels down take over."""
         self.finish()
         draft = self._pending / "draft"
         write(draft)

@@ -41,6 +41,10 @@ class _Files:
     def _folder(self) -> Folder:
         return Folder.at(self.spark, self.path)
 
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """``rows`` so arranged that a small partition gets one file and a hot one several tasks."""
+        return rows.hint("rebalance", *self.partition_by)
+
     def _write(self, rows: DataFrame, folder: Folder) -> None:
         writer = conform(rows, self.schema).write.partitionBy(*self.partition_by)
         writer.format(self.file_format.name).options(**self.file_format.options).save(str(folder))
@@ -82,10 +86,6 @@ class Dataset(_Files):
 
         Swap(self.spark, self.path).replace(write, 1 if partitions else len(self.partition_by))
 
-    def gathered(self, rows: DataFrame) -> DataFrame:
-        """``rows`` so arranged that a small partition gets one file and a hot one several tasks."""
-        return rows.hint("rebalance", *self.partition_by)
-
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The subfolders that ``rows`` fall in. Partition columns must be numbers or dates."""
         levels = [F.concat(F.lit(f"{name}="), F.col(name).cast(TEXT)) for name in self.partition_by]
@@ -133,7 +133,7 @@ class Table(_Files):
         self._commit(rows, self._last_number() + 1, _WHOLE)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add ``rows``, all or none. A stream's ``batch_id`` is stored once, however often it comes."""
+        """Add ``rows``, all or none. A stream's ``batch_id`` is stored once, even if replayed."""
         last, kind = self._last_number(), _UPDATE if self.key or self.merge_rule else _ADDED
         if batch_id is None or batch_id > last:
             self._commit(rows, last + 1 if batch_id is None else batch_id, kind)
@@ -171,7 +171,7 @@ class Table(_Files):
     def _commit(self, rows: DataFrame, number: int, kind: str) -> None:
         folder = self._folder
         draft = folder / f"_draft-{uuid.uuid4().hex}"
-        self._write(rows.hint("rebalance", *self.partition_by) if self.partition_by else rows, draft)
+        self._write(self.gathered(rows) if self.partition_by else rows, draft)
         draft.move_to(folder / f"{COMMIT}={number:08d}-{kind}")
 
     def _load_commits(self, folders: list[str]) -> DataFrame:
@@ -221,8 +221,12 @@ class Outputs:
         """
         folders = self.table(name, StructType()).live_folders()
         if any(folder.endswith(_UPDATE) for folder in folders[1:]):
-            raise ValueError(f"{name} holds unmerged updates: read it through the job that keeps it")
+            raise ValueError(
+                f"{name} holds unmerged updates: read it through the job that keeps it"
+            )
         reader = self.spark.read.option("basePath", self.path(name))
         rows = reader.parquet(*folders or [self.path(name)]).drop(COMMIT)
         # As a partition column, a run id would get the smallest type that fits.
-        return rows.withColumns({"run_id": rows.run_id.cast("long")} if "run_id" in rows.columns else {})
+        return rows.withColumns(
+            {"run_id": rows.run_id.cast("long")} if "run_id" in rows.columns else {}
+        )

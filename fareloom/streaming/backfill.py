@@ -15,7 +15,8 @@ MAX_BATCH_BYTES = 64 * 2**30
 
 def file_stream(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The Parquet files at ``path``, and those added later, as a stream with a declared schema."""
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", MAX_BATCH_BYTES).parquet(path)
+    reader = spark.readStream.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
+    return reader.schema(schema).parquet(path)
 
 
 def backfill(job: StreamJob, inputs: Inputs, batches: int) -> DataFrame:

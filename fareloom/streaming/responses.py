@@ -110,7 +110,9 @@ class FirstResponses(StreamJob):
         self.finished = self.memory(SEARCH_KEYS)
         if not self.finished.exists():
             self.finished.replace(self.finished.gathered(ledger.select(*SEARCH).distinct()))
-        self.passed = outputs.table(self.name, record(SEARCH_KEYS, response_id=LONG, offer_count=INT))
+        self.passed = outputs.table(
+            self.name, record(SEARCH_KEYS, response_id=LONG, offer_count=INT)
+        )
 
     def changes(self, responses: DataFrame) -> DataFrame:
         is_good = within_budget(self.settings) & (F.col("status") == OK)
@@ -240,7 +242,9 @@ class FetchSessions(StreamJob):
         instant = F.col("fetched_at")
         as_span = {"started_at": instant, "ended_at": instant, "response_count": F.lit(1)}
         slot = F.floor(F.unix_micros(instant) / self.gap_micros).alias("slot")
-        return _merge_spans(_once_each(responses, "run_id", "offer_count").withColumns(as_span), slot)
+        return _merge_spans(
+            _once_each(responses, "run_id", "offer_count").withColumns(as_span), slot
+        )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         # A slot's counts only grow, so the larger of two versions is the newer.

@@ -84,7 +84,8 @@ def leg(leg_id: int, direction: str, day: int, price: int, **others) -> dict:
 def award(award_id: int, miles: int | None, **others) -> dict:
     """A stored award offer of :func:`search`, under the duration cap."""
     flight = {"miles_cost": miles, "duration_hrs": 4.0, "saved_at": at()}
-    return {"award_id": award_id, "origin": "BOS", "city_name": "Cancun"} | flight | search(**others)
+    place = {"origin": "BOS", "city_name": "Cancun"}
+    return {"award_id": award_id} | place | flight | search(**others)
 
 
 def _arrow(rows: list[dict], schema: StructType) -> pa.Table:
@@ -103,7 +104,7 @@ def write_file(path: Path, rows: list[dict], schema: StructType) -> None:
 
 
 def write_inputs(folder: Path, as_folders: bool = False, **tables: list[dict]) -> str:
-    """Write input tables, as single files or as folders that can grow; those not given are empty."""
+    """Write input tables, as files or as folders that can grow; those not given are empty."""
     for name, schema in INPUT_SCHEMAS.items():
         path = folder / f"{name}.parquet"
         write_file(path / "0.parquet" if as_folders else path, list(tables.get(name, [])), schema)

@@ -58,19 +58,24 @@ FULL = "<li>ZQ 1, 08:00 to 10:00, 2h, nonstop, 9,000 miles</li>"
 
 def test_a_long_cell_without_digits_is_read_whole():
     cell = "Nonstop " + "with a view of the sea " * 20
-    found = award_pages.extract_flights(pages(f"<tr><td>ZQ 9</td><td>{cell}</td><td>7500 mi</td></tr>"))
+    found = award_pages.extract_flights(
+        pages(f"<tr><td>ZQ 9</td><td>{cell}</td><td>7500 mi</td></tr>")
+    )
     assert values(found, "num_stops") == [0]
 
 
 def test_flights_with_few_fields_stay_beside_a_full_one():
     markup = f"<ul><li>ZQ 9, 7,500 miles</li>{FULL}<li>Nonstop</li></ul>"
-    found = values(award_pages.extract_flights(pages(markup)), "offer_seq", "miles_cost", "num_stops")
+    found = values(
+        award_pages.extract_flights(pages(markup)), "offer_seq", "miles_cost", "num_stops"
+    )
     assert found == [(0, 7_500, None), (1, 9_000, 0), (2, None, 0)]
 
 
 def test_every_layout_of_a_page_is_read_once():
     row = "<table><tr><td>ZQ 3</td><td>500 mi</td></tr></table>"
-    markup = f"<div><div><ul>{FULL}{FULL.replace('ZQ 1', 'ZQ 2')}</ul></div>{row}</div><b>Open 24 h</b>"
+    items = FULL + FULL.replace("ZQ 1", "ZQ 2")
+    markup = f"<div><div><ul>{items}</ul></div>{row}</div><b>Open 24 h</b>"
     found = award_pages.extract_flights(pages(markup))
     assert values(found, "offer_seq", "flight_numbers", "duration_hrs") == [
         (0, "ZQ 1", 2.0),

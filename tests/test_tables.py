@@ -108,7 +108,9 @@ def test_a_table_with_unmerged_updates_is_not_read_plainly(spark, awkward_dir, o
 
 @pytest.mark.parametrize("renames", range(6))
 def test_a_stopped_swap_of_partitions_happens_wholly_or_not_at_all(outputs, renames):
-    stored = outputs.publish("notes", notes((1, "old"), (2, "old"), (3, "old")), partition_by=["key"])
+    stored = outputs.publish(
+        "notes", notes((1, "old"), (2, "old"), (3, "old")), partition_by=["key"]
+    )
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
         stop_at_rename(patch, renames)
         stored.replace_partitions(notes((1, "new"), (2, "new")))
@@ -129,7 +131,9 @@ def test_rewriting_a_run_leaves_the_files_of_the_others_alone(spark, outputs):
     stored = storage.legs_by_run(outputs)
 
     def store(*rows) -> dict:
-        stored.replace_partitions(frame([row | {"run_date": may(1)} for row in rows], stored.schema))
+        stored.replace_partitions(
+            frame([row | {"run_date": may(1)} for row in rows], stored.schema)
+        )
         others = Path(stored.path).glob("run_date=2026-05-01/run_id=2/*.parquet")
         return {path: path.stat().st_mtime_ns for path in others}
 
@@ -140,7 +144,9 @@ def test_rewriting_a_run_leaves_the_files_of_the_others_alone(spark, outputs):
 
 def test_no_file_holds_two_runs_and_a_plain_read_has_no_doubles(spark, awkward_dir, outputs):
     inventory = storage.run_partitions(spark, awkward_dir, outputs.folder)
-    run_of = dict(values(spark.read.parquet(f"{awkward_dir}/stored_legs.parquet"), "leg_id", "run_id"))
+    run_of = dict(
+        values(spark.read.parquet(f"{awkward_dir}/stored_legs.parquet"), "leg_id", "run_id")
+    )
     paths = Path(outputs.path("legs_by_run")).rglob("*.parquet")
     files = [pq.ParquetFile(path).read()["leg_id"].to_pylist() for path in paths]
     assert all(len({run_of[leg_id] for leg_id in file}) == 1 for file in files)
@@ -148,7 +154,9 @@ def test_no_file_holds_two_runs_and_a_plain_read_has_no_doubles(spark, awkward_d
     assert len(leg_ids) == len(set(leg_ids)) == sum(values(inventory, "leg_count"))
 
 
-def test_the_export_is_sorted_across_files_and_replaces_itself(spark, awkward_dir, empty_dir, outputs):
+def test_the_export_is_sorted_across_files_and_replaces_itself(
+    spark, awkward_dir, empty_dir, outputs
+):
     for _ in range(2):
         count = storage.write_trips_sorted(spark, awkward_dir, outputs.folder).count()
     assert storage.write_trips_sorted(spark, empty_dir, outputs.folder).isEmpty()

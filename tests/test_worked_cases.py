@@ -1,4 +1,4 @@
-"""Results worked out by hand, each with a tie, a null and a value on a boundary where one can be."""
+"""Results worked out by hand, on ties, nulls and values that lie on a boundary."""
 
 from __future__ import annotations
 
@@ -7,7 +7,19 @@ import datetime as dt
 import pytest
 
 from fareloom.plans import analytics, award_search, ingest, pairing, search_run, storage
-from tests.rows import DESTINATIONS, at, award, leg, may, offer, response, run, search, values, write_inputs
+from tests.rows import (
+    DESTINATIONS,
+    at,
+    award,
+    leg,
+    may,
+    offer,
+    response,
+    run,
+    search,
+    values,
+    write_inputs,
+)
 
 HUGE = 2**63 - 1
 COZUMEL = {"destination": "CZM", "city_name": "Cancun"}
@@ -16,7 +28,9 @@ COZUMEL = {"destination": "CZM", "city_name": "Cancun"}
 @pytest.fixture
 def result(spark, tmp_path):
     """Run a job on the given legs and other tables."""
-    return lambda job, legs=(), **tables: job(spark, write_inputs(tmp_path, stored_legs=legs, **tables))
+    return lambda job, legs=(), **tables: job(
+        spark, write_inputs(tmp_path, stored_legs=legs, **tables)
+    )
 
 
 def out(leg_id: int, day: int, price: int, **others) -> dict:
@@ -28,7 +42,14 @@ def back(leg_id: int, day: int, price: int, **others) -> dict:
 
 
 def test_fare_calendar(result):
-    legs = [out(1, 1, 0), out(2, 20, 5), back(3, 3, 1), back(4, 4, 30), back(5, 7, 30), back(6, 8, 1)]
+    legs = [
+        out(1, 1, 0),
+        out(2, 20, 5),
+        back(3, 3, 1),
+        back(4, 4, 30),
+        back(5, 7, 30),
+        back(6, 8, 1),
+    ]
     assert values(result(pairing.fare_calendar, legs)) == [
         (1, "CUN", may(1), 0, 30, None, None, 30, 30, 3),
         (1, "CUN", may(20), 5, None, None, None, None, None, None),
@@ -40,13 +61,27 @@ def test_trips_and_unpaired_departures_cover_every_try_even_if_a_sum_overflows(r
     statuses = [(5, "error"), (5, "error"), (6, "error"), (6, None)]
     ledger = [search("return", day, status=status) for day, status in statuses]
     unpaired = result(pairing.unpaired_departures, legs, progress_keys=ledger)
-    assert values(unpaired, "trip_days", "reason") == [(4, "failed"), (5, "no_flights"), (6, "not_searched")]
+    assert values(unpaired, "trip_days", "reason") == [
+        (4, "failed"),
+        (5, "no_flights"),
+        (6, "not_searched"),
+    ]
     assert values(result(pairing.match_returns, legs), "trip_days", "total_price") == [(3, None)]
 
 
 def test_a_sum_that_overflows_never_counts_as_cheap(result):
-    legs = [out(1, 1, 9), out(2, 2, 9), back(3, 4, HUGE), back(4, 5, 1), back(5, 5, HUGE, **COZUMEL)]
-    assert values(result(pairing.top_trips, legs), "rank", "total_price") == [(1, 10), (2, 10), (3, None)]
+    legs = [
+        out(1, 1, 9),
+        out(2, 2, 9),
+        back(3, 4, HUGE),
+        back(4, 5, 1),
+        back(5, 5, HUGE, **COZUMEL),
+    ]
+    assert values(result(pairing.top_trips, legs), "rank", "total_price") == [
+        (1, 10),
+        (2, 10),
+        (3, None),
+    ]
     assert values(result(pairing.same_carrier_trips, legs), "total_price") == [10]
     assert values(result(pairing.price_duration_frontier, legs), "total_price") == [10]
     assert values(result(pairing.flexible_date_savings, legs), "best_price") == [10, 10, 10]
@@ -56,7 +91,11 @@ def test_a_sum_that_overflows_never_counts_as_cheap(result):
 
 def test_flexible_date_savings(result):
     prices = {1: 50, 2: 90, 3: 50, 6: 70, 7: 60}
-    legs = [row for day, price in prices.items() for row in (out(day, day, price), back(-day, day + 3, 0))]
+    legs = [
+        row
+        for day, price in prices.items()
+        for row in (out(day, day, price), back(-day, day + 3, 0))
+    ]
     found = result(pairing.flexible_date_savings, legs).where("trip_days = 3")
     assert values(found, "depart_date", "best_depart_date", "saving") == [
         (may(1), may(1), 0),
@@ -74,7 +113,9 @@ def test_budget_carrier_premium(result):
         *[back(4, 5, 5, airline="Aero, FRONTIER"), back(5, 5, 30)],
         back(6, 6, 1, airline="spirit"),
     ]
-    assert values(result(pairing.budget_carrier_premium, legs)) == [(1, "CUN", 3, 1, 1, 101, 110, 12.5)]
+    assert values(result(pairing.budget_carrier_premium, legs)) == [
+        (1, "CUN", 3, 1, 1, 101, 110, 12.5)
+    ]
 
 
 def test_nonstop_daytime_trips(result):
@@ -87,7 +128,9 @@ def test_nonstop_daytime_trips(result):
         back(6, 4, 1, departure_time="6:00 PM"),
         back(7, 4, 2, departure_time="5:59 PM"),
     ]
-    assert values(result(pairing.nonstop_daytime_trips, legs)) == [(1, "CUN", may(1), 3, 4, 7, 42, 31)]
+    assert values(result(pairing.nonstop_daytime_trips, legs)) == [
+        (1, "CUN", may(1), 3, 4, 7, 42, 31)
+    ]
 
 
 def test_open_jaw_trips(result):
@@ -100,9 +143,19 @@ def test_open_jaw_trips(result):
 
 
 def test_same_carrier_trips(result):
-    legs = [out(1, 2, 10, airline=" AÉRO "), out(2, 1, 10, airline="Aéro"), out(3, 1, 1, airline=None)]
-    legs += [back(4, 7, 5, airline="aéro"), back(5, 7, 1, airline="Aéro, Jet"), back(6, 7, 1, airline=None)]
-    assert values(result(pairing.same_carrier_trips, legs)) == [(1, "CUN", "aéro", may(1), 6, 15, 2)]
+    legs = [
+        out(1, 2, 10, airline=" AÉRO "),
+        out(2, 1, 10, airline="Aéro"),
+        out(3, 1, 1, airline=None),
+    ]
+    legs += [
+        back(4, 7, 5, airline="aéro"),
+        back(5, 7, 1, airline="Aéro, Jet"),
+        back(6, 7, 1, airline=None),
+    ]
+    assert values(result(pairing.same_carrier_trips, legs)) == [
+        (1, "CUN", "aéro", may(1), 6, 15, 2)
+    ]
 
 
 def test_alternative_leg_pairs(result):
@@ -149,7 +202,11 @@ def test_current_fares_upsert(result):
 
 def test_freshest_round_trips(result):
     legs = [seen(1, 1, 10), seen(2, 3, 60), seen(3, 3, 60, airline=None), seen(4, 4, 0)]
-    legs += [back(5, 7, 5, run_id=2, saved_at=at(days=2)), back(6, 8, 1), back(7, 4, 1, origin="JFK")]
+    legs += [
+        back(5, 7, 5, run_id=2, saved_at=at(days=2)),
+        back(6, 8, 1),
+        back(7, 4, 1, origin="JFK"),
+    ]
     found = result(analytics.freshest_round_trips, legs)
     assert values(found) == [("BOS", "CUN", may(1), 6, 60, 5, 65, at(days=2))]
 
@@ -177,11 +234,18 @@ def test_cash_versus_miles(result):
     offers += [award(4, 8000, saved_at=at(days=2)), award(6, 9000, day=2)]
     legs = [seen(1, 1, 10), seen(2, 2, 200), seen(3, 2, 300), seen(4, 3, 1)]
     found = result(award_search.cash_versus_miles, legs, award_offers=offers)
-    assert values(found, *found.columns[4:]) == [(4, 8000, at(days=2), 200, 2.5), (6, 9000, None, None, None)]
+    assert values(found, *found.columns[4:]) == [
+        (4, 8000, at(days=2), 200, 2.5),
+        (6, 9000, None, None, None),
+    ]
 
 
 def test_carrier_share(result):
-    legs = [out(1, 1, 10, airline="Aero, JET,"), out(2, 1, 10, airline=" jet"), out(3, 1, 11, airline="Sky")]
+    legs = [
+        out(1, 1, 10, airline="Aero, JET,"),
+        out(2, 1, 10, airline=" jet"),
+        out(3, 1, 11, airline="Sky"),
+    ]
     legs += [out(4, 2, 0, airline=None), out(5, 2, 10)]
     assert values(result(analytics.carrier_share, legs)) == [
         ("CUN", "aero", 2, 1, 0.5),
@@ -231,7 +295,9 @@ def test_run_summary(result):
     ledger = [search(day=2), search(day=2), search(day=3), search("return", 8), search("return", 9)]
     ledger += [search("Outbound"), search(destination="SJU")]
     tables = {"search_runs": [*runs, run(3, end_date=None)], "progress_keys": ledger}
-    found = result(search_run.run_summary, [out(1, 1, 5), back(2, 4, 5)], destinations=DESTINATIONS, **tables)
+    found = result(
+        search_run.run_summary, [out(1, 1, 5), back(2, 4, 5)], destinations=DESTINATIONS, **tables
+    )
     assert values(found) == [(1, 1, may(1), may(2), 2, 8, 6, 1), (2, 0, may(1), may(2), 2, 0, 0, 0)]
 
 
@@ -240,7 +306,10 @@ def test_reusable_fares(result):
     legs = [seen(1, -3, 70), seen(2, -3, 70), out(3, 1, 1, saved_at=at() + tick)]
     legs += [out(4, 2, 5, saved_at=at(days=-3) - tick), back(5, 8, 40), back(6, 7, 0)]
     found = result(analytics.reusable_fares, legs, search_runs=[run(7)], destinations=DESTINATIONS)
-    assert values(found, "flight_date", "fare", "age_hours") == [(may(1), 70, 72.0), (may(8), 40, 0.0)]
+    assert values(found, "flight_date", "fare", "age_hours") == [
+        (may(1), 70, 72.0),
+        (may(8), 40, 0.0),
+    ]
 
 
 def test_deal_ratings(result):

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fareloom.operators import report, trips
 from fareloom.schemas import TRIP
-from fareloom.session import checkpoint
+from fareloom.session import checkpoint, together
 from fareloom.settings import DEFAULTS, Settings
 from fareloom.sources import CSV, Dataset, Inputs, Outputs
 
@@ -15,8 +15,12 @@ def publish_report(outputs: Outputs, rows: DataFrame, name: str = "report") -> D
     """Store report rows by variant and in reading order: typed, and as CSV for a spreadsheet."""
     # A checkpoint forgets that it is sorted, and the writer would then sort by variant alone.
     ordered = checkpoint(report.order_report(rows)).sortWithinPartitions(*report.READING_ORDER)
-    _export_report(outputs, ordered, name)
-    return outputs.publish(name, ordered, partition_by=["variant"])
+    stored, _ = together(
+        outputs.spark,
+        lambda: outputs.publish(name, ordered, partition_by=["variant"]),
+        lambda: _export_report(outputs, ordered, name),
+    )
+    return stored
 
 
 def _export_report(outputs: Outputs, ordered: DataFrame, name: str = "report") -> Dataset:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from fareloom.operators import archives, report, trips
 from fareloom.operators.grouping import spread
 from fareloom.plans.reports import publish_report
-from fareloom.schemas import SEARCH_RUNS
-from fareloom.session import checkpoint, no_rows
+from fareloom.schemas import SEARCH_RUNS, TRIPS
+from fareloom.session import checkpoint, no_rows, together
 from fareloom.settings import DEFAULTS, Settings
 from fareloom.sources import CSV, Inputs, Outputs
 
@@ -65,7 +65,11 @@ def rebuild_run_folders(
     found = report.all_airline_trips(variants)
     # However many legs a run has, its destinations and days bound its trips.
     by_run = spread(found, "run_id").sortWithinPartitions("run_id", *trips.trip_order())
-    outputs.publish("archived_trips_csv", by_run, file_format=CSV, partition_by=["run_id"])
+    export = outputs.dataset("archived_trips_csv", TRIPS, file_format=CSV, partition_by=["run_id"])
     rows = report.fare_report(variants, no_rows(spark, SEARCH_RUNS), settings)
-    publish_report(outputs, rows, "archived_report")
+    together(
+        spark,
+        lambda: publish_report(outputs, rows, "archived_report"),
+        lambda: export.replace(by_run),
+    )
     return trips.top_trips(found, settings)

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -75,3 +77,13 @@ def scratch_table(rows: DataFrame, *partition_by: str) -> DataFrame:
     path = scratch_folder(spark)
     rows.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def together(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run writes that do not depend on each other at the same time, and return their results.
+
+    One write's last tasks then no longer leave the cluster idle. An error is raised once all ended.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]

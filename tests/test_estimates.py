@@ -94,7 +94,7 @@ def test_the_price_model_beats_route_medians_and_can_be_reused(spark, sample_dir
     [reported] = values(outputs.read("fare_price_errors"), "model_error", "baseline_error")
     assert reported == pytest.approx((errors["model"], errors["baseline"]), rel=0.01)
 
-    [version] = folders.names_in(spark, outputs.path("models/fare_price"))
+    [version] = folders.Folder.at(spark, outputs.path("models/fare_price")).names()
     model = FarePriceModel.load(outputs.path(f"models/fare_price/{version}"))
     unseen = leg(1, "sideways", 900, 1, origin="?", airline=None, duration_hrs=math.nan)
     [price] = values(model.score(frame([unseen], schemas.STORED_LEGS)), "predicted_price")

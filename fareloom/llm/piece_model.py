@@ -5,6 +5,7 @@ from __future__ import annotations
 import heapq
 import os
 from collections.abc import Callable
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -177,30 +178,34 @@ class PieceModel:
             propose(left, merged, grid[later])
         symbols[places[used]] = grid[used]
 
+    @cached_property
+    def _merges(self) -> dict[int, tuple[int, int]]:
+        return dict(zip(self._pairs.tolist(), zip(self._ranks.tolist(), self._products.tolist())))
+
     def _merge_alone(self, symbols: np.ndarray, start: int, length: int, skip) -> None:
         """Run one long pre-token's agenda as a heap, in time that grows with its length alone."""
-        row = np.concatenate([[self._unknown], symbols[start : start + length], [self._unknown]])
-        after, before = np.arange(1, length + 3), np.arange(-1, length + 1)
-        agenda: list[list[int]] = []
-
-        def propose(cells: np.ndarray) -> None:
-            left, right = row[cells], row[after[cells]]
-            found = self._find(left, right)
-            wanted = found >= 0
-            if skip:
-                wanted &= ~skip(start + cells - 1, self._products[found])
-            entries = np.stack([self._ranks[found], cells, left, right, self._products[found]], 1)
-            for entry in entries[wanted].tolist():
-                heapq.heappush(agenda, entry)
+        row = [self._unknown, *symbols[start : start + length].tolist(), self._unknown]
+        after, before = list(range(1, length + 3)), list(range(-1, length + 1))
+        agenda: list[tuple[int, ...]] = []
+
+        def propose(cell: int) -> None:
+            left, right = row[cell], row[after[cell]]
+            if merge := self._merges.get(left * self.size + right):
+                heapq.heappush(agenda, (merge[0], cell, left, right, merge[1]))
 
-        propose(np.arange(1, length))
+        for cell in range(1, length):
+            propose(cell)
         while agenda:
             _, cell, left, right, product = heapq.heappop(agenda)
-            if row[cell] == left and row[after[cell]] == right:
-                row[cell], row[after[cell]] = product, _GONE
-                after[cell] = after[after[cell]]
-                before[after[cell]] = cell
-                propose(np.array([before[cell], cell]))
+            if row[cell] != left or row[after[cell]] != right:
+                continue
+            if skip and skip(np.array([start + cell - 1]), np.array([product]))[0]:
+                continue
+            row[cell], row[after[cell]] = product, _GONE
+            after[cell] = after[after[cell]]
+            before[after[cell]] = cell
+            propose(before[cell])
+            propose(cell)
         symbols[start : start + length] = row[1:-1]
 
     def _with_byte_fallback(self, characters: Ragged, symbols: np.ndarray) -> Ragged:

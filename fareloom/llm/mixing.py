@@ -130,7 +130,8 @@ def _source_key() -> Column:
 
 
 def _size_class(size: Column) -> Column:
-    return F.when(size > 0, F.length(F.bin(size))).otherwise(0)
+    """The number of binary digits. ``size`` occurs once, since it may be a scan of the text."""
+    return F.length(F.bin(2 * F.coalesce(size, F.lit(0)) + 1)) - 1
 
 
 def _lot(mix: Mix) -> Column:

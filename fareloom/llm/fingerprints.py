@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fareloom.llm.frames import bind, record, with_fields
+from fareloom.functions.text import bind
+from fareloom.llm.frames import record, with_fields
 
 ROWS = 3
 DEFAULT_WIDTH = 16

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import math
 import uuid
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fareloom.operators.grouping import top_n
+from fareloom.session import scratch_table
+
 WHITE_SPACE = r"\x20\x09-\x0D"
 MAX_BROADCAST_BYTES = 32 << 20
+_DRAWS = 1 << 52
 
 
 def text_or_empty(name: str = "text") -> Column:
@@ -22,11 +26,6 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(text, f"[{WHITE_SPACE}]+"), "")
 
 
-def bind(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` computed once however often lambdas in ``body`` use it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def record(**fields: Column) -> Column:
     """A struct with the given field names."""
     return F.struct(*[value.alias(name) for name, value in fields.items()])
@@ -53,6 +52,18 @@ def broadcast_if_small(rows: DataFrame, n_bytes: int) -> DataFrame:
     return F.broadcast(rows) if n_bytes <= MAX_BROADCAST_BYTES else rows
 
 
-def seeded_sample(keys: DataFrame, size: int, seed: int) -> DataFrame:
-    """At most ``size`` of the narrow rows ``keys``, chosen by a hash of ``doc_id``, to join to."""
-    return F.broadcast(keys.orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id").limit(size))
+def seeded_sample(keys: DataFrame, size: int, seed: int, stratum: Column) -> DataFrame:
+    """In each ``stratum``, the ``size`` rows with the lowest hash ``draw`` of ``doc_id``, ranked.
+
+    ``keys`` must be narrow and have each id once per stratum. Rows whose draw is ten standard
+    deviations too high to be chosen are left out before ranking, so no task gets more than a few
+    times ``size`` rows.
+    """
+    draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(_DRAWS))
+    drawn = scratch_table(keys.withColumns({"draw": draw, "stratum": stratum}))
+    counts = scratch_table(drawn.groupBy("stratum").count())
+    enough = size + 10 * math.sqrt(size) + 50
+    likely = drawn.join(broadcast_if_small(counts, 128 * counts.count()), "stratum").where(
+        F.col("draw") / _DRAWS * F.col("count") <= enough
+    )
+    return top_n(likely, ["stratum"], ["draw", "doc_id"], size).drop("stratum", "count")

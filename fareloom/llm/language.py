@@ -14,12 +14,12 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareloom.llm.arrays import GOLDEN, Ragged, code_points, offsets_of, scramble, split_words
+from fareloom.llm.arrays import GOLDEN, Ragged, code_points, offsets_of, scramble, spans_within, split_words
 from fareloom.llm.crf import Chains, LinearChain, fit_linear_chain
-from fareloom.llm.frames import words
+from fareloom.llm.frames import seeded_sample, words
 from fareloom.llm.tasks import Columns, valid_text, with_computed
 
 UNDETERMINED = "und"
@@ -121,16 +121,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def _training_sample(docs: DataFrame, training: LanguageTraining) -> pa.Table:
     """Documents are chosen by their ids alone, so that no text is shuffled."""
     usable = docs.select("doc_id", "lang", "text").dropna().where(F.col("text").rlike(r"\p{L}"))
-    draw = F.xxhash64("doc_id", F.lit(training.seed)).alias("draw")
-    turn = F.dense_rank().over(Window.partitionBy("lang").orderBy("draw"))
-    chosen = (
-        usable.select("doc_id", "lang", draw)
-        .withColumn("turn", turn)
-        .where(F.col("turn") <= training.documents_per_language)
-        .distinct()
-        .orderBy("turn", "lang")
-        .limit(training.max_documents)
-    )
+    keys = usable.select("doc_id", "lang").distinct()
+    ranked = seeded_sample(keys, training.documents_per_language, training.seed, F.col("lang"))
+    chosen = ranked.orderBy("rank", "lang").limit(training.max_documents)
     spare = F.greatest(F.size("words") - training.words_per_document, F.lit(0))
     run = F.slice("words", (F.pmod("draw", spare + 1) + 1).cast("int"), training.words_per_document)
     bounded = F.transform(run, lambda word: F.left(word, F.lit(_MAX_TRAINING_WORD)))

@@ -112,9 +112,10 @@ def train_quality_model(
     conflicting ones are averaged, and a repeated document counts once. With no example, every
     score is one half.
     """
-    marks = labels.select("doc_id", "quality").dropna().join(docs.select("doc_id"), "doc_id", "semi")
-    marks = marks.groupBy("doc_id").agg(F.avg("quality").alias("label"))
-    examples = docs.select("doc_id", "text").join(seeded_sample(marks, max_examples, seed), "doc_id")
+    marks = labels.dropna(subset="quality").groupBy("doc_id").agg(F.avg("quality").alias("label"))
+    present = marks.join(docs.select("doc_id"), "doc_id", "left_semi")
+    chosen = seeded_sample(present, max_examples, seed, stratum=F.lit(0))
+    examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
     def measure(chunk: pa.RecordBatch) -> Columns:
         statistics = list(document_statistics(chunk["text"]))

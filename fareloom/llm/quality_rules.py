@@ -13,8 +13,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fareloom.functions.text import bind
 from fareloom.llm import robust
-from fareloom.llm.frames import WHITE_SPACE, bind, broadcast_if_small, record, text_or_empty, words
+from fareloom.llm.frames import WHITE_SPACE, broadcast_if_small, record, text_or_empty, words
 from fareloom.session import scratch_table
 
 _SYMBOLS = "[#*$%&|<>]+"

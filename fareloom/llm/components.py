@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareloom.llm.frames import broadcast_if_small, record
+from fareloom.operators.grouping import join_group_figures
 from fareloom.session import scratch_table
 
 
@@ -43,7 +44,7 @@ def _lowest_parents(edges: DataFrame, name: str) -> DataFrame:
 def _large_star(edges: DataFrame, n_nodes: int) -> DataFrame:
     """Hang each node's larger neighbours on its smallest neighbour."""
     lowest = broadcast_if_small(_lowest_parents(edges, "parent"), 32 * n_nodes)
-    return edges.join(lowest, "parent", "left").select(
+    return join_group_figures(edges, lowest, ["parent"], "left").select(
         "node", F.coalesce("lowest", "parent").alias("parent")
     )
 
@@ -53,7 +54,7 @@ def _small_star(edges: DataFrame, n_nodes: int) -> DataFrame:
     lowest = broadcast_if_small(_lowest_parents(edges, "node"), 32 * n_nodes)
     moved = F.when(F.col("parent") == F.col("lowest"), F.col("node")).otherwise(F.col("parent"))
     return (
-        edges.join(lowest, "node")
+        join_group_figures(edges, lowest, ["node"])
         .select(moved.alias("node"), F.col("lowest").alias("parent"))
         .distinct()
     )

@@ -5,8 +5,10 @@
    trees' leaves, and a scan proposes the neighbours with the longest common prefix. Where leaves
    are crowded, regions are cut deeper, so a document has few partners however many copies exist.
 3. Every candidate is confirmed on the full shingle sets, and the links form components.
-4. Cutting deeper loses nothing: a crowd that still spans several components is compared exactly,
-   in tiles of bounded size that return only the links that join components.
+4. Cutting deeper loses nothing. In a crowd that still spans several components, counting shingles
+   first rules out the documents that have too much of their own to be linked, such as pages that
+   only share boilerplate. The rest are compared exactly, in tiles of bounded size that return
+   only the links that join components.
 
 So any two documents that share the shortest prefix in any tree are either compared or connected
 anyway. Sets are compared by 64-bit shingle hashes. Every step is stored in the shared folder.
@@ -25,6 +27,7 @@ from fareloom.llm.components import connected_components
 from fareloom.llm.frames import broadcast_if_small
 from fareloom.llm.minhash import Forest
 from fareloom.llm.tasks import Columns, map_chunks, valid_text
+from fareloom.operators.grouping import join_group_figures
 from fareloom.session import scratch_table
 
 #: A tile compares two blocks of about this many shingles, counting some more for each document.
@@ -56,9 +59,13 @@ def near_duplicate_groups(
     pairs = scratch_table(_candidate_pairs(leaves, crowds))
     sets = scratch_table(_sets_of_candidates(texts, pairs, forest))
     found = connected_components(_confirmed(pairs, sets, forest))
-    merged = connected_components(_links_within_crowds(crowds, sets, found, forest, block_shingles))
+    grouped = _relabel(representatives.withColumn("label", F.col("doc_id")), found)
+    unsettled = scratch_table(_split_crowds(crowds, sets, found))
+    if not unsettled.isEmpty():
+        doubtful = scratch_table(_could_be_linked(unsettled, sets, forest))
+        further = _links_within_crowds(doubtful, sets, forest, block_shingles)
+        grouped = _relabel(grouped, connected_components(further))
 
-    grouped = _relabel(_relabel(representatives.withColumn("label", F.col("doc_id")), found), merged)
     duplicated = scratch_table(
         grouped.where((F.col("n_copies") > 1) | (F.col("label") != F.col("doc_id"))).select(
             "digest", "label"
@@ -136,7 +143,7 @@ def _crowds_by_hub(leaves: DataFrame) -> DataFrame:
         .agg(F.max_by("doc_id", F.struct("all_depths", "doc_id")).alias("hub"))
     )
     return (
-        members.join(broadcast_if_small(hubs, n_bytes), "crowd")
+        join_group_figures(members, broadcast_if_small(hubs, n_bytes), ["crowd"])
         .where(F.col("doc_id") != F.col("hub"))
         .select("doc_id", "hub")
         .distinct()
@@ -187,20 +194,57 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, forest: Forest) -> DataFrame:
     return map_chunks(pairs, confirm, "a long, b long")
 
 
+def _split_crowds(crowds: DataFrame, sets: DataFrame, components: DataFrame) -> DataFrame:
+    """The members of crowds that span several components, with their component as ``label``."""
+    labelled = _relabel(crowds.withColumn("label", F.col("doc_id")), components)
+    members = labelled.join(_small(sets.select("doc_id", "n_shingles"), 32), "doc_id")
+    split = scratch_table(
+        members.groupBy("hub")
+        .agg(F.min("n_shingles").alias("smallest"), (F.min("label") < F.max("label")).alias("split"))
+        .where("split")
+        .drop("split")
+    )
+    return members.join(_small(split, 32), "hub")
+
+
+def _could_be_linked(members: DataFrame, sets: DataFrame, forest: Forest) -> DataFrame:
+    """Leave out the members that cannot share enough with any document of another component.
+
+    They can share only shingles that occur in more than one component. Those are counted by
+    aggregation alone, so a shingle that every document has costs no more than a rare one.
+    """
+
+    def spell_out(chunk: pa.RecordBatch) -> Columns:
+        held = _unpacked(chunk["shingles"])
+        return {"label": chunk["label"].take(held.owners()), "shingle": held.values.view(np.int64)}
+
+    labels = scratch_table(members.select("doc_id", "label").distinct())
+    labelled = sets.join(_small(labels, 32), "doc_id").select("label", "shingles")
+    held = map_chunks(labelled, spell_out, "label long, shingle long").distinct()
+    alone = held.groupBy("shingle").agg(F.min("label").alias("label"), F.count("*").alias("n"))
+    common = (
+        held.select("label", F.lit(1).alias("change"))
+        .union(alone.where("n = 1").select("label", F.lit(-1)))
+        .groupBy("label")
+        .agg(F.sum("change").alias("n_common"))
+    )
+    shared = F.least("n_common", "n_shingles")
+    sizes = F.col("n_shingles") + F.greatest("smallest", shared)
+    bounded = members.join(_small(scratch_table(common), 32), "label")
+    return bounded.where(forest.links(shared, sizes)).select("hub", "doc_id", "label", "n_shingles")
+
+
 def _links_within_crowds(
-    crowds: DataFrame, sets: DataFrame, components: DataFrame, forest: Forest, block_shingles: int
+    members: DataFrame, sets: DataFrame, forest: Forest, block_shingles: int
 ) -> DataFrame:
     """Links between the components that a crowd is still split into.
 
     The crowd's largest component and its strays are hashed into blocks of their own. Each block
     of strays meets every block, but the largest component is never compared with itself.
     """
-    weights = sets.select("doc_id", (F.col("n_shingles") + _DOCUMENT_SHINGLES).alias("weight"))
-    members = _relabel(crowds.withColumn("label", F.col("doc_id")), components)
     split = scratch_table(
-        members.join(weights, "doc_id")
-        .groupBy("hub", "label")
-        .agg(F.sum("weight").alias("weight"))
+        members.groupBy("hub", "label")
+        .agg(F.sum(F.col("n_shingles") + _DOCUMENT_SHINGLES).alias("weight"))
         .groupBy("hub")
         .agg(
             F.max_by("label", F.struct("weight", "label")).alias("largest"),
@@ -209,9 +253,6 @@ def _links_within_crowds(
         )
         .where("stray_blocks > 0")
     )
-    if split.isEmpty():
-        return split.select(F.col("hub").alias("a"), F.col("hub").alias("b"))
-
     strays, mains, mixed = F.col("stray_blocks"), F.col("main_blocks"), F.xxhash64("doc_id")
     stray = F.col("label") != F.col("largest")
     block = F.when(stray, F.pmod(mixed, strays)).otherwise(strays + F.pmod(mixed, mains))

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from fareloom.llm import minhash, near_duplicates, queries, queries_sql
+from fareloom.llm import frames, minhash, near_duplicates, queries, queries_sql
 from fareloom.llm.components import connected_components
 from fareloom.llm.minhash import Forest
 from tests.comparing import assert_same_rows, run_sql
@@ -119,7 +119,25 @@ def test_no_link_is_lost_in_a_crowd_of_almost_linked_texts(spark, monkeypatch):
     assert {i: row["component_id"] for i, row in by_id(result).items()} == wanted
 
 
-def test_dropping_keeps_the_first_of_each_group_with_all_its_columns(spark):
+def test_pages_that_only_share_boilerplate_are_never_compared_in_tiles(spark, monkeypatch):
+    compared, links_within_crowds = [], near_duplicates._links_within_crowds
+
+    def watched(members, *others):
+        compared.append(members.count())
+        return links_within_crowds(members, *others)
+
+    monkeypatch.setattr(near_duplicates, "_links_within_crowds", watched)
+    pages = [" ".join(numbered("menu", 0, 84) + numbered(f"p{n}w", 0, 20)) for n in range(300)]
+    twins = [f"{page} more" for page in pages[:100]]
+    result = by_id(near_duplicates.near_duplicate_groups(texts_frame(spark, pages + twins)))
+    assert [result[n]["component_id"] for n in range(400)] == [*range(300), *range(100)]
+    assert compared == [0]
+
+
+def test_dropping_keeps_the_first_of_each_group_with_all_its_columns(spark, monkeypatch, configure):
+    # As on a corpus too large for any broadcast.
+    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", -1)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     base = numbered("w", 0, 200)
     family = [variant(base, {place}, "x") for place in range(200)]
     docs = with_clashes(texts_frame(spark, [None, None, *family, "another text"]), "kept")

@@ -11,6 +11,7 @@ import numpy as np
 from fareloom.llm.arrays import Ragged
 
 _LANE_STEPS = 256
+_LEAST_LOG_ODDS = -50
 
 
 class Chains(NamedTuple):
@@ -27,21 +28,30 @@ class LinearChain:
     weights: np.ndarray
     transitions: np.ndarray
 
-    def marginals(self, chains: Chains) -> tuple[np.ndarray, np.ndarray]:
-        """By forward-backward: each item's label probabilities, and the expected transitions."""
+    def marginals(self, chains: Chains) -> np.ndarray:
+        """Each item's label probabilities given its whole sequence, by forward-backward."""
+        joint, _, from_later = self._forward_backward(chains)
+        joint *= from_later
+        return joint / (joint @ np.ones((joint.shape[1], 1), joint.dtype))
+
+    def expected_transitions(self, chains: Chains) -> np.ndarray:
+        """How often each label is expected to follow each other."""
+        so_far, evidence, from_later = self._forward_backward(chains)
+        later, moves = np.flatnonzero(chains.items.places()), np.exp(self.transitions)
+        behind, ahead = so_far[later - 1], evidence[later] * from_later[later]
+        return behind.T @ (ahead / (behind @ moves * ahead).sum(axis=1, keepdims=True)) * moves
+
+    def _forward_backward(self, chains: Chains) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """What speaks for each label of an item: all up to it, it alone, and all after it."""
         features, items = chains
-        scores = features.having(self.weights.take(features.values, axis=0)).reduce().astype(float)
-        evidence = np.exp(scores - scores.max(axis=1, keepdims=True)).take(items.values, axis=0)
+        scores = features.having(self.weights.take(features.values, axis=0)).reduce()
+        # The floor keeps numbers in the range where arithmetic is fast.
+        odds = np.exp(np.maximum(scores - scores.max(axis=1, keepdims=True), _LEAST_LOG_ODDS))
+        evidence, moves = odds.take(items.values, axis=0), np.exp(self.transitions, dtype=odds.dtype)
         edges = np.zeros(len(evidence) + 1, bool)
         edges[items.offsets] = True
-        moves, ones = np.exp(self.transitions), np.ones((len(self.transitions), 1))
-
         so_far = _messages(evidence, edges[:-1], moves) * evidence
-        from_later = _messages(evidence[::-1], edges[:0:-1], moves.T)[::-1]
-        joint = so_far * from_later
-        ahead = evidence[1:] * from_later[1:]
-        weight = ~edges[1:-1, None] / ((so_far[:-1] @ moves * ahead) @ ones)
-        return joint / (joint @ ones), so_far[:-1].T @ (ahead * weight) * moves
+        return so_far, evidence, _messages(evidence[::-1], edges[:0:-1], moves.T)[::-1]
 
 
 def _messages(evidence: np.ndarray, restarts: np.ndarray, moves: np.ndarray) -> np.ndarray:
@@ -54,10 +64,10 @@ def _messages(evidence: np.ndarray, restarts: np.ndarray, moves: np.ndarray) ->
     n, labels = evidence.shape
     lanes = max(1, -(-n // _LANE_STEPS))
     filling = lanes * _LANE_STEPS - n
-    filled = np.pad(evidence, ((0, filling), (0, 0)), constant_values=1)
-    by_step = np.ascontiguousarray(filled.reshape(lanes, _LANE_STEPS, labels).swapaxes(0, 1))
+    by_step = np.pad(evidence, ((0, filling), (0, 0)), constant_values=1)
+    by_step = np.ascontiguousarray(by_step.reshape(lanes, _LANE_STEPS, labels).swapaxes(0, 1))
     starting = [np.flatnonzero(row) for row in np.pad(restarts, (0, filling)).reshape(lanes, -1).T]
-    messages, entering, ones = np.empty_like(by_step), np.ones((lanes, labels)), np.ones_like(moves)
+    messages, entering, ones = np.empty_like(by_step), np.ones_like(by_step[0]), np.ones_like(moves)
     while True:
         message = entering.copy()
         for step, seen in enumerate(by_step):
@@ -65,7 +75,7 @@ def _messages(evidence: np.ndarray, restarts: np.ndarray, moves: np.ndarray) ->
             messages[step] = message
             belief = message * seen
             message = (belief @ moves) / (belief @ ones)
-        if np.allclose(message[:-1], entering[1:], rtol=1e-12, atol=0):
+        if np.allclose(message[:-1], entering[1:], rtol=100 * np.finfo(moves.dtype).eps, atol=0):
             return messages.swapaxes(0, 1).reshape(-1, labels)[:n]
         entering[1:] = message[:-1]
 
@@ -85,8 +95,8 @@ def fit_linear_chain(
     weight_history, move_history = np.full_like(model.weights, 16), np.ones_like(model.transitions)
     for chains, labels in [*batches] * epochs:
         features, items = chains
-        expected, expected_moves = model.marginals(chains)
-        errors = np.eye(n_labels)[labels] - expected
+        expected_moves = model.expected_transitions(chains)
+        errors = np.eye(n_labels)[labels] - model.marginals(chains)
         owners = features.owners()
         for label in range(n_labels):
             by_item = np.bincount(items.values, errors[:, label], len(features.lengths))

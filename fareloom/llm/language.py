@@ -8,6 +8,7 @@ code-switched sequences. A document's language is the one with the most expected
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
 
@@ -25,6 +26,9 @@ from fareloom.llm.tasks import Columns, valid_text, with_computed
 UNDETERMINED = "und"
 _FEATURE_BITS = 17
 _GRAM_SIZES = 3
+_LETTERS_AT_ONCE = 1 << 16
+# Memory grows with the text times the number of languages.
+_LABELLED_BYTES_AT_ONCE = 8 << 20
 _MAX_TRAINING_WORD = 200
 _RUNS_PER_SEQUENCE = 4
 _RUNS_PER_BATCH = 256
@@ -100,8 +104,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         if not model.languages:
             return {"lang_pred": [UNDETERMINED] * n, "score": np.zeros(n), "spans": [[]] * n}
         letters, items, places = _lettered_words(chunk["text"])
-        chances, _ = model.chain.marginals(Chains(_features(letters, model.lexicons), items))
-        shares = items.having(chances).reduce() / np.maximum(items.lengths, 1)[:, None]
+        chances = model.chain.marginals(Chains(_features(letters, model.lexicons), items))
+        shares = items.having(chances.astype(float)).reduce() / items.lengths.clip(1)[:, None]
         names = pa.array([*model.languages, UNDETERMINED])
         best = np.where(items.lengths > 0, shares.argmax(axis=1), len(model.languages))
 
@@ -111,7 +115,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         spans = pa.StructArray.from_arrays(fields, ["lang", "first_word", "last_word"])
         return {
             "lang_pred": names.take(best),
-            "score": shares.max(axis=1).round(6),
+            "score": shares.max(axis=1).round(4),
             "spans": pa.LargeListArray.from_arrays(np.searchsorted(edges, items.offsets), spans),
         }
 
@@ -161,24 +165,32 @@ def _most_frequent(hashes: np.ndarray, size: int) -> np.ndarray:
     return distinct[commonest[counts[commonest] > 1]]
 
 
-def _features(letters: Ragged, lexicons: list[np.ndarray]) -> Ragged:
-    """Each word's features: itself, its n-grams, prefixes and suffixes, and its lexicons."""
+def _feature_kinds(letters: Ragged, lexicons: list[np.ndarray]) -> Iterator[tuple]:
+    """For each kind of feature, the words that have one and the slots of its weights."""
     owners, places, hashes = letters.owners(), letters.places(), _word_hashes(letters)
-    room = np.repeat(letters.lengths, letters.lengths) - places
+    first, room = places == 0, np.repeat(letters.lengths, letters.lengths) - places
 
     def slots(keys: np.ndarray, kind: int) -> np.ndarray:
         return scramble(keys * GOLDEN + np.uint64(kind)) >> np.uint64(64 - _FEATURE_BITS)
 
-    found = [(np.arange(len(hashes)), slots(hashes, 0))]
+    yield np.arange(len(hashes)), slots(hashes, 0)
     grams = np.zeros(len(owners), np.uint64)
     for size in range(1, _GRAM_SIZES + 1):
         grams = (grams << np.uint64(21)) | np.roll(letters.values, 1 - size)
-        anywhere, prefix, suffix = room >= size, (room >= size) & (places == 0), room == size
+        anywhere, prefix, suffix = room >= size, (room >= size) & first, room == size
         for kind, where in enumerate((anywhere, prefix, suffix), 1):
-            found.append((owners[where], slots(grams[where], kind)))
+            yield owners[where], slots(grams[where], kind)
     for language, lexicon in enumerate(lexicons):
-        listed = np.flatnonzero(pc.is_in(hashes, pa.array(lexicon)).to_numpy(zero_copy_only=False))
-        found.append((listed, np.full(len(listed), (1 << _FEATURE_BITS) + language)))
+        listed = pc.is_in(hashes, pa.array(lexicon)).to_numpy(zero_copy_only=False)
+        yield np.flatnonzero(listed), (1 << _FEATURE_BITS) + language
+
 
-    packed = np.sort(np.concatenate([word << 32 | slot.astype(np.int64) for word, slot in found]))
-    return Ragged(packed.astype(np.int32), offsets_of(np.bincount(packed >> 32, None, len(hashes))))
+def _features(letters: Ragged, lexicons: list[np.ndarray]) -> Ragged:
+    """Each word's features: itself, its n-grams, prefixes and suffixes, and its lexicons."""
+    slots, counts = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
+    for span in spans_within(letters.lengths, _LETTERS_AT_ONCE):
+        kinds = _feature_kinds(letters.take(np.arange(span.start, span.stop)), lexicons)
+        by_word = np.sort(np.concatenate([word << 32 | slot for word, slot in kinds]))
+        slots.append(by_word.astype(np.int32))
+        counts.append(np.bincount(by_word >> 32))
+    return Ragged(np.concatenate(slots), offsets_of(np.concatenate(counts)))

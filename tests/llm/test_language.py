@@ -26,7 +26,8 @@ def test_forward_backward_equals_summing_over_all_labellings(monkeypatch, lane_s
     chance = np.random.default_rng(0)
     field = crf.LinearChain(chance.normal(size=(5, 3)), 2 * chance.normal(size=(3, 3)))
     items = Ragged(chance.integers(5, size=12), offsets_of(np.array([7, 0, 1, 4])))
-    chances, moves = field.marginals(crf.Chains(Ragged(np.arange(5), np.arange(6)), items))
+    chains = crf.Chains(Ragged(np.arange(5), np.arange(6)), items)
+    chances, moves = field.marginals(chains), field.expected_transitions(chains)
 
     wanted_chances, wanted_moves = np.zeros((12, 3)), np.zeros((3, 3))
     for start, sequence in zip(items.offsets, items.rows()):

@@ -119,7 +119,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             "spans": pa.LargeListArray.from_arrays(np.searchsorted(edges, items.offsets), spans),
         }
 
-    return with_computed(docs, identify, f"lang_pred string, score double, {_SPANS}", valid_text())
+    ddl = f"lang_pred string, score double, {_SPANS}"
+    chunk_bytes = _LABELLED_BYTES_AT_ONCE // max(len(model.languages), 4)
+    return with_computed(docs, identify, ddl, valid_text(), chunk_bytes=chunk_bytes)
 
 
 def _training_sample(docs: DataFrame, training: LanguageTraining) -> pa.Table:
@@ -171,7 +173,8 @@ def _feature_kinds(letters: Ragged, lexicons: list[np.ndarray]) -> Iterator[tupl
     first, room = places == 0, np.repeat(letters.lengths, letters.lengths) - places
 
     def slots(keys: np.ndarray, kind: int) -> np.ndarray:
-        return scramble(keys * GOLDEN + np.uint64(kind)) >> np.uint64(64 - _FEATURE_BITS)
+        mixed = scramble(keys * GOLDEN + np.uint64(kind))
+        return (mixed >> np.uint64(64 - _FEATURE_BITS)).astype(np.int32)
 
     yield np.arange(len(hashes)), slots(hashes, 0)
     grams = np.zeros(len(owners), np.uint64)

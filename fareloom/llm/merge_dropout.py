@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareloom.llm.arrays import GOLDEN, Ragged, offsets_of, scramble, spans_within
+from fareloom.llm.arrays import GOLDEN, Ragged, offsets_of, scramble
 from fareloom.llm.piece_model import PieceModel, Skip
 from fareloom.llm.tasks import Columns, valid_text, with_computed
 
@@ -51,17 +51,13 @@ def encode_documents(
     if not 0 <= dropout <= 1:
         raise ValueError("dropout is a share between 0 and 1")
 
-    def encode_part(part: pa.RecordBatch) -> pa.Array:
-        keys = part["key"].to_numpy()
-        return model.encode(part["text"], lambda sizes: keyed_skips(keys, sizes, dropout)).as_lists()
-
     def encode(chunk: pa.RecordBatch) -> Columns:
-        spans = spans_within(Ragged.of_bytes(chunk["text"]).lengths, _BYTES_AT_ONCE)
-        ids = pa.concat_arrays([encode_part(chunk[span]) for span in spans])
-        return {"ids": ids, "n_tokens": ids.value_lengths()}
+        keys = chunk["key"].to_numpy()
+        ids = model.encode(chunk["text"], lambda sizes: keyed_skips(keys, sizes, dropout))
+        return {"ids": ids.as_lists(), "n_tokens": ids.lengths}
 
-    keyed = F.xxhash64(F.lit(seed), *key).alias("key")
-    return with_computed(docs, encode, "ids array<int>, n_tokens long", valid_text(), keyed)
+    ddl, keyed = "ids array<int>, n_tokens long", F.xxhash64(F.lit(seed), *key).alias("key")
+    return with_computed(docs, encode, ddl, valid_text(), keyed, chunk_bytes=_BYTES_AT_ONCE)
 
 
 def decode_documents(encoded: DataFrame, model: PieceModel) -> DataFrame:

@@ -4,7 +4,7 @@ The estimate is the mean and covariance of the share of a group's points whose c
 least determinant. Concentration steps (Rousseeuw and Van Driessen, 1999) find it: keep the points
 nearest to the present estimate, estimate again from them, and repeat. A step is one aggregation
 of moments by group and thin shell of distance, so a hot group shrinks to a few thousand rows
-inside each task. Matrices are inverted by column expressions; no group reaches the driver program.
+inside each task. Matrices are inverted by column expressions; no group leaves the cluster.
 """
 
 from __future__ import annotations

@@ -21,6 +21,7 @@ _ROW_BYTES = 256
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = dict[str, object]
+Compute = Callable[[pa.RecordBatch], Columns]
 
 
 def prepare_workers(spark: SparkSession) -> None:
@@ -41,12 +42,12 @@ def valid_text() -> Column:
     return F.make_valid_utf8(text_or_empty()).alias("text")
 
 
-def chunks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """The rows in runs of about ``CHUNK_BYTES`` of text. A longer text is a chunk of its own."""
+def chunks(batch: pa.RecordBatch, chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+    """The rows in runs of about ``chunk_bytes`` of text. A longer text is a chunk of its own."""
     if "text" not in batch.schema.names:
         yield batch
         return
-    for span in spans_within(pc.binary_length(batch["text"]).to_numpy() + _ROW_BYTES, CHUNK_BYTES):
+    for span in spans_within(pc.binary_length(batch["text"]).to_numpy() + _ROW_BYTES, chunk_bytes):
         yield batch[span]
 
 
@@ -60,7 +61,7 @@ def arrow_schema(ddl: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(ddl))
 
 
-def map_chunks(rows: DataFrame, compute: Callable[[pa.RecordBatch], Columns], ddl: str) -> DataFrame:
+def map_chunks(rows: DataFrame, compute: Compute, ddl: str) -> DataFrame:
     """The rows that ``compute`` makes of each chunk of ``rows``."""
     prepare_workers(rows.sparkSession)
     schema = arrow_schema(ddl)
@@ -74,7 +75,7 @@ def map_chunks(rows: DataFrame, compute: Callable[[pa.RecordBatch], Columns], dd
 
 
 def with_computed(
-    rows: DataFrame, compute: Callable[[pa.RecordBatch], Columns], ddl: str, *inputs: Column
+    rows: DataFrame, compute: Compute, ddl: str, *inputs: Column, chunk_bytes: int = CHUNK_BYTES
 ) -> DataFrame:
     """Add the columns that ``compute`` makes, row for row. Only ``inputs`` leave the JVM."""
     prepare_workers(rows.sparkSession)
@@ -82,7 +83,7 @@ def with_computed(
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for chunk in chunks(pa.RecordBatch.from_struct_array(batch)):
+            for chunk in chunks(pa.RecordBatch.from_struct_array(batch), chunk_bytes):
                 yield as_batch(compute(chunk), schema).to_struct_array()
 
     # Unless so marked, the function would run a second time for a filter on its result.

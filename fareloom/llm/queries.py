@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareloom.llm import (
+    fingerprints,
     language,
     licenses,
     merge_dropout,
@@ -46,6 +47,12 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/labels.parquet").where(~held_out())
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint, and the sketch to compare its later versions with."""
+    sketched = fingerprints.fingerprint_documents(documents(spark, data_dir))
+    return sketched.select("doc_id", "fingerprint", "sketch")
+
+
 def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of texts that share 85% of their shingles, and whether it stays."""
     return near_duplicates.near_duplicate_groups(documents(spark, data_dir), Forest(min_percent=85))

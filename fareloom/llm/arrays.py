@@ -104,7 +104,8 @@ class Ragged(NamedTuple):
 
     def as_binaries(self) -> pa.Array:
         """An Arrow array with the bytes of each row's values, not copied."""
-        buffers = [None, pa.py_buffer(self.offsets * self.values.itemsize), pa.py_buffer(self.values)]
+        offsets = self.offsets * self.values.itemsize
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(self.values)]
         return pa.Array.from_buffers(pa.large_binary(), len(self.offsets) - 1, buffers)
 
     def as_strings(self) -> pa.Array:
@@ -113,7 +114,7 @@ class Ragged(NamedTuple):
 
 
 class Pieces(NamedTuple):
-    """Texts cut into strings: each ``distinct`` string once, and each text's ``indices`` to them."""
+    """Texts cut into strings: each ``distinct`` string once, and each text's ``indices``."""
 
     distinct: pa.Array
     indices: Ragged

@@ -56,7 +56,9 @@ def _bin(column: np.ndarray, bins: int) -> np.ndarray:
     return np.searchsorted(edges, column)
 
 
-def fit_trees(rows: np.ndarray, labels: np.ndarray, boosting: Boosting = Boosting()) -> BoostedTrees:
+def fit_trees(
+    rows: np.ndarray, labels: np.ndarray, boosting: Boosting = Boosting()
+) -> BoostedTrees:
     """Minimise the logistic loss by Newton steps. Without rows, every chance is one half."""
     n_leaves = 1 << boosting.depth
     binned = [_bin(column, boosting.bins) for column in rows.T]

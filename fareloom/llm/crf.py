@@ -47,7 +47,8 @@ class LinearChain:
         scores = features.having(self.weights.take(features.values, axis=0)).reduce()
         # The floor keeps numbers in the range where arithmetic is fast.
         odds = np.exp(np.maximum(scores - scores.max(axis=1, keepdims=True), _LEAST_LOG_ODDS))
-        evidence, moves = odds.take(items.values, axis=0), np.exp(self.transitions, dtype=odds.dtype)
+        evidence = odds.take(items.values, axis=0)
+        moves = np.exp(self.transitions, dtype=odds.dtype)
         edges = np.zeros(len(evidence) + 1, bool)
         edges[items.offsets] = True
         so_far = _messages(evidence, edges[:-1], moves) * evidence

@@ -89,6 +89,8 @@ def fingerprint_documents(docs: DataFrame, width: int = DEFAULT_WIDTH) -> DataFr
     """Add each row's ``sketch`` and its ``fingerprint`` string, whose length ``width`` bounds.
 
     Rows are independent, so repeated rows repeat. Null and empty texts share one fingerprint.
+    Long texts count to their last paragraph. Columns with these two names are replaced, others
+    stay, and no rows give no rows.
     """
     sketched = docs.withColumn("sketch", sketch(F.col("text"), width))
     return sketched.withColumn("fingerprint", as_string(F.col("sketch")))

@@ -28,7 +28,9 @@ _WORD_SPLIT = {
     "behavior": "Removed",
     "invert": True,
 }
-_FOLD = bytes.maketrans(f"{string.ascii_uppercase}\n".encode(), f"{string.ascii_lowercase} ".encode())
+_FOLD = bytes.maketrans(
+    f"{string.ascii_uppercase}\n".encode(), f"{string.ascii_lowercase} ".encode()
+)
 _WORDS_PER_CALL = 128
 
 
@@ -53,8 +55,8 @@ class JsonTokenizer:
         self.size = max(vocabulary.values()) + 1
         self._specials = [token["content"].encode() for token in config["added_tokens"]]
         self._word_end = config["model"].get("end_of_word_suffix") or ""
-        self._ends_word = np.zeros(self.size, bool)
-        self._ends_word[[i for token, i in vocabulary.items() if token.endswith(self._word_end)]] = True
+        word_ends = [i for token, i in vocabulary.items() if token.endswith(self._word_end)]
+        self._ends_word = np.isin(np.arange(self.size), word_ends)
 
         splitter, normaliser = config["pre_tokenizer"] or {}, config["normalizer"] or {}
         self._by_words = (

@@ -18,7 +18,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareloom.llm.arrays import GOLDEN, Ragged, code_points, offsets_of, scramble, spans_within, split_words
+from fareloom.llm.arrays import (
+    GOLDEN,
+    Ragged,
+    code_points,
+    offsets_of,
+    scramble,
+    spans_within,
+    split_words,
+)
 from fareloom.llm.crf import Chains, LinearChain, fit_linear_chain
 from fareloom.llm.frames import seeded_sample, words
 from fareloom.llm.tasks import Columns, valid_text, with_computed
@@ -60,7 +68,7 @@ class LanguageModel:
 def train_language_model(
     docs: DataFrame, training: LanguageTraining = LanguageTraining()
 ) -> LanguageModel:
-    """Fit to a bounded sample, balanced by language, of the rows with an id, a ``lang`` and a letter.
+    """Fit to a bounded sample, balanced by language, of rows with an id, a ``lang`` and a letter.
 
     Repeated rows count once. Without such rows the model knows no language.
     """
@@ -96,7 +104,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     ``score`` is the expected share of words in that language; on a tie the first language wins.
     Spans count words between white space from 0. Words without a letter get no label. A text that
     is null or has no letter is ``und`` with score 0 and no span, as is every text if the model
-    knows no language. Only the text is read, and rows are independent.
+    knows no language. Only the text is read, to its end, so repeated rows repeat. Columns with
+    the added names are replaced, others stay, and no rows give no rows.
     """
 
     def identify(chunk: pa.RecordBatch) -> Columns:
@@ -148,7 +157,7 @@ def _is_letter() -> np.ndarray:
 
 
 def _lettered_words(texts: pa.Array) -> tuple[Ragged, Ragged, np.ndarray]:
-    """Each distinct word's lower-case letters, each text's words that have any, and their places."""
+    """Each distinct word's lower-case letters, each text's words with any, and their places."""
     distinct, indices = split_words(texts)
     characters = code_points(pc.utf8_lower(distinct))
     letters = characters.where(_is_letter()[characters.values])

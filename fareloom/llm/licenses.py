@@ -67,7 +67,8 @@ def scan_licenses(
     longest, so a notice is not also reported as its sibling licence.
 
     Null and empty texts and null ids get empty lists. Rows with the same id are one document and
-    share its matches. Other columns are ignored, and no rows give no rows.
+    share its matches. Long texts are searched to their end. Other columns are ignored, and no rows
+    give no rows.
     """
     known = _template_table(docs.sparkSession, templates, scan)
     sizes = known.agg(F.collect_set(F.size("shingles"))).first()[0]
@@ -194,7 +195,8 @@ def _best_matches(verified: DataFrame) -> DataFrame:
         brevity=-F.col("last_word"),
         precedence=-F.col("template"),
     )
-    passage = record(merit=merit, match=F.struct("first_word", "last_word", "license", "containment"))
+    match = F.struct("first_word", "last_word", "license", "containment")
+    passage = record(merit=merit, match=match)
 
     def is_unbeaten(own: Column) -> Column:
         return ~F.exists(

@@ -23,7 +23,7 @@ _BYTES_AT_ONCE = 1 << 20
 
 
 def keyed_skips(keys: np.ndarray, n_symbols: np.ndarray, dropout: float) -> Skip:
-    """The rule that skips the share ``dropout`` of merges, for texts whose symbols lie end to end."""
+    """The rule that skips the share ``dropout`` of merges, for texts that lie end to end."""
     starts = offsets_of(n_symbols)[:-1].astype(np.uint64)
     origins = np.repeat(keys.astype(np.uint64) - starts, n_symbols)
     bound = np.uint64(round(dropout * 2**32))
@@ -46,7 +46,8 @@ def encode_documents(
 
     Rows that agree in ``key`` and text, nulls included, get the same ids; another ``seed`` gives
     others. With no dropout they are the library's, except that a literal ▁ is spelled in bytes so
-    that it survives decoding. Null and empty texts get no ids.
+    that it survives decoding. Null and empty texts get no ids, and long ones are never cut.
+    Columns with the added names are replaced, others stay, and no rows give no rows.
     """
     if not 0 <= dropout <= 1:
         raise ValueError("dropout is a share between 0 and 1")

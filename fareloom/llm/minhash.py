@@ -65,7 +65,8 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> Ragged:
     for step in range(shingle_words):
         windows = windows * GOLDEN + np.roll(words, -step)
 
-    starts, sizes = offsets_of(lengths + filling), np.maximum(lengths + filling - shingle_words + 1, 0)
+    starts = offsets_of(lengths + filling)
+    sizes = np.maximum(lengths + filling - shingle_words + 1, 0)
     rows = [np.sort(windows[start : start + size]) for start, size in zip(starts, sizes)]
     ordered = Ragged(np.concatenate([windows[:0], *rows]), offsets_of(sizes))
     fresh = ordered.values != np.roll(ordered.values, 1)
@@ -123,7 +124,9 @@ def scan_trees(doc_ids: np.ndarray, paths: np.ndarray, forest: Forest) -> dict[s
     listed = np.flatnonzero(crowded | chosen.any(axis=1))
     rows, columns = np.nonzero(chosen[listed])
     steps = np.concatenate([-np.arange(1, reach + 1), np.arange(1, reach + 1)])
-    partners = Ragged(doc_ids[listed[rows] + steps[columns]], offsets_of(chosen[listed].sum(axis=1)))
+    partners = Ragged(
+        doc_ids[listed[rows] + steps[columns]], offsets_of(chosen[listed].sum(axis=1))
+    )
     return {
         "doc_id": doc_ids[listed],
         "depth": depth[listed],

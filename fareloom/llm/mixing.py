@@ -65,7 +65,8 @@ def plan_mix(sizes: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFram
             _lot(mix).alias("lot"),
         ).agg(F.coalesce(F.sum("size"), F.lit(0)).alias("words"))
     )
-    weighed = weights.where("weight > 0").groupBy(_source_key()).agg(F.sum("weight").alias("weight"))
+    weight = F.sum("weight").alias("weight")
+    weighed = weights.where("weight > 0").groupBy(_source_key()).agg(weight)
     sources = scratch_table(
         cells.groupBy("key")
         .agg(F.sum("words").alias("source_size"))
@@ -74,8 +75,10 @@ def plan_mix(sizes: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFram
     )
     size, cap = F.col("source_size"), F.col("source_size") * float(mix.max_epochs)
     share = F.col("weight") * _water_level(sources, cap, mix)
-    epochs = F.when(size == 0, 0.0).when(share >= cap, float(mix.max_epochs)).otherwise(share / size)
-    targets = sources.select("key", size, F.least(share, cap).alias("target"), epochs.alias("epochs"))
+    epochs = F.when(size == 0, 0.0).when(share >= cap, mix.max_epochs).otherwise(share / size)
+    targets = sources.select(
+        "key", size, F.least(share, cap).alias("target"), epochs.alias("epochs")
+    )
 
     def cutoffs(own: pa.Table) -> pa.Table:
         words = np.zeros((_SIZE_CLASSES, _LOTS), np.int64)
@@ -85,8 +88,8 @@ def plan_mix(sizes: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFram
         return plan.append_column("cutoffs", pa.array([chosen], pa.list_(pa.int32())))
 
     prepare_workers(sizes.sparkSession)
-    source_type = sizes.schema["source"].dataType.simpleString()
-    ddl = f"source {source_type}, source_size long, target double, epochs double, cutoffs array<int>"
+    kind = sizes.schema["source"].dataType.simpleString()
+    ddl = f"source {kind}, source_size long, target double, epochs double, cutoffs array<int>"
     return scratch_table(
         cells.join(targets, "key")
         .withColumn("source", F.col("key.source"))
@@ -117,7 +120,8 @@ def mix_documents(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> Data
     ``weights`` has a ``source`` and a ``weight``; see :func:`plan_mix`. The choice depends on the
     seed, the id and the length alone, so reruns agree and repeated rows are treated alike. Null
     and empty texts weigh nothing and are taken as often as their source's others, or never if the
-    source has no word at all. No rows give no rows.
+    source has no word at all. Long texts are taken whole or not at all. Columns with the added
+    names are replaced, others stay, and no rows give no rows.
     """
     plan = plan_mix(docs.select("doc_id", "source", word_count().alias("size")), weights, mix)
     numbers = F.when(F.col("copies") > 0, F.sequence(F.lit(0), F.col("copies") - 1))
@@ -148,7 +152,7 @@ def _water_level(sources: DataFrame, cap: Column, mix: Mix) -> float:
     while True:
         clamped = weight * level >= cap
         words_left, weight_left = sources.agg(
-            F.sum("source_size") * float(mix.budget_share) - F.sum(F.when(clamped, cap).otherwise(0)),
+            F.sum("source_size") * mix.budget_share - F.sum(F.when(clamped, cap).otherwise(0)),
             F.sum(F.when(~clamped, weight)),
         ).first()
         if not weight_left or words_left / weight_left <= level:

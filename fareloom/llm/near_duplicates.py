@@ -42,8 +42,9 @@ def near_duplicate_groups(
 
     ``component_id`` is the smallest id that links lead to, and that document is kept. A text that
     is null or has no word is linked with nothing. So is a row without an id, which is kept and has
-    a null component. Repeated rows each get the same answer. Other columns are ignored, and no
-    rows give no rows.
+    a null component. Repeated rows each get the same answer. A pair exactly at the threshold is
+    linked, and long texts count to their last word. Other columns are ignored, and no rows give
+    no rows.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     signed = scratch_table(_signatures(texts, forest))
@@ -168,7 +169,11 @@ def _sets_of_candidates(texts: DataFrame, pairs: DataFrame, forest: Forest) -> D
 
     def shingle(chunk: pa.RecordBatch) -> Columns:
         sets = minhash.shingle_sets(chunk["text"], forest.shingle_words)
-        return {"doc_id": chunk["doc_id"], "n_shingles": sets.lengths, "shingles": sets.as_binaries()}
+        return {
+            "doc_id": chunk["doc_id"],
+            "n_shingles": sets.lengths,
+            "shingles": sets.as_binaries(),
+        }
 
     wanted = scratch_table(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
     chosen = texts.join(_small(wanted, 16), "doc_id", "left_semi").select("doc_id", valid_text())
@@ -181,7 +186,7 @@ def _unpacked(shingles: pa.Array) -> Ragged:
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, forest: Forest) -> DataFrame:
-    """The pairs that are linked. Hubs, the hot keys, are on the side ``b``, which is joined last."""
+    """The pairs that are linked. Hubs, the hot keys, are on side ``b``, which is joined last."""
 
     def confirm(chunk: pa.RecordBatch) -> Columns:
         left, right = _unpacked(chunk["a_shingles"]), _unpacked(chunk["b_shingles"])
@@ -200,7 +205,9 @@ def _split_crowds(crowds: DataFrame, sets: DataFrame, components: DataFrame) ->
     members = labelled.join(_small(sets.select("doc_id", "n_shingles"), 32), "doc_id")
     split = scratch_table(
         members.groupBy("hub")
-        .agg(F.min("n_shingles").alias("smallest"), (F.min("label") < F.max("label")).alias("split"))
+        .agg(
+            F.min("n_shingles").alias("smallest"), (F.min("label") < F.max("label")).alias("split")
+        )
         .where("split")
         .drop("split")
     )

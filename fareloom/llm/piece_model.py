@@ -61,7 +61,9 @@ class PieceModel:
             if not any(test(piece) for test in special)
         }
         self.spellings = pa.array(list(ids), pa.large_string())
-        self._byte_ids = np.array([library.piece_to_id(f"<0x{b:02X}>") for b in range(256)], np.int32)
+        self._byte_ids = np.array(
+            [library.piece_to_id(f"<0x{b:02X}>") for b in range(256)], np.int32
+        )
         self._read_characters(ids)
         self._read_merges(ids, np.array([library.get_score(piece) for piece in range(self.size)]))
 

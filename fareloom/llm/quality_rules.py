@@ -78,8 +78,9 @@ def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules()) -
     ``distance`` is the Mahalanobis distance from the rows of the same language and source that
     pass the fixed rules; null is a language or source like any other. It is null, and the fixed
     rules alone decide, if even the whole corpus is too small for an estimate. Null and empty texts
-    fail the fixed rules. Repeated rows each count and get the same verdict. Other input columns
-    are ignored, and no rows give no rows.
+    fail the fixed rules. Repeated rows each count and get the same verdict. A text exactly on
+    a limit is kept, and long texts are counted whole. Other input columns are ignored, and no rows
+    give no rows.
     """
     n_words = F.col("n_words")
     base_failed = (n_words < rules.min_words) | (

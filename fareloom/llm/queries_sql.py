@@ -37,7 +37,8 @@ windows AS (
   FROM split),
 recurring AS (SELECT * FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, three) > 1),
 covered AS (
-  SELECT doc_id, count(DISTINCT place + step) AS n FROM recurring, range(3) steps(step) GROUP BY ALL)
+  SELECT doc_id, count(DISTINCT place + step) AS n
+  FROM recurring, range(3) steps(step) GROUP BY ALL)
 SELECT doc_id, len(words) AS n_words,
        length(regexp_replace(text, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
        len(regexp_extract_all(text, '[#*$%&|<>]')) AS n_symbols,

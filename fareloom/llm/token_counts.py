@@ -36,7 +36,8 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     The count is the tokenizer library's without begin, end or padding tokens. ``n_whole_tokens``
     is the part of it that took no merging. All are 0 for a null or empty text. Rows are
-    independent, so repeated rows repeat.
+    independent, so repeated rows repeat, and long texts are never cut. Columns with the added
+    names are replaced, others stay, and no rows give no rows.
     """
     proven = whole_tokens(vocabulary)
 

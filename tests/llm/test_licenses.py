@@ -51,7 +51,8 @@ def test_bands_keep_the_chance_of_a_miss_within_its_bound():
 
 
 def test_odd_rows_late_notices_and_scattered_words(spark):
-    scattered = f"Apache License Version {prose(1, 200)} License Version 2 {prose(2, 200)} Version 2.0"
+    parts = ["Apache License Version", "License Version 2", "Version 2.0"]
+    scattered = f" {prose(1, 200)} ".join(parts)
     rows = [
         *odd_rows(),
         *[(100, f"{LONG_TEXT}\nAll rights reserved. CC BY-SA 4.0. All rights reserved.")] * 2,
@@ -75,5 +76,9 @@ def test_no_rows_and_unusable_templates(spark):
 def test_the_sample_corpus_has_a_licence_where_it_names_one(spark, sample_dir):
     found = queries.license_findings(spark, sample_dir)
     rows = found.join(queries.documents(spark, sample_dir), "doc_id").collect()
-    named = {row.doc_id for row in rows if re.search("(?i)licensed? |license\\.|rights reserved", row.text)}
+    named = {
+        row.doc_id
+        for row in rows
+        if re.search("(?i)licensed? |license\\.|rights reserved", row.text)
+    }
     assert named and {row.doc_id for row in rows if row.licenses} == named

@@ -14,7 +14,9 @@ TEXTS = st.lists(st.text() | st.text("the in\n.é漢😀▁"), min_size=1, max_s
 
 
 def encode(model, texts: list[str], dropout: float):
-    return model.encode(pa.array(texts), lambda sizes: keyed_skips(np.arange(len(texts)), sizes, dropout))
+    return model.encode(
+        pa.array(texts), lambda sizes: keyed_skips(np.arange(len(texts)), sizes, dropout)
+    )
 
 
 def one_agenda(library, text: str, dropout: float) -> list[int]:
@@ -39,7 +41,8 @@ def one_agenda(library, text: str, dropout: float) -> list[int]:
 @pytest.mark.parametrize("dropout", [0, 0.1, 0.5, 1])
 def test_segmentations_equal_a_plain_agenda(piece_model, piece_library, dropout):
     text = prose(1, 25).replace("\n", "   ") + " " + "therein" * 12 + " " * 70
-    assert encode(piece_model, [text], dropout).values.tolist() == one_agenda(piece_library, text, dropout)
+    found = encode(piece_model, [text], dropout).values.tolist()
+    assert found == one_agenda(piece_library, text, dropout)
 
 
 @settings(deadline=None, database=None)
@@ -73,7 +76,10 @@ def test_segmentations_vary_by_key_and_seed_but_not_by_partitioning(spark, piece
     docs = texts_frame(spark, [prose(0)] * 20)
 
     def ids(docs, seed: int) -> dict:
-        return {n: tuple(row["ids"]) for n, row in by_id(encode_documents(docs, piece_model, seed=seed)).items()}
+        return {
+            n: tuple(row["ids"])
+            for n, row in by_id(encode_documents(docs, piece_model, seed=seed)).items()
+        }
 
     first = ids(docs, 0)
     assert first == ids(docs.repartition(5), 0)
@@ -89,7 +95,8 @@ def test_ids_that_spell_no_text(spark, piece_model, piece_library):
 
 
 def test_no_rows_give_no_ids(spark, piece_model):
-    assert decode_documents(encode_documents(frame(spark, []), piece_model), piece_model).collect() == []
+    encoded = encode_documents(frame(spark, []), piece_model)
+    assert decode_documents(encoded, piece_model).collect() == []
 
 
 def test_the_sample_corpus_is_encoded_losslessly(spark, sample_dir):

@@ -13,12 +13,16 @@ LANGUAGES = ["aa", "bb", "cc"]
 
 def write_tables(spark, folder, rows, labels) -> str:
     frame(spark, rows).write.parquet(f"{folder}/documents.parquet")
-    spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
+    spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(
+        f"{folder}/labels.parquet"
+    )
     return str(folder)
 
 
 def test_each_stage_takes_effect(spark, tmp_path, piece_library):
-    clean = [(n, prose(n, 150, LANGUAGES[n % 3]), LANGUAGES[n % 3], "ab"[n > 20]) for n in range(90)]
+    clean = [
+        (n, prose(n, 150, LANGUAGES[n % 3]), LANGUAGES[n % 3], "ab"[n > 20]) for n in range(90)
+    ]
     # The junk and the altered copies are made up for the test.
     junk = [(n, prose(n).replace(" ", "$$$ "), "aa", "b") for n in range(100, 130)]
     medley = (200, " ".join(prose(200, 50, language) for language in LANGUAGES), None, "b")
@@ -36,7 +40,8 @@ def test_each_stage_takes_effect(spark, tmp_path, piece_library):
     assert set(seen[0]) == {*range(90), 200, 300, 301, 400}
     assert set(seen[0] - seen[1]) == {200}
     assert set(seen[1] - seen[2]) == {300, 301}
-    assert {seen[3][n] for n in range(21)} == {2, 3} and {seen[3][n] for n in range(21, 90)} == {0, 1}
+    assert {seen[3][n] for n in range(21)} == {2, 3}
+    assert {seen[3][n] for n in range(21, 90)} == {0, 1}
     assert seen[4] == seen[3]
 
     encoded, texts = docs.collect(), {row[0]: row[1] for row in rows}

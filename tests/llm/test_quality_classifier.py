@@ -8,7 +8,12 @@ import pytest
 
 from fareloom.llm import quality_classifier, queries
 from fareloom.llm.boosting import Boosting, fit_trees
-from fareloom.llm.quality_classifier import STATISTICS, document_statistics, score_quality, train_quality_model
+from fareloom.llm.quality_classifier import (
+    STATISTICS,
+    document_statistics,
+    score_quality,
+    train_quality_model,
+)
 from tests.llm.corpus import ODD_TEXTS, by_id, frame, odd_rows, prose, texts_frame, with_clashes
 
 LABELS = "doc_id long, quality int"
@@ -85,5 +90,6 @@ def test_empty_tables(spark):
 
 def test_held_out_accuracy_on_the_sample_corpus(spark, sample_dir):
     labels = spark.read.parquet(f"{sample_dir}/labels.parquet")
-    rows = queries.quality_scores(spark, sample_dir).where("held_out").join(labels, "doc_id").collect()
+    held_out = queries.quality_scores(spark, sample_dir).where("held_out")
+    rows = held_out.join(labels, "doc_id").collect()
     assert len(rows) > 50 and np.mean([row.predicted == row.quality for row in rows]) >= 0.98

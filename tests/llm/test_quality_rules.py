@@ -9,7 +9,16 @@ import pytest
 from fareloom.llm import queries, queries_sql, robust
 from fareloom.llm.quality_rules import apply_quality_rules, text_statistics
 from tests.comparing import assert_same_rows, run_sql
-from tests.llm.corpus import ODD_TEXTS, by_id, frame, odd_rows, physical_plan, prose, texts_frame, with_clashes
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    by_id,
+    frame,
+    odd_rows,
+    physical_plan,
+    prose,
+    texts_frame,
+    with_clashes,
+)
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -19,7 +28,9 @@ def brute_force(text: str) -> tuple[int, ...]:
     lines = [line for line in text.split("\n") if line.encode().split()]
     windows = list(zip(words, words[1:], words[2:]))
     seen = Counter(windows)
-    covered = {at + step for at, three in enumerate(windows) if seen[three] > 1 for step in range(3)}
+    covered = {
+        at + step for at, three in enumerate(windows) if seen[three] > 1 for step in range(3)
+    }
     symbols = sum(map(text.count, "#*$%&|<>"))
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(covered)
 
@@ -54,7 +65,9 @@ def test_estimates_ignore_a_cluster_of_outliers_and_equal_an_exhaustive_search(s
 
     np.testing.assert_allclose(found[1].centre, [3, -2], atol=0.06)
     np.testing.assert_allclose(np.linalg.inv(found[1].precision), covariance, atol=0.15)
-    tightest = min(combinations(tiny, 9), key=lambda some: np.linalg.det(np.cov(some, rowvar=False)))
+    tightest = min(
+        combinations(tiny, 9), key=lambda some: np.linalg.det(np.cov(some, rowvar=False))
+    )
     np.testing.assert_allclose(found[2].centre, np.mean(tightest, axis=0))
     np.testing.assert_allclose(found[3].precision, 1e4 * np.eye(2))
 

@@ -71,11 +71,17 @@ def test_ids_outside_the_vocabulary_are_refused():
 
 
 def test_files_hold_the_library_ids_in_document_order(spark, tmp_path, vocabulary):
-    rows = [*odd_rows(), (3, "a tie"), *[(500 - n, prose(n, 60, "bb")) for n in range(40)], (-7, "x")]
+    rows = [
+        *odd_rows(),
+        (3, "a tie"),
+        *[(500 - n, prose(n, 60, "bb")) for n in range(40)],
+        (-7, "x"),
+    ]
     path, wanted = str(tmp_path / "tokens"), expected_documents(rows)
     docs = with_clashes(frame(spark, rows), "ids", "shard", "start")
     token_files.write_token_files(docs, path, vocabulary, 2, block_ids=1000)
-    assert list(map(tuple, token_files.read_token_files(spark, path).sort("start").collect())) == wanted
+    found = token_files.read_token_files(spark, path).sort("start").collect()
+    assert list(map(tuple, found)) == wanted
 
     files = sorted((tmp_path / "tokens").glob("*.parquet"))
     blocks = [block for file in files for block in pq.read_table(file)["block"].to_pylist()]
@@ -87,7 +93,9 @@ def test_files_hold_the_library_ids_in_document_order(spark, tmp_path, vocabular
 def test_forgetting_words_changes_no_id(monkeypatch, vocabulary):
     monkeypatch.setattr(token_files, "_MAX_REMEMBERED_BYTES", 6000)
     encode, rows = token_files._Encoder(vocabulary, 2), [(n, prose(n)) for n in range(12)]
-    found = [encode(pa.record_batch({"doc_id": [n], "text": [t]}))["ids"][0].as_py() for n, t in rows]
+    found = [
+        encode(pa.record_batch({"doc_id": [n], "text": [t]}))["ids"][0].as_py() for n, t in rows
+    ]
     assert found == [document[-1] for document in expected_documents(rows)]
 
 

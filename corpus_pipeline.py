@@ -2,6 +2,9 @@
 
 Every stage takes a session, the documents that the stage before it kept, and the folder of the
 input tables. All but the last return rows of ``documents``.
+
+In every stage, extra columns are left out whatever their names, texts of any length are read
+whole, repeated rows are treated alike, and no rows give no rows.
 """
 
 from __future__ import annotations

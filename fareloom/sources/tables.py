@@ -227,6 +227,5 @@ class Outputs:
         reader = self.spark.read.option("basePath", self.path(name))
         rows = reader.parquet(*folders or [self.path(name)]).drop(COMMIT)
         # As a partition column, a run id would get the smallest type that fits.
-        return rows.withColumns(
-            {"run_id": rows.run_id.cast("long")} if "run_id" in rows.columns else {}
-        )
+        widened = {name: F.col(name).cast("long") for name in rows.columns if name == "run_id"}
+        return rows.withColumns(widened)

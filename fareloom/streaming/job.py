@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from fareloom.session import scratch_table
 from fareloom.settings import DEFAULTS, Settings
 from fareloom.sources import Dataset, Outputs
 from fareloom.sources.tables import MergeRule
@@ -43,6 +44,18 @@ def merge_into(memory: Dataset, changes: DataFrame, rule: MergeRule) -> DataFram
     return memory.read_partitions(touched)
 
 
+def remember(memory: Dataset, rows: DataFrame, key: Sequence[str]) -> None:
+    """Add the distinct ``rows`` of a static table whose ``key`` is not in the memory yet."""
+    if not memory.exists():
+        memory.replace(memory.gathered(rows))
+        return
+    new = scratch_table(rows.join(memory.read(), list(key), "left_anti"))
+    touched = memory.partitions_of(new)
+    known = memory.read_partitions(touched)
+    added = new.join(known, list(key), "left_anti")
+    memory.replace_partitions(memory.gathered(known.unionByName(added, allowMissingColumns=True)))
+
+
 class StreamJob(ABC):
     """A streaming query and the tables that it maintains in one output folder.
 

@@ -35,7 +35,7 @@ from fareloom.schemas import (
 )
 from fareloom.settings import DEFAULTS, Settings
 from fareloom.sources import Outputs
-from fareloom.streaming.job import StreamJob, computed_once, merge_into
+from fareloom.streaming.job import StreamJob, computed_once, merge_into, remember
 
 # For the jobs that count offers without looking at them.
 _COUNTED_RESPONSES = record(SEARCH_RESPONSES[:-1], offers=ArrayType(record(stops=TEXT)))
@@ -99,7 +99,7 @@ class LegIngest(StreamJob):
 class FirstResponses(StreamJob):
     """Passes on one good response for each search that ``ledger`` does not hold, and no more.
 
-    The ledger is taken as it is when the job first starts.
+    The ledger is read once, when the job is made, and not for each batch.
     """
 
     name = "first_responses"
@@ -108,11 +108,9 @@ class FirstResponses(StreamJob):
     def __init__(self, outputs: Outputs, ledger: DataFrame, settings: Settings = DEFAULTS):
         super().__init__(outputs, settings)
         self.finished = self.memory(SEARCH_KEYS)
-        if not self.finished.exists():
-            self.finished.replace(self.finished.gathered(ledger.select(*SEARCH).distinct()))
-        self.passed = outputs.table(
-            self.name, record(SEARCH_KEYS, response_id=LONG, offer_count=INT)
-        )
+        remember(self.finished, ledger.select(*SEARCH).distinct(), SEARCH)
+        passed = record(SEARCH_KEYS, response_id=LONG, offer_count=INT)
+        self.passed = outputs.table(self.name, passed)
 
     def changes(self, responses: DataFrame) -> DataFrame:
         is_good = within_budget(self.settings) & (F.col("status") == OK)
@@ -138,7 +136,7 @@ def _last_answers(searches: DataFrame) -> DataFrame:
 class RunProgress(StreamJob):
     """Counts, per run, how many of its ``needed`` searches have been answered.
 
-    The needed searches are fixed when the job first starts.
+    Each time the job is made it adds the searches needed since; earlier ones keep counting.
     """
 
     name = "run_progress"
@@ -147,10 +145,9 @@ class RunProgress(StreamJob):
     def __init__(self, outputs: Outputs, needed: DataFrame):
         super().__init__(outputs)
         self.searches = self.memory(record(SEARCH_KEYS, needed=BOOLEAN, fetched_at=INSTANT))
-        self.totals = outputs.dataset("pending_counts", record(run_id=LONG, pending_count=LONG))
-        if not self.searches.exists():
-            self.totals.replace(needed.groupBy("run_id").agg(F.count("*").alias("pending_count")))
-            self.searches.replace(self.searches.gathered(needed.withColumn("needed", F.lit(True))))
+        remember(self.searches, needed.select(*SEARCH, F.lit(True).alias("needed")), SEARCH)
+        totals = self.searches.read().groupBy("run_id").agg(F.count("*").alias("pending_count"))
+        self.totals = outputs.publish("pending_counts", totals)
         schema = record(run_id=LONG, answered_count=LONG, last_fetched_at=INSTANT)
         self.progress = outputs.table(self.name, schema, key=["run_id"])
 
@@ -242,9 +239,8 @@ class FetchSessions(StreamJob):
         instant = F.col("fetched_at")
         as_span = {"started_at": instant, "ended_at": instant, "response_count": F.lit(1)}
         slot = F.floor(F.unix_micros(instant) / self.gap_micros).alias("slot")
-        return _merge_spans(
-            _once_each(responses, "run_id", "offer_count").withColumns(as_span), slot
-        )
+        spans = _once_each(responses, "run_id", "offer_count").withColumns(as_span)
+        return _merge_spans(spans, slot)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         # A slot's counts only grow, so the larger of two versions is the newer.

@@ -95,6 +95,9 @@ def test_each_unfinished_search_is_passed_on_once(outputs):
     later.append(response(9, [offer()], attempt=4, day=4))
     assert values(feed(job, first + later), "response_id", "offer_count") == [(5, 2), (8, 1)]
 
+    restarted = FirstResponses(outputs, frame([search(day=5)], schemas.LEDGER))
+    assert values(feed(restarted, [response(10, [offer()], day=5)]), "response_id") == [5, 8]
+
 
 def test_every_unfinished_search_gets_one_of_its_own_good_responses(spark, awkward_dir):
     passed = backfills.stream_skip_completed(spark, awkward_dir).toArrow()
@@ -123,6 +126,10 @@ def test_progress_counts_a_search_at_its_first_answer(outputs):
     progress = feed(job, [response(1, None), response(2, [], attempt=2)])
     assert values(progress) == [(1, 2, 1, 1, at(minutes=2)), (2, 1, 0, 1, None)]
 
+    restarted = RunProgress(outputs, frame([search(day=2), search(day=3)], schemas.SEARCH_KEYS))
+    progress = feed(restarted, [response(3, [], day=3)])
+    assert values(progress) == [(1, 3, 2, 1, at(minutes=3)), (2, 1, 0, 1, None)]
+
 
 def test_deals_pair_legs_across_batches_and_drop_outdated_rows(outputs):
     job = CityDeals(outputs)

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from fareloom import schemas, session
+from fareloom import session
 from fareloom.plans import analytics, backfills, pairing, reports, run_folders, search_run, storage
 from fareloom.schemas import LONG, TEXT, record
 from fareloom.sources import CSV

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fareloom.functions.text import bind
 from fareloom.llm.frames import broadcast_if_small, record, text_or_empty
 from fareloom.llm.license_templates import STANDARD_TEMPLATES, Template
 from fareloom.session import scratch_table
@@ -83,17 +84,16 @@ def scan_licenses(
     spots = scratch_table(
         _band_keys(texts.select("doc_id", _tokens().alias("tokens")), scan.stride, bands, scan)
         .join(broadcast_if_small(index, 32 * index.count()), "key")
-        .select("doc_id", "template", F.expr("int(start div reach)").alias("region"))
+        .select("doc_id", "template", "reach", F.expr("int(start div reach)").alias("region"))
         .distinct()
     )
     by_document = spots.groupBy("doc_id").agg(
-        F.collect_list(F.struct("template", "region")).alias("spots")
+        F.collect_list(F.struct("template", "reach", "region")).alias("spots")
     )
     template_bytes = sum(16 * scan.shingle_words * len(template.text) for template in templates)
     candidates = (
         texts.join(broadcast_if_small(by_document, 80 * spots.count()), "doc_id")
-        .select("doc_id", "spots", _tokens().alias("tokens"))
-        .select("doc_id", "tokens", F.inline("spots"))
+        .select("doc_id", F.inline(bind(_tokens(), _excerpts)))
         .join(broadcast_if_small(known.drop("tokens"), template_bytes), "template")
     )
     matches = F.coalesce("matches", F.array())
@@ -162,16 +162,23 @@ def _band_keys(rows: DataFrame, stride: int, bands: int, scan: LicenseScan) -> D
     )
 
 
+def _excerpts(tokens: Column) -> Column:
+    """Each spot's region and one more on each side, cut out so that no row repeats the text."""
+
+    def excerpt(spot: Column) -> Column:
+        offset = F.greatest((spot["region"] - 1) * spot["reach"], F.lit(0))
+        nearby = F.slice(tokens, offset + 1, 3 * spot["reach"])
+        return record(template=spot["template"], offset=offset, tokens=nearby)
+
+    return F.transform("spots", excerpt)
+
+
 def _verified(candidates: DataFrame, scan: LicenseScan) -> DataFrame:
-    """The candidates whose region, with one more on each side, contains enough of the template."""
-    offset = F.greatest((F.col("region") - 1) * F.col("reach"), F.lit(0))
-    nearby = F.slice("tokens", F.col("offset") + 1, 3 * F.col("reach"))
+    """The candidates whose excerpt contains enough of the template."""
     shared = F.array_intersect("shingles", "nearby")
     places = F.transform("shared", lambda shingle: F.array_position("nearby", shingle) - 1)
     return (
-        candidates.withColumn("offset", offset)
-        .withColumn("tokens", nearby)
-        .withColumn("nearby", _shingles(F.col("tokens"), scan))
+        candidates.withColumn("nearby", _shingles(F.col("tokens"), scan))
         .withColumn("shared", shared)
         .select(
             "doc_id",

@@ -67,6 +67,11 @@ def test_odd_rows_late_notices_and_scattered_words(spark):
         assert list(map(tuple, row.matches)) == (wanted if row.doc_id == 100 else [])
 
 
+def test_a_long_text_full_of_notices_is_not_copied_for_each(spark):
+    row = scan_licenses(texts_frame(spark, ["All rights reserved. " * 50_000])).first()
+    assert list(map(tuple, row.matches)) == [(0, 2, "All-Rights-Reserved", 1)]
+
+
 def test_no_rows_and_unusable_templates(spark):
     assert scan_licenses(frame(spark, [])).collect() == []
     with pytest.raises(ValueError, match="3 words"):

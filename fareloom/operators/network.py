@@ -25,7 +25,9 @@ from fareloom.settings import DEFAULTS, Settings
 CONNECTION = ("from_airport", "to_airport")
 
 _SUM = DecimalType(38, 0)
-_ITINERARIES = record(home=TEXT, airport=TEXT, arrive_date=DATE, total_price=_SUM, leg_count=INT)
+_ITINERARIES = record(home=TEXT, airport=TEXT, arrive_date=DATE, cost=_SUM)
+# A cost is the price times this plus the number of legs, which no calendar has room to reach.
+_PRICE_UNIT = 10**7
 
 _PERIODS_PER_CHECKPOINT = 8
 
@@ -88,16 +90,14 @@ def _go_on(
     goes_on = F.isnull("stay") | F.isnotnull("price")
     airport = F.coalesce("to_airport", "airport").alias("airport")
     arrive_date = F.coalesce("flight_date", "arrive_date").alias("arrive_date")
-    best = F.min(
-        F.struct(
-            (F.col("total_price") + F.coalesce("price", F.lit(0))).alias("total_price"),
-            (F.col("leg_count") + F.isnotnull("stay").cast("int")).alias("leg_count"),
-        )
-    )
-    cost = [best[name].alias(name) for name in ("total_price", "leg_count")]
+    cost = F.min(F.col("cost") + F.coalesce(_leg_cost(), F.lit(0))).alias("cost")
     leaving = flights.where(F.col("period") == period)
     tried = itineraries.withColumn("stay", stay).join(leaving, connects, "left").where(goes_on)
-    return tried.groupBy("home", airport, arrive_date).agg(*cost)
+    return tried.groupBy("home", airport, arrive_date).agg(cost)
+
+
+def _leg_cost() -> Column:
+    return F.col("price").cast(_SUM) * _PRICE_UNIT + 1
 
 
 def _period(day: Column, stays: Sequence[int]) -> Column:
@@ -128,7 +128,7 @@ def multi_stop_itineraries(legs: DataFrame, settings: Settings = DEFAULTS) -> Da
         stretch = periods[first : first + _PERIODS_PER_CHECKPOINT]
         days_into_stretch = F.unix_date("arrive_date") - stretch[0] * stays[0]
         first_legs = flights.where(F.col("period").isin(stretch) & F.col("from_home"))
-        starts = first_legs.select(*CONNECTION, "flight_date", F.col("price").cast(_SUM), F.lit(1))
+        starts = first_legs.select(*CONNECTION, "flight_date", _leg_cost())
         recent = spread(
             recent.where(days_into_stretch >= -stays[-1]).union(starts), "home", "airport"
         )
@@ -136,4 +136,9 @@ def multi_stop_itineraries(legs: DataFrame, settings: Settings = DEFAULTS) -> Da
             recent = _go_on(recent, flights, period, stays)
         recent = checkpoint(recent)
         settled.append(recent.where(days_into_stretch >= 0))
-    return _with_plain_total(reduce(DataFrame.union, settled))
+    leg_count = F.col("cost") % _PRICE_UNIT
+    unpacked = {
+        "total_price": (F.col("cost") - leg_count) / _PRICE_UNIT,
+        "leg_count": leg_count.cast(INT),
+    }
+    return _with_plain_total(reduce(DataFrame.union, settled).withColumns(unpacked)).drop("cost")

@@ -3,17 +3,16 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from fareloom.session import scratch_table
 from fareloom.settings import DEFAULTS, Settings
-from fareloom.sources import Dataset, Outputs
-from fareloom.sources.tables import MergeRule
+from fareloom.sources import Outputs
+from fareloom.streaming.memory import Memory
 
 # State has an entry per key ever seen, which would outgrow the heap.
 _STATE_ON_DISK = {
@@ -33,29 +32,6 @@ def computed_once(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def merge_into(memory: Dataset, changes: DataFrame, rule: MergeRule) -> DataFrame:
-    """Fold ``changes`` into the partitions that they fall in, and return just those partitions.
-
-    ``rule`` must give the same rows if the changes are already in, as they are after a replay.
-    """
-    touched = memory.partitions_of(changes)
-    merged = rule(memory.read_partitions(touched).unionByName(changes, allowMissingColumns=True))
-    memory.replace_partitions(memory.gathered(merged))
-    return memory.read_partitions(touched)
-
-
-def remember(memory: Dataset, rows: DataFrame, key: Sequence[str]) -> None:
-    """Add the distinct ``rows`` of a static table whose ``key`` is not in the memory yet."""
-    if not memory.exists():
-        memory.replace(memory.gathered(rows))
-        return
-    new = scratch_table(rows.join(memory.read(), list(key), "left_anti"))
-    touched = memory.partitions_of(new)
-    known = memory.read_partitions(touched)
-    added = new.join(known, list(key), "left_anti")
-    memory.replace_partitions(memory.gathered(known.unionByName(added, allowMissingColumns=True)))
-
-
 class StreamJob(ABC):
     """A streaming query and the tables that it maintains in one output folder.
 
@@ -91,9 +67,9 @@ class StreamJob(ABC):
         """A place in the output folder that belongs to this job alone."""
         return self.outputs.path(f"streams/{self.name}/{name}")
 
-    def memory(self, schema: StructType, by: str = "run_id") -> Dataset:
-        """The job's own reduced history, with a partition for each value of ``by``."""
-        return Dataset(self.outputs.spark, self.work_path("memory"), schema, partition_by=[by])
+    def memory(self, schema: StructType, block: Column | None = None) -> Memory:
+        """The job's own reduced history."""
+        return Memory(self.outputs.spark, self.work_path("memory"), schema, block)
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume. Without an interval in ``every``, stop once the input is used up.

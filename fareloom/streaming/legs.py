@@ -31,7 +31,7 @@ from fareloom.schemas import (
 )
 from fareloom.settings import DEFAULTS, Settings
 from fareloom.sources import Outputs
-from fareloom.streaming.job import StreamJob, computed_once, merge_into
+from fareloom.streaming.job import StreamJob, computed_once
 
 
 class SearchSummaries(StreamJob):
@@ -84,7 +84,7 @@ class CityDeals(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         with computed_once(cheapest_legs(batch)) as best:
-            touched = merge_into(self.best_legs, best, cheapest_legs)
+            touched = self.best_legs.merge(best, cheapest_legs)
         pairs = pair_legs(touched.drop("leg_id"), self.settings.trip_lengths)
         trips = pairs.withColumnRenamed("outbound_city_name", "city_name")
         self.deals.append(top_n_per_city(trips, self.settings, ["run_id"]), batch_id)
@@ -94,7 +94,7 @@ class CityDeals(StreamJob):
 
 
 def _lowest_fares(observed: DataFrame) -> DataFrame:
-    return observed.groupBy("season", *OBSERVATION).agg(F.min("fare").alias("fare"))
+    return observed.groupBy(*OBSERVATION).agg(F.min("fare").alias("fare"))
 
 
 class PriceDropAlerts(StreamJob):
@@ -102,7 +102,7 @@ class PriceDropAlerts(StreamJob):
 
     A late leg can create, change or void an alert, so a batch rewrites all alerts of the markets
     that it touches. It also writes a blank row for each, which withdraws a market's last alert.
-    Observations are remembered by season: an airport pair's flights in one quarter of a year.
+    Observations are remembered in blocks of an airport pair's flights in one quarter of a year.
     """
 
     name = "price_drop_alerts"
@@ -112,7 +112,8 @@ class PriceDropAlerts(StreamJob):
         super().__init__(outputs)
         self.min_percent = min_percent
         observation = record(MARKET_KEYS, saved_at=INSTANT, fare=LONG)
-        self.observed = self.memory(record(observation, season=LONG), by="season")
+        block = F.xxhash64(*AIRPORT_PAIR, F.trunc("flight_date", "quarter"))
+        self.observed = self.memory(observation, block)
         alert = record(observation, previous_saved_at=INSTANT, previous_fare=LONG)
         self.alerts = outputs.table(self.name, alert, key=MARKET)
 
@@ -120,11 +121,10 @@ class PriceDropAlerts(StreamJob):
         return legs
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        season = F.xxhash64(*AIRPORT_PAIR, F.trunc("flight_date", "quarter"))
-        with computed_once(observations(batch).withColumn("season", season)) as seen:
+        with computed_once(observations(batch)) as seen:
             markets = seen.select(*MARKET).distinct()
-            nearby = merge_into(self.observed, seen, _lowest_fares)
-            history = join_group_figures(nearby.drop("season"), markets, MARKET, "left_semi")
+            nearby = self.observed.merge(seen, _lowest_fares)
+            history = join_group_figures(nearby, markets, MARKET, "left_semi")
             drops = price_drops(history, self.min_percent)
             self.alerts.append(drops.unionByName(markets, allowMissingColumns=True), batch_id)
 

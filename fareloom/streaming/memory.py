@@ -1,0 +1,64 @@
+"""What a streaming job remembers between batches, stored so that a batch reads only its part."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from fareloom.schemas import LONG, record
+from fareloom.session import scratch_table
+from fareloom.sources import Dataset
+from fareloom.sources.tables import MergeRule
+
+# Run ids rise over time, so the runs of a block are mostly at work together.
+RUNS_PER_BLOCK = 32
+
+
+class Memory:
+    """Parquet with a partition for each value of ``block``; by default for a few consecutive runs.
+
+    A batch opens and rewrites only the blocks that it has rows for, however long the history is.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, block: Column | None = None
+    ) -> None:
+        self.schema = schema
+        self._block = F.expr(f"run_id div {RUNS_PER_BLOCK}") if block is None else block
+        self._stored = Dataset(spark, path, record(schema, block=LONG), partition_by=["block"])
+
+    def read(self, blocks: Sequence[str] | None = None) -> DataFrame:
+        """The rows of the given blocks, or of all."""
+        rows = self._stored.read() if blocks is None else self._stored.read_partitions(blocks)
+        return rows.drop("block")
+
+    def blocks_of(self, rows: DataFrame) -> list[str]:
+        """The blocks that ``rows`` fall in."""
+        return self._stored.partitions_of(rows.withColumn("block", self._block))
+
+    def rewrite(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of the blocks that they fall in."""
+        placed = rows.withColumn("block", self._block)
+        self._stored.replace_partitions(self._stored.gathered(placed))
+
+    def merge(self, changes: DataFrame, rule: MergeRule) -> DataFrame:
+        """Fold ``changes`` into their blocks, and return just those blocks.
+
+        ``rule`` must give the same rows if the changes are already in, as they are after a replay.
+        """
+        touched = self.blocks_of(changes)
+        self.rewrite(rule(self.read(touched).unionByName(changes, allowMissingColumns=True)))
+        return self.read(touched)
+
+    def add_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
+        """Add those of the distinct ``rows`` of a static table whose ``key`` is not in yet."""
+        if not self._stored.exists():
+            self.rewrite(rows)
+            return
+        new = scratch_table(rows.join(self.read(), list(key), "left_anti"))
+        known = self.read(self.blocks_of(new))
+        added = new.join(known, list(key), "left_anti")
+        self.rewrite(known.unionByName(added, allowMissingColumns=True))

@@ -33,9 +33,11 @@ from fareloom.schemas import (
     only,
     record,
 )
+from fareloom.session import together
 from fareloom.settings import DEFAULTS, Settings
 from fareloom.sources import Outputs
-from fareloom.streaming.job import StreamJob, computed_once, merge_into, remember
+from fareloom.streaming.job import StreamJob, computed_once
+from fareloom.streaming.memory import Memory
 
 # For the jobs that count offers without looking at them.
 _COUNTED_RESPONSES = record(SEARCH_RESPONSES[:-1], offers=ArrayType(record(stops=TEXT)))
@@ -50,7 +52,7 @@ def _once_each(responses: DataFrame, *columns: str) -> DataFrame:
 class LegIngest(StreamJob):
     """Turns responses into legs, and keeps a ledger with the message of every failed search.
 
-    The ledger, kept by run, names the response that counts for each search, and a response's legs
+    The ledger names the response that counts for each search, and a response's legs
     are stored only when it comes to count. If a better-placed one comes late, the earlier one is
     listed as superseded; reading the legs leaves out those few and shuffles none.
     """
@@ -62,7 +64,7 @@ class LegIngest(StreamJob):
         super().__init__(outputs, settings)
         self.destinations = destinations
         outcomes = record(LEDGER, attempt=INT, response_id=LONG, error_text=TEXT, failed_at=INSTANT)
-        self.ledger = outputs.dataset("live_ledger", outcomes, partition_by=["run_id"])
+        self.ledger = Memory(outputs.spark, outputs.path("live_ledger"), outcomes)
         self.superseded = outputs.table("superseded_responses", record(response_id=LONG))
         self.legs = outputs.table(
             "live_legs", record(NEW_LEGS, response_id=LONG), merge_rule=self._not_superseded
@@ -77,16 +79,19 @@ class LegIngest(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         placing, is_good = F.struct("attempt", "response_id"), F.col("status") == OK
         with computed_once(outcomes_with_offers(batch, self.settings)) as outcomes:
-            known = self.ledger.read_partitions(self.ledger.partitions_of(outcomes))
+            known = self.ledger.read(self.ledger.blocks_of(outcomes))
             rivals = known.where(is_good).select(*SEARCH, placing.alias("rival"))
             contested = outcomes.where(is_good).join(rivals, list(SEARCH), "left")
             winners = contested.where(F.isnull("rival") | (placing < F.col("rival")))
             losers = winners.select("rival.response_id").dropna()
+            legs = legs_of(winners, self.destinations, self.settings)
+            together(
+                batch.sparkSession,
+                lambda: self.legs.append(legs, batch_id),
+                lambda: self.superseded.append(losers, batch_id),
+            )
             # The ledger goes last: until it is written, a replay finds the same winners.
-            self.superseded.append(losers, batch_id)
-            self.legs.append(legs_of(winners, self.destinations, self.settings), batch_id)
-            merged = merge_outcomes(known.unionByName(outcomes.drop("offers")))
-            self.ledger.replace_partitions(self.ledger.gathered(merged))
+            self.ledger.rewrite(merge_outcomes(known.unionByName(outcomes.drop("offers"))))
 
     def result(self) -> DataFrame:
         return self.legs.read().select(*NEW_LEGS.names)
@@ -108,7 +113,7 @@ class FirstResponses(StreamJob):
     def __init__(self, outputs: Outputs, ledger: DataFrame, settings: Settings = DEFAULTS):
         super().__init__(outputs, settings)
         self.finished = self.memory(SEARCH_KEYS)
-        remember(self.finished, ledger.select(*SEARCH).distinct(), SEARCH)
+        self.finished.add_missing(ledger.select(*SEARCH).distinct(), SEARCH)
         passed = record(SEARCH_KEYS, response_id=LONG, offer_count=INT)
         self.passed = outputs.table(self.name, passed)
 
@@ -119,10 +124,9 @@ class FirstResponses(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         best = F.min(F.struct("attempt", "response_id", "offer_count")).alias("best")
         with computed_once(batch.groupBy(*SEARCH).agg(best).select(*SEARCH, "best.*")) as answered:
-            known = self.finished.read_partitions(self.finished.partitions_of(answered))
+            known = self.finished.read(self.finished.blocks_of(answered))
             self.passed.append(pending_searches(answered, known), batch_id)
-            finished = known.union(answered.select(*SEARCH)).distinct()
-            self.finished.replace_partitions(self.finished.gathered(finished))
+            self.finished.rewrite(known.union(answered.select(*SEARCH)).distinct())
 
     def result(self) -> DataFrame:
         return self.passed.read()
@@ -145,7 +149,7 @@ class RunProgress(StreamJob):
     def __init__(self, outputs: Outputs, needed: DataFrame):
         super().__init__(outputs)
         self.searches = self.memory(record(SEARCH_KEYS, needed=BOOLEAN, fetched_at=INSTANT))
-        remember(self.searches, needed.select(*SEARCH, F.lit(True).alias("needed")), SEARCH)
+        self.searches.add_missing(needed.select(*SEARCH, F.lit(True).alias("needed")), SEARCH)
         totals = self.searches.read().groupBy("run_id").agg(F.count("*").alias("pending_count"))
         self.totals = outputs.publish("pending_counts", totals)
         schema = record(run_id=LONG, answered_count=LONG, last_fetched_at=INSTANT)
@@ -157,7 +161,7 @@ class RunProgress(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         latest = F.max("fetched_at")
         with computed_once(batch.groupBy(*SEARCH).agg(latest.alias("fetched_at"))) as answers:
-            touched = merge_into(self.searches, answers, _last_answers)
+            touched = self.searches.merge(answers, _last_answers)
         figures = [F.count("fetched_at").alias("answered_count"), latest.alias("last_fetched_at")]
         self.progress.append(touched.groupBy("run_id").agg(*figures), batch_id)
 
@@ -245,7 +249,7 @@ class FetchSessions(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         # A slot's counts only grow, so the larger of two versions is the newer.
         with computed_once(batch) as slots:
-            touched = merge_into(self.slots, slots, lambda both: _merge_spans(both, "slot", F.max))
+            touched = self.slots.merge(slots, lambda both: _merge_spans(both, "slot", F.max))
         # A run has a fixed number of slots per day, so the calendar bounds this window.
         in_order = Window.partitionBy("run_id").orderBy("slot")
         pause = F.unix_micros("started_at") - F.unix_micros(F.lag("ended_at").over(in_order))

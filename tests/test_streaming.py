@@ -13,6 +13,7 @@ from fareloom.sources import Dataset, Outputs, Table
 from fareloom.streaming.awards import AwardMatching
 from fareloom.streaming.backfill import file_stream
 from fareloom.streaming.legs import CityDeals, PriceDropAlerts, SearchSummaries
+from fareloom.streaming.memory import RUNS_PER_BLOCK
 from fareloom.streaming.responses import (
     FailureWindows,
     FetchSessions,
@@ -34,6 +35,8 @@ from tests.rows import (
     write_file,
 )
 
+RUNS = range(0, 30 * RUNS_PER_BLOCK, RUNS_PER_BLOCK)
+
 
 def feed(job, *batches: list[dict]):
     """Add one file to each input of ``job``, let it catch up, and return its table."""
@@ -238,7 +241,7 @@ def test_a_batch_reads_only_the_files_of_what_it_touches(
         # Each batch brings a new run on a new route, and a late row for an old one.
         rows = [
             response(row_id, [offer()]) | leg(row_id, "return", 1, 9, run_id=run, origin=f"A{run}")
-            for row_id, run in enumerate([number, number // 3], 2 * number)
+            for row_id, run in enumerate([RUNS[number], RUNS[number // 3]], 2 * number)
         ]
         write_file(tmp_path / "in" / f"{number}.parquet", rows, schema)
 
@@ -258,4 +261,4 @@ def test_a_batch_reads_only_the_files_of_what_it_touches(
 
 
 def searches_of_all_runs():
-    return frame([search(run_id=run) for run in range(30)], schemas.LEDGER)
+    return frame([search(run_id=run) for run in RUNS], schemas.LEDGER)

@@ -11,7 +11,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer, decoders
+from tokenizers import Tokenizer, decoders, pre_tokenizers
 
 from fareloom.llm.arrays import Pieces, Ragged, offsets_of
 from fareloom.llm.piece_model import cut_between
@@ -31,7 +31,10 @@ _WORD_SPLIT = {
 _FOLD = bytes.maketrans(
     f"{string.ascii_uppercase}\n".encode(), f"{string.ascii_lowercase} ".encode()
 )
-_WORDS_PER_CALL = 128
+_WORDS_PER_CALL = 256
+_CLOSING_MARKS = ".,;:!?"
+# Latin, Greek and Cyrillic end here. None of their letters composes with the one before it.
+_SIMPLE_SCRIPTS_END = 0x530
 
 
 @lru_cache(maxsize=2)
@@ -42,6 +45,37 @@ def _load(definition: str) -> Tokenizer:
     return library
 
 
+@lru_cache(maxsize=2)
+def _merges_only(definition: str) -> Tokenizer:
+    """The same model, for words that are already normalised, split and spelled as it needs them."""
+    library = Tokenizer(_load(definition).model)
+    library.pre_tokenizer = pre_tokenizers.CharDelimiterSplit(" ")
+    return library
+
+
+def _letter_spellings(library: Tokenizer) -> dict[int, str]:
+    """What the model gets to see of each simple letter that the library keeps inside a word."""
+    spellings = {}
+    for letter in filter(str.isalpha, map(chr, range(_SIMPLE_SCRIPTS_END))):
+        word = library.normalizer.normalize_str(f"a{letter}a")
+        (spelled, _), *more = library.pre_tokenizer.pre_tokenize_str(word)
+        if not more and spelled[0] == spelled[-1] == "a":
+            spellings[ord(letter)] = spelled[1:-1]
+    return spellings
+
+
+def _word_boundaries() -> np.ndarray:
+    """The pairs of bytes between which the word pattern cuts, whatever surrounds them."""
+    letters, digits, marks = string.ascii_letters, string.digits, string.punctuation
+    separable = np.zeros((256, 256), bool)
+    separable[:, list(f" {digits}".encode())] = True
+    # An apostrophe may start a contraction.
+    pairs = [(letters, marks), (marks.replace("'", ""), letters), (digits, letters + marks)]
+    for before, after in pairs:
+        separable[np.ix_(list(before.encode()), list(after.encode()))] = True
+    return separable
+
+
 class JsonTokenizer:
     """Gives the library's ids without added special tokens, padding or truncation.
 
@@ -70,13 +104,17 @@ class JsonTokenizer:
             and splitter.get("use_regex", True)
         )
         self._separable = np.zeros((256, 256), bool)
+        self._letters: dict[int, str] = {}
         if self._by_words:
-            self._separable[:, ord(" ")] = True
-            self._separable[np.ix_(list(string.ascii_letters.encode()), list(b".,;:!?"))] = True
+            self._separable = _word_boundaries()
+            self._letters = _letter_spellings(_load(self._definition))
         elif by_bytes and not any(token["rstrip"] for token in config["added_tokens"]):
             self._separable[ord("!") : ord("~") + 1, ord(" ")] = True
         for special in self._specials:
-            self._separable[list(special[:-1]), list(special[1:])] = False
+            for cased in (special, special.lower(), special.upper()):
+                self._separable[list(cased[:-1]), list(cased[1:])] = False
+            if special.decode().strip().isalpha():
+                self._letters = {}
 
     @property
     def spellings(self) -> pa.Array:
@@ -100,8 +138,10 @@ class JsonTokenizer:
     def encode_each(self, pretokens: pa.Array) -> Ragged:
         """The ids of each pre-token."""
         texts = pretokens.to_numpy(zero_copy_only=False)
-        letters_only = pc.utf8_is_alpha(pc.ascii_ltrim(pretokens, " ")).to_numpy(False)
-        plain = letters_only & self._by_words
+        plain = np.zeros(len(texts), bool)
+        if self._letters:
+            one_word = f"^ ?[{''.join(map(chr, self._letters))}]+[{_CLOSING_MARKS}]?$"
+            plain = pc.match_substring_regex(pretokens, one_word).to_numpy(False)
         words, others = np.flatnonzero(plain), np.flatnonzero(~plain)
         parts = [
             self._encode_words(texts[words[at : at + _WORDS_PER_CALL]])
@@ -118,9 +158,17 @@ class JsonTokenizer:
         return ids, np.fromiter(map(len, rows), np.int64)
 
     def _encode_words(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Encode words in one call and part them at the word-end tokens, if each has just one."""
-        ids, _ = self._encode_singly([" ".join(words)])
+        """Encode words of simple letters in one call, and part them at the word-end tokens.
+
+        A closing mark is a word of its own to the model, and so has its own end.
+        """
+        spelled = (word if word.isascii() else word.translate(self._letters) for word in words)
+        line = " ".join(spelled).encode().translate(_FOLD).decode()
+        for mark in _CLOSING_MARKS:
+            line = line.replace(mark, f" {mark}")
+        ids = np.array(_merges_only(self._definition).encode_batch_fast([line])[0].ids, np.int32)
         ends = np.flatnonzero(self._ends_word[ids])
-        if len(ends) != len(words):
+        n_ends = np.cumsum([1 + (word[-1] in _CLOSING_MARKS) for word in words])
+        if len(ends) != n_ends[-1]:
             return self._encode_singly(words)
-        return ids, np.diff(ends, prepend=-1)
+        return ids, np.diff(ends[n_ends - 1], prepend=-1)

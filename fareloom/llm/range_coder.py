@@ -106,7 +106,7 @@ class _Mixer:
         hits = held.view(np.int8)
         trust = np.minimum(self._trust + hits + hits - 1, 3)
         kept = self._entries + (trust - self._trust)
-        self._table.put(self._contexts, kept + (trust < 0) * ((ids << 2) - kept))
+        self._table[self._contexts.ravel()] = (kept + (trust < 0) * ((ids << 2) - kept)).ravel()
         self._unseen.append((wide, self._situation * 4 + hits[0] + hits[1] * 2))
         self._contexts[1] = (self._contexts[0] * 40503 + wide) & (_ORDER_2_SLOTS - 1)
         self._contexts[0] = wide + _ORDER_2_SLOTS
@@ -142,7 +142,7 @@ def encode_block(ids: np.ndarray, vocabulary: int) -> bytes:
         span = unit * size
         narrow = np.flatnonzero(span < _LEAST_RANGE)
         settled, at = low[narrow], free[narrow]
-        words.put(at, settled >> _31)
+        words.ravel()[at] = settled >> _31
         free[narrow] = at + lanes
         low[narrow] = (settled & (_LEAST_RANGE - _ONE)) << _32
         span[narrow] <<= _32

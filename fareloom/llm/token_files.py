@@ -10,10 +10,10 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
+from itertools import count, repeat
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,7 +27,8 @@ from fareloom.session import scratch_table
 
 BLOCKS = "shard int, offset long, n_ids long, doc_ids array<long>, lengths array<int>, block binary"
 _DOCUMENTS = "doc_id long, start long, n_tokens long, ids_crc32 long"
-_MAX_REMEMBERED_BYTES = 48 << 20
+_MAX_REMEMBERED_BYTES = 160 << 20
+_BYTES_PER_ENTRY = 128
 
 
 class _Encoder:
@@ -35,28 +36,30 @@ class _Encoder:
 
     def __init__(self, vocabulary: Vocabulary, end_id: int) -> None:
         self._vocabulary, self._end_id = vocabulary, end_id
-        self._known = pa.array([], pa.large_string())
+        self._forget()
+
+    def _forget(self) -> None:
+        self._rows: dict[bytes, int] = {}
         self._ids = Ragged(np.zeros(0, np.int32), np.zeros(1, np.int64))
+        self._n_bytes = 0
 
     def _ids_of(self, distinct: pa.Array) -> Ragged:
-        asked = pc.index_in(self._known, value_set=distinct).fill_null(-1).to_numpy()
-        answers = np.flatnonzero(asked >= 0)
-        rows = np.full(len(distinct), -1)
-        rows[asked[answers]] = answers
+        if self._n_bytes > _MAX_REMEMBERED_BYTES:
+            self._forget()
+        spellings = distinct.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        rows = np.fromiter(map(self._rows.get, spellings, repeat(-1)), np.intp, len(spellings))
         missing = np.flatnonzero(rows < 0)
-        rows[missing] = len(self._known) + np.arange(len(missing))
+        rows[missing] = len(self._rows) + np.arange(len(missing))
+        self._rows.update(zip(spellings[missing], count(len(self._rows))))
 
         new = distinct.take(missing)
         values, offsets = self._vocabulary.encode_each(new)
-        self._known = pa.concat_arrays([self._known, new])
         self._ids = Ragged(
             np.concatenate([self._ids.values, values]),
             np.concatenate([self._ids.offsets, offsets[1:] + len(self._ids.values)]),
         )
-        found = self._ids.take(rows)
-        if self._known.nbytes + self._ids.values.nbytes > _MAX_REMEMBERED_BYTES:
-            self._known, self._ids = distinct, found
-        return found
+        self._n_bytes += new.nbytes + values.nbytes + _BYTES_PER_ENTRY * len(new)
+        return self._ids.take(rows)
 
     def __call__(self, chunk: pa.RecordBatch) -> pa.RecordBatch:
         distinct, indices = self._vocabulary.pretokens(chunk["text"])

@@ -7,6 +7,7 @@ are kept as decimals, and a best total that does not fit 64 bits is returned as
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 from itertools import count
@@ -15,7 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from fareloom.operators.grouping import spread
 from fareloom.operators.legs import directed, priced
 from fareloom.operators.planning import with_airports
 from fareloom.schemas import DATE, INT, LONG, TEXT, record
@@ -29,8 +29,6 @@ _ITINERARIES = record(home=TEXT, airport=TEXT, arrive_date=DATE, cost=_SUM)
 # A cost is the price times this plus the number of legs, which no calendar has room to reach.
 _PRICE_UNIT = 10**7
 
-_PERIODS_PER_CHECKPOINT = 8
-
 
 def lowest_fares(legs: DataFrame, *also_by: str) -> DataFrame:
     """The lowest ``price`` flown from one airport to another."""
@@ -75,25 +73,17 @@ def _with_plain_total(chains: DataFrame) -> DataFrame:
     return chains.withColumn("total_price", F.col("total_price").try_cast(LONG))
 
 
-def _go_on(
-    itineraries: DataFrame, flights: DataFrame, period: int, stays: Sequence[int]
-) -> DataFrame:
-    """Continue ``itineraries`` with the flights of one period, keeping the best."""
-    # Only stays that end in the period are tried. The null stay carries the itinerary itself along.
-    ending_now = F.filter(
-        F.lit(list(stays)), lambda days: _period(F.date_add("arrive_date", days), stays) == period
+def _arrivals(flights: DataFrame, earlier: DataFrame, stays: Sequence[int]) -> DataFrame:
+    """The best itineraries that end with one of ``flights``: alone, or after an ``earlier`` one."""
+    first_legs = flights.where("from_home").select(*CONNECTION, "flight_date", "leg_cost")
+    connections = flights.withColumn("stay", F.explode(F.lit(list(stays)))).withColumns(
+        {"airport": F.col("from_airport"), "arrive_date": F.date_sub("flight_date", "stay")}
     )
-    stay = F.explode(F.array_append(ending_now, F.lit(None).cast(INT)))
-    connects = (F.col("airport") == F.col("from_airport")) & (
-        F.date_add("arrive_date", "stay") == F.col("flight_date")
+    continued = earlier.join(connections, ["airport", "arrive_date"]).select(
+        "home", "to_airport", "flight_date", F.col("cost") + F.col("leg_cost")
     )
-    goes_on = F.isnull("stay") | F.isnotnull("price")
-    airport = F.coalesce("to_airport", "airport").alias("airport")
-    arrive_date = F.coalesce("flight_date", "arrive_date").alias("arrive_date")
-    cost = F.min(F.col("cost") + F.coalesce(_leg_cost(), F.lit(0))).alias("cost")
-    leaving = flights.where(F.col("period") == period)
-    tried = itineraries.withColumn("stay", stay).join(leaving, connects, "left").where(goes_on)
-    return tried.groupBy("home", airport, arrive_date).agg(cost)
+    tried = continued.union(first_legs).toDF(*_ITINERARIES.names)
+    return tried.groupBy("home", "airport", "arrive_date").agg(F.min("cost").alias("cost"))
 
 
 def _leg_cost() -> Column:
@@ -109,36 +99,31 @@ def multi_stop_itineraries(legs: DataFrame, settings: Settings = DEFAULTS) -> Da
 
     Stays last one of the trip lengths. Flights closer together than the shortest stay cannot
     follow each other, so the calendar is swept in periods of that length. A period depends only
-    on the few before it and is final once computed: each flight is tried in one step only.
+    on the few before it and is final once computed: each flight is tried in one step only, and
+    a step reads only the periods that the longest stay reaches back to.
     """
     stays = settings.trip_lengths
     homes = legs.select(F.col("origin").alias("from_airport"), F.lit(True).alias("from_home"))
     flights = scratch_table(
         lowest_fares(legs, "flight_date")
         .join(homes.distinct(), "from_airport", "left")
-        .withColumn("period", _period(F.col("flight_date"), stays))
+        .withColumns({"leg_cost": _leg_cost(), "period": _period(F.col("flight_date"), stays)})
         .hint("rebalance", "period"),
         "period",
     )
     # The calendar bounds this list: it has an entry for every few days with flights.
     periods = flights.agg(F.sort_array(F.collect_set("period"))).first()[0]
-    recent = no_rows(legs.sparkSession, _ITINERARIES)
-    settled = [recent]
-    for first in range(0, len(periods), _PERIODS_PER_CHECKPOINT):
-        stretch = periods[first : first + _PERIODS_PER_CHECKPOINT]
-        days_into_stretch = F.unix_date("arrive_date") - stretch[0] * stays[0]
-        first_legs = flights.where(F.col("period").isin(stretch) & F.col("from_home"))
-        starts = first_legs.select(*CONNECTION, "flight_date", _leg_cost())
-        recent = spread(
-            recent.where(days_into_stretch >= -stays[-1]).union(starts), "home", "airport"
-        )
-        for period in stretch:
-            recent = _go_on(recent, flights, period, stays)
-        recent = checkpoint(recent)
-        settled.append(recent.where(days_into_stretch >= 0))
+    none, reach = no_rows(legs.sparkSession, _ITINERARIES), math.ceil(stays[-1] / stays[0])
+    settled: dict[int, DataFrame] = {}
+    for period in periods:
+        recent = [settled[past] for past in range(period - reach, period) if past in settled]
+        leaving = flights.where(F.col("period") == period)
+        earlier = reduce(DataFrame.union, recent, none)
+        settled[period] = checkpoint(_arrivals(leaving, earlier, stays))
+    itineraries = reduce(DataFrame.union, settled.values(), none)
     leg_count = F.col("cost") % _PRICE_UNIT
     unpacked = {
         "total_price": (F.col("cost") - leg_count) / _PRICE_UNIT,
         "leg_count": leg_count.cast(INT),
     }
-    return _with_plain_total(reduce(DataFrame.union, settled).withColumns(unpacked)).drop("cost")
+    return _with_plain_total(itineraries.withColumns(unpacked)).drop("cost")

@@ -13,7 +13,12 @@ from fareloom.functions.offer_text import duration_hours, price_amount, stop_cou
 from fareloom.functions.text import blank_to_null
 from fareloom.operators.grouping import first_per_group
 from fareloom.operators.planning import attach_city
-from fareloom.operators.responses import chosen_responses, classify_responses, distinct_responses
+from fareloom.operators.responses import (
+    chosen_responses,
+    classify_responses,
+    distinct_responses,
+    outcomes_with_offers,
+)
 from fareloom.operators.sequences import ordered_groups
 from fareloom.schemas import NEW_LEGS, SEARCH
 from fareloom.settings import DEFAULTS, Settings
@@ -141,18 +146,35 @@ def rank_by_price(offers: DataFrame) -> DataFrame:
     return ordered_groups(offers, ["run_id"], order).numbered("position")
 
 
-def search_summary(searches: DataFrame, legs: DataFrame) -> DataFrame:
-    """Per search, its number of legs and the price and own airline of the first cheapest one."""
-    found = legs.groupBy(*SEARCH).agg(*summarize_legs("offer_seq"))
-    every_search = searches.select(*SEARCH).distinct()
-    return every_search.join(found, list(SEARCH), "left").fillna(0, ["leg_count"])
+def search_summary(
+    responses: DataFrame, destinations: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Per answered search, its number of legs and the price and airline of the first cheapest one.
+
+    Unusable offers lose their price instead of their row, and a search without offers gets a blank
+    one. So every search is still there at the end, after one scan and one shuffle.
+    """
+    listed = F.coalesce(F.when(F.isnotnull("city_name"), F.col("offers")), F.array(F.lit(None)))
+    usable = is_parsed() & is_short_enough(settings) & has_few_stops(settings)
+    return (
+        attach_city(outcomes_with_offers(responses, settings), destinations, "left")
+        .select(*SEARCH, listed.alias("offers"))
+        .transform(project_offers)
+        .transform(dedup_raw_offers)
+        .transform(parse_offers)
+        .withColumn("price", F.when(usable, F.col("price")))
+        .transform(dedup_legs)
+        .withColumn("airline", blank_to_null(F.col("airline")))
+        .groupBy(*SEARCH)
+        .agg(*summarize_legs("offer_seq"))
+    )
 
 
 def summarize_legs(tie_order: str) -> list[Column]:
-    """Aggregates over the legs of a search: ``leg_count``, ``best_price``, ``best_airline``."""
-    best = F.min(F.struct("price", tie_order, "airline"))
+    """Aggregates over a search's priced legs: ``leg_count``, ``best_price``, ``best_airline``."""
+    best = F.min(F.when(F.isnotnull("price"), F.struct("price", tie_order, "airline")))
     return [
-        F.count("*").alias("leg_count"),
+        F.count("price").alias("leg_count"),
         best["price"].alias("best_price"),
         best["airline"].alias("best_airline"),
     ]

@@ -74,8 +74,7 @@ def rank_by_price(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 def search_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """For every answered search, how many usable flights it found and its best fare."""
     inputs = Inputs(spark, data_dir)
-    legs = offers.normalize_offers(inputs.responses, inputs.destinations, settings)
-    return offers.search_summary(inputs.responses, legs)
+    return offers.search_summary(inputs.responses, inputs.destinations, settings)
 
 
 def offer_rejection_audit(

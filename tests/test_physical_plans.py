@@ -30,6 +30,7 @@ def whole_plans(configure):
     "job, scans, shuffles",
     [
         (ingest.project_legs, 2, 1),
+        (ingest.search_summary, 2, 1),
         (pairing.cheapest_leg, 1, 1),
         (pairing.project_trips, 1, 2),
         (pairing.fare_calendar, 1, 2),

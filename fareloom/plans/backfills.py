@@ -1,7 +1,7 @@
 """Jobs that run the stored tables through the streaming jobs and return the final tables.
 
 Each takes its input in about ``batches`` micro-batches. Started again on the same output folder,
-it reads only the files that a growing data set has gained since.
+it takes only the rows that its tables have gained since.
 """
 
 from __future__ import annotations

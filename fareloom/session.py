@@ -84,6 +84,8 @@ def together(spark: SparkSession, *steps: Callable[[], object]) -> list:
 
     One write's last tasks then no longer leave the cluster idle. An error is raised once all ended.
     """
+    if len(steps) == 1:
+        return [steps[0]()]
     with ThreadPoolExecutor(len(steps)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]

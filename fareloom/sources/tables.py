@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from fareloom.operators.grouping import join_group_figures
 from fareloom.schemas import TEXT, record
-from fareloom.session import no_rows, scratch_folder
+from fareloom.session import no_rows, scratch_folder, together
 from fareloom.sources.folders import Folder, Swap
 from fareloom.sources.formats import PARQUET, FileFormat
 
@@ -27,6 +27,8 @@ COMMIT = "commit"
 _ADDED, _UPDATE, _WHOLE = "added", "update", "whole"
 
 MergeRule = Callable[[DataFrame], DataFrame]
+# Work that runs beside a write, which takes effect only once all of it has succeeded.
+Steps = Sequence[Callable[[], object]]
 
 
 @dataclass(frozen=True)
@@ -49,6 +51,9 @@ class _Files:
         writer = conform(rows, self.schema).write.partitionBy(*self.partition_by)
         writer.format(self.file_format.name).options(**self.file_format.options).save(str(folder))
 
+    def _write_beside(self, steps: Steps, rows: DataFrame, folder: Folder) -> None:
+        together(self.spark, lambda: self._write(rows, folder), *steps)
+
     def _load(self, paths: list[str], schema: StructType) -> DataFrame:
         if not paths:
             return no_rows(self.spark, schema)
@@ -73,14 +78,17 @@ class Dataset(_Files):
         """Make ``rows`` the whole content. They may be derived from the present content."""
         Swap(self.spark, self.path).replace(lambda folder: self._write(rows, folder))
 
-    def replace_partitions(self, rows: DataFrame, partitions: Sequence[str] = ()) -> None:
+    def replace_partitions(
+        self, rows: DataFrame, partitions: Sequence[str] = (), after: Steps = ()
+    ) -> None:
         """Replace the partitions that ``rows`` fall in, and leave the files of all others alone.
 
         If top-level ``partitions`` are named, those are replaced whole, even if left empty.
+        The rows are written while the steps in ``after`` run, and swapped in once those succeeded.
         """
 
         def write(folder: Folder) -> None:
-            self._write(rows, folder)
+            self._write_beside(after, rows, folder)
             for name in partitions:
                 (folder / name).create()
 
@@ -132,14 +140,17 @@ class Table(_Files):
         """Make ``rows`` the whole table, all at once or not at all."""
         self._commit(rows, self._last_number() + 1, _WHOLE)
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add ``rows``, all or none. A stream's ``batch_id`` is stored once, even if replayed."""
+    def append(self, rows: DataFrame, batch_id: int | None = None, after: Steps = ()) -> None:
+        """Add ``rows``, all or none. A stream's ``batch_id`` is stored once, even if replayed.
+
+        The rows are written while the steps in ``after`` run, and count once those succeeded.
+        """
         last, kind = self._last_number(), _UPDATE if self.key or self.merge_rule else _ADDED
         if batch_id is None or batch_id > last:
-            self._commit(rows, last + 1 if batch_id is None else batch_id, kind)
+            self._commit(rows, last + 1 if batch_id is None else batch_id, kind, after)
         else:
             # Spark saves the state of a replayed batch only if its rows are computed.
-            rows.write.format("noop").mode("append").save()
+            together(self.spark, rows.write.format("noop").mode("append").save, *after)
 
     def append_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add the rows whose key is not stored yet, which makes a repeated write harmless."""
@@ -168,10 +179,10 @@ class Table(_Files):
     def _last_number(self) -> int:
         return max((int(name.split("=")[1].split("-")[0]) for name in self._commits()), default=-1)
 
-    def _commit(self, rows: DataFrame, number: int, kind: str) -> None:
+    def _commit(self, rows: DataFrame, number: int, kind: str, after: Steps = ()) -> None:
         folder = self._folder
         draft = folder / f"_draft-{uuid.uuid4().hex}"
-        self._write(self.gathered(rows) if self.partition_by else rows, draft)
+        self._write_beside(after, self.gathered(rows) if self.partition_by else rows, draft)
         draft.move_to(folder / f"{COMMIT}={number:08d}-{kind}")
 
     def _load_commits(self, folders: list[str]) -> DataFrame:

@@ -33,9 +33,13 @@ def backfill(job: StreamJob, inputs: Inputs, batches: int) -> DataFrame:
         new = inputs.read(name, schema).join(inbox.read().select(row_id).distinct(), row_id, "anti")
         inboxes.append(inbox)
         deliveries.append(split_by_range(new, row_id, batches))
+    running = []
     for delivery in zip(*deliveries):
+        # A range is copied while the job still works on the one before, and shown to it afterwards.
         for inbox, rows in zip(inboxes, delivery):
-            inbox.append(rows)
+            inbox.append(rows, after=running)
         streams = [file_stream(spark, f"{inbox.path}/commit=*", inbox.schema) for inbox in inboxes]
-        job.start(*streams).awaitTermination()
+        query = job.start(*streams)
+        running = [query.awaitTermination]
+    query.awaitTermination()
     return job.result()

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from fareloom.schemas import LONG, record
 from fareloom.session import scratch_table
 from fareloom.sources import Dataset
-from fareloom.sources.tables import MergeRule
+from fareloom.sources.tables import MergeRule, Steps
 
 # Run ids rise over time, so the runs of a block are mostly at work together.
 RUNS_PER_BLOCK = 32
@@ -39,10 +39,10 @@ class Memory:
         """The blocks that ``rows`` fall in."""
         return self._stored.partitions_of(rows.withColumn("block", self._block))
 
-    def rewrite(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the blocks that they fall in."""
+    def rewrite(self, rows: DataFrame, after: Steps = ()) -> None:
+        """Make ``rows`` the whole content of their blocks, once the steps ``after`` succeeded."""
         placed = rows.withColumn("block", self._block)
-        self._stored.replace_partitions(self._stored.gathered(placed))
+        self._stored.replace_partitions(self._stored.gathered(placed), after=after)
 
     def merge(self, changes: DataFrame, rule: MergeRule) -> DataFrame:
         """Fold ``changes`` into their blocks, and return just those blocks.

@@ -33,7 +33,6 @@ from fareloom.schemas import (
     only,
     record,
 )
-from fareloom.session import together
 from fareloom.settings import DEFAULTS, Settings
 from fareloom.sources import Outputs
 from fareloom.streaming.job import StreamJob, computed_once
@@ -84,14 +83,15 @@ class LegIngest(StreamJob):
             contested = outcomes.where(is_good).join(rivals, list(SEARCH), "left")
             winners = contested.where(F.isnull("rival") | (placing < F.col("rival")))
             losers = winners.select("rival.response_id").dropna()
-            legs = legs_of(winners, self.destinations, self.settings)
-            together(
-                batch.sparkSession,
-                lambda: self.legs.append(legs, batch_id),
+            writes = [
+                lambda: self.legs.append(
+                    legs_of(winners, self.destinations, self.settings), batch_id
+                ),
                 lambda: self.superseded.append(losers, batch_id),
-            )
-            # The ledger goes last: until it is written, a replay finds the same winners.
-            self.ledger.rewrite(merge_outcomes(known.unionByName(outcomes.drop("offers"))))
+            ]
+            # The ledger takes effect last: until it does, a replay finds the same winners.
+            merged = merge_outcomes(known.unionByName(outcomes.drop("offers")))
+            self.ledger.rewrite(merged, after=writes)
 
     def result(self) -> DataFrame:
         return self.legs.read().select(*NEW_LEGS.names)

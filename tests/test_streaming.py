@@ -78,15 +78,18 @@ def test_a_better_placed_response_replaces_earlier_legs(outputs):
     assert values(job.ledger.read(), "status") == ["error", "ok", "ok", "ok", "ok"]
 
 
-def test_a_stop_between_the_legs_and_the_ledger_doubles_nothing(outputs):
+@pytest.mark.parametrize("failing, stored_price", [(Dataset, 1), (Table, 9)])
+def test_a_stop_between_the_legs_and_the_ledger_doubles_nothing(outputs, failing, stored_price):
     def stop(*_):
         raise RuntimeError("stopped for the test")
 
     job = LegIngest(outputs, frame(DESTINATIONS, schemas.DESTINATIONS))
     feed(job, [response(9, [offer("$9")], attempt=2)])
     with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(Dataset, "replace_partitions", stop)
+        patch.setattr(failing, "_write", stop)
         feed(job, [response(1, [offer("$1")])])
+    assert values(job.result(), "price") == [stored_price]
+    assert values(job.ledger.read(), "response_id") == [9]
     assert values(feed(job, [response(1, [offer("$1")])]), "price") == [1]
 
 

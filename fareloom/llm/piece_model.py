@@ -22,6 +22,8 @@ Skip = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 # Pre-tokens are merged together with others of about their length; longer ones go one by one.
 _WIDTHS = (2, 3, 4, 6, 8, 11, 15, 22, 32, 64)
+# Small enough to stay in the processor's cache.
+_PAIRS_AT_ONCE = 1 << 15
 _SLOT_BITS = 6
 _NO_MERGE = 1 << 24
 _GONE = -1
@@ -39,7 +41,9 @@ def cut_between(texts: Ragged, separable: np.ndarray) -> tuple[pa.Array, np.ndar
     """
     data = texts.values
     starts = np.zeros(len(data) + 1, bool)
-    starts[1:-1] = separable.ravel().take((data[:-1].astype(np.uint16) << 8) | data[1:])
+    for at in range(0, len(data), _PAIRS_AT_ONCE):
+        part = data[at : at + _PAIRS_AT_ONCE + 1].astype(np.uint16)
+        starts[at + 1 : at + len(part)] = separable.ravel().take(part[:-1] * 256 + part[1:])
     starts[texts.offsets] = True
     edges = np.flatnonzero(starts)
     return Ragged(data, edges).as_strings(), np.searchsorted(edges, texts.offsets)

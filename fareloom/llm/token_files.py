@@ -10,10 +10,11 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
-from itertools import count, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,45 +28,53 @@ from fareloom.session import scratch_table
 
 BLOCKS = "shard int, offset long, n_ids long, doc_ids array<long>, lengths array<int>, block binary"
 _DOCUMENTS = "doc_id long, start long, n_tokens long, ids_crc32 long"
-_MAX_REMEMBERED_BYTES = 160 << 20
-_BYTES_PER_ENTRY = 128
+_MAX_REMEMBERED_BYTES = 56 << 20
+_SLOTS = 1 << 22
 
 
 class _Encoder:
-    """Encodes texts for one task, remembering the ids of a bounded number of pre-tokens."""
+    """Encodes texts for one task, remembering the ids of a bounded number of pre-tokens.
+
+    A pre-token's hash names three slots, and the first free one points to its row. Spellings are
+    compared on every hit, so a collision can only cause a pre-token to be encoded again.
+    """
 
     def __init__(self, vocabulary: Vocabulary, end_id: int) -> None:
         self._vocabulary, self._end_id = vocabulary, end_id
         self._forget()
 
     def _forget(self) -> None:
-        self._rows: dict[bytes, int] = {}
-        self._ids = Ragged(np.zeros(0, np.int32), np.zeros(1, np.int64))
-        self._n_bytes = 0
+        # Free slots point to row 0, which equals nothing.
+        self._slots = np.zeros(_SLOTS, np.int32)
+        self._known, self._ids = pa.nulls(1, pa.large_string()), pa.nulls(1, pa.large_binary())
 
-    def _ids_of(self, distinct: pa.Array) -> Ragged:
-        if self._n_bytes > _MAX_REMEMBERED_BYTES:
+    def _ids_of(self, distinct: pa.Array) -> pa.Array:
+        """The 32-bit ids of each pre-token, as one binary value."""
+        if self._known.nbytes + self._ids.nbytes > _MAX_REMEMBERED_BYTES:
             self._forget()
         spellings = distinct.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        rows = np.fromiter(map(self._rows.get, spellings, repeat(-1)), np.intp, len(spellings))
-        missing = np.flatnonzero(rows < 0)
-        rows[missing] = len(self._rows) + np.arange(len(missing))
-        self._rows.update(zip(spellings[missing], count(len(self._rows))))
-
-        new = distinct.take(missing)
-        values, offsets = self._vocabulary.encode_each(new)
-        self._ids = Ragged(
-            np.concatenate([self._ids.values, values]),
-            np.concatenate([self._ids.offsets, offsets[1:] + len(self._ids.values)]),
-        )
-        self._n_bytes += new.nbytes + values.nbytes + _BYTES_PER_ENTRY * len(new)
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64).view(np.int64)
+        choices = [(hashes >> shift) & (_SLOTS - 1) for shift in (0, 21, 42)]
+        rows, missing = np.zeros(len(distinct), np.int32), np.arange(len(distinct))
+        for slots in choices:
+            rows[missing] = self._slots[slots[missing]]
+            differs = pc.not_equal(self._known.take(rows[missing]), distinct.take(missing))
+            missing = missing[differs.fill_null(True).to_numpy(zero_copy_only=False)]
+
+        rows[missing], new = len(self._known) + np.arange(len(missing)), distinct.take(missing)
+        self._known = pa.concat_arrays([self._known, new])
+        self._ids = pa.concat_arrays([self._ids, self._vocabulary.encode_each(new).as_binaries()])
+        for slots in choices:
+            settling = missing[self._slots[slots[missing]] == 0]
+            self._slots[slots[settling]] = rows[settling]
+            missing = missing[self._slots[slots[missing]] != rows[missing]]
         return self._ids.take(rows)
 
     def __call__(self, chunk: pa.RecordBatch) -> pa.RecordBatch:
         distinct, indices = self._vocabulary.pretokens(chunk["text"])
-        spelled = self._ids_of(distinct).take(indices.values)
-        offsets = spelled.offsets[indices.offsets]
-        ended = np.insert(spelled.values, offsets[1:], self._end_id)
+        spelled = Ragged.of_bytes(self._ids_of(distinct).take(indices.values))
+        offsets = spelled.offsets[indices.offsets] // 4
+        ended = np.insert(spelled.values.view(np.int32), offsets[1:], self._end_id)
         ids = Ragged(ended, offsets + np.arange(len(offsets)))
         return pa.record_batch({"doc_id": chunk["doc_id"], "ids": ids.as_lists()})
 

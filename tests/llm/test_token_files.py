@@ -90,8 +90,9 @@ def test_files_hold_the_library_ids_in_document_order(spark, tmp_path, vocabular
     assert stream.tolist() == [token for document in wanted for token in document[-1]]
 
 
-def test_forgetting_words_changes_no_id(monkeypatch, vocabulary):
-    monkeypatch.setattr(token_files, "_MAX_REMEMBERED_BYTES", 6000)
+@pytest.mark.parametrize("bound, size", [("_MAX_REMEMBERED_BYTES", 6000), ("_SLOTS", 64)])
+def test_forgotten_and_colliding_words_change_no_id(monkeypatch, vocabulary, bound, size):
+    monkeypatch.setattr(token_files, bound, size)
     encode, rows = token_files._Encoder(vocabulary, 2), [(n, prose(n)) for n in range(12)]
     found = [
         encode(pa.record_batch({"doc_id": [n], "text": [t]}))["ids"][0].as_py() for n, t in rows

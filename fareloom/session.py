@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +29,8 @@ TUNING = {
     "spark.ui.enabled": "false",
 }
 
+_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended tuning. Leave ``master`` unset under ``spark-submit``."""
@@ -40,14 +44,12 @@ def shared_folder(spark: SparkSession) -> str:
     Only a single-machine session may go without the setting; it gets a temporary folder.
     """
     context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if folder is None:
-        if context.master.partition("[")[0] != "local":
-            raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder on shared storage")
-        folder = tempfile.mkdtemp(prefix="fareloom-")
+    folder = spark.conf.get(CHECKPOINT_SETTING, None)
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder
+        if not folder and context.master.partition("[")[0] != "local":
+            raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder on shared storage")
+        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="fareloom-"))
+    return folder or context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -73,9 +75,30 @@ def scratch_table(rows: DataFrame, *partition_by: str) -> DataFrame:
     Stored as Parquet, their true size is known. Spark broadcasts them if that is small, without
     first shuffling the other side, and falls back to a shuffled join if it is not.
     """
+    return _stored(rows, _SCOPE.get(), *partition_by)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the scratch tables that a block or a decorated function wrote, however it ends.
+
+    Yields ``keep``, which stores a result as a scratch table of the scope around this one, if any.
+    """
+    outer = _SCOPE.get()
+    with ExitStack() as scope:
+        scope.callback(_SCOPE.reset, _SCOPE.set(scope))
+        yield lambda rows: _stored(rows, outer)
+
+
+def _stored(rows: DataFrame, scope: ExitStack | None, *partition_by: str) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_folder(spark)
+    # The write refuses a path that exists, so only a folder made here is ever removed.
     rows.write.partitionBy(*partition_by).parquet(path)
+    if scope is not None:
+        location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())
+        scope.callback(file_system.delete, location, True)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -87,5 +110,6 @@ def together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     if len(steps) == 1:
         return [steps[0]()]
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        inheriting = map(inheritable_thread_target(spark), steps)
+        running = [pool.submit(copy_context().run, step) for step in inheriting]
         return [step.result() for step in running]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fareloom.schemas import LONG, record
-from fareloom.session import scratch_table
+from fareloom.session import scratch_scope, scratch_table
 from fareloom.sources import Dataset
 from fareloom.sources.tables import MergeRule, Steps
 
@@ -53,6 +53,7 @@ class Memory:
         self.rewrite(rule(self.read(touched).unionByName(changes, allowMissingColumns=True)))
         return self.read(touched)
 
+    @scratch_scope()
     def add_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add those of the distinct ``rows`` of a static table whose ``key`` is not in yet."""
         if not self._stored.exists():

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fareloom.operators.grouping import Order
-from fareloom.session import checkpoint
+from fareloom.session import checkpoint, scratch_table
 
 _SLICE = "_slice"
 _ROW = "_row"
@@ -77,7 +77,10 @@ class OrderedGroups:
         return replace(self, sliced=checkpoint(self.sliced.where(condition)))
 
     def numbered(self, name: str) -> DataFrame:
-        """The rows with their place in the group, from 1. A single group also stays in order."""
+        """The rows with their place in the group, from 1. A single group also stays in order.
+
+        The rows are shuffled again only if the groups are too many to broadcast a number for each.
+        """
         piece = [_SLICE, *self.group]
         rows_before = F.sum("_size").over(_preceding(self.group, F.asc(_SLICE)))
         shifts = (
@@ -85,9 +88,8 @@ class OrderedGroups:
             .agg(F.count("*").alias("_size"), F.min(_ROW).alias("_first"))
             .select(*piece, (F.coalesce(rows_before, F.lit(0)) - F.col("_first")).alias("_shift"))
         )
-        if not self.group:
-            # One row per partition.
-            shifts = F.broadcast(shifts)
+        # A single group has one shift per partition.
+        shifts = scratch_table(shifts) if self.group else F.broadcast(shifts)
         return (
             self.sliced.join(shifts, piece)
             .withColumn(name, F.col(_ROW) + F.col("_shift") + 1)

@@ -60,6 +60,11 @@ def test_fare_periods_are_closed_from_the_change_points_alone(spark, sample_dir)
     assert (plan.count("Scan ExistingRDD"), plan.count("- Exchange ")) == (2, 3)
 
 
+def test_sorted_offers_are_numbered_without_another_shuffle(spark, sample_dir):
+    plan = plan_of(ingest.rank_by_price(spark, sample_dir))
+    assert (plan.count("Scan ExistingRDD"), plan.count("- Exchange ")) == (1, 0)
+
+
 def test_price_only_jobs_read_five_columns_and_push_their_filter_down(spark, sample_dir):
     plan = plan_of(pairing.fare_calendar(spark, sample_dir))
     read = "run_id:bigint,direction:string,destination:string,flight_date:date,price:bigint"

@@ -21,7 +21,7 @@ from fareloom.llm import (
     queries,
 )
 from fareloom.llm.piece_model import PieceModel, tokenizer_file
-from fareloom.session import scratch_table
+from fareloom.session import scratch_scope
 
 #: A document stays if one known language accounts for this share of its words.
 MIN_LANGUAGE_SHARE = 0.5
@@ -98,8 +98,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, passing each result on as Parquet in the shared folder."""
-    docs = queries.documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = scratch_table(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to ``documents``, passing each result on as Parquet in the shared folder.
+
+    A stage's result and working tables are removed once they are no longer needed, so the folder
+    never holds more than two versions of the corpus.
+    """
+
+    def after(n_stages: int) -> DataFrame:
+        if n_stages == 0:
+            return queries.documents(spark, sf_dir)
+        _, stage = STAGES[n_stages - 1]
+        with scratch_scope() as keep:
+            return keep(stage(spark, after(n_stages - 1), sf_dir))
+
+    return after(len(STAGES))

@@ -11,7 +11,8 @@
    only the links that join components.
 
 So any two documents that share the shortest prefix in any tree are either compared or connected
-anyway. Sets are compared by 64-bit shingle hashes. Every step is stored in the shared folder.
+anyway. Sets are compared by 64-bit shingle hashes. Every step is stored in the shared folder,
+and all but the signatures are removed again once the groups are known.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from fareloom.llm.frames import broadcast_if_small
 from fareloom.llm.minhash import Forest
 from fareloom.llm.tasks import Columns, map_chunks, valid_text
 from fareloom.operators.grouping import join_group_figures
-from fareloom.session import scratch_table
+from fareloom.session import scratch_scope, scratch_table
 
 #: A tile compares two blocks of about this many shingles, counting some more for each document.
 BLOCK_SHINGLES = 1 << 17
@@ -49,29 +50,8 @@ def near_duplicate_groups(
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     signed = scratch_table(_signatures(texts, forest))
     linkable = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
-    representatives = scratch_table(
-        signed.where(linkable)
-        .groupBy("digest", "n_shingles", "paths")
-        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n_copies"))
-    )
-
-    leaves = scratch_table(_scan_forest(representatives, forest))
-    crowds = scratch_table(_crowds_by_hub(leaves))
-    pairs = scratch_table(_candidate_pairs(leaves, crowds))
-    sets = scratch_table(_sets_of_candidates(texts, pairs, forest))
-    found = connected_components(_confirmed(pairs, sets, forest))
-    grouped = _relabel(representatives.withColumn("label", F.col("doc_id")), found)
-    unsettled = scratch_table(_split_crowds(crowds, sets, found))
-    if not unsettled.isEmpty():
-        doubtful = scratch_table(_could_be_linked(unsettled, sets, forest))
-        further = _links_within_crowds(doubtful, sets, forest, block_shingles)
-        grouped = _relabel(grouped, connected_components(further))
-
-    duplicated = scratch_table(
-        grouped.where((F.col("n_copies") > 1) | (F.col("label") != F.col("doc_id"))).select(
-            "digest", "label"
-        )
-    )
+    with scratch_scope() as keep:
+        duplicated = keep(_duplicated_sets(texts, signed.where(linkable), forest, block_shingles))
     component = F.coalesce(F.when(linkable, F.col("label")), "doc_id")
     return signed.join(_small(duplicated, 64), "digest", "left").select(
         "doc_id",
@@ -90,6 +70,30 @@ def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFram
     return docs.join(_small(dropped, 16), docs["doc_id"] == dropped["doc_id"], "left_anti")
 
 
+def _duplicated_sets(
+    texts: DataFrame, signed: DataFrame, forest: Forest, block_shingles: int
+) -> DataFrame:
+    """The ``digest`` of each set that a document is dropped for, and its group's ``label``."""
+    representatives = scratch_table(
+        signed.groupBy("digest", "n_shingles", "paths").agg(
+            F.min("doc_id").alias("doc_id"), F.count("*").alias("n_copies")
+        )
+    )
+    leaves = scratch_table(_scan_forest(representatives, forest))
+    crowds = scratch_table(_crowds_by_hub(leaves))
+    pairs = scratch_table(_candidate_pairs(leaves, crowds))
+    sets = scratch_table(_sets_of_candidates(texts, pairs, forest))
+    found = connected_components(_confirmed(pairs, sets, forest))
+    grouped = _relabel(representatives.withColumn("label", F.col("doc_id")), found)
+    unsettled = scratch_table(_split_crowds(crowds, sets, found))
+    if not unsettled.isEmpty():
+        doubtful = scratch_table(_could_be_linked(unsettled, sets, forest))
+        further = _links_within_crowds(doubtful, sets, forest, block_shingles)
+        grouped = _relabel(grouped, connected_components(further))
+    has_duplicate = (F.col("n_copies") > 1) | (F.col("label") != F.col("doc_id"))
+    return grouped.where(has_duplicate).select("digest", "label")
+
+
 def _small(stored: DataFrame, row_bytes: int) -> DataFrame:
     return broadcast_if_small(stored, row_bytes * stored.count())
 

@@ -5,7 +5,8 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
-from fareloom.session import scratch_table
+from fareloom.session import scratch_table, shared_folder
+from fareloom.sources.folders import Folder
 from tests.llm.corpus import frame, odd_rows, prose, with_clashes
 
 LANGUAGES = ["aa", "bb", "cc"]
@@ -52,6 +53,9 @@ def test_each_stage_takes_effect(spark, tmp_path, piece_library):
 
 @pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd", "empty"])
 def test_rows_without_any_label_all_come_through(spark, tmp_path, piece_library, rows):
+    shared = Folder.at(spark, shared_folder(spark))
+    before = set(shared.names())
     encoded = corpus_pipeline.run(spark, write_tables(spark, tmp_path, rows, [])).collect()
+    assert len({name for name in shared.names() if name.startswith("fareloom-")} - before) == 1
     decoded = Counter((row.doc_id, piece_library.decode(row.ids)) for row in encoded)
     assert decoded == Counter((doc_id, text or "") for doc_id, text in rows)

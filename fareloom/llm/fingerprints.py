@@ -30,10 +30,9 @@ def sketch(text: Column, width: int = DEFAULT_WIDTH) -> Column:
     A paragraph is a non-empty line and its digest is its ``xxhash64``. Order and repeats of
     paragraphs do not count. Null and empty texts have no paragraphs and no occupied cell.
     """
-    paragraphs = F.array_remove(F.split(F.coalesce(text, F.lit("")), "\n"), "")
     size = F.lit(width).cast("long")
     return bind(
-        F.array_distinct(F.transform(paragraphs, lambda paragraph: F.xxhash64(paragraph))),
+        F.array_distinct(F.transform(_paragraphs(text), lambda paragraph: F.xxhash64(paragraph))),
         lambda digests: record(width=size, cells=_table(digests, size), digests=digests),
     )
 
@@ -70,21 +69,38 @@ def difference(old: Column, new: Column) -> Column:
         return F.when(solved, last).otherwise(bind(last["width"] * _GROWTH, attempt))
 
     def summary(last: Column) -> Column:
-        peeled, n_old = last["peeled"], F.size(old["digests"])
-        likeness = F.try_divide(n_old - F.size(peeled["removed"]), n_old + F.size(peeled["added"]))
-        found = record(
-            removed=F.sort_array(peeled["removed"]),
-            added=F.sort_array(peeled["added"]),
-            width=last["width"],
-            likeness=F.coalesce(likeness, F.lit(1.0)),
-        )
         stuck = F.raise_error("The difference of two sketches could not be peeled at any width")
-        return F.when(F.size(peeled["cells"]) == 0, found).otherwise(stuck)
+        return _recovered(last["peeled"], last["width"], F.size(old["digests"])).otherwise(stuck)
 
     retries = F.sequence(F.lit(1), F.lit(_MAX_RETRIES))
     return F.aggregate(retries, bind(old["width"], attempt), retry, summary)
 
 
+def stored_difference(old: Column, new: Column) -> Column:
+    """:func:`difference` from two fingerprint strings alone, where the texts are not at hand.
+
+    It is null if too many paragraphs differ for their width, if the widths are unequal or if a
+    string is null. Only those rows need their texts, to be sketched again and compared wider.
+    """
+
+    def compare(tables: Column) -> Column:
+        before, after, width = tables["old"], tables["new"], tables["old"]["width"]
+        n_old = F.aggregate(before["cells"]["count"], F.lit(0), lambda a, b: a + b) / ROWS
+        peeled = _peel(_subtract(before["cells"], after["cells"]), width)
+        found = bind(peeled, lambda state: _recovered(state, width, n_old))
+        return F.when(width == after["width"], found)
+
+    return bind(record(old=_parsed(old), new=_parsed(new)), compare)
+
+
+def paragraphs_named(text: Column, digests: Column) -> Column:
+    """The distinct paragraphs of ``text`` that have one of the recovered ``digests``, in order."""
+    return F.filter(
+        F.array_distinct(_paragraphs(text)),
+        lambda paragraph: F.array_contains(digests, F.xxhash64(paragraph)),
+    )
+
+
 def fingerprint_documents(docs: DataFrame, width: int = DEFAULT_WIDTH) -> DataFrame:
     """Add each row's ``sketch`` and its ``fingerprint`` string, whose length ``width`` bounds.
 
@@ -101,6 +117,37 @@ def compare_versions(versions: DataFrame, old: str, new: str) -> DataFrame:
     return with_fields(versions, difference(F.col(old), F.col(new)))
 
 
+def _paragraphs(text: Column) -> Column:
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), "\n"), "")
+
+
+def _parsed(fingerprint: Column) -> Column:
+    """The ``width`` and ``cells`` that :func:`as_string` spelled."""
+
+    def cell(fields: Column) -> Column:
+        digest, checksum = (F.conv(fields[at], 16, -10).cast("long") for at in (2, 3))
+        place, count = fields[0].cast("long"), fields[1].cast("int")
+        return record(place=place, count=count, digest=digest, checksum=checksum)
+
+    def table(parts: Column) -> Column:
+        spelled = F.transform(F.slice(parts, 2, F.size(parts)), lambda part: F.split(part, ":"))
+        return record(width=parts[0].cast("long"), cells=F.transform(spelled, cell))
+
+    return bind(F.split(fingerprint, " "), table)
+
+
+def _recovered(peeled: Column, width: Column, n_old: Column) -> Column:
+    """What peeling found out about a text of ``n_old`` paragraphs; null if it got stuck."""
+    likeness = F.try_divide(n_old - F.size(peeled["removed"]), n_old + F.size(peeled["added"]))
+    found = record(
+        removed=F.sort_array(peeled["removed"]),
+        added=F.sort_array(peeled["added"]),
+        width=width,
+        likeness=F.coalesce(likeness, F.lit(1.0)),
+    )
+    return F.when(F.size(peeled["cells"]) == 0, found)
+
+
 def _entries(digests: Column, count: int, width: Column) -> Column:
     """What adding each digest ``count`` times puts into its cell of each row."""
 

@@ -15,7 +15,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareloom.llm.arrays import (
@@ -41,6 +41,7 @@ _MAX_TRAINING_WORD = 200
 _RUNS_PER_SEQUENCE = 4
 _RUNS_PER_BATCH = 256
 _SPANS = "spans array<struct<lang: string, first_word: long, last_word: long>>"
+_STORED_MODEL = "lang string, lexicon array<long>, weights array<float>, transitions array<double>"
 
 
 @dataclass(frozen=True)
@@ -74,7 +75,7 @@ def train_language_model(
     """
     sample = _training_sample(docs, training).sort_by("draw")
     if not len(sample):
-        return LanguageModel([], [], fit_linear_chain([], 0, 0))
+        return _blank_model()
     languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
     letters, items, _ = _lettered_words(sample["text"].combine_chunks())
     word_labels, hashes = np.repeat(labels, items.lengths), _word_hashes(letters)
@@ -98,6 +99,25 @@ def train_language_model(
     return LanguageModel(list(languages), lexicons, chain)
 
 
+def save_language_model(spark: SparkSession, model: LanguageModel, path: str) -> None:
+    """Write a Parquet row per language to the new folder ``path``, to label other corpora alike."""
+    lexicons = [lexicon.view(np.int64).tolist() for lexicon in model.lexicons]
+    weights, transitions = model.chain.weights.T.tolist(), model.chain.transitions.tolist()
+    rows = list(zip(model.languages, lexicons, weights, transitions))
+    spark.createDataFrame(rows, _STORED_MODEL, verifySchema=False).write.parquet(path)
+
+
+def load_language_model(spark: SparkSession, path: str) -> LanguageModel:
+    """The model that :func:`save_language_model` wrote."""
+    rows = spark.read.schema(_STORED_MODEL).parquet(path).orderBy("lang").collect()
+    if not rows:
+        return _blank_model()
+    languages, lexicons, weights, transitions = zip(*rows)
+    hashes = [np.array(lexicon, np.int64).view(np.uint64) for lexicon in lexicons]
+    chain = LinearChain(np.column_stack(weights).astype(np.float32), np.array(transitions))
+    return LanguageModel(list(languages), hashes, chain)
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add each whole text's ``lang_pred``, its ``score`` and the ``spans`` of one language each.
 
@@ -133,6 +153,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return with_computed(docs, identify, ddl, valid_text(), chunk_bytes=chunk_bytes)
 
 
+def _blank_model() -> LanguageModel:
+    return LanguageModel([], [], fit_linear_chain([], 0, 0))
+
+
 def _training_sample(docs: DataFrame, training: LanguageTraining) -> pa.Table:
     """Documents are chosen by their ids alone, so that no text is shuffled."""
     usable = docs.select("doc_id", "lang", "text").dropna().where(F.col("text").rlike(r"\p{L}"))

@@ -11,7 +11,7 @@ import string
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareloom.llm.arrays import GOLDEN, Pieces, Ragged, offsets_of, scramble, split_words
@@ -45,6 +45,10 @@ STATISTICS = (
     "full_stop_line_share",
 )
 _ROW_BITS = 16
+_STORED_MODEL = (
+    "statistics array<string>, bias double, features array<array<long>>, "
+    "thresholds array<array<double>>, leaves array<array<double>>"
+)
 
 
 def document_statistics(texts: pa.Array) -> np.ndarray:
@@ -133,6 +137,20 @@ def train_quality_model(
     return fit_trees(rows, sample["label"].to_numpy(), boosting)
 
 
+def save_quality_model(spark: SparkSession, model: BoostedTrees, path: str) -> None:
+    """Write the trees as Parquet to the new folder ``path``, to score other corpora alike."""
+    trees = [array.tolist() for array in (model.features, model.thresholds, model.leaves)]
+    spark.createDataFrame([(STATISTICS, model.bias, *trees)], _STORED_MODEL).write.parquet(path)
+
+
+def load_quality_model(spark: SparkSession, path: str) -> BoostedTrees:
+    """The saved model. One that was fitted to other statistics raises ``ValueError``."""
+    statistics, bias, *trees = spark.read.schema(_STORED_MODEL).parquet(path).first()
+    if statistics != list(STATISTICS):
+        raise ValueError(f"The model in {path} was fitted to other statistics")
+    return BoostedTrees(bias, *map(np.array, trees))
+
+
 def score_quality(docs: DataFrame, model: BoostedTrees) -> DataFrame:
     """Add each whole text's ``score``: the chance, from 0 to 1, that it is of good quality.
 

@@ -27,7 +27,7 @@ from fareloom.llm.arrays import Ragged
 from fareloom.llm.components import connected_components
 from fareloom.llm.frames import broadcast_if_small
 from fareloom.llm.minhash import Forest
-from fareloom.llm.tasks import Columns, map_chunks, valid_text
+from fareloom.llm.tasks import SMALL_CHUNK_BYTES, Columns, map_chunks, valid_text
 from fareloom.operators.grouping import join_group_figures
 from fareloom.session import scratch_scope, scratch_table
 
@@ -116,7 +116,7 @@ def _signatures(texts: DataFrame, forest: Forest) -> DataFrame:
         }
 
     ddl = "doc_id long, n_shingles long, digest binary, paths binary"
-    return map_chunks(texts.select("doc_id", valid_text()), sign, ddl)
+    return map_chunks(texts.select("doc_id", valid_text()), sign, ddl, SMALL_CHUNK_BYTES)
 
 
 def _scan_forest(representatives: DataFrame, forest: Forest) -> DataFrame:
@@ -181,7 +181,8 @@ def _sets_of_candidates(texts: DataFrame, pairs: DataFrame, forest: Forest) -> D
 
     wanted = scratch_table(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
     chosen = texts.join(_small(wanted, 16), "doc_id", "left_semi").select("doc_id", valid_text())
-    return map_chunks(chosen, shingle, "doc_id long, n_shingles long, shingles binary")
+    ddl = "doc_id long, n_shingles long, shingles binary"
+    return map_chunks(chosen, shingle, ddl, SMALL_CHUNK_BYTES)
 
 
 def _unpacked(shingles: pa.Array) -> Ragged:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from fareloom.llm.arrays import GOLDEN, Pieces, Ragged, offsets_of, scramble, split_words
 from fareloom.llm.boosting import BoostedTrees, Boosting, fit_trees
 from fareloom.llm.frames import seeded_sample
-from fareloom.llm.tasks import Columns, map_chunks, valid_text, with_computed
+from fareloom.llm.tasks import SMALL_CHUNK_BYTES, Columns, map_chunks, valid_text, with_computed
 
 _BYTE_CLASSES = {
     "capital_share": string.ascii_uppercase.encode(),
@@ -119,7 +119,11 @@ def train_quality_model(
     marks = labels.dropna(subset="quality").groupBy("doc_id").agg(F.avg("quality").alias("label"))
     present = marks.join(docs.select("doc_id"), "doc_id", "left_semi")
     chosen = seeded_sample(present, max_examples, seed, stratum=F.lit(0))
-    examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    examples = (
+        docs.select("doc_id", "text")
+        .join(F.broadcast(chosen), "doc_id")
+        .select("doc_id", "label", valid_text())
+    )
 
     def measure(chunk: pa.RecordBatch) -> Columns:
         statistics = list(document_statistics(chunk["text"]))
@@ -127,7 +131,7 @@ def train_quality_model(
 
     ddl = "doc_id long, label double, statistics array<double>"
     sample = (
-        map_chunks(examples.select("doc_id", "label", valid_text()), measure, ddl)
+        map_chunks(examples, measure, ddl, SMALL_CHUNK_BYTES)
         .groupBy("doc_id", "label")
         .agg(F.min("statistics").alias("statistics"))
         .toArrow()
@@ -161,4 +165,4 @@ def score_quality(docs: DataFrame, model: BoostedTrees) -> DataFrame:
     def score(chunk: pa.RecordBatch) -> Columns:
         return {"score": model.predict(document_statistics(chunk["text"]))}
 
-    return with_computed(docs, score, "score double", valid_text())
+    return with_computed(docs, score, "score double", valid_text(), chunk_bytes=SMALL_CHUNK_BYTES)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 
 import pyarrow as pa
@@ -17,6 +17,8 @@ from fareloom.llm.arrays import spans_within
 from fareloom.llm.frames import text_or_empty, with_fields
 
 CHUNK_BYTES = 4 << 20
+#: For work that holds several numbers per word and gains nothing from seeing more texts at once.
+SMALL_CHUNK_BYTES = 1 << 20
 _ROW_BYTES = 256
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -61,17 +63,23 @@ def arrow_schema(ddl: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(ddl))
 
 
-def map_chunks(rows: DataFrame, compute: Compute, ddl: str) -> DataFrame:
+def _computed(
+    batches: Iterable[pa.RecordBatch], compute: Compute, schema: pa.Schema, chunk_bytes: int
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for chunk in chunks(batch, chunk_bytes):
+            yield as_batch(compute(chunk), schema)
+    # A worker outlives its task, and would otherwise hold on to its peak while it is idle.
+    pa.default_memory_pool().release_unused()
+
+
+def map_chunks(
+    rows: DataFrame, compute: Compute, ddl: str, chunk_bytes: int = CHUNK_BYTES
+) -> DataFrame:
     """The rows that ``compute`` makes of each chunk of ``rows``."""
     prepare_workers(rows.sparkSession)
     schema = arrow_schema(ddl)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for chunk in chunks(batch):
-                yield as_batch(compute(chunk), schema)
-
-    return rows.mapInArrow(run, ddl)
+    return rows.mapInArrow(lambda batches: _computed(batches, compute, schema, chunk_bytes), ddl)
 
 
 def with_computed(
@@ -82,9 +90,9 @@ def with_computed(
     schema = arrow_schema(ddl)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for chunk in chunks(pa.RecordBatch.from_struct_array(batch), chunk_bytes):
-                yield as_batch(compute(chunk), schema).to_struct_array()
+        unpacked = map(pa.RecordBatch.from_struct_array, batches)
+        for computed in _computed(unpacked, compute, schema, chunk_bytes):
+            yield computed.to_struct_array()
 
     # Unless so marked, the function would run a second time for a filter on its result.
     function = F.arrow_udf(run, ddl).asNondeterministic()

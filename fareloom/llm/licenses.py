@@ -12,7 +12,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fareloom.functions.text import bind
@@ -63,9 +63,9 @@ def scan_licenses(
     """Each row's ``doc_id`` with the sorted ``licenses`` in its text and their ``matches``.
 
     A match has the ``first_word`` and ``last_word`` of the passage, counted from 0 over runs of
-    letters and digits, its ``license`` and its ``containment``. Each template gives its best
-    passage, the earliest on a tie. Of overlapping passages the most complete wins, then the
-    longest, so a notice is not also reported as its sibling licence.
+    letters and digits, its ``license`` and its ``containment``. A template may match any number of
+    times. Of overlapping passages the most complete wins, then the one that shares most, then the
+    tightest, so a notice is not also reported as its sibling licence. Only winners displace others.
 
     Null and empty texts and null ids get empty lists. Rows with the same id are one document and
     share its matches. Long texts are searched to their end. Other columns are ignored, and no rows
@@ -194,29 +194,45 @@ def _verified(candidates: DataFrame, scan: LicenseScan) -> DataFrame:
 
 
 def _best_matches(verified: DataFrame) -> DataFrame:
-    """Each document's ``matches`` in reading order: at most one per template."""
+    """Each document's ``matches`` in reading order, no two of which overlap."""
+    match = F.struct("first_word", "last_word", "license", "containment")
+    return (
+        _winners(verified)
+        .groupBy("doc_id")
+        .agg(F.sort_array(F.collect_list(match)).alias("matches"))
+    )
+
+
+def _winners(passages: DataFrame) -> DataFrame:
+    """Take the passages best first, each unless it overlaps one that was taken.
+
+    Each chain of overlapping passages is settled alone, so notices apart are never compared.
+    """
+    first, last = F.col("first_word"), F.col("last_word")
+    reading = Window.partitionBy("doc_id").orderBy(first)
+    reached = F.max(last).over(reading.rangeBetween(Window.unboundedPreceding, -1))
     merit = record(
         containment=F.col("containment"),
         n_shared=F.col("n_shared"),
-        earliness=-F.col("first_word"),
-        brevity=-F.col("last_word"),
+        brevity=first - last,
+        earliness=-first,
         precedence=-F.col("template"),
     )
-    match = F.struct("first_word", "last_word", "license", "containment")
-    passage = record(merit=merit, match=match)
-
-    def is_unbeaten(own: Column) -> Column:
-        return ~F.exists(
-            "passages",
-            lambda other: (other["merit"] > own["merit"])
-            & (other["match"]["first_word"] <= own["match"]["last_word"])
-            & (own["match"]["first_word"] <= other["match"]["last_word"]),
+    passage = F.struct(*passages.drop("doc_id").columns)
+    rivals = F.sort_array(F.collect_set(record(merit=merit, passage=passage)), asc=False)
+
+    def take(taken: Column, own: Column) -> Column:
+        beaten = F.exists(
+            taken,
+            lambda other: (other["first_word"] <= own["last_word"])
+            & (own["first_word"] <= other["last_word"]),
         )
+        return F.when(beaten, taken).otherwise(F.array_append(taken, own))
 
     return (
-        verified.groupBy("doc_id", "template")
-        .agg(F.max(passage).alias("passage"))
-        .groupBy("doc_id")
-        .agg(F.collect_list("passage").alias("passages"))
-        .select("doc_id", F.sort_array(F.filter("passages", is_unbeaten)["match"]).alias("matches"))
+        passages.withColumn("opening", F.when(first > F.coalesce(reached, F.lit(-1)), first))
+        .withColumn("chain", F.max("opening").over(reading))
+        .groupBy("doc_id", "chain")
+        .agg(rivals["passage"].alias("rivals"))
+        .select("doc_id", F.inline(F.aggregate("rivals", F.slice("rivals", 1, 1), take)))
     )

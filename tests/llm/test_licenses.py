@@ -16,6 +16,29 @@ def shingles(text: str) -> set[tuple]:
     return set(zip(words, words[1:], words[2:]))
 
 
+def notice(name: str) -> str:
+    return max((known.text for known in STANDARD_TEMPLATES if known.license == name), key=len)
+
+
+def laid_out(*parts: str | Template) -> tuple[str, list[tuple]]:
+    """A text of the parts, and an exact match for each that is a template."""
+    texts, matches, at = [], [], 0
+    for part in parts:
+        texts.append(part.text if isinstance(part, Template) else part)
+        n_words = len(re.findall(r"[^\W_]+", texts[-1]))
+        if isinstance(part, Template):
+            matches.append((at, at + n_words - 1, part.license, 1))
+        at += n_words
+    return " ".join(texts), matches
+
+
+def assert_matches(spark, cases: list[tuple[str, list[tuple]]], *options) -> None:
+    found = by_id(scan_licenses(texts_frame(spark, [text for text, _ in cases]), *options))
+    for n, (_, wanted) in enumerate(cases):
+        assert [tuple(match.values()) for match in found[n]["matches"]] == wanted
+        assert found[n]["licenses"] == sorted({match[2] for match in wanted})
+
+
 def test_every_template_is_found_at_every_alignment_and_not_as_a_sibling(spark):
     cases = [
         (f"{prose(n, before)} {template.text.upper()}\n{prose(-n, after)}", [template.license])
@@ -43,6 +66,18 @@ def test_reworded_passages_match_as_brute_force_containment_says(spark, scan):
         assert [match["containment"] for match in found[n]["matches"]] == [share] * (share >= 0.8)
 
 
+def test_a_notice_counts_although_its_wording_is_also_part_of_a_sibling(spark):
+    two, three = (Template(name, notice(name)) for name in ("BSD-2-Clause", "BSD-3-Clause"))
+    pairs = [(three, two), (two, three), (two, two)]
+    assert_matches(spark, [laid_out(one, prose(1, 5_000), other) for one, other in pairs])
+
+
+def test_a_beaten_passage_displaces_no_other(spark):
+    templates = [Template("A", "a b c d e f"), Template("B", "f g h i j"), Template("C", "j k l m")]
+    wanted = [(0, 5, "A", 1), (9, 12, "C", 1)]
+    assert_matches(spark, [("a b c d e f g h i j k l m", wanted)], templates)
+
+
 def test_bands_keep_the_chance_of_a_miss_within_its_bound():
     scan = LicenseScan()
     bands = scan.bands(range(1, 200))
@@ -69,7 +104,8 @@ def test_odd_rows_late_notices_and_scattered_words(spark):
 
 def test_a_long_text_full_of_notices_is_not_copied_for_each(spark):
     row = scan_licenses(texts_frame(spark, ["All rights reserved. " * 50_000])).first()
-    assert list(map(tuple, row.matches)) == [(0, 2, "All-Rights-Reserved", 1)]
+    assert tuple(row.matches[0]) == (0, 2, "All-Rights-Reserved", 1)
+    assert row.matches[-1].first_word > 149_900
 
 
 def test_no_rows_and_unusable_templates(spark):

@@ -64,8 +64,9 @@ def scan_licenses(
 
     A match has the ``first_word`` and ``last_word`` of the passage, counted from 0 over runs of
     letters and digits, its ``license`` and its ``containment``. A template may match any number of
-    times. Of overlapping passages the most complete wins, then the one that shares most, then the
-    tightest, so a notice is not also reported as its sibling licence. Only winners displace others.
+    times. Of overlapping passages one in its template's order wins, then the most complete, the
+    least padded and the one that shares most. So a notice is not also reported as its sibling
+    licence, nor merged with its neighbour. Only winners displace others.
 
     Null and empty texts and null ids get empty lists. Rows with the same id are one document and
     share its matches. Long texts are searched to their end. Other columns are ignored, and no rows
@@ -122,14 +123,18 @@ def _shingles(tokens: Column, scan: LicenseScan) -> Column:
 def _template_table(
     spark: SparkSession, templates: Sequence[Template], scan: LicenseScan
 ) -> DataFrame:
-    """The templates' tokens and distinct shingles. ``reach`` is the longest span of a match."""
+    """The templates' ``tokens``, their shingles in order as ``wording``, and distinct ``shingles``.
+
+    A match of up to ``reach`` words always lies whole in an excerpt.
+    """
     names = F.lit([template.license for template in templates]).cast("array<string>")
     texts = F.lit([template.text for template in templates]).cast("array<string>")
     return scratch_table(
         spark.range(1, numPartitions=1)
         .select(F.posexplode(texts).alias("template", "text"))
         .select("template", names[F.col("template")].alias("license"), _tokens().alias("tokens"))
-        .withColumn("shingles", F.array_distinct(_shingles(F.col("tokens"), scan)))
+        .withColumn("wording", _shingles(F.col("tokens"), scan))
+        .withColumn("shingles", F.array_distinct("wording"))
         .withColumn("reach", 2 * F.size("tokens") + scan.window)
     )
 
@@ -174,30 +179,84 @@ def _excerpts(tokens: Column) -> Column:
 
 
 def _verified(candidates: DataFrame, scan: LicenseScan) -> DataFrame:
-    """The candidates whose excerpt contains enough of the template."""
-    shared = F.array_intersect("shingles", "nearby")
-    places = F.transform("shared", lambda shingle: F.array_position("nearby", shingle) - 1)
+    """Every passage of the excerpts that contains enough of the template.
+
+    A passage starts where a run of the template's shingles starts, and ends on a shingle that is
+    new to it. One that the very next word would improve is left to that longer passage.
+    """
+    ranks, ahead, lengths, length = map(F.col, ("ranks", "ahead", "lengths", "length"))
+
+    def is_enough(n_shared: Column) -> Column:
+        return n_shared / F.size("shingles") >= scan.min_containment
+
+    def run_start(rank: Column, at: Column) -> Column:
+        before = F.coalesce(F.get(ranks, at - 1), F.lit(0))
+        return F.when((rank > 0) & ~before.between(1, rank - 1), at)
+
+    # A rank is a shingle's first place in the template, counted from 1, or 0 for any other shingle.
+    ranked = F.transform("nearby", lambda shingle: F.array_position("wording", shingle).cast("int"))
+    met = F.array_remove(F.array_distinct(ahead), 0)
+    n_shared, first_word = F.col("at") + 1, F.col("offset") + F.col("start")
+    grows = F.get(lengths, n_shared).eqNullSafe(length + 1) & (length != F.col("ordered_length"))
     return (
         candidates.withColumn("nearby", _shingles(F.col("tokens"), scan))
-        .withColumn("shared", shared)
+        .where(is_enough(F.size(F.array_intersect("shingles", "nearby"))))
+        .withColumn("ranks", ranked)
+        .withColumn("start", F.explode(F.array_compact(F.transform(ranks, run_start))))
+        .withColumn("ahead", F.slice(ranks, F.col("start") + 1, F.size(ranks)))
+        .withColumn("lengths", F.transform(met, lambda rank: F.array_position(ahead, rank)))
+        .where(is_enough(F.size(met)))
+        .withColumn("ordered_length", _ordered_length(ahead, F.col("wording")))
+        .select("*", F.posexplode(lengths).alias("at", "length"))
+        .where(is_enough(n_shared) & ~grows)
         .select(
             "doc_id",
             "template",
             "license",
-            (F.size("shared") / F.size("shingles")).alias("containment"),
-            F.size("shared").alias("n_shared"),
-            (F.col("offset") + F.array_min(places)).alias("first_word"),
-            (F.col("offset") + F.array_max(places) + scan.shingle_words - 1).alias("last_word"),
+            (n_shared / F.size("shingles")).alias("containment"),
+            n_shared.alias("n_shared"),
+            F.greatest(length - F.size("wording"), F.lit(0)).alias("padding"),
+            (length <= F.col("ordered_length")).alias("in_order"),
+            first_word.cast("long").alias("first_word"),
+            (first_word + length + scan.shingle_words - 2).alias("last_word"),
         )
-        .where(F.col("containment") >= scan.min_containment)
     )
 
 
+def _ordered_length(ranks: Column, wording: Column) -> Column:
+    """How many of the ``ranks`` pass before one that goes back in the template's ``wording``."""
+
+    def advance(state: Column, rank: Column) -> Column:
+        place = state["place"]
+        rest = F.slice(wording, place + 1, F.size(wording))
+        step = F.nullif(F.array_position(rest, F.get(wording, rank - 1)).cast("int"), F.lit(0))
+        moved = F.when(rank == 0, place).when(rank > place, rank).otherwise(place + step)
+        return record(place=moved, length=state["length"] + moved.isNotNull().cast("int"))
+
+    return F.aggregate(ranks, record(place=F.lit(0), length=F.lit(0)), advance)["length"]
+
+
 def _best_matches(verified: DataFrame) -> DataFrame:
-    """Each document's ``matches`` in reading order, no two of which overlap."""
+    """Each document's ``matches`` in reading order, no two of which overlap.
+
+    The end of one notice and the start of the next can hold a whole template between them, so
+    passages out of order compete only for the words that those in order leave free.
+    """
+    first, last, in_order = F.col("first_word"), F.col("last_word"), F.col("in_order")
+    document = Window.partitionBy("doc_id")
+    taken_until = F.max(F.when(in_order, last)).over(document.orderBy(first))
+    taken_from = F.min(F.when(in_order, first)).over(document.orderBy(first.desc()))
+    passages = scratch_table(verified)
+    remaining = (
+        _winners(passages.where(in_order))
+        .unionByName(passages.where(~in_order))
+        .withColumn("taken", (taken_until >= first) | (taken_from <= last))
+        .where(in_order | ~F.coalesce("taken", F.lit(False)))
+        .drop("taken")
+    )
     match = F.struct("first_word", "last_word", "license", "containment")
     return (
-        _winners(verified)
+        _winners(remaining)
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_list(match)).alias("matches"))
     )
@@ -213,6 +272,7 @@ def _winners(passages: DataFrame) -> DataFrame:
     reached = F.max(last).over(reading.rangeBetween(Window.unboundedPreceding, -1))
     merit = record(
         containment=F.col("containment"),
+        tightness=-F.col("padding"),
         n_shared=F.col("n_shared"),
         brevity=first - last,
         earliness=-first,

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 import re
+from itertools import product
 
 import pytest
 
@@ -72,6 +73,29 @@ def test_a_notice_counts_although_its_wording_is_also_part_of_a_sibling(spark):
     assert_matches(spark, [laid_out(one, prose(1, 5_000), other) for one, other in pairs])
 
 
+def test_sibling_notices_a_few_words_apart_each_get_their_own_passage(spark):
+    names = ["GPL-2.0", "GPL-3.0", "LGPL-2.1", "BSD-2-Clause", "BSD-3-Clause"]
+    siblings = [Template(name, notice(name)) for name in names]
+    cases = [
+        laid_out(one, prose(gap, gap), other)
+        for one, other, gap in product(siblings, siblings, [0, 3, 40])
+    ]
+    two, three = (Template(f"GPL-{n}.0", f"GNU General Public License, version {n}") for n in "23")
+    assert_matches(spark, [*cases, laid_out(two, "or the", three), laid_out(*STANDARD_TEMPLATES)])
+
+
+def test_reworded_neighbours_stay_apart_and_reordered_notices_still_match(spark):
+    words = [f"term{n}" for n in range(42)]
+    early, late = (" ".join([*words[:at], "other", *words[at + 1 :]]) for at in (5, 35))
+    reordered = " ".join(words[20:] + words[:20])
+    cases = [
+        (f"{early} {late}", [(0, 41, "Own", 37 / 40), (42, 83, "Own", 37 / 40)]),
+        (reordered, [(0, 41, "Own", 38 / 40)]),
+        (f"{early} {reordered}", [(0, 41, "Own", 37 / 40), (42, 83, "Own", 38 / 40)]),
+    ]
+    assert_matches(spark, cases, [Template("Own", " ".join(words))])
+
+
 def test_a_beaten_passage_displaces_no_other(spark):
     templates = [Template("A", "a b c d e f"), Template("B", "f g h i j"), Template("C", "j k l m")]
     wanted = [(0, 5, "A", 1), (9, 12, "C", 1)]
@@ -97,15 +121,19 @@ def test_odd_rows_late_notices_and_scattered_words(spark):
     docs = with_clashes(frame(spark, rows), "tokens", "licenses", "template", "start", "band")
     found = scan_licenses(docs).collect()
     assert len(found) == len(rows)
-    wanted = [(40_000, 40_002, "All-Rights-Reserved", 1), (40_003, 40_007, "CC-BY-SA-4.0", 1)]
+    wanted = [
+        (40_000, 40_002, "All-Rights-Reserved", 1),
+        (40_003, 40_007, "CC-BY-SA-4.0", 1),
+        (40_008, 40_010, "All-Rights-Reserved", 1),
+    ]
     for row in found:
         assert list(map(tuple, row.matches)) == (wanted if row.doc_id == 100 else [])
 
 
 def test_a_long_text_full_of_notices_is_not_copied_for_each(spark):
     row = scan_licenses(texts_frame(spark, ["All rights reserved. " * 50_000])).first()
-    assert tuple(row.matches[0]) == (0, 2, "All-Rights-Reserved", 1)
-    assert row.matches[-1].first_word > 149_900
+    wanted = [(at, at + 2, "All-Rights-Reserved", 1) for at in range(0, 150_000, 3)]
+    assert list(map(tuple, row.matches)) == wanted
 
 
 def test_no_rows_and_unusable_templates(spark):

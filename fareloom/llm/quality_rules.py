@@ -35,7 +35,7 @@ class QualityRules:
     support: float = 0.75
     #: The share of normally distributed documents that would be kept.
     confidence: float = 0.9999
-    #: Smaller groups are compared with the whole corpus.
+    #: A smaller group is compared with its language, and a smaller language with the whole corpus.
     min_group_size: int = 50
     #: Differences that never matter: in log word length, then in the angular shares of symbols,
     #: capitals, repeated lines and repeated words. Most sound texts have none of some of these.
@@ -76,7 +76,8 @@ def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules()) -
     """One verdict per row: :func:`text_statistics`, ``base_failed``, ``distance`` and ``kept``.
 
     ``distance`` is the Mahalanobis distance from the rows of the same language and source that
-    pass the fixed rules; null is a language or source like any other. It is null, and the fixed
+    pass the fixed rules; null is a language or source like any other. If those rows are too few,
+    the whole language stands in for them, or else the whole corpus. It is null, and the fixed
     rules alone decide, if even the whole corpus is too small for an estimate. Null and empty texts
     fail the fixed rules. Repeated rows each count and get the same verdict. A text exactly on
     a limit is kept, and long texts are counted whole. Other input columns are ignored, and no rows
@@ -88,22 +89,29 @@ def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules()) -
     )
     measured = scratch_table(text_statistics(docs)).withColumn("base_failed", base_failed)
     own_group = F.xxhash64(F.to_json(F.struct("lang", "source")))
-    placed = measured.withColumns({"group": own_group, "point": _point()})
+    # The tag tells a whole language from its rows without a source, as JSON leaves nulls out.
+    language = F.xxhash64(F.lit("language"), F.to_json(F.struct("lang")))
+    placed = measured.withColumns({"group": own_group, "language": language, "point": _point()})
     points = placed.where(~F.col("base_failed")).select(
-        F.explode(F.array("group", F.lit(_WHOLE_CORPUS))).alias("group"), "point"
+        F.explode(F.array("group", "language", F.lit(_WHOLE_CORPUS))).alias("group"), "point"
     )
     estimates = scratch_table(
         robust.minimum_covariance_estimates(points, rules.least_spreads, rules.support).where(
             F.col("n") >= rules.min_group_size
         )
     )
+    n_bytes = 512 * estimates.count()
+    of_languages = estimates.select(
+        F.col("group").alias("language"), F.col("estimate").alias("of_language")
+    )
     of_corpus = estimates.where(F.col("group") == _WHOLE_CORPUS).select("estimate").scalar()
     dimensions = len(rules.least_spreads)
     squared = robust.squared_distance(F.col("point"), F.col("estimate"), dimensions)
     unusual = F.col("distance") ** 2 > robust.chi_square_bound(rules.confidence, dimensions)
     return (
-        placed.join(broadcast_if_small(estimates, 512 * estimates.count()), "group", "left")
-        .withColumn("estimate", F.coalesce("estimate", of_corpus))
+        placed.join(broadcast_if_small(estimates, n_bytes), "group", "left")
+        .join(broadcast_if_small(of_languages, n_bytes), "language", "left")
+        .withColumn("estimate", F.coalesce("estimate", "of_language", of_corpus))
         .select(*measured.columns, F.sqrt(F.abs(squared)).alias("distance"))
         .withColumn("kept", ~F.col("base_failed") & ~F.coalesce(unusual, F.lit(False)))
     )

@@ -72,10 +72,11 @@ def test_estimates_ignore_a_cluster_of_outliers_and_equal_an_exhaustive_search(s
     np.testing.assert_allclose(found[3].precision, 1e4 * np.eye(2))
 
 
-def test_what_is_an_outlier_depends_on_language_and_source(spark):
-    def tabular(seed: int) -> str:
-        return prose(seed).replace(" ", " | ")
+def tabular(seed: int) -> str:
+    return prose(seed).replace(" ", " | ")
+
 
+def test_what_is_an_outlier_depends_on_language_and_source(spark):
     rows = [
         *[(n, prose(n), "aa", None) for n in range(200)],
         *[(n, tabular(n), "aa", None) for n in range(200, 210)],
@@ -91,6 +92,18 @@ def test_what_is_an_outlier_depends_on_language_and_source(spark):
     assert {n for n, row in found.items() if row["base_failed"]} == {600}
 
 
+def test_a_small_group_is_compared_with_its_language_before_the_whole_corpus(spark):
+    rows = [
+        *[(n, prose(n), "aa", "web") for n in range(400)],
+        *[(n, tabular(n), "bb", [None, "web", "wiki"][n % 3]) for n in range(400, 460)],
+        (500, prose(500), "bb", "web"),
+        (600, prose(600), "cc", "web"),
+        *[(n, tabular(n), "cc", None) for n in range(601, 631)],
+    ]
+    found = by_id(apply_quality_rules(frame(spark, rows)))
+    assert {n for n, row in found.items() if not row["kept"]} == {500, *range(601, 631)}
+
+
 def test_the_fixed_rules_decide_alone_among_few_odd_rows(spark):
     half_repeated = " ".join(f"w{n % 25 if n < 50 else n}" for n in range(100))
     rows = [*odd_rows(), (100, half_repeated), (101, half_repeated.rpartition(" ")[0])]

@@ -82,6 +82,15 @@ def map_chunks(
     return rows.mapInArrow(lambda batches: _computed(batches, compute, schema, chunk_bytes), ddl)
 
 
+def map_partitions(
+    rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterator[Columns]], ddl: str
+) -> DataFrame:
+    """The rows that ``compute`` makes of each partition, which it gets batch by batch."""
+    prepare_workers(rows.sparkSession)
+    schema = arrow_schema(ddl)
+    return rows.mapInArrow(lambda batches: (as_batch(c, schema) for c in compute(batches)), ddl)
+
+
 def with_computed(
     rows: DataFrame, compute: Compute, ddl: str, *inputs: Column, chunk_bytes: int = CHUNK_BYTES
 ) -> DataFrame:

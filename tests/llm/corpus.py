@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,6 +48,9 @@ ODD_TEXTS = [
     LONG_TEXT,
 ]
 
+VECTORS = "vec_id long, embedding array<double>"
+UNUSABLE_VECTORS = [None, [1.0, None], [None], [1.0, math.nan], [math.inf, 0.0], [1.0, -math.inf]]
+
 
 def frame(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     """Documents from ``(doc_id, text[, lang[, source]])``; what is left out is null."""
@@ -59,6 +63,11 @@ def texts_frame(spark: SparkSession, texts: list[str | None]) -> DataFrame:
     return frame(spark, list(enumerate(texts)))
 
 
+def vectors_frame(spark: SparkSession, vectors: list[list | None]) -> DataFrame:
+    """Embeddings numbered from 0."""
+    return spark.createDataFrame(list(enumerate(vectors)), VECTORS).coalesce(3)
+
+
 def odd_rows() -> list[tuple]:
     """The odd texts, then a repeated row and a row without an id."""
     rows = list(enumerate(ODD_TEXTS))

@@ -20,6 +20,9 @@ JOBS = (
     queries.document_token_counts,
     queries.quality_scores,
     queries.license_findings,
+    queries.repeated_stretches,
+    queries.embedding_groups,
+    queries.whitened_embeddings,
 )
 
 
@@ -28,8 +31,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="fareloom.llm", description="Corpus preparation.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for job in JOBS:
-        command = commands.add_parser(job.__name__, help=job.__doc__.replace("%", "%%"))
-        command.add_argument("--input", required=True, help="the folder of documents.parquet")
+        summary = job.__doc__.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(job.__name__, help=summary)
+        command.add_argument("--input", required=True, help="the folder of the input tables")
         command.add_argument("--output", required=True, help="the folder to write to")
         command.set_defaults(job=job)
     options = parser.parse_args(argv)

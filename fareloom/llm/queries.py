@@ -1,4 +1,4 @@
-"""Jobs that apply one corpus operator to the whole ``documents`` table of an input folder."""
+"""Jobs that apply one corpus operator to a whole table of an input folder."""
 
 from __future__ import annotations
 
@@ -6,22 +6,26 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareloom.llm import (
+    embedding_duplicates,
     fingerprints,
     language,
     licenses,
     merge_dropout,
     mixing,
     near_duplicates,
+    periodic_runs,
     quality_classifier,
     quality_rules,
     token_counts,
     token_files,
+    whitening,
 )
 from fareloom.llm.frames import broadcast_if_small, text_or_empty
 from fareloom.llm.json_tokenizer import JsonTokenizer
 from fareloom.llm.minhash import Forest
 from fareloom.llm.piece_model import PieceModel, tokenizer_file
-from fareloom.session import scratch_folder, scratch_table
+from fareloom.llm.vectors import is_finite
+from fareloom.session import scratch_folder, scratch_scope, scratch_table
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
@@ -30,6 +34,8 @@ END_ID = 2
 CONTEXT_TOKENS = 4096
 SOURCE_WEIGHTS = (5, 2, 1)
 MIN_QUALITY = 0.7
+GRID_STEPS = 256
+WHITENED_COMPONENTS = 4
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +43,11 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(DOCUMENTS).parquet(f"{data_dir}/documents.parquet")
 
 
+def embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One ``embedding`` per ``vec_id``."""
+    return spark.read.parquet(f"{data_dir}/embeddings.parquet")
+
+
 def held_out() -> Column:
     """Whether a document is in the quarter that no model learns from."""
     return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
@@ -135,3 +146,55 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that each document names, and where."""
     return licenses.scan_licenses(documents(spark, data_dir))
+
+
+def repeated_stretches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's periodic runs of words, and its text with each run cut to one period."""
+    found = periodic_runs.find_periodic_runs(documents(spark, data_dir))
+    return found.select("doc_id", "n_words", "n_dropped", "runs", "collapsed")
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links at a cosine of 0.95 or more, its group, and whether it stays."""
+    return embedding_duplicates.embedding_duplicate_groups(embeddings(spark, data_dir))
+
+
+@scratch_scope()
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each finite vector's leading whitened coordinates, a row for each component.
+
+    Vectors are first rounded down to a grid, and the fit counts each point of it once, so copies
+    cannot bend the components. ``deviation`` is the squared distance from the mean times ``n``
+    squared, which is a whole number; it is null if it is too large for one.
+    """
+    on_grid = F.transform("embedding", lambda entry: F.floor(entry.cast("double") * GRID_STEPS))
+    finite = embeddings(spark, data_dir).where(is_finite(F.col("embedding")))
+    rows = finite.select("vec_id", on_grid.alias("embedding"))
+    fitted = scratch_table(rows.select("embedding").distinct())
+    model = whitening.fit_whitening(fitted, WHITENED_COMPONENTS)
+    # One row per dimension, which the fit has bounded.
+    sums = fitted.select(F.posexplode("embedding")).groupBy("pos").agg(F.try_sum("col")).collect()
+
+    def apart(entry: Column, total: Column) -> Column:
+        return F.try_subtract(F.try_multiply(F.coalesce(entry, F.lit(0)), n), total)
+
+    def add_square(total: Column, value: Column) -> Column:
+        return F.try_add(total, F.try_multiply(value, value))
+
+    n, totals = F.lit(model.count).cast("long"), [total for _, total in sorted(sums)]
+    offsets = F.zip_with("embedding", F.lit(totals).cast("array<long>"), apart)
+    explained = F.lit(model.explained.tolist()).cast("array<double>")
+    return (
+        whitening.whiten(rows, model)
+        .withColumn("deviation", F.aggregate(offsets, F.lit(0).cast("long"), add_square))
+        .select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+        .select(
+            "vec_id",
+            (F.col("place") + 1).alias("component"),
+            n.alias("n"),
+            "deviation",
+            "whitened",
+            explained[F.col("place")].alias("explained"),
+            F.lit(whitening.identity_error(fitted, model)).alias("identity_error"),
+        )
+    )

@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from fareloom.functions.carriers import names_any
 from fareloom.functions.dates import utc_date
-from fareloom.operators.grouping import first_per_group, join_group_figures
+from fareloom.operators.grouping import Order, first_per_group, join_group_figures
 from fareloom.operators.offers import FREE_TEXT, SAME_LEG
 from fareloom.operators.sequences import ordered_groups
 from fareloom.schemas import LEG_EXPORT, OUTBOUND, RETURN, SEARCH, SERIES
 
+_LARGEST_ID = 2**63 - 1
+
 
 def directed(legs: DataFrame) -> DataFrame:
     """The legs whose direction is exactly ``outbound`` or ``return``."""
@@ -54,9 +56,16 @@ def as_stored(
         .join(runs.select("run_id", "origin"), "run_id")
         .join(stored.select(*fetch).distinct(), fetch, "left_anti")
     )
-    last_id = stored.agg(F.max("leg_id")).first()[0] or 0
-    numbered = ordered_groups(missing, [], ["response_id", "offer_seq"]).numbered("leg_id")
-    return numbered.withColumn("leg_id", F.col("leg_id") + last_id).select(*stored.columns)
+    return with_new_ids(missing, ["response_id", "offer_seq"], stored).select(*stored.columns)
+
+
+def with_new_ids(legs: DataFrame, order: Order, stored: DataFrame) -> DataFrame:
+    """Add a ``leg_id`` that rises in ``order``: above all ``stored`` ones, if there is room."""
+    low, high = (bound or 0 for bound in stored.agg(F.min("leg_id"), F.max("leg_id")).first())
+    numbered = ordered_groups(legs, [], order).numbered("leg_id")
+    has_room = high < _LARGEST_ID // 2 or high + numbered.count() <= _LARGEST_ID
+    before_first = high if has_room else low - numbered.count() - 1
+    return numbered.withColumn("leg_id", F.col("leg_id") + before_first)
 
 
 def lowest_prices(legs: DataFrame, series: Sequence[str] = SERIES, **others: Column) -> DataFrame:
@@ -127,9 +136,12 @@ def with_run_date(legs: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def run_inventory(legs: DataFrame) -> DataFrame:
-    """Per run of :func:`with_run_date` legs: its legs, its searches and the sum of its prices."""
+    """Per run of :func:`with_run_date` legs: its legs, its searches and the sum of its prices.
+
+    A sum that is too large for a whole number is null.
+    """
     return legs.groupBy("run_date", "run_id").agg(
         F.count("*").alias("leg_count"),
         F.count_distinct("direction", "destination", "flight_date").alias("search_count"),
-        F.sum("price").alias("price_sum"),
+        F.sum(F.col("price").cast("decimal(19, 0)")).try_cast("long").alias("price_sum"),
     )

@@ -7,7 +7,7 @@ price is its fare.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareloom.functions.dates import hours_between
@@ -162,21 +162,11 @@ def fare_history(observed: DataFrame) -> DataFrame:
     )
 
 
-def price_drops(observed: DataFrame, min_percent: int = 10) -> DataFrame:
-    """The observations whose fare is at least ``min_percent`` below the one before."""
+def is_price_drop(min_percent: int) -> Column:
+    """Whether ``fare`` is at least ``min_percent`` below ``previous_fare``, without rounding."""
     exact = "decimal(19, 0)"
     ceiling = F.col("previous_fare").cast(exact) * (100 - min_percent)
-    return (
-        timelines(observed)
-        .rows()
-        .select(
-            *OBSERVATION,
-            "fare",
-            F.col("previous.saved_at").alias("previous_saved_at"),
-            F.col("previous.fare").alias("previous_fare"),
-        )
-        .where(F.col("fare").cast(exact) * 100 <= ceiling)
-    )
+    return F.col("fare").cast(exact) * 100 <= ceiling
 
 
 def run_to_run_changes(legs: DataFrame) -> DataFrame:

@@ -93,13 +93,15 @@ def _as_outcomes(responses: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
-def search_outcomes(responses: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Every answered search with its ``status`` and the response that decided it.
+def search_outcomes(
+    responses: DataFrame, settings: Settings = DEFAULTS, *others: Column
+) -> DataFrame:
+    """Every answered search with its ``status``, the response that decided it, and ``others``.
 
     That is the chosen response of an ``ok`` search and the last failure of an ``error`` one. The
     status is null if all responses were over the attempt budget.
     """
-    return merge_outcomes(_as_outcomes(responses, settings))
+    return merge_outcomes(_as_outcomes(responses, settings), *others)
 
 
 def outcomes_with_offers(responses: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

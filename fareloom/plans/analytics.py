@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from fareloom.operators import fare_statistics, markets, trips
 from fareloom.operators.grouping import split_by_range
 from fareloom.plans.coverage import needed_searches
-from fareloom.schemas import INSTANT, LONG, MARKET_KEYS, TEXT, TRIP, record
+from fareloom.schemas import INSTANT, LONG, MARKET, MARKET_KEYS, TEXT, TRIP, record
 from fareloom.session import checkpoint
 from fareloom.settings import DEFAULTS, Settings
-from fareloom.sources import Inputs, Outputs, Table
+from fareloom.sources import Inputs, Outputs, Versions
 
 CURRENT_FARES = record(
     MARKET_KEYS,
@@ -25,9 +25,14 @@ CURRENT_FARES = record(
 )
 
 
-def current_fares_table(outputs: Outputs) -> Table:
-    """The latest fare per market. Append ``markets.current_fares(legs)`` to merge any batch in."""
-    return outputs.table("current_fares", CURRENT_FARES, merge_rule=markets.merge_current_fares)
+def current_fares_table(outputs: Outputs) -> Versions:
+    """The latest fare per market."""
+    return outputs.versions("current_fares", CURRENT_FARES)
+
+
+def merge_fares(table: Versions, legs: DataFrame) -> None:
+    """Merge any batch of legs into a :func:`current_fares_table`. A replayed one writes nothing."""
+    table.merge(markets.current_fares(legs), MARKET, markets.merge_current_fares)
 
 
 def current_fares_upsert(
@@ -44,7 +49,7 @@ def current_fares_upsert(
     table = current_fares_table(Outputs(spark, output_dir))
     batches = split_by_range(Inputs(spark, data_dir).legs, "leg_id", len(set(batch_order)))
     for number in batch_order:
-        table.append(markets.current_fares(batches[number]))
+        merge_fares(table, batches[number])
     return table.read()
 
 

@@ -32,9 +32,9 @@ class AwardStore:
     def __init__(self, inputs: Inputs, outputs: Outputs, settings: Settings = DEFAULTS) -> None:
         self.inputs = inputs
         self.settings = settings
-        self.extracted = outputs.table("award_offers", NEW_AWARD_OFFERS)
-        self.failures = outputs.table("failed_award_searches", FAILED_PAGES)
-        self.handled = outputs.table("award_ledger", record(LEDGER, OUTCOME))
+        self.extracted = outputs.dataset("award_offers", NEW_AWARD_OFFERS)
+        self.failures = outputs.dataset("failed_award_searches", FAILED_PAGES)
+        self.handled = outputs.dataset("award_ledger", record(LEDGER, OUTCOME))
 
     def needed(self) -> DataFrame:
         """The award searches that no session has finished, with their links."""
@@ -70,7 +70,7 @@ class AwardStore:
         Rows that are there already are skipped, so this can be repeated.
         """
         inputs = self.inputs
-        if not self.handled.live_folders():
+        if not self.handled.exists():
             return
         times = inputs.award_replies.select("fetch_id", F.col("replied_at").alias("saved_at"))
         reply = [*AWARD_SEARCH, "saved_at"]
@@ -104,23 +104,25 @@ def merge_award_offers(
 ) -> DataFrame:
     """Add newly extracted award offers to the stored ones, and rank each run's deals over both.
 
-    The merged table is ``award_offers.parquet`` in the output folder, so that folder can serve as
-    the input of ``award_deals`` and the other jobs on award offers. Merging again adds nothing.
+    ``award_offers.parquet`` in the output folder holds the merged rows and no others, so the folder
+    can be the input of ``award_deals`` and the other award jobs. Merging again adds nothing.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     store = AwardStore(inputs, outputs, settings)
     store.ingest()
-    merged = outputs.table("award_offers.parquet", MERGED_OFFERS)
+    merged = outputs.dataset("award_offers.parquet", MERGED_OFFERS)
     provenance = {"source": F.lit("stored"), "source_id": F.col("award_id"), "offer_seq": F.lit(0)}
     earlier = inputs.award_offers.withColumns(provenance)
     # Offers stored since the last merge may hold ids that it gave away, so it starts over.
     if not earlier.join(merged.read(), ["source", "source_id"], "left_anti").isEmpty():
         merged.replace(earlier)
-    known = merged.read().where("source = 'new'").select(F.col("source_id").alias("fetch_id"))
-    pending = ledger.pending_searches(store.handled.read(), inputs.ledger).select("fetch_id")
-    fresh = store.extracted.read().join(pending.subtract(known), "fetch_id", "left_semi")
-    added = store.as_stored(fresh, merged.read())
-    merged.append(added.withColumns({"source": F.lit("new"), "source_id": F.col("fetch_id")}))
+    known = merged.read().where("source = 'new'").withColumnRenamed("source_id", "fetch_id")
+    pending = ledger.pending_searches(store.handled.read(), inputs.ledger)
+    due = store.extracted.read().join(pending, "fetch_id", "left_semi")
+    fresh = scratch_table(due.join(known, list(awards.EXTRACTED_ORDER), "left_anti"))
+    if not fresh.isEmpty() or not merged.exists():
+        added = store.as_stored(fresh, merged.read())
+        merged.append(added.withColumns({"source": F.lit("new"), "source_id": F.col("fetch_id")}))
     return awards.with_deal_rank(merged.read(), settings)
 
 

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from fareloom.operators import ledger, legs, network, offers, trip_options, trips
 from fareloom.schemas import LEG_EXPORT, SEARCH, TEXT, TRIP, TRIPS, record
-from fareloom.session import scratch_table
+from fareloom.session import scratch_scope, scratch_table
 from fareloom.settings import DEFAULTS, Settings
-from fareloom.sources import Inputs, Outputs, Table
+from fareloom.sources import Inputs, Outputs, Versions
+from fareloom.sources.tables import upsert
 
 
 def cheapest_leg(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,25 +50,28 @@ def top_trips(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS)
     return trips.top_trips(project_trips(spark, data_dir, settings), settings)
 
 
-def merged_trips(outputs: Outputs) -> Table:
-    """The trips that :func:`merge_new_trips` keeps, each with the kind of its last change."""
-    return outputs.table("merged_trips", record(TRIPS, change_kind=TEXT), key=TRIP)
+def merged_trips(outputs: Outputs) -> Versions:
+    """The trips that :func:`merge_new_trips` keeps, each with what the last merge did to it."""
+    return outputs.versions("merged_trips", record(TRIPS, change_kind=TEXT))
 
 
+@scratch_scope()
 def merge_new_trips(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Bring a trips table up to date with the legs of unfinished searches, writing only changes."""
+    """Bring a trips table up to date with the legs of unfinished searches, pairing only their routes."""
     inputs = Inputs(spark, data_dir)
     table = merged_trips(Outputs(spark, output_dir))
-    if not table.live_folders():
-        table.replace(trips.round_trips(inputs.legs, settings))
+    unchanged = {"change_kind": F.lit("unchanged")}
+    if not table.exists():
+        table.write(trips.round_trips(inputs.legs, settings).withColumns(unchanged))
     landed = offers.normalize_offers(inputs.responses, inputs.destinations, settings)
     new_legs = scratch_table(ledger.pending_searches(landed, inputs.ledger))
-    table.append(trips.trip_changes(table.read(), inputs.legs, new_legs, settings))
-    changes = table.last_write().select(*TRIP, "change_kind")
-    merged = table.read().drop("change_kind").join(changes, list(TRIP), "left")
-    return trips.project_trips(merged.fillna("unchanged", ["change_kind"]), "change_kind")
+    stored = table.read()
+    changes = scratch_table(trips.trip_changes(stored, inputs.legs, new_legs, settings))
+    if not stored.where("change_kind != 'unchanged'").union(changes).isEmpty():
+        table.write(upsert(stored.withColumns(unchanged), changes, TRIP))
+    return table.read()
 
 
 def fare_calendar(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -5,13 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareloom.operators import archives, report, trips
+from fareloom.operators import archives, ledger, legs, report, trips
 from fareloom.operators.grouping import spread
 from fareloom.plans.reports import publish_report
-from fareloom.schemas import SEARCH_RUNS, TRIPS
-from fareloom.session import checkpoint, no_rows, together
+from fareloom.plans.run_mirror import RunMirror
+from fareloom.schemas import LEDGER, LONG, SEARCH, SEARCH_RUNS, STORED_LEGS, TEXT, TRIPS, record
+from fareloom.session import checkpoint, no_rows, scratch_scope, scratch_table, together
 from fareloom.settings import DEFAULTS, Settings
-from fareloom.sources import CSV, Inputs, Outputs
+from fareloom.sources import CSV, Dataset, Inputs, Outputs
+from fareloom.sources.archive_folders import read_run_folders
+
+# Where a leg of the merged table comes from.
+PROVENANCE = record(source=TEXT, source_id=LONG, line_no=LONG)
+MERGED_LEGS = record(PROVENANCE, STORED_LEGS)
 
 
 def scan_legs_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -51,25 +57,122 @@ def run_folder_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _with_home(files: DataFrame, runs: DataFrame, origin: str, adults: int) -> DataFrame:
+    """The ``runs``, and if an ``origin`` is given, the other runs of ``files`` as flying from it."""
+    if not origin:
+        return runs
+    unlisted = files.select("run_id").distinct().join(runs, "run_id", "left_anti")
+    party = {"origin": F.lit(origin), "adults": F.lit(adults)}
+    return runs.unionByName(unlisted.withColumns(party), allowMissingColumns=True)
+
+
 def rebuild_run_folders(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    origin: str = "",
+    adults: int = 2,
 ) -> DataFrame:
     """Rebuild each archived run's trips and report from its legs file; return its cheapest trips.
 
-    A run folder does not name its home airport, so these reports have no links.
+    A run folder does not name its home airport, so the reports have links only given an ``origin``.
     """
-    outputs = Outputs(spark, output_dir)
-    place = F.struct("line_no", "file_id")
-    legs = scan_legs_csv(spark, data_dir, outputs.folder).withColumn("leg_id", place)
-    variants = checkpoint(report.report_variants(legs, settings))
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
+    archived = archives.in_line_order(scan_legs_csv(spark, data_dir, outputs.folder))
+    variants = checkpoint(report.report_variants(archived, settings))
     found = report.all_airline_trips(variants)
     # However many legs a run has, its destinations and days bound its trips.
     by_run = spread(found, "run_id").sortWithinPartitions("run_id", *trips.trip_order())
     export = outputs.dataset("archived_trips_csv", TRIPS, file_format=CSV, partition_by=["run_id"])
-    rows = report.fare_report(variants, no_rows(spark, SEARCH_RUNS), settings)
+    runs = _with_home(inputs.run_files, no_rows(spark, SEARCH_RUNS), origin, adults)
+    rows = report.fare_report(variants, runs, settings)
     together(
         spark,
         lambda: publish_report(outputs, rows, "archived_report"),
         lambda: export.replace(by_run),
     )
     return trips.top_trips(found, settings)
+
+
+def sync_run_folders(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    run_folders: str = "",
+    origin: str = "",
+    adults: int = 2,
+) -> DataFrame:
+    """Bring tables and reports up to date with run folders that may still be growing.
+
+    Reads the ``<day>/run_<number>`` folders below ``run_folders``, or else the ``run_files`` table,
+    and keeps the ``synced_*`` outputs. Each appended line is taken once, however often this runs.
+    Links name a run's home airport and party; for an unlisted run, ``origin`` and ``adults``.
+    Returns what the tables now hold of each run, and how many legs were added.
+    """
+    inputs = Inputs(spark, data_dir)
+    files = read_run_folders(spark, run_folders) if run_folders else inputs.run_files
+    runs = _with_home(files, inputs.read_if_there("search_runs", SEARCH_RUNS), origin, adults)
+    return RunMirror(Outputs(spark, output_dir), settings).load(files, runs)
+
+
+@scratch_scope()
+def import_archived_runs(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Add the legs and finished searches of archived runs to the stored ones; return all legs.
+
+    The output folder gets ``stored_legs.parquet`` and ``progress_keys.parquet``, which every fare
+    job can take as its input. Files of unlisted runs go to ``files_of_unlisted_runs``, and what
+    cannot be read to ``rejected_leg_lines`` and ``rejected_progress``. Each leg keeps its file and
+    line, so importing again adds only what is missing, also with the merged tables as the input.
+    """
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
+    merged_legs = outputs.dataset("stored_legs.parquet", MERGED_LEGS)
+    merged_ledger = outputs.dataset("progress_keys.parquet", LEDGER)
+    # Unlisted runs are few, so that setting their files aside shuffles no body.
+    named = inputs.run_files.select("run_id").distinct()
+    unlisted = scratch_table(named.join(inputs.runs, "run_id", "left_anti"))
+    files, strays = (inputs.run_files.join(unlisted, "run_id", how) for how in ("anti", "semi"))
+    lines, entries = together(
+        spark,
+        lambda: scratch_table(archives.parse_leg_lines(files)),
+        lambda: scratch_table(archives.parse_progress_entries(files)),
+    )
+    bad_lines = archives.rejected(lines, *archives.FILE, "line_no")
+    bad_entries = archives.rejected(entries, "run_id", "entry_no")
+    together(
+        spark,
+        lambda: _import_legs(merged_legs, inputs, archives.archived_legs(lines)),
+        lambda: outputs.publish("files_of_unlisted_runs", strays),
+        lambda: outputs.publish("rejected_leg_lines", bad_lines),
+        lambda: outputs.publish("rejected_progress", bad_entries),
+    )
+    # The ledger comes last, so that no search counts as finished before its legs are stored.
+    stored = merged_ledger.read()
+    archived = ledger.pending_searches(archives.archived_ledger(entries), stored.union(inputs.ledger))
+    missing = scratch_table(inputs.ledger.exceptAll(stored).unionByName(archived, True))
+    if not missing.isEmpty() or not merged_ledger.exists():
+        merged_ledger.append(missing)
+    marked = ledger.mark_new(merged_legs.read(), merged_ledger.read(), "unfinished")
+    return marked.select(*MERGED_LEGS.names, (~F.col("unfinished")).alias("in_ledger"))
+
+
+def _import_legs(merged: Dataset, inputs: Inputs, archived: DataFrame) -> None:
+    earlier = (
+        inputs.read_if_there("stored_legs", MERGED_LEGS)
+        .withColumn("source_id", F.coalesce("source_id", "leg_id"))
+        .fillna({"source": "stored", "line_no": 0})
+    )
+    # Legs stored since the last import may hold ids that it gave away, so it starts over.
+    if not merged.exists() or not earlier.join(merged.read(), PROVENANCE.names, "anti").isEmpty():
+        merged.replace(earlier)
+    runs = inputs.runs.select("run_id", "origin", F.col("started_at").alias("saved_at"))
+    missing = scratch_table(
+        archived.withColumns({"source": F.lit("archived"), "source_id": F.col("file_id")})
+        .join(merged.read().where("source = 'archived'"), PROVENANCE.names, "anti")
+        .join(runs, "run_id")
+    )
+    if not missing.isEmpty():
+        merged.append(legs.with_new_ids(missing, ["run_id", "line_no", "file_id"], merged.read()))

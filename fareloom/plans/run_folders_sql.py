@@ -1,7 +1,8 @@
 """The results of the jobs over archived runs, stated in DuckDB SQL."""
 
 from fareloom.plans.coverage_sql import SEARCH, strict_date
-from fareloom.plans.pairing_sql import top_trips_of, trips_of
+from fareloom.plans.pairing_sql import TRIP_ORDER, top_trips_of, trips_of
+from fareloom.plans.reports_sql import report_of
 
 _FIELD = '("(?:[^"]|"")*"|[^,"]*),'
 
@@ -46,12 +47,13 @@ WITH marked AS (
               AND {strict_date("split_part(line, ',', 3)")} IS NOT NULL AS starts
     FROM ({_LINES}) WHERE file_name = 'errors.log' AND (line_no < line_count OR line <> '')
 ), records AS (
-    SELECT run_id, first_line, string_split(string_agg(line, chr(10) ORDER BY line_no), ',') AS f
+    SELECT file_id, run_id, first_line,
+           string_split(string_agg(line, chr(10) ORDER BY line_no), ',') AS f
     FROM (SELECT *, max(line_no) FILTER (starts) OVER (PARTITION BY file_id ORDER BY line_no)
                         AS first_line FROM marked)
     WHERE first_line IS NOT NULL GROUP BY file_id, run_id, first_line
 )
-SELECT run_id, first_line AS line_no, f[1] AS direction, f[2] AS destination,
+SELECT file_id, run_id, first_line AS line_no, f[1] AS direction, f[2] AS destination,
        f[3]::DATE AS flight_date, array_to_string(f[4:], ',') AS error_text
 FROM records
 """
@@ -68,3 +70,41 @@ FULL JOIN (SELECT {SEARCH}, count(*) AS errors FROM ({SCAN_ERROR_LOG}) GROUP BY
 
 _NUMBERED_LEGS = f"SELECT *, [line_no, file_id] AS leg_id FROM ({SCAN_LEGS_CSV})"
 REBUILD_RUN_FOLDERS = top_trips_of(trips_of(_NUMBERED_LEGS))
+
+_RUN_COUNTS = {
+    "leg_count": SCAN_LEGS_CSV,
+    "done_count": SCAN_PROGRESS,
+    "error_count": SCAN_ERROR_LOG,
+    "trip_count": trips_of(_NUMBERED_LEGS),
+}
+_COUNTED = ", ".join(
+    f"(SELECT count(*) FROM ({rows}) own WHERE own.run_id = runs.run_id) AS {name}"
+    for name, rows in _RUN_COUNTS.items()
+)
+
+SYNCED_RUNS = f"""
+SELECT run_id, {_COUNTED}, total_price AS best_price, link AS best_link
+FROM (SELECT DISTINCT run_id FROM run_files) runs
+LEFT JOIN (FROM ({report_of(_NUMBERED_LEGS)}) WHERE variant = 'All Airlines'
+           QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY {TRIP_ORDER}) = 1) USING (run_id)
+"""
+FIRST_SYNC = f"SELECT *, leg_count AS new_leg_count FROM ({SYNCED_RUNS})"
+
+_LEG = """run_id, origin, direction, destination, city_name, flight_date, price, airline,
+          duration_hrs, stops, departure_time, arrival_time"""
+
+IMPORTED_LEGS = f"""
+WITH merged AS (
+    SELECT 'stored' AS source, leg_id AS source_id, 0::BIGINT AS line_no, leg_id, {_LEG}, saved_at
+    FROM stored_legs
+    UNION ALL
+    SELECT 'archived', file_id, line_no,
+           (SELECT coalesce(max(leg_id), 0) FROM stored_legs)
+               + row_number() OVER (ORDER BY run_id, line_no, file_id), {_LEG}, started_at
+    FROM ({SCAN_LEGS_CSV}) JOIN search_runs USING (run_id)
+), finished AS (
+    SELECT {SEARCH}, true AS listed FROM progress_keys
+    UNION SELECT {SEARCH}, true FROM ({SCAN_PROGRESS}) SEMI JOIN search_runs USING (run_id)
+)
+SELECT merged.*, listed IS NOT NULL AS in_ledger FROM merged LEFT JOIN finished USING ({SEARCH})
+"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,12 +13,12 @@ from fareloom.operators import legs, trips
 from fareloom.schemas import DATE, LEG_EXPORT, STORED_LEGS, TRIPS, record
 from fareloom.session import checkpoint
 from fareloom.settings import DEFAULTS, Settings
-from fareloom.sources import CSV, Dataset, Inputs, Outputs, Table
+from fareloom.sources import CSV, Dataset, Inputs, Outputs
 
 RUN = ("run_date", "run_id")
 
 
-def _append_in_two(table: Table, rows: DataFrame, is_early: Column) -> DataFrame:
+def _append_in_two(table: Dataset, rows: DataFrame, is_early: Column) -> DataFrame:
     table.append(rows.where(is_early))
     table.append(rows.where(~is_early))
     return table.read()
@@ -30,7 +31,7 @@ def append_legs(
     split_at: dt.date = dt.date(2026, 3, 1),
 ) -> DataFrame:
     """Append the legs to a CSV export, first those saved before ``split_at``, then the rest."""
-    table = Outputs(spark, output_dir).table("legs_csv", LEG_EXPORT, file_format=CSV)
+    table = Outputs(spark, output_dir).dataset("legs_csv", LEG_EXPORT, file_format=CSV)
     is_early = F.col("saved_at") < utc_midnight(split_at)
     return _append_in_two(table, Inputs(spark, data_dir).legs, is_early)
 
@@ -43,7 +44,7 @@ def append_trips(
     split_at: dt.date = dt.date(2026, 5, 1),
 ) -> DataFrame:
     """Append the trips to a CSV export, first those leaving before ``split_at``, then the rest."""
-    table = Outputs(spark, output_dir).table("appended_trips_csv", TRIPS, file_format=CSV)
+    table = Outputs(spark, output_dir).dataset("appended_trips_csv", TRIPS, file_format=CSV)
     found = checkpoint(trips.round_trips(Inputs(spark, data_dir).legs, settings))
     return _append_in_two(table, found, F.col("depart_date") < F.lit(split_at))
 
@@ -66,21 +67,29 @@ def legs_by_run(outputs: Outputs) -> Dataset:
     return outputs.dataset("legs_by_run", record(STORED_LEGS, run_date=DATE), partition_by=RUN)
 
 
-def run_partitions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def run_partitions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, only_runs: Sequence[int] = ()
+) -> DataFrame:
     """Store the legs by run day and run, and list what each run holds.
 
-    Each day's last run, the one most likely to have still been going, is then written again.
+    Each day's last run, the one most likely to have still been going, is then written again before
+    the table is put to use. With ``only_runs``, just those are replaced in the table that is there.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    listed = legs.with_run_date(inputs.legs, inputs.runs)
+    listed, stored = legs.with_run_date(inputs.legs, inputs.runs), legs_by_run(outputs)
+    if only_runs:
+        chosen = F.col("run_id").isin([int(run_id) for run_id in only_runs])
+        stored.set_aside(stored.read().where(chosen).select(*RUN))
+        stored.append(stored.gathered(listed.where(chosen)))
+        return legs.run_inventory(stored.read())
     outputs.publish("legs_of_unlisted_runs", inputs.legs.join(inputs.runs, "run_id", "left_anti"))
-    stored = legs_by_run(outputs)
-    stored.replace_partitions(stored.gathered(listed))
     stored_runs = legs.with_run_date(inputs.legs.select("run_id").distinct(), inputs.runs)
     last_runs = stored_runs.groupBy("run_date").agg(F.max("run_id").alias("run_id"))
     # One row per day of the calendar.
     again = listed.join(F.broadcast(last_runs), list(RUN), "left_semi")
-    stored.replace_partitions(stored.gathered(again))
+    with stored.replacement() as draft:
+        draft.append(draft.gathered(listed))
+        draft.overwrite_partitions(draft.gathered(again))
     return legs.run_inventory(stored.read())
 
 

@@ -31,7 +31,7 @@ WRITE_TRIPS_SORTED = through_csv(
 
 RUN_PARTITIONS = f"""
 SELECT {utc_date("started_at")} AS run_date, run_id, count(*) AS leg_count,
-       count(DISTINCT ({SEARCH})) AS search_count, sum(price)::BIGINT AS price_sum
+       count(DISTINCT ({SEARCH})) AS search_count, try_cast(sum(price) AS BIGINT) AS price_sum
 FROM stored_legs JOIN search_runs USING (run_id) GROUP BY ALL
 """
 

@@ -23,6 +23,10 @@ class Settings:
         max_page_chars: The input limit of the extractor that cleaned pages are sent to.
         fare_search_url: Where the links of the report point.
         award_search_url: Where the links of award searches point.
+        runs_per_folder: Consecutive run ids whose results share their files. A changed run's files
+            are rewritten whole, so fewer mean less to rewrite, but more and smaller files.
+        notice_edited_legs: Whether a search hashes whole legs, and not just their ids, to find the
+            runs that changed. Only needed if stored legs are corrected in place.
     """
 
     trip_lengths: tuple[int, ...] = (3, 4, 5, 6)
@@ -38,11 +42,15 @@ class Settings:
     max_page_chars: int = 100_000
     fare_search_url: str = "https://fares.example/search"
     award_search_url: str = "https://awards.example/booking/search"
+    runs_per_folder: int = 64
+    notice_edited_legs: bool = False
 
     def __post_init__(self) -> None:
         lengths = tuple(sorted(set(self.trip_lengths)))
         if not lengths or lengths[0] < 1:
             raise ValueError(f"trip_lengths must be one or more positive days, got {lengths}")
+        if self.runs_per_folder < 1:
+            raise ValueError(f"runs_per_folder must be positive, got {self.runs_per_folder}")
         object.__setattr__(self, "trip_lengths", lengths)
         object.__setattr__(self, "budget_carriers", tuple(self.budget_carriers))
 

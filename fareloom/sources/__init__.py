@@ -2,6 +2,6 @@
 
 from fareloom.sources.formats import CSV, JSON, PARQUET
 from fareloom.sources.inputs import Inputs
-from fareloom.sources.tables import Dataset, Outputs, Table
+from fareloom.sources.tables import Dataset, Outputs, Versions
 
-__all__ = ["CSV", "JSON", "PARQUET", "Dataset", "Inputs", "Outputs", "Table"]
+__all__ = ["CSV", "JSON", "PARQUET", "Dataset", "Inputs", "Outputs", "Versions"]

@@ -1,9 +1,11 @@
-"""Looking into folders, and swapping in new ones, on any file system that Spark can write."""
+"""Looking into folders and renaming them, on any file system that Spark can write."""
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -39,14 +41,10 @@ class Folder:
         names = (child.getPath().getName() for child in children)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def create(self) -> None:
-        """Make the folder, unless it is there."""
-        self._file_system.mkdirs(self._location)
-
-    def matching(self, pattern: str) -> list[Folder]:
+    def matching(self, pattern: str) -> Iterator[Folder]:
         """The files and folders below this one that fit a glob ``pattern``."""
-        found = self._file_system.globStatus((self / pattern)._location) or []
-        return [Folder(self._file_system, status.getPath(), self._new_location) for status in found]
+        for status in self._file_system.globStatus((self / pattern)._location) or []:
+            yield Folder(self._file_system, status.getPath(), self._new_location)
 
     def move_to(self, target: Folder) -> None:
         """Rename to a ``target`` that does not exist yet."""
@@ -56,50 +54,19 @@ class Folder:
         if target.exists() or not self._file_system.rename(self._location, target._location):
             raise OSError(f"Could not rename {self} to {target}")
 
-
-class Swap:
-    """Replaces a folder, or some of its subfolders, without ever deleting a file.
-
-    New content is written under ``_pending`` beside the folder and then renamed into place. What
-    it displaces is kept under ``_history``. A swap that stopped while writing has changed nothing,
-    and one that stopped while renaming is completed by :meth:`finish` or by the next swap.
-    """
-
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        parent, _, name = path.rstrip("/").rpartition("/")
-        root = Folder.at(spark, parent or ".")
-        self._target = root / name
-        self._pending, self._history = root / f"_pending/{name}", root / f"_history/{name}"
-
-    def replace(self, write: Callable[[Folder], None], depth: int = 0) -> None:
-        """Let ``write`` fill a new folder, whose subfolders ``depth`` levels down take over."""
-        self.finish()
-        draft = self._pending / "draft"
-        write(draft)
-        draft.move_to(self._pending / f"ready-{depth}")
-        self.finish()
-
-    def finish(self) -> None:
-        """Complete a swap whose content is fully written, or set an unfinished draft aside."""
-        if not self._pending.exists():
-            return
-        for name in self._pending.names():
-            if name.startswith("ready-"):
-                depth = int(name.removeprefix("ready-"))
-                _move_in(self._pending / name, self._target, self._pending / "replaced", depth)
+    def history(self) -> Folder:
+        """An unused place beside this folder for what is taken out of it now."""
         now = dt.datetime.now(dt.timezone.utc)
-        self._pending.move_to(self._history / f"{now:%Y%m%dT%H%M%S%f}")
-
-
-def _move_in(new: Folder, target: Folder, replaced: Folder, depth: int) -> None:
-    if not target.exists():
-        new.move_to(target)
-    elif depth == 0:
-        target.move_to(replaced)
-        new.move_to(target)
-    else:
-        for name in new.names():
-            _move_in(new / name, target / name, replaced / name, depth - 1)
+        return self / f"../_history/{self._location.getName()}/{now:%Y%m%dT%H%M%S%f}"
+
+    @contextmanager
+    def draft(self) -> Iterator[Folder]:
+        """A new folder beside this one. Whatever the block leaves in it is removed."""
+        draft = self / f"../_draft-{uuid.uuid4().hex}"
+        try:
+            yield draft
+        finally:
+            self._file_system.delete(draft._location, True)
 
 
 def exists(spark: SparkSession, path: str) -> bool:

@@ -31,7 +31,8 @@ class Inputs:
         rows = self.spark.read.schema(schema).parquet(self.path(name))
         return rows if rows.columns == schema.names else rows.select(*schema.names)
 
-    def _history(self, name: str, schema: StructType) -> DataFrame:
+    def read_if_there(self, name: str, schema: StructType) -> DataFrame:
+        """Like :meth:`read`, for a table that is missing until some session has written it."""
         # A missing folder is a mistyped path and not a fresh start, so it still fails.
         if not exists(self.spark, self.path(name)) and exists(self.spark, self.folder):
             return no_rows(self.spark, schema)
@@ -55,12 +56,12 @@ class Inputs:
     @property
     def legs(self) -> DataFrame:
         """The one-way flights that earlier sessions stored; none if the table is missing."""
-        return self._history("stored_legs", schemas.STORED_LEGS)
+        return self.read_if_there("stored_legs", schemas.STORED_LEGS)
 
     @property
     def ledger(self) -> DataFrame:
         """The searches that earlier sessions finished; none if the table is missing."""
-        return self._history("progress_keys", schemas.LEDGER)
+        return self.read_if_there("progress_keys", schemas.LEDGER)
 
     @property
     def run_files(self) -> DataFrame:
@@ -80,4 +81,4 @@ class Inputs:
     @property
     def award_offers(self) -> DataFrame:
         """The unfiltered award flights that earlier sessions stored; none if it is missing."""
-        return self._history("award_offers", schemas.AWARD_OFFERS)
+        return self.read_if_there("award_offers", schemas.AWARD_OFFERS)

@@ -1,38 +1,30 @@
-"""Job outputs that stay readable if the job is stopped while writing them.
+"""Job outputs: plain folders, written by Spark's writers, that any tool can read as they are.
 
-A :class:`Dataset` is a plain folder that holds just its current files. A :class:`Table` grows by
-one subfolder per write. Both rely on renaming a folder in one step, as Spark's own checkpoints
-do, and have one writer at a time.
+No file of an earlier job is ever deleted. What a job replaces is kept under ``_history`` or as an
+older version, for its owner to expire. Each output has one writer at a time.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fareloom.operators.grouping import join_group_figures
-from fareloom.schemas import TEXT, record
-from fareloom.session import no_rows, scratch_folder, together
-from fareloom.sources.folders import Folder, Swap
+from fareloom.session import no_rows, scratch_folder, scratch_scope, scratch_table
+from fareloom.sources.folders import Folder
 from fareloom.sources.formats import PARQUET, FileFormat
 
-COMMIT = "commit"
-
-# The kinds of a table's subfolders. Their names sort in the order in which they apply.
-_ADDED, _UPDATE, _WHOLE = "added", "update", "whole"
-
 MergeRule = Callable[[DataFrame], DataFrame]
-# Work that runs beside a write, which takes effect only once all of it has succeeded.
-Steps = Sequence[Callable[[], object]]
 
 
 @dataclass(frozen=True)
-class _Files:
+class Dataset:
+    """A folder that holds just its current files. Before its first write it reads as empty."""
+
     spark: SparkSession
     path: str
     schema: StructType
@@ -43,150 +35,136 @@ class _Files:
     def _folder(self) -> Folder:
         return Folder.at(self.spark, self.path)
 
-    def gathered(self, rows: DataFrame) -> DataFrame:
-        """``rows`` so arranged that a small partition gets one file and a hot one several tasks."""
-        return rows.hint("rebalance", *self.partition_by)
-
-    def _write(self, rows: DataFrame, folder: Folder) -> None:
-        writer = conform(rows, self.schema).write.partitionBy(*self.partition_by)
-        writer.format(self.file_format.name).options(**self.file_format.options).save(str(folder))
-
-    def _write_beside(self, steps: Steps, rows: DataFrame, folder: Folder) -> None:
-        together(self.spark, lambda: self._write(rows, folder), *steps)
-
-    def _load(self, paths: list[str], schema: StructType) -> DataFrame:
-        if not paths:
-            return no_rows(self.spark, schema)
-        reader = self.spark.read.format(self.file_format.name).schema(schema)
-        rows = reader.options(basePath=self.path, **self.file_format.options).load(paths)
-        return rows.select(*schema.names) if self.partition_by else rows
-
-
-@dataclass(frozen=True)
-class Dataset(_Files):
-    """A folder that any tool can read as it is. Before its first write it reads as empty."""
-
     def exists(self) -> bool:
         """Whether anything has been written, be it no rows."""
         return self._folder.exists()
 
     def read(self) -> DataFrame:
         """The current rows. Read them again after the next write."""
-        return self._load([self.path] if self.exists() else [], self.schema)
+        if not self.exists():
+            return no_rows(self.spark, self.schema)
+        reader = self.spark.read.format(self.file_format.name).options(**self.file_format.options)
+        rows = reader.schema(self.schema).load(self.path)
+        return rows.select(*self.schema.names) if self.partition_by else rows
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content. They may be derived from the present content."""
-        Swap(self.spark, self.path).replace(lambda folder: self._write(rows, folder))
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """``rows`` so arranged that a small partition gets one file and a hot one several tasks."""
+        return rows.hint("rebalance", *self.partition_by)
 
-    def replace_partitions(
-        self, rows: DataFrame, partitions: Sequence[str] = (), after: Steps = ()
-    ) -> None:
-        """Replace the partitions that ``rows`` fall in, and leave the files of all others alone.
+    def append(self, rows: DataFrame, **options) -> None:
+        """Add ``rows`` in new files, which Spark shows once all of them are written."""
+        self._writer(rows).options(**options).mode("append").save(self.path)
 
-        If top-level ``partitions`` are named, those are replaced whole, even if left empty.
-        The rows are written while the steps in ``after`` run, and swapped in once those succeeded.
-        """
+    def append_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
+        """Add the rows whose key is not stored yet, which makes a repeated write harmless."""
+        self.append(rows.join(self.read().select(*key).distinct(), list(key), "left_anti"))
 
-        def write(folder: Folder) -> None:
-            self._write_beside(after, rows, folder)
-            for name in partitions:
-                (folder / name).create()
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content. They may be derived from the present content."""
+        with self.replacement() as draft:
+            draft.append(rows)
+
+    @contextmanager
+    def replacement(self) -> Iterator[Draft]:
+        """An empty data set to fill, which takes this one's place if the block succeeds."""
+        target = self._folder
+        with target.draft() as folder:
+            yield Draft(self.spark, str(folder), self.schema, self.file_format, self.partition_by)
+            self.set_aside()
+            folder.move_to(target)
+
+    def set_aside(self, partitions: DataFrame | None = None) -> Dataset:
+        """Move the whole folder or some ``partitions`` to the history, and return what was moved.
+
+        Partitions are rows of the leading partition columns, which must be numbers or dates. Each
+        costs a rename, so name only the few that have changed.
+        """
+        folder = self._folder
+        history = folder.history()
+        if partitions is None and folder.exists():
+            folder.move_to(history)
+        elif folder.exists():
+            for values in partitions.distinct().toLocalIterator():
+                name = "/".join(f"{level}={value}" for level, value in values.asDict().items())
+                if (folder / name).exists():
+                    (folder / name).move_to(history / name)
+        return replace(self, path=str(history))
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        writer = conform(rows, self.schema).write.partitionBy(*self.partition_by)
+        return writer.format(self.file_format.name).options(**self.file_format.options)
 
-        Swap(self.spark, self.path).replace(write, 1 if partitions else len(self.partition_by))
 
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The subfolders that ``rows`` fall in. Partition columns must be numbers or dates."""
-        levels = [F.concat(F.lit(f"{name}="), F.col(name).cast(TEXT)) for name in self.partition_by]
-        return rows.agg(F.collect_set(F.concat_ws("/", *levels))).first()[0]
+class Draft(Dataset):
+    """A data set that nobody reads yet, and all of whose files the running job wrote itself."""
 
-    def read_partitions(self, partitions: Sequence[str]) -> DataFrame:
-        """For the writer: the rows of some subfolders. No other is opened or even listed."""
-        Swap(self.spark, self.path).finish()
-        folder = self._folder
-        stored = [f"{self.path}/{name}" for name in partitions if (folder / name).exists()]
-        return self._load(stored, self.schema)
+    def overwrite_partitions(self, rows: DataFrame) -> None:
+        """Let Spark's committer replace the partitions that ``rows`` fall in, and no others."""
+        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").save(self.path)
 
 
 @dataclass(frozen=True)
-class Table(_Files):
-    """Rows that are added to over time. Before its first write it reads as empty.
-
-    Appending is an upsert if the table has a ``key`` or a ``merge_rule``. A write then costs only
-    as much as its own rows, and conflicts between writes are settled on reading or compacting.
+class Versions:
+    """A Parquet table of which every write is a folder of its own, like ``version=3``.
 
-    Attributes:
-        key: Non-null columns. A write's rows replace all earlier rows with the same values in them.
-        merge_rule: Combines the rows of several writes. Each write must already be combined.
+    The highest one that Spark has marked with ``_SUCCESS`` is the table. So a stop at any moment
+    leaves it readable, and a reader of an earlier version is never disturbed.
     """
 
-    key: Sequence[str] = ()
-    merge_rule: MergeRule | None = None
+    spark: SparkSession
+    path: str
+    schema: StructType
+    label: str = "version"
 
-    def read(self) -> DataFrame:
-        """The table as of its last finished write."""
-        folders = self.live_folders()
-        rows = self._load_commits(folders)
-        if self.key and len(folders) > 1:
-            rows = self._without_replaced(rows, self._load_commits(folders[1:]))
-        if self.merge_rule and len(folders) > 1:
-            rows = self.merge_rule(rows)
-        return rows.select(*self.schema.names)
-
-    def last_write(self) -> DataFrame:
-        """Only the rows of the last finished write."""
-        return self._load_commits(self.live_folders()[-1:]).select(*self.schema.names)
+    def at(self, number: int) -> Dataset:
+        """The folder with this number."""
+        return Dataset(self.spark, f"{self.path}/{self.label}={number}", self.schema)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table, all at once or not at all."""
-        self._commit(rows, self._last_number() + 1, _WHOLE)
+    def last(self) -> int:
+        """The number of the newest complete folder; -1 if there is none."""
+        folder, prefix = Folder.at(self.spark, self.path), f"{self.label}="
+        numbers = [int(name[len(prefix) :]) for name in folder.names() if name.startswith(prefix)]
+        for number in sorted(numbers, reverse=True):
+            if (folder / f"{prefix}{number}/_SUCCESS").exists():
+                return number
+        return -1
 
-    def append(self, rows: DataFrame, batch_id: int | None = None, after: Steps = ()) -> None:
-        """Add ``rows``, all or none. A stream's ``batch_id`` is stored once, even if replayed.
+    def exists(self) -> bool:
+        """Whether any write has finished."""
+        return self.last() >= 0
 
-        The rows are written while the steps in ``after`` run, and count once those succeeded.
+    def read(self) -> DataFrame:
+        """The rows of the newest complete folder; none before the first write."""
+        return self.at(self.last()).read()
+
+    def write(self, rows: DataFrame, number: int | None = None) -> None:
+        """Store ``rows`` as the next folder, or in place of that with the given ``number``."""
+        target = self.at(self.last() + 1 if number is None else number)
+        # Only a stopped or a repeated write has left anything there.
+        target.set_aside()
+        target.append(rows)
+
+    @scratch_scope()
+    def merge(self, rows: DataFrame, key: Sequence[str], rule: MergeRule) -> None:
+        """Insert or update ``rows``, which have each non-null ``key`` once.
+
+        ``rule`` aggregates a key's stored and new row into one. If that changes nothing, nothing is
+        written. The stored rows are not shuffled as long as ``rows`` are few enough to broadcast.
         """
-        last, kind = self._last_number(), _UPDATE if self.key or self.merge_rule else _ADDED
-        if batch_id is None or batch_id > last:
-            self._commit(rows, last + 1 if batch_id is None else batch_id, kind, after)
-        else:
-            # Spark saves the state of a replayed batch only if its rows are computed.
-            together(self.spark, rows.write.format("noop").mode("append").save, *after)
+        if not self.exists():
+            self.write(rows)
+            return
+        stored, rows = self.read(), scratch_table(conform(rows, self.schema))
+        rivals = stored.join(rows, list(key), "left_semi")
+        changes = scratch_table(rule(rivals.unionByName(rows)).subtract(rivals))
+        if not changes.isEmpty():
+            self.write(upsert(stored, changes, key))
 
-    def append_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Add the rows whose key is not stored yet, which makes a repeated write harmless."""
-        self.append(rows.join(self.read().select(*key).distinct(), list(key), "left_anti"))
-
-    def compact(self) -> None:
-        """Rewrite the valid rows as one folder, so that later reads need no merging."""
-        if any(not folder.endswith(_WHOLE) for folder in self.live_folders()):
-            self._commit(self.read(), self._last_number(), _WHOLE)
-
-    def live_folders(self) -> list[str]:
-        """The folders that make up the table now, oldest first. Older ones are safe to expire."""
-        names = self._commits()
-        first = max((at for at, name in enumerate(names) if name.endswith(_WHOLE)), default=0)
-        return [f"{self.path}/{name}" for name in names[first:]]
-
-    def _without_replaced(self, rows: DataFrame, updates: DataFrame) -> DataFrame:
-        # The oldest folder holds the bulk. While the updates are small, it is never shuffled.
-        newest = updates.groupBy(*self.key).agg(F.max(COMMIT).alias("newest"))
-        marked = join_group_figures(rows, newest, self.key, "left")
-        return marked.where(F.coalesce("newest", COMMIT) == F.col(COMMIT))
 
-    def _commits(self) -> list[str]:
-        return [name for name in self._folder.names() if name.startswith(f"{COMMIT}=")]
-
-    def _last_number(self) -> int:
-        return max((int(name.split("=")[1].split("-")[0]) for name in self._commits()), default=-1)
-
-    def _commit(self, rows: DataFrame, number: int, kind: str, after: Steps = ()) -> None:
-        folder = self._folder
-        draft = folder / f"_draft-{uuid.uuid4().hex}"
-        self._write_beside(after, self.gathered(rows) if self.partition_by else rows, draft)
-        draft.move_to(folder / f"{COMMIT}={number:08d}-{kind}")
-
-    def _load_commits(self, folders: list[str]) -> DataFrame:
-        return self._load(folders, record(self.schema, **{COMMIT: TEXT}))
+def upsert(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """``changes``, and the ``stored`` rows of the keys that they do not name."""
+    return stored.join(changes.select(*key), list(key), "left_anti").unionByName(changes)
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -214,9 +192,9 @@ class Outputs:
         """The data set called ``name``; ``layout`` takes ``file_format`` and ``partition_by``."""
         return Dataset(self.spark, self.path(name), schema, **layout)
 
-    def table(self, name: str, schema: StructType, **layout) -> Table:
-        """The table called ``name``; ``layout`` takes the optional fields of :class:`Table`."""
-        return Table(self.spark, self.path(name), schema, **layout)
+    def versions(self, name: str, schema: StructType) -> Versions:
+        """The versioned table called ``name``."""
+        return Versions(self.spark, self.path(name), schema)
 
     def publish(self, name: str, rows: DataFrame, **layout) -> Dataset:
         """Replace the data set called ``name`` by ``rows``."""
@@ -225,18 +203,10 @@ class Outputs:
         return dataset
 
     def read(self, name: str) -> DataFrame:
-        """Any Parquet output, under the schema that its files have.
-
-        A table with updates that still have to be merged is refused, since only its own job knows
-        the rule. Read it through that job's table object, or compact it first.
-        """
-        folders = self.table(name, StructType()).live_folders()
-        if any(folder.endswith(_UPDATE) for folder in folders[1:]):
-            raise ValueError(
-                f"{name} holds unmerged updates: read it through the job that keeps it"
-            )
-        reader = self.spark.read.option("basePath", self.path(name))
-        rows = reader.parquet(*folders or [self.path(name)]).drop(COMMIT)
+        """Any Parquet output, or its newest version, under the schema that its files have."""
+        versions = self.versions(name, StructType())
+        number = versions.last()
+        rows = self.spark.read.parquet(versions.at(number).path if number >= 0 else versions.path)
         # As a partition column, a run id would get the smallest type that fits.
         widened = {name: F.col(name).cast("long") for name in rows.columns if name == "run_id"}
         return rows.withColumns(widened)

@@ -23,6 +23,7 @@ from fareloom.schemas import (
 from fareloom.settings import DEFAULTS, Settings
 from fareloom.sources import Outputs
 from fareloom.streaming.job import StreamJob
+from fareloom.streaming.live_table import LiveTable
 
 
 class AwardMatching(StreamJob):
@@ -56,7 +57,7 @@ class AwardMatching(StreamJob):
             answered=BOOLEAN,
             replied_at=INSTANT,
         )
-        self.matches = outputs.table(self.name, schema, key=["fetch_id"])
+        self.table = LiveTable(outputs, self.name, schema, ["fetch_id"])
 
     def changes(self, pages: DataFrame, replies: DataFrame) -> DataFrame:
         page = F.struct(*AWARD_SEARCH, "fetched_at").alias("page")
@@ -76,9 +77,3 @@ class AwardMatching(StreamJob):
                 F.when(answered, F.col("replied_at")).alias("replied_at"),
             )
         )
-
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.matches.append(batch, batch_id)
-
-    def result(self) -> DataFrame:
-        return self.matches.read()

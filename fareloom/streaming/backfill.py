@@ -2,44 +2,47 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from fareloom.operators.grouping import split_by_range
-from fareloom.sources import Inputs, Table
+from fareloom.sources import Dataset, Inputs
 from fareloom.streaming.job import StreamJob
 
-# Bounds what one batch holds of any key, however far behind a job is.
-MAX_BATCH_BYTES = 64 * 2**30
+# Together they bound what one batch holds of any key, however far behind a job is.
+MAX_BATCH_FILES = 512
+MAX_FILE_ROWS = 2_000_000
 
 
-def file_stream(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def file_stream(
+    spark: SparkSession, path: str, schema: StructType, files_per_batch: int = MAX_BATCH_FILES
+) -> DataFrame:
     """The Parquet files at ``path``, and those added later, as a stream with a declared schema."""
-    reader = spark.readStream.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
     return reader.schema(schema).parquet(path)
 
 
 def backfill(job: StreamJob, inputs: Inputs, batches: int) -> DataFrame:
-    """Give ``job`` the rows of its input tables that it has not had yet, and return its result.
+    """Run ``job`` once over the rows of its tables that it has not had yet; return its result.
 
     A stored table may be one file or many, and may be rewritten as it grows, so its files say
-    nothing about what is new. Its ids do: rows whose id the job's inbox lacks are added to it in
-    ``batches`` ranges, and the job resumes from its checkpoint after each. A folder that only ever
-    gains files needs no inbox: pass a :func:`file_stream` of it to the job's ``start``.
+    nothing about what is new. Its ids do: rows whose id the job's inbox lacks are copied there
+    without a shuffle, and Spark's file source makes about ``batches`` batches of them. A folder
+    that only ever gains files needs no inbox: pass a :func:`file_stream` of it to ``job.start``.
     """
-    spark, inboxes, deliveries = inputs.spark, [], []
-    for name, schema in job.reads.items():
-        inbox, row_id = Table(spark, job.work_path(f"inbox/{name}"), schema), schema.names[0]
-        new = inputs.read(name, schema).join(inbox.read().select(row_id).distinct(), row_id, "anti")
-        inboxes.append(inbox)
-        deliveries.append(split_by_range(new, row_id, batches))
-    running = []
-    for delivery in zip(*deliveries):
-        # A range is copied while the job still works on the one before, and shown to it afterwards.
-        for inbox, rows in zip(inboxes, delivery):
-            inbox.append(rows, after=running)
-        streams = [file_stream(spark, f"{inbox.path}/commit=*", inbox.schema) for inbox in inboxes]
-        query = job.start(*streams)
-        running = [query.awaitTermination]
-    query.awaitTermination()
+    job.start(*[_inbox(job, inputs, name, batches) for name in job.reads]).awaitTermination()
     return job.result()
+
+
+def _inbox(job: StreamJob, inputs: Inputs, name: str, batches: int) -> DataFrame:
+    spark, schema = inputs.spark, job.reads[name]
+    inbox, row_id = Dataset(spark, job.work_path(f"inbox/{name}"), schema), schema.names[0]
+    copied = inbox.read().select(row_id)
+    new = inputs.read(name, schema).join(copied.distinct(), row_id, "left_anti")
+    n_rows = new.count()
+    if not n_rows and inbox.exists():
+        return file_stream(spark, inbox.path, schema)
+    inbox.append(new, maxRecordsPerFile=min(math.ceil(n_rows / batches), MAX_FILE_ROWS))
+    n_files = len(inbox.read().inputFiles()) - len(copied.inputFiles())
+    return file_stream(spark, inbox.path, schema, min(max(n_files // batches, 1), MAX_BATCH_FILES))

@@ -6,13 +6,14 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from fareloom.session import unless_set
 from fareloom.settings import DEFAULTS, Settings
 from fareloom.sources import Outputs
-from fareloom.streaming.memory import Memory
+from fareloom.streaming.live_table import LiveTable
 
 # State has an entry per key ever seen, which would outgrow the heap.
 _STATE_ON_DISK = {
@@ -35,9 +36,9 @@ def computed_once(rows: DataFrame) -> Iterator[DataFrame]:
 class StreamJob(ABC):
     """A streaming query and the tables that it maintains in one output folder.
 
-    Spark's checkpoint remembers the input position. After a crash the last batch comes again
-    under the same ``batch_id``, and the tables store each id once. What a job must know about the
-    past is in Spark's state store or in a :meth:`memory`, so a batch costs what it touches.
+    Spark's checkpoint holds the input position and, in its state store, all that a job has to know
+    about the past. So a batch reads none of the job's tables and costs only what it touches. After
+    a crash the last batch comes again under the same ``batch_id``, and takes its own place.
 
     No job sets a watermark, because input can trail by weeks and none may be lost. A caller who
     can bound the delay passes a stream with a watermark, which then also bounds time-keyed state.
@@ -46,6 +47,7 @@ class StreamJob(ABC):
     name: str
     # The input tables that the job takes as streams, each with the columns it needs, id first.
     reads: Mapping[str, StructType]
+    table: LiveTable
 
     def __init__(self, outputs: Outputs, settings: Settings = DEFAULTS) -> None:
         self.outputs = outputs
@@ -53,38 +55,32 @@ class StreamJob(ABC):
 
     @abstractmethod
     def changes(self, *streams: DataFrame) -> DataFrame:
-        """The streaming plan, whose rows for each batch go to :meth:`store`."""
+        """The streaming plan, whose rows for each batch go to the :meth:`sink`."""
+
+    def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
+        """Where the changes go: by default to :meth:`store`."""
+        return writer.outputMode("update").foreachBatch(self.store)
 
-    @abstractmethod
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        """Bring the tables up to date with one batch of changes."""
+        """Publish what one batch changes."""
+        self.table.publish(batch, batch_id)
 
-    @abstractmethod
     def result(self) -> DataFrame:
         """The job's main table as of the last stored batch."""
+        return self.table.current()
 
     def work_path(self, name: str) -> str:
         """A place in the output folder that belongs to this job alone."""
         return self.outputs.path(f"streams/{self.name}/{name}")
 
-    def memory(self, schema: StructType, block: Column | None = None) -> Memory:
-        """The job's own reduced history."""
-        return Memory(self.outputs.spark, self.work_path("memory"), schema, block)
-
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume. Without an interval in ``every``, stop once the input is used up.
 
         State is kept in RocksDB unless the session has chosen a state store.
         """
-        conf = self.outputs.spark.conf
-        for setting, value in _STATE_ON_DISK.items():
-            conf.set(setting, conf.get(setting, None) or value)
+        changes = self.changes(*streams)
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
-            self.changes(*streams)
-            .writeStream.outputMode("update")
-            .option("checkpointLocation", self.work_path("checkpoint"))
-            .foreachBatch(self.store)
-            .trigger(**trigger)
-            .start()
-        )
+        writer = changes.writeStream.option("checkpointLocation", self.work_path("checkpoint"))
+        # A query takes its own copy of the settings when it starts.
+        with unless_set(changes.sparkSession, _STATE_ON_DISK):
+            return self.sink(writer).trigger(**trigger).start()

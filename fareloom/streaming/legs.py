@@ -1,21 +1,23 @@
 """Jobs on the stream of legs.
 
-Each aggregates the legs first, so a batch comes down to one row per changed search or
-observation, however many legs it held.
+Each reduces the legs within its tasks first, so a search or an observation is a few rows in the
+shuffle, however many legs it has.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fareloom.operators.grouping import join_group_figures
-from fareloom.operators.legs import cheapest_legs
-from fareloom.operators.markets import AIRPORT_PAIR, OBSERVATION, observations, price_drops
+from fareloom.operators.legs import directed, priced
+from fareloom.operators.markets import OBSERVATION, is_price_drop
 from fareloom.operators.offers import summarize_legs
 from fareloom.operators.report import top_n_per_city
 from fareloom.operators.trips import pair_legs
 from fareloom.schemas import (
+    BOOLEAN,
     DATE,
     INSTANT,
     INT,
@@ -31,7 +33,9 @@ from fareloom.schemas import (
 )
 from fareloom.settings import DEFAULTS, Settings
 from fareloom.sources import Outputs
-from fareloom.streaming.job import StreamJob, computed_once
+from fareloom.streaming.job import StreamJob
+from fareloom.streaming.live_table import LiveTable
+from fareloom.streaming.state import least_so_far
 
 
 class SearchSummaries(StreamJob):
@@ -45,28 +49,25 @@ class SearchSummaries(StreamJob):
         schema = record(
             SEARCH_KEYS, leg_count=LONG, best_price=LONG, best_airline=TEXT, last_saved_at=INSTANT
         )
-        self.summaries = outputs.table(self.name, schema, key=SEARCH)
+        self.table = LiveTable(outputs, self.name, schema, SEARCH)
 
     def changes(self, legs: DataFrame) -> DataFrame:
         latest = F.max("saved_at").alias("last_saved_at")
         return legs.groupBy(*SEARCH).agg(*summarize_legs("leg_id"), latest)
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.summaries.append(batch, batch_id)
-
-    def result(self) -> DataFrame:
-        return self.summaries.read()
-
 
 class CityDeals(StreamJob):
-    """Keeps each run's cheapest trips per city. Only runs that got new legs are ranked again."""
+    """Keeps each run's cheapest trips per city.
+
+    A run's state is the best leg of each of its searches, which its airports and days bound. Only
+    runs in which one of those changed are paired and ranked again.
+    """
 
     name = "city_deals"
     reads = {"stored_legs": only(STORED_LEGS, "leg_id", *SEARCH, "price", "city_name")}
 
     def __init__(self, outputs: Outputs, settings: Settings = DEFAULTS):
         super().__init__(outputs, settings)
-        self.best_legs = self.memory(record(SEARCH_KEYS, price=LONG, leg_id=LONG, city_name=TEXT))
         deal = record(
             run_id=LONG,
             city_name=TEXT,
@@ -77,56 +78,74 @@ class CityDeals(StreamJob):
             trip_days=INT,
             total_price=LONG,
         )
-        self.deals = outputs.table(self.name, deal, key=["run_id"])
+        self.table = LiveTable(outputs, self.name, deal, ["run_id"])
 
     def changes(self, legs: DataFrame) -> DataFrame:
-        return legs.select(*self.best_legs.schema.names)
+        ranked = directed(legs).select(*SEARCH, "price", "leg_id", "city_name")
+        return least_so_far(ranked, SEARCH[:1], SEARCH[1:])
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        with computed_once(cheapest_legs(batch)) as best:
-            touched = self.best_legs.merge(best, cheapest_legs)
-        pairs = pair_legs(touched.drop("leg_id"), self.settings.trip_lengths)
+        pairs = pair_legs(batch.drop("leg_id"), self.settings.trip_lengths)
         trips = pairs.withColumnRenamed("outbound_city_name", "city_name")
-        self.deals.append(top_n_per_city(trips, self.settings, ["run_id"]), batch_id)
-
-    def result(self) -> DataFrame:
-        return self.deals.read()
-
-
-def _lowest_fares(observed: DataFrame) -> DataFrame:
-    return observed.groupBy(*OBSERVATION).agg(F.min("fare").alias("fare"))
+        self.table.publish(top_n_per_city(trips, self.settings, ["run_id"]), batch_id)
 
 
 class PriceDropAlerts(StreamJob):
     """Keeps a table of the observations at which a market's fare fell sharply.
 
-    A late leg can create, change or void an alert, so a batch rewrites all alerts of the markets
-    that it touches. It also writes a blank row for each, which withdraws a market's last alert.
-    Observations are remembered in blocks of an airport pair's flights in one quarter of a year.
+    A late leg can create, change or void an alert, so all observations stay in the state. A market
+    is never held in one piece, though. Each time ``slot`` of it has an entry with the observations
+    inside, and one more entry has just the first and last of every slot, for the drops ``between``
+    slots. A batch writes anew the alerts of the entries that it changes.
     """
 
     name = "price_drop_alerts"
     reads = {"stored_legs": only(STORED_LEGS, "leg_id", *OBSERVATION, "price")}
+    _ENTRY = (*MARKET, "between", "slot")
+    _ALERT = record(saved_at=INSTANT, fare=LONG, previous_saved_at=INSTANT, previous_fare=LONG)
 
-    def __init__(self, outputs: Outputs, min_percent: int = 10):
+    def __init__(
+        self, outputs: Outputs, min_percent: int = 10, slot: dt.timedelta = dt.timedelta(days=1)
+    ):
         super().__init__(outputs)
         self.min_percent = min_percent
-        observation = record(MARKET_KEYS, saved_at=INSTANT, fare=LONG)
-        block = F.xxhash64(*AIRPORT_PAIR, F.trunc("flight_date", "quarter"))
-        self.observed = self.memory(observation, block)
-        alert = record(observation, previous_saved_at=INSTANT, previous_fare=LONG)
-        self.alerts = outputs.table(self.name, alert, key=MARKET)
+        self.slot_micros = slot // dt.timedelta(microseconds=1)
+        schema = record(MARKET_KEYS, self._ALERT, between=BOOLEAN, slot=LONG)
+        self.table = LiveTable(outputs, self.name, schema, self._ENTRY)
 
     def changes(self, legs: DataFrame) -> DataFrame:
-        return legs
+        def claim(between: bool, slot: Column, place: Column, precedence: Column) -> Column:
+            entry = F.lit(between).alias("between"), slot.alias("slot")
+            return F.struct(*entry, place.alias("place"), precedence.alias("precedence"))
+
+        micros = F.unix_micros("saved_at")
+        slot, none = self._slot_of(micros), F.lit(0).cast("long")
+        inside = claim(False, slot, micros, micros)
+        first, last = claim(True, none, 2 * slot, micros), claim(True, none, 2 * slot + 1, -micros)
+        claims = priced(legs).select(
+            *MARKET, F.inline(F.array(inside, first, last)), micros.alias("micros"), "price"
+        )
+        return least_so_far(claims, self._ENTRY, ["place"])
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        with computed_once(observations(batch)) as seen:
-            markets = seen.select(*MARKET).distinct()
-            nearby = self.observed.merge(seen, _lowest_fares)
-            history = join_group_figures(nearby, markets, MARKET, "left_semi")
-            drops = price_drops(history, self.min_percent)
-            self.alerts.append(drops.unionByName(markets, allowMissingColumns=True), batch_id)
+        in_order = Window.partitionBy(*self._ENTRY).orderBy("place")
+        micros, before = F.col("micros"), F.col("before")
+        steps = batch.withColumn("before", F.lag(micros).over(in_order)).withColumns(
+            {
+                "saved_at": F.timestamp_micros(micros),
+                "fare": F.col("price"),
+                "previous_saved_at": F.timestamp_micros(before),
+                "previous_fare": F.lag("price").over(in_order),
+            }
+        )
+        adjacent = F.col("between") == (self._slot_of(micros) != self._slot_of(before))
+        # An entry's first row is never an alert. Left blank, it withdraws the entry's earlier ones.
+        alert = [F.when(before.isNotNull(), F.col(name)).alias(name) for name in self._ALERT.names]
+        drops = steps.where(before.isNull() | (adjacent & is_price_drop(self.min_percent)))
+        self.table.publish(drops.select(*self._ENTRY, *alert), batch_id)
 
     def result(self) -> DataFrame:
-        return self.alerts.read().dropna(subset="saved_at")
+        return self.table.current().select(*MARKET, *self._ALERT.names)
+
+    def _slot_of(self, micros: Column) -> Column:
+        return F.floor(micros / self.slot_micros)

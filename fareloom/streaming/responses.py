@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import ArrayType
 
 from fareloom.operators.ledger import EMPTY, ERROR, OK, pending_searches
@@ -13,12 +14,10 @@ from fareloom.operators.offers import legs_of
 from fareloom.operators.responses import (
     classify_responses,
     is_failure,
-    merge_outcomes,
-    outcomes_with_offers,
+    search_outcomes,
     within_budget,
 )
 from fareloom.schemas import (
-    BOOLEAN,
     DOUBLE,
     FAILURES,
     INSTANT,
@@ -33,10 +32,11 @@ from fareloom.schemas import (
     only,
     record,
 )
+from fareloom.session import together
 from fareloom.settings import DEFAULTS, Settings
 from fareloom.sources import Outputs
 from fareloom.streaming.job import StreamJob, computed_once
-from fareloom.streaming.memory import Memory
+from fareloom.streaming.live_table import LiveTable
 
 # For the jobs that count offers without looking at them.
 _COUNTED_RESPONSES = record(SEARCH_RESPONSES[:-1], offers=ArrayType(record(stops=TEXT)))
@@ -51,9 +51,9 @@ def _once_each(responses: DataFrame, *columns: str) -> DataFrame:
 class LegIngest(StreamJob):
     """Turns responses into legs, and keeps a ledger with the message of every failed search.
 
-    The ledger names the response that counts for each search, and a response's legs
-    are stored only when it comes to count. If a better-placed one comes late, the earlier one is
-    listed as superseded; reading the legs leaves out those few and shuffles none.
+    A streaming aggregate chooses each search's response. Its state is a few numbers per search:
+    the offers pass beside it, and become legs in the batch in which their response is chosen. If a
+    better-placed one comes late, its legs take the place of the earlier ones, even if it has none.
     """
 
     name = "leg_ingest"
@@ -63,48 +63,58 @@ class LegIngest(StreamJob):
         super().__init__(outputs, settings)
         self.destinations = destinations
         outcomes = record(LEDGER, attempt=INT, response_id=LONG, error_text=TEXT, failed_at=INSTANT)
-        self.ledger = Memory(outputs.spark, outputs.path("live_ledger"), outcomes)
-        self.superseded = outputs.table("superseded_responses", record(response_id=LONG))
-        self.legs = outputs.table(
-            "live_legs", record(NEW_LEGS, response_id=LONG), merge_rule=self._not_superseded
-        )
-
-    def _not_superseded(self, legs: DataFrame) -> DataFrame:
-        return legs.join(self.superseded.read(), "response_id", "left_anti")
+        self.ledger = LiveTable(outputs, "live_ledger", outcomes, SEARCH)
+        self.table = LiveTable(outputs, "live_legs", record(NEW_LEGS, response_id=LONG), SEARCH)
 
     def changes(self, responses: DataFrame) -> DataFrame:
-        return responses
+        # On a stream this is the time of the batch, and it stays the same when that is replayed.
+        now, is_good = F.current_timestamp(), F.col("status") == OK
+        placing = F.when(is_good, F.struct("attempt", "response_id", "arrived_at"))
+        best, worst = F.min(placing), F.max(placing)
+        outcomes = search_outcomes(
+            responses.withColumn("arrived_at", now),
+            self.settings,
+            (best["arrived_at"] == now).alias("just_chosen"),
+            (best["response_id"] != worst["response_id"]).alias("has_rival"),
+        )
+        offer_lists = responses.where(within_budget(self.settings) & (F.size("offers") > 0))
+        return outcomes.unionByName(
+            offer_lists.select(*SEARCH, "attempt", "response_id", "offers"),
+            allowMissingColumns=True,
+        )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        placing, is_good = F.struct("attempt", "response_id"), F.col("status") == OK
-        with computed_once(outcomes_with_offers(batch, self.settings)) as outcomes:
-            known = self.ledger.read(self.ledger.blocks_of(outcomes))
-            rivals = known.where(is_good).select(*SEARCH, placing.alias("rival"))
-            contested = outcomes.where(is_good).join(rivals, list(SEARCH), "left")
-            winners = contested.where(F.isnull("rival") | (placing < F.col("rival")))
-            losers = winners.select("rival.response_id").dropna()
-            writes = [
-                lambda: self.legs.append(
-                    legs_of(winners, self.destinations, self.settings), batch_id
-                ),
-                lambda: self.superseded.append(losers, batch_id),
-            ]
-            # The ledger takes effect last: until it does, a replay finds the same winners.
-            merged = merge_outcomes(known.unionByName(outcomes.drop("offers")))
-            self.ledger.rewrite(merged, after=writes)
+        with computed_once(batch) as rows:
+            together(
+                self.outputs.spark,
+                lambda: self.table.publish(self._new_legs(rows), batch_id),
+                lambda: self.ledger.publish(rows.where(F.isnull("offers")), batch_id),
+            )
+
+    def _new_legs(self, changes: DataFrame) -> DataFrame:
+        # A response that has just been chosen is the best placed of its batch too.
+        offered = F.when(F.isnotnull("offers"), F.struct("attempt", "response_id"))
+        chosen = changes.groupBy(*SEARCH).agg(
+            F.max(F.when(F.col("just_chosen"), F.col("response_id"))).alias("response_id"),
+            F.min_by("offers", offered).alias("offers"),
+        )
+        legs = legs_of(chosen.dropna(subset="response_id"), self.destinations, self.settings)
+        withdrawn = changes.where("just_chosen AND has_rival").select(*SEARCH)
+        return legs.unionByName(withdrawn, allowMissingColumns=True)
 
     def result(self) -> DataFrame:
-        return self.legs.read().select(*NEW_LEGS.names)
+        legs, _ = together(self.outputs.spark, self.table.current, self.ledger.current)
+        return legs.select(*NEW_LEGS.names)
 
     def failures(self) -> DataFrame:
         """The searches that have only failed so far, with their last message."""
-        return self.ledger.read().where(is_failure()).select(*FAILURES.names)
+        return self.ledger.current().where(is_failure()).select(*FAILURES.names)
 
 
 class FirstResponses(StreamJob):
     """Passes on one good response for each search that ``ledger`` does not hold, and no more.
 
-    The ledger is read once, when the job is made, and not for each batch.
+    Nothing passed on is ever taken back, so Spark's own file sink appends it exactly once.
     """
 
     name = "first_responses"
@@ -112,31 +122,22 @@ class FirstResponses(StreamJob):
 
     def __init__(self, outputs: Outputs, ledger: DataFrame, settings: Settings = DEFAULTS):
         super().__init__(outputs, settings)
-        self.finished = self.memory(SEARCH_KEYS)
-        self.finished.add_missing(ledger.select(*SEARCH).distinct(), SEARCH)
-        passed = record(SEARCH_KEYS, response_id=LONG, offer_count=INT)
-        self.passed = outputs.table(self.name, passed)
+        self.ledger = ledger
+        schema = record(SEARCH_KEYS, response_id=LONG, offer_count=INT)
+        self.passed = outputs.dataset(self.name, schema)
 
     def changes(self, responses: DataFrame) -> DataFrame:
         is_good = within_budget(self.settings) & (F.col("status") == OK)
-        return classify_responses(responses).where(is_good)
+        good = classify_responses(responses).where(is_good).select(*self.passed.schema.names)
+        return pending_searches(good, self.ledger).dropDuplicates(list(SEARCH))
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        best = F.min(F.struct("attempt", "response_id", "offer_count")).alias("best")
-        with computed_once(batch.groupBy(*SEARCH).agg(best).select(*SEARCH, "best.*")) as answered:
-            known = self.finished.read(self.finished.blocks_of(answered))
-            self.passed.append(pending_searches(answered, known), batch_id)
-            self.finished.rewrite(known.union(answered.select(*SEARCH)).distinct())
+    def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
+        return writer.format("parquet").option("path", self.passed.path)
 
     def result(self) -> DataFrame:
         return self.passed.read()
 
 
-def _last_answers(searches: DataFrame) -> DataFrame:
-    latest = [F.max(name).alias(name) for name in ("needed", "fetched_at")]
-    return searches.groupBy(*SEARCH).agg(*latest).where("needed")
-
-
 class RunProgress(StreamJob):
     """Counts, per run, how many of its ``needed`` searches have been answered.
 
@@ -148,26 +149,30 @@ class RunProgress(StreamJob):
 
     def __init__(self, outputs: Outputs, needed: DataFrame):
         super().__init__(outputs)
-        self.searches = self.memory(record(SEARCH_KEYS, needed=BOOLEAN, fetched_at=INSTANT))
-        self.searches.add_missing(needed.select(*SEARCH, F.lit(True).alias("needed")), SEARCH)
-        totals = self.searches.read().groupBy("run_id").agg(F.count("*").alias("pending_count"))
+        tracked = outputs.dataset("tracked_searches", SEARCH_KEYS)
+        tracked.append_missing(needed, SEARCH)
+        self.needed = tracked.read()
+        totals = self.needed.groupBy("run_id").agg(F.count("*").alias("pending_count"))
         self.totals = outputs.publish("pending_counts", totals)
         schema = record(run_id=LONG, answered_count=LONG, last_fetched_at=INSTANT)
-        self.progress = outputs.table(self.name, schema, key=["run_id"])
+        self.table = LiveTable(outputs, self.name, schema, ["run_id"])
 
     def changes(self, responses: DataFrame) -> DataFrame:
-        return responses
-
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        latest = F.max("fetched_at")
-        with computed_once(batch.groupBy(*SEARCH).agg(latest.alias("fetched_at"))) as answers:
-            touched = self.searches.merge(answers, _last_answers)
-        figures = [F.count("fetched_at").alias("answered_count"), latest.alias("last_fetched_at")]
-        self.progress.append(touched.groupBy("run_id").agg(*figures), batch_id)
+        answers = responses.join(self.needed, list(SEARCH), "left_semi")
+        # A search counts at its first answer, while every answer may move its run's clock.
+        firsts = answers.dropDuplicates(list(SEARCH)).withColumn("is_first", F.lit(True))
+        return (
+            answers.unionByName(firsts, allowMissingColumns=True)
+            .groupBy("run_id")
+            .agg(
+                F.count("is_first").alias("answered_count"),
+                F.max("fetched_at").alias("last_fetched_at"),
+            )
+        )
 
     def result(self) -> DataFrame:
         answered = F.coalesce("answered_count", F.lit(0))
-        runs = self.totals.read().join(self.progress.read(), "run_id", "left")
+        runs = self.totals.read().join(self.table.current(), "run_id", "left")
         return runs.select(
             "run_id",
             "pending_count",
@@ -188,7 +193,7 @@ class FailureWindows(StreamJob):
         self.length, self.step = length, step
         counts = dict.fromkeys(("response_count", "error_count", "empty_count"), LONG)
         schema = record(window_start=INSTANT, **counts, error_share=DOUBLE)
-        self.periods = outputs.table(self.name, schema, key=["window_start"])
+        self.table = LiveTable(outputs, self.name, schema, ["window_start"])
 
     def changes(self, responses: DataFrame) -> DataFrame:
         return (
@@ -203,19 +208,13 @@ class FailureWindows(StreamJob):
             .withColumn("error_share", F.col("error_count") / F.col("response_count"))
         )
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.periods.append(batch, batch_id)
 
-    def result(self) -> DataFrame:
-        return self.periods.read()
-
-
-def _merge_spans(spans: DataFrame, part: str | Column, total=F.sum) -> DataFrame:
+def _merge_spans(spans: DataFrame, part: str | Column) -> DataFrame:
     return spans.groupBy("run_id", part).agg(
         F.min("started_at").alias("started_at"),
         F.max("ended_at").alias("ended_at"),
-        total("response_count").alias("response_count"),
-        total("offer_count").alias("offer_count"),
+        F.sum("response_count").alias("response_count"),
+        F.sum("offer_count").alias("offer_count"),
     )
 
 
@@ -236,8 +235,8 @@ class FetchSessions(StreamJob):
         span = record(
             run_id=LONG, started_at=INSTANT, ended_at=INSTANT, response_count=LONG, offer_count=LONG
         )
-        self.sessions = outputs.table(self.name, span, key=["run_id"])
-        self.slots = self.memory(record(span, slot=LONG))
+        self.table = LiveTable(outputs, "fetch_slots", record(span, slot=LONG), ["run_id", "slot"])
+        self.sessions = outputs.versions(self.name, span)
 
     def changes(self, responses: DataFrame) -> DataFrame:
         instant = F.col("fetched_at")
@@ -246,16 +245,13 @@ class FetchSessions(StreamJob):
         spans = _once_each(responses, "run_id", "offer_count").withColumns(as_span)
         return _merge_spans(spans, slot)
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        # A slot's counts only grow, so the larger of two versions is the newer.
-        with computed_once(batch) as slots:
-            touched = self.slots.merge(slots, lambda both: _merge_spans(both, "slot", F.max))
-        # A run has a fixed number of slots per day, so the calendar bounds this window.
-        in_order = Window.partitionBy("run_id").orderBy("slot")
-        pause = F.unix_micros("started_at") - F.unix_micros(F.lag("ended_at").over(in_order))
-        marked = touched.withColumn("resumed", pause > self.gap_micros)
-        numbered = marked.withColumn("session", F.count_if("resumed").over(in_order))
-        self.sessions.append(_merge_spans(numbered, "session"), batch_id)
-
     def result(self) -> DataFrame:
+        slots, batch_id = self.table.current(), self.table.versions.last()
+        if batch_id > self.sessions.last():
+            # A run has a fixed number of slots per day, so the calendar bounds this window.
+            in_order = Window.partitionBy("run_id").orderBy("slot")
+            pause = F.unix_micros("started_at") - F.unix_micros(F.lag("ended_at").over(in_order))
+            marked = slots.withColumn("resumed", pause > self.gap_micros)
+            numbered = marked.withColumn("session", F.count_if("resumed").over(in_order))
+            self.sessions.write(_merge_spans(numbered, "session"), batch_id)
         return self.sessions.read()

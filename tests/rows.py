@@ -126,3 +126,8 @@ def csv_rows(folder: str | Path) -> list[dict]:
         with path.open(newline="", encoding="utf-8") as lines:
             rows += csv.DictReader(lines)
     return rows
+
+
+def files_below(folder: str | Path) -> dict:
+    """The data files below a folder, with the time of their last change."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("[!._]*.*")}

@@ -78,6 +78,14 @@ def test_archived_run_folders_are_loaded_once_and_rebuilt(tmp_path, outputs):
     best = values(outputs.read("results/rebuild_run_folders"), "run_id", "total_price")
     assert best == [(20260222000000003, 677), (20260223000000003, 677)]
 
+    cheaper = "return,CUN,Cancun,2026-05-14,50,,5,0,,\n"
+    (tmp_path / "runs/2026-02-23/run_3/legs.csv").write_text(lines + cheaper)
+    cli.main(["load", *source, "--run-folders", str(tmp_path / "runs")])
+    cli.main(["rebuild_run_folders", *source, "--output", outputs.folder, "--origin", "JFK"])
+    assert outputs.read("archived_leg_lines").count() == 5
+    report = outputs.read("archived_report").where("link LIKE '%from=JFK&to=CUN%&adults=2%'")
+    assert values(report, "total_price") == [377, 377, 677, 677]
+
 
 def test_a_reversed_range_is_refused():
     with pytest.raises(SystemExit):

@@ -12,7 +12,9 @@ from fareloom.operators import markets
 from fareloom.operators.award_pages import read_page_blocks
 from fareloom.operators.grouping import join_group_figures
 from fareloom.plans import coverage, ingest, pairing, reports, run_folders, search_run
+from fareloom.session import scratch_table
 from fareloom.sources import Inputs
+from fareloom.sources.tables import upsert
 
 
 def plan_of(rows) -> str:
@@ -83,10 +85,10 @@ def test_top_trips_are_cut_before_the_shuffle(spark, sample_dir):
 
 def test_small_updates_are_merged_without_shuffling_the_table(spark, outputs):
     rows = spark.range(1_000)
-    table = outputs.table("ids", rows.schema, key=["id"])
-    table.append(rows)
-    table.append(rows.limit(3))
-    assert "BroadcastHashJoin" in plan_of(table.read())
+    table = outputs.versions("ids", rows.schema)
+    table.write(rows)
+    plan = plan_of(upsert(table.read(), scratch_table(rows.limit(3)), ["id"]))
+    assert "BroadcastHashJoin" in plan and "- Exchange " not in plan
 
 
 def test_a_hot_group_is_split_when_its_figures_are_joined_back(spark, configure):

@@ -7,7 +7,6 @@ import json
 import pytest
 
 from fareloom.plans import award_search, pairing, search_run
-from fareloom.sources import Table
 from tests.rows import (
     DESTINATIONS,
     at,
@@ -20,10 +19,7 @@ from tests.rows import (
     values,
     write_inputs,
 )
-
-
-class Stopped(Exception):
-    pass
+from tests.stopping import stop_before_writing
 
 
 @pytest.fixture
@@ -51,22 +47,9 @@ def data_dir(tmp_path):
     )
 
 
-def stop_before_writing(name: str, job, *arguments) -> None:
-    append = Table.append
-
-    def append_or_stop(table, rows):
-        if table.path.endswith(f"/{name}"):
-            raise Stopped
-        append(table, rows)
-
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(Table, "append", append_or_stop)
-        job(*arguments)
-
-
 def test_the_fare_search(spark, data_dir, outputs):
     arguments = (spark, data_dir, outputs.folder)
-    for name in ("failed_searches", "ledger"):
+    for name in ("failed_searches", "ledger", "run_figures"):
         stop_before_writing(name, search_run.fare_search_run, *arguments)
     for _ in range(2):
         report = search_run.fare_search_run(*arguments)

@@ -4,16 +4,17 @@ from __future__ import annotations
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameReader
 
 from fareloom import schemas
 from fareloom.plans import backfills, backfills_sql
-from fareloom.sources import Dataset, Outputs, Table
+from fareloom.sources import Outputs
 from fareloom.streaming.awards import AwardMatching
 from fareloom.streaming.backfill import file_stream
 from fareloom.streaming.legs import CityDeals, PriceDropAlerts, SearchSummaries
-from fareloom.streaming.memory import RUNS_PER_BLOCK
 from fareloom.streaming.responses import (
     FailureWindows,
     FetchSessions,
@@ -26,6 +27,7 @@ from tests.comparing import assert_same_rows, run_sql
 from tests.rows import (
     DESTINATIONS,
     at,
+    files_below,
     frame,
     leg,
     offer,
@@ -34,8 +36,9 @@ from tests.rows import (
     values,
     write_file,
 )
+from tests.stopping import fail_writes
 
-RUNS = range(0, 30 * RUNS_PER_BLOCK, RUNS_PER_BLOCK)
+RUNS = range(30)
 
 
 def feed(job, *batches: list[dict]):
@@ -75,28 +78,35 @@ def test_a_better_placed_response_replaces_earlier_legs(outputs):
     ]
     assert values(feed(job, late + retries), "price") == [3, 10, 11, 40]
     assert values(job.failures(), "error_text") == ["day 5"]
-    assert values(job.ledger.read(), "status") == ["error", "ok", "ok", "ok", "ok"]
+    assert values(job.ledger.current(), "status") == ["error", "ok", "ok", "ok", "ok"]
 
 
-@pytest.mark.parametrize("failing, stored_price", [(Dataset, 1), (Table, 9)])
-def test_a_stop_between_the_legs_and_the_ledger_doubles_nothing(outputs, failing, stored_price):
-    def stop(*_):
-        raise RuntimeError("stopped for the test")
-
+@pytest.mark.parametrize(
+    "failing, price, response_id", [("live_ledger_changes", 1, 9), ("live_legs_changes", 9, 1)]
+)
+def test_a_stop_between_the_legs_and_the_ledger_doubles_nothing(
+    outputs, failing, price, response_id
+):
     job = LegIngest(outputs, frame(DESTINATIONS, schemas.DESTINATIONS))
     feed(job, [response(9, [offer("$9")], attempt=2)])
     with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(failing, "_write", stop)
+        fail_writes(patch, failing)
         feed(job, [response(1, [offer("$1")])])
-    assert values(job.result(), "price") == [stored_price]
-    assert values(job.ledger.read(), "response_id") == [9]
+    assert values(job.result(), "price") == [price]
+    assert values(job.ledger.current(), "response_id") == [response_id]
     assert values(feed(job, [response(1, [offer("$1")])]), "price") == [1]
+    assert values(job.ledger.current(), "response_id") == [1]
+    # The redelivered response is not published again.
+    published = outputs.spark.read.parquet(outputs.path("live_legs_changes")).dropna(subset="price")
+    assert values(published, "batch_id", "price") == [(0, 9), (1, 1)]
 
 
 def test_each_unfinished_search_is_passed_on_once(outputs):
     job = FirstResponses(outputs, frame([search(day=3)], schemas.LEDGER))
     first = [response(5, [offer()] * 2), response(6, [], day=2), response(7, [offer()], day=3)]
-    feed_and_crash(job, first + first)
+    feed(job, first + first)
+    # As if the job had died between the sink's commit and Spark's own, so the batch is replayed.
+    Path(job.work_path("checkpoint/commits")).rename(job.work_path("lost_commits"))
     later = [response(1, [offer()]), response(8, [None], day=2)]
     later.append(response(9, [offer()], attempt=4, day=4))
     assert values(feed(job, first + later), "response_id", "offer_count") == [(5, 2), (8, 1)]
@@ -156,6 +166,20 @@ def test_a_late_leg_withdraws_an_alert(outputs):
     assert values(feed(job, [seen(4, 0)])) == []
 
 
+def test_drops_are_found_within_a_day_and_between_days(outputs):
+    def seen(hours: int, price: int) -> dict:
+        return leg(hours, "outbound", 1, price, saved_at=at(hours=hours))
+
+    job = PriceDropAlerts(outputs)
+    feed_and_crash(job, [seen(1, 100), seen(2, 80), seen(2, 95), seen(3, 79), seen(50, 70)])
+    assert values(job.result(), "previous_fare", "fare") == [(79, 70), (100, 80)]
+    alerts = feed(job, [seen(1, 85), seen(23, 71), seen(49, 200)])
+    assert values(alerts, "previous_saved_at", "saved_at", "fare") == [
+        (at(hours=3), at(hours=23), 71),
+        (at(hours=49), at(hours=50), 70),
+    ]
+
+
 def test_a_response_counts_once_in_both_of_its_periods(outputs):
     job = FailureWindows(outputs)
     feed_and_crash(job, [response(5, None, error_text="")] * 2)
@@ -212,7 +236,7 @@ def test_a_restarted_backfill_takes_exactly_the_new_rows(spark, tmp_path, output
             write_file(path, rows, schemas.STORED_LEGS)
         found = backfills.stream_search_summary(spark, str(data_dir), outputs.folder, batches=2)
         assert_same_rows(found.toArrow(), run_sql(backfills_sql.SEARCH_SUMMARIES, str(data_dir)))
-        assert len(SearchSummaries(outputs).summaries.live_folders()) == 2 * (start + 1)
+        assert SearchSummaries(outputs).table.changes.last() + 1 == 2 * len(parts)
 
 
 def test_state_is_kept_on_disk_in_a_plain_session(spark, tmp_path):
@@ -222,6 +246,7 @@ def test_state_is_kept_on_disk_in_a_plain_session(spark, tmp_path):
     query = job.start(file_stream(plain, str(tmp_path / "in"), schemas.STORED_LEGS))
     query.awaitTermination()
     assert "rocksdbGetCount" in query.lastProgress.stateOperators[0].customMetrics
+    assert plain.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
 @pytest.mark.parametrize(
@@ -235,10 +260,10 @@ def test_state_is_kept_on_disk_in_a_plain_session(spark, tmp_path):
         (FetchSessions, 8),
     ],
 )
-def test_a_batch_reads_only_the_files_of_what_it_touches(
+def test_a_batch_reads_no_output_and_writes_only_what_it_touches(
     spark, tmp_path, outputs, monkeypatch, make_job, batches
 ):
-    job, files_read = make_job(outputs), []
+    job = make_job(outputs)
     [schema] = job.reads.values()
     for number in range(batches):
         # Each batch brings a new run on a new route, and a late row for an old one.
@@ -248,19 +273,15 @@ def test_a_batch_reads_only_the_files_of_what_it_touches(
         ]
         write_file(tmp_path / "in" / f"{number}.parquet", rows, schema)
 
-    def counting(load):
-        def load_and_count(*arguments):
-            rows = load(*arguments)
-            files_read.append(len(rows.inputFiles()))
-            return rows
-
-        return load_and_count
-
-    for kind in (Dataset, Table):
-        monkeypatch.setattr(kind, "_load", counting(kind._load))
-    one_by_one = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
-    job.start(one_by_one.parquet(str(tmp_path / "in"))).awaitTermination()
-    assert batches <= len(files_read) <= 2 * batches and 1 <= max(files_read) <= 2
+    before = files_below(outputs.folder)
+    for way in ("load", "parquet"):
+        monkeypatch.delattr(DataFrameReader, way)
+    query = job.start(file_stream(spark, str(tmp_path / "in"), schema, files_per_batch=1))
+    query.awaitTermination()
+    written = [path for path in files_below(outputs.folder) if path not in before]
+    n_rows = sum(pq.read_metadata(path).num_rows for path in written if path.suffix == ".parquet")
+    assert query.lastProgress.batchId + 1 == batches and query.lastProgress.stateOperators
+    assert n_rows <= 3 * batches
 
 
 def searches_of_all_runs():

@@ -5,14 +5,14 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from fareloom import session
 from fareloom.plans import analytics, backfills, pairing, reports, run_folders, search_run, storage
 from fareloom.schemas import LONG, TEXT, record
 from fareloom.sources import CSV
-from fareloom.sources.folders import Folder
-from tests.rows import csv_rows, frame, leg, may, values
+from tests.rows import csv_rows, files_below, frame, leg, run, values, write_inputs
 
 NOTES = record(key=LONG, note=TEXT)
 
@@ -21,46 +21,48 @@ def notes(*pairs):
     return frame([{"key": key, "note": note} for key, note in pairs], NOTES)
 
 
-class Stopped(Exception):
-    pass
+def failing(rows):
+    """Rows whose write dies in a task, as if the job were stopped."""
+    return rows.withColumn("note", F.raise_error(F.concat(F.lit("stopped for the test"), "note")))
 
 
-def stop_at_rename(patch, number: int) -> None:
-    """Let ``number`` renames happen, as if the job died before the next."""
-    move_to, allowed = Folder.move_to, iter(range(number))
+def longest_notes(rows):
+    return rows.groupBy("key").agg(F.max_by("note", F.length("note")).alias("note"))
 
-    def move_or_stop(folder, target):
-        if next(allowed, None) is None:
-            raise Stopped
-        move_to(folder, target)
 
-    patch.setattr(Folder, "move_to", move_or_stop)
-
-
-def test_append_adds_and_replace_starts_over(outputs):
-    table = outputs.table("notes", NOTES)
+def test_append_adds_and_replace_starts_over(spark, outputs):
+    table = outputs.dataset("notes", NOTES)
     assert values(table.read()) == []
     table.append(notes((1, "a")))
     table.append(notes((1, "a")))
+    assert values(spark.read.parquet(table.path)) == [(1, "a"), (1, "a")]
+    table.replace(table.read().withColumn("note", F.lit("b")).distinct())
+    assert values(spark.read.parquet(table.path)) == [(1, "b")]
+
+
+@pytest.mark.parametrize("kind, write", [("dataset", "replace"), ("versions", "write")])
+def test_an_unfinished_write_stays_invisible(outputs, kind, write):
+    table = getattr(outputs, kind)("notes", NOTES)
+    getattr(table, write)(notes((1, "kept")))
+    with pytest.raises(PySparkException, match="stopped for the test"):
+        getattr(table, write)(failing(table.read()))
+    assert values(table.read()) == values(outputs.read("notes")) == [(1, "kept")]
+    getattr(table, write)(notes((3, "next")))
+    assert values(table.read()) == [(3, "next")]
+    assert not list(Path(outputs.folder).glob("_draft*"))
+
+
+def test_a_new_version_leaves_a_reader_of_the_old_one_alone(outputs):
+    table = outputs.versions("notes", NOTES)
+    table.write(notes((1, "a")))
     earlier = table.read()
-    table.replace(earlier.withColumn("note", F.lit("b")).distinct())
-    assert values(table.read()) == [(1, "b")]
-    assert values(earlier) == [(1, "a"), (1, "a")]
-
-
-def test_an_unfinished_write_stays_invisible(outputs):
-    table = outputs.table("notes", NOTES)
-    table.replace(notes((1, "kept")))
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
-        stop_at_rename(patch, 0)
-        table.replace(notes((2, "half")))
-    assert values(table.read()) == [(1, "kept")]
-    table.append(notes((3, "next")))
-    assert values(table.read(), "key") == [1, 3]
+    for number in range(11):
+        table.write(notes((1, str(number))))
+    assert (values(earlier), values(table.read())) == ([(1, "a")], [(1, "10")])
 
 
 def test_batches_are_conformed_to_the_layout(outputs):
-    table = outputs.table("notes", NOTES, file_format=CSV)
+    table = outputs.dataset("notes", NOTES, file_format=CSV)
     table.append(frame([{"extra": "x", "key": 1}], record(extra=TEXT, key=LONG)))
     table.append(notes())
     table.append(notes((2, "b")).select("note", "key"))
@@ -76,70 +78,69 @@ def test_csv_keeps_any_text_for_spark_and_other_readers(outputs):
     assert sorted((int(row["key"]), row["note"]) for row in csv_rows(table.path)) == pairs
 
 
-def test_upserts_are_merged_on_reading_and_by_compacting(outputs):
-    table, expected = outputs.table("notes", NOTES, key=["key"]), {}
-    batches = [dict.fromkeys(range(1_000), "old"), {2: None}, dict.fromkeys(range(3, 3_000), "new")]
-    for batch_id, batch in enumerate(batches):
-        table.append(notes(*batch.items()), batch_id)
-        expected |= batch
-        assert values(table.read()) == sorted(expected.items())
-    table.compact()
-    table.append(notes((4, "replayed")), batch_id=2)
-    assert values(outputs.read("notes")) == sorted(expected.items())
-    table.append(notes((4, "next")), batch_id=3)
-    assert len(table.live_folders()) == 2 and (4, "next") in values(table.read())
+def test_merging_inserts_updates_and_writes_nothing_without_a_change(spark, outputs):
+    table = outputs.versions("notes", NOTES)
+    for batch in ([(1, "a"), (2, "bb")], [(1, "aa"), (2, "b"), (3, None)], [(1, "a"), (3, None)]):
+        table.merge(notes(*batch), ["key"], longest_notes)
+    assert table.last() == 1
+    assert values(spark.read.parquet(table.at(1).path)) == [(1, "aa"), (2, "bb"), (3, None)]
 
 
 @pytest.mark.parametrize(
     "job, name",
     [
         (analytics.current_fares_upsert, "current_fares"),
+        (search_run.write_progress, "progress"),
         (search_run.merge_progress, "merged_ledger"),
         (pairing.merge_new_trips, "merged_trips"),
         (backfills.stream_search_summary, "search_summaries"),
         (backfills.stream_ingest_legs, "live_legs"),
     ],
 )
-def test_a_table_with_unmerged_updates_is_not_read_plainly(spark, awkward_dir, outputs, job, name):
-    job(spark, awkward_dir, outputs.folder)
-    with pytest.raises(ValueError, match="unmerged updates"):
-        outputs.read(name)
-
-
-@pytest.mark.parametrize("renames", range(6))
-def test_a_stopped_swap_of_partitions_happens_wholly_or_not_at_all(outputs, renames):
-    stored = outputs.publish(
-        "notes", notes((1, "old"), (2, "old"), (3, "old")), partition_by=["key"]
-    )
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
-        stop_at_rename(patch, renames)
-        stored.replace_partitions(notes((1, "new"), (2, "new")))
-    note = "new" if renames else "old"
-    found = stored.read_partitions(["key=1", "key=2", "key=3"])
-    assert values(found) == [(1, note), (2, note), (3, "old")]
+def test_the_newest_version_holds_just_the_returned_rows(spark, awkward_dir, outputs, job, name):
+    stored = []
+    for _ in range(2):
+        returned = job(spark, awkward_dir, outputs.folder)
+        plain = spark.read.parquet(str(max(Path(outputs.path(name)).glob("version=*"))))
+        shared = [column for column in returned.columns if column in plain.columns]
+        assert values(plain, *shared) == values(returned, *shared) != []
+        stored.append(files_below(outputs.path(name)))
+    # The second merge of trips records that it changed none.
+    assert stored[0] == stored[1] or job is pairing.merge_new_trips
 
 
 def test_replaced_files_are_kept_as_history(spark, outputs):
     for note in ("first", "second"):
         outputs.publish("notes", notes((1, note)))
-    [earlier] = Path(outputs.folder).glob("_history/notes/*/replaced")
+    [earlier] = Path(outputs.folder).glob("_history/notes/*")
     assert values(spark.read.parquet(outputs.path("notes"))) == [(1, "second")]
     assert values(spark.read.parquet(str(earlier))) == [(1, "first")]
 
 
-def test_rewriting_a_run_leaves_the_files_of_the_others_alone(spark, outputs):
-    stored = storage.legs_by_run(outputs)
-
-    def store(*rows) -> dict:
-        stored.replace_partitions(
-            frame([row | {"run_date": may(1)} for row in rows], stored.schema)
-        )
-        others = Path(stored.path).glob("run_date=2026-05-01/run_id=2/*.parquet")
-        return {path: path.stat().st_mtime_ns for path in others}
-
-    before = store(leg(1, "return", 1, 1), leg(2, "return", 1, 1), leg(3, "return", 1, 1, run_id=2))
-    assert store(leg(4, "return", 1, 1)) == before != {}
-    assert values(spark.read.parquet(stored.path), "run_id", "leg_id") == [(1, 4), (2, 3)]
+def test_overwriting_a_partition_of_a_draft_touches_no_earlier_file(spark, outputs):
+    stored = outputs.publish("notes", notes((1, "earlier")), partition_by=["key"])
+    with stored.replacement() as draft:
+        draft.append(notes((1, "old"), (2, "old")))
+        draft.overwrite_partitions(notes((1, "new")))
+        assert values(stored.read()) == [(1, "earlier")]
+    assert values(stored.read()) == [(1, "new"), (2, "old")]
+    [earlier] = Path(outputs.folder).glob("_history/notes/*")
+    assert values(spark.read.parquet(str(earlier)), "note") == ["earlier"]
+
+
+def test_rewriting_a_run_leaves_the_files_of_the_others_alone(spark, tmp_path, outputs):
+    def store(*rows, **options) -> list:
+        data_dir = write_inputs(tmp_path / "in", stored_legs=rows, search_runs=[run(1), run(2)])
+        return values(storage.run_partitions(spark, data_dir, outputs.folder, **options), "price_sum")
+
+    huge = [leg(leg_id, "return", 1, 2**63 - 1) for leg_id in (1, 2)]
+    assert store(*huge, leg(3, "return", 1, 7, run_id=2)) == [None, 7]
+    other = outputs.path("legs_by_run/run_date=2026-03-01/run_id=2")
+    before = files_below(other)
+    assert store(leg(4, "return", 1, 1), only_runs=[1]) == [1, 7]
+    assert files_below(other) == before != {}
+    plain = spark.read.parquet(outputs.path("legs_by_run"))
+    assert values(plain, "run_id", "leg_id") == [(1, 4), (2, 3)]
 
 
 def test_no_file_holds_two_runs_and_a_plain_read_has_no_doubles(spark, awkward_dir, outputs):

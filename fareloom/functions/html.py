@@ -25,6 +25,9 @@ _FLIGHT = r"\b(?:[A-Z]{2,3}|[A-Z][0-9]|[0-9][A-Z]) ?[0-9]{1,4}\b(?![:.,][0-9])"
 # In lower case a flight number looks like any short word before a number, unless it is in a chain.
 _FLIGHTS = rf"(?i:{_FLIGHT}(?: ?/ ?{_FLIGHT})+)|{_FLIGHT}"
 
+# The tags that may hold one flight, or a list of flights or of something else.
+_BLOCKS = "(?i:a|article|aside|div|dl|footer|header|li|main|menu|nav|ol|p|section|table|tr|ul)"
+
 
 def _strip_blocks(html: Column, tag: str, flags: str) -> Column:
     # If one block is never closed, no later one is. Keeping the whole rest then saves a search to
@@ -51,28 +54,19 @@ def outline(html: Column) -> Column:
     return F.regexp_replace(page, opening_tag, "<$1.$2>")
 
 
-def block_openers(page: Column) -> Column:
-    """The tags of an :func:`outline` that might each start one flight, with and without class."""
-    blocks = "(?i:article|a|div|dl|li|p|section|table|tr|ul)"
-    return F.array_union(
-        F.regexp_extract_all(page, F.lit(rf"(<{blocks}\.)"), 1),
-        F.regexp_extract_all(page, F.lit(rf"(<{blocks}\.[\w-]++>)"), 1),
-    )
-
-
-def element(opener: Column, rest: Column) -> Column:
-    """The element that starts with ``opener`` and goes on in ``rest``, up to its closing tag."""
-    name = F.regexp_extract(opener, r"<(\w++)", 1)
-    closer = F.format_string("</%s>", name)
-    tags = F.regexp_extract_all(rest, F.format_string(r"<%1$s\.|</%1$s>", name), 0)
+def cut_at_blocks(page: Column) -> Column:
+    """An :func:`outline` in pieces, of which each but a first starts with a block's tag."""
+    return F.split(page, rf"(?=<{_BLOCKS}\.|</{_BLOCKS} ?>)")
 
-    def counted(seen: Column, tag: Column) -> Column:
-        closes = (tag == closer).cast("int")
-        more = F.array(seen[0] + 1 - closes, seen[1] + closes)
-        return F.when(seen[0] > seen[1], more).otherwise(seen)
 
-    opened = F.aggregate(tags, F.lit([1, 0]), counted)[0]
-    return F.concat(opener, F.call_function("substring_index", rest, closer, opened))
+def leading_tag(piece: Column) -> dict[str, Column]:
+    """The lower-case ``tag`` that a piece starts with, its ``name``, and whether it ``opens``."""
+    pattern = rf"\A</?({_BLOCKS})(?:\.[\w-]*+| ?)>"
+    return {
+        "tag": F.lower(first_match(piece, pattern)),
+        "name": F.lower(first_match(piece, pattern, 1)),
+        "opens": ~piece.startswith("</"),
+    }
 
 
 def plain_text(markup: Column) -> Column:
@@ -80,6 +74,13 @@ def plain_text(markup: Column) -> Column:
     return F.regexp_replace(markup, r" ?(?:<[^<>]*+> ?)++", " ")
 
 
+def other_words(text: Column) -> Column:
+    """How many words of a text belong to none of the flight fields."""
+    fields = (_TIME, _HOURS, _MINUTES, _STOPS, _NO_STOPS, _MILES, _THOUSAND_MILES, _FLIGHTS)
+    rest = F.regexp_replace(text, "|".join(f"(?:{shape})" for shape in fields), " ")
+    return F.regexp_count(rest, F.lit(r"\p{L}{2,}+"))
+
+
 def _number(text: Column, pattern: str) -> Column:
     return F.replace(first_match(text, pattern, 1), F.lit(",")).try_cast("double")
 

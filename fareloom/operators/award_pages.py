@@ -5,7 +5,7 @@ from __future__ import annotations
 from functools import reduce
 from operator import add, and_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fareloom.functions import html
@@ -15,9 +15,6 @@ from fareloom.settings import DEFAULTS, Settings
 
 PAGE_LOAD_FAILED = "page_load_failed"
 
-# A page's blocks of one kind list flights if one of them shows this many of the six fields.
-_TELLING_FIELDS = 3
-
 
 def distinct_fetches(rows: DataFrame) -> DataFrame:
     """Drop redelivered copies of pages or replies."""
@@ -70,60 +67,118 @@ def clean_pages(pages: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     )
 
 
+def _elements(pages: DataFrame) -> DataFrame:
+    """Each page's ``pieces``, and its block ``elements``: their pieces, ``depth`` and ``parent``.
+
+    A closing tag belongs to the opening tag of its name at its level. An element that is never
+    closed ends at the next one of its name, or with its parent. Every window here spans one page,
+    and reuses the partitioning that removed its copies.
+    """
+
+    def in_order(*within: str) -> WindowSpec:
+        return Window.partitionBy("fetch_id", *within).orderBy("start")
+
+    opens, start = F.col("opens"), F.col("start")
+    step = F.when(opens, 1).otherwise(-1)
+    partner = in_order("name", "level")
+    end = F.when(opens & ~F.lead(opens).over(partner), F.lead(start).over(partner))
+    closes = ~opens & F.lag(opens).over(partner)
+    tags = (
+        _fetched(pages, *AWARD_SEARCH)
+        .withColumn("pieces", html.cut_at_blocks(html.outline(F.col("html"))))
+        .select("fetch_id", *AWARD_SEARCH, F.posexplode_outer("pieces").alias("start", "piece"))
+        .withColumns(html.leading_tag(F.col("piece")))
+        .withColumn("level", F.sum(step).over(in_order("name")) - opens.cast("int"))
+        .withColumn("next_alike", F.lead(start).over(in_order("name")))
+        .withColumns({"end": end, "paired": end.isNotNull() | closes})
+        .withColumn("inside", F.sum(F.when(F.col("paired"), step).otherwise(0)).over(in_order()))
+    )
+    # A closed element stands twice: at its own depth, and as the parent at the head of the next.
+    is_closed, is_parent = F.isnotnull("end"), F.col("is_parent")
+    parent = F.last(F.when(is_parent, F.struct("start", "end")), True).over(in_order("depth"))
+    element = F.struct(
+        "tag",
+        "name",
+        "depth",
+        F.col("parent.start").alias("parent"),
+        "start",
+        F.coalesce("end", F.least("next_alike", "parent.end")).alias("end"),
+    )
+    return (
+        tags.withColumn("is_parent", F.explode(F.array_distinct(F.array(F.lit(False), is_closed))))
+        .withColumn("depth", F.col("inside") - (is_closed & ~is_parent).cast("int"))
+        .withColumn("parent", parent)
+        .where(~is_parent)
+        .groupBy("fetch_id", *AWARD_SEARCH)
+        .agg(
+            F.sort_array(F.collect_list(F.struct("start", "piece")))["piece"].alias("pieces"),
+            F.collect_list(F.when(opens & F.isnotnull("tag"), element)).alias("elements"),
+        )
+    )
+
+
 def _blocks(pages: DataFrame) -> DataFrame:
-    """Each block that shows a flight field, under each ``opener`` that starts it, with its span."""
-    separator = F.replace("opener", F.lit("."), F.lit(r"\."))
-    # This window spans one page, and reuses the partitioning that removed its copies.
-    so_far = Window.partitionBy("fetch_id", "opener").orderBy("block_no")
-    start = F.sum(F.length("rest") + F.length("opener")).over(so_far) - F.length("rest")
+    """Each block element that shows a flight field, with those fields and their number."""
+    size = F.col("end") - F.col("start")
     shown = reduce(add, [F.col(name).isNotNull().cast("int") for name in AWARD_FLIGHT.names])
     return (
-        _fetched(pages, *AWARD_SEARCH)
-        .withColumn("page", html.outline(F.col("html")))
-        .withColumn("opener", F.explode(html.block_openers(F.col("page"))))
-        .select(
-            "fetch_id",
-            *AWARD_SEARCH,
-            "opener",
-            F.posexplode(F.split("page", separator)).alias("block_no", "rest"),
-        )
-        .withColumn("start", start - 2 * F.length("opener"))
-        .where(F.col("block_no") > 0)
-        .withColumn("block", html.element(F.col("opener"), F.col("rest")))
-        .withColumn("end", F.col("start") + F.length("block"))
+        _elements(pages)
+        .select("fetch_id", *AWARD_SEARCH, "pieces", F.inline("elements"))
+        .withColumn("end", F.coalesce("end", F.size("pieces")))
+        .withColumn("block", F.array_join(F.slice("pieces", F.col("start") + 1, size), ""))
+        .withColumn("block", F.format_string("%s</%s>", "block", "name"))
         .withColumn("text", F.trim(html.plain_text(F.col("block"))))
         .select("*", F.inline(F.array(html.flight_details(F.col("block"), F.col("text")))))
-        .withColumn("shown", shown)
+        .withColumns({"shown": shown, "is_leaf": size == 1})
         .where(F.col("shown") > 0)
     )
 
 
+def _is_clearly_a_flight() -> Column:
+    """Whether a block is a flight whatever its neighbours are.
+
+    It must show a price with any other field, or three fields. Prose may do that by chance, and so
+    may the items of a menu taken together. So it also needs a flight number, or fewer other words
+    than fields, or more fields than such texts have.
+    """
+    shown = F.col("shown")
+    suggestive = shown >= F.when(F.isnotnull("miles_cost"), 2).otherwise(3)
+    beyond_chance = shown >= F.when(F.col("is_leaf"), 3).otherwise(5)
+    terse = html.other_words(F.col("text")) < shown
+    return suggestive & (F.isnotnull("flight_numbers") | beyond_chance | terse)
+
+
 def read_page_blocks(pages: DataFrame) -> DataFrame:
     """The blocks of each whole page that show flight fields, without knowing the page's layouts.
 
-    Every block tag is tried as the start of a flight. Where blocks overlap, the tag whose blocks
-    show the most fields wins: a wrapper shows only its first flight, and a part of a flight only
-    some fields. Blocks elsewhere on the page all stay, whatever their tag.
+    Every block element is tried as a flight. One that is clearly a flight vouches for its siblings
+    with the same tag and class, however little they show. Where blocks overlap, those of the tag
+    and depth whose clear flights have prices and show the most fields win: a wrapper shows only its
+    first flight, and a part of a flight only some fields. Blocks elsewhere on the page all stay.
 
     Flights get an ``offer_seq`` in page order. The other blocks get a ``refusal`` instead:
-    ``no_flight_layout`` if none of their kind is clearly a flight, else ``only_clock_times``.
+    ``no_flight_layout`` if no such sibling is clearly a flight, else ``only_clock_times``.
     """
-    alike = Window.partitionBy("fetch_id", "opener")
-    telling = (F.col("shown") >= _TELLING_FIELDS) | (
-        F.isnotnull("flight_numbers") & F.isnotnull("miles_cost")
-    )
+    siblings = Window.partitionBy("fetch_id", "parent", "tag")
+    alike = Window.partitionBy("fetch_id", "name", "depth")
+    clear = F.col("clear")
     times = F.isnotnull("departure_time").cast("int") + F.isnotnull("arrival_time").cast("int")
-    refusal = F.when(~F.max(telling).over(alike), "no_flight_layout").when(
+    refusal = F.when(~F.max(clear).over(siblings), "no_flight_layout").when(
         F.col("shown") == times, "only_clock_times"
     )
-    merits = {"lack": -F.sum("shown").over(alike), "pieces": F.count("*").over(alike)}
-    order = [F.isnotnull("refusal").alias("refused"), *merits, (-F.col("start")).alias("depth")]
+    merits = {
+        "unpriced": ~F.max(clear & F.isnotnull("miles_cost")).over(alike),
+        "clear_lack": -F.sum(clear.cast("int") * F.col("shown")).over(alike),
+        "lack": -F.sum("shown").over(alike),
+        "count": F.count_if(clear).over(alike),
+    }
+    order = [F.isnotnull("refusal").alias("refused"), *merits, (-F.col("depth")).alias("height")]
+    traits = ["start", "end", "parent", "tag", "clear", "shown", "text"]
     judged = (
         _blocks(pages)
+        .withColumn("clear", _is_clearly_a_flight())
         .withColumns({"refusal": refusal, **merits})
-        .withColumn(
-            "block", F.struct(*order, "start", "end", *AWARD_FLIGHT.names, "text", "refusal")
-        )
+        .withColumn("block", F.struct(*order, *traits, *AWARD_FLIGHT.names))
     )
 
     def unless_covered(taken: Column, block: Column) -> Column:
@@ -138,6 +193,8 @@ def read_page_blocks(pages: DataFrame) -> DataFrame:
         judged.groupBy("fetch_id", *AWARD_SEARCH)
         .agg(F.sort_array(F.collect_list("block")).alias("blocks"))
         .select("*", F.inline(F.aggregate("blocks", F.slice("blocks", 1, 0), unless_covered)))
+        # Judged again, since a wrapper that has lost to its content vouches for nothing.
+        .withColumn("refusal", refusal)
         .withColumn("offer_seq", F.when(is_flight, place))
         .select("fetch_id", "offer_seq", *AWARD_SEARCH, *AWARD_FLIGHT.names, "text", "refusal")
     )

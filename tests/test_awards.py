@@ -84,6 +84,32 @@ def test_every_layout_of_a_page_is_read_once():
     ]
 
 
+def cells(tag: str, *texts: str) -> str:
+    return "".join(f"<{tag}>{text}</{tag}>" for text in texts)
+
+
+def test_nested_lists_menus_and_unclosed_tags():
+    def flight(number: int) -> str:
+        return cells("div", f"ZQ {number}", "08:00", "10:00", "2h", "Nonstop", f"{number} miles")
+
+    menu = cells("li", "Earn 500 miles", "Direct booking", "Open 24 hours")
+    segments = cells("div", "ZQ 1 08:00 to 10:00", "ZQ 2 11:00 to 13:00", "4 miles")
+    layouts = {
+        cells("div", flight(1), flight(2)): [1, 2],
+        cells("div", *[cells("div", flight(n), flight(n + 1)) for n in (1, 3, 5)]): [*range(1, 7)],
+        cells("ul", menu, FULL): [9_000],
+        cells("nav", cells("ul", menu)): [],
+        cells("ul", cells("li", "Nonstop, 7,500 miles", "1 stop, 9,500 miles")): [7_500, 9_500],
+        cells("div", cells("div", "Nonstop", "7 miles"), cells("div", "1 stop", "8 miles")): [7, 8],
+        cells("p", "Earn 500 miles on all direct bookings"): [],
+        cells("div", segments, segments): [4, 4],
+        "</div><UL><LI>ZQ 1, 5 miles<LI>ZQ 2, 2h, nonstop</UL>Earn 500 miles": [5, None],
+    }
+    found = values(award_pages.extract_flights(pages(*layouts)), "fetch_id", "offer_seq", "miles_cost")
+    for number, expected in enumerate(layouts.values()):
+        assert [miles for fetch_id, _, miles in found if fetch_id == number] == expected
+
+
 def test_refused_blocks_are_stored_with_their_reason(spark, tmp_path, outputs):
     markup = f"{FULL}<li>Desk: 09:00 to 17:00</li><p>Earn 500 miles today</p>"
     data_dir = write_inputs(tmp_path / "in", award_pages=[search(fetch_id=1, html=markup)])

@@ -5,7 +5,8 @@ epochs is clamped there, and its excess is shared among the others, until none e
 document is then taken once per whole epoch of its source, and a seeded sample once more.
 
 The plan is made from a histogram of each source, so a hot source shrinks to a few thousand rows
-inside each task, and only two sums per pass of the water-filling leave the cluster.
+inside each task, and only two sums per pass of the water-filling leave the cluster. Just the one
+cell in which a source's sample ends is then gone through document by document.
 """
 
 from __future__ import annotations
@@ -20,11 +21,13 @@ from pyspark.sql import functions as F
 
 from fareloom.llm.frames import WHITE_SPACE, broadcast_if_small, text_or_empty, unused_name
 from fareloom.llm.tasks import prepare_workers
-from fareloom.operators.sequences import ordered_groups
+from fareloom.operators.sequences import earlier, ordered_groups
 from fareloom.session import scratch_table
 
 _LOTS = 256
+_DRAWS_PER_LOT = 2**62 // _LOTS
 _SIZE_CLASSES = 64
+_CELL = ["key", "size_class", "lot"]
 
 
 @dataclass(frozen=True)
@@ -54,17 +57,18 @@ def plan_mix(sizes: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFram
     """From rows of ``doc_id``, ``source`` and ``size``, the plan for each ``source``.
 
     It has the ``source_size``, its ``target`` in words and in ``epochs``, and the ``cutoffs`` that
-    choose the documents of the last, partial epoch. Null is a source like any other. A source
-    whose weight is missing, null or not positive gets nothing, and repeated weights add up. If
-    all sources together cannot fill the budget, each gives its maximum.
+    choose the documents of the last, partial epoch, to within one document of the target. Null is
+    a source like any other. A source whose weight is missing, null or not positive gets nothing,
+    and repeated weights add up. If all sources together cannot fill the budget, each gives its
+    maximum. ``sizes`` is read several times.
     """
-    cells = scratch_table(
-        sizes.groupBy(
-            _source_key(),
-            _size_class(F.col("size")).alias("size_class"),
-            _lot(mix).alias("lot"),
-        ).agg(F.coalesce(F.sum("size"), F.lit(0)).alias("words"))
-    )
+    drawn = sizes.select(
+        _source_key(),
+        _size_class(F.col("size")).alias("size_class"),
+        _draw(mix).alias("draw"),
+        F.coalesce("size", F.lit(0)).alias("words"),
+    ).withColumn("lot", F.expr(f"draw div {_DRAWS_PER_LOT}"))
+    cells = scratch_table(drawn.groupBy(*_CELL).agg(F.sum("words").alias("words")))
     weight = F.sum("weight").alias("weight")
     weighed = weights.where("weight > 0").groupBy(_source_key()).agg(weight)
     sources = scratch_table(
@@ -83,20 +87,35 @@ def plan_mix(sizes: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFram
     def cutoffs(own: pa.Table) -> pa.Table:
         words = np.zeros((_SIZE_CLASSES, _LOTS), np.int64)
         words[own["size_class"].to_numpy(), own["lot"].to_numpy()] = own["words"].to_numpy()
-        chosen = _choose_lots(words, own["epochs"][0].as_py() % 1)
-        plan = own.select(["source", "source_size", "target", "epochs"]).slice(0, 1)
-        return plan.append_column("cutoffs", pa.array([chosen], pa.list_(pa.int32())))
+        fraction = own["epochs"][0].as_py() % 1
+        lots, size_class, wanted = _with_open_lot(words, _choose_lots(words, fraction), fraction)
+        ending = {
+            "cutoffs": [lots * _DRAWS_PER_LOT],
+            "size_class": [size_class],
+            "lot": [lots[size_class]],
+            "wanted": [wanted],
+        }
+        return pa.table({name: own[name][:1] for name in figures} | ending)
 
     prepare_workers(sizes.sparkSession)
-    kind = sizes.schema["source"].dataType.simpleString()
-    ddl = f"source {kind}, source_size long, target double, epochs double, cutoffs array<int>"
-    return scratch_table(
+    figures = ["source", "source_size", "target", "epochs"]
+    ddl = (
+        f"source {sizes.schema['source'].dataType.simpleString()}, source_size long, "
+        "target double, epochs double, cutoffs array<long>, size_class long, lot long, wanted double"
+    )
+    coarse = scratch_table(
         cells.join(targets, "key")
         .withColumn("source", F.col("key.source"))
         .drop("key")
         .groupBy("source")
         .applyInArrow(cutoffs, ddl)
-    )
+    ).withColumn("key", _source_key())
+
+    def refined(cutoff: Column, size_class: Column) -> Column:
+        return F.coalesce(F.when(size_class == F.col("size_class"), F.col("last_draw") + 1), cutoff)
+
+    ended = coarse.join(_last_draws(drawn, coarse.select(*_CELL, "wanted")), "key", "left")
+    return scratch_table(ended.select(*figures, F.transform("cutoffs", refined).alias("cutoffs")))
 
 
 def with_copies(docs: DataFrame, plan: DataFrame, size: Column, mix: Mix = Mix()) -> DataFrame:
@@ -104,9 +123,9 @@ def with_copies(docs: DataFrame, plan: DataFrame, size: Column, mix: Mix = Mix()
     holder = unused_name()
     steps = plan.select(F.struct("source", "epochs", "cutoffs").alias(holder))
     step = F.col(holder)
-    once_more = _lot(mix) < step["cutoffs"][_size_class(size)]
+    once_more = _draw(mix) < step["cutoffs"][_size_class(size)]
     joined = docs.join(
-        broadcast_if_small(steps, 512 * plan.count()),
+        broadcast_if_small(steps, 1024 * plan.count()),
         F.col("source").eqNullSafe(step["source"]),
         "left",
     )
@@ -118,12 +137,13 @@ def mix_documents(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> Data
     """Each row as often as the mix takes it, with that number as ``copies`` and a ``copy`` from 0.
 
     ``weights`` has a ``source`` and a ``weight``; see :func:`plan_mix`. The choice depends on the
-    seed, the id and the length alone, so reruns agree and repeated rows are treated alike. Null
-    and empty texts weigh nothing and are taken as often as their source's others, or never if the
-    source has no word at all. Long texts are taken whole or not at all. Columns with the added
-    names are replaced, others stay, and no rows give no rows.
+    seed, the id and the length alone, so reruns agree, and rows that tie in these are all taken or
+    all left. Null and empty texts weigh nothing and are taken as often as their source's others, or
+    never if the source has no word at all. Long texts are taken whole or not at all. Columns with
+    the added names are replaced, others stay, and no rows give no rows.
     """
-    plan = plan_mix(docs.select("doc_id", "source", word_count().alias("size")), weights, mix)
+    sizes = scratch_table(docs.select("doc_id", "source", word_count().alias("size")))
+    plan = plan_mix(sizes, weights, mix)
     numbers = F.when(F.col("copies") > 0, F.sequence(F.lit(0), F.col("copies") - 1))
     return with_copies(docs, plan, word_count(), mix).withColumn("copy", F.explode(numbers))
 
@@ -138,8 +158,25 @@ def _size_class(size: Column) -> Column:
     return F.length(F.bin(2 * F.coalesce(size, F.lit(0)) + 1)) - 1
 
 
-def _lot(mix: Mix) -> Column:
-    return F.pmod(F.xxhash64(F.lit(mix.seed), "doc_id"), F.lit(_LOTS))
+def _draw(mix: Mix) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(F.lit(mix.seed), "doc_id"), 2)
+
+
+def _last_draws(drawn: DataFrame, open_lots: DataFrame) -> DataFrame:
+    """Per source, the draw up to which its open lot comes nearest to the words ``wanted`` of it."""
+    inside = (
+        drawn.join(broadcast_if_small(open_lots, 256 * open_lots.count()), _CELL)
+        .groupBy("key", "wanted", "draw")
+        .agg(F.sum("words").alias("words"))
+    )
+    return (
+        ordered_groups(inside, ["key"], ["draw"])
+        .with_totals(before=earlier(F.sum, F.col("words")))
+        .rows()
+        .where(F.coalesce("before", F.lit(0)) + F.col("words") / 2 < F.col("wanted"))
+        .groupBy("key")
+        .agg(F.max("draw").alias("last_draw"))
+    )
 
 
 def _water_level(sources: DataFrame, cap: Column, mix: Mix) -> float:
@@ -168,7 +205,7 @@ def _choose_lots(words: np.ndarray, fraction: float) -> np.ndarray:
     the target. A choice that would put the target out of reach is avoided first.
     """
     wanted, seen, taken = fraction * words.sum(), 0, 0
-    cutoffs = np.full(len(words), round(fraction * _LOTS), np.int32)
+    cutoffs = np.full(len(words), round(fraction * _LOTS), np.int64)
     for size_class in np.flatnonzero(words.any(axis=1))[::-1]:
         options = taken + np.concatenate([[0], np.cumsum(words[size_class])])
         seen += words[size_class].sum()
@@ -176,3 +213,20 @@ def _choose_lots(words: np.ndarray, fraction: float) -> np.ndarray:
         cutoff = np.lexsort([np.abs(options - fraction * seen), out_of_reach.clip(0)])[0]
         cutoffs[size_class], taken = cutoff, options[cutoff]
     return cutoffs
+
+
+def _with_open_lot(
+    words: np.ndarray, lots: np.ndarray, fraction: float
+) -> tuple[np.ndarray, int, float]:
+    """Let the shortest size class that can make up the error of the ``lots`` end inside a lot.
+
+    Returns the whole lots of each class, that class, and the words wanted of its next lot.
+    """
+    totals = np.cumsum(np.pad(words, ((0, 0), (1, 0))), axis=1)
+    taken = totals[np.arange(len(words)), lots]
+    wanted = taken + fraction * words.sum() - taken.sum()
+    size_class = int(np.argmin(np.maximum(-wanted, wanted - totals[:, -1]).clip(0)))
+    if wanted[size_class] != taken[size_class]:
+        lots = lots.copy()
+        lots[size_class] = np.searchsorted(totals[size_class, 1:], wanted[size_class], "right")
+    return lots, size_class, float(wanted[size_class] - totals[size_class, lots[size_class]])

@@ -3,7 +3,8 @@
 A linear-chain conditional random field scores each word by its affixes, its character n-grams and
 the lexicons that list it, and learns how readily one language follows another. Documents only
 have one label each, so training splices runs of words from different documents into
-code-switched sequences. A document's language is the one with the most expected words.
+code-switched sequences. A document's language is the one with the most expected words. In scripts
+that are written without spaces, every two letters count as a word.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fareloom.llm.arrays import (
@@ -28,7 +29,7 @@ from fareloom.llm.arrays import (
     split_words,
 )
 from fareloom.llm.crf import Chains, LinearChain, fit_linear_chain
-from fareloom.llm.frames import seeded_sample, words
+from fareloom.llm.frames import seeded_sample
 from fareloom.llm.tasks import Columns, valid_text, with_computed
 
 UNDETERMINED = "und"
@@ -37,21 +38,34 @@ _GRAM_SIZES = 3
 _LETTERS_AT_ONCE = 1 << 16
 # Memory grows with the text times the number of languages.
 _LABELLED_BYTES_AT_ONCE = 8 << 20
-_MAX_TRAINING_WORD = 200
 _RUNS_PER_SEQUENCE = 4
 _RUNS_PER_BATCH = 256
+_BATCHES = (8, 32)
+# First and last code points of Thai, Lao and Tibetan, Myanmar, Khmer, kana and Han ideographs.
+_UNSPACED_SCRIPTS = [
+    (0x0E00, 0x0FFF),
+    (0x1000, 0x109F),
+    (0x1780, 0x17FF),
+    (0x3000, 0x30FF),
+    (0x3400, 0x9FFF),
+    (0xF900, 0xFAFF),
+    (0x20000, 0x3FFFF),
+]
+_UNSPACED_WORD = 2
 _SPANS = "spans array<struct<lang: string, first_word: long, last_word: long>>"
 _STORED_MODEL = "lang string, lexicon array<long>, weights array<float>, transitions array<double>"
 
 
 @dataclass(frozen=True)
 class LanguageTraining:
-    """Bounds of the sample that the model is fitted to; predictions always read whole texts."""
+    """Bounds of the sample that the model is fitted to. Its texts are always used whole."""
 
     documents_per_language: int = 1000
     max_documents: int = 50_000
-    #: One run of this many words, from a seeded place anywhere in the document.
-    words_per_document: int = 80
+    #: No further document is drawn once the sample holds this much text.
+    max_bytes: int = 32 << 20
+    #: The mean length of the runs that the texts are cut into and spliced from.
+    words_per_run: int = 40
     #: A language's lexicon is this many of its most frequent words.
     lexicon_size: int = 1000
     seed: int = 0
@@ -85,12 +99,12 @@ def train_language_model(
     ]
     features = _features(letters, lexicons)
 
-    # Each document gives two runs of chance lengths, which are dealt out in a shuffled order.
+    # The texts are cut at chance places, and all the runs are dealt out in a shuffled order.
     chance = np.random.default_rng(training.seed)
-    cuts = items.offsets[:-1] + chance.integers(items.lengths + 1)
-    runs = Ragged(np.arange(len(items.values)), np.sort(np.concatenate([items.offsets, cuts])))
+    cuts = np.flatnonzero(chance.random(len(items.values)) < 1 / training.words_per_run)
+    runs = Ragged(np.arange(len(items.values)), np.union1d(items.offsets, cuts))
     order, batches = chance.permutation(len(runs.lengths)), []
-    for dealt in np.array_split(order, max(8, len(order) // _RUNS_PER_BATCH)):
+    for dealt in np.array_split(order, np.clip(len(order) // _RUNS_PER_BATCH, *_BATCHES)):
         places, offsets = runs.take(dealt)
         used, renumbered = np.unique(items.values[places], return_inverse=True)
         sequences = Ragged(renumbered, np.append(offsets[::_RUNS_PER_SEQUENCE], offsets[-1]))
@@ -158,19 +172,21 @@ def _blank_model() -> LanguageModel:
 
 
 def _training_sample(docs: DataFrame, training: LanguageTraining) -> pa.Table:
-    """Documents are chosen by their ids alone, so that no text is shuffled."""
+    """Documents are chosen by their ids and sizes, so that only the chosen texts are shuffled."""
     usable = docs.select("doc_id", "lang", "text").dropna().where(F.col("text").rlike(r"\p{L}"))
-    keys = usable.select("doc_id", "lang").distinct()
+    keys = usable.groupBy("doc_id", "lang").agg(F.max(F.octet_length("text")).alias("n_bytes"))
     ranked = seeded_sample(keys, training.documents_per_language, training.seed, F.col("lang"))
-    chosen = ranked.orderBy("rank", "lang").limit(training.max_documents)
-    spare = F.greatest(F.size("words") - training.words_per_document, F.lit(0))
-    run = F.slice("words", (F.pmod("draw", spare + 1) + 1).cast("int"), training.words_per_document)
-    bounded = F.transform(run, lambda word: F.left(word, F.lit(_MAX_TRAINING_WORD)))
+    in_turn = ["rank", "lang"]
+    chosen = (
+        ranked.orderBy(*in_turn)
+        .limit(training.max_documents)
+        .withColumn("held", F.sum("n_bytes").over(Window.orderBy(*in_turn)) - F.col("n_bytes"))
+        .where(F.col("held") < training.max_bytes)
+    )
     return (
         usable.join(F.broadcast(chosen), ["doc_id", "lang"])
-        .select("lang", "draw", words(valid_text()).alias("words"))
         .groupBy("lang", "draw")
-        .agg(F.min(F.array_join(bounded, " ")).alias("text"))
+        .agg(F.min(valid_text()).alias("text"))
         .toArrow()
     )
 
@@ -180,13 +196,32 @@ def _is_letter() -> np.ndarray:
     return np.char.isalpha(np.arange(0x110000, dtype="<u4").view("<U1"))
 
 
+@cache
+def _is_unspaced() -> np.ndarray:
+    marks = np.zeros(0x110000, bool)
+    for first, last in _UNSPACED_SCRIPTS:
+        marks[first : last + 1] = True
+    return marks
+
+
 def _lettered_words(texts: pa.Array) -> tuple[Ragged, Ragged, np.ndarray]:
-    """Each distinct word's lower-case letters, each text's words with any, and their places."""
+    """The lower-case letters of some words, each text's words among them, and their places.
+
+    The words that a run of an unspaced script is cut into all have that run's place.
+    """
     distinct, indices = split_words(texts)
     characters = code_points(pc.utf8_lower(distinct))
     letters = characters.where(_is_letter()[characters.values])
-    lettered = (letters.lengths > 0)[indices.values]
-    return letters, indices.where(lettered), indices.places()[lettered]
+    unspaced, places = _is_unspaced()[letters.values], letters.places()
+    cut = (unspaced != np.roll(unspaced, 1)) | (unspaced & (places % _UNSPACED_WORD == 0))
+    starts = np.flatnonzero((places == 0) | cut)
+    parts = Ragged(np.arange(len(starts)), np.searchsorted(starts, letters.offsets))
+    used = parts.take(indices.values)
+    return (
+        Ragged(letters.values, np.append(starts, len(places))),
+        Ragged(used.values, used.offsets[indices.offsets]),
+        np.repeat(indices.places(), used.lengths),
+    )
 
 
 def _word_hashes(letters: Ragged) -> np.ndarray:

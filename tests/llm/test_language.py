@@ -1,11 +1,13 @@
 from __future__ import annotations
 
+from dataclasses import replace
 from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from fareloom.llm import crf, queries
+from fareloom.llm import crf, language, queries
 from fareloom.llm.arrays import Ragged, offsets_of
 from fareloom.llm.language import LanguageTraining, identify_languages, train_language_model
 from tests.llm.corpus import SYLLABLES, by_id, frame, odd_rows, prose, texts_frame, with_clashes
@@ -61,6 +63,47 @@ def test_code_switched_text_is_labelled_in_spans(spark, model):
     assert found[1]["lang_pred"] == "dd"
 
 
+def test_predictions_equal_summing_over_all_labellings_of_the_words(spark, model):
+    texts = ["st", "on ue", "ch st ll er", "ver ge ou ко ja", "ther 12 lich"]
+    found = by_id(identify_languages(texts_frame(spark, texts), model))
+    for number, text in enumerate(texts):
+        alone = [language._lettered_words(pa.array([w]))[0] for w in text.split() if w.isalpha()]
+        slots = [language._features(letters, model.lexicons).values for letters in alone]
+        scores, votes = [model.chain.weights[own].sum(axis=0) for own in slots], np.zeros(4)
+        for path in product(range(4), repeat=len(scores)):
+            total = sum(float(own[label]) for own, label in zip(scores, path))
+            total += sum(model.chain.transitions[step] for step in pairwise(path))
+            votes += np.exp(total) * np.bincount(path, minlength=4)
+        assert found[number]["lang_pred"] == model.languages[votes.argmax()]
+        assert found[number]["score"] == pytest.approx(votes.max() / votes.sum(), abs=1e-4)
+
+
+def test_on_a_tie_the_first_language_wins(spark, model):
+    flat = crf.LinearChain(0 * model.chain.weights, 0 * model.chain.transitions)
+    row = identify_languages(texts_frame(spark, ["ко ст"]), replace(model, chain=flat)).first()
+    assert (row.lang_pred, row.score) == ("aa", 0.25)
+
+
+def test_a_script_without_spaces_is_not_outvoted_by_a_few_words(spark):
+    def ideographs(seed: int, length: int) -> str:
+        return "".join(map(chr, np.random.default_rng(seed).integers(0x4E00, 0x4F00, length)))
+
+    unspaced = [(1_000 + n, ideographs(n, 300), "zh") for n in range(40)]
+    model = train_language_model(frame(spark, LABELLED + unspaced))
+    texts = [f"{ideographs(99, 2_000)} {prose(1, 4)}", f"{prose(1, 60)} {ideographs(99, 20)}"]
+    found = by_id(identify_languages(texts_frame(spark, texts), model))
+    assert (found[0]["lang_pred"], found[1]["lang_pred"]) == ("zh", "aa")
+    assert found[0]["score"] == pytest.approx(1_000 / 1_004, abs=0.02)
+    assert [tuple(span.values()) for span in found[1]["spans"]] == [("aa", 0, 59), ("zh", 60, 60)]
+
+
+def test_the_sample_is_bounded_by_leaving_out_rows_and_never_by_cutting_texts(spark):
+    rows = [(n, f"{prose(n, 500)} {'long' * 100}", "ab"[n % 2]) for n in range(20)]
+    sample = language._training_sample(frame(spark, rows), LanguageTraining(max_bytes=14_000))
+    assert sorted(sample["lang"].to_pylist()) == ["a", "a", "b", "b"]
+    assert set(sample["text"].to_pylist()) < {text for _, text, _ in rows}
+
+
 def test_only_texts_without_a_letter_are_undetermined(spark, model):
     docs = with_clashes(frame(spark, odd_rows()), "lang_pred", "score", "spans")
     rows = identify_languages(docs, model).collect()

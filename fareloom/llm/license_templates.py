@@ -2,15 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import product
 from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """A passage that shows a text to be under ``license``. Case and punctuation do not count."""
+    """A passage that shows a text to be under ``license``. Case and punctuation do not count.
+
+    ``essentials`` are the phrases in it that no rewording may touch, such as a name or a version.
+    Each is at least a shingle long.
+    """
 
     license: str
     text: str
+    essentials: tuple[str, ...] = ()
+
 
+# A passage of up to this many words only names a licence, so all of it is essential.
+_NAMING_WORDS = 8
 
 _BSD_CLAUSES = (
     "Redistribution and use in source and binary forms, with or without modification, are "
@@ -53,13 +63,16 @@ _PASSAGES = {
     "CC0-1.0": ["CC0 1.0 Universal", "creativecommons.org/publicdomain/zero/1.0"],
 }
 
-# Identifier, title and version of each GNU licence.
+# Abbreviation, title and version of each GNU licence.
 _GNU = [
-    ("GPL-2.0", "GNU General Public License", "2"),
-    ("GPL-3.0", "GNU General Public License", "3"),
-    ("LGPL-2.1", "GNU Lesser General Public License", "2.1"),
-    ("LGPL-3.0", "GNU Lesser General Public License", "3"),
-    ("AGPL-3.0", "GNU Affero General Public License", "3"),
+    ("GPL", "GNU General Public License", "1"),
+    ("GPL", "GNU General Public License", "2"),
+    ("GPL", "GNU General Public License", "3"),
+    ("LGPL", "GNU Library General Public License", "2"),
+    ("LGPL", "GNU Lesser General Public License", "2"),
+    ("LGPL", "GNU Lesser General Public License", "2.1"),
+    ("LGPL", "GNU Lesser General Public License", "3"),
+    ("AGPL", "GNU Affero General Public License", "3"),
 ]
 
 # Short and long name of each set of Creative Commons terms.
@@ -71,24 +84,49 @@ _CREATIVE_COMMONS = {
     "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
+_CREATIVE_COMMONS_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
 
 
-def _standard_templates() -> tuple[Template, ...]:
-    passages = dict(_PASSAGES)
-    for name, title, version in _GNU:
-        passages[name] = [
-            f"{title}, version {version}",
+def _gnu_templates() -> Iterator[Template]:
+    for short, title, version in _GNU:
+        name = f"{short}-{float(version)}"
+        yield Template(
+            name,
             f"you can redistribute it and/or modify it under the terms of the {title} as published "
             f"by the Free Software Foundation, either version {version} of the License",
-        ]
-    for terms, title in _CREATIVE_COMMONS.items():
-        passages[f"CC-{terms}-4.0"] = [f"CC {terms} 4.0", f"Creative Commons {title} 4.0"]
-    tagged = [
-        Template(name, text)
-        for name, texts in passages.items()
-        for text in [*texts, f"License-Identifier: {name}"]
-    ]
-    return (*tagged, Template("All-Rights-Reserved", "All rights reserved"))
+            (title, f"either version {version}"),
+        )
+        yield Template(
+            name,
+            f"under the terms of the {title} as published by the Free Software Foundation, "
+            f"version {version}",
+            (title, f"Foundation, version {version}"),
+        )
+        yield Template(name, f"{title}, version {version}")
+        yield Template(name, f"{title} v{version}")
+        yield Template(name, f"GNU {short}, version {version}")
+        yield Template(name, f"GNU {short} v{version}")
+        yield Template(name, f"under the {short}v{version}")
+
+
+def _creative_commons_templates() -> Iterator[Template]:
+    for (terms, title), version in product(_CREATIVE_COMMONS.items(), _CREATIVE_COMMONS_VERSIONS):
+        name = f"CC-{terms}-{version}"
+        title = title if version >= "4.0" else title.replace("NoDerivatives", "NoDerivs")
+        yield Template(name, f"CC {terms} {version}")
+        yield Template(name, f"Creative Commons {title} {version}")
+        yield Template(name, f"creativecommons.org/licenses/{terms.lower()}/{version}")
+
+
+def _standard_templates() -> tuple[Template, ...]:
+    listed = [Template(name, text) for name, texts in _PASSAGES.items() for text in texts]
+    known = [*listed, *_gnu_templates(), *_creative_commons_templates()]
+    known += [Template(name, f"License-Identifier: {name}") for name, *_ in known]
+    known.append(Template("All-Rights-Reserved", "All rights reserved"))
+    return tuple(
+        own._replace(essentials=(own.text,)) if len(own.text.split()) <= _NAMING_WORDS else own
+        for own in dict.fromkeys(known)
+    )
 
 
 STANDARD_TEMPLATES = _standard_templates()

@@ -8,6 +8,7 @@ on the number of templates. Only built-in expressions are used.
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -64,9 +65,10 @@ def scan_licenses(
 
     A match has the ``first_word`` and ``last_word`` of the passage, counted from 0 over runs of
     letters and digits, its ``license`` and its ``containment``. A template may match any number of
-    times. Of overlapping passages one in its template's order wins, then the most complete, the
-    least padded and the one that shares most. So a notice is not also reported as its sibling
-    licence, nor merged with its neighbour. Only winners displace others.
+    times, but only with all its essentials. Of overlapping passages one in its template's order
+    wins, then the one with the most shingles found less those missing, then the least padded. So a
+    notice is not also reported as its sibling licence, not even as one whose whole wording it
+    contains, nor merged with its neighbour. Only winners displace others.
 
     Null and empty texts and null ids get empty lists. Rows with the same id are one document and
     share its matches. Long texts are searched to their end. Other columns are ignored, and no rows
@@ -109,8 +111,9 @@ def scan_licenses(
     )
 
 
-def _tokens() -> Column:
-    return F.array_remove(F.split(F.lower(text_or_empty()), r"[^\p{L}\p{N}]+"), "")
+def _tokens(text: Column | None = None) -> Column:
+    text = text_or_empty() if text is None else text
+    return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
 
 
 def _shingles(tokens: Column, scan: LicenseScan) -> Column:
@@ -125,17 +128,27 @@ def _template_table(
 ) -> DataFrame:
     """The templates' ``tokens``, their shingles in order as ``wording``, and distinct ``shingles``.
 
-    A match of up to ``reach`` words always lies whole in an excerpt.
+    ``essential`` has the places in the wording that a match must have. A match of up to ``reach``
+    words always lies whole in an excerpt.
     """
-    names = F.lit([template.license for template in templates]).cast("array<string>")
-    texts = F.lit([template.text for template in templates]).cast("array<string>")
+    listed = F.from_json(
+        F.lit(json.dumps([template._asdict() for template in templates])),
+        "array<struct<license: string, text: string, essentials: array<string>>>",
+    )
+    essential = F.transform(
+        F.flatten(F.transform("essentials", lambda phrase: _shingles(_tokens(phrase), scan))),
+        lambda shingle: F.array_position("wording", shingle).cast("int"),
+    )
     return scratch_table(
         spark.range(1, numPartitions=1)
-        .select(F.posexplode(texts).alias("template", "text"))
-        .select("template", names[F.col("template")].alias("license"), _tokens().alias("tokens"))
+        .select(F.posexplode(listed).alias("template", "given"))
+        .select("template", "given.*")
+        .withColumn("tokens", _tokens())
         .withColumn("wording", _shingles(F.col("tokens"), scan))
         .withColumn("shingles", F.array_distinct("wording"))
         .withColumn("reach", 2 * F.size("tokens") + scan.window)
+        .withColumn("essential", essential)
+        .drop("text", "essentials")
     )
 
 
@@ -198,6 +211,9 @@ def _verified(candidates: DataFrame, scan: LicenseScan) -> DataFrame:
     met = F.array_remove(F.array_distinct(ahead), 0)
     n_shared, first_word = F.col("at") + 1, F.col("offset") + F.col("start")
     grows = F.get(lengths, n_shared).eqNullSafe(length + 1) & (length != F.col("ordered_length"))
+    lacking = F.array_except("essential", F.slice(ahead, 1, length.cast("int")))
+    # A template that is nothing but a name cannot be pieced together from two others.
+    pieced = (F.size("essential") == F.size("wording")) & (length > F.size("wording"))
     return (
         candidates.withColumn("nearby", _shingles(F.col("tokens"), scan))
         .where(is_enough(F.size(F.array_intersect("shingles", "nearby"))))
@@ -208,13 +224,13 @@ def _verified(candidates: DataFrame, scan: LicenseScan) -> DataFrame:
         .where(is_enough(F.size(met)))
         .withColumn("ordered_length", _ordered_length(ahead, F.col("wording")))
         .select("*", F.posexplode(lengths).alias("at", "length"))
-        .where(is_enough(n_shared) & ~grows)
+        .where(is_enough(n_shared) & ~grows & (F.size(lacking) == 0) & ~pieced)
         .select(
             "doc_id",
             "template",
             "license",
             (n_shared / F.size("shingles")).alias("containment"),
-            n_shared.alias("n_shared"),
+            (2 * n_shared - F.size("shingles")).alias("evidence"),
             F.greatest(length - F.size("wording"), F.lit(0)).alias("padding"),
             (length <= F.col("ordered_length")).alias("in_order"),
             first_word.cast("long").alias("first_word"),
@@ -271,9 +287,9 @@ def _winners(passages: DataFrame) -> DataFrame:
     reading = Window.partitionBy("doc_id").orderBy(first)
     reached = F.max(last).over(reading.rangeBetween(Window.unboundedPreceding, -1))
     merit = record(
-        containment=F.col("containment"),
+        evidence=F.col("evidence"),
         tightness=-F.col("padding"),
-        n_shared=F.col("n_shared"),
+        containment=F.col("containment"),
         brevity=first - last,
         earliness=-first,
         precedence=-F.col("template"),

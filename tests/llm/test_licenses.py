@@ -67,6 +67,43 @@ def test_reworded_passages_match_as_brute_force_containment_says(spark, scan):
         assert [match["containment"] for match in found[n]["matches"]] == [share] * (share >= 0.8)
 
 
+def best_by_trying_every_template(text: str) -> list[str]:
+    """The licence of a text that holds one notice at most."""
+    found, ranked = shingles(text), []
+    for name, wording, essentials in STANDARD_TEMPLATES:
+        own = shingles(wording)
+        if len(own & found) >= 0.8 * len(own) and all(shingles(e) <= found for e in essentials):
+            ranked.append((len(own & found) - len(own - found), name))
+    return [max(ranked)[1]] if ranked else []
+
+
+def test_notices_as_they_are_really_written_get_their_own_licence(spark):
+    # The owner is made up for the test.
+    owned = notice("BSD-3-Clause").replace("copyright holder", "University of Nowhere in Particular")
+    general = notice("GPL-2.0")
+    cases = {
+        owned: "BSD-3-Clause",
+        re.sub(r"[123]\.", "*", owned): "BSD-3-Clause",
+        general.replace("GNU", "GNU Lesser"): "LGPL-2.0",
+        general.replace("GNU", "GNU Library"): "LGPL-2.0",
+        general.replace("2 of the License", "1, or any later version"): "GPL-1.0",
+        general.replace("either ", ""): "GPL-2.0",
+        notice("LGPL-2.1").replace(" of the License", ", or any later version"): "LGPL-2.1",
+        general.replace("version 2", "version 7"): None,
+        general.replace("GNU General", "Nowhere"): None,
+        "under the terms of the MIT OpenCourseWare agreement": None,
+        "Photo: CC BY-SA 3.0": "CC-BY-SA-3.0",
+        "Creative Commons Attribution-NoDerivs 2.0 Generic": "CC-BY-ND-2.0",
+        "Licence: GNU GPL v3": "GPL-3.0",
+        "see https://creativecommons.org/licenses/by-nc/4.0/": "CC-BY-NC-4.0",
+    }
+    texts = [f"{prose(n, n)} {text} {prose(-n, 9)}" for n, text in enumerate(cases)]
+    found = by_id(scan_licenses(texts_frame(spark, texts)))
+    wanted = [[name] if name else [] for name in cases.values()]
+    assert [found[n]["licenses"] for n in range(len(texts))] == wanted
+    assert list(map(best_by_trying_every_template, texts)) == wanted
+
+
 def test_a_notice_counts_although_its_wording_is_also_part_of_a_sibling(spark):
     two, three = (Template(name, notice(name)) for name in ("BSD-2-Clause", "BSD-3-Clause"))
     pairs = [(three, two), (two, three), (two, two)]

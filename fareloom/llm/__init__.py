@@ -3,6 +3,6 @@
 Operators take a DataFrame of documents with a ``text`` column and, where they say so, an integer
 ``doc_id``, a ``lang`` and a ``source``. Those that add columns keep every row and every other
 column; an input column with the name of an added one is replaced. A text of any length is read
-whole, and an empty table gives an empty result. Nothing else in the library depends on this
-package.
+whole, and an empty table gives an empty result. The operators on vectors take an ``embedding``
+column instead. Nothing else in the library depends on this package.
 """

@@ -32,6 +32,11 @@ class BoostedTrees:
     thresholds: np.ndarray
     leaves: np.ndarray
 
+    @property
+    def is_constant(self) -> bool:
+        """Whether no tree has a split, so that all rows get the same chance."""
+        return bool(np.isinf(self.thresholds).all())
+
     def predict(self, rows: np.ndarray) -> np.ndarray:
         """The chance of label 1. All rows descend all trees together, a level per step."""
         n_trees, n_leaves = self.leaves.shape

@@ -35,12 +35,27 @@ def keyed_skips(keys: np.ndarray, n_symbols: np.ndarray, dropout: float) -> Skip
     return skip
 
 
+class _CopyNumbers:
+    """Numbers the rows of each stretch of equal keys, over all the chunks of one task."""
+
+    def __init__(self) -> None:
+        self._last_key, self._last_number = None, 0
+
+    def next(self, keys: np.ndarray) -> np.ndarray:
+        numbers = np.zeros(len(keys), np.int64)
+        for at, key in enumerate(keys.tolist()):
+            numbers[at] = self._last_number + 1 if key == self._last_key else 0
+            self._last_key, self._last_number = key, numbers[at]
+        return numbers
+
+
 def encode_documents(
     docs: DataFrame,
     model: PieceModel,
     dropout: float = 0.1,
     seed: int = 0,
     key: Sequence[str] = ("doc_id",),
+    vary_copies: bool = False,
 ) -> DataFrame:
     """Add the ``ids`` of each whole text and their number ``n_tokens``, without begin or end id.
 
@@ -48,16 +63,24 @@ def encode_documents(
     others. With no dropout they are the library's, except that a literal ▁ is spelled in bytes so
     that it survives decoding. Null and empty texts get no ids, and long ones are never cut.
     Columns with the added names are replaced, others stay, and no rows give no rows.
+
+    With ``vary_copies``, rows of one key that follow each other in a partition, as the repeats of
+    a mix do, are numbered from 0 as ``copy`` and get other ids each. That takes no shuffle.
     """
     if not 0 <= dropout <= 1:
         raise ValueError("dropout is a share between 0 and 1")
 
+    copies = _CopyNumbers()
+
     def encode(chunk: pa.RecordBatch) -> Columns:
         keys = chunk["key"].to_numpy()
+        copy = copies.next(keys) if vary_copies else np.zeros_like(keys)
+        keys = keys ^ scramble(copy.view(np.uint64)).view(np.int64)
         ids = model.encode(chunk["text"], lambda sizes: keyed_skips(keys, sizes, dropout))
-        return {"ids": ids.as_lists(), "n_tokens": ids.lengths}
+        return {"ids": ids.as_lists(), "n_tokens": ids.lengths, "copy": copy}
 
-    ddl, keyed = "ids array<int>, n_tokens long", F.xxhash64(F.lit(seed), *key).alias("key")
+    ddl = "ids array<int>, n_tokens long" + (", copy int" if vary_copies else "")
+    keyed = F.xxhash64(F.lit(seed), *key).alias("key")
     return with_computed(docs, encode, ddl, valid_text(), keyed, chunk_bytes=_BYTES_AT_ONCE)
 
 
@@ -65,7 +88,8 @@ def decode_documents(encoded: DataFrame, model: PieceModel) -> DataFrame:
     """Add the ``decoded`` text of each row's ``ids``: exactly the text that they were made of.
 
     Null and empty lists give the empty text. Special, null and unknown ids spell nothing, and byte
-    pieces that form no character give U+FFFD.
+    pieces that form no character give U+FFFD. Repeated rows repeat. A ``decoded`` column is
+    replaced, others stay, and no rows give no rows.
     """
 
     def decode(chunk: pa.RecordBatch) -> Columns:

@@ -159,7 +159,8 @@ def score_quality(docs: DataFrame, model: BoostedTrees) -> DataFrame:
     """Add each whole text's ``score``: the chance, from 0 to 1, that it is of good quality.
 
     A null text is scored like the empty one. Only the text is read, to its end, so repeated rows
-    repeat. A ``score`` column is replaced, others stay, and no rows give no rows.
+    repeat and texts with equal statistics tie. A ``score`` column is replaced, others stay, and no
+    rows give no rows.
     """
 
     def score(chunk: pa.RecordBatch) -> Columns:

@@ -7,7 +7,7 @@ import pytest
 import corpus_pipeline
 from fareloom.session import scratch_table, shared_folder
 from fareloom.sources.folders import Folder
-from tests.llm.corpus import frame, odd_rows, prose, with_clashes
+from tests.llm.corpus import frame, odd_rows, physical_plan, prose, with_clashes
 
 LANGUAGES = ["aa", "bb", "cc"]
 
@@ -55,7 +55,42 @@ def test_each_stage_takes_effect(spark, tmp_path, piece_library):
 def test_rows_without_any_label_all_come_through(spark, tmp_path, piece_library, rows):
     shared = Folder.at(spark, shared_folder(spark))
     before = set(shared.names())
-    encoded = corpus_pipeline.run(spark, write_tables(spark, tmp_path, rows, [])).collect()
+    with pytest.warns(UserWarning, match="No document has a"):
+        encoded = corpus_pipeline.run(spark, write_tables(spark, tmp_path, rows, [])).collect()
     assert len({name for name in shared.names() if name.startswith("fareloom-")} - before) == 1
     decoded = Counter((row.doc_id, piece_library.decode(row.ids)) for row in encoded)
     assert decoded == Counter((doc_id, text or "") for doc_id, text in rows)
+
+
+def test_labelled_odd_rows_pass_through_all_stages(spark, tmp_path, piece_library):
+    clean = [(n, prose(n, 150), "aa", None) for n in range(100, 160)]
+    # The junk is made up for the test.
+    junk = [(n, prose(n).replace(" ", "$$$ "), "aa", None) for n in range(200, 230)]
+    odd = [(doc_id, text, "aa" if doc_id else None, None) for doc_id, text in odd_rows()]
+    labels = [(row[0], int(row not in junk)) for row in clean + junk + odd] + [(100, None)]
+    folder = write_tables(spark, tmp_path, clean + junk + odd, labels)
+    encoded = corpus_pipeline.run(spark, folder).collect()
+    lettered = [row[:2] for row in clean + odd if any(map(str.isalpha, row[1] or ""))]
+    decoded = [(row.doc_id, piece_library.decode(row.ids)) for row in encoded]
+    assert Counter(decoded) == Counter(lettered)
+
+
+def test_five_labels_are_refused_unless_their_stage_is_skipped(spark, tmp_path):
+    rows = [(n, prose(n), "aa", "a") for n in range(40)]
+    folder = write_tables(spark, tmp_path, rows, [(n, n % 2) for n in range(1, 6)])
+    with pytest.raises(ValueError, match="tell no documents apart"):
+        corpus_pipeline.run(spark, folder)
+    skipped = [name for name, _ in corpus_pipeline.STAGES[:-1]]
+    assert corpus_pipeline.run(spark, folder, skip=skipped).count() == len(rows)
+    with pytest.raises(ValueError, match="no such stages"):
+        corpus_pipeline.run(spark, folder, skip=["quality"])
+
+
+def test_repeats_are_numbered_across_batches_without_a_shuffle(spark, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "2"})
+    docs = frame(spark, [(1, prose(1))] * 5 + [(2, prose(1))] * 2).coalesce(1)
+    encoded = corpus_pipeline.encode_with_dropout(spark, docs, "")
+    assert "Exchange" not in physical_plan(encoded)
+    for rows in (encoded.collect(), encoded.select("copy", "ids").collect()):
+        assert [row.copy for row in rows] == [0, 1, 2, 3, 4, 0, 1]
+        assert len({tuple(row.ids) for row in rows}) == 7

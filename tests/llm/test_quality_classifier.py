@@ -36,6 +36,23 @@ def test_trees_learn_an_interaction_and_the_flat_walk_equals_a_plain_one():
         assert chance == pytest.approx(1 / (1 + math.exp(-margin)))
 
 
+@pytest.mark.parametrize("seed", range(5))
+def test_the_histogram_finds_the_split_that_trying_every_one_does(seed):
+    chance = np.random.default_rng(seed)
+    rows = chance.integers(12, size=(300, 5)).astype(float)
+    labels = (chance.random(300) < 0.3 + rows[:, seed] / 30).astype(float)
+    model = fit_trees(rows, labels, Boosting(n_trees=1, depth=1))
+    prior = 1 / (1 + math.exp(-model.bias))
+
+    def worth(split: tuple[int, float]) -> float:
+        left = rows[:, split[0]] <= split[1]
+        sides = labels[left], labels[~left]
+        return sum((own - prior).sum() ** 2 / (len(own) * prior * (1 - prior) + 1) for own in sides)
+
+    splits = [(feature, value + 0.5) for feature in range(5) for value in range(11)]
+    assert (model.features[0, 1], model.thresholds[0, 1]) == max(splits, key=worth)
+
+
 def test_statistics_of_a_worked_example():
     empty, found = document_statistics(pa.array(["", "To be é.\nTo be é.\n#1"]))
     assert not empty.any()

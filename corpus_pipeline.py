@@ -9,7 +9,10 @@ whole, repeated rows are treated alike, and no rows give no rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import warnings
+from collections.abc import Collection
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareloom.llm import (
@@ -31,13 +34,20 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that score low under a classifier learned from the labels table.
 
-    A null text is scored like an empty one. If no document has a label, nothing can be learned
-    and all stay.
+    A null text is scored like an empty one, and a score exactly at the limit is enough. Labels that
+    are too few or too alike to tell any documents apart raise ``ValueError``, since one verdict
+    would then fall on the whole corpus. If no document has a label, all stay, with a warning.
     """
     docs, labels = docs.select(*COLUMNS), queries.training_labels(spark, sf_dir)
     if labels.dropna(subset="quality").join(docs, "doc_id", "left_semi").isEmpty():
+        warnings.warn("No document has a quality label, so none is dropped for its quality")
         return docs
     model = quality_classifier.train_quality_model(docs, labels)
+    if model.is_constant:
+        raise ValueError(
+            "The quality labels tell no documents apart: label more good and bad ones, "
+            "or run with skip=['quality_classifier']"
+        )
     scored = quality_classifier.score_quality(docs, model)
     return scored.where(F.col("score") >= queries.MIN_QUALITY).select(*COLUMNS)
 
@@ -45,11 +55,13 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter or have no main language; fill in a null ``lang``.
 
-    Languages are learned from the documents' own ``lang``. If none has one, all stay.
+    Languages are learned from the documents' own ``lang``. If no text with a letter has one, all
+    stay, with a warning. A text that is exactly half in one language stays.
     """
     docs = docs.select(*COLUMNS)
     model = language.train_language_model(docs.where(~queries.held_out()))
     if not model.languages:
+        warnings.warn("No document has a language, so none is dropped for its language")
         return docs
     return (
         language.identify_languages(docs, model)
@@ -77,14 +89,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_with_dropout(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's token ids. Rows with one id are numbered as ``copy`` and segmented differently.
+    """Each row's token ids. The mix's repeats are numbered as ``copy`` and segmented differently.
 
-    Null and empty texts get no ids.
+    They are known by following each other, so no text is shuffled; where an input split parts two
+    of them, the numbers start anew. Null and empty texts get no ids.
     """
     model = PieceModel(tokenizer_file(queries.PIECE_VOCABULARY))
-    copy = F.row_number().over(Window.partitionBy("doc_id", "text").orderBy("lang", "source")) - 1
-    numbered = docs.select(*COLUMNS, copy.alias("copy"))
-    encoded = merge_dropout.encode_documents(numbered, model, key=("doc_id", "copy"))
+    encoded = merge_dropout.encode_documents(docs.select(*COLUMNS), model, vary_copies=True)
     return encoded.select("doc_id", "copy", "lang", "source", "ids", "n_tokens")
 
 
@@ -97,18 +108,21 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, skip: Collection[str] = ()) -> DataFrame:
     """Apply the stages to ``documents``, passing each result on as Parquet in the shared folder.
 
     A stage's result and working tables are removed once they are no longer needed, so the folder
-    never holds more than two versions of the corpus.
+    never holds more than two versions of the corpus. The stages named in ``skip`` are left out.
     """
+    if unknown := set(skip) - dict(STAGES).keys():
+        raise ValueError(f"There are no such stages to skip: {sorted(unknown)}")
+    stages = [stage for name, stage in STAGES if name not in skip]
 
     def after(n_stages: int) -> DataFrame:
         if n_stages == 0:
             return queries.documents(spark, sf_dir)
-        _, stage = STAGES[n_stages - 1]
+        stage = stages[n_stages - 1]
         with scratch_scope() as keep:
             return keep(stage(spark, after(n_stages - 1), sf_dir))
 
-    return after(len(STAGES))
+    return after(len(stages))

@@ -123,6 +123,7 @@ def together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     if len(steps) == 1:
         return [steps[0]()]
     with ThreadPoolExecutor(len(steps)) as pool:
-        inheriting = map(inheritable_thread_target(spark), steps)
+        # Each call copies the job group and the like; threads must not share one copy.
+        inheriting = [inheritable_thread_target(spark)(step) for step in steps]
         running = [pool.submit(copy_context().run, step) for step in inheriting]
         return [step.result() for step in running]

@@ -84,22 +84,22 @@ class LegIngest(StreamJob):
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        with computed_once(batch) as rows:
+        # A response that has just been chosen is the best placed of its batch too.
+        placing = F.when(F.isnotnull("offers"), F.struct("attempt", "response_id"))
+        details = F.struct(*batch.drop(*SEARCH, "offers").columns)
+        outcome = F.first(F.when(F.isnull("offers"), details), ignorenulls=True)
+        offers = F.when(outcome["just_chosen"], F.min_by("offers", placing))
+        searches = batch.groupBy(*SEARCH).agg(outcome.alias("outcome"), offers.alias("offers"))
+        with computed_once(searches.select(*SEARCH, "outcome.*", "offers")) as outcomes:
             together(
                 self.outputs.spark,
-                lambda: self.table.publish(self._new_legs(rows), batch_id),
-                lambda: self.ledger.publish(rows.where(F.isnull("offers")), batch_id),
+                lambda: self.ledger.publish(outcomes, batch_id),
+                lambda: self.table.publish(self._new_legs(outcomes.where("just_chosen")), batch_id),
             )
 
-    def _new_legs(self, changes: DataFrame) -> DataFrame:
-        # A response that has just been chosen is the best placed of its batch too.
-        offered = F.when(F.isnotnull("offers"), F.struct("attempt", "response_id"))
-        chosen = changes.groupBy(*SEARCH).agg(
-            F.max(F.when(F.col("just_chosen"), F.col("response_id"))).alias("response_id"),
-            F.min_by("offers", offered).alias("offers"),
-        )
-        legs = legs_of(chosen.dropna(subset="response_id"), self.destinations, self.settings)
-        withdrawn = changes.where("just_chosen AND has_rival").select(*SEARCH)
+    def _new_legs(self, chosen: DataFrame) -> DataFrame:
+        withdrawn = chosen.where("has_rival").select(*SEARCH)
+        legs = legs_of(chosen, self.destinations, self.settings)
         return legs.unionByName(withdrawn, allowMissingColumns=True)
 
     def result(self) -> DataFrame:

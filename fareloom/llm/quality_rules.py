@@ -78,10 +78,10 @@ def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules()) -
     ``distance`` is the Mahalanobis distance from the rows of the same language and source that
     pass the fixed rules; null is a language or source like any other. If those rows are too few,
     the whole language stands in for them, or else the whole corpus. It is null, and the fixed
-    rules alone decide, if even the whole corpus is too small for an estimate. Null and empty texts
-    fail the fixed rules. Repeated rows each count and get the same verdict. A text exactly on
-    a limit is kept, and long texts are counted whole. Other input columns are ignored, and no rows
-    give no rows.
+    rules alone decide, if even the whole corpus is too small for an estimate. ``judged_by`` says
+    which it was: ``group``, ``language``, ``corpus`` or null. Null and empty texts fail the fixed
+    rules. Repeated rows each count and get the same verdict. A text exactly on a limit is kept, and
+    long texts are counted whole. Other input columns are ignored, and no rows give no rows.
     """
     n_words = F.col("n_words")
     base_failed = (n_words < rules.min_words) | (
@@ -108,11 +108,18 @@ def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules()) -
     dimensions = len(rules.least_spreads)
     squared = robust.squared_distance(F.col("point"), F.col("estimate"), dimensions)
     unusual = F.col("distance") ** 2 > robust.chi_square_bound(rules.confidence, dimensions)
+    judged_by = (
+        F.when(F.isnotnull("estimate"), "group")
+        .when(F.isnotnull("of_language"), "language")
+        .when(F.isnotnull("of_corpus"), "corpus")
+    )
+    nearest = F.coalesce("estimate", "of_language", "of_corpus")
     return (
         placed.join(broadcast_if_small(estimates, n_bytes), "group", "left")
         .join(broadcast_if_small(of_languages, n_bytes), "language", "left")
-        .withColumn("estimate", F.coalesce("estimate", "of_language", of_corpus))
-        .select(*measured.columns, F.sqrt(F.abs(squared)).alias("distance"))
+        .withColumn("of_corpus", of_corpus)
+        .withColumns({"estimate": nearest, "judged_by": judged_by})
+        .select(*measured.columns, F.sqrt(F.abs(squared)).alias("distance"), "judged_by")
         .withColumn("kept", ~F.col("base_failed") & ~F.coalesce(unusual, F.lit(False)))
     )
 

@@ -83,7 +83,7 @@ def drop_embedding_duplicates(rows: DataFrame, descent: Descent = Descent()) ->
 
 
 def _audited_nodes(points: DataFrame, descent: Descent) -> tuple[DataFrame, float]:
-    """The ``links`` and ``component`` of the linked nodes, and the recall that their audit found."""
+    """The ``links`` and ``component`` of the linked nodes, and their audited recall."""
     n_nodes, graph = points.count(), None
     orders = range(descent.orders_for(n_nodes))
     for _ in range(_MAX_AUDITS):

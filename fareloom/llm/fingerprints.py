@@ -113,7 +113,11 @@ def fingerprint_documents(docs: DataFrame, width: int = DEFAULT_WIDTH) -> DataFr
 
 
 def compare_versions(versions: DataFrame, old: str, new: str) -> DataFrame:
-    """Add the fields of :func:`difference` between the sketch columns ``old`` and ``new``."""
+    """Add the fields of :func:`difference` between the sketch columns ``old`` and ``new``.
+
+    Repeated rows repeat. Columns with the added names are replaced, others stay, and no rows give
+    no rows.
+    """
     return with_fields(versions, difference(F.col(old), F.col(new)))
 
 

@@ -99,9 +99,10 @@ def plan_mix(sizes: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFram
 
     prepare_workers(sizes.sparkSession)
     figures = ["source", "source_size", "target", "epochs"]
+    kind = sizes.schema["source"].dataType.simpleString()
     ddl = (
-        f"source {sizes.schema['source'].dataType.simpleString()}, source_size long, "
-        "target double, epochs double, cutoffs array<long>, size_class long, lot long, wanted double"
+        f"source {kind}, source_size long, target double, epochs double, "
+        "cutoffs array<long>, size_class long, lot long, wanted double"
     )
     coarse = scratch_table(
         cells.join(targets, "key")

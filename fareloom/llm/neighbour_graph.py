@@ -84,8 +84,8 @@ def build_graph(
     while True:
         graph = _updated(graph, scratch_table(meetings), descent)
         new_link = F.col("fresh") & (F.col("cosine") >= descent.min_cosine)
-        unsettled = F.bool_or(new_link) | (F.avg(F.col("fresh").cast("int")) > descent.settled_share)
-        if not graph.lists.agg(unsettled).first()[0]:
+        many_new = F.avg(F.col("fresh").cast("int")) > descent.settled_share
+        if not graph.lists.agg(F.bool_or(new_link) | many_new).first()[0]:
             return graph
         meetings = _meet_at_hubs(points, graph.lists, descent)
 

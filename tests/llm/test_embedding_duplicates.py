@@ -71,10 +71,10 @@ def test_the_threshold_is_judged_in_double_precision(spark):
 def test_the_descent_finds_the_links_that_no_leaf_held(spark):
     sphere = unit(np.random.default_rng(0).standard_normal((1_000, 4)))
     true_links = sum(by_comparing_all_pairs(sphere)[0])
-    descent = replace(BARELY_SEEDED, leaf_size=4)
+    lists = graph_of(spark, sphere, replace(BARELY_SEEDED, leaf_size=4)).lists
     # Two orders of such leaves let a node meet six others at most, and most of those are no links.
     assert true_links > 6 * len(sphere)
-    assert graph_of(spark, sphere, descent).lists.where("cosine >= 0.95").count() > 0.99 * true_links
+    assert lists.where("cosine >= 0.95").count() > 0.99 * true_links
 
 
 def test_saturated_lists_are_doubled_until_they_are_crowded(spark):
@@ -107,7 +107,7 @@ def test_a_failed_audit_brings_more_orders_or_an_error(spark, monkeypatch):
 def test_crowds_are_counted_exactly_over_many_tiles(spark):
     vectors, weights = family(0, 120, 0.04), np.arange(120) % 3 + 1
     rows = [(at % 2, at, int(weights[at]), vector) for at, vector in enumerate(vectors.tolist())]
-    members = spark.createDataFrame(rows, "crowd long, node long, weight long, vector array<double>")
+    members = spark.createDataFrame(rows, ["crowd", "node", "weight", "vector"])
     found = dict(links_within_crowds(members, 0.95, 16).groupBy("node").sum("links").collect())
     same_crowd = np.add.outer(range(120), range(120)) % 2 == 0
     expected = ((unit(vectors) @ unit(vectors).T >= 0.95) & same_crowd) @ weights - weights
@@ -115,7 +115,7 @@ def test_crowds_are_counted_exactly_over_many_tiles(spark):
 
 
 def test_odd_vectors_repeated_rows_and_clashing_columns(spark):
-    alike = [[1.0, 0.0], [1.0, -0.0], [2.0], [1e-300, 0.0, 0.0], [1e300, 1e298], [1.0] + [0.0] * 999]
+    alike = [[1.0, 0.0], [1.0, -0.0], [2.0], [1e-300, 0.0], [1e300, 1e298], [1.0] + [0.0] * 999]
     unlinked = [*UNUSABLE_VECTORS * 2, [], [], [0.0, 0.0], [0.0, 0.0], [-1.0, 0.0]]
     rows = [*enumerate(alike + unlinked), (0, alike[0]), (1, None), (None, alike[0])]
     table = with_clashes(spark.createDataFrame(rows, VECTORS), "node", "vector", "n_links", "kept")

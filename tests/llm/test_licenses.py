@@ -79,7 +79,7 @@ def best_by_trying_every_template(text: str) -> list[str]:
 
 def test_notices_as_they_are_really_written_get_their_own_licence(spark):
     # The owner is made up for the test.
-    owned = notice("BSD-3-Clause").replace("copyright holder", "University of Nowhere in Particular")
+    owned = notice("BSD-3-Clause").replace("copyright holder", "University of Nowhere at All")
     general = notice("GPL-2.0")
     cases = {
         owned: "BSD-3-Clause",

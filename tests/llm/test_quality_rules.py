@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from fareloom.llm import queries, queries_sql, robust
-from fareloom.llm.quality_rules import apply_quality_rules, text_statistics
+from fareloom.llm.quality_rules import QualityRules, apply_quality_rules, text_statistics
 from tests.comparing import assert_same_rows, run_sql
 from tests.llm.corpus import (
     ODD_TEXTS,
@@ -102,6 +102,34 @@ def test_a_small_group_is_compared_with_its_language_before_the_whole_corpus(spa
     ]
     found = by_id(apply_quality_rules(frame(spark, rows)))
     assert {n for n, row in found.items() if not row["kept"]} == {500, *range(601, 631)}
+    assert [found[n]["judged_by"] for n in (0, 400, 600)] == ["group", "language", "corpus"]
+
+
+def test_distances_and_verdicts_equal_those_from_trying_every_subset(spark):
+    texts = [*map(prose, range(12)), *map(tabular, range(3)), prose(20).upper()]
+    rules, points = QualityRules(min_group_size=16), []
+    for text in texts:
+        n_words, chars, symbols, dup_lines, repeats = brute_force(text)
+        capitals, lines = sum(map(str.isupper, text)), text.count("\n") + 1
+        shares = [symbols / chars, capitals / chars, dup_lines / lines, repeats / n_words]
+        points.append([np.log((chars + 1) / (n_words + 1)), *np.arcsin(np.sqrt(shares))])
+    points = np.rint(256 * np.array(points)) / 256
+
+    def spread(some, share: float) -> np.ndarray:
+        shrinkage = robust.chi_square_share(robust.chi_square_bound(share, 5), 7) / share
+        return np.cov(some, rowvar=False, bias=True) / shrinkage + np.diag(rules.least_spreads) ** 2
+
+    def squared_distances(some, share: float) -> np.ndarray:
+        apart = points - np.mean(some, axis=0)
+        return (apart @ np.linalg.inv(spread(some, share)) * apart).sum(axis=1)
+
+    tightest = min(combinations(points, 12), key=lambda some: np.linalg.det(spread(some, 0.75)))
+    sound = points[squared_distances(tightest, 0.75) <= robust.chi_square_bound(0.975, 5)]
+    expected = squared_distances(sound, 0.975)
+    found = apply_quality_rules(texts_frame(spark, texts), rules).toArrow().sort_by("doc_id")
+    assert found["distance"].to_numpy() ** 2 == pytest.approx(expected)
+    assert found["kept"].to_pylist() == list(expected <= robust.chi_square_bound(0.9999, 5))
+    assert found["kept"].to_pylist() == [True] * 12 + [False] * 4
 
 
 def test_the_fixed_rules_decide_alone_among_few_odd_rows(spark):

@@ -1,7 +1,8 @@
 """Jobs that run the stored tables through the streaming jobs and return the final tables.
 
 Each takes its input in about ``batches`` micro-batches. Started again on the same output folder,
-it takes only the rows that its tables have gained since.
+it takes only the rows that its tables have gained since. With ``in_place``, tables that are
+folders and only ever gain files are streamed as they are, and not copied first.
 """
 
 from __future__ import annotations
@@ -31,11 +32,12 @@ def stream_ingest_legs(
     output_dir: str | None = None,
     settings: Settings = DEFAULTS,
     batches: int = BATCHES,
+    in_place: bool = False,
 ) -> DataFrame:
     """Ingest responses into a legs table as they arrive, with a ledger and failure messages."""
     inputs = Inputs(spark, data_dir)
     job = LegIngest(Outputs(spark, output_dir), inputs.destinations, settings)
-    return backfill(job, inputs, batches)
+    return backfill(job, inputs, batches, in_place)
 
 
 def stream_skip_completed(
@@ -44,11 +46,12 @@ def stream_skip_completed(
     output_dir: str | None = None,
     settings: Settings = DEFAULTS,
     batches: int = BATCHES,
+    in_place: bool = False,
 ) -> DataFrame:
     """Pass on exactly one good response for each unfinished search."""
     inputs = Inputs(spark, data_dir)
     job = FirstResponses(Outputs(spark, output_dir), inputs.ledger, settings)
-    return backfill(job, inputs, batches)
+    return backfill(job, inputs, batches, in_place)
 
 
 def stream_run_progress(
@@ -57,34 +60,48 @@ def stream_run_progress(
     output_dir: str | None = None,
     settings: Settings = DEFAULTS,
     batches: int = BATCHES,
+    in_place: bool = False,
 ) -> DataFrame:
     """Track how many of each run's pending searches have been answered."""
     inputs = Inputs(spark, data_dir)
     job = RunProgress(Outputs(spark, output_dir), needed_searches(inputs, settings))
-    return backfill(job, inputs, batches)
+    return backfill(job, inputs, batches, in_place)
 
 
 def stream_failure_windows(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int = BATCHES,
+    in_place: bool = False,
 ) -> DataFrame:
     """Watch the provider's volume, errors and empty answers in sliding ten-minute periods."""
     job = FailureWindows(Outputs(spark, output_dir))
-    return backfill(job, Inputs(spark, data_dir), batches)
+    return backfill(job, Inputs(spark, data_dir), batches, in_place)
 
 
 def stream_fetch_sessions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int = BATCHES,
+    in_place: bool = False,
 ) -> DataFrame:
     """Detect where each run's fetching stopped and resumed."""
     job = FetchSessions(Outputs(spark, output_dir))
-    return backfill(job, Inputs(spark, data_dir), batches)
+    return backfill(job, Inputs(spark, data_dir), batches, in_place)
 
 
 def stream_search_summary(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int = BATCHES,
+    in_place: bool = False,
 ) -> DataFrame:
     """Keep each search's leg count and best fare up to date."""
-    return backfill(SearchSummaries(Outputs(spark, output_dir)), Inputs(spark, data_dir), batches)
+    job = SearchSummaries(Outputs(spark, output_dir))
+    return backfill(job, Inputs(spark, data_dir), batches, in_place)
 
 
 def stream_city_deals(
@@ -93,17 +110,23 @@ def stream_city_deals(
     output_dir: str | None = None,
     settings: Settings = DEFAULTS,
     batches: int = BATCHES,
+    in_place: bool = False,
 ) -> DataFrame:
     """Keep each run's cheapest trips per city up to date."""
     job = CityDeals(Outputs(spark, output_dir), settings)
-    return backfill(job, Inputs(spark, data_dir), batches)
+    return backfill(job, Inputs(spark, data_dir), batches, in_place)
 
 
 def stream_price_drop_alerts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int = BATCHES,
+    in_place: bool = False,
 ) -> DataFrame:
     """Raise an alert when a market's fare falls by a tenth or more."""
-    return backfill(PriceDropAlerts(Outputs(spark, output_dir)), Inputs(spark, data_dir), batches)
+    job = PriceDropAlerts(Outputs(spark, output_dir))
+    return backfill(job, Inputs(spark, data_dir), batches, in_place)
 
 
 def stream_award_matching(
@@ -112,7 +135,8 @@ def stream_award_matching(
     output_dir: str | None = None,
     settings: Settings = DEFAULTS,
     batches: int = BATCHES,
+    in_place: bool = False,
 ) -> DataFrame:
     """Flag the award pages that the extractor did not answer within an hour."""
     job = AwardMatching(Outputs(spark, output_dir), settings)
-    return backfill(job, Inputs(spark, data_dir), batches)
+    return backfill(job, Inputs(spark, data_dir), batches, in_place)

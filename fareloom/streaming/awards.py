@@ -22,11 +22,11 @@ from fareloom.schemas import (
 )
 from fareloom.settings import DEFAULTS, Settings
 from fareloom.sources import Outputs
-from fareloom.streaming.job import StreamJob
+from fareloom.streaming.job import UpdatingJob
 from fareloom.streaming.live_table import LiveTable
 
 
-class AwardMatching(StreamJob):
+class AwardMatching(UpdatingJob):
     """Keeps, for every page that loaded, whether the extractor answered it in time.
 
     An outer join of two streams would hold back an unanswered page until a watermark passes, and

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from fareloom.sources import Dataset, Inputs
+from fareloom.sources.folders import exists
 from fareloom.streaming.job import StreamJob
 
 # Together they bound what one batch holds of any key, however far behind a job is.
@@ -23,15 +24,25 @@ def file_stream(
     return reader.schema(schema).parquet(path)
 
 
-def backfill(job: StreamJob, inputs: Inputs, batches: int) -> DataFrame:
+def backfill(job: StreamJob, inputs: Inputs, batches: int, in_place: bool = False) -> DataFrame:
     """Run ``job`` once over the rows of its tables that it has not had yet; return its result.
 
     A stored table may be one file or many, and may be rewritten as it grows, so its files say
-    nothing about what is new. Its ids do: rows whose id the job's inbox lacks are copied there
-    without a shuffle, and Spark's file source makes about ``batches`` batches of them. A folder
-    that only ever gains files needs no inbox: pass a :func:`file_stream` of it to ``job.start``.
+    nothing about what is new. Its ids do: rows whose id the job's inbox lacks are copied there,
+    and Spark's file source makes about ``batches`` batches of them. Folders that only ever gain
+    files can be read ``in_place`` instead, without a copy. A job must keep to one of the two ways.
     """
-    job.start(*[_inbox(job, inputs, name, batches) for name in job.reads]).awaitTermination()
+    spark = inputs.spark
+    has_run, has_inbox = (exists(spark, job.work_path(name)) for name in ("checkpoint", "inbox"))
+    if has_run and has_inbox == in_place:
+        raise ValueError(f"{job.name} was started with in_place={not in_place} on this folder")
+    streams = [
+        file_stream(spark, inputs.path(name), schema)
+        if in_place
+        else _inbox(job, inputs, name, batches)
+        for name, schema in job.reads.items()
+    ]
+    job.start(*streams).awaitTermination()
     return job.result()
 
 

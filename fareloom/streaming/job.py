@@ -37,7 +37,7 @@ class StreamJob(ABC):
     """A streaming query and the tables that it maintains in one output folder.
 
     Spark's checkpoint holds the input position and, in its state store, all that a job has to know
-    about the past. So a batch reads none of the job's tables and costs only what it touches. After
+    about the past. So a batch never reads what earlier ones wrote, however many there were. After
     a crash the last batch comes again under the same ``batch_id``, and takes its own place.
 
     No job sets a watermark, because input can trail by weeks and none may be lost. A caller who
@@ -47,7 +47,6 @@ class StreamJob(ABC):
     name: str
     # The input tables that the job takes as streams, each with the columns it needs, id first.
     reads: Mapping[str, StructType]
-    table: LiveTable
 
     def __init__(self, outputs: Outputs, settings: Settings = DEFAULTS) -> None:
         self.outputs = outputs
@@ -57,17 +56,13 @@ class StreamJob(ABC):
     def changes(self, *streams: DataFrame) -> DataFrame:
         """The streaming plan, whose rows for each batch go to the :meth:`sink`."""
 
+    @abstractmethod
     def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
-        """Where the changes go: by default to :meth:`store`."""
-        return writer.outputMode("update").foreachBatch(self.store)
-
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        """Publish what one batch changes."""
-        self.table.publish(batch, batch_id)
+        """Say where the changes go."""
 
+    @abstractmethod
     def result(self) -> DataFrame:
         """The job's main table as of the last stored batch."""
-        return self.table.current()
 
     def work_path(self, name: str) -> str:
         """A place in the output folder that belongs to this job alone."""
@@ -84,3 +79,19 @@ class StreamJob(ABC):
         # A query takes its own copy of the settings when it starts.
         with unless_set(changes.sparkSession, _STATE_ON_DISK):
             return self.sink(writer).trigger(**trigger).start()
+
+
+class UpdatingJob(StreamJob):
+    """A job whose later batches may correct the rows of earlier ones in its ``table``."""
+
+    table: LiveTable
+
+    def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
+        return writer.outputMode("update").foreachBatch(self.store)
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        """Publish what one batch changes."""
+        self.table.publish(batch, batch_id)
+
+    def result(self) -> DataFrame:
+        return self.table.current()

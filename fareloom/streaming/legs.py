@@ -33,12 +33,12 @@ from fareloom.schemas import (
 )
 from fareloom.settings import DEFAULTS, Settings
 from fareloom.sources import Outputs
-from fareloom.streaming.job import StreamJob
+from fareloom.streaming.job import UpdatingJob
 from fareloom.streaming.live_table import LiveTable
 from fareloom.streaming.state import least_so_far
 
 
-class SearchSummaries(StreamJob):
+class SearchSummaries(UpdatingJob):
     """Keeps each search's leg count and best fare."""
 
     name = "search_summaries"
@@ -56,7 +56,7 @@ class SearchSummaries(StreamJob):
         return legs.groupBy(*SEARCH).agg(*summarize_legs("leg_id"), latest)
 
 
-class CityDeals(StreamJob):
+class CityDeals(UpdatingJob):
     """Keeps each run's cheapest trips per city.
 
     A run's state is the best leg of each of its searches, which its airports and days bound. Only
@@ -90,7 +90,7 @@ class CityDeals(StreamJob):
         self.table.publish(top_n_per_city(trips, self.settings, ["run_id"]), batch_id)
 
 
-class PriceDropAlerts(StreamJob):
+class PriceDropAlerts(UpdatingJob):
     """Keeps a table of the observations at which a market's fare fell sharply.
 
     A late leg can create, change or void an alert, so all observations stay in the state. A market

@@ -1,4 +1,4 @@
-"""Where a streaming job puts what each batch changes, and the table that these changes add up to."""
+"""What each batch of a streaming job changes, and the table that these changes add up to."""
 
 from __future__ import annotations
 

@@ -35,7 +35,7 @@ from fareloom.schemas import (
 from fareloom.session import together
 from fareloom.settings import DEFAULTS, Settings
 from fareloom.sources import Outputs
-from fareloom.streaming.job import StreamJob, computed_once
+from fareloom.streaming.job import StreamJob, UpdatingJob, computed_once
 from fareloom.streaming.live_table import LiveTable
 
 # For the jobs that count offers without looking at them.
@@ -48,7 +48,7 @@ def _once_each(responses: DataFrame, *columns: str) -> DataFrame:
     return classify_responses(responses).select(*key, *columns).dropDuplicates(key)
 
 
-class LegIngest(StreamJob):
+class LegIngest(UpdatingJob):
     """Turns responses into legs, and keeps a ledger with the message of every failed search.
 
     A streaming aggregate chooses each search's response. Its state is a few numbers per search:
@@ -138,7 +138,7 @@ class FirstResponses(StreamJob):
         return self.passed.read()
 
 
-class RunProgress(StreamJob):
+class RunProgress(UpdatingJob):
     """Counts, per run, how many of its ``needed`` searches have been answered.
 
     Each time the job is made it adds the searches needed since; earlier ones keep counting.
@@ -182,7 +182,7 @@ class RunProgress(StreamJob):
         )
 
 
-class FailureWindows(StreamJob):
+class FailureWindows(UpdatingJob):
     """Counts responses, errors and empty answers in sliding periods, to watch the provider."""
 
     name = "failure_windows"
@@ -218,7 +218,7 @@ def _merge_spans(spans: DataFrame, part: str | Column) -> DataFrame:
     )
 
 
-class FetchSessions(StreamJob):
+class FetchSessions(UpdatingJob):
     """Finds each run's working sessions: a pause of more than ``gap`` starts a new one.
 
     Spark's session windows need a watermark and keep a whole run in one task. Here responses are

@@ -29,6 +29,8 @@ def least_so_far(rows: DataFrame, group: Sequence[str], place: Sequence[str]) ->
             yield frame.sort_values(ranking).drop_duplicates(key)
 
     def update(values: tuple, frames, state: GroupState):
+        import pandas as pd
+
         least = {row[: len(place)]: row for row in zip(*state.get)} if state.exists else {}
         before = dict(least)
         for frame in frames:
@@ -37,7 +39,7 @@ def least_so_far(rows: DataFrame, group: Sequence[str], place: Sequence[str]) ->
                 least[at] = min(row, least.get(at, row))
         if least != before:
             state.update(tuple(map(list, zip(*least.values()))))
-            yield type(frame)([values + row for row in least.values()], columns=[*group, *kept])
+            yield pd.DataFrame([values + row for row in least.values()], columns=[*group, *kept])
 
     lists = record(**{name: ArrayType(rows.schema[name].dataType) for name in kept})
     return (

@@ -239,6 +239,18 @@ def test_a_restarted_backfill_takes_exactly_the_new_rows(spark, tmp_path, output
         assert SearchSummaries(outputs).table.changes.last() + 1 == 2 * len(parts)
 
 
+def test_a_folder_that_only_gains_files_is_streamed_without_a_copy(spark, tmp_path, outputs):
+    arguments = (spark, str(tmp_path / "in"), outputs.folder)
+    for number in (1, 2):
+        path = tmp_path / f"in/stored_legs.parquet/{number}.parquet"
+        write_file(path, [leg(number, "return", 1, 9)], schemas.STORED_LEGS)
+        found = backfills.stream_search_summary(*arguments, in_place=True)
+        assert values(found, "leg_count") == [number]
+    assert not list(Path(outputs.folder).rglob("inbox"))
+    with pytest.raises(ValueError, match="in_place=True"):
+        backfills.stream_search_summary(*arguments)
+
+
 def test_state_is_kept_on_disk_in_a_plain_session(spark, tmp_path):
     plain = spark.newSession()
     write_file(tmp_path / "in" / "0.parquet", [leg(1, "return", 1, 9)], schemas.STORED_LEGS)

@@ -77,9 +77,9 @@ class AwardStore:
         dated = self.offers().join(times.distinct(), "fetch_id")
         missing = dated.join(inputs.award_offers.select(*reply).distinct(), reply, "left_anti")
         added = self.as_stored(missing.drop("saved_at"), inputs.award_offers)
-        added.select(*AWARD_OFFERS.names).write.mode("append").parquet(inputs.path("award_offers"))
+        inputs.append("award_offers", added.select(*AWARD_OFFERS.names))
         entries = self.handled.read().select(*LEDGER.names).subtract(inputs.ledger.distinct())
-        entries.write.mode("append").parquet(inputs.path("progress_keys"))
+        inputs.append("progress_keys", entries)
 
 
 def award_search_run(

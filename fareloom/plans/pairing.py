@@ -59,7 +59,7 @@ def merged_trips(outputs: Outputs) -> Versions:
 def merge_new_trips(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Bring a trips table up to date with the legs of unfinished searches, pairing only their routes."""
+    """Merge the legs of unfinished searches into a trips table, pairing only their routes again."""
     inputs = Inputs(spark, data_dir)
     table = merged_trips(Outputs(spark, output_dir))
     unchanged = {"change_kind": F.lit("unchanged")}

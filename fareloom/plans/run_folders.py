@@ -9,7 +9,7 @@ from fareloom.operators import archives, ledger, legs, report, trips
 from fareloom.operators.grouping import spread
 from fareloom.plans.reports import publish_report
 from fareloom.plans.run_mirror import RunMirror
-from fareloom.schemas import LEDGER, LONG, SEARCH, SEARCH_RUNS, STORED_LEGS, TEXT, TRIPS, record
+from fareloom.schemas import LEDGER, LONG, SEARCH_RUNS, STORED_LEGS, TEXT, TRIPS, record
 from fareloom.session import checkpoint, no_rows, scratch_scope, scratch_table, together
 from fareloom.settings import DEFAULTS, Settings
 from fareloom.sources import CSV, Dataset, Inputs, Outputs
@@ -58,7 +58,7 @@ def run_folder_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_home(files: DataFrame, runs: DataFrame, origin: str, adults: int) -> DataFrame:
-    """The ``runs``, and if an ``origin`` is given, the other runs of ``files`` as flying from it."""
+    """The ``runs`` and, given an ``origin``, the other runs of ``files`` as flying from it."""
     if not origin:
         return runs
     unlisted = files.select("run_id").distinct().join(runs, "run_id", "left_anti")
@@ -150,9 +150,11 @@ def import_archived_runs(
         lambda: outputs.publish("rejected_progress", bad_entries),
     )
     # The ledger comes last, so that no search counts as finished before its legs are stored.
-    stored = merged_ledger.read()
-    archived = ledger.pending_searches(archives.archived_ledger(entries), stored.union(inputs.ledger))
-    missing = scratch_table(inputs.ledger.exceptAll(stored).unionByName(archived, True))
+    stored, finished = merged_ledger.read(), archives.archived_ledger(entries)
+    archived = ledger.pending_searches(finished, stored.union(inputs.ledger))
+    missing = scratch_table(
+        inputs.ledger.exceptAll(stored).unionByName(archived, allowMissingColumns=True)
+    )
     if not missing.isEmpty() or not merged_ledger.exists():
         merged_ledger.append(missing)
     marked = ledger.mark_new(merged_legs.read(), merged_ledger.read(), "unfinished")

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from fareloom import schemas
 from fareloom.session import no_rows
 from fareloom.sources.folders import exists
+from fareloom.sources.tables import Dataset
 
 
 @dataclass(frozen=True)
@@ -38,6 +39,10 @@ class Inputs:
             return no_rows(self.spark, schema)
         return self.read(name, schema)
 
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Add ``rows`` to the table called ``name``, which must be a folder if it is there."""
+        Dataset(self.spark, self.path(name), rows.schema).append(rows)
+
     @property
     def destinations(self) -> DataFrame:
         """Airport codes and their city names."""

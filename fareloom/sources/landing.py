@@ -46,5 +46,5 @@ def load_landed(inputs: Inputs, path: str) -> None:
     Loading the same files again only adds copies, which every job ignores.
     """
     landed = read_landed(inputs.spark, path)
-    landed.responses.write.mode("append").parquet(inputs.path("search_responses"))
-    landed.unreadable.write.mode("append").parquet(inputs.path("unreadable_responses"))
+    inputs.append("search_responses", landed.responses)
+    inputs.append("unreadable_responses", landed.unreadable)

@@ -63,7 +63,7 @@ def list_destinations(inputs: Inputs, airports: DataFrame) -> None:
     if exists(inputs.spark, inputs.path("destinations")):
         airports = airports.join(inputs.destinations, "destination", "left_anti")
     if not airports.isEmpty():
-        airports.coalesce(1).write.mode("append").parquet(inputs.path("destinations"))
+        inputs.append("destinations", airports.coalesce(1))
 
 
 def submit(inputs: Inputs, request: SearchRequest) -> int:
@@ -90,5 +90,5 @@ def submit(inputs: Inputs, request: SearchRequest) -> int:
         "end_date": request.end_date.isoformat(),
     }
     new_run = spark.createDataFrame([run], SEARCH_RUNS).coalesce(1)
-    new_run.write.mode("append").parquet(inputs.path("search_runs"))
+    inputs.append("search_runs", new_run)
     return run_id

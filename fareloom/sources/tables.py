@@ -6,6 +6,7 @@ older version, for its owner to expire. Each output has one writer at a time.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
@@ -92,7 +93,13 @@ class Dataset:
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         writer = conform(rows, self.schema).write.partitionBy(*self.partition_by)
-        return writer.format(self.file_format.name).options(**self.file_format.options)
+        committing = {
+            # Under the usual number 0, the committer would also move in the files of a killed job.
+            "mapreduce.job.application.attempt.id": 1 + secrets.randbelow(2**30),
+            "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
+        }
+        options = {**self.file_format.options, **committing}
+        return writer.format(self.file_format.name).options(**options)
 
 
 class Draft(Dataset):

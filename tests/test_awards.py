@@ -105,7 +105,8 @@ def test_nested_lists_menus_and_unclosed_tags():
         cells("div", segments, segments): [4, 4],
         "</div><UL><LI>ZQ 1, 5 miles<LI>ZQ 2, 2h, nonstop</UL>Earn 500 miles": [5, None],
     }
-    found = values(award_pages.extract_flights(pages(*layouts)), "fetch_id", "offer_seq", "miles_cost")
+    flights = award_pages.extract_flights(pages(*layouts))
+    found = values(flights, "fetch_id", "offer_seq", "miles_cost")
     for number, expected in enumerate(layouts.values()):
         assert [miles for fetch_id, _, miles in found if fetch_id == number] == expected
 

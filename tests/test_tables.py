@@ -12,7 +12,7 @@ from fareloom import session
 from fareloom.plans import analytics, backfills, pairing, reports, run_folders, search_run, storage
 from fareloom.schemas import LONG, TEXT, record
 from fareloom.sources import CSV
-from tests.rows import csv_rows, files_below, frame, leg, run, values, write_inputs
+from tests.rows import csv_rows, files_below, frame, leg, run, values, write_file, write_inputs
 
 NOTES = record(key=LONG, note=TEXT)
 
@@ -52,6 +52,14 @@ def test_an_unfinished_write_stays_invisible(outputs, kind, write):
     assert not list(Path(outputs.folder).glob("_draft*"))
 
 
+def test_the_finished_tasks_of_a_killed_append_never_come_to_count(outputs):
+    table = outputs.dataset("notes", NOTES)
+    left_over = Path(table.path, "_temporary/0/task_202603010000_0001_m_000000/part-0.parquet")
+    write_file(left_over, [{"key": 1, "note": "a"}], NOTES)
+    table.append_missing(notes((1, "a")), ["key"])
+    assert values(table.read()) == [(1, "a")]
+
+
 def test_a_new_version_leaves_a_reader_of_the_old_one_alone(outputs):
     table = outputs.versions("notes", NOTES)
     table.write(notes((1, "a")))
@@ -131,7 +139,8 @@ def test_overwriting_a_partition_of_a_draft_touches_no_earlier_file(spark, outpu
 def test_rewriting_a_run_leaves_the_files_of_the_others_alone(spark, tmp_path, outputs):
     def store(*rows, **options) -> list:
         data_dir = write_inputs(tmp_path / "in", stored_legs=rows, search_runs=[run(1), run(2)])
-        return values(storage.run_partitions(spark, data_dir, outputs.folder, **options), "price_sum")
+        inventory = storage.run_partitions(spark, data_dir, outputs.folder, **options)
+        return values(inventory, "price_sum")
 
     huge = [leg(leg_id, "return", 1, 2**63 - 1) for leg_id in (1, 2)]
     assert store(*huge, leg(3, "return", 1, 7, run_id=2)) == [None, 7]

@@ -35,14 +35,19 @@ def exclude_carriers(legs: DataFrame, carriers: Sequence[str]) -> DataFrame:
     return legs.where(~names_any(F.col("airline"), carriers))
 
 
-def stored_then_new(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """Stored and newly ingested legs together, with a ``leg_id`` that puts stored ones first."""
+def stored_then_new(stored: DataFrame, new: DataFrame, *of_new: str) -> DataFrame:
+    """Stored and newly ingested legs together, with a ``leg_id`` that puts stored ones first.
 
-    def numbered(legs: DataFrame, is_new: bool, number: str) -> DataFrame:
+    The columns ``of_new`` are kept too, and are null for the stored legs.
+    """
+
+    def numbered(legs: DataFrame, is_new: bool, number: str, *extra: str) -> DataFrame:
         leg_id = F.struct(F.lit(is_new).alias("is_new"), F.col(number).alias("number"))
-        return legs.select(*LEG_EXPORT.names, leg_id.alias("leg_id"))
+        return legs.select(*LEG_EXPORT.names, leg_id.alias("leg_id"), *extra)
 
-    return numbered(stored, False, "leg_id").unionByName(numbered(new, True, "offer_seq"))
+    return numbered(stored, False, "leg_id").unionByName(
+        numbered(new, True, "offer_seq", *of_new), allowMissingColumns=True
+    )
 
 
 def as_stored(

@@ -161,3 +161,9 @@ def test_components_of_a_long_path_a_star_and_loops(spark):
 def test_the_sample_corpus_matches_its_sql(spark, sample_dir):
     result = queries.duplicate_groups(spark, sample_dir).toArrow()
     assert_same_rows(result, run_sql(queries_sql.DUPLICATE_GROUPS, sample_dir))
+
+
+def test_the_default_threshold_loses_no_link_of_the_sample_corpus(spark, sample_dir):
+    result = near_duplicates.near_duplicate_groups(queries.documents(spark, sample_dir)).toArrow()
+    at_default = queries_sql.DUPLICATE_GROUPS.replace(">= 85 *", f">= {Forest().min_percent} *")
+    assert_same_rows(result, run_sql(at_default, sample_dir))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -82,7 +82,7 @@ def _messages(evidence: np.ndarray, restarts: np.ndarray, moves: np.ndarray) ->
 
 
 def fit_linear_chain(
-    batches: Sequence[tuple[Chains, np.ndarray]],
+    batches: Callable[[], Iterable[tuple[Chains, np.ndarray]]],
     n_features: int,
     n_labels: int,
     epochs: int = 3,
@@ -90,11 +90,12 @@ def fit_linear_chain(
 ) -> LinearChain:
     """Maximise the conditional likelihood of each batch's labels with AdaGrad.
 
-    Steps are damped for features that have hardly been seen, which keeps rare ones near 0.
+    The ``batches`` are made anew for each epoch, so that only one is held at a time. Steps are
+    damped for features that have hardly been seen, which keeps rare ones near 0.
     """
     model = LinearChain(np.zeros((n_features, n_labels), np.float32), np.zeros((n_labels,) * 2))
     weight_history, move_history = np.full_like(model.weights, 16), np.ones_like(model.transitions)
-    for chains, labels in [*batches] * epochs:
+    for chains, labels in (batch for _ in range(epochs) for batch in batches()):
         features, items = chains
         expected_moves = model.expected_transitions(chains)
         errors = np.eye(n_labels)[labels] - model.marginals(chains)

@@ -29,7 +29,7 @@ from fareloom.llm.arrays import (
     split_words,
 )
 from fareloom.llm.crf import Chains, LinearChain, fit_linear_chain
-from fareloom.llm.frames import seeded_sample
+from fareloom.llm.frames import WHITE_SPACE, seeded_sample
 from fareloom.llm.tasks import Columns, valid_text, with_computed
 
 UNDETERMINED = "und"
@@ -87,30 +87,28 @@ def train_language_model(
 
     Repeated rows count once. Without such rows the model knows no language.
     """
-    sample = _training_sample(docs, training).sort_by("draw")
-    if not len(sample):
+    runs = _shuffled_runs(_training_sample(docs, training), training).toArrow()
+    if not len(runs):
         return _blank_model()
-    languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
-    letters, items, _ = _lettered_words(sample["text"].combine_chunks())
-    word_labels, hashes = np.repeat(labels, items.lengths), _word_hashes(letters)
-    lexicons = [
-        _most_frequent(hashes[items.values[word_labels == label]], training.lexicon_size)
-        for label in range(len(languages))
-    ]
-    features = _features(letters, lexicons)
-
-    # The texts are cut at chance places, and all the runs are dealt out in a shuffled order.
-    chance = np.random.default_rng(training.seed)
-    cuts = np.flatnonzero(chance.random(len(items.values)) < 1 / training.words_per_run)
-    runs = Ragged(np.arange(len(items.values)), np.union1d(items.offsets, cuts))
-    order, batches = chance.permutation(len(runs.lengths)), []
-    for dealt in np.array_split(order, np.clip(len(order) // _RUNS_PER_BATCH, *_BATCHES)):
-        places, offsets = runs.take(dealt)
-        used, renumbered = np.unique(items.values[places], return_inverse=True)
-        sequences = Ragged(renumbered, np.append(offsets[::_RUNS_PER_SEQUENCE], offsets[-1]))
-        batches.append((Chains(features.take(used), sequences), word_labels[places]))
+    languages = sorted(runs["lang"].unique().to_pylist())
+    n_batches = np.clip(len(runs) // _RUNS_PER_BATCH, *_BATCHES)
+    size = max(-(-len(runs) // n_batches), _RUNS_PER_SEQUENCE)
+
+    def labelled_words() -> Iterator[tuple[Ragged, Ragged, np.ndarray]]:
+        for start in range(0, len(runs), size):
+            dealt = runs.slice(start, size)
+            letters, items, _ = _lettered_words(dealt["text"].combine_chunks())
+            labels = pc.index_in(dealt["lang"], pa.array(languages)).to_numpy()
+            yield letters, items, np.repeat(labels, items.lengths)
+
+    def batches() -> Iterator[tuple[Chains, np.ndarray]]:
+        for letters, (values, offsets), labels in labelled_words():
+            sequences = Ragged(values, np.append(offsets[::_RUNS_PER_SEQUENCE], offsets[-1]))
+            yield Chains(_features(letters, lexicons), sequences), labels
+
+    lexicons = _lexicons(labelled_words(), len(languages), training.lexicon_size)
     chain = fit_linear_chain(batches, (1 << _FEATURE_BITS) + len(languages), len(languages))
-    return LanguageModel(list(languages), lexicons, chain)
+    return LanguageModel(languages, lexicons, chain)
 
 
 def save_language_model(spark: SparkSession, model: LanguageModel, path: str) -> None:
@@ -168,10 +166,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _blank_model() -> LanguageModel:
-    return LanguageModel([], [], fit_linear_chain([], 0, 0))
+    return LanguageModel([], [], LinearChain(np.zeros((0, 0), np.float32), np.zeros((0, 0))))
 
 
-def _training_sample(docs: DataFrame, training: LanguageTraining) -> pa.Table:
+def _training_sample(docs: DataFrame, training: LanguageTraining) -> DataFrame:
     """Documents are chosen by their ids and sizes, so that only the chosen texts are shuffled."""
     usable = docs.select("doc_id", "lang", "text").dropna().where(F.col("text").rlike(r"\p{L}"))
     keys = usable.groupBy("doc_id", "lang").agg(F.max(F.octet_length("text")).alias("n_bytes"))
@@ -187,7 +185,18 @@ def _training_sample(docs: DataFrame, training: LanguageTraining) -> pa.Table:
         usable.join(F.broadcast(chosen), ["doc_id", "lang"])
         .groupBy("lang", "draw")
         .agg(F.min(valid_text()).alias("text"))
-        .toArrow()
+    )
+
+
+def _shuffled_runs(sample: DataFrame, training: LanguageTraining) -> DataFrame:
+    """Every word of the sample in a run of some chance length, and the runs in a chance order."""
+    length = 1 + training.words_per_run // 2 + F.col("draw") % training.words_per_run
+    pattern = F.format_string(f"(?:[^{WHITE_SPACE}]++[{WHITE_SPACE}]*+){{1,%d}}", length)
+    runs = F.posexplode(F.regexp_extract_all("text", pattern, 0)).alias("place", "text")
+    return (
+        sample.select("lang", "draw", runs)
+        .orderBy(F.xxhash64("lang", "draw", "place"))
+        .select("lang", "text")
     )
 
 
@@ -229,10 +238,19 @@ def _word_hashes(letters: Ragged) -> np.ndarray:
     return letters.having(scramble(placed)).reduce()
 
 
-def _most_frequent(hashes: np.ndarray, size: int) -> np.ndarray:
-    distinct, counts = np.unique(hashes, return_counts=True)
-    commonest = np.argsort(-counts, kind="stable")[:size]
-    return distinct[commonest[counts[commonest] > 1]]
+def _lexicons(labelled_words: Iterator[tuple], n_languages: int, size: int) -> list[np.ndarray]:
+    """The hashes of each language's most frequent words that occur more than once."""
+    tallies = [(np.zeros(0, np.uint64), np.zeros(0))] * n_languages
+    for letters, items, labels in labelled_words:
+        hashes = _word_hashes(letters)[items.values]
+        for label, (known, counts) in enumerate(tallies):
+            seen = hashes[labels == label]
+            distinct, places = np.unique(np.append(known, seen), return_inverse=True)
+            tallies[label] = distinct, np.bincount(places, np.append(counts, np.ones(len(seen))))
+    return [
+        distinct[np.argsort(-counts, kind="stable")[: min(size, (counts > 1).sum())]]
+        for distinct, counts in tallies
+    ]
 
 
 def _feature_kinds(letters: Ragged, lexicons: list[np.ndarray]) -> Iterator[tuple]:

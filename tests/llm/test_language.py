@@ -99,9 +99,17 @@ def test_a_script_without_spaces_is_not_outvoted_by_a_few_words(spark):
 
 def test_the_sample_is_bounded_by_leaving_out_rows_and_never_by_cutting_texts(spark):
     rows = [(n, f"{prose(n, 500)} {'long' * 100}", "ab"[n % 2]) for n in range(20)]
-    sample = language._training_sample(frame(spark, rows), LanguageTraining(max_bytes=14_000))
-    assert sorted(sample["lang"].to_pylist()) == ["a", "a", "b", "b"]
-    assert set(sample["text"].to_pylist()) < {text for _, text, _ in rows}
+    training = LanguageTraining(max_bytes=14_000)
+    sample = language._training_sample(frame(spark, rows), training)
+    texts = [row.text for row in sample.collect()]
+    assert sorted(row.lang for row in sample.collect()) == ["a", "a", "b", "b"]
+    assert set(texts) < {text for _, text, _ in rows}
+    runs = [row.text for row in language._shuffled_runs(sample, training).collect()]
+    assert sorted(" ".join(runs).split()) == sorted(" ".join(texts).split())
+
+
+def test_a_text_of_numbers_with_a_single_letter_can_be_trained_on(spark):
+    assert train_language_model(frame(spark, [(1, "1 " * 5_000 + "x", "aa")])).languages == ["aa"]
 
 
 def test_only_texts_without_a_letter_are_undetermined(spark, model):

@@ -1,8 +1,9 @@
 """A graph of nearest neighbours by cosine, refined by NN-descent (Dong, Charikar and Li, 2011).
 
 Every node keeps a short list of the best neighbours that it has met. The first meetings take place
-in the leaves of a few random-hyperplane orders. In each pass after that, a node introduces its
-neighbours to each other, as a neighbour's neighbour is likely to be a neighbour too.
+in the leaves of a few random-hyperplane orders, which are sorted without the vectors. In each pass
+after that, a node introduces its neighbours to each other, as a neighbour's neighbour is likely to
+be a neighbour too.
 
 A list that holds nothing but links is saturated: it may be hiding more, so it is doubled. A node
 that saturates the longest list is ``crowded``, and leaves the counting to :mod:`.crowds`.
@@ -27,6 +28,9 @@ from fareloom.operators.grouping import top_n
 from fareloom.session import scratch_table
 
 _PLANES = 64
+_SKETCH = ["sketch_0", "sketch_1"]
+_SKETCH_PLANES = _PLANES * len(_SKETCH)
+_DEVIATIONS = 5
 _MEETINGS = "node long, other long, cosine double"
 
 
@@ -59,6 +63,12 @@ class Descent:
         """The least cosine of a neighbour."""
         return math.cos(min(self.reach * math.acos(self.min_cosine), math.pi))
 
+    @property
+    def max_differing_sides(self) -> float:
+        """More of a sketch's planes than this all but never lie between two linked vectors."""
+        expected = _SKETCH_PLANES * math.acos(self.min_cosine) / math.pi
+        return expected + _DEVIATIONS * math.sqrt(expected * (1 - expected / _SKETCH_PLANES) + 1)
+
     def orders_for(self, n_nodes: int) -> int:
         """How many orders it takes to keep ``seed_chance`` among so many nodes."""
         cuts = 1 + math.log2(max(n_nodes / self.leaf_size, 1))
@@ -80,41 +90,51 @@ def build_graph(
     points: DataFrame, orders: range, descent: Descent, graph: Graph | None = None
 ) -> Graph:
     """Seed a graph of ``(node, vector)`` rows from ``orders``, or add to one, and let it settle."""
-    meetings = _meet_in_leaves(points, orders, descent)
+    guests = _in_leaves(points, orders, descent)
     while True:
-        graph = _updated(graph, scratch_table(meetings), descent)
+        graph = _updated(graph, _meet(scratch_table(guests), points, descent), descent)
         new_link = F.col("fresh") & (F.col("cosine") >= descent.min_cosine)
         many_new = F.avg(F.col("fresh").cast("int")) > descent.settled_share
         if not graph.lists.agg(F.bool_or(new_link) | many_new).first()[0]:
             return graph
-        meetings = _meet_at_hubs(points, graph.lists, descent)
+        guests = _around_hubs(graph.lists, descent)
 
 
-def _meet_in_leaves(points: DataFrame, orders: range, descent: Descent) -> DataFrame:
-    """Sort by the sides of random planes, and cut each order into leaves of equal size.
+def _in_leaves(points: DataFrame, orders: range, descent: Descent) -> DataFrame:
+    """Sort by the sides of random planes, cut each order into leaves, and say who is to meet there.
 
-    So leaves go as deep as the density around them asks, and no crowd of copies fills one task.
+    Leaves are of equal size, so they go as deep as the density around them asks, and no crowd of
+    copies fills one task. A node whose sketch rules out a link with all of its leaf stays away.
     """
+    paths = [f"path_{order}" for order in orders]
 
     def sign(chunk: pa.RecordBatch) -> Columns:
-        directions, paths = as_directions(chunk["vector"]), {}
-        for order in orders:
-            chance = np.random.default_rng([descent.seed, order])
+        directions, signs = as_directions(chunk["vector"]), {}
+        for number, name in enumerate(_SKETCH + paths):
+            chance = np.random.default_rng([descent.seed, orders.start, number])
             sides = directions @ chance.standard_normal((directions.shape[1], _PLANES)) > 0
-            paths[f"path_{order}"] = np.packbits(sides).view(">i8").astype(np.int64)
-        return paths
+            signs[name] = np.packbits(sides).view(">i8").astype(np.int64)
+        return signs
 
-    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    def invite(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for leaf in _leaves(batches, descent.leaf_size):
-            nodes = leaf["node"].to_numpy()
-            bars = np.full(len(nodes), descent.floor)
-            yield _as_columns([_meetings(nodes, as_directions(leaf["vector"]), bars, descent)])
-
-    ddl = ", ".join(f"path_{order} long" for order in orders)
-    paths = F.posexplode(F.array(*[f"path_{order}" for order in orders])).alias("order", "path")
-    placed = with_computed(points, sign, ddl, F.col("vector")).select("node", "vector", paths)
-    in_order = placed.orderBy("order", "path", F.xxhash64("node", "path", "order"))
-    return map_partitions(in_order.drop("path"), meet, _MEETINGS)
+            sketches = np.column_stack([leaf[name].to_numpy() for name in _SKETCH])
+            sides = np.unpackbits(sketches.view(np.uint8), axis=1) * np.float32(2) - 1
+            agreement = sides @ sides.T
+            np.fill_diagonal(agreement, -np.inf)
+            differing = (_SKETCH_PLANES - agreement.max(axis=1)) / 2
+            guests = leaf.filter(differing <= descent.max_differing_sides)
+            first = np.full(len(guests), leaf["node"][0].as_py())
+            yield {"order": guests["order"], "leaf": first, "node": guests["node"]}
+
+    ddl = ", ".join(f"{name} long" for name in _SKETCH + paths)
+    in_order = (
+        with_computed(points, sign, ddl, F.col("vector"))
+        .select("node", *_SKETCH, F.posexplode(F.array(*paths)).alias("order", "path"))
+        .orderBy("order", "path", F.xxhash64("node", "path", "order"))
+    )
+    invited = map_partitions(in_order.drop("path"), invite, "order int, leaf long, node long")
+    return invited.withColumn("bar", F.lit(descent.floor))
 
 
 def _leaves(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -133,8 +153,8 @@ def _leaves(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
     yield from waiting
 
 
-def _meet_at_hubs(points: DataFrame, lists: DataFrame, descent: Descent) -> DataFrame:
-    """Join each hub's list with a sample of the nodes that list the hub, if any of them is new."""
+def _around_hubs(lists: DataFrame, descent: Descent) -> DataFrame:
+    """Each hub's list and a sample of the nodes that list the hub, if any of them is new."""
     seeking = ~F.col("crowded")
     listed = lists.select(F.col("node").alias("hub"), "other", "fresh", seeking, F.lit(True))
     listing = lists.where(seeking).select("other", "node", "fresh", seeking, F.lit(False))
@@ -148,7 +168,7 @@ def _meet_at_hubs(points: DataFrame, lists: DataFrame, descent: Descent) -> Data
     preference = [F.desc("listed"), F.desc("fresh"), F.xxhash64("hub", "node")]
     hub = Window.partitionBy("hub")
     worthwhile = F.bool_or("fresh").over(hub) & F.bool_or("seeking").over(hub)
-    guests = scratch_table(
+    return (
         top_n(around, ["hub"], preference, 2 * descent.max_neighbours)
         .withColumn("worthwhile", worthwhile & (F.count("*").over(hub) > 1))
         .where("worthwhile")
@@ -156,6 +176,10 @@ def _meet_at_hubs(points: DataFrame, lists: DataFrame, descent: Descent) -> Data
         .select("hub", "node", F.coalesce("bar", F.lit(descent.floor)).alias("bar"))
     )
 
+
+def _meet(guests: DataFrame, points: DataFrame, descent: Descent) -> DataFrame:
+    """Compare the vectors of each party of ``guests``: a ``node``, its ``bar`` and a place."""
+
     def meet(chunk: pa.RecordBatch) -> Columns:
         met = pa.RecordBatch.from_struct_array(chunk["guests"].values)
         nodes, bars = met["node"].to_numpy(), met["bar"].to_numpy()
@@ -164,7 +188,8 @@ def _meet_at_hubs(points: DataFrame, lists: DataFrame, descent: Descent) -> Data
         return _as_columns(_meetings(nodes[p], directions[p], bars[p], descent) for p in parties)
 
     party = F.collect_list(F.struct("node", "bar", "vector")).alias("guests")
-    return map_chunks(guests.join(points, "node").groupBy("hub").agg(party), meet, _MEETINGS)
+    parties = guests.join(points, "node").groupBy(*guests.drop("node", "bar").columns).agg(party)
+    return scratch_table(map_chunks(parties, meet, _MEETINGS))
 
 
 def _meetings(

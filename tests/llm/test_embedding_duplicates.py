@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import math
 from dataclasses import replace
 
 import numpy as np
@@ -68,6 +69,13 @@ def test_the_threshold_is_judged_in_double_precision(spark):
     assert groups(spark, np.array(vectors).tolist())["n_links"] == [1, 1, 0]
 
 
+@pytest.mark.parametrize("min_cosine", [0.5, 0.8, 0.95, 0.99, 0.9999])
+def test_sketches_all_but_never_rule_out_a_link(min_cosine):
+    apart = math.acos(min_cosine) / math.pi
+    too_many = range(math.floor(Descent(min_cosine).max_differing_sides) + 1, 129)
+    assert sum(math.comb(128, n) * apart**n * (1 - apart) ** (128 - n) for n in too_many) < 1e-5
+
+
 def test_the_descent_finds_the_links_that_no_leaf_held(spark):
     sphere = unit(np.random.default_rng(0).standard_normal((1_000, 4)))
     true_links = sum(by_comparing_all_pairs(sphere)[0])

@@ -20,6 +20,7 @@ from fareloom.schemas import (
 from fareloom.session import checkpoint, scratch_table
 from fareloom.settings import DEFAULTS, Settings
 from fareloom.sources import CSV, Inputs, Outputs
+from fareloom.sources.merged import follow_stored
 
 OUTCOME = record(fetch_id=LONG, outcome=TEXT, offer_count=LONG, kept_count=LONG, best_miles=LONG)
 FAILED_PAGES = record(run_id=LONG, destination=TEXT, flight_date=DATE, error_text=TEXT)
@@ -105,22 +106,20 @@ def merge_award_offers(
     """Add newly extracted award offers to the stored ones, and rank each run's deals over both.
 
     ``award_offers.parquet`` in the output folder holds the merged rows and no others, so the folder
-    can be the input of ``award_deals`` and the other award jobs. Merging again adds nothing.
+    can be the input of ``award_deals`` and the other award jobs. Merging again adds nothing, also
+    with the merged table as the input.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     store = AwardStore(inputs, outputs, settings)
     store.ingest()
     merged = outputs.dataset("award_offers.parquet", MERGED_OFFERS)
-    provenance = {"source": F.lit("stored"), "source_id": F.col("award_id"), "offer_seq": F.lit(0)}
-    earlier = inputs.award_offers.withColumns(provenance)
-    # Offers stored since the last merge may hold ids that it gave away, so it starts over.
-    if not earlier.join(merged.read(), ["source", "source_id"], "left_anti").isEmpty():
-        merged.replace(earlier)
+    earlier = inputs.read_if_there("award_offers", MERGED_OFFERS)
+    follow_stored(merged, earlier, "award_id", "offer_seq")
     known = merged.read().where("source = 'new'").withColumnRenamed("source_id", "fetch_id")
     pending = ledger.pending_searches(store.handled.read(), inputs.ledger)
     due = store.extracted.read().join(pending, "fetch_id", "left_semi")
     fresh = scratch_table(due.join(known, list(awards.EXTRACTED_ORDER), "left_anti"))
-    if not fresh.isEmpty() or not merged.exists():
+    if not fresh.isEmpty():
         added = store.as_stored(fresh, merged.read())
         merged.append(added.withColumns({"source": F.lit("new"), "source_id": F.col("fetch_id")}))
     return awards.with_deal_rank(merged.read(), settings)

@@ -14,6 +14,7 @@ from fareloom.session import checkpoint, no_rows, scratch_scope, scratch_table,
 from fareloom.settings import DEFAULTS, Settings
 from fareloom.sources import CSV, Dataset, Inputs, Outputs
 from fareloom.sources.archive_folders import read_run_folders
+from fareloom.sources.merged import follow_stored
 
 # Where a leg of the merged table comes from.
 PROVENANCE = record(source=TEXT, source_id=LONG, line_no=LONG)
@@ -162,14 +163,7 @@ def import_archived_runs(
 
 
 def _import_legs(merged: Dataset, inputs: Inputs, archived: DataFrame) -> None:
-    earlier = (
-        inputs.read_if_there("stored_legs", MERGED_LEGS)
-        .withColumn("source_id", F.coalesce("source_id", "leg_id"))
-        .fillna({"source": "stored", "line_no": 0})
-    )
-    # Legs stored since the last import may hold ids that it gave away, so it starts over.
-    if not merged.exists() or not earlier.join(merged.read(), PROVENANCE.names, "anti").isEmpty():
-        merged.replace(earlier)
+    follow_stored(merged, inputs.read_if_there("stored_legs", MERGED_LEGS), "leg_id", "line_no")
     runs = inputs.runs.select("run_id", "origin", F.col("started_at").alias("saved_at"))
     missing = scratch_table(
         archived.withColumns({"source": F.lit("archived"), "source_id": F.col("file_id")})

@@ -126,6 +126,7 @@ def _load(inputs: Inputs, options: argparse.Namespace) -> None:
         load_run_folders(inputs, options.run_folders)
     else:
         outputs = Outputs(inputs.spark, options.session)
+        backfills.hand_over_streamed(inputs, outputs)
         list_destinations(inputs, outputs.dataset("destinations.parquet", DESTINATIONS).read())
         search_run.SearchStore(inputs, outputs).hand_over()
         award_search.AwardStore(inputs, outputs).hand_over()

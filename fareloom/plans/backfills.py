@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fareloom.plans.coverage import needed_searches
 from fareloom.settings import DEFAULTS, Settings
 from fareloom.sources import Inputs, Outputs
+from fareloom.sources.folders import exists
 from fareloom.streaming.awards import AwardMatching
 from fareloom.streaming.backfill import backfill
 from fareloom.streaming.legs import CityDeals, PriceDropAlerts, SearchSummaries
@@ -40,6 +41,12 @@ def stream_ingest_legs(
     return backfill(job, inputs, batches, in_place)
 
 
+def hand_over_streamed(inputs: Inputs, outputs: Outputs) -> None:
+    """Add what :func:`stream_ingest_legs` has found in ``outputs``, if any, to the input tables."""
+    if exists(inputs.spark, outputs.path(f"streams/{LegIngest.name}")):
+        LegIngest(outputs, inputs.destinations).hand_over(inputs)
+
+
 def stream_skip_completed(
     spark: SparkSession,
     data_dir: str,

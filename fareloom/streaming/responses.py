@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import ArrayType
 
 from fareloom.operators.ledger import EMPTY, ERROR, OK, pending_searches
+from fareloom.operators.legs import as_stored
 from fareloom.operators.offers import legs_of
 from fareloom.operators.responses import (
     classify_responses,
@@ -32,9 +33,9 @@ from fareloom.schemas import (
     only,
     record,
 )
-from fareloom.session import together
+from fareloom.session import scratch_scope, scratch_table, together
 from fareloom.settings import DEFAULTS, Settings
-from fareloom.sources import Outputs
+from fareloom.sources import Inputs, Outputs
 from fareloom.streaming.job import StreamJob, UpdatingJob, computed_once
 from fareloom.streaming.live_table import LiveTable
 
@@ -62,18 +63,20 @@ class LegIngest(UpdatingJob):
     def __init__(self, outputs: Outputs, destinations: DataFrame, settings: Settings = DEFAULTS):
         super().__init__(outputs, settings)
         self.destinations = destinations
-        outcomes = record(LEDGER, attempt=INT, response_id=LONG, error_text=TEXT, failed_at=INSTANT)
+        deciding = record(attempt=INT, response_id=LONG, fetched_at=INSTANT)
+        outcomes = record(LEDGER, deciding, error_text=TEXT, failed_at=INSTANT)
         self.ledger = LiveTable(outputs, "live_ledger", outcomes, SEARCH)
         self.table = LiveTable(outputs, "live_legs", record(NEW_LEGS, response_id=LONG), SEARCH)
 
     def changes(self, responses: DataFrame) -> DataFrame:
         # On a stream this is the time of the batch, and it stays the same when that is replayed.
         now, is_good = F.current_timestamp(), F.col("status") == OK
-        placing = F.when(is_good, F.struct("attempt", "response_id", "arrived_at"))
+        placing = F.when(is_good, F.struct("attempt", "response_id", "arrived_at", "answered_at"))
         best, worst = F.min(placing), F.max(placing)
         outcomes = search_outcomes(
-            responses.withColumn("arrived_at", now),
+            responses.withColumns({"arrived_at": now, "answered_at": F.col("fetched_at")}),
             self.settings,
+            best["answered_at"].alias("fetched_at"),
             (best["arrived_at"] == now).alias("just_chosen"),
             (best["response_id"] != worst["response_id"]).alias("has_rival"),
         )
@@ -110,11 +113,34 @@ class LegIngest(UpdatingJob):
         """The searches that have only failed so far, with their last message."""
         return self.ledger.current().where(is_failure()).select(*FAILURES.names)
 
+    @scratch_scope()
+    def hand_over(self, inputs: Inputs) -> None:
+        """Append the legs and finished searches to the input tables, where all jobs see them.
+
+        As in the fare search, a search that those tables have finished keeps the legs it has,
+        unless it was only ever empty or failed. Searches of unlisted runs or destinations stay
+        here. The ledger is written last, so this can be stopped and repeated at any time.
+        """
+        outcomes, legs = self.ledger.current().dropna(subset="status"), self.table.current()
+        if self.ledger.versions.last() != self.table.versions.last():
+            raise RuntimeError("A batch is half published: let the stream finish it first")
+        settled = inputs.ledger.where(F.isnull("status") | ~F.col("status").isin(EMPTY, ERROR))
+        due = scratch_table(
+            pending_searches(outcomes, settled)
+            .join(inputs.ledger.distinct(), LEDGER.names, "left_anti")
+            .join(inputs.runs, "run_id", "left_semi")
+            .join(self.destinations, "destination", "left_semi")
+        )
+        if not due.isEmpty():
+            inputs.append("stored_legs", as_stored(legs, due, inputs.runs, inputs.legs))
+            inputs.append("progress_keys", due.select(*LEDGER.names))
+
 
 class FirstResponses(StreamJob):
     """Passes on one good response for each search that ``ledger`` does not hold, and no more.
 
-    Nothing passed on is ever taken back, so Spark's own file sink appends it exactly once.
+    Nothing passed on is ever taken back, so Spark's own file sink appends it exactly once. Spark
+    lists the files of ``ledger`` only once, so entries added later count from the next start on.
     """
 
     name = "first_responses"

@@ -9,9 +9,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrameReader
 
-from fareloom import schemas
-from fareloom.plans import backfills, backfills_sql
-from fareloom.sources import Outputs
+from fareloom import cli, schemas
+from fareloom.plans import backfills, backfills_sql, coverage, pairing
+from fareloom.sources import Inputs, Outputs
 from fareloom.streaming.awards import AwardMatching
 from fareloom.streaming.backfill import file_stream
 from fareloom.streaming.legs import CityDeals, PriceDropAlerts, SearchSummaries
@@ -32,11 +32,13 @@ from tests.rows import (
     leg,
     offer,
     response,
+    run,
     search,
     values,
     write_file,
+    write_inputs,
 )
-from tests.stopping import fail_writes
+from tests.stopping import fail_writes, stop_before_writing
 
 RUNS = range(30)
 
@@ -101,6 +103,46 @@ def test_a_stop_between_the_legs_and_the_ledger_doubles_nothing(
     assert values(published, "batch_id", "price") == [(0, 9), (1, 1)]
 
 
+def test_streamed_legs_are_paired_and_not_planned_again(spark, tmp_path, outputs):
+    landed = [response(1, [offer("$327")]), response(2, [offer("$350")], direction="return", day=5)]
+    tables = {"destinations": DESTINATIONS, "search_runs": [run()], "search_responses": landed}
+    data_dir = write_inputs(tmp_path / "in", as_folders=True, **tables)
+    backfills.stream_ingest_legs(spark, data_dir, outputs.folder, in_place=True)
+    command = ["load", "--input", data_dir, "--session", outputs.folder]
+    cli.main(command)
+    assert values(pairing.top_trips(spark, data_dir), "total_price") == [677]
+    assert coverage.pending_searches(spark, data_dir).count() == 10 - 2
+    before = files_below(data_dir)
+    cli.main(command)
+    assert files_below(data_dir) == before
+
+
+def test_a_hand_over_takes_only_open_searches_and_survives_stops(spark, tmp_path, outputs):
+    finished = [search(day=2, status="ok"), search(day=3)]
+    tables = {"destinations": DESTINATIONS, "search_runs": [run()], "progress_keys": finished}
+    inputs = Inputs(spark, write_inputs(tmp_path / "in", as_folders=True, **tables))
+    job = LegIngest(outputs, inputs.destinations)
+    first = [response(day, [offer(f"${day}")], day=day, attempt=2) for day in (1, 2, 3)]
+    unlisted = [response(5, [offer()], run_id=2), response(6, [offer()], destination="LIS")]
+    feed(job, [*first, *unlisted, response(4, None, day=4, error_text="")])
+    for name in ("stored_legs.parquet", "progress_keys.parquet"):
+        stop_before_writing(name, job.hand_over, inputs)
+    job.hand_over(inputs)
+    assert values(inputs.legs, "price") == [1]
+
+    late = [response(7, [offer("$7")]), response(8, [offer("$8")], day=4, attempt=2)]
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
+        fail_writes(patch, "live_legs_changes")
+        feed(job, late)
+    with pytest.raises(RuntimeError, match="half published"):
+        job.hand_over(inputs)
+    feed(job, late)
+    job.hand_over(inputs)
+    stored = values(inputs.legs, "leg_id", "price", "origin", "saved_at")
+    assert stored == [(1, 1, "BOS", at(minutes=1)), (2, 8, "BOS", at(minutes=8))]
+    assert values(inputs.ledger, "status") == [None, "error", "ok", "ok", "ok"]
+
+
 def test_each_unfinished_search_is_passed_on_once(outputs):
     job = FirstResponses(outputs, frame([search(day=3)], schemas.LEDGER))
     first = [response(5, [offer()] * 2), response(6, [], day=2), response(7, [offer()], day=3)]
@@ -280,8 +322,8 @@ def test_a_batch_reads_no_output_and_writes_only_what_it_touches(
     for number in range(batches):
         # Each batch brings a new run on a new route, and a late row for an old one.
         rows = [
-            response(row_id, [offer()]) | leg(row_id, "return", 1, 9, run_id=run, origin=f"A{run}")
-            for row_id, run in enumerate([RUNS[number], RUNS[number // 3]], 2 * number)
+            response(row_id, [offer()]) | leg(row_id, "return", 1, 9, run_id=own, origin=f"A{own}")
+            for row_id, own in enumerate([RUNS[number], RUNS[number // 3]], 2 * number)
         ]
         write_file(tmp_path / "in" / f"{number}.parquet", rows, schema)
 
@@ -297,4 +339,4 @@ def test_a_batch_reads_no_output_and_writes_only_what_it_touches(
 
 
 def searches_of_all_runs():
-    return frame([search(run_id=run) for run in RUNS], schemas.LEDGER)
+    return frame([search(run_id=run_id) for run_id in RUNS], schemas.LEDGER)

@@ -1,8 +1,10 @@
 """Exact link counts among vectors that have too many links to list.
 
-Two vectors within half the angle of a link from one centre are linked, by the triangle inequality.
-So the core of a crowd is counted without comparing its members at all, however many they are. Only
-the strays outside it are compared with the rest, in tiles, and a tile returns counts, not pairs.
+A crowd gets a centre for each family in a sample of it, and every member goes to the nearest. Those
+within half the angle of a link form the centre's core, and the others its shell. Each such cell is
+a ball, so the triangle inequality often shows that two cells are linked throughout, as a core is
+with itself, or not at all. They are then counted without comparing any members, however many they
+are. Only the other cells are compared, in tiles, and a tile returns counts, not pairs.
 """
 
 from __future__ import annotations
@@ -11,8 +13,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareloom.llm.arrays import Ragged, offsets_of
@@ -21,9 +22,15 @@ from fareloom.llm.vectors import as_directions, as_vectors
 from fareloom.operators.grouping import join_group_figures, spread, top_n
 from fareloom.session import scratch_table
 
-# Any centre gives exact counts; a good one only leaves fewer strays.
+# Any centres give exact counts; good ones only leave less to compare. This also bounds them.
 _CENTRE_SAMPLE = 64
-_ROUNDING = 1e-12
+_MAX_CELLS = 2 * _CENTRE_SAMPLE
+# An angle near zero has only half the digits of its cosine.
+_ROUNDING = 1e-6
+_CELLS = (
+    "crowd long, cell int, n_blocks long, certain long, in_itself boolean, "
+    "rivals array<struct<rival: int, rival_blocks: long>>"
+)
 
 
 def links_within_crowds(members: DataFrame, min_cosine: float, tile_size: int) -> DataFrame:
@@ -31,63 +38,139 @@ def links_within_crowds(members: DataFrame, min_cosine: float, tile_size: int) -
 
     A node's rows add up to the weight of the others in its crowd that it is linked with.
     """
-    placed = scratch_table(_with_core(members, min_cosine))
-    sizes = placed.groupBy("crowd").agg(
-        F.sum(F.when(F.col("in_core"), F.col("weight"))).alias("core_weight"),
-        F.ceil(F.count_if(~F.col("in_core")) / tile_size).alias("n_rows"),
-        F.ceil(F.count("*") / tile_size).alias("n_columns"),
+    angle = math.acos(min_cosine)
+    centres = scratch_table(_centres(members, angle, tile_size))
+    placed = scratch_table(_in_cells(members, centres, angle))
+    cells = scratch_table(_related_cells(placed, centres, angle, tile_size))
+    related = join_group_figures(placed, cells, ["crowd", "cell"])
+    own = F.col("weight") * F.col("in_itself").cast("long")
+    return _compared(related, min_cosine).union(related.select("node", F.col("certain") - own))
+
+
+def _direction_lists(lists: pa.Array) -> Ragged:
+    return Ragged(as_directions(lists.flatten()), offsets_of(lists.value_lengths().to_numpy()))
+
+
+def _centres(members: DataFrame, angle: float, tile_size: int) -> DataFrame:
+    """Each crowd's ``centres``: no more than its blocks, since a cell is at least one block."""
+
+    def choose(chunk: pa.RecordBatch) -> Columns:
+        crowds = zip(_direction_lists(chunk["sample"]).rows(), chunk["n_blocks"].to_pylist())
+        chosen = [_covering(sample, angle, n_blocks) for sample, n_blocks in crowds]
+        offsets, centres = offsets_of(list(map(len, chosen))), as_vectors(np.concatenate(chosen))
+        return {"crowd": chunk["crowd"], "centres": pa.LargeListArray.from_arrays(offsets, centres)}
+
+    sized = join_group_figures(members, members.groupBy("crowd").count(), ["crowd"])
+    # Thinned first, or the task of a large crowd would get a whole sample from every partition.
+    thinned = sized.where(F.pmod(F.xxhash64("node"), "count") < 2 * _CENTRE_SAMPLE)
+    samples = (
+        top_n(thinned, ["crowd"], [F.xxhash64("node"), "node"], _CENTRE_SAMPLE)
+        .groupBy("crowd", F.ceil(F.col("count") / tile_size).alias("n_blocks"))
+        .agg(F.sort_array(F.collect_list("vector")).alias("sample"))
     )
-    sized = join_group_figures(placed, sizes, ["crowd"])
-    in_cores = sized.where("in_core").select("node", F.col("core_weight") - F.col("weight"))
-    return _links_of_strays(sized.where("n_rows > 0"), min_cosine).union(in_cores)
+    return map_chunks(samples, choose, "crowd long, centres array<array<double>>")
 
 
-def _with_core(members: DataFrame, min_cosine: float) -> DataFrame:
-    def average(chunk: pa.RecordBatch) -> Columns:
-        offsets = offsets_of(pc.list_value_length(chunk["sample"]).to_numpy())
-        sums = Ragged(as_directions(chunk["sample"].flatten()), offsets).reduce()
-        return {"crowd": chunk["crowd"], "centre": as_vectors(sums)}
+def _covering(sample: np.ndarray, angle: float, limit: int) -> np.ndarray:
+    """Greedily, those means of a vector's neighbours in whose cores the rest lie deepest.
 
-    def place(chunk: pa.RecordBatch) -> Columns:
-        own, centres = as_directions(chunk["vector"]), as_directions(chunk["centre"])
-        width = min(own.shape[1], centres.shape[1])
-        cosines = (own[:, :width] * centres[:, :width]).sum(axis=1)
-        return {"in_core": cosines >= math.cos(math.acos(min_cosine) / 2) + _ROUNDING}
-
-    sampled = top_n(members, ["crowd"], [F.xxhash64("node"), "node"], _CENTRE_SAMPLE)
-    samples = sampled.groupBy("crowd").agg(F.sort_array(F.collect_list("vector")).alias("sample"))
-    centres = map_chunks(samples, average, "crowd long, centre array<double>")
-    centred = join_group_figures(members, centres, ["crowd"])
-    inputs = F.col("vector"), F.col("centre")
-    return with_computed(centred, place, "in_core boolean", *inputs).drop("centre")
+    Depth counts and not number, so two tight families get a centre each, not one between them.
+    """
+    cosines = sample @ sample.T
+    np.fill_diagonal(cosines, 1)
+    means = np.concatenate([cosines >= math.cos(angle), cosines >= math.cos(angle / 2)]) @ sample
+    means /= np.linalg.norm(means, axis=1, keepdims=True)
+    depths, chosen = (angle / 2 - _angles(means @ sample.T)).clip(min=0), []
+    # A lone vector lies half the angle deep in its own core, and is worth no centre.
+    while not chosen or (len(chosen) < limit and depths.sum(axis=1).max() > 0.75 * angle):
+        chosen.append(depths.sum(axis=1).argmax())
+        depths = depths[:, depths[chosen[-1]] == 0]
+    return means[chosen]
+
+
+def _angles(cosines: np.ndarray) -> np.ndarray:
+    return np.arccos(cosines.clip(-1, 1))
 
 
-def _links_of_strays(members: DataFrame, min_cosine: float) -> DataFrame:
-    """A tile compares one block of a crowd's strays with one block of all its members."""
+def _in_cells(members: DataFrame, centres: DataFrame, angle: float) -> DataFrame:
+    """Add the angle to the nearest centre as ``offset``, and the ``cell``: odd ones are shells."""
 
-    def own(blocks: str) -> Column:
-        return F.pmod(F.xxhash64("node"), F.col(blocks))
+    def place(chunk: pa.RecordBatch) -> Columns:
+        choices = _direction_lists(chunk["centres"])
+        own = as_directions(chunk["vector"])[choices.owners(), : choices.values.shape[1]]
+        cosines = np.full((len(chunk), choices.lengths.max()), -np.inf)
+        products = own * choices.values[:, : own.shape[1]]
+        cosines[choices.owners(), choices.places()] = products.sum(axis=1)
+        offset = _angles(cosines.max(axis=1))
+        in_shell = offset > angle / 2 - _ROUNDING
+        return {"cell": 2 * cosines.argmax(axis=1) + in_shell, "offset": offset}
 
-    def every(blocks: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
+    centred = join_group_figures(members, centres, ["crowd"])
+    inputs = F.col("vector"), F.col("centres")
+    return with_computed(centred, place, "cell int, offset double", *inputs).drop("centres")
+
+
+def _related_cells(
+    placed: DataFrame, centres: DataFrame, angle: float, tile_size: int
+) -> DataFrame:
+    """For each cell, the weight that it is ``certain`` to link with, and its open ``rivals``."""
+
+    def relate(chunk: pa.RecordBatch) -> Columns:
+        rows, crowds = [], chunk.select(["crowd", "cells"]).to_pylist()
+        for crowd, directions in zip(crowds, _direction_lists(chunk["centres"]).rows()):
+            figures = zip(*[cell.values() for cell in crowd["cells"]])
+            cell, n_blocks, weight, radius = map(np.array, figures)
+            around = directions[cell // 2]
+            apart = _angles(around @ around.T)
+            # Both cells of a pair must come to the same verdict, whatever the rounding.
+            beyond = np.maximum(apart, apart.T) - angle
+            doubt = np.add.outer(radius, radius) + _ROUNDING
+            rows += [
+                {
+                    "crowd": crowd["crowd"],
+                    "cell": cell[at],
+                    "n_blocks": n_blocks[at],
+                    "certain": weight[certain].sum(),
+                    "in_itself": certain[at],
+                    "rivals": [
+                        {"rival": cell[other], "rival_blocks": n_blocks[other]}
+                        for other in np.flatnonzero(np.abs(beyond[at]) <= doubt[at])
+                    ],
+                }
+                for at, certain in enumerate(beyond < -doubt)
+            ]
+        return {name: [row[name] for row in rows] for name in rows[0]}
+
+    sizes = placed.groupBy("crowd", "cell").agg(
+        F.ceil(F.count("*") / tile_size).alias("n_blocks"),
+        F.sum("weight").alias("weight"),
+        F.max("offset").alias("radius"),
+    )
+    cells = F.collect_list(F.struct("cell", "n_blocks", "weight", "radius")).alias("cells")
+    return map_chunks(sizes.groupBy("crowd").agg(cells).join(centres, "crowd"), relate, _CELLS)
 
-    def dealt(rows: DataFrame, asks: bool, row: Column, column: Column) -> DataFrame:
-        tile = [row.alias("row"), column.alias("column"), F.lit(asks).alias("asks")]
-        return rows.select("crowd", "node", "weight", "vector", "in_core", *tile)
+
+def _compared(members: DataFrame, min_cosine: float) -> DataFrame:
+    """A tile compares a block of a cell with itself, or with another block of one of its rivals."""
 
     def count(tile: pa.Table) -> pa.Table:
-        asks, in_core, weight = (tile[name].to_numpy() for name in ("asks", "in_core", "weight"))
-        nodes, directions = tile["node"].to_numpy(), as_directions(tile["vector"].combine_chunks())
-        linked = directions[asks] @ directions[~asks].T >= min_cosine
-        linked &= nodes[asks, None] != nodes[~asks]
+        nodes, weight, block = (tile[name].to_numpy() for name in ("node", "weight", "block"))
+        directions = as_directions(tile["vector"].combine_chunks())
+        left, right = (block == tile[side][0].as_py() for side in ("row", "column"))
+        linked = directions[left] @ directions[right].T >= min_cosine
+        linked &= nodes[left, None] != nodes[right]
         links = np.zeros(len(tile), np.int64)
-        links[asks] = linked @ weight[~asks]
-        # A stray gets all its links where it asks.
-        links[~asks] = (weight[asks] @ linked) * in_core[~asks]
+        links[left], links[right] = linked @ weight[right], weight[left] @ linked
         return pa.table({"node": nodes, "links": links}).filter(links > 0)
 
-    asking = dealt(members.where(~F.col("in_core")), True, own("n_rows"), every("n_columns"))
-    asked = dealt(members, False, every("n_rows"), own("n_columns"))
+    own = F.pmod(F.xxhash64("node"), F.col("n_blocks")) * _MAX_CELLS + F.col("cell")
+    other = F.col("part") * _MAX_CELLS + F.col("rival")
+    sides = {"block": own, "row": F.least(own, other), "column": F.greatest(own, other)}
+    dealt = (
+        members.select("*", F.inline("rivals"))
+        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("rival_blocks") - 1)))
+        .withColumns(sides)
+        .select("crowd", "node", "weight", "vector", *sides)
+    )
     tile = ["crowd", "row", "column"]
-    tiles = spread(asking.union(asked), *tile).groupBy(*tile)
-    return tiles.applyInArrow(count, "node long, links long")
+    return spread(dealt, *tile).groupBy(*tile).applyInArrow(count, "node long, links long")

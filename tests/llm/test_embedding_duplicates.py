@@ -6,7 +6,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from fareloom.llm import embedding_duplicates
+from fareloom.llm import crowds, embedding_duplicates
 from fareloom.llm.crowds import links_within_crowds
 from fareloom.llm.embedding_duplicates import drop_embedding_duplicates, embedding_duplicate_groups
 from fareloom.llm.neighbour_graph import Descent, build_graph
@@ -122,6 +122,37 @@ def test_crowds_are_counted_exactly_over_many_tiles(spark):
     assert [found.get(node, 0) for node in range(120)] == expected.tolist()
 
 
+def along_a_circle(degrees: np.ndarray) -> np.ndarray:
+    turns, noise = np.radians(degrees), np.random.default_rng(0).standard_normal((len(degrees), 3))
+    return np.column_stack([np.cos(turns), np.sin(turns), 0 * turns]) + 1e-4 * noise
+
+
+@pytest.mark.parametrize(
+    "degrees, max_share",
+    [
+        (np.repeat([0, 15, 30], [400, 1, 400]), 0.01),
+        (np.repeat([0, 16], [700, 100]), 0),
+        (np.repeat([0, 15, 30, 45, 60], 160), 0),
+        (np.linspace(0, 359, 800), 0.35),
+    ],
+    ids=["bridged families", "unequal families", "chained families", "ring"],
+)
+def test_little_of_a_crowd_of_several_families_is_compared(spark, monkeypatch, degrees, max_share):
+    def counting(members, min_cosine):
+        cells = members.groupBy("cell", "rivals.rival").count().collect()
+        sizes = {cell: size for cell, _, size in cells}
+        pairs.extend(size * sizes[rival] for _, rivals, size in cells for rival in rivals)
+        return compared(members, min_cosine)
+
+    pairs, compared, vectors = [], crowds._compared, along_a_circle(degrees)
+    monkeypatch.setattr(crowds, "_compared", counting)
+    rows = [(0, at, 2, vector) for at, vector in enumerate(vectors.tolist())]
+    members = spark.createDataFrame(rows, ["crowd", "node", "weight", "vector"])
+    found = dict(links_within_crowds(members, 0.95, 32).groupBy("node").sum("links").collect())
+    assert [found[node] / 2 for node in range(len(vectors))] == by_comparing_all_pairs(vectors)[0]
+    assert sum(pairs) <= max_share * len(vectors) ** 2
+
+
 def test_odd_vectors_repeated_rows_and_clashing_columns(spark):
     alike = [[1.0, 0.0], [1.0, -0.0], [2.0], [1e-300, 0.0], [1e300, 1e298], [1.0] + [0.0] * 999]
     unlinked = [*UNUSABLE_VECTORS * 2, [], [], [0.0, 0.0], [0.0, 0.0], [-1.0, 0.0]]

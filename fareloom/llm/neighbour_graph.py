@@ -138,7 +138,10 @@ def _in_leaves(points: DataFrame, orders: range, descent: Descent) -> DataFrame:
 
 
 def _leaves(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """Up to ``size`` consecutive rows of one order."""
+    """Up to ``size`` consecutive rows of one order, starting with the last of the leaf before.
+
+    Nodes that share their leaf in every order would otherwise be an island that no descent leaves.
+    """
     waiting = []
     for batch in batches:
         rows = pa.concat_batches([*waiting, batch])
@@ -148,7 +151,7 @@ def _leaves(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
             if end == len(rows):
                 break
             yield rows[start:end]
-            start = end
+            start = max(end - int(orders[end] == orders[start]), start + 1)
         waiting = [rows[start:]]
     yield from waiting
 

@@ -6,7 +6,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from fareloom.llm import crowds, embedding_duplicates
+from fareloom.llm import crowds, embedding_duplicates, neighbour_graph
 from fareloom.llm.crowds import links_within_crowds
 from fareloom.llm.embedding_duplicates import drop_embedding_duplicates, embedding_duplicate_groups
 from fareloom.llm.neighbour_graph import Descent, build_graph
@@ -76,14 +76,18 @@ def test_sketches_all_but_never_rule_out_a_link(min_cosine):
     assert sum(math.comb(128, n) * apart**n * (1 - apart) ** (128 - n) for n in too_many) < 1e-5
 
 
-def test_the_descent_finds_the_links_that_no_leaf_held(spark):
+def test_the_descent_finds_the_links_that_no_leaf_held(spark, monkeypatch):
     sphere = unit(np.random.default_rng(0).standard_normal((1_000, 4)))
     true_links = sum(by_comparing_all_pairs(sphere)[0])
     lists = graph_of(spark, sphere, replace(BARELY_SEEDED, leaf_size=4)).lists
-    # Two orders of such leaves let a node meet six others at most, and most of those are no links.
     assert true_links > 6 * len(sphere)
     assert lists.where("cosine >= 0.95").count() > 0.99 * true_links
 
+    around_hubs = neighbour_graph._around_hubs
+    monkeypatch.setattr(neighbour_graph, "_around_hubs", lambda *its: around_hubs(*its).limit(0))
+    seeds = graph_of(spark, sphere, replace(BARELY_SEEDED, leaf_size=4)).lists
+    assert seeds.where("cosine >= 0.95").count() < 0.6 * true_links
+
 
 def test_saturated_lists_are_doubled_until_they_are_crowded(spark):
     sizes = [8, 9, 17, 32, 33]

@@ -44,7 +44,8 @@ def stream_ingest_legs(
 def hand_over_streamed(inputs: Inputs, outputs: Outputs) -> None:
     """Add what :func:`stream_ingest_legs` has found in ``outputs``, if any, to the input tables."""
     if exists(inputs.spark, outputs.path(f"streams/{LegIngest.name}")):
-        LegIngest(outputs, inputs.destinations).hand_over(inputs)
+        rules = LegIngest(outputs, inputs.destinations).first_rules() or {}
+        LegIngest(outputs, inputs.destinations, Settings(**rules)).hand_over(inputs)
 
 
 def stream_skip_completed(

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -46,6 +46,18 @@ class Folder:
         for status in self._file_system.globStatus((self / pattern)._location) or []:
             yield Folder(self._file_system, status.getPath(), self._new_location)
 
+    def read_text(self) -> str:
+        """The content of this small file."""
+        with closing(self._file_system.open(self._location)) as stream:
+            return stream.readAllBytes().decode()
+
+    def write_text(self, text: str) -> None:
+        """Make this a new small file, which no reader sees half written."""
+        with self.draft() as draft:
+            with closing(self._file_system.create(draft._location)) as stream:
+                stream.write(text.encode())
+            draft.move_to(self)
+
     def move_to(self, target: Folder) -> None:
         """Rename to a ``target`` that does not exist yet."""
         parent = target._location.getParent()

@@ -39,6 +39,7 @@ class AwardMatching(UpdatingJob):
         "award_pages": AWARD_PAGES,
         "award_replies": only(AWARD_REPLIES, "fetch_id", "replied_at"),
     }
+    depends_on = ("min_page_chars",)
 
     def __init__(
         self,
@@ -46,7 +47,7 @@ class AwardMatching(UpdatingJob):
         settings: Settings = DEFAULTS,
         deadline: dt.timedelta = dt.timedelta(hours=1),
     ):
-        super().__init__(outputs, settings)
+        super().__init__(outputs, settings, deadline=deadline)
         self.deadline_micros = deadline // dt.timedelta(microseconds=1)
         schema = record(
             fetch_id=LONG,

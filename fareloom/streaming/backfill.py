@@ -14,13 +14,15 @@ from fareloom.streaming.job import StreamJob
 # Together they bound what one batch holds of any key, however far behind a job is.
 MAX_BATCH_FILES = 512
 MAX_FILE_ROWS = 2_000_000
+# Spark would skip a file that is dated a week before the newest, as one moved in late may be.
+_ANY_AGE = "36500d"
 
 
 def file_stream(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int = MAX_BATCH_FILES
 ) -> DataFrame:
     """The Parquet files at ``path``, and those added later, as a stream with a declared schema."""
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
     return reader.schema(schema).parquet(path)
 
 

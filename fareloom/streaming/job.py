@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import json
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,7 @@ from pyspark.sql.types import StructType
 from fareloom.session import unless_set
 from fareloom.settings import DEFAULTS, Settings
 from fareloom.sources import Outputs
+from fareloom.sources.folders import Folder
 from fareloom.streaming.live_table import LiveTable
 
 # State has an entry per key ever seen, which would outgrow the heap.
@@ -47,10 +49,13 @@ class StreamJob(ABC):
     name: str
     # The input tables that the job takes as streams, each with the columns it needs, id first.
     reads: Mapping[str, StructType]
+    # The settings that its state and rows depend on. With its own options they are its ``rules``.
+    depends_on: Sequence[str] = ()
 
-    def __init__(self, outputs: Outputs, settings: Settings = DEFAULTS) -> None:
+    def __init__(self, outputs: Outputs, settings: Settings = DEFAULTS, **options) -> None:
         self.outputs = outputs
         self.settings = settings
+        self.rules = {name: getattr(settings, name) for name in self.depends_on} | options
 
     @abstractmethod
     def changes(self, *streams: DataFrame) -> DataFrame:
@@ -68,18 +73,38 @@ class StreamJob(ABC):
         """A place in the output folder that belongs to this job alone."""
         return self.outputs.path(f"streams/{self.name}/{name}")
 
+    def first_rules(self) -> dict | None:
+        """The ``rules`` under which the job was first started in its folder, if it ever was."""
+        file = self._rules_file()
+        return json.loads(file.read_text()) if file.exists() else None
+
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume. Without an interval in ``every``, stop once the input is used up.
 
-        State is kept in RocksDB unless the session has chosen a state store.
+        State is kept in RocksDB unless the session has chosen a state store. Resuming under other
+        ``rules`` raises ``ValueError``, since the past input would not be judged again.
         """
         changes = self.changes(*streams)
+        self._keep_to_first_rules()
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = changes.writeStream.option("checkpointLocation", self.work_path("checkpoint"))
         # A query takes its own copy of the settings when it starts.
         with unless_set(changes.sparkSession, _STATE_ON_DISK):
             return self.sink(writer).trigger(**trigger).start()
 
+    def _rules_file(self) -> Folder:
+        return Folder.at(self.outputs.spark, self.work_path("rules.json"))
+
+    def _keep_to_first_rules(self) -> None:
+        first, stated = self.first_rules(), json.dumps(self.rules, default=str)
+        if first is None:
+            self._rules_file().write_text(stated)
+        elif first != json.loads(stated):
+            raise ValueError(
+                f"{self.name} was started with {json.dumps(first)} on this folder: "
+                f"use a new one for {stated}"
+            )
+
 
 class UpdatingJob(StreamJob):
     """A job whose later batches may correct the rows of earlier ones in its ``table``."""

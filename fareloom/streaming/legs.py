@@ -65,6 +65,7 @@ class CityDeals(UpdatingJob):
 
     name = "city_deals"
     reads = {"stored_legs": only(STORED_LEGS, "leg_id", *SEARCH, "price", "city_name")}
+    depends_on = ("trip_lengths", "trips_per_city")
 
     def __init__(self, outputs: Outputs, settings: Settings = DEFAULTS):
         super().__init__(outputs, settings)
@@ -107,7 +108,7 @@ class PriceDropAlerts(UpdatingJob):
     def __init__(
         self, outputs: Outputs, min_percent: int = 10, slot: dt.timedelta = dt.timedelta(days=1)
     ):
-        super().__init__(outputs)
+        super().__init__(outputs, min_percent=min_percent, slot=slot)
         self.min_percent = min_percent
         self.slot_micros = slot // dt.timedelta(microseconds=1)
         schema = record(MARKET_KEYS, self._ALERT, between=BOOLEAN, slot=LONG)

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from fareloom.operators.grouping import join_group_figures
 from fareloom.schemas import LONG, record
 from fareloom.sources import Outputs, Versions
-from fareloom.sources.tables import upsert
+from fareloom.sources.tables import conform, upsert
 
 BATCH = "batch_id"
 
@@ -43,6 +43,11 @@ class LiveTable:
             self.versions.write(rows.dropna(how="all", subset=details), published)
         return self.versions.at(max(merged, published)).read()
 
+    def amend(self, rows: DataFrame) -> None:
+        """Put changes that no batch has brought into the newest version."""
+        newest = self.versions.at(self.versions.last())
+        newest.replace(upsert(newest.read(), conform(rows, newest.schema), self.key))
+
     def _latest_changes(self, batch_ids: range) -> DataFrame:
         changes = self.changes
         reader = changes.spark.read.schema(record(changes.schema, **{BATCH: LONG}))

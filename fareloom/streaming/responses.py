@@ -12,6 +12,7 @@ from pyspark.sql.types import ArrayType
 from fareloom.operators.ledger import EMPTY, ERROR, OK, pending_searches
 from fareloom.operators.legs import as_stored
 from fareloom.operators.offers import legs_of
+from fareloom.operators.planning import attach_city
 from fareloom.operators.responses import (
     classify_responses,
     is_failure,
@@ -26,6 +27,7 @@ from fareloom.schemas import (
     LEDGER,
     LONG,
     NEW_LEGS,
+    RAW_OFFER,
     SEARCH,
     SEARCH_KEYS,
     SEARCH_RESPONSES,
@@ -55,16 +57,21 @@ class LegIngest(UpdatingJob):
     A streaming aggregate chooses each search's response. Its state is a few numbers per search:
     the offers pass beside it, and become legs in the batch in which their response is chosen. If a
     better-placed one comes late, its legs take the place of the earlier ones, even if it has none.
+
+    A response never comes again, so the chosen offers to an unlisted destination wait in the ledger
+    as ``held_offers``. They become legs once the job is made with a list that has the destination.
     """
 
     name = "leg_ingest"
     reads = {"search_responses": SEARCH_RESPONSES}
+    depends_on = ("max_attempts", "max_duration_hrs", "max_stops")
 
     def __init__(self, outputs: Outputs, destinations: DataFrame, settings: Settings = DEFAULTS):
         super().__init__(outputs, settings)
         self.destinations = destinations
         deciding = record(attempt=INT, response_id=LONG, fetched_at=INSTANT)
-        outcomes = record(LEDGER, deciding, error_text=TEXT, failed_at=INSTANT)
+        failure = record(error_text=TEXT, failed_at=INSTANT)
+        outcomes = record(LEDGER, deciding, failure, held_offers=ArrayType(RAW_OFFER))
         self.ledger = LiveTable(outputs, "live_ledger", outcomes, SEARCH)
         self.table = LiveTable(outputs, "live_legs", record(NEW_LEGS, response_id=LONG), SEARCH)
 
@@ -96,18 +103,39 @@ class LegIngest(UpdatingJob):
         with computed_once(searches.select(*SEARCH, "outcome.*", "offers")) as outcomes:
             together(
                 self.outputs.spark,
-                lambda: self.ledger.publish(outcomes, batch_id),
+                lambda: self.ledger.publish(self._new_entries(outcomes), batch_id),
                 lambda: self.table.publish(self._new_legs(outcomes.where("just_chosen")), batch_id),
             )
 
+    def _new_entries(self, outcomes: DataFrame) -> DataFrame:
+        # An answered search whose choice stands keeps its entry, and with it what that holds.
+        changed = outcomes.where(F.coalesce("just_chosen", F.lit(True)))
+        held = F.when(F.isnull("city_name"), F.col("offers"))
+        return attach_city(changed, self.destinations, "left").withColumn("held_offers", held)
+
     def _new_legs(self, chosen: DataFrame) -> DataFrame:
         withdrawn = chosen.where("has_rival").select(*SEARCH)
         legs = legs_of(chosen, self.destinations, self.settings)
         return legs.unionByName(withdrawn, allowMissingColumns=True)
 
     def result(self) -> DataFrame:
-        legs, _ = together(self.outputs.spark, self.table.current, self.ledger.current)
-        return legs.select(*NEW_LEGS.names)
+        self._catch_up()
+        return self.table.current().select(*NEW_LEGS.names)
+
+    def _catch_up(self) -> None:
+        """Bring both tables up to the last batch, and to the present list of destinations."""
+        _, released = together(self.outputs.spark, self.table.current, self._released)
+        if released is not None and not self._is_half_published():
+            self.table.amend(legs_of(released, self.destinations, self.settings))
+            self.ledger.amend(released)
+
+    def _released(self) -> DataFrame | None:
+        held = self.ledger.current().where(F.isnotnull("held_offers"))
+        listed = held.join(self.destinations, "destination", "left_semi")
+        return listed.withColumnRenamed("held_offers", "offers") if listed.count() else None
+
+    def _is_half_published(self) -> bool:
+        return self.ledger.versions.last() != self.table.versions.last()
 
     def failures(self) -> DataFrame:
         """The searches that have only failed so far, with their last message."""
@@ -121,12 +149,13 @@ class LegIngest(UpdatingJob):
         unless it was only ever empty or failed. Searches of unlisted runs or destinations stay
         here. The ledger is written last, so this can be stopped and repeated at any time.
         """
+        self._catch_up()
         outcomes, legs = self.ledger.current().dropna(subset="status"), self.table.current()
-        if self.ledger.versions.last() != self.table.versions.last():
+        if self._is_half_published():
             raise RuntimeError("A batch is half published: let the stream finish it first")
         settled = inputs.ledger.where(F.isnull("status") | ~F.col("status").isin(EMPTY, ERROR))
         due = scratch_table(
-            pending_searches(outcomes, settled)
+            pending_searches(outcomes.where(F.isnull("held_offers")), settled)
             .join(inputs.ledger.distinct(), LEDGER.names, "left_anti")
             .join(inputs.runs, "run_id", "left_semi")
             .join(self.destinations, "destination", "left_semi")
@@ -145,6 +174,7 @@ class FirstResponses(StreamJob):
 
     name = "first_responses"
     reads = {"search_responses": _COUNTED_RESPONSES}
+    depends_on = ("max_attempts",)
 
     def __init__(self, outputs: Outputs, ledger: DataFrame, settings: Settings = DEFAULTS):
         super().__init__(outputs, settings)
@@ -215,7 +245,7 @@ class FailureWindows(UpdatingJob):
     reads = {"search_responses": _COUNTED_RESPONSES}
 
     def __init__(self, outputs: Outputs, length: str = "10 minutes", step: str = "5 minutes"):
-        super().__init__(outputs)
+        super().__init__(outputs, length=length, step=step)
         self.length, self.step = length, step
         counts = dict.fromkeys(("response_count", "error_count", "empty_count"), LONG)
         schema = record(window_start=INSTANT, **counts, error_share=DOUBLE)
@@ -256,7 +286,7 @@ class FetchSessions(UpdatingJob):
     reads = {"search_responses": _COUNTED_RESPONSES}
 
     def __init__(self, outputs: Outputs, gap: dt.timedelta = dt.timedelta(minutes=10)):
-        super().__init__(outputs)
+        super().__init__(outputs, gap=gap)
         self.gap_micros = gap // dt.timedelta(microseconds=1)
         span = record(
             run_id=LONG, started_at=INSTANT, ended_at=INSTANT, response_count=LONG, offer_count=LONG

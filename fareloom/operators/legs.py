@@ -50,6 +50,15 @@ def stored_then_new(stored: DataFrame, new: DataFrame, *of_new: str) -> DataFram
     )
 
 
+def legs_digest(legs: DataFrame, whole_rows: bool) -> Column:
+    """Aggregate over :func:`stored_then_new` legs with a ``response_id``, in any order.
+
+    It changes when a leg comes or goes, and with ``whole_rows`` also when one is edited.
+    """
+    watched = legs.columns if whole_rows else ["leg_id", "response_id"]
+    return F.sum(F.xxhash64(*watched).cast("decimal(20, 0)"))
+
+
 def as_stored(
     new: DataFrame, responses: DataFrame, runs: DataFrame, stored: DataFrame
 ) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareloom.operators.grouping import top_n
-from fareloom.operators.legs import cheapest_legs, lowest_prices, stored_then_new
+from fareloom.operators.legs import cheapest_legs, legs_digest, lowest_prices
 from fareloom.operators.sequences import ordered_groups
 from fareloom.schemas import OUTBOUND, RETURN, SEARCH, SERIES, TRIP, TRIPS
 from fareloom.settings import DEFAULTS, Settings
@@ -22,6 +22,8 @@ from fareloom.settings import DEFAULTS, Settings
 # What a trip takes from its legs. ``leg_id`` may be of any type that can be ordered.
 PAIRING_COLUMNS = (*SEARCH, "price", "leg_id", "city_name", "airline", "duration_hrs", "stops")
 
+UNCHANGED = "unchanged"
+
 TOP_TRIP_COLUMNS = (
     "run_id",
     "rank",
@@ -127,21 +129,28 @@ def top_trips(trips: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     return top_n(trips, ["run_id"], trip_order(), settings.trips_per_run).select(*TOP_TRIP_COLUMNS)
 
 
-def trip_changes(
-    trips: DataFrame, stored_legs: DataFrame, new_legs: DataFrame, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """The trips that ``new_legs`` add to ``trips`` or alter, with that ``change_kind``.
+def series_bases(legs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each series with its ``basis``: a hash of all that its trips depend on."""
+    digest = legs_digest(legs, settings.notice_edited_legs)
+    basis = F.xxhash64(F.lit(list(settings.trip_lengths)), digest)
+    return legs.groupBy(*SERIES).agg(basis.alias("basis"))
 
-    Only the series that got a new leg are paired again.
-    """
-    best = cheapest_legs(stored_then_new(stored_legs, new_legs).select(*PAIRING_COLUMNS))
-    touched = best.join(new_legs.select(*SERIES).distinct(), list(SERIES), "left_semi")
-    rebuilt = project_trips(pair_legs(touched.drop("leg_id"), settings.trip_lengths))
+
+def renewed_trips(
+    trips: DataFrame, legs: DataFrame, series: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """``trips`` with only some ``series`` paired again from ``legs``, and their ``change_kind``."""
+    best = cheapest_legs(legs.select(*PAIRING_COLUMNS)).join(series, list(SERIES), "left_semi")
+    rebuilt = project_trips(pair_legs(best.drop("leg_id"), settings.trip_lengths))
+    earlier, others = (trips.join(series, list(SERIES), how) for how in ("left_semi", "left_anti"))
     whole_trip = F.struct(*TRIPS.names)
-    before = trips.select(*TRIP, whole_trip.alias("before"))
-    change_kind = F.when(F.col("before").isNull(), "inserted").otherwise("updated")
+    change_kind = (
+        F.when(F.isnull("before"), "inserted")
+        .when(whole_trip.eqNullSafe(F.col("before")), UNCHANGED)
+        .otherwise("updated")
+    )
     return (
-        rebuilt.join(before, list(TRIP), "left")
-        .where(~whole_trip.eqNullSafe(F.col("before")))
+        rebuilt.join(earlier.select(*TRIP, whole_trip.alias("before")), list(TRIP), "left")
         .select(*TRIPS.names, change_kind.alias("change_kind"))
+        .unionByName(others.withColumn("change_kind", F.lit(UNCHANGED)))
     )

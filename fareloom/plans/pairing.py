@@ -7,12 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareloom.operators import ledger, legs, network, offers, trip_options, trips
+from fareloom.operators import ledger, legs, network, offers, responses, trip_options, trips
+from fareloom.operators.trips import UNCHANGED
 from fareloom.schemas import LEG_EXPORT, SEARCH, TEXT, TRIP, TRIPS, record
 from fareloom.session import scratch_scope, scratch_table
 from fareloom.settings import DEFAULTS, Settings
 from fareloom.sources import Inputs, Outputs, Versions
-from fareloom.sources.tables import upsert
 
 
 def cheapest_leg(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,18 +59,32 @@ def merged_trips(outputs: Outputs) -> Versions:
 def merge_new_trips(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Merge the legs of unfinished searches into a trips table, pairing only their routes again."""
-    inputs = Inputs(spark, data_dir)
-    table = merged_trips(Outputs(spark, output_dir))
-    unchanged = {"change_kind": F.lit("unchanged")}
-    if not table.exists():
-        table.write(trips.round_trips(inputs.legs, settings).withColumns(unchanged))
-    landed = offers.normalize_offers(inputs.responses, inputs.destinations, settings)
+    """Merge the legs of unfinished searches into a trips table, pairing only their routes again.
+
+    Started again on the same output folder, it also catches up with the legs stored or withdrawn
+    since, and with other trip lengths.
+    """
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
+    chosen = responses.chosen_responses(inputs.responses, settings)
+    landed = offers.legs_of(chosen, inputs.destinations, settings)
     new_legs = scratch_table(ledger.pending_searches(landed, inputs.ledger))
-    stored = table.read()
-    changes = scratch_table(trips.trip_changes(stored, inputs.legs, new_legs, settings))
-    if not stored.where("change_kind != 'unchanged'").union(changes).isEmpty():
-        table.write(upsert(stored.withColumns(unchanged), changes, TRIP))
+    all_legs = legs.stored_then_new(inputs.legs, new_legs, "response_id")
+    bases = scratch_table(trips.series_bases(all_legs, settings))
+    table, paired = merged_trips(outputs), outputs.versions("paired_series", bases.schema)
+
+    def store(rows: DataFrame, their_bases: DataFrame) -> None:
+        # Bases are looked up by the version of the trips, so they never count without these.
+        paired.write(their_bases, table.last() + 1)
+        table.write(rows)
+
+    if not table.exists():
+        earlier = all_legs.where("NOT leg_id.is_new")
+        first = trips.round_trips(earlier, settings).withColumn("change_kind", F.lit(UNCHANGED))
+        store(first, trips.series_bases(earlier, settings))
+    stored, known = table.read(), paired.at(table.last()).read()
+    changed = scratch_table(bases.subtract(known).union(known.subtract(bases)).drop("basis"))
+    if not (changed.isEmpty() and stored.where(F.col("change_kind") != UNCHANGED).isEmpty()):
+        store(trips.renewed_trips(stored, all_legs, changed, settings), bases)
     return table.read()
 
 

@@ -128,6 +128,7 @@ def import_archived_runs(
     job can take as its input. Files of unlisted runs go to ``files_of_unlisted_runs``, and what
     cannot be read to ``rejected_leg_lines`` and ``rejected_progress``. Each leg keeps its file and
     line, so importing again adds only what is missing, also with the merged tables as the input.
+    A file that was rewritten since is imported anew, and the legs of one that has gone stay.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     merged_legs = outputs.dataset("stored_legs.parquet", MERGED_LEGS)
@@ -165,10 +166,20 @@ def import_archived_runs(
 def _import_legs(merged: Dataset, inputs: Inputs, archived: DataFrame) -> None:
     follow_stored(merged, inputs.read_if_there("stored_legs", MERGED_LEGS), "leg_id", "line_no")
     runs = inputs.runs.select("run_id", "origin", F.col("started_at").alias("saved_at"))
-    missing = scratch_table(
-        archived.withColumns({"source": F.lit("archived"), "source_id": F.col("file_id")})
-        .join(merged.read().where("source = 'archived'"), PROVENANCE.names, "anti")
-        .join(runs, "run_id")
-    )
+    provenance = {"source": F.lit("archived"), "source_id": F.col("file_id")}
+    found = archived.withColumns(provenance).join(runs, "run_id")
+    _drop_rewritten_files(merged, inputs.run_files.withColumns(provenance), found)
+    imported = merged.read().where("source = 'archived'")
+    missing = scratch_table(found.join(imported, PROVENANCE.names, "anti"))
     if not missing.isEmpty():
         merged.append(legs.with_new_ids(missing, ["run_id", "line_no", "file_id"], merged.read()))
+
+
+def _drop_rewritten_files(merged: Dataset, files: DataFrame, found: DataFrame) -> None:
+    """Take out the legs of those ``files`` in which an imported leg is no longer ``found``."""
+    file, content = PROVENANCE.names[:2], [name for name in MERGED_LEGS.names if name != "leg_id"]
+    imported = merged.read().where("source = 'archived'").join(files.select(*file), file, "semi")
+    lost = imported.select(*content).subtract(found.select(*content))
+    rewritten = scratch_table(lost.select(*file).distinct())
+    if not rewritten.isEmpty():
+        merged.replace(merged.read().join(rewritten, file, "anti"))

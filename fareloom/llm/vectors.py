@@ -22,15 +22,15 @@ def is_finite(vector: Column) -> Column:
 
 
 def as_matrix(vectors: pa.Array, width: int | None = None) -> np.ndarray:
-    """A row of doubles for each vector, filled up with zeros to ``width`` or to the longest."""
+    """A row of doubles for each vector, cut or filled with zeros to ``width`` or the longest."""
     entries = Ragged.of_lists(vectors)
     lengths = entries.lengths
     width = int(lengths.max(initial=0)) if width is None else width
     if (lengths == width).all():
         return entries.values.astype(np.float64).reshape(len(lengths), width)
-    matrix = np.zeros((len(lengths), max(width, lengths.max())))
+    entries, matrix = entries.where(entries.places() < width), np.zeros((len(lengths), width))
     matrix[entries.owners(), entries.places()] = entries.values
-    return matrix[:, :width]
+    return matrix
 
 
 def as_directions(vectors: pa.Array, width: int | None = None) -> np.ndarray:

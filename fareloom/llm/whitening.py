@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fareloom.llm.arrays import Ragged
 from fareloom.llm.eigen import leading_eigenpairs
 from fareloom.llm.tasks import Columns, map_partitions, with_computed
 from fareloom.llm.vectors import as_matrix, as_vectors, is_finite
@@ -63,16 +64,17 @@ class Whitening:
 def moments(rows: DataFrame, column: str = "embedding") -> Moments:
     """The moments of all vectors that are not null and have only finite entries.
 
-    Repeated rows each count. Vectors that are shorter than the longest are filled up with zeros,
-    and one of more than ``MAX_DIMENSIONS`` raises ``ValueError``. No vectors give no dimensions.
+    Repeated rows each count. Vectors that are shorter than the longest are filled up with zeros.
+    One of more than ``MAX_DIMENSIONS`` raises ``ValueError``, and so do entries whose squares
+    exceed the range of a double. No vectors give no dimensions.
     """
     vectors = rows.select(F.col(column).alias("vector")).where(is_finite(F.col("vector")))
-    totals = _sum_over(vectors, lambda some: np.append(len(some), as_matrix(some).sum(axis=0)))
+    totals = _sum_over(vectors, _count_and_sums)
     count = int(totals[:1].sum())
     mean = totals[1:] / max(count, 1)
     width = len(mean)
     if width > MAX_DIMENSIONS:
-        raise ValueError(f"Vectors have up to {width} dimensions, more than {MAX_DIMENSIONS}")
+        raise ValueError(f"A vector has more than {MAX_DIMENSIONS} dimensions")
 
     def products(some: pa.Array) -> np.ndarray:
         centred = as_matrix(some, width) - mean
@@ -80,6 +82,8 @@ def moments(rows: DataFrame, column: str = "embedding") -> Moments:
 
     lower = np.zeros((width, width))
     lower[np.tri(width, dtype=bool)] = _sum_over(vectors, products) / max(count, 1)
+    if not np.isfinite(np.trace(lower) + mean @ mean):
+        raise ValueError("Some entries are too large to be squared: scale the vectors down")
     return Moments(count, mean, lower + np.tril(lower, -1).T)
 
 
@@ -140,6 +144,13 @@ def load_whitening(spark: SparkSession, path: str) -> Whitening:
     return Whitening(count, np.array(mean), as_rows, np.array(variances), total)
 
 
+def _count_and_sums(vectors: pa.Array) -> np.ndarray:
+    """Without a matrix, in which one overlong vector would widen all the others."""
+    entries = Ragged.of_lists(vectors)
+    sums = np.bincount(entries.places(), entries.values)
+    return np.append(len(vectors), sums[: MAX_DIMENSIONS + 1])
+
+
 def _sum_over(vectors: DataFrame, summarise: Callable[[pa.Array], np.ndarray]) -> np.ndarray:
     """The cells that ``summarise`` makes of each batch, added up in each task and then by cell."""
 

@@ -100,6 +100,21 @@ def test_too_many_dimensions_are_refused(spark):
         whitening.moments(vectors_frame(spark, [[1.0] * (whitening.MAX_DIMENSIONS + 1)]))
 
 
+def test_an_overlong_vector_does_not_widen_the_others(spark):
+    # As one matrix, these rows would take 72 GB.
+    vector = "array_repeat(double(id % 2), if(id = 8999, 1000000, 1)) AS embedding"
+    rows = spark.range(9_000, numPartitions=1).selectExpr("id AS vec_id", vector)
+    model = whitening.fit_whitening(rows.where("vec_id < 2"), 1)
+    assert np.ravel(whitened_by_id(whitening.whiten(rows, model))) == pytest.approx([-1, 1] * 4_500)
+    with pytest.raises(ValueError, match="dimensions"):
+        whitening.moments(rows)
+
+
+def test_entries_whose_squares_overflow_are_refused(spark):
+    with pytest.raises(ValueError, match="too large"):
+        whitening.fit_whitening(vectors_frame(spark, [[1e200, 1.0], [-1e200, 2.0]]), 2)
+
+
 @pytest.mark.parametrize("n", [0, 30])
 def test_a_saved_model_whitens_alike(spark, tmp_path, n):
     rows, path = vectors_frame(spark, cloud(n).tolist()), str(tmp_path / "model")

@@ -148,7 +148,7 @@ def _count_and_sums(vectors: pa.Array) -> np.ndarray:
     """Without a matrix, in which one overlong vector would widen all the others."""
     entries = Ragged.of_lists(vectors)
     sums = np.bincount(entries.places(), entries.values)
-    return np.append(len(vectors), sums[: MAX_DIMENSIONS + 1])
+    return np.append(float(len(vectors)), sums[: MAX_DIMENSIONS + 1])
 
 
 def _sum_over(vectors: DataFrame, summarise: Callable[[pa.Array], np.ndarray]) -> np.ndarray:

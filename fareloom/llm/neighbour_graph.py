@@ -128,8 +128,9 @@ def _in_leaves(points: DataFrame, orders: range, descent: Descent) -> DataFrame:
             yield {"order": guests["order"], "leaf": first, "node": guests["node"]}
 
     ddl = ", ".join(f"{name} long" for name in _SKETCH + paths)
+    # Stored, since a sort reads its input twice: once to sample its borders.
     in_order = (
-        with_computed(points, sign, ddl, F.col("vector"))
+        scratch_table(with_computed(points, sign, ddl, F.col("vector")).drop("vector"))
         .select("node", *_SKETCH, F.posexplode(F.array(*paths)).alias("order", "path"))
         .orderBy("order", "path", F.xxhash64("node", "path", "order"))
     )

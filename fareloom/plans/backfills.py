@@ -1,8 +1,9 @@
 """Jobs that run the stored tables through the streaming jobs and return the final tables.
 
 Each takes its input in about ``batches`` micro-batches. Started again on the same output folder,
-it takes only the rows that its tables have gained since. With ``in_place``, tables that are
-folders and only ever gain files are streamed as they are, and not copied first.
+it takes only the rows that its tables have gained since, and refuses other settings than it had.
+With ``in_place``, tables that are folders and only ever gain files are streamed as they are, and
+not copied first.
 """
 
 from __future__ import annotations

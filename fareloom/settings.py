@@ -25,7 +25,7 @@ class Settings:
         award_search_url: Where the links of award searches point.
         runs_per_folder: Consecutive run ids whose results share their files. A changed run's files
             are rewritten whole, so fewer mean less to rewrite, but more and smaller files.
-        notice_edited_legs: Whether a search hashes whole legs, and not just their ids, to find the
+        notice_edited_legs: Whether a job hashes whole legs, and not just their ids, to find the
             runs that changed. Only needed if stored legs are corrected in place.
     """
 

@@ -35,7 +35,7 @@ from fareloom.settings import DEFAULTS, Settings
 from fareloom.sources import Outputs
 from fareloom.streaming.job import UpdatingJob
 from fareloom.streaming.live_table import LiveTable
-from fareloom.streaming.state import least_so_far
+from fareloom.streaming.state import least_in_task, least_so_far
 
 
 class SearchSummaries(UpdatingJob):
@@ -98,6 +98,10 @@ class PriceDropAlerts(UpdatingJob):
     is never held in one piece, though. Each time ``slot`` of it has an entry with the observations
     inside, and one more entry has just the first and last of every slot, for the drops ``between``
     slots. A batch writes anew the alerts of the entries that it changes.
+
+    Most entries hold a row or two, so they are stored in bundles: ``shards`` of them for the
+    entries inside each slot, and as many for each flight date's entries between slots. Raise
+    ``shards`` if a slot or a flight date has many millions of observations.
     """
 
     name = "price_drop_alerts"
@@ -106,10 +110,14 @@ class PriceDropAlerts(UpdatingJob):
     _ALERT = record(saved_at=INSTANT, fare=LONG, previous_saved_at=INSTANT, previous_fare=LONG)
 
     def __init__(
-        self, outputs: Outputs, min_percent: int = 10, slot: dt.timedelta = dt.timedelta(days=1)
+        self,
+        outputs: Outputs,
+        min_percent: int = 10,
+        slot: dt.timedelta = dt.timedelta(days=1),
+        shards: int = 16,
     ):
-        super().__init__(outputs, min_percent=min_percent, slot=slot)
-        self.min_percent = min_percent
+        super().__init__(outputs, min_percent=min_percent, slot=slot, shards=shards)
+        self.min_percent, self.shards = min_percent, shards
         self.slot_micros = slot // dt.timedelta(microseconds=1)
         schema = record(MARKET_KEYS, self._ALERT, between=BOOLEAN, slot=LONG)
         self.table = LiveTable(outputs, self.name, schema, self._ENTRY)
@@ -119,14 +127,17 @@ class PriceDropAlerts(UpdatingJob):
             entry = F.lit(between).alias("between"), slot.alias("slot")
             return F.struct(*entry, place.alias("place"), precedence.alias("precedence"))
 
-        micros = F.unix_micros("saved_at")
+        seen = priced(legs).select(*MARKET, F.unix_micros("saved_at").alias("micros"), "price")
+        micros = F.col("micros")
         slot, none = self._slot_of(micros), F.lit(0).cast("long")
         inside = claim(False, slot, micros, micros)
         first, last = claim(True, none, 2 * slot, micros), claim(True, none, 2 * slot + 1, -micros)
-        claims = priced(legs).select(
-            *MARKET, F.inline(F.array(inside, first, last)), micros.alias("micros"), "price"
+        claims = least_in_task(seen, [*MARKET, "micros"]).select(
+            *MARKET, F.inline(F.array(inside, first, last)), micros, "price"
         )
-        return least_so_far(claims, self._ENTRY, ["place"])
+        period = F.when(F.col("between"), F.unix_date("flight_date")).otherwise(F.col("slot"))
+        shard = F.pmod(F.xxhash64("origin", "destination", "direction"), F.lit(self.shards))
+        return least_so_far(claims, self._ENTRY, ["place"], [F.col("between"), period, shard])
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         in_order = Window.partitionBy(*self._ENTRY).orderBy("place")

@@ -2,48 +2,89 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import ArrayType
 
-from fareloom.schemas import record
 
+def least_in_task(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Drop, without a shuffle, the rows that a lesser one with the same ``key`` beats nearby."""
+    least = _least_per_key(key)
 
-def least_so_far(rows: DataFrame, group: Sequence[str], place: Sequence[str]) -> DataFrame:
+    def reduce(batches):
+        import pyarrow as pa
+
+        for batch in batches:
+            yield from least(pa.Table.from_batches([batch])).to_batches()
+
+    return rows.mapInArrow(reduce, rows.schema)
+
+
+def least_so_far(
+    rows: DataFrame, group: Sequence[str], place: Sequence[str], bundle: Sequence[Column] = ()
+) -> DataFrame:
     """Keep the least row for each ``place`` in a ``group``; emit a group whole when it changes.
 
     Rows compare by their other columns, from left to right, and no column may be null. A built-in
     aggregate would emit only the places that changed, without their neighbours.
 
-    A group is one entry of Spark's state store, so its places must be bounded. Its rows need not
-    be: each task reduces its own before the shuffle. The executors need pandas and PyArrow.
+    A group lies in one entry of Spark's state store, so its places must be bounded. Its rows need
+    not be: each task reduces its own before the shuffle. Every entry that a batch touches costs a
+    call of Python, so small groups should share entries: those do that agree in ``bundle``, which
+    must follow from the ``group``. The executors need pandas and PyArrow.
     """
     key = [*group, *place]
-    ranking = [name for name in rows.columns if name not in key]
-    rows, kept = rows.select(*key, *ranking), [*place, *ranking]
+    rows = rows.select(*key, *[name for name in rows.columns if name not in key])
+    schema, layout, least = rows.schema, to_arrow_schema(rows.schema), _least_per_key(key)
 
-    def reduce_in_task(frames):
-        for frame in frames:
-            yield frame.sort_values(ranking).drop_duplicates(key)
+    def update(_, frames, state: GroupState):
+        import pyarrow as pa
 
-    def update(values: tuple, frames, state: GroupState):
-        import pandas as pd
+        def marked(table, is_new: bool):
+            return table.append_column("_is_new", pa.repeat(is_new, len(table)))
 
-        least = {row[: len(place)]: row for row in zip(*state.get)} if state.exists else {}
-        before = dict(least)
+        # The mark is compared last, so a row that comes again loses to the one that is known.
+        kept = [marked(pa.ipc.open_stream(state.get[0]).read_all(), False)] if state.exists else []
         for frame in frames:
-            for row in zip(*[frame[name].tolist() for name in kept]):
-                at = row[: len(place)]
-                least[at] = min(row, least.get(at, row))
-        if least != before:
-            state.update(tuple(map(list, zip(*least.values()))))
-            yield pd.DataFrame([values + row for row in least.values()], columns=[*group, *kept])
-
-    lists = record(**{name: ArrayType(rows.schema[name].dataType) for name in kept})
-    return (
-        rows.mapInPandas(reduce_in_task, rows.schema)
-        .groupBy(*group)
-        .applyInPandasWithState(update, rows.schema, lists, "update", GroupStateTimeout.NoTimeout)
+            columns = [pa.array(frame[field.name], field.type) for field in layout]
+            arrived = marked(pa.table(columns, schema=layout), True)
+            kept = [least(pa.concat_tables([*kept, arrived]))]
+        [table] = kept
+        numbered = table.append_column("_row", pa.array(np.arange(len(table))))
+        groups = numbered.group_by(list(group), use_threads=False)
+        members = groups.aggregate([("_is_new", "any"), ("_row", "list")])
+        changed = members["_row_list"].filter(members["_is_new_any"])
+        if len(changed):
+            table, packed = table.select(layout.names), pa.BufferOutputStream()
+            options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+            with pa.ipc.new_stream(packed, layout, options=options) as writer:
+                writer.write_table(table)
+            state.update((packed.getvalue().to_pybytes(),))
+            yield table.take(changed.combine_chunks().flatten()).to_pandas(use_threads=False)
+
+    shared = {f"_bundle_{index}": part for index, part in enumerate(bundle)}
+    reduced = least_in_task(rows, key)
+    entries = reduced.withColumns(shared).groupBy(*shared) if shared else reduced.groupBy(*group)
+    return entries.applyInPandasWithState(
+        update, schema, "packed binary", "update", GroupStateTimeout.NoTimeout
     )
+
+
+def _least_per_key(key: Sequence[str]) -> Callable:
+    """A function on Arrow tables. As a closure it reaches executors that lack this package."""
+
+    def least(table):
+        import pyarrow as pa
+        import pyarrow.compute as pc
+
+        ranking = [(name, "ascending") for name in table.column_names if name not in key]
+        order = pc.sort_indices(table, sort_keys=ranking)
+        ranks = np.empty(len(table), np.int64)
+        ranks[order.to_numpy()] = np.arange(len(table))
+        keys = table.append_column("_rank", pa.array(ranks)).group_by(list(key), use_threads=False)
+        return table.take(order.take(keys.aggregate([("_rank", "min")])["_rank_min"]))
+
+    return least

@@ -199,6 +199,27 @@ def test_drops_are_found_within_a_day_and_between_days(outputs):
     ]
 
 
+def test_markets_share_state_entries_but_change_alone(spark, outputs, tmp_path):
+    def catch_up(number: int, *fares: tuple):
+        rows = [
+            leg(0, "outbound", 1, price, origin=f"A{market}", saved_at=at(days=day))
+            for market, day, price in fares
+        ]
+        write_file(tmp_path / "in" / f"{number}.parquet", rows, schema)
+        query = job.start(file_stream(spark, str(tmp_path / "in"), schema))
+        query.awaitTermination()
+        return query.lastProgress.stateOperators[0]
+
+    job = PriceDropAlerts(outputs)
+    [schema] = job.reads.values()
+    state = catch_up(0, *[(n, day, 100 - 20 * day) for n in range(300) for day in (0, 1)])
+    assert state.numRowsTotal <= 3 * 16
+    assert values(job.result(), "fare") == [80] * 300
+    assert catch_up(1, (7, 1, 50), (8, 1, 80), (9, 1, 85)).numRowsUpdated == 2
+    assert set(values(job.table.changes.read(), "origin")) == {"A7"}
+    assert values(job.result(), "fare") == [50] + [80] * 299
+
+
 def test_a_response_counts_once_in_both_of_its_periods(outputs):
     job = FailureWindows(outputs)
     feed_and_crash(job, [response(5, None, error_text="")] * 2)

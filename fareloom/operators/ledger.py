@@ -19,9 +19,19 @@ def first_status(preference: Sequence[str]) -> Column:
     return F.coalesce(*[F.when(F.bool_or(F.col("status") == name), name) for name in preference])
 
 
+def never_broadcast(searches: DataFrame) -> DataFrame:
+    """Have a table with a row per search joined by sorting, each task taking only its share.
+
+    Spark goes by the size of the files when it decides to broadcast. A search takes about two bytes
+    there and over a hundred in a hash table, so a few megabytes would cost every task a gigabyte.
+    """
+    return searches.hint("merge")
+
+
 def pending_searches(searches: DataFrame, ledger: DataFrame) -> DataFrame:
     """The rows whose search the ledger does not hold. Any status counts as done."""
-    return searches.join(ledger.select(*SEARCH).distinct(), list(SEARCH), "left_anti")
+    finished = never_broadcast(ledger.select(*SEARCH).distinct())
+    return searches.join(finished, list(SEARCH), "left_anti")
 
 
 def failed_flags(ledger: DataFrame) -> DataFrame:

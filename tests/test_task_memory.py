@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from fareloom.plans import coverage
+from fareloom.plans import award_search, coverage
 from tests.rows import DESTINATIONS, at, leg, offer, response, run, search, write_inputs
 
 
@@ -38,6 +38,7 @@ def joins_by_search(plan: str) -> set[str]:
     "job",
     [
         coverage.add_destinations,
+        award_search.award_links,
     ],
 )
 def test_no_task_holds_the_whole_ledger(spark, data_dir, monkeypatch, job):

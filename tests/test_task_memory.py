@@ -40,6 +40,7 @@ def joins_by_search(plan: str) -> set[str]:
         coverage.add_destinations,
         award_search.award_links,
         award_search.award_search_run,
+        coverage.coverage_gaps,
     ],
 )
 def test_no_task_holds_the_whole_ledger(spark, data_dir, monkeypatch, job):

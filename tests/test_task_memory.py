@@ -42,6 +42,7 @@ def joins_by_search(plan: str) -> set[str]:
         award_search.award_search_run,
         coverage.coverage_gaps,
         award_search.merge_award_offers,
+        coverage.pending_searches,
     ],
 )
 def test_no_task_holds_the_whole_ledger(spark, data_dir, monkeypatch, job):

@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from fareloom.plans import award_search, coverage
+from fareloom.plans import analytics, award_search, coverage
 from tests.rows import DESTINATIONS, at, leg, offer, response, run, search, write_inputs
 
 
@@ -43,6 +43,7 @@ def joins_by_search(plan: str) -> set[str]:
         coverage.coverage_gaps,
         award_search.merge_award_offers,
         coverage.pending_searches,
+        analytics.reusable_fares,
     ],
 )
 def test_no_task_holds_the_whole_ledger(spark, data_dir, monkeypatch, job):

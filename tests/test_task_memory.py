@@ -7,7 +7,8 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from fareloom.plans import analytics, award_search, coverage
+from fareloom.plans import analytics, award_search, backfills, coverage
+from fareloom.streaming.job import StreamJob
 from tests.rows import DESTINATIONS, at, leg, offer, response, run, search, write_inputs
 
 
@@ -62,3 +63,16 @@ def test_no_task_holds_the_whole_ledger(spark, data_dir, monkeypatch, job):
     monkeypatch.setattr(frames, "checkpoint", watched_checkpoint)
     plans.append(plan_of(job(spark, data_dir)))
     assert joins_by_search("".join(plans)) == {"SortMergeJoin"}
+
+
+@pytest.mark.parametrize("job", [backfills.stream_skip_completed])
+def test_no_task_of_a_stream_holds_all_searches(spark, data_dir, monkeypatch, job):
+    queries, start = [], StreamJob.start
+
+    def watched(*arguments):
+        queries.append(start(*arguments))
+        return queries[-1]
+
+    monkeypatch.setattr(StreamJob, "start", watched)
+    assert job(spark, data_dir, batches=1).count() == 1
+    assert joins_by_search(queries[0]._jsq.explainInternal(False)) == {"SortMergeJoin"}

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import ArrayType
 
-from fareloom.operators.ledger import EMPTY, ERROR, OK, pending_searches
+from fareloom.operators.ledger import EMPTY, ERROR, OK, never_broadcast, pending_searches
 from fareloom.operators.legs import as_stored
 from fareloom.operators.offers import legs_of
 from fareloom.operators.planning import attach_city
@@ -214,7 +214,7 @@ class RunProgress(UpdatingJob):
         self.table = LiveTable(outputs, self.name, schema, ["run_id"])
 
     def changes(self, responses: DataFrame) -> DataFrame:
-        answers = responses.join(self.needed, list(SEARCH), "left_semi")
+        answers = responses.join(never_broadcast(self.needed), list(SEARCH), "left_semi")
         # A search counts at its first answer, while every answer may move its run's clock.
         firsts = answers.dropDuplicates(list(SEARCH)).withColumn("is_first", F.lit(True))
         return (

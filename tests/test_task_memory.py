@@ -65,7 +65,7 @@ def test_no_task_holds_the_whole_ledger(spark, data_dir, monkeypatch, job):
     assert joins_by_search("".join(plans)) == {"SortMergeJoin"}
 
 
-@pytest.mark.parametrize("job", [backfills.stream_skip_completed])
+@pytest.mark.parametrize("job", [backfills.stream_skip_completed, backfills.stream_run_progress])
 def test_no_task_of_a_stream_holds_all_searches(spark, data_dir, monkeypatch, job):
     queries, start = [], StreamJob.start
 

@@ -82,6 +82,24 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(*columns).limit(0)
 
 
+def in_splits_of(
+    spark: SparkSession, max_bytes: int, read: Callable[[SparkSession], DataFrame]
+) -> DataFrame:
+    """The table that ``read`` opens, with at most ``max_bytes`` of its files for each task.
+
+    Spark takes the size of a split from the session that opened the files, and only when a result
+    is computed. So they are opened in a session of their own, and the caller's stays as it is.
+    """
+    reading, setting = spark.newSession(), "spark.sql.files.maxPartitionBytes"
+    for name, value in spark.conf.getAll.items() - reading.conf.getAll.items():
+        reading.conf.set(name, value)
+    in_bytes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes
+    reading.conf.set(setting, str(min(max_bytes, in_bytes(spark.conf.get(setting)))))
+    rows = read(reading)
+    # A union belongs to the session of its first side; the optimizer then drops that empty side.
+    return no_rows(spark, rows.schema).union(rows)
+
+
 def scratch_table(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Like :func:`checkpoint`, for rows that are joined to a much larger table or many times.
 

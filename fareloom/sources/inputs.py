@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from fareloom import schemas
-from fareloom.session import no_rows
+from fareloom.session import in_splits_of, no_rows
 from fareloom.sources.folders import exists
 from fareloom.sources.tables import Dataset
 
+# A task sorts or groups all the legs that it reads, which then take some 25 times their file size.
+LEG_SPLIT_BYTES = 16 * 2**20
+
 
 @dataclass(frozen=True)
 class Inputs:
@@ -61,7 +64,11 @@ class Inputs:
     @property
     def legs(self) -> DataFrame:
         """The one-way flights that earlier sessions stored; none if the table is missing."""
-        return self.read_if_there("stored_legs", schemas.STORED_LEGS)
+
+        def read(spark: SparkSession) -> DataFrame:
+            return replace(self, spark=spark).read_if_there("stored_legs", schemas.STORED_LEGS)
+
+        return in_splits_of(self.spark, LEG_SPLIT_BYTES, read)
 
     @property
     def ledger(self) -> DataFrame:

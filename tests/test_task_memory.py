@@ -7,7 +7,9 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from fareloom.plans import analytics, award_search, backfills, coverage
+from fareloom.plans import analytics, award_search, backfills, coverage, pairing
+from fareloom.schemas import STORED_LEGS
+from fareloom.sources.tables import conform
 from fareloom.streaming.job import StreamJob
 from tests.rows import DESTINATIONS, at, leg, offer, response, run, search, write_inputs
 
@@ -76,3 +78,29 @@ def test_no_task_of_a_stream_holds_all_searches(spark, data_dir, monkeypatch, jo
     monkeypatch.setattr(StreamJob, "start", watched)
     assert job(spark, data_dir, batches=1).count() == 1
     assert joins_by_search(queries[0]._jsq.explainInternal(False)) == {"SortMergeJoin"}
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        pairing.cheapest_leg,
+    ],
+)
+def test_a_task_reads_a_bounded_share_of_the_legs(spark, tmp_path, job):
+    legs = spark.range(0, 14, 1, 7).selectExpr("id AS leg_id", "'outbound' AS direction")
+    conform(legs, STORED_LEGS).write.parquet(str(tmp_path / "stored_legs.parquet"))
+    session, context = spark.newSession(), spark.sparkContext
+    # Each of the seven files counts as 16 MB, and Spark would give them all to one task.
+    session.conf.set("spark.sql.files.openCostInBytes", "16m")
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    settings = session.conf.getAll
+    context.setLocalProperty("spark.jobGroup.id", str(tmp_path))
+    try:
+        rows = job(session, str(tmp_path))
+        rows.collect()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    first_job = tracker.getJobInfo(min(tracker.getJobIdsForGroup(str(tmp_path))))
+    assert tracker.getStageInfo(min(first_job.stageIds)).numTasks == 7
+    assert rows.sparkSession is session and session.conf.getAll == settings

@@ -7,6 +7,7 @@ import json
 import pytest
 
 from fareloom.plans import award_search, pairing, search_run
+from fareloom.sources.folders import Folder
 from tests.rows import (
     DESTINATIONS,
     at,
@@ -106,3 +107,25 @@ def test_merging_the_same_legs_again_changes_no_trip(spark, data_dir, outputs):
 
     assert merge() == [(150, "inserted"), (170, "updated")]
     assert merge() == [(150, "unchanged"), (170, "unchanged")]
+
+
+@pytest.mark.parametrize(
+    "first_job, second_job, folders",
+    [
+        (search_run.resume_after_stop, search_run.fare_search_run, ["runs_from=0"]),
+        (
+            search_run.fare_search_run,
+            search_run.resume_after_stop,
+            [f"run_id={n}" for n in range(1, 7)],
+        ),
+    ],
+)
+def test_resumed_runs_share_files_unless_their_folder_keeps_runs_apart(
+    spark, tmp_path, outputs, first_job, second_job, folders
+):
+    tables = {"destinations": DESTINATIONS, "search_runs": [run(n) for n in range(1, 7)]}
+    landed = [response(n, [offer(f"${n}")], run_id=n) for n in range(1, 7)]
+    for job, so_far in [(first_job, landed[:4]), (second_job, landed)]:
+        job(spark, write_inputs(tmp_path / "in", search_responses=so_far, **tables), outputs.folder)
+    assert Folder.at(spark, outputs.path("legs")).names() == folders
+    assert values(outputs.read("legs"), "run_id", "price") == [(n, n) for n in range(1, 7)]

@@ -55,4 +55,4 @@ def best_statuses(entries: DataFrame) -> DataFrame:
 def mark_new(entries: DataFrame, earlier: DataFrame, name: str) -> DataFrame:
     """Add a flag called ``name`` for the searches that the ``earlier`` ledger did not hold."""
     known = earlier.select(*SEARCH).distinct().withColumn(name, F.lit(False))
-    return entries.join(known, list(SEARCH), "left").fillna(True, [name])
+    return entries.join(never_broadcast(known), list(SEARCH), "left").fillna(True, [name])

@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from fareloom.plans import analytics, award_search, backfills, coverage, pairing
+from fareloom.plans import analytics, award_search, backfills, coverage, pairing, search_run
 from fareloom.schemas import STORED_LEGS
 from fareloom.sources.tables import conform
 from fareloom.streaming.job import StreamJob
@@ -47,6 +47,7 @@ def joins_by_search(plan: str) -> set[str]:
         award_search.merge_award_offers,
         coverage.pending_searches,
         analytics.reusable_fares,
+        search_run.merge_progress,
     ],
 )
 def test_no_task_holds_the_whole_ledger(spark, data_dir, monkeypatch, job):

@@ -37,7 +37,7 @@ def pending_searches(searches: DataFrame, ledger: DataFrame) -> DataFrame:
 def failed_flags(ledger: DataFrame) -> DataFrame:
     """One row per finished search; ``failed`` if every one of its entries is an error."""
     failed = F.bool_and(F.col("status").eqNullSafe(ERROR))
-    return ledger.groupBy(*SEARCH).agg(failed.alias("failed"))
+    return never_broadcast(ledger.groupBy(*SEARCH).agg(failed.alias("failed")))
 
 
 def new_or_recovered(outcomes: DataFrame, ledger: DataFrame) -> DataFrame:

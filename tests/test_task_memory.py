@@ -48,6 +48,7 @@ def joins_by_search(plan: str) -> set[str]:
         coverage.pending_searches,
         analytics.reusable_fares,
         search_run.merge_progress,
+        coverage.retry_failed_searches,
     ],
 )
 def test_no_task_holds_the_whole_ledger(spark, data_dir, monkeypatch, job):

@@ -50,6 +50,7 @@ def joins_by_search(plan: str) -> set[str]:
         search_run.merge_progress,
         coverage.retry_failed_searches,
         coverage.shared_fetch_queue,
+        coverage.coverage_gap_ranges,
     ],
 )
 def test_no_task_holds_the_whole_ledger(spark, data_dir, monkeypatch, job):

@@ -16,7 +16,7 @@ _BLANK = r"(?<!\S)(?:[-–—]|(?i:n/a))(?![^\s,.])"
 _HOURS = rf"(?i)({_NUMBER}) ?h(?:ours?|rs?)?(?![a-z])"
 _MINUTES = r"(?i)(?<![0-9.,:])([0-9]{1,3}) ?m(?:inutes?|ins?)?\b"
 _STOPS = r"(?i)(?<![\w.,:])([0-9]) ?(?:stop|change|connection|layover)"
-_NO_STOPS = r"(?i)\b(?:non-?stop|direct)\b"
+_NO_STOPS = r"(?=[nNdD])(?i)\b(?:non-?stop|direct)\b"
 _LONE_DIGIT = r"> ?([0-9]) ?<"
 _MILES_UNIT = r" ?(?:miles?|mi|points|pts)\b"
 _MILES = rf"(?i)({_NUMBER}){_MILES_UNIT}"
@@ -24,6 +24,8 @@ _THOUSAND_MILES = rf"(?i)({_NUMBER}) ?k{_MILES_UNIT}"
 _FLIGHT = r"\b(?:[A-Z]{2,3}|[A-Z][0-9]|[0-9][A-Z]) ?[0-9]{1,4}\b(?![:.,][0-9])"
 # In lower case a flight number looks like any short word before a number, unless it is in a chain.
 _FLIGHTS = rf"(?i:{_FLIGHT}(?: ?/ ?{_FLIGHT})+)|{_FLIGHT}"
+# No field with a digit reaches further from it than this, the commas of a number aside.
+_REACH = "[^0-9]{32}"
 
 # The tags that may hold one flight, or a list of flights or of something else.
 _BLOCKS = "(?i:a|article|aside|div|dl|footer|header|li|main|menu|nav|ol|p|section|table|tr|ul)"
@@ -81,12 +83,24 @@ def other_words(text: Column) -> Column:
     return F.regexp_count(rest, F.lit(r"\p{L}{2,}+"))
 
 
+def near_digits(text: Column) -> Column:
+    """``text`` without the middle of its long stretches that have no digit.
+
+    Prose is most of a page, and each pattern for a field would otherwise search all of it.
+    """
+    return F.regexp_replace(text, rf"((?:\A|[0-9],*+){_REACH})[^0-9]*({_REACH})", "$1 $2")
+
+
 def _number(text: Column, pattern: str) -> Column:
     return F.replace(first_match(text, pattern, 1), F.lit(",")).try_cast("double")
 
 
-def flight_details(markup: Column, text: Column) -> Column:
-    """The six award flight fields in one block, recognised by shape and unit, in any order."""
+def flight_details(markup: Column, whole_text: Column, text: Column | None = None) -> Column:
+    """The six award flight fields in one block, recognised by shape and unit, in any order.
+
+    Given the ``text`` that :func:`near_digits` leaves of the whole, they are found much faster.
+    """
+    text = whole_text if text is None else text
     times = F.regexp_extract_all(text, F.lit(_TIME), 0)
     # A single time is the arrival if a placeholder stands where the departure would.
     only_arrival = (F.size(times) == 1) & text.rlike(rf"{_BLANK}[^0-9]{{0,20}}{_TIME}")
@@ -94,16 +108,17 @@ def flight_details(markup: Column, text: Column) -> Column:
     duration = F.coalesce(F.round(minutes / 60 + F.coalesce(hours, F.lit(0)), 2), hours)
     stops = F.coalesce(
         first_match(text, _STOPS, 1),
-        F.when(text.rlike(_NO_STOPS), "0"),
+        F.when(whole_text.rlike(_NO_STOPS), "0"),
         first_match(markup, _LONE_DIGIT, 1),
     )
     miles = F.coalesce(_number(text, _MILES), F.round(_number(text, _THOUSAND_MILES) * 1_000))
     other_fields = "|".join(f"(?:{shape})" for shape in (_TIME, _HOURS, _STOPS, _MILES))
+    rest = F.regexp_replace(text, f"(?=[0-9])(?:{other_fields})", "|")
     return F.struct(
         F.when(~only_arrival, F.get(times, 0)).alias("departure_time"),
         F.get(times, F.when(only_arrival, 0).otherwise(1)).alias("arrival_time"),
         duration.alias("duration_hrs"),
         stops.cast("int").alias("num_stops"),
         miles.try_cast("long").alias("miles_cost"),
-        first_match(F.regexp_replace(text, other_fields, "|"), _FLIGHTS).alias("flight_numbers"),
+        first_match(rest, _FLIGHTS).alias("flight_numbers"),
     )

@@ -128,7 +128,10 @@ def _blocks(pages: DataFrame) -> DataFrame:
         .withColumn("block", F.array_join(F.slice("pieces", F.col("start") + 1, size), ""))
         .withColumn("block", F.format_string("%s</%s>", "block", "name"))
         .withColumn("text", F.trim(html.plain_text(F.col("block"))))
-        .select("*", F.inline(F.array(html.flight_details(F.col("block"), F.col("text")))))
+        .withColumn("gist", html.near_digits(F.col("text")))
+        # A column computes a match once for all its uses, and ``inline`` keeps it out of filters.
+        .withColumn("details", html.flight_details(F.col("block"), F.col("text"), F.col("gist")))
+        .select("*", F.inline(F.array("details")))
         .withColumns({"shown": shown, "is_leaf": size == 1})
         .where(F.col("shown") > 0)
     )

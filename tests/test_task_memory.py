@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from fareloom.plans import analytics, award_search, backfills, coverage, pairing, search_run
+from fareloom.plans import analytics, award_search, backfills, coverage, pairing, search_run, storage
 from fareloom.schemas import STORED_LEGS
 from fareloom.sources.tables import conform
 from fareloom.streaming.job import StreamJob
@@ -88,6 +88,7 @@ def test_no_task_of_a_stream_holds_all_searches(spark, data_dir, monkeypatch, jo
     "job",
     [
         pairing.cheapest_leg,
+        storage.compact_legs,
     ],
 )
 def test_a_task_reads_a_bounded_share_of_the_legs(spark, tmp_path, job):

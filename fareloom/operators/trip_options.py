@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fareloom.functions.carriers import carrier_key, names_any
 from fareloom.functions.offer_text import hour_of_day
-from fareloom.operators.grouping import top_n
+from fareloom.operators.grouping import spread, top_n
 from fareloom.operators.ledger import failed_flags
 from fareloom.operators.legs import directed, lowest_prices
 from fareloom.operators.offers import SAME_LEG, filter_max_duration
@@ -186,11 +186,15 @@ def alternative_leg_pairs(legs: DataFrame, settings: Settings = DEFAULTS, n: int
     """The ``n`` cheapest combinations of distinct flights per departure date.
 
     Each search's ``n`` cheapest flights suffice: a combination with any other is beaten ``n``
-    times by swapping that one flight.
+    times by swapping that one flight. Likewise the i-th cheapest flight out with the j-th cheapest
+    home is beaten i * j - 1 times, so most combinations are dropped before they are sorted.
     """
     flights = directed(legs).groupBy(*SAME_LEG).agg(F.min("leg_id").alias("leg_id"))
     contenders = top_n(flights.select(*SEARCH, "price", "leg_id"), SEARCH, ["price", "leg_id"], n)
-    combinations = pair_legs(contenders.drop("rank"), settings.trip_lengths)
+    pairs = pair_legs(spread(contenders, *SERIES), settings.trip_lengths)
+    # Totals that are too large to state all tie, so the order of their flights says nothing.
+    in_reach = (F.col("outbound_rank") <= n / F.col("return_rank")) | F.isnull("total_price")
+    combinations = pairs.where(in_reach)
     choice = ["trip_days", "outbound_leg_id", "return_leg_id"]
     ranked = top_n(combinations, DEPARTURE, [F.asc_nulls_last("total_price"), *choice], n)
     return ranked.select(*DEPARTURE, "rank", *choice, "total_price")

@@ -7,11 +7,23 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from fareloom.operators import trip_options
 from fareloom.plans import analytics, award_search, backfills, coverage, pairing, search_run, storage
 from fareloom.schemas import STORED_LEGS
 from fareloom.sources.tables import conform
 from fareloom.streaming.job import StreamJob
-from tests.rows import DESTINATIONS, at, leg, offer, response, run, search, write_inputs
+from tests.rows import (
+    DESTINATIONS,
+    at,
+    frame,
+    leg,
+    offer,
+    response,
+    run,
+    search,
+    values,
+    write_inputs,
+)
 
 
 @pytest.fixture
@@ -89,6 +101,7 @@ def test_no_task_of_a_stream_holds_all_searches(spark, data_dir, monkeypatch, jo
     [
         pairing.cheapest_leg,
         storage.compact_legs,
+        pairing.alternative_leg_pairs,
     ],
 )
 def test_a_task_reads_a_bounded_share_of_the_legs(spark, tmp_path, job):
@@ -109,3 +122,19 @@ def test_a_task_reads_a_bounded_share_of_the_legs(spark, tmp_path, job):
     first_job = tracker.getJobInfo(min(tracker.getJobIdsForGroup(str(tmp_path))))
     assert tracker.getStageInfo(min(first_job.stageIds)).numTasks == 7
     assert rows.sparkSession is session and session.conf.getAll == settings
+
+
+def test_combinations_that_cannot_rank_are_not_sorted(monkeypatch):
+    ranked, top_n = [], trip_options.top_n
+
+    def watched(rows, *how):
+        ranked.append(rows)
+        return top_n(rows, *how)
+
+    monkeypatch.setattr(trip_options, "top_n", watched)
+    out = [leg(n, "outbound", 1, 100 + 10 * (n // 2), airline=f"A{n}") for n in range(6)]
+    home = [leg(10 + n, "return", 4, 100 + 7 * n) for n in range(6)]
+    every = sorted((a["price"] + b["price"], a["leg_id"], b["leg_id"]) for a in out for b in home)
+    found = trip_options.alternative_leg_pairs(frame(out + home, STORED_LEGS))
+    assert values(found, "total_price", "outbound_leg_id", "return_leg_id") == every[:5]
+    assert ranked[-1].count() == 10

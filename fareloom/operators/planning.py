@@ -130,7 +130,8 @@ def award_gaps(
 ) -> DataFrame:
     """:func:`coverage_gaps` for the award runs, whose searches are one-way."""
     routes = requested_routes(runs, destinations, AWARD, settings)
-    return pending_searches(_searches(routes, _range_span(OUTBOUND)), ledger)
+    outbound = ledger.where(F.col("direction") == OUTBOUND)
+    return pending_searches(_searches(routes, _range_span(OUTBOUND)), outbound)
 
 
 def award_links(

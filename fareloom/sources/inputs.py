@@ -14,6 +14,8 @@ from fareloom.sources.tables import Dataset
 
 # A task sorts or groups all the legs that it reads, which then take some 25 times their file size.
 LEG_SPLIT_BYTES = 16 * 2**20
+# It also groups all the ledger entries that it reads, and a megabyte holds half a million of them.
+LEDGER_SPLIT_BYTES = 2**20
 
 
 @dataclass(frozen=True)
@@ -42,6 +44,14 @@ class Inputs:
             return no_rows(self.spark, schema)
         return self.read(name, schema)
 
+    def read_in_splits(self, name: str, schema: StructType, max_bytes: int) -> DataFrame:
+        """Like :meth:`read_if_there`, with at most ``max_bytes`` of the files for each task."""
+
+        def read(spark: SparkSession) -> DataFrame:
+            return replace(self, spark=spark).read_if_there(name, schema)
+
+        return in_splits_of(self.spark, max_bytes, read)
+
     def append(self, name: str, rows: DataFrame) -> None:
         """Add ``rows`` to the table called ``name``, which must be a folder if it is there."""
         Dataset(self.spark, self.path(name), rows.schema).append(rows)
@@ -64,16 +74,12 @@ class Inputs:
     @property
     def legs(self) -> DataFrame:
         """The one-way flights that earlier sessions stored; none if the table is missing."""
-
-        def read(spark: SparkSession) -> DataFrame:
-            return replace(self, spark=spark).read_if_there("stored_legs", schemas.STORED_LEGS)
-
-        return in_splits_of(self.spark, LEG_SPLIT_BYTES, read)
+        return self.read_in_splits("stored_legs", schemas.STORED_LEGS, LEG_SPLIT_BYTES)
 
     @property
     def ledger(self) -> DataFrame:
         """The searches that earlier sessions finished; none if the table is missing."""
-        return self.read_if_there("progress_keys", schemas.LEDGER)
+        return self.read_in_splits("progress_keys", schemas.LEDGER, LEDGER_SPLIT_BYTES)
 
     @property
     def run_files(self) -> DataFrame:

@@ -7,9 +7,10 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from fareloom.operators import trip_options
+from fareloom.operators import planning, trip_options
 from fareloom.plans import analytics, award_search, backfills, coverage, pairing, search_run, storage
-from fareloom.schemas import STORED_LEGS
+from fareloom.schemas import LEDGER, STORED_LEGS
+from fareloom.sources import Inputs
 from fareloom.sources.tables import conform
 from fareloom.streaming.job import StreamJob
 from tests.rows import (
@@ -17,11 +18,13 @@ from tests.rows import (
     at,
     frame,
     leg,
+    may,
     offer,
     response,
     run,
     search,
     values,
+    write_file,
     write_inputs,
 )
 
@@ -138,3 +141,56 @@ def test_combinations_that_cannot_rank_are_not_sorted(monkeypatch):
     found = trip_options.alternative_leg_pairs(frame(out + home, STORED_LEGS))
     assert values(found, "total_price", "outbound_leg_id", "return_leg_id") == every[:5]
     assert ranked[-1].count() == 10
+
+
+def task_counts(spark, group: str) -> list[int]:
+    """How many tasks each stage of a job group had, in the order of the stages."""
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = spark.sparkContext.statusTracker()
+    jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup(group)]
+    stages = map(tracker.getStageInfo, sorted(stage for job in jobs for stage in job.stageIds))
+    return [stage.numTasks for stage in stages if stage and stage.numCompletedTasks]
+
+
+@pytest.fixture
+def job_group(spark, tmp_path):
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", str(tmp_path))
+    yield str(tmp_path)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+@pytest.fixture
+def seven_ledger_files(spark, tmp_path):
+    folder = write_inputs(
+        tmp_path / "in",
+        as_folders=True,
+        destinations=DESTINATIONS,
+        search_runs=[run(1), run(2, fare_type="award")],
+        search_responses=[response(1, [offer()], day=9)],
+    )
+    for day in range(7):
+        write_file(tmp_path / f"in/progress_keys.parquet/{day}.parquet", [search(day=day)], LEDGER)
+    session = spark.newSession()
+    # Each of the files counts as 1 MB, and Spark would give them all to one task.
+    session.conf.set("spark.sql.files.openCostInBytes", "1m")
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    return session, folder
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        award_search.award_links,
+    ],
+)
+def test_a_task_reads_a_bounded_share_of_the_ledger(spark, seven_ledger_files, job_group, job):
+    job(*seven_ledger_files).collect()
+    assert 7 in task_counts(spark, job_group)
+
+
+def test_award_searches_are_not_compared_with_return_searches(spark, data_dir, configure):
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
+    inputs = Inputs(spark, data_dir)
+    needed = planning.award_links(inputs.runs, inputs.destinations, inputs.ledger)
+    assert "EqualTo(direction,outbound)" in plan_of(needed)
+    assert values(needed, "run_id", "flight_date") == [(2, may(2))]

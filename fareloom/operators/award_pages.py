@@ -49,8 +49,10 @@ def chosen_pages(pages: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """
     margin = (F.col("attempt") < settings.max_attempts).cast("int")
     usable = within_budget(settings) & (_html_chars() >= settings.min_page_chars + margin)
-    chosen = F.min(F.when(usable, F.struct("attempt", "fetch_id")))
-    return pages.groupBy(*AWARD_SEARCH).agg(chosen["fetch_id"].alias("fetch_id"))
+    placing = F.when(usable, F.struct("attempt", "fetch_id"))
+    # Spark sorts the rows to find the least struct, so the HTML has to be gone by then.
+    placed = pages.select(*AWARD_SEARCH, placing.alias("placing"))
+    return placed.groupBy(*AWARD_SEARCH).agg(F.min("placing")["fetch_id"].alias("fetch_id"))
 
 
 def _fetched(pages: DataFrame, *columns: str) -> DataFrame:

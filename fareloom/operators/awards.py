@@ -11,7 +11,7 @@ from fareloom.functions import strict_json
 from fareloom.functions.text import WHITE_SPACE, ascii_upper
 from fareloom.operators.award_pages import PAGE_LOAD_FAILED, distinct_fetches
 from fareloom.operators.grouping import top_n
-from fareloom.operators.ledger import EMPTY, ERROR, OK
+from fareloom.operators.ledger import EMPTY, ERROR, OK, never_broadcast
 from fareloom.operators.markets import observations, with_fare_as_of
 from fareloom.operators.offers import filter_max_duration, is_short_enough
 from fareloom.operators.planning import attach_city
@@ -44,7 +44,7 @@ def explode_offer_json(replies: DataFrame, pages: DataFrame | None = None) -> Da
     ]
     replies, context = distinct_fetches(replies), ["fetch_id"]
     if pages is not None:
-        replies, context = replies.join(pages, "fetch_id"), pages.columns
+        replies, context = replies.join(never_broadcast(pages), "fetch_id"), pages.columns
     return (
         replies.select(*context, F.posexplode(_reply_elements()).alias("offer_seq", "element"))
         .where(strict_json.is_object(F.col("element")))
@@ -84,7 +84,7 @@ def award_outcomes(
     )
     status = F.when(failed, ERROR).when(bare, EMPTY).otherwise(OK)
     return (
-        chosen.join(figures, [*AWARD_SEARCH, "fetch_id"], "left")
+        chosen.join(never_broadcast(figures), [*AWARD_SEARCH, "fetch_id"], "left")
         .fillna(0, ["offer_count", "kept_count"])
         .withColumns({"direction": F.lit(OUTBOUND), "status": status, "outcome": outcome})
     )

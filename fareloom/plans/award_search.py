@@ -50,7 +50,7 @@ class AwardStore:
     def ingest(self) -> None:
         """Finish the needed searches that have a page. As for cash, the ledger is written last."""
         inputs, settings = self.inputs, self.settings
-        fetched = award_pages.chosen_pages(inputs.award_pages, settings)
+        fetched = ledger.never_broadcast(award_pages.chosen_pages(inputs.award_pages, settings))
         chosen = scratch_table(fetched.join(self.needed().drop("link"), list(AWARD_SEARCH)))
         if chosen.isEmpty():
             return

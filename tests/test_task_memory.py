@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from fareloom.operators import planning, trip_options
+from fareloom.operators import award_pages, planning, trip_options
 from fareloom.plans import analytics, award_search, backfills, coverage, pairing, search_run, storage
 from fareloom.schemas import LEDGER, STORED_LEGS
 from fareloom.sources import Inputs
@@ -194,3 +194,29 @@ def test_award_searches_are_not_compared_with_return_searches(spark, data_dir, c
     needed = planning.award_links(inputs.runs, inputs.destinations, inputs.ledger)
     assert "EqualTo(direction,outbound)" in plan_of(needed)
     assert values(needed, "run_id", "flight_date") == [(2, may(2))]
+
+
+def test_pages_are_sorted_without_their_html(spark, data_dir, capsys):
+    award_pages.chosen_pages(Inputs(spark, data_dir).award_pages).explain("formatted")
+    sorted_columns = re.findall(r"\) Sort\nInput .*", capsys.readouterr().out)
+    assert sorted_columns and "html" not in "".join(sorted_columns)
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    plans, make_writer = [], DataFrameWriter.__init__
+
+    def watched(writer, rows):
+        plans.append(plan_of(rows))
+        make_writer(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", watched)
+    return plans
+
+
+def test_no_task_holds_all_award_searches(spark, data_dir, written_plans):
+    assert values(award_search.award_search_run(spark, data_dir), "outcome") == ["page_load_failed"]
+    plans = "".join(written_plans)
+    by_search = re.findall(r"(\w+Join) \[run_id#\w+, destination#\w+, flight_date#", plans)
+    with_replies = re.findall(r"(\w+Join) \[fetch_id#\w+\], \[fetch_id#\w+\], Inner", plans)
+    assert set(by_search) == set(with_replies) == {"SortMergeJoin"}

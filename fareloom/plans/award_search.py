@@ -115,7 +115,8 @@ def merge_award_offers(
     merged = outputs.dataset("award_offers.parquet", MERGED_OFFERS)
     earlier = inputs.read_if_there("award_offers", MERGED_OFFERS)
     follow_stored(merged, earlier, "award_id", "offer_seq")
-    known = merged.read().where("source = 'new'").withColumnRenamed("source_id", "fetch_id")
+    merged_before = ledger.never_broadcast(merged.read().where("source = 'new'"))
+    known = merged_before.withColumnRenamed("source_id", "fetch_id")
     pending = ledger.pending_searches(store.handled.read(), inputs.ledger)
     due = store.extracted.read().join(pending, "fetch_id", "left_semi")
     fresh = scratch_table(due.join(known, list(awards.EXTRACTED_ORDER), "left_anti"))

@@ -220,3 +220,9 @@ def test_no_task_holds_all_award_searches(spark, data_dir, written_plans):
     by_search = re.findall(r"(\w+Join) \[run_id#\w+, destination#\w+, flight_date#", plans)
     with_replies = re.findall(r"(\w+Join) \[fetch_id#\w+\], \[fetch_id#\w+\], Inner", plans)
     assert set(by_search) == set(with_replies) == {"SortMergeJoin"}
+
+
+def test_no_task_holds_all_merged_award_offers(spark, data_dir, written_plans):
+    award_search.merge_award_offers(spark, data_dir)
+    by_offer = re.findall(r"(\w+Join) \[fetch_id#\w+, offer_seq#", "".join(written_plans))
+    assert set(by_offer) == {"SortMergeJoin"}

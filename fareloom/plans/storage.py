@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fareloom.functions.dates import utc_midnight
 from fareloom.operators import legs, trips
 from fareloom.schemas import DATE, LEG_EXPORT, STORED_LEGS, TRIPS, record
-from fareloom.session import checkpoint
+from fareloom.session import checkpoint, with_partitions
 from fareloom.settings import DEFAULTS, Settings
 from fareloom.sources import CSV, Dataset, Inputs, Outputs
 
@@ -95,5 +95,7 @@ def run_partitions(
 
 def compact_legs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the legs anew without the searches that restarts stored twice or superseded."""
-    compacted = legs.compact_legs(Inputs(spark, data_dir).legs)
+    # Nearly every leg is sorted again after each shuffle, which so needs as many tasks as the scan.
+    sorting = with_partitions(spark, Inputs(spark, data_dir).leg_splits)
+    compacted = legs.compact_legs(Inputs(sorting, data_dir).legs)
     return Outputs(spark, output_dir).publish("compacted_legs", compacted).read()

@@ -82,6 +82,22 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(*columns).limit(0)
 
 
+def session_with(spark: SparkSession, setting: str, value: int) -> SparkSession:
+    """A session on the same cluster that differs from ``spark`` in just one setting."""
+    session = spark.newSession()
+    for name, own in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(name, own)
+    session.conf.set(setting, str(value))
+    return session
+
+
+def with_partitions(spark: SparkSession, at_least: int) -> SparkSession:
+    """``spark`` if it has ``at_least`` so many shuffle partitions, or else a session that has."""
+    setting = "spark.sql.shuffle.partitions"
+    has_enough = int(spark.conf.get(setting)) >= at_least
+    return spark if has_enough else session_with(spark, setting, at_least)
+
+
 def in_splits_of(
     spark: SparkSession, max_bytes: int, read: Callable[[SparkSession], DataFrame]
 ) -> DataFrame:
@@ -90,12 +106,9 @@ def in_splits_of(
     Spark takes the size of a split from the session that opened the files, and only when a result
     is computed. So they are opened in a session of their own, and the caller's stays as it is.
     """
-    reading, setting = spark.newSession(), "spark.sql.files.maxPartitionBytes"
-    for name, value in spark.conf.getAll.items() - reading.conf.getAll.items():
-        reading.conf.set(name, value)
+    setting = "spark.sql.files.maxPartitionBytes"
     in_bytes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes
-    reading.conf.set(setting, str(min(max_bytes, in_bytes(spark.conf.get(setting)))))
-    rows = read(reading)
+    rows = read(session_with(spark, setting, min(max_bytes, in_bytes(spark.conf.get(setting)))))
     # A union belongs to the session of its first side; the optimizer then drops that empty side.
     return no_rows(spark, rows.schema).union(rows)
 

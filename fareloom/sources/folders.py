@@ -35,6 +35,12 @@ class Folder:
         """Whether there is a file or folder here."""
         return self._file_system.exists(self._location)
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files below this folder; 0 if it is missing."""
+        if not self.exists():
+            return 0
+        return self._file_system.getContentSummary(self._location).getLength()
+
     def mounted_path(self) -> str | None:
         """Where the operating system has this folder; None if only Hadoop's client can reach it."""
         uri = self._file_system.makeQualified(self._location).toUri()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from fareloom import schemas
 from fareloom.session import in_splits_of, no_rows
-from fareloom.sources.folders import exists
+from fareloom.sources.folders import Folder, exists
 from fareloom.sources.tables import Dataset
 
 # A task sorts or groups all the legs that it reads, which then take some 25 times their file size.
@@ -76,6 +77,11 @@ class Inputs:
         """The one-way flights that earlier sessions stored; none if the table is missing."""
         return self.read_in_splits("stored_legs", schemas.STORED_LEGS, LEG_SPLIT_BYTES)
 
+    @property
+    def leg_splits(self) -> int:
+        """How many full splits the files of :attr:`legs` would fill."""
+        return math.ceil(Folder.at(self.spark, self.path("stored_legs")).size() / LEG_SPLIT_BYTES)
+
     @property
     def ledger(self) -> DataFrame:
         """The searches that earlier sessions finished; none if the table is missing."""

@@ -226,3 +226,19 @@ def test_no_task_holds_all_merged_award_offers(spark, data_dir, written_plans):
     award_search.merge_award_offers(spark, data_dir)
     by_offer = re.findall(r"(\w+Join) \[fetch_id#\w+, offer_seq#", "".join(written_plans))
     assert set(by_offer) == {"SortMergeJoin"}
+
+
+def test_compaction_sorts_a_larger_table_in_more_tasks(spark, tmp_path, monkeypatch, job_group):
+    twice = [leg(n, "outbound", n // 2, 100) for n in range(40)]
+    folder = write_inputs(tmp_path / "in", stored_legs=twice)
+    a_ninth = (tmp_path / "in/stored_legs.parquet").stat().st_size // 9 + 1
+    monkeypatch.setattr("fareloom.sources.inputs.LEG_SPLIT_BYTES", a_ninth)
+    settings = spark.conf.getAll
+    compacted = storage.compact_legs(spark, folder)
+    assert set(task_counts(spark, job_group)) == {9}
+    assert values(compacted, "leg_id") == list(range(0, 40, 2))
+    assert compacted.sparkSession is spark and spark.conf.getAll == settings
+
+
+def test_compacting_a_missing_table_gives_no_legs(spark, tmp_path):
+    assert storage.compact_legs(spark, str(tmp_path)).count() == 0

@@ -191,6 +191,19 @@ def test_a_task_reads_a_bounded_share_of_the_ledger(spark, seven_ledger_files, j
     assert 7 in task_counts(spark, job_group)
 
 
+def test_a_task_of_a_stream_reads_a_bounded_share_of_the_ledger(seven_ledger_files, monkeypatch):
+    queries, start = [], StreamJob.start
+
+    def watched(*arguments):
+        queries.append(start(*arguments))
+        return queries[-1]
+
+    monkeypatch.setattr(StreamJob, "start", watched)
+    session, folder = seven_ledger_files
+    assert backfills.stream_skip_completed(session, folder, batches=1).count() == 1
+    assert 7 in task_counts(session, queries[0].runId)
+
+
 def test_award_searches_are_not_compared_with_return_searches(spark, data_dir, configure):
     configure({"spark.sql.maxMetadataStringLength": "2000"})
     inputs = Inputs(spark, data_dir)
